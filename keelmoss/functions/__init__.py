@@ -1 +1 @@
-"""Column expressions. All are built-in Spark functions and ignore the session time zone."""
+"""Small functions of single values. Column expressions use built-ins only and ignore the session time zone."""

@@ -11,6 +11,11 @@ def valid_position(lat: Column, lon: Column) -> Column:
     return lat.between(-90, 90) & lon.between(-180, 180)
 
 
+def is_placeholder(lat: Column, lon: Column) -> Column:
+    """True for (0, 0), which a transponder reports when it has no fix."""
+    return (lat == 0) & (lon == 0)
+
+
 def great_circle_km(from_lat: Column, from_lon: Column, to_lat: Column, to_lon: Column) -> Column:
     """The haversine distance between two positions; null if a coordinate is."""
     north = F.sin(F.radians(to_lat - from_lat) / 2)

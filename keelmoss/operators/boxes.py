@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from keelmoss.functions.numeric import is_finite
 from keelmoss.functions.times import DAY_MICROS, month_number, utc_date
 from keelmoss.schemas import SST
+from keelmoss.session import shuffle_partitions
 from keelmoss.sources.scratch import materialise
 
 EDGES = ("_west", "_east", "_south", "_north", "_since", "_until")
@@ -64,9 +65,8 @@ def pack_series(cells: DataFrame) -> DataFrame:
     )
     series = ["_is_sst", "_lat", "_lon", "_origin"]
     # The rows are few but slow to build, so they must not be coalesced by their size.
-    partitions = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     packed = (
-        readings.repartition(partitions, *series)
+        readings.repartition(shuffle_partitions(cells), *series)
         .groupBy(*series)
         .agg(
             F.map_from_entries(F.collect_list(F.struct("day", "cell_value"))).alias("by_day"),

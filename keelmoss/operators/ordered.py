@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from keelmoss.session import shuffle_partitions
 from keelmoss.sources.scratch import materialise_columnar
 
 SLICE = "_slice"
@@ -28,7 +29,7 @@ def _cut(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
 def _one_task_per_slice(sliced: DataFrame) -> DataFrame:
     """Declare the slices to the planner. Hashing their numbers would stack several on one task."""
-    return sliced.repartitionById(int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions")), SLICE)
+    return sliced.repartitionById(shuffle_partitions(sliced), SLICE)
 
 
 def _sum_before(value: Column, window: WindowSpec) -> Column:

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keelmoss.analytics import ocean_maps, tracks
+from keelmoss.analytics import ocean_maps, sea_routes, tracks
 from keelmoss.operators import grids
+from keelmoss.operators.ocean import OceanGrid
 from keelmoss.plans.fleet import Fleet
 
 
@@ -19,6 +20,18 @@ def full_resolution_sampling(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracks.full_resolution_samples(fleet.windows, fleet.all_cells)
 
 
+def sea_route_reconstruction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each voyage's likely path around land, square by square, with the temperature within a degree of each."""
+    fleet = Fleet.at(spark, data_dir)
+    ocean = OceanGrid(grids.across_date_line(grids.thin(fleet.sst_cells), 1.0), box_degrees=1.0)
+    return sea_routes.route_steps(fleet.voyages, fleet.events, sea_routes.land_squares(fleet.sst_cells), ocean)
+
+
+def sea_route_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each voyage's distance along that path, the detour that land forces, and the mean water it crossed."""
+    return sea_routes.route_summaries(sea_route_reconstruction(spark, data_dir))
+
+
 def regrid_monthly_ocean(spark: SparkSession, data_dir: str) -> DataFrame:
     """A monthly one-degree map of how strongly the water favours hull growth."""
     return ocean_maps.monthly_map(grids.in_sampled_months(Fleet.at(spark, data_dir).all_cells))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keelmoss.analytics import activity, score_studies
+from keelmoss.analytics import activity, outliers, score_studies
 from keelmoss.operators import grids
 from keelmoss.operators.events import latest_deliveries
 from keelmoss.operators.ocean import OceanGrid
@@ -44,6 +44,12 @@ def inspection_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_studies.inspection_sample(Fleet.at(spark, data_dir).scores)
 
 
+def unusual_vessel_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vessels whose stays, loitering or gaps are unlike those of their type, so that their scores get checked."""
+    fleet = Fleet.at(spark, data_dir)
+    return outliers.unusual_vessels(fleet.scores, fleet.vessels, fleet.events)
+
+
 def monthly_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vessel's exposure month by month, and its running total."""
     fleet = Fleet.at(spark, data_dir)

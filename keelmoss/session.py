@@ -1,7 +1,7 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
 from pyspark import SparkConf
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # None of these changes a result. Whatever spark-submit or the caller sets takes precedence.
 TUNING = {
@@ -27,3 +27,8 @@ def build_session(master: str | None = None, overrides: dict[str, str] | None =
     if master:
         conf.setMaster(master)
     return SparkSession.builder.config(conf=conf).getOrCreate()
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many partitions the session of a frame shuffles into."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

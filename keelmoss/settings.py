@@ -16,6 +16,11 @@ def next_month(day: date) -> date:
     return (day.replace(day=1) + timedelta(days=31)).replace(day=1)
 
 
+def previous_month(day: date) -> date:
+    """The first day of the month before the one that holds ``day``."""
+    return (day.replace(day=1) - timedelta(days=1)).replace(day=1)
+
+
 @dataclass(frozen=True)
 class Settings:
     """What to analyse and how to weigh it.
