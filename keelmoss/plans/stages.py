@@ -48,6 +48,11 @@ def triage_event_pages(pages: DataFrame, fleet_ids: DataFrame, settings: Setting
     return materialise_columnar(routed.withColumn("outcome", F.when(F.isnull("problem"), F.col("outcome"))))
 
 
+def kept_entries(pages: DataFrame, vessels: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The entries of event pages that stage 2 would store, with their places in the pages."""
+    return triage_event_pages(pages, usable_ids(vessels), settings).where(F.col("outcome") == KEPT)
+
+
 def load_vessels(
     warehouse: Warehouse, pages: DataFrame, scope: DataFrame, settings: Settings = DEFAULTS, tags: Tags | None = None
 ) -> Summary:

@@ -13,7 +13,10 @@ from keelmoss.operators.events import last_entries, latest_deliveries, with_dura
 from keelmoss.operators.ocean import OceanGrid
 from keelmoss.operators.sampling import sample_windows, sampling_windows, with_water
 from keelmoss.operators.scoring import score_fleet, vessel_signals
+from keelmoss.operators.vessels import usable_ids
 from keelmoss.operators.voyages import derive_voyages
+from keelmoss.plans.fleet import Fleet
+from keelmoss.plans.stages import kept_entries
 from keelmoss.settings import DEFAULTS, Settings
 from keelmoss.sources.scratch import materialise
 from keelmoss.sources.tables import Table
@@ -71,17 +74,19 @@ def merge_events(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
 
 
 def rescore_vessels(
-    warehouse: Warehouse, vessel_ids: DataFrame, events: DataFrame, ocean: OceanGrid, settings: Settings = DEFAULTS
+    warehouse: Warehouse, vessels: DataFrame, events: DataFrame, ocean: OceanGrid, settings: Settings = DEFAULTS
 ) -> None:
-    """Work out the signals of some usable vessels afresh from ``events``, their whole history, and rescore all.
+    """Work out the signals of some vessels afresh from ``events``, their whole history, and rescore the fleet.
 
     The scores table holds every vessel's signals, so the others need no voyages or samples. Their
-    scores are still replaced, because each is relative to the fleet's largest exposure.
+    scores are still replaced, because each is relative to the fleet's largest exposure. Those of
+    ``vessels`` that are not usable lose their score.
     """
-    vessel_ids = materialise(vessel_ids)
+    vessels = materialise(vessels.select("vessel_id", "usable"))
+    vessel_ids = usable_ids(vessels)
     history = events.join(vessel_ids, "vessel_id", "left_semi")
     fresh = vessel_signals(vessel_ids, history, with_water(derive_voyages(history), ocean, settings))
-    unchanged = warehouse.read("vessel_scores").join(vessel_ids, "vessel_id", "left_anti")
+    unchanged = warehouse.read("vessel_scores").join(vessels, "vessel_id", "left_anti")
     signals = materialise(unchanged.select(*schemas.SIGNALS.names).unionByName(fresh))
     warehouse.reload("vessel_scores", score_fleet(signals, settings))
 
@@ -100,7 +105,7 @@ def rescore_changed_vessels(
     )
     touched = increment.select("vessel_id").distinct().withColumn("touched", F.lit(True))
     marked = materialise(previous.join(touched, "vessel_id", "left"))
-    rescore_vessels(warehouse, marked.where("touched").select("vessel_id"), events, ocean, settings)
+    rescore_vessels(warehouse, marked.where("touched").withColumn("usable", F.lit(True)), events, ocean, settings)
     return marked.join(warehouse.read("vessel_scores"), "vessel_id").select(
         "vessel_id",
         F.isnotnull("touched").alias("has_new_events"),
@@ -111,6 +116,23 @@ def rescore_changed_vessels(
     )
 
 
+def merge_download(warehouse: Warehouse, download: Fleet, cells: DataFrame) -> None:
+    """Take a fresh download into a warehouse: merge its vessels and events by id, and update the scores.
+
+    Only vessels that the download lists, or that lose an event to one, are worked out again. The voyages
+    and environmental tables keep their ids and rows until the next rescoring of everything.
+    """
+    settings, vessels = download.settings, materialise(download.fresh_vessels)
+    entries = kept_entries(download.inputs.read("event_pages"), vessels, settings)
+    former_owners = warehouse.read("events").join(entries.select("event_id").distinct(), "event_id", "left_semi")
+    touched = vessels.select("vessel_id").union(former_owners.select("vessel_id")).distinct()
+    upsert_vessels(warehouse, vessels)
+    merge_events(warehouse, entries)
+    ocean = OceanGrid(grids.thin(cells, settings), settings.box_degrees)
+    changed = warehouse.read("vessels").join(touched, "vessel_id", "left_semi")
+    rescore_vessels(warehouse, changed, warehouse.read("events"), ocean, settings)
+
+
 def backfill_month(
     warehouse: Warehouse, voyages: DataFrame, cells: DataFrame, month: date, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -3,3 +3,22 @@
 Those that store tables do so in a temporary warehouse and return what they read back from it. Beside
 each topic's functions lies plain DuckDB SQL for the same results, which the tests compare them with.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+TOPICS = ("stages", "updates", "audits", "reports", "studies", "ocean", "networks", "models")
+
+
+def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query by name: the public functions of the topics."""
+    topics = (importlib.import_module(f"{__name__}.{topic}") for topic in TOPICS)
+    return {
+        name: function
+        for topic in topics
+        for name, function in vars(topic).items()
+        if inspect.isfunction(function) and function.__module__ == topic.__name__ and not name.startswith("_")
+    }

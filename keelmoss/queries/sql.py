@@ -55,3 +55,8 @@ def complete(text: str) -> str:
 def statement(name: str) -> str:
     """The complete statement for the result that the named file computes."""
     return complete(_text(name))
+
+
+def stated_results() -> set[str]:
+    """The names of all results that have SQL."""
+    return {path.stem for path in Path(__file__).parent.glob("*/*.sql")}

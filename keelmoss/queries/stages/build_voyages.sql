@@ -1,3 +1,4 @@
+-- NaN is tested as text: Parquet statistics leave it out, and DuckDB would fold isnan() away.
 SELECT row_number() OVER (ORDER BY vessel_id, place) AS voyage_id, vessel_id,
        end_time AS port_departure_time,
        successor.start_time AS port_arrival_time,
@@ -7,7 +8,7 @@ SELECT row_number() OVER (ORDER BY vessel_id, place) AS voyage_id, vessel_id,
 FROM (
     SELECT *, row_number() OVER in_order AS place, lead(struct_pack(start_time, lat, lon, eez)) OVER in_order AS successor
     FROM (
-        SELECT * REPLACE (if(isnan(lat), NULL, lat) AS lat, if(isnan(lon), NULL, lon) AS lon)
+        SELECT * REPLACE (if(lat::TEXT LIKE '%nan', NULL, lat) AS lat, if(lon::TEXT LIKE '%nan', NULL, lon) AS lon)
         FROM vessel_events
         WHERE event_type = 'port_visit' AND vessel_id IS NOT NULL
     )

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from keelmoss import schemas
 from keelmoss.functions.times import midnight
-from keelmoss.operators.events import KEPT, with_duration
-from keelmoss.operators.vessels import usable_ids
+from keelmoss.operators.events import with_duration
 from keelmoss.plans import runs, stages, updates
 from keelmoss.plans.fleet import Fleet
 from keelmoss.sources.database import Database
@@ -32,16 +31,15 @@ def merge_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event history after the fresh download is merged in by id, with what happened to each event."""
     fleet, warehouse = Fleet.at(spark, data_dir), Warehouse.temporary(spark)
     updates.start_event_history(warehouse, fleet.events)
-    triaged = stages.triage_event_pages(fleet.inputs.read("event_pages"), usable_ids(fleet.fresh_vessels))
-    merged = updates.merge_events(warehouse, triaged.where(F.col("outcome") == KEPT))
-    return merged.select(*schemas.EVENT.names, "outcome")
+    entries = stages.kept_entries(fleet.inputs.read("event_pages"), fleet.fresh_vessels)
+    return updates.merge_events(warehouse, entries).select(*schemas.EVENT.names, "outcome")
 
 
 def rescore_changed_vessels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vessel's score as it stood when the analysis window closed, and after the deliveries since."""
     fleet, warehouse = Fleet.at(spark, data_dir), Warehouse.temporary(spark)
     in_time = F.col("loaded_at") < midnight(fleet.settings.day_after)
-    updates.rescore_vessels(warehouse, usable_ids(fleet.vessels), fleet.events.where(in_time), fleet.ocean)
+    updates.rescore_vessels(warehouse, fleet.vessels, fleet.events.where(in_time), fleet.ocean)
     return updates.rescore_changed_vessels(warehouse, fleet.events, fleet.events.where(~in_time), fleet.ocean)
 
 

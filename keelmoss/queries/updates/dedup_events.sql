@@ -1,7 +1,8 @@
+-- NaN is tested as text: Parquet statistics leave it out, and DuckDB would fold isnan() away.
 SELECT *, count(*) OVER (PARTITION BY event_id) AS n_deliveries
 FROM (
     SELECT event_id, vessel_id, event_type, start_time, end_time,
-           if(isnan(COLUMNS('^(lat|lon|dist_.*)$')), NULL, COLUMNS('^(lat|lon|dist_.*)$')) AS '\1',
+           if(COLUMNS('^(lat|lon|dist_.*)$')::TEXT LIKE '%nan', NULL, COLUMNS('^(lat|lon|dist_.*)$')) AS '\1',
            eez, major_fao, loaded_at
     FROM vessel_events
     WHERE event_id IS NOT NULL

@@ -21,6 +21,14 @@ STAGE_TABLES = {
     "vessel_scores": schemas.SCORES,
 }
 
+PRIMARY_KEYS = {
+    "vessels": "vessel_id",
+    "events": "event_id",
+    "voyages": "voyage_id",
+    "environmental": "id",
+    "vessel_scores": "vessel_id",
+}
+
 # The tables whose rows refer to each table's keys, children before their parents.
 DEPENDENTS = {
     "vessels": ("vessel_scores", "environmental", "voyages", "events"),
