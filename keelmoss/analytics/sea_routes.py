@@ -53,7 +53,8 @@ def _legs(voyages: DataFrame, events: DataFrame) -> DataFrame:
         .select("next.voyage_id", *sightings.columns)
     )
     waypoint = ["voyage_id", "at", "lat", "lon"]
-    return consecutive_pairs(ports.union(on_the_way), waypoint, waypoint, F.expr("voyage_id = next_voyage_id AND at < next_at"))
+    takes_time = F.expr("voyage_id = next_voyage_id AND at < next_at")
+    return consecutive_pairs(ports.union(on_the_way), waypoint, own=ports.columns, following=waypoint, keep=takes_time)
 
 
 def _with_paths(crossings: DataFrame, land: frozenset[sea_paths.Square]) -> DataFrame:

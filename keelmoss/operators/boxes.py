@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from keelmoss.functions.numeric import is_finite
 from keelmoss.functions.times import DAY_MICROS, month_number, utc_date
 from keelmoss.schemas import SST
-from keelmoss.session import shuffle_partitions
 from keelmoss.sources.scratch import materialise
 
 EDGES = ("_west", "_east", "_south", "_north", "_since", "_until")
@@ -25,12 +24,12 @@ TOTALS = ("n_sst_values", "sst_sum", "n_chl_values", "chl_sum")
 
 # Range joins become equi-joins on squares of this many degrees.
 TILE_DEGREES = 4.0
-SERIES_TILE = ("_month", "_lat_tile", "_lon_tile")
 
 # Grid lines travel with the plan. A global grid of 0.04 degrees with ten years of days has 17,000.
 # Beyond this many, boxes are summed as they come: just as exact, with less work shared.
 MAX_GRID_LINES = 100_000
 
+_SERIES = ("_tile", "_is_sst", "_lat", "_lon", "_origin")
 _LONGEST_MONTH = 31
 
 
@@ -48,14 +47,21 @@ def _each_between(low: Column, high: Column) -> Column:
 # Coarse grids: look the box up in running sums that every task holds.
 
 
-def pack_series(cells: DataFrame) -> DataFrame:
-    """One row per variable, grid point and month, from which any run of days is read in constant time.
+def _tile_number(month: Column, row: Column, column: Column) -> Column:
+    """One number for a month and a tile, since Spark probes a single numeric key fastest."""
+    return (month * 1_000 + row) * 1_000 + column
 
-    ``_sums[d]`` is the sum of the first ``d`` days, bit ``d`` of ``_seen`` tells whether day ``d`` has
-    a value, and ``_origin`` is the instant of day 0.
-    """
+
+def _tile_of(degrees: Column) -> Column:
+    return F.floor(degrees / TILE_DEGREES)
+
+
+def _daily_readings(cells: DataFrame) -> DataFrame:
+    """Each value with its series, which is one variable at one point in one month, and its ``day`` from 0."""
     day = F.dayofmonth(utc_date(F.col("obs_time"))) - 1
-    readings = cells.where(is_finite(F.col("cell_value"))).select(
+    tile = _tile_number(month_number(F.col("obs_time")), _tile_of(F.col("latitude")), _tile_of(F.col("longitude")))
+    return cells.where(is_finite(F.col("cell_value"))).select(
+        tile.alias("_tile"),
         (F.col("variable_name") == SST).alias("_is_sst"),
         F.col("latitude").alias("_lat"),
         F.col("longitude").alias("_lon"),
@@ -63,29 +69,23 @@ def pack_series(cells: DataFrame) -> DataFrame:
         day.alias("day"),
         "cell_value",
     )
-    series = ["_is_sst", "_lat", "_lon", "_origin"]
-    # The rows are few but slow to build, so they must not be coalesced by their size.
-    packed = (
-        readings.repartition(shuffle_partitions(cells), *series)
-        .groupBy(*series)
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("day", "cell_value"))).alias("by_day"),
-            F.bit_or(F.expr("shiftleft(1L, day)")).alias("_seen"),
-        )
-    )
-    running_sums = F.aggregate(
-        F.sequence(F.lit(0), F.lit(_LONGEST_MONTH - 1)),
-        F.array(F.lit(0.0)),
-        lambda sums, day: F.array_append(sums, sums[day] + F.coalesce(F.try_element_at("by_day", day), F.lit(0.0))),
-    )
-    return packed.select(
-        month_number(F.timestamp_micros("_origin")).alias("_month"),
-        F.floor(F.col("_lat") / TILE_DEGREES).alias("_lat_tile"),
-        F.floor(F.col("_lon") / TILE_DEGREES).alias("_lon_tile"),
-        *series,
-        "_seen",
-        running_sums.alias("_sums"),
-    )
+
+
+def series_per_tile(cells: DataFrame) -> list[int]:
+    """How many series each month and tile holds. The globe has about 4,000 tiles."""
+    counts = _daily_readings(cells).select(*_SERIES).distinct().groupBy("_tile").count()
+    return [count for _, count in counts.collect()]
+
+
+def pack_series(cells: DataFrame) -> DataFrame:
+    """One row per series, from which any run of days is read in constant time.
+
+    ``_sums[d]`` is the sum of the first ``d`` days, bit ``d`` of ``_seen`` tells whether day ``d`` has
+    a value, and ``_origin`` is the instant of day 0. A tile's series are put side by side in memory.
+    """
+    running_sums = ", ".join(f"sum(if(day < {days}, cell_value, 0D))" for days in range(1, _LONGEST_MONTH + 1))
+    packed = [F.expr(f"array(0D, {running_sums}) AS _sums"), F.expr("bit_or(shiftleft(1L, day)) AS _seen")]
+    return _daily_readings(cells).groupBy(*_SERIES).agg(*packed).sortWithinPartitions("_tile")
 
 
 def totals_by_lookup(boxes: DataFrame, series: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -94,23 +94,24 @@ def totals_by_lookup(boxes: DataFrame, series: DataFrame, keep: Sequence[str]) -
     Boxes stay in their partitions for the join, so it does not matter how they crowd on the map.
     """
     west, east, south, north, since, until = map(F.col, EDGES)
+    months = {f"{edge}_month": month_number(F.timestamp_micros(edge)) for edge in ("_since", "_until")}
     tiled = (
-        boxes.withColumn("_month", _each_between(*(month_number(F.timestamp_micros(edge)) for edge in (since, until))))
-        .withColumn("_lat_tile", _each_between(F.floor(south / TILE_DEGREES), F.floor(north / TILE_DEGREES)))
-        .withColumn("_lon_tile", _each_between(F.floor(west / TILE_DEGREES), F.floor(east / TILE_DEGREES)))
+        boxes.withColumns(months)
+        .withColumn("_month", _each_between(*map(F.col, months)))
+        .withColumn("_row", _each_between(_tile_of(south), _tile_of(north)))
+        .withColumn("_column", _each_between(_tile_of(west), _tile_of(east)))
     )
-    inside = [F.col("_lat").between(south, north), F.col("_lon").between(west, east)]
-    matches = tiled.join(F.broadcast(series), [*(tiled[name] == series[name] for name in SERIES_TILE), *inside], "left")
-
-    def day_within_month(day: Column, earliest: Column) -> Column:
-        return F.least(F.greatest(day, earliest), F.lit(_LONGEST_MONTH)).cast("int")
-
-    first = day_within_month(F.ceil((since - F.col("_origin")) / DAY_MICROS), F.lit(0))
-    after = day_within_month(F.floor((until - F.col("_origin")) / DAY_MICROS) + 1, first)
+    in_tile = F.col("_tile") == _tile_number(F.col("_month"), F.col("_row"), F.col("_column"))
+    in_box = F.col("_lat").between(south, north) & F.col("_lon").between(west, east)
+    days = {
+        "_first": F.ceil((since - F.col("_origin")) / DAY_MICROS),
+        "_after": F.floor((F.greatest(until, since - 1) - F.col("_origin")) / DAY_MICROS) + 1,
+    }
     count = F.expr("bit_count(shiftright(_seen, _first)) - bit_count(shiftright(_seen, _after))")
     parts = _by_variable(F.col("_is_sst"), count, F.expr("_sums[_after] - _sums[_first]"))
     return (
-        matches.withColumns({"_first": first, "_after": after})
+        tiled.join(F.broadcast(series), in_tile & in_box, "left")
+        .withColumns({name: F.least(F.greatest(day, F.lit(0)), F.lit(_LONGEST_MONTH)).cast("int") for name, day in days.items()})
         .groupBy(*keep)
         .agg(*(F.sum(part).alias(name) for name, part in parts.items()))
     )

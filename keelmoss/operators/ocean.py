@@ -1,5 +1,6 @@
 """Sampling the ocean grids around positions and over spans of time."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -11,12 +12,14 @@ from keelmoss.functions.exposure import kelvin_to_celsius
 from keelmoss.operators import boxes
 from keelmoss.sources.scratch import materialise
 
+logger = logging.getLogger(__name__)
+
 # A series is one variable at one point for one month, about 350 bytes. Two global one-degree grids
 # over six months make 778,000 of them, 32 to a tile, whatever the size of the fleet.
 MAX_BROADCAST_SERIES = 1_000_000
 
 # A lookup visits every series of up to four tiles. In denser grids, sharing sums between boxes is cheaper.
-MAX_SERIES_PER_TILE = 512
+MAX_SERIES_PER_TILE = 2_048
 
 
 @dataclass(frozen=True)
@@ -32,10 +35,15 @@ class OceanGrid:
 
     @cached_property
     def _series_to_broadcast(self) -> DataFrame | None:
-        series = materialise(boxes.pack_series(self.cells))
-        total, densest = series.groupBy(*boxes.SERIES_TILE).count().agg(F.sum("count"), F.max("count")).first()
-        fits = (total or 0) <= self.max_broadcast_series and (densest or 0) <= MAX_SERIES_PER_TILE
-        return series if fits else None
+        counts = boxes.series_per_tile(self.cells)
+        if sum(counts) > self.max_broadcast_series or max(counts, default=0) > MAX_SERIES_PER_TILE:
+            return None
+        return materialise(boxes.pack_series(self.cells))
+
+    def prepared(self) -> "OceanGrid":
+        """This grid, measured now and not on first use, for callers that have other work to do meanwhile."""
+        logger.debug("the ocean grid is %s", "shuffled" if self._series_to_broadcast is None else "broadcast")
+        return self
 
     def totals(
         self, rows: DataFrame, keep: Sequence[str], lat: Column, lon: Column, since: Column, until: Column

@@ -47,12 +47,13 @@ def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataF
 
 
 def consecutive_pairs(
-    rows: DataFrame, order: Sequence[Column | str], following: Sequence[str], keep: Column
+    rows: DataFrame, order: Sequence[Column | str], own: Sequence[str], following: Sequence[str], keep: Column
 ) -> DataFrame:
     """Pair every row with the next in the given order, and number the pairs that are kept.
 
-    Each column named in ``following`` is added from the next row as ``next_<name>``. ``keep`` may use
-    them, and must not hold when they are all null. ``pair_number`` counts from 1 without holes.
+    A pair has the ``own`` columns of its first row and the ``following`` ones of the next, the latter as
+    ``next_<name>``. ``keep`` tests those, and must not hold when all of the next row's are null.
+    ``pair_number`` counts from 1 without holes.
     """
     nexts = {name: f"next_{name}" for name in following}
     kept = F.when(keep, 1).otherwise(0)
@@ -67,7 +68,9 @@ def consecutive_pairs(
         }
     )
     sliced = materialise_columnar(
-        paired.withColumn("_kept_before", _sum_before(kept, in_slice)).where(keep | opens | closes)
+        paired.withColumn("_kept_before", _sum_before(kept, in_slice))
+        .where(keep | opens | closes)
+        .select(SLICE, opens, closes, "_kept_before", *own, *nexts.values(), F.when(opens, F.struct(*following)).alias("_head"))
     )
 
     # Two rows per slice: the row that closes one is followed by the row that opens the next.
@@ -75,7 +78,7 @@ def consecutive_pairs(
     kept_in_slice = F.when(closes, F.col("_kept_before") + kept).otherwise(0)
     borders = (
         sliced.where(opens | closes)
-        .withColumns({nexts[name]: F.lead(name).over(across) for name in following})
+        .withColumns({nexts[name]: F.lead(f"_head.{name}").over(across) for name in following})
         .withColumn("_offset", _sum_before(kept_in_slice, across))
         .where(closes)
         .select(SLICE, "_offset", F.struct(*nexts.values()).alias("_beyond"))
@@ -84,7 +87,7 @@ def consecutive_pairs(
     number = F.col("_offset") + F.col("_kept_before") + 1
     return (
         sliced.join(F.broadcast(borders), SLICE)
-        .select(number.alias("pair_number"), *rows.columns, *completed)
+        .select(number.alias("pair_number"), *own, *completed)
         .where(keep)
     )
 

@@ -10,6 +10,7 @@ from keelmoss.operators.events import flatten_events
 from keelmoss.operators.ocean import OceanGrid
 from keelmoss.operators.vessels import flag_usable, flatten_vessels, select_fleet, usable_ids
 from keelmoss.operators.voyages import derive_voyages
+from keelmoss.session import concurrently
 from keelmoss.settings import DEFAULTS, Settings
 from keelmoss.sources.inputs import Inputs
 from keelmoss.sources.pages import page_entries
@@ -94,16 +95,23 @@ class Fleet:
         """Where and when each voyage is sampled."""
         return sampling.sampling_windows(self.voyages, self.settings)
 
+    def _voyages_and_ocean(self) -> list:
+        return concurrently(self.inputs.spark, lambda: self.voyages, lambda: self.ocean.prepared())
+
     @cached_property
     def samples(self) -> DataFrame:
         """The water that each voyage met."""
-        return sampling.sample_windows(self.windows, self.ocean)
+        voyages, ocean = self._voyages_and_ocean()
+        return sampling.sample_windows(sampling.sampling_windows(voyages, self.settings), ocean)
+
+    def voyages_with_water(self, *also: str) -> DataFrame:
+        """Every voyage's id, vessel, length and the named columns, beside its sample if it has one."""
+        return sampling.with_water(*self._voyages_and_ocean(), self.settings, also)
 
     @cached_property
     def signals(self) -> DataFrame:
         """The inputs of each usable vessel's score."""
-        watered = sampling.with_water(self.voyages, self.ocean, self.settings)
-        return materialise(scoring.vessel_signals(usable_ids(self.vessels), self.events, watered))
+        return materialise(scoring.vessel_signals(usable_ids(self.vessels), self.events, self.voyages_with_water()))
 
     @cached_property
     def scores(self) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from keelmoss.analytics import reports, sketches
-from keelmoss.operators.sampling import with_water
 from keelmoss.plans.fleet import Fleet
 from keelmoss.sources.warehouse import Warehouse
 
@@ -43,8 +42,7 @@ def approx_voyage_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic and water for each pair of departure and arrival zones."""
-    fleet = Fleet.at(spark, data_dir)
-    return reports.route_matrix(with_water(fleet.voyages, fleet.ocean, also=["from_eez", "to_eez"]))
+    return reports.route_matrix(Fleet.at(spark, data_dir).voyages_with_water("from_eez", "to_eez"))
 
 
 def environment_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ from keelmoss.analytics import activity, outliers, score_studies
 from keelmoss.operators import grids
 from keelmoss.operators.events import latest_deliveries
 from keelmoss.operators.ocean import OceanGrid
-from keelmoss.operators.sampling import with_water
 from keelmoss.operators.scoring import score_fleet, vessel_signals
 from keelmoss.operators.vessels import usable_ids
 from keelmoss.plans.fleet import Fleet
@@ -27,7 +26,7 @@ def score_weight_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 def voyage_weighted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores in which a long warm crossing outweighs many short cold hops, beside the ordinary ones."""
     fleet = Fleet.at(spark, data_dir)
-    watered = materialise(with_water(fleet.voyages, fleet.ocean))
+    watered = materialise(fleet.voyages_with_water())
     signals = materialise(vessel_signals(usable_ids(fleet.vessels), fleet.events, watered))
     return score_studies.voyage_weighted_scores(score_fleet(signals), watered)
 

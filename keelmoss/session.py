@@ -1,6 +1,10 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""A Spark session with the settings that the jobs are tuned for, and two ways of using it."""
 
-from pyspark import SparkConf
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 # None of these changes a result. Whatever spark-submit or the caller sets takes precedence.
@@ -13,6 +17,7 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -32,3 +37,13 @@ def build_session(master: str | None = None, overrides: dict[str, str] | None =
 def shuffle_partitions(rows: DataFrame) -> int:
     """How many partitions the session of a frame shuffles into."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions at once, so that each fills the cores that the others leave idle.
+
+    Returns their results in order. If one fails, its error is raised after all have ended.
+    """
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [each.result() for each in running]

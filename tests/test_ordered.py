@@ -41,7 +41,7 @@ def test_numbering_has_no_holes(spark):
 @pytest.mark.parametrize("count", [0, 1, 5, 200])
 def test_pairs_are_formed_and_numbered_across_slices(spark, count):
     numbers = random.Random(count).choices(range(count * 2), k=count)
-    pairs = consecutive_pairs(frame(spark, "n int", [(n,) for n in numbers]), ["n"], ["n"], F.expr("next_n - n != 1"))
+    pairs = consecutive_pairs(frame(spark, "n int", [(n,) for n in numbers]), ["n"], ["n"], ["n"], F.expr("next_n - n != 1"))
     expected = [pair for pair in pairwise(sorted(numbers)) if pair[1] - pair[0] != 1]
     assert values(pairs) == [(place, *pair) for place, pair in enumerate(expected, start=1)]
 
