@@ -47,30 +47,32 @@ def _voyage_spans(voyages: DataFrame) -> DataFrame:
     return voyages.where(has_both_times()).withColumnsRenamed(times)
 
 
+def _split_by_month(intervals: DataFrame, settings: Settings) -> DataFrame:
+    """One row per interval and sampled ``exposure_month`` that it reaches into, with its ``seconds`` there."""
+    start, end, month = F.col("start_time"), F.col("end_time"), F.col("exposure_month")
+    clipped = {
+        "start_time": F.greatest(start, midnight(settings.first_month)),
+        "end_time": F.least(end, midnight(settings.month_after)),
+    }
+    further_months = month_number(shifted(end, -1)) - month_number(start)
+    seconds = elapsed_seconds(F.greatest(start, midnight(month)), F.least(end, midnight(F.add_months(month, 1))))
+    return (
+        intervals.withColumns(clipped)
+        .where(end > start)
+        .withColumn("months_later", F.explode(F.sequence(F.lit(0), further_months)))
+        .withColumn("exposure_month", F.add_months(utc_month(start), "months_later"))
+        .withColumn("seconds", seconds)
+    )
+
+
 def monthly_exposure(voyages: DataFrame, events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each vessel's time at sea, loitering and silent per month, and its exposure before water weights.
 
     Voyages and events are split at month borders. Overlapping ones each count in full, as in the score.
     """
     columns = ["vessel_id", "event_type", "start_time", "end_time"]
-    at_sea = _voyage_spans(voyages).withColumn("event_type", F.lit(_AT_SEA))
-    start, end, month = F.col("start_time"), F.col("end_time"), F.col("exposure_month")
-    pieces = (
-        at_sea.select(*columns)
-        .union(lasting_events(events, LOITERING, GAP).select(*columns))
-        .withColumns(
-            {
-                "start_time": F.greatest(start, midnight(settings.first_month)),
-                "end_time": F.least(end, midnight(settings.month_after)),
-            }
-        )
-        .where(end > start)
-        .withColumn("later", F.explode(F.sequence(F.lit(0), month_number(shifted(end, -1)) - month_number(start))))
-        .withColumn("exposure_month", F.add_months(utc_month(start), "later"))
-        .withColumn(
-            "seconds", elapsed_seconds(F.greatest(start, midnight(month)), F.least(end, midnight(F.add_months(month, 1))))
-        )
-    )
+    at_sea = _voyage_spans(voyages).withColumn("event_type", F.lit(_AT_SEA)).select(*columns)
+    pieces = _split_by_month(at_sea.union(lasting_events(events, LOITERING, GAP).select(*columns)), settings)
 
     def seconds_of(kind: str) -> Column:
         return F.sum(F.when(F.col("event_type") == kind, F.col("seconds")).otherwise(0))
@@ -83,8 +85,9 @@ def monthly_exposure(voyages: DataFrame, events: DataFrame, settings: Settings =
     exposure = raw_exposure(
         F.col("sea_days"), F.col("loitering_hrs"), F.col("gap_hrs"), settings.loitering_weight, settings.gap_weight
     )
-    months_so_far = Window.partitionBy("vessel_id").orderBy(month)
-    return totals.withColumns({"exposure_days": exposure, "cumulative_exposure_days": F.sum(exposure).over(months_so_far)})
+    # A vessel is down to one row per month here, so it cannot be hot.
+    so_far = F.sum(exposure).over(Window.partitionBy("vessel_id").orderBy("exposure_month"))
+    return totals.withColumns({"exposure_days": exposure, "cumulative_exposure_days": so_far})
 
 
 def _as_periods(merged: DataFrame, kind: str) -> DataFrame:
@@ -115,8 +118,8 @@ def with_berth(waits: DataFrame, visits: DataFrame) -> DataFrame:
     """
     berth = F.struct("start_time", F.isnull("eez").alias("unknown_zone"), "eez")
     followed = with_next_marker(waits, "end_time", visits.where(F.isnotnull("start_time")), "start_time", berth)
-    in_time = F.when(F.col("next.start_time") <= shifted(F.col("end_time"), BERTH_DELAY_MICROS), F.col("next"))
-    return followed.select(*waits.columns, in_time["start_time"].alias("port_arrival_time"), in_time["eez"].alias("port_eez"))
+    soon = F.when(F.col("next.start_time") <= shifted(F.col("end_time"), BERTH_DELAY_MICROS), F.col("next"))
+    return followed.withColumns({"port_arrival_time": soon["start_time"], "port_eez": soon["eez"]}).drop("next")
 
 
 def idle_time_in_voyages(voyages: DataFrame, events: DataFrame) -> DataFrame:

@@ -47,9 +47,8 @@ def orphan_keys(children: Mapping[str, DataFrame], parent: DataFrame, column: st
         references.groupBy("child_table", column)
         .agg(F.count("*").alias("n_rows"))
         .join(parent.select(column), column, "left_anti")
-        .select(
-            "child_table", F.lit(column).alias("child_column"), F.col(column).cast("string").alias("key_value"), "n_rows"
-        )
+        .withColumns({"child_column": F.lit(column), "key_value": F.col(column).cast("string")})
+        .select("child_table", "child_column", "key_value", "n_rows")
     )
 
 

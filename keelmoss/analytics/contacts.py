@@ -7,7 +7,9 @@ from keelmoss.functions.exposure import CRITICAL
 from keelmoss.functions.geo import valid_position, wrap_longitude
 from keelmoss.operators.events import events_of_type
 from keelmoss.operators.graphs import connected_components, hops_from, star_links
+from keelmoss.operators.joins import with_group_figures
 from keelmoss.schemas import ENCOUNTER, LOITERING
+from keelmoss.session import concurrently
 from keelmoss.sources.scratch import materialise, materialise_columnar
 
 # The vessels of one meeting are paired in blocks of about this many, each pair of blocks on its own.
@@ -32,14 +34,14 @@ def identity_clusters(vessels: DataFrame) -> DataFrame:
 
 def _attendance(events: DataFrame) -> DataFrame:
     """Each vessel once per ``meeting`` that several report, with the number of vessels there."""
-    reports = (
+    reports = materialise(
         events_of_type(events, ENCOUNTER)
         .where(F.isnotnull("start_time") & F.isnotnull("end_time") & valid_position(F.col("lat"), F.col("lon")))
         .select(F.struct("start_time", "end_time", "lat", "lon").alias("meeting"), "vessel_id")
         .distinct()
     )
-    sizes = reports.groupBy("meeting").agg(F.count("*").alias("n_vessels"))
-    return materialise_columnar(reports.join(sizes.where(F.col("n_vessels") > 1), "meeting"))
+    counted = with_group_figures(reports, "meeting", F.count("*").alias("n_vessels"))
+    return counted.where(F.col("n_vessels") > 1)
 
 
 def encounter_pairs(events: DataFrame, block: int = PAIRING_BLOCK) -> DataFrame:
@@ -51,10 +53,10 @@ def encounter_pairs(events: DataFrame, block: int = PAIRING_BLOCK) -> DataFrame:
     attendance = _attendance(events).withColumn("blocks", F.ceil(F.col("n_vessels") / block))
     own = F.pmod(F.xxhash64("vessel_id"), "blocks")
     every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    firsts = attendance.select("meeting", F.col("vessel_id").alias("vessel_a"), own.alias("row"), every.alias("column"))
-    seconds = attendance.select("meeting", F.col("vessel_id").alias("vessel_b"), every.alias("row"), own.alias("column"))
+    firsts = attendance.select("meeting", F.col("vessel_id").alias("vessel_a"), own.alias("of_a"), every.alias("of_b"))
+    seconds = attendance.select("meeting", F.col("vessel_id").alias("vessel_b"), every.alias("of_a"), own.alias("of_b"))
     return (
-        firsts.join(seconds.hint("merge"), ["meeting", "row", "column"])
+        firsts.join(seconds.hint("merge"), ["meeting", "of_a", "of_b"])
         .where(F.col("vessel_a") < F.col("vessel_b"))
         .groupBy("vessel_a", "vessel_b")
         .agg(
@@ -67,11 +69,15 @@ def encounter_pairs(events: DataFrame, block: int = PAIRING_BLOCK) -> DataFrame:
 
 def encounter_groups(events: DataFrame, scores: DataFrame) -> DataFrame:
     """For each vessel that met another: its group, and the fewest meetings between it and a Critical vessel."""
-    memberships = _attendance(events).select(F.col("vessel_id").alias("node"), F.col("meeting").alias("group"))
-    groups = connected_components(memberships.select("node").distinct(), star_links(memberships))
+    attendance = _attendance(events).select(F.col("vessel_id").alias("node"), F.col("meeting").alias("group"))
+    memberships = materialise_columnar(attendance)
     critical = scores.where(F.col("risk_category") == CRITICAL).select(F.col("vessel_id").alias("node"))
-    joined = groups.join(hops_from(critical, memberships), "node", "left")
-    return joined.toDF("vessel_id", "group_id", "group_size", "hops_to_critical")
+    groups, hops = concurrently(
+        events.sparkSession,
+        lambda: connected_components(memberships.select("node").distinct(), star_links(memberships)),
+        lambda: hops_from(critical, memberships),
+    )
+    return groups.join(hops, "node", "left").toDF("vessel_id", "group_id", "group_size", "hops_to_critical")
 
 
 def _square_number(lat_square: Column, lon_square: Column) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from keelmoss.functions.exposure import chl_weight, kelvin_to_celsius, sst_weight
 from keelmoss.functions.numeric import floor_to
 from keelmoss.functions.times import utc_date
+from keelmoss.functions.values import each_of
 from keelmoss.schemas import CHL, SST
 from keelmoss.sources.scratch import materialise
 
@@ -59,29 +60,34 @@ def interpolate_gaps(cells: DataFrame, max_gap_days: int = MAX_GAP_DAYS) -> Data
     )
 
 
+def _fill_from_neighbours(state: DataFrame, stride: int) -> DataFrame:
+    """The masked cells of ``state``, each now ``filled`` with the mean of its neighbours' values, if any has one."""
+    around = [offset for offset in product((-stride, 0, stride), repeat=2) if any(offset)]
+    offers = (
+        state.where(F.isnotnull("filled"))
+        .select("*", each_of(around, "north", "east"))
+        .selectExpr("obs_time", "lat_idx + north", "lon_idx + east", "filled")
+    )
+    return (
+        state.where(F.isnull("filled"))
+        .union(offers)
+        .groupBy("obs_time", "lat_idx", "lon_idx")
+        .agg(F.avg("filled").alias("filled"), F.bool_or(F.isnull("filled")).alias("was_masked"))
+        .where("was_masked")
+        .drop("was_masked")
+    )
+
+
 def extend_into_masked(cells: DataFrame, stride: int) -> DataFrame:
-    """For one thinned variable: a ``filled`` value for each masked cell, spreading in from the water day by day.
+    """For one thinned variable: a ``filled`` value for each masked cell, spreading in from that day's water.
 
     In each ``step``, masked cells next to values take their mean. Both columns are null for a cell that
     is never reached. Only the cells filled last can have masked neighbours, so only they are passed on.
     """
-    cell = ["obs_time", "lat_idx", "lon_idx"]
-    offsets = [offset for offset in product((-stride, 0, stride), repeat=2) if any(offset)]
-    around = F.stack(F.lit(len(offsets)), *(F.lit(part) for offset in offsets for part in offset)).alias("north", "east")
-
-    state = cells.select(*cell, F.col("cell_value").alias("filled"))
+    state = cells.select("obs_time", "lat_idx", "lon_idx", F.col("cell_value").alias("filled"))
     steps = []
     while True:
-        offers = state.where(F.isnotnull("filled")).select("*", around)
-        offers = offers.withColumns({"lat_idx": F.expr("lat_idx + north"), "lon_idx": F.expr("lon_idx + east")})
-        state = materialise(
-            state.where(F.isnull("filled"))
-            .union(offers.select(*state.columns))
-            .groupBy(*cell)
-            .agg(F.avg("filled").alias("filled"), F.bool_or(F.isnull("filled")).alias("was_masked"))
-            .where("was_masked")
-            .drop("was_masked")
-        )
+        state = materialise(_fill_from_neighbours(state, stride))
         reached = state.where(F.isnotnull("filled"))
         if reached.isEmpty():
             return reduce(DataFrame.union, steps, state.withColumn("step", F.lit(None).cast("int")))

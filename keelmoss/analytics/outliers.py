@@ -23,16 +23,20 @@ _QUARTILE_SPAN = 1.349
 # Differences of a fifth are never remarkable, however alike the peers are.
 _MIN_LOG_SPREAD = 0.2
 
+# Logarithms are compared to within one per cent, which keeps their histograms small.
+_LEVEL_DIGITS = 2
+
 
 def _habits(events: DataFrame) -> DataFrame:
     """One ``value`` per vessel and ``trait``: how often it stays in port, loiters and goes silent, and for how long."""
     hours = elapsed_hours(F.col("start_time"), F.col("end_time"))
+    measures = {"count": F.count("*").cast("double"), "mean_hrs": F.avg(hours), "total_hrs": F.sum(hours)}
     return (
         events_of_type(events, PORT_VISIT, LOITERING, GAP)
         .where(hours >= 0)
         .groupBy("vessel_id", "event_type")
-        .agg(F.count("*").cast("double").alias("count"), F.avg(hours).alias("mean_hrs"), F.sum(hours).alias("total_hrs"))
-        .unpivot(["vessel_id", "event_type"], ["count", "mean_hrs", "total_hrs"], "measure", "value")
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
+        .unpivot(["vessel_id", "event_type"], list(measures), "measure", "value")
         .select("vessel_id", F.concat_ws("_", "event_type", "measure").alias("trait"), "value")
     )
 
@@ -47,7 +51,8 @@ def unusual_vessels(
     """
     peers = ["vessel_type_query", "trait"]
     fleet = scores_with_identity(scores, vessels).select("vessel_id", "vessel_type_query", SCORE, "risk_category")
-    traits = materialise(_habits(events).join(fleet, "vessel_id").withColumn("level", round_scaled(F.log1p("value"), 2)))
+    level = round_scaled(F.log1p("value"), _LEVEL_DIGITS)
+    traits = materialise(_habits(events).join(fleet, "vessel_id").withColumn("level", level))
 
     def quartile(number: int) -> Column:
         return quantile("level", number / 4)
@@ -63,10 +68,11 @@ def unusual_vessels(
     )
     deviations = (F.col("level") - F.col("usual_level")) / F.col("spread")
     finding = F.struct("trait", "value", F.expm1("usual_level").alias("usual_value"), deviations.alias("deviations"))
+    farthest = F.max_by(finding, F.struct(F.abs(deviations), "trait"))
     return (
         traits.join(norms, peers)
         .where(F.abs(deviations) > max_deviations)
         .groupBy(*fleet.columns)
-        .agg(F.count("*").alias("n_unusual_traits"), F.max_by(finding, F.struct(F.abs(deviations), "trait")).alias("farthest"))
+        .agg(F.count("*").alias("n_unusual_traits"), farthest.alias("farthest"))
         .select(*fleet.columns, "n_unusual_traits", "farthest.*")
     )

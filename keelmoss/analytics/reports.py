@@ -15,6 +15,8 @@ from keelmoss.sources.scratch import materialise
 
 SCORE = "fouling_exposure_score"
 
+_IDENTITY = ("vessel_id", "imo", "mmsi", "ship_name", "flag", "vessel_type_query")
+
 
 def _with_share(counts: DataFrame, count: str, share: str) -> DataFrame:
     counts = materialise(counts)
@@ -159,7 +161,8 @@ def sst_chl_correlation(samples: DataFrame) -> DataFrame:
 
 def voyages_by_temperature(samples: DataFrame, degrees: int = 5) -> DataFrame:
     """The number and share of voyages in each temperature bin."""
-    bins = samples.where(F.isnotnull("sst_celsius")).groupBy(floor_to(F.col("sst_celsius"), degrees).alias("bin_celsius"))
+    celsius = F.col("sst_celsius")
+    bins = samples.where(celsius.isNotNull()).groupBy(floor_to(celsius, degrees).alias("bin_celsius"))
     return _with_share(bins.agg(F.count("*").alias("n_voyages")), "n_voyages", "voyage_share")
 
 
@@ -168,16 +171,14 @@ def voyages_by_temperature(samples: DataFrame, degrees: int = 5) -> DataFrame:
 
 def scores_with_identity(scores: DataFrame, vessels: DataFrame) -> DataFrame:
     """Add each scored vessel's numbers, name, flag and type."""
-    return scores.join(vessels.select("vessel_id", "imo", "mmsi", "ship_name", "flag", "vessel_type_query"), "vessel_id")
+    return scores.join(vessels.select(*_IDENTITY), "vessel_id")
 
 
 def top_risk_vessels(scores: DataFrame, vessels: DataFrame, count: int = 10) -> DataFrame:
     """The most exposed vessels, ranked from 1; ties go to the smaller id. Only they are looked up."""
     highest = scores.orderBy(F.desc(SCORE), "vessel_id").limit(count)
-    columns = [
-        *("vessel_id", "ship_name", "flag", "vessel_type_query"),
-        *("total_days_at_sea", "avg_sst_celsius", "avg_chl_mg_m3", SCORE, "risk_category"),
-    ]
+    columns = ["vessel_id", "ship_name", "flag", "vessel_type_query"]
+    columns += ["total_days_at_sea", "avg_sst_celsius", "avg_chl_mg_m3", SCORE, "risk_category"]
     in_order = F.sort_array(F.collect_list(F.struct((-F.col(SCORE)).alias("lowest_first"), *columns)))
     return (
         scores_with_identity(highest, vessels)
@@ -189,10 +190,8 @@ def top_risk_vessels(scores: DataFrame, vessels: DataFrame, count: int = 10) ->
 
 def critical_vessels(scores: DataFrame, vessels: DataFrame) -> DataFrame:
     """The target list for inspection or recoating: every vessel in the highest band."""
-    return scores_with_identity(scores.where(F.col("risk_category") == CRITICAL), vessels).select(
-        *("vessel_id", "imo", "mmsi", "ship_name", "flag", "vessel_type_query"),
-        *("total_days_at_sea", "total_loitering_hrs", SCORE),
-    )
+    critical = scores_with_identity(scores.where(F.col("risk_category") == CRITICAL), vessels)
+    return critical.select(*_IDENTITY, "total_days_at_sea", "total_loitering_hrs", SCORE)
 
 
 def risk_distribution(scores: DataFrame) -> DataFrame:

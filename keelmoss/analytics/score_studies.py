@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from keelmoss.analytics.reports import SCORE, count_critical, mean_score, scores_with_identity
 from keelmoss.functions.exposure import chl_weight, raw_exposure, relative_score, risk_band, sst_weight
+from keelmoss.functions.values import each_of
 from keelmoss.operators.ordered import numbered
 from keelmoss.operators.quantiles import histogram, quantile
 from keelmoss.operators.scoring import vessel_exposure, weighted_sea_days, with_scores
@@ -45,12 +46,11 @@ def weight_sensitivity(
 ) -> DataFrame:
     """Rescore the fleet under each pair of weights: the mean score, Critical vessels and changes of band."""
     setting = ["loitering_weight", "gap_weight"]
-    pairs = list(product(loitering_weights, gap_weights))
-    each_setting = F.stack(F.lit(len(pairs)), *(F.lit(float(weight)) for pair in pairs for weight in pair)).alias(*setting)
+    each_setting = each_of(list(product(map(float, loitering_weights), map(float, gap_weights))), *setting)
     exposure = raw_exposure(
         weighted_sea_days(), F.col("total_loitering_hrs"), F.col("total_gap_hrs"), *map(F.col, setting)
     )
-    trials = scores.select("*", each_setting).select(*setting, exposure.alias("raw"), F.col("risk_category").alias("usual"))
+    trials = scores.select("*", each_setting).withColumns({"raw": exposure, "usual": F.col("risk_category")})
     one_row_per_setting = trials.groupBy(*setting).agg(F.max("raw").alias("largest"))
     outcomes = (
         trials.join(F.broadcast(one_row_per_setting), setting)
@@ -67,7 +67,9 @@ def weight_sensitivity(
     return settings.join(outcomes, setting, "left").fillna(0, ["n_critical", "n_band_changes"])
 
 
-def voyage_weighted_scores(scores: DataFrame, voyages_with_water: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def voyage_weighted_scores(
+    scores: DataFrame, voyages_with_water: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Scores in which each voyage is weighted by its own water, and not by the vessel's mean water."""
     weighted = F.col("days_at_sea") * sst_weight(F.col("sst_celsius")) * chl_weight(F.col("chl_mg_m3"))
     days = voyages_with_water.groupBy("vessel_id").agg(F.sum(weighted).alias("weighted_days"))

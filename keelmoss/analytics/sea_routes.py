@@ -17,6 +17,7 @@ from keelmoss.operators.ordered import consecutive_pairs
 from keelmoss.operators.voyages import has_both_times
 from keelmoss.schemas import ENCOUNTER, GAP, LOITERING
 from keelmoss.session import shuffle_partitions
+from keelmoss.sources.scratch import materialise
 
 # Executors then need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sea_paths)
@@ -54,7 +55,8 @@ def _legs(voyages: DataFrame, events: DataFrame) -> DataFrame:
     )
     waypoint = ["voyage_id", "at", "lat", "lon"]
     takes_time = F.expr("voyage_id = next_voyage_id AND at < next_at")
-    return consecutive_pairs(ports.union(on_the_way), waypoint, own=ports.columns, following=waypoint, keep=takes_time)
+    waypoints = ports.union(materialise(on_the_way))
+    return consecutive_pairs(waypoints, waypoint, own=ports.columns, following=waypoint, keep=takes_time)
 
 
 def _with_paths(crossings: DataFrame, land: frozenset[sea_paths.Square]) -> DataFrame:
@@ -72,13 +74,16 @@ def _with_paths(crossings: DataFrame, land: frozenset[sea_paths.Square]) -> Data
     return spread.mapInArrow(search, f"{crossings.schema.toDDL()}, squares ARRAY<ARRAY<INT>>, detour DOUBLE")
 
 
-def route_steps(voyages: DataFrame, events: DataFrame, land: frozenset[sea_paths.Square], ocean: OceanGrid) -> DataFrame:
+def route_steps(
+    voyages: DataFrame, events: DataFrame, land: frozenset[sea_paths.Square], ocean: OceanGrid
+) -> DataFrame:
     """One row for each square that a voyage passes: when, for how long and how far, and the water there that day.
 
     ``leg_number`` and ``step`` give the order. Each distinct pair of squares is searched once, however many
     ships sail it, and a leg's time and distance are shared evenly among its squares.
     """
-    legs = _legs(voyages, events).withColumns(dict(zip(_CROSSING, (*_square("lat", "lon"), *_square("next_lat", "next_lon")))))
+    ends = (*_square("lat", "lon"), *_square("next_lat", "next_lon"))
+    legs = _legs(voyages, events).withColumns(dict(zip(_CROSSING, ends)))
     routed = legs.join(_with_paths(legs.select(*_CROSSING), land), list(_CROSSING))
 
     n_squares, square = F.size("squares"), F.col("square")

@@ -12,33 +12,40 @@ from keelmoss.operators.voyages import has_valid_ends
 from keelmoss.settings import DEFAULTS, Settings
 
 
-def track_samples(voyages: DataFrame, cells: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Each voyage's mean water, sampled at every midnight around where the ship then was.
-
-    The ship moves evenly from port to port, over the date line where that is shorter. Every day with a
-    value weighs the same, in whichever month it falls.
-    """
+def _midnight_positions(voyages: DataFrame, settings: Settings) -> DataFrame:
+    """Where each voyage is ``at`` each midnight that can have a grid. One without any keeps a row of nulls."""
     departure, arrival = F.unix_micros("port_departure_time"), F.unix_micros("port_arrival_time")
     first_day, last_day = F.ceil(departure / DAY_MICROS), F.floor(arrival / DAY_MICROS)
     last_gridded = F.least(last_day, F.unix_date(F.lit(settings.month_after)) - 1)
+    days = F.explode_outer(F.when(first_day <= last_gridded, F.sequence(first_day, last_gridded)))
+
     at = F.col("day") * DAY_MICROS
     progress = (at - departure) / (arrival - departure)
-    positions = (
-        voyages.where(is_sampled(settings) & has_valid_ends())
-        .withColumn("day", F.explode_outer(F.when(first_day <= last_gridded, F.sequence(first_day, last_gridded))))
-        .select(
-            "voyage_id",
-            "vessel_id",
-            (last_day - first_day + 1).alias("n_days"),
-            F.timestamp_micros(at).alias("at"),
-            (F.col("from_lat") + (F.col("to_lat") - F.col("from_lat")) * progress).alias("lat"),
-            (F.col("from_lon") + eastward_degrees(F.col("from_lon"), F.col("to_lon")) * progress).alias("lon"),
-        )
+    northward, eastward = F.col("to_lat") - F.col("from_lat"), eastward_degrees(F.col("from_lon"), F.col("to_lon"))
+    return voyages.withColumn("day", days).select(
+        "voyage_id",
+        "vessel_id",
+        (last_day - first_day + 1).alias("n_days"),
+        F.timestamp_micros(at).alias("at"),
+        (F.col("from_lat") + northward * progress).alias("lat"),
+        wrap_longitude(F.col("from_lon") + eastward * progress).alias("lon"),
     )
-    voyage = ["voyage_id", "vessel_id", "n_days"]
+
+
+def track_samples(voyages: DataFrame, cells: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each voyage's mean water, sampled at every midnight around where the ship then was.
+
+    The ship moves evenly from port to port, over the date line where that is shorter. Every day with a
+    value weighs the same, in whichever month it falls.
+    """
+    positions = _midnight_positions(voyages.where(is_sampled(settings) & has_valid_ends()), settings)
     ocean = OceanGrid(across_date_line(cells, settings.box_degrees), settings.box_degrees)
-    daily = ocean.totals(positions, [*voyage, "at"], F.col("lat"), wrap_longitude(F.col("lon")), F.col("at"), F.col("at"))
-    return daily.groupBy(*voyage).agg(F.avg(mean_sst_celsius()).alias("sst_celsius"), F.avg(mean_chl()).alias("chl_mg_m3"))
+    voyage, at = ["voyage_id", "vessel_id", "n_days"], F.col("at")
+    return (
+        ocean.totals(positions, [*voyage, "at"], F.col("lat"), F.col("lon"), since=at, until=at)
+        .groupBy(*voyage)
+        .agg(F.avg(mean_sst_celsius()).alias("sst_celsius"), F.avg(mean_chl()).alias("chl_mg_m3"))
+    )
 
 
 def full_resolution_samples(windows: DataFrame, all_cells: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

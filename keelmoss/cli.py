@@ -100,11 +100,11 @@ def _publish(call: _Call) -> None:
 
 
 def _status(call: _Call) -> None:
-    """Show the rows of the five tables, and the folders that they no longer use."""
+    """Show the rows of the five tables, and the paths that they no longer use."""
     runs.table_status(call.warehouse).show()
     for name in STAGE_TABLES:
-        for folder in call.warehouse.table(name).unused_folders():
-            print("unused:", folder)
+        for path in call.warehouse.table(name).unused_paths():
+            print("unused:", path)
 
 
 _STREAMS: dict[str, Callable[[_Call, str | None], StreamingQuery]] = {
@@ -176,7 +176,9 @@ def build_parser() -> argparse.ArgumentParser:
     stored.add_argument("--warehouse", required=True, help="folder of the stored tables")
     grids.add_argument("--stored-grids", action="store_true", help="sample the grids that load-grids stored")
 
-    def command(name: str, action: Callable[[_Call], None], *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def command(
+        name: str, action: Callable[[_Call], None], *shared: argparse.ArgumentParser
+    ) -> argparse.ArgumentParser:
         summary = inspect.getdoc(action)
         added = commands.add_parser(name, parents=shared, help=summary, description=summary)
         added.set_defaults(action=action)
@@ -198,7 +200,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("status", _status, stored)
     stream = command("stream", _stream, inputs, stored)
     stream.add_argument("job", choices=_STREAMS)
-    stream.add_argument("--every", help="keep running with this interval, such as '5 minutes'; else stop when caught up")
+    stream.add_argument("--every", help="keep running at an interval such as '5 minutes'; else stop when caught up")
     stream.add_argument("--files-per-batch", type=int)
     query = command("query", _query)
     query.add_argument("name", choices=catalogue(), metavar="name", help=", ".join(catalogue()))

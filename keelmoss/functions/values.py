@@ -1,4 +1,6 @@
-"""Choosing among values that may be absent."""
+"""Choosing among values that may be absent, and enumerating constants."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,3 +19,8 @@ def first_present(preferred: Column, fallback: Column) -> Column:
 def first_element(array: Column) -> Column:
     """The first element, or null for a null or empty array."""
     return F.get(array, 0)
+
+
+def each_of(constants: Sequence[tuple], *names: str) -> Column:
+    """Repeat a row once for each of a few tuples of constants, whose parts become the named columns."""
+    return F.stack(F.lit(len(constants)), *(F.lit(part) for parts in constants for part in parts)).alias(*names)

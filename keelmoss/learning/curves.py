@@ -40,8 +40,9 @@ def _season(day: Column, origin: date) -> Column:
 def fit_seasonal_curves(sst_cells: DataFrame, origin: date, min_days: int = MIN_DAYS_FOR_CURVE) -> DataFrame:
     """A yearly wave through the temperatures of every grid point that has enough; its phase counts from ``origin``."""
     angle = _season(utc_date(F.col("obs_time")), origin)
-    readings = sst_cells.where(F.isnotnull("cell_value")).withColumns({"cos_term": F.cos(angle), "sin_term": F.sin(angle)})
-    curves = least_squares(readings, ["lat_idx", "lon_idx"], "cell_value", ["cos_term", "sin_term"])
+    waves = {"cos_term": F.cos(angle), "sin_term": F.sin(angle)}
+    readings = sst_cells.where(F.isnotnull("cell_value")).withColumns(waves)
+    curves = least_squares(readings, ["lat_idx", "lon_idx"], "cell_value", list(waves))
     return curves.where(F.col("n_rows") >= min_days).withColumnsRenamed(
         {"n_rows": "n_days", "intercept": "base_kelvin", "rmse": "rmse_kelvin"}
     )

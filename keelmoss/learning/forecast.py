@@ -47,7 +47,9 @@ def forecast_exposure(monthly: DataFrame, first_month: date, month: date, store:
     monthly = materialise(monthly.select("vessel_id", "exposure_month", "exposure_days"))
     # Without this weight, the squared errors of one shared identity would decide the whole fit.
     ships_worth = F.greatest(F.lit(1.0), F.greatest("label", "last_month") / _FULL_MONTH_DAYS)
-    training = materialise(history_features(monthly, first_month, previous_month(month)).withColumn("weight", ships_worth**-2))
+    past = history_features(monthly, first_month, previous_month(month))
+    training = materialise(past.withColumn("weight", ships_worth**-2))
     coming = materialise(history_features(monthly, first_month, month))
-    predicted = LEARNER.fit_and_predict(training, coming, F.col("label"), coming.agg(F.avg("last_month")).scalar(), store)
+    fleet_mean = coming.agg(F.avg("last_month")).scalar()
+    predicted = LEARNER.fit_and_predict(training, coming, F.col("label"), fleet_mean, store)
     return predicted.select("vessel_id", F.col("label").alias("actual_exposure_days"), LEARNER.output)

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -23,8 +24,16 @@ _FEATURE = "feature_"
 
 def with_features(rows: DataFrame, **features: Column) -> DataFrame:
     """Add model inputs. A missing or infinite value becomes 0, so that every row can be predicted."""
-    numbers = {name: value.cast("double") for name, value in features.items()}
-    return rows.withColumns({_FEATURE + name: F.when(is_finite(value), value).otherwise(0.0) for name, value in numbers.items()})
+
+    def as_input(value: Column) -> Column:
+        number = value.cast("double")
+        return F.when(is_finite(number), number).otherwise(0.0)
+
+    return rows.withColumns({_FEATURE + name: as_input(value) for name, value in features.items()})
+
+
+def _inputs_of(rows: DataFrame) -> list[str]:
+    return [name for name in rows.columns if name.startswith(_FEATURE)]
 
 
 def ridge(**options: str) -> LinearRegression:
@@ -72,15 +81,16 @@ class Learner:
         """
         if training.isEmpty():
             return unseen.withColumn(self.output, F.lit(None).cast(self.output_type))
-        inputs = [name for name in training.columns if name.startswith(_FEATURE)]
-        model = Pipeline(stages=[VectorAssembler(inputCols=inputs, outputCol="features"), *self.estimators()]).fit(training)
+        assembler = VectorAssembler(inputCols=_inputs_of(training), outputCol="features")
+        model = Pipeline(stages=[assembler, *self.estimators()]).fit(training)
         predicted = self.predict(model, unseen)
-
-        judged = predicted.select(truth.alias("truth"), self.output, baseline.alias("baseline")).dropna(subset="truth")
-        n_rows, of_model, of_baseline = judged.agg(
-            F.count("*"), *(self.metric(F.col("truth"), F.col(guess)) for guess in (self.output, "baseline"))
-        ).first()
-        evaluation = {"metric": self.metric.__name__, "model": of_model, "baseline": of_baseline, "n_rows": n_rows}
+        evaluation = self._evaluate(predicted, truth, baseline)
         store.save(model, evaluation)
         logger.info("fitted %s: %s", store.name, evaluation)
         return predicted
+
+    def _evaluate(self, predicted: DataFrame, truth: Column, baseline: Column) -> dict[str, Any]:
+        guesses = predicted.select(truth.alias("truth"), F.col(self.output).alias("model"), baseline.alias("baseline"))
+        metrics = (self.metric(F.col("truth"), F.col(guess)).alias(guess) for guess in ("model", "baseline"))
+        measured = guesses.dropna(subset="truth").agg(*metrics, F.count("*").alias("n_rows"))
+        return {"metric": self.metric.__name__, **measured.first().asDict()}

@@ -88,6 +88,10 @@ def pack_series(cells: DataFrame) -> DataFrame:
     return _daily_readings(cells).groupBy(*_SERIES).agg(*packed).sortWithinPartitions("_tile")
 
 
+def _within_month(day: Column) -> Column:
+    return F.least(F.greatest(day, F.lit(0)), F.lit(_LONGEST_MONTH)).cast("int")
+
+
 def totals_by_lookup(boxes: DataFrame, series: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Sum boxes from broadcast series. The caller has checked their size.
 
@@ -104,14 +108,14 @@ def totals_by_lookup(boxes: DataFrame, series: DataFrame, keep: Sequence[str]) -
     in_tile = F.col("_tile") == _tile_number(F.col("_month"), F.col("_row"), F.col("_column"))
     in_box = F.col("_lat").between(south, north) & F.col("_lon").between(west, east)
     days = {
-        "_first": F.ceil((since - F.col("_origin")) / DAY_MICROS),
-        "_after": F.floor((F.greatest(until, since - 1) - F.col("_origin")) / DAY_MICROS) + 1,
+        "_first": _within_month(F.ceil((since - F.col("_origin")) / DAY_MICROS)),
+        "_after": _within_month(F.floor((F.greatest(until, since - 1) - F.col("_origin")) / DAY_MICROS) + 1),
     }
     count = F.expr("bit_count(shiftright(_seen, _first)) - bit_count(shiftright(_seen, _after))")
     parts = _by_variable(F.col("_is_sst"), count, F.expr("_sums[_after] - _sums[_first]"))
     return (
         tiled.join(F.broadcast(series), in_tile & in_box, "left")
-        .withColumns({name: F.least(F.greatest(day, F.lit(0)), F.lit(_LONGEST_MONTH)).cast("int") for name, day in days.items()})
+        .withColumns(days)
         .groupBy(*keep)
         .agg(*(F.sum(part).alias(name) for name, part in parts.items()))
     )

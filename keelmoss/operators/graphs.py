@@ -5,7 +5,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelmoss.sources.scratch import materialise, materialise_columnar
+from keelmoss.operators.joins import with_group_figures
+from keelmoss.sources.scratch import materialise, materialise_columnar, scratch_scope
 
 
 def star_links(memberships: DataFrame) -> DataFrame:
@@ -13,8 +14,7 @@ def star_links(memberships: DataFrame) -> DataFrame:
 
     They connect the same nodes as all pairs of members would, with one link per member.
     """
-    least = memberships.groupBy("group").agg(F.min("node").alias("b"), F.count("*").alias("size"))
-    return memberships.join(least.where(F.col("size") > 1), "group").select(F.col("node").alias("a"), "b")
+    return with_group_figures(memberships, "group", F.min("node").alias("b")).select(F.col("node").alias("a"), "b")
 
 
 def _simple(links: DataFrame) -> DataFrame:
@@ -44,18 +44,19 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     logarithmic number of steps, and no neighbourhood is ever gathered in one place.
     """
     levels = []
-    links = _simple(links)
-    while not links.isEmpty():
-        leaders = _leaders(links, seed=len(levels))
-        levels.append(leaders)
-        links = _simple(_follow(_follow(links, "a", leaders), "b", leaders))
+    with scratch_scope():
+        links = _simple(links)
+        while not links.isEmpty():
+            leaders = _leaders(links, seed=len(levels))
+            levels.append(leaders)
+            links = _simple(_follow(_follow(links, "a", leaders), "b", leaders))
 
     rooted = nodes.select("node", F.col("node").alias("root"))
     if levels:
         roots = reduce(lambda later, earlier: _follow(earlier, "leader", later), reversed(levels))
         rooted = materialise(_follow(rooted, "root", roots))
-    components = rooted.groupBy("root").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
-    return rooted.join(components, "root").drop("root")
+    figures = F.min("node").alias("component"), F.count("*").alias("component_size")
+    return with_group_figures(rooted, "root", *figures).drop("root")
 
 
 def hops_from(sources: DataFrame, memberships: DataFrame) -> DataFrame:

@@ -37,5 +37,6 @@ def thin(cells: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 def across_date_line(cells: DataFrame, degrees: float) -> DataFrame:
     """Repeat the cells near the date line beyond its other side, so that boxes which cross it find them."""
     longitude = F.col("longitude")
-    beyond = F.array(longitude, longitude - 360 * F.signum(longitude))
-    return cells.withColumn("longitude", F.explode(F.when(F.abs(longitude) >= 180 - degrees, beyond).otherwise(F.array(longitude))))
+    on_both_sides = F.array(longitude, longitude - 360 * F.signum(longitude))
+    places = F.when(F.abs(longitude) >= 180 - degrees, on_both_sides).otherwise(F.array(longitude))
+    return cells.withColumn("longitude", F.explode(places))

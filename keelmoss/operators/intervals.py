@@ -31,6 +31,12 @@ def merge_intervals(intervals: DataFrame, tolerance_micros: int = 0) -> DataFram
     )
 
 
+def _both_ends(intervals: DataFrame, *columns: Column) -> DataFrame:
+    """Two marks per interval: ``step`` 1 ``at`` its start and -1 at its end, in microseconds."""
+    ends = F.stack(F.lit(2), F.unix_micros("start_time"), F.lit(1), F.unix_micros("end_time"), F.lit(-1))
+    return intervals.select("*", ends.alias("at", "step")).select("vessel_id", "at", "step", *columns)
+
+
 def covered_micros(spans: DataFrame, span_id: str, intervals: DataFrame, kinds: Mapping[str, Column]) -> DataFrame:
     """For each span, the microseconds that at least one of its vessel's intervals covers, per kind.
 
@@ -40,33 +46,31 @@ def covered_micros(spans: DataFrame, span_id: str, intervals: DataFrame, kinds:
     A sweep keeps a clock per kind that runs only while an interval is open, and a span's coverage is
     the difference between the clock's readings at its two ends.
     """
-
-    def both_ends(rows: DataFrame, *columns: Column) -> DataFrame:
-        ends = F.stack(F.lit(2), F.unix_micros("start_time"), F.lit(1), F.unix_micros("end_time"), F.lit(-1))
-        return rows.select("*", ends.alias("at", "step")).select("vessel_id", "at", "step", *columns)
-
     at, step = F.col("at"), F.col("step")
-    steps = (F.when(selected, step).otherwise(0).alias(f"{kind}_step") for kind, selected in kinds.items())
-    marks = both_ends(intervals, *steps).unionByName(both_ends(spans, F.col(span_id)), allowMissingColumns=True)
+    steps = {f"{kind}_step": F.when(selected, step).otherwise(0) for kind, selected in kinds.items()}
+    interval_marks = _both_ends(intervals, *(value.alias(name) for name, value in steps.items()))
+    span_marks = _both_ends(spans, F.col(span_id), *(F.lit(0).alias(name) for name in steps))
 
     # Within an instant: intervals open, then close, and only then do spans read the clock.
-    timeline = Timeline("vessel_id", ["at", F.asc_nulls_first(span_id), step.desc()])
-    depths = timeline.scan(timeline.slice(marks), {f"{kind}_depth": running_sum(F.col(f"{kind}_step")) for kind in kinds})
+    timeline = Timeline("vessel_id", [at, F.asc_nulls_first(span_id), step.desc()])
+    marks = timeline.slice(interval_marks.unionByName(span_marks, allowMissingColumns=True))
+    marks = timeline.scan(marks, {f"{kind}_open": running_sum(F.col(f"{kind}_step")) for kind in kinds})
 
-    def while_open(depth: Column) -> Column:
-        return F.when(depth > 0, at).otherwise(0)
+    def time_if_any(open_intervals: Column) -> Column:
+        return F.when(open_intervals > 0, at).otherwise(0)
 
-    # Starting a clock subtracts the time and stopping it adds the time; a running one is read by adding it too.
-    switches, readings = {}, {}
+    # Starting a clock subtracts the time and stopping it adds the time. A running one is read as if stopped.
+    clocks, readings = {}, {"span_micros": at}
     for kind in kinds:
-        depth = F.col(f"{kind}_depth")
-        switches[f"{kind}_clock"] = running_sum(while_open(depth - F.coalesce(f"{kind}_step", F.lit(0))) - while_open(depth))
-        readings[kind] = F.col(f"{kind}_clock") + while_open(depth)
+        open_after = F.col(f"{kind}_open")
+        open_before = open_after - F.col(f"{kind}_step")
+        clocks[f"{kind}_clock"] = running_sum(time_if_any(open_before) - time_if_any(open_after))
+        readings[kind] = F.col(f"{kind}_clock") + time_if_any(open_after)
     return (
-        timeline.scan(depths, switches)
+        timeline.scan(marks, clocks)
         .where(F.col(span_id).isNotNull())
         .groupBy(span_id, "vessel_id")
-        .agg(*(F.sum(-step * reading).alias(name) for name, reading in {"span_micros": at, **readings}.items()))
+        .agg(*(F.sum(-step * reading).alias(name) for name, reading in readings.items()))
     )
 
 

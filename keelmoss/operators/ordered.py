@@ -70,7 +70,8 @@ def consecutive_pairs(
     sliced = materialise_columnar(
         paired.withColumn("_kept_before", _sum_before(kept, in_slice))
         .where(keep | opens | closes)
-        .select(SLICE, opens, closes, "_kept_before", *own, *nexts.values(), F.when(opens, F.struct(*following)).alias("_head"))
+        .withColumn("_head", F.when(opens, F.struct(*following)))
+        .select(SLICE, opens, closes, "_head", "_kept_before", *own, *nexts.values())
     )
 
     # Two rows per slice: the row that closes one is followed by the row that opens the next.

@@ -49,4 +49,5 @@ def least_squares(rows: DataFrame, groups: Sequence[str], target: str, features:
     )
     intercept = F.col(f"mean {target}") - sum(F.col(name) * F.col(f"mean {name}") for name in features)
     unexplained = covariance(target, target) - sum(F.col(name) * covariance(name, target) for name in features)
-    return solved.select(*groups, "n_rows", intercept.alias("intercept"), *features, F.sqrt(F.abs(unexplained)).alias("rmse"))
+    rmse = F.sqrt(F.abs(unexplained))
+    return solved.select(*groups, "n_rows", intercept.alias("intercept"), *features, rmse.alias("rmse"))

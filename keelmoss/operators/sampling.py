@@ -10,6 +10,7 @@ from keelmoss.functions.times import DAY_MICROS, during, midnight, shifted, utc_
 from keelmoss.operators.ocean import OceanGrid, mean_chl, mean_sst_celsius
 from keelmoss.operators.ordered import numbered
 from keelmoss.operators.voyages import has_both_times
+from keelmoss.session import concurrently
 from keelmoss.settings import DEFAULTS, Settings
 
 # Midpoints stay this far from the equator and the prime meridian at most, in degrees.
@@ -78,7 +79,11 @@ def sample_windows(windows: DataFrame, ocean: OceanGrid) -> DataFrame:
 
 def environmental_table(voyages: DataFrame, ocean: OceanGrid, settings: Settings = DEFAULTS) -> DataFrame:
     """The samples of all voyages, with an ``id`` that counts from 1 by departure month and voyage."""
-    return sample_windows(numbered(sampling_windows(voyages, settings), ["departure_month", "voyage_id"], "id"), ocean)
+    windows = sampling_windows(voyages, settings)
+    with_ids, _ = concurrently(
+        voyages.sparkSession, lambda: numbered(windows, ["departure_month", "voyage_id"], "id"), ocean.prepared
+    )
+    return sample_windows(with_ids, ocean)
 
 
 def with_water(

@@ -20,12 +20,6 @@ def port_visits(events: DataFrame) -> DataFrame:
     return visits.withColumns({name: nan_to_null(F.col(name)) for name in ("lat", "lon")})
 
 
-def last_visits(visits: DataFrame) -> DataFrame:
-    """Each vessel's last visit in the order that voyages follow, where nulls come last."""
-    place = F.struct(*(part for name in VISIT_ORDER for part in (F.isnull(name), F.col(name))))
-    return visits.groupBy("vessel_id").agg(F.max(place).alias("last")).select(*(f"last.{name}" for name in VISIT_ORDER))
-
-
 def voyages_between(visits: DataFrame) -> DataFrame:
     """Pair each visit with the vessel's next, numbering the voyages from 1 by vessel and time.
 

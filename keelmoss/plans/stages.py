@@ -15,9 +15,10 @@ from keelmoss.operators.sampling import environmental_table
 from keelmoss.operators.scoring import score_fleet, vessel_signals
 from keelmoss.operators.vessels import flatten_vessels, select_fleet, usable_ids
 from keelmoss.operators.voyages import derive_voyages
+from keelmoss.session import concurrently
 from keelmoss.settings import DEFAULTS, Settings
 from keelmoss.sources.pages import page_entries
-from keelmoss.sources.scratch import materialise, materialise_columnar
+from keelmoss.sources.scratch import materialise, materialise_columnar, scratch_scope
 from keelmoss.sources.tables import Tags
 from keelmoss.sources.warehouse import TableSpec, Warehouse, stamped
 
@@ -53,6 +54,7 @@ def kept_entries(pages: DataFrame, vessels: DataFrame, settings: Settings = DEFA
     return triage_event_pages(pages, usable_ids(vessels), settings).where(F.col("outcome") == KEPT)
 
 
+@scratch_scope()
 def load_vessels(
     warehouse: Warehouse, pages: DataFrame, scope: DataFrame, settings: Settings = DEFAULTS, tags: Tags | None = None
 ) -> Summary:
@@ -64,26 +66,34 @@ def load_vessels(
     return _announce("vessels", n_rows=n_rows, n_usable=n_usable)
 
 
+@scratch_scope()
 def load_events(
     warehouse: Warehouse, pages: DataFrame, vessels: DataFrame, settings: Settings = DEFAULTS, tags: Tags | None = None
 ) -> Summary:
     """Stage 2: store the events of usable vessels that overlap the analysis window, from the pages of all feeds."""
     triaged = triage_event_pages(pages, usable_ids(vessels), settings)
-    warehouse.table("rejected_event_pages").replace(rejected_pages(triaged, "event_pages"))
     malformed = triaged.where(F.col("outcome") == BAD_TIME).select("page_id", "entry_index", *schemas.EVENTS.names)
-    warehouse.table("malformed_events").replace(stamped(malformed))
+    concurrently(
+        warehouse.spark,
+        lambda: warehouse.table("rejected_event_pages").replace(rejected_pages(triaged, "event_pages")),
+        lambda: warehouse.table("malformed_events").replace(stamped(malformed)),
+    )
     warehouse.reload("events", triaged.where(F.col("outcome") == KEPT), tags)
     stored = warehouse.read("events")
-    by_type = dict(reports.event_type_counts(stored).take(_TYPES_IN_SUMMARY))
-    return _announce("events", n_rows=stored.count(), by_type=by_type)
+    n_rows, by_type = concurrently(
+        warehouse.spark, stored.count, lambda: reports.event_type_counts(stored).take(_TYPES_IN_SUMMARY)
+    )
+    return _announce("events", n_rows=n_rows, by_type=dict(by_type))
 
 
+@scratch_scope()
 def load_voyages(warehouse: Warehouse, events: DataFrame, tags: Tags | None = None) -> Summary:
     """Stage 3: store the voyages in the events. This empties the ocean samples, which refer to voyage ids."""
     warehouse.reload("voyages", derive_voyages(events), tags)
     return _announce("voyages", **reports.voyage_counts(warehouse.read("voyages")).first().asDict())
 
 
+@scratch_scope()
 def load_environmental(
     warehouse: Warehouse, voyages: DataFrame, cells: DataFrame, settings: Settings = DEFAULTS, tags: Tags | None = None
 ) -> Summary:
@@ -95,13 +105,20 @@ def load_environmental(
 
 
 def store_scores(
-    warehouse: Warehouse, vessels: DataFrame, signals: DataFrame, settings: Settings = DEFAULTS, tags: Tags | None = None
+    warehouse: Warehouse,
+    vessels: DataFrame,
+    signals: DataFrame,
+    settings: Settings = DEFAULTS,
+    tags: Tags | None = None,
 ) -> Summary:
     """Store the scores that follow from materialised signals."""
     warehouse.reload("vessel_scores", score_fleet(signals, settings), tags)
     stored = warehouse.read("vessel_scores")
-    by_band = dict(reports.risk_distribution(stored).collect())
-    highest = [row.asDict() for row in reports.top_risk_vessels(stored, vessels).collect()]
+    by_band, highest = concurrently(
+        warehouse.spark,
+        lambda: dict(reports.risk_distribution(stored).collect()),
+        lambda: [row.asDict() for row in reports.top_risk_vessels(stored, vessels).collect()],
+    )
     return _announce("vessel_scores", n_rows=sum(by_band.values()), by_band=by_band, highest=highest)
 
 

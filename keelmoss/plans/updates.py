@@ -25,16 +25,11 @@ from keelmoss.sources.warehouse import Warehouse, stamped, with_departure_month
 
 def _upsert(table: Table, batch: DataFrame, key: str) -> DataFrame:
     """Merge a batch with unique keys into a table. Returns the table's rows, each with its ``outcome``."""
-    before = table.read().select(key)
+    stored_keys = table.read().select(key).distinct().withColumn("outcome", F.lit("replaced"))
     fresh = materialise(stamped(batch))
     table.upsert(fresh, [key])
-
-    # Old rows have no ``outcome``, so a key's count tells whether the batch found it there.
-    sightings = fresh.select(key, F.lit("inserted").alias("outcome")).unionByName(before, allowMissingColumns=True)
-    outcomes = sightings.groupBy(key).agg(F.count("outcome").alias("in_batch"), F.count("*").alias("sightings"))
-    outcome = F.when(F.col("sightings") > 1, "replaced").when(F.col("sightings") == 1, "inserted").otherwise("kept")
-    merged = table.read()
-    return merged.join(outcomes.where(F.col("in_batch") > 0), key, "left").select(*merged.columns, outcome.alias("outcome"))
+    outcomes = fresh.select(key).join(stored_keys, key, "left").fillna({"outcome": "inserted"})
+    return table.read().join(outcomes, key, "left").fillna({"outcome": "kept"})
 
 
 def upsert_vessels(warehouse: Warehouse, fresh_vessels: DataFrame) -> DataFrame:

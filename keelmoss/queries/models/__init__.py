@@ -31,8 +31,8 @@ def seasonal_sst_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_hull_fouling(spark: SparkSession, data_dir: str, cutoff: date = date(2026, 1, 21)) -> DataFrame:
     """The growth expected at each inspection from ``cutoff`` on, learned from the earlier ones."""
     fleet = Fleet.at(spark, data_dir)
-    features = fouling.hull_features(fleet.signals, fleet.vessels)
-    return fouling.predict_hull_fouling(fleet.inputs.read("hull_inspections"), features, cutoff, _store(spark, "fouling"))
+    inspections, features = fleet.inputs.read("hull_inspections"), fouling.hull_features(fleet.signals, fleet.vessels)
+    return fouling.predict_hull_fouling(inspections, features, cutoff, _store(spark, "fouling"))
 
 
 def predict_voyage_days(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 11, 1)) -> DataFrame:

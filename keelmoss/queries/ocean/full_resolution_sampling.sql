@@ -6,7 +6,8 @@ LEFT JOIN (
     SELECT voyage_id, if(variable_name = 'analysed_sst', cell_value, NULL) AS sst,
            if(variable_name = 'CHL', cell_value, NULL) AS chl
     FROM (
-        SELECT *, unnest(generate_series(epoch_us(window_start) // 86400000000, epoch_us(window_end) // 86400000000)) AS day
+        SELECT *,
+            unnest(generate_series(epoch_us(window_start) // 86400000000, epoch_us(window_end) // 86400000000)) AS day
         FROM sampling_windows
     ) JOIN grid_cells ON epoch_us(obs_time) // 86400000000 = day
     WHERE obs_month = departure_month AND obs_time BETWEEN window_start AND window_end

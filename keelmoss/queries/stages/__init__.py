@@ -16,7 +16,8 @@ SEARCH_PAGE_SIZE = 50
 
 def flatten_vessels(spark: SparkSession, data_dir: str) -> DataFrame:
     """One flat identity row for every entry of the readable search pages."""
-    return Fleet.at(spark, data_dir).found_vessels.select("page_id", "entry_index", "query_flag", *schemas.IDENTITY.names)
+    found = Fleet.at(spark, data_dir).found_vessels
+    return found.select("page_id", "entry_index", "query_flag", *schemas.IDENTITY.names)
 
 
 def cap_per_type_and_flag(spark: SparkSession, data_dir: str) -> DataFrame:

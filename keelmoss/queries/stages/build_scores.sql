@@ -1,6 +1,6 @@
 -- uses: vessel_signals
 SELECT * EXCLUDE (exposure, largest),
-       CASE WHEN largest > 0 THEN round_even(exposure / largest * 100 * 10, 0) / 10 ELSE 0 END AS fouling_exposure_score,
+       if(largest > 0, round_even(exposure / largest * 100 * 10, 0) / 10, 0) AS fouling_exposure_score,
        CASE WHEN fouling_exposure_score > 75 THEN 'Critical' WHEN fouling_exposure_score > 50 THEN 'High'
             WHEN fouling_exposure_score > 25 THEN 'Medium' WHEN fouling_exposure_score >= 0 THEN 'Low'
        END AS risk_category

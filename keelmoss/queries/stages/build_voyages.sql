@@ -6,7 +6,8 @@ SELECT row_number() OVER (ORDER BY vessel_id, place) AS voyage_id, vessel_id,
        lat AS from_lat, lon AS from_lon, successor.lat AS to_lat, successor.lon AS to_lon,
        eez AS from_eez, successor.eez AS to_eez
 FROM (
-    SELECT *, row_number() OVER in_order AS place, lead(struct_pack(start_time, lat, lon, eez)) OVER in_order AS successor
+    SELECT *, row_number() OVER in_order AS place,
+           lead(struct_pack(start_time, lat, lon, eez)) OVER in_order AS successor
     FROM (
         SELECT * REPLACE (if(lat::TEXT LIKE '%nan', NULL, lat) AS lat, if(lon::TEXT LIKE '%nan', NULL, lon) AS lon)
         FROM vessel_events

@@ -2,7 +2,8 @@
 SELECT page_id, query_type, query_flag, entry_index::INT AS entry_index,
        entry -> '$.registryInfo[0]' AS registry,
        entry -> '$.selfReportedInfo[0]' AS reported,
-       coalesce(nullif(entry ->> '$.selfReportedInfo[0].id', ''), entry ->> '$.combinedSourcesInfo[0].vesselId') AS vessel_id
+       coalesce(nullif(entry ->> '$.selfReportedInfo[0].id', ''),
+                entry ->> '$.combinedSourcesInfo[0].vesselId') AS vessel_id
 FROM (
     SELECT page_id, query_type, query_flag, unnest(entries) AS entry, generate_subscripts(entries, 1) - 1 AS entry_index
     FROM (

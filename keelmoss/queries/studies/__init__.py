@@ -69,4 +69,5 @@ def idle_time_in_voyages(spark: SparkSession, data_dir: str) -> DataFrame:
 def warm_water_loitering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vessel's idle time in warm water, from the temperature where it loitered."""
     fleet = Fleet.at(spark, data_dir)
-    return activity.warm_water_loitering(fleet.events, OceanGrid(grids.thin(fleet.sst_cells), fleet.settings.box_degrees))
+    temperatures = OceanGrid(grids.thin(fleet.sst_cells), fleet.settings.box_degrees)
+    return activity.warm_water_loitering(fleet.events, temperatures)

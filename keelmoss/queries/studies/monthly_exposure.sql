@@ -1,6 +1,7 @@
 -- uses: timed_activity
 WITH months AS (
-    SELECT opens::DATE AS exposure_month, epoch_us(opens) AS first_micro, epoch_us(opens + INTERVAL 1 MONTH) AS end_micro
+    SELECT opens::DATE AS exposure_month,
+           epoch_us(opens) AS first_micro, epoch_us(opens + INTERVAL 1 MONTH) AS end_micro
     FROM generate_series(TIMESTAMP '2025-07-01', TIMESTAMP '2025-12-01', INTERVAL 1 MONTH) AS calendar(opens)
 ), totals AS (
     SELECT vessel_id, exposure_month,

@@ -22,13 +22,6 @@ class Folder:
         """Whether the folder, or the named entry in it, exists."""
         return self._system.exists(self._at(name))
 
-    def create_for_this_run(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self.path)
-        self._system.mkdirs(self._at(""))
-        self._system.deleteOnExit(self._at(""))
-
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted names of the entries, leaving out hidden ones as Spark's readers do."""
         if not self.exists(subfolder):
@@ -56,6 +49,22 @@ class Folder:
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
 
+class OwnFolder(Folder):
+    """A new folder that this application makes, and so may remove. It does at the latest when it ends."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path)
+        if self.exists():
+            raise FileExistsError(self.path)
+        self._system.mkdirs(self._at(""))
+        self._system.deleteOnExit(self._at(""))
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written into it."""
+        self._system.delete(self._at(""), True)
+        self._system.cancelDeleteOnExit(self._at(""))
+
+
 class Journal:
     """Numbered JSON records in a folder. Records are only ever added, and the newest one counts."""
 

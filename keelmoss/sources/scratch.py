@@ -2,38 +2,58 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keelmoss.sources.files import Folder
+from keelmoss.sources.files import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[OwnFolder]] = ContextVar("made_in_scope")
 
-def checkpoint_folder(spark: SparkSession) -> str:
-    """This application's folder under ``spark.checkpoint.dir``.
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names in ``spark.checkpoint.dir``.
 
     Only a session on a single machine may leave the setting out; it gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and not context.master.startswith("local"):
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="keelmoss-"))
-    return context.getCheckpointDir()
+        folder = tempfile.mkdtemp(prefix="keelmoss-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new folder on shared storage. It is removed again when the application ends."""
-    folder = Folder(spark, f"{checkpoint_folder(spark)}/{label}-{uuid.uuid4().hex}")
-    folder.create_for_this_run()
+    """Make a new folder on shared storage. It lasts to the end of the :func:`scratch_scope` or the application."""
+    folder = OwnFolder(spark, f"{shared_folder(spark)}/keelmoss-{label}-{uuid.uuid4().hex}")
+    _made_in_scope.get([]).append(folder)
     return folder.path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made in a block, or a decorated function, that stores all its results."""
+    made: list[OwnFolder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage. For results that every reader takes whole."""
-    checkpoint_folder(rows.sparkSession)
+    shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 

@@ -1,18 +1,19 @@
 """Parquet tables that change all at once or not at all.
 
 Spark's overwrite mode deletes before it writes, so a failed load would leave nothing. Here every load
-goes to a folder of its own, and a small record then names the folders that make up the table::
+goes to a folder of its own, and a small record then names the folders and files that make up the table::
 
     voyages/load=20260105T060000-1f3a9c0d/part-*.parquet
     voyages/_versions/000000001.json
 
-Output that no record names is never read, and a reader keeps the version it started with. Nothing is
-deleted or renamed, which also suits object stores; see :meth:`Table.unused_folders`. A table takes
-one writer at a time.
+Output that no record names is never read, and a reader keeps the version it started with. No data is
+deleted or moved, which also suits object stores; see :meth:`Table.unused_paths`. A table takes one
+writer at a time.
 """
 
+import posixpath
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from typing import Any
@@ -26,7 +27,7 @@ from keelmoss.sources.files import Folder, Journal
 
 Tags = Mapping[str, Any]
 
-_FOLDER_OF_FILE = r".*/(load=.*)/[^/]+$"
+_PATH_WITHIN_TABLE = r".*/(load=.*)"
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -39,14 +40,15 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.selectExpr(*(f"CAST(`{each.name}` AS {each.dataType.simpleString()})" for each in schema))
 
 
-def _partition_of(folder: str) -> str:
-    return folder.partition("/")[2]
+def _partition_of(path: str) -> tuple[str, ...]:
+    _, *below_load = path.split("/")
+    return tuple(name for name in below_load if "=" in name)
 
 
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
-    folders: list[str] = field(default_factory=list)
+    paths: list[str] = field(default_factory=list)
     tags: dict[str, Any] = field(default_factory=dict)
     schema: dict[str, Any] | None = None
 
@@ -56,7 +58,7 @@ class Table:
 
     Args:
         schema: The columns that loads must have. Without it, each replacement brings its own.
-        partition_by: Columns whose values get their own folders, to be read or rewritten alone.
+        partition_by: Columns whose values get their own folders, to be read or replaced alone.
     """
 
     def __init__(
@@ -68,10 +70,6 @@ class Table:
         self._folder = Folder(spark, path)
         self._versions = Journal(spark, f"{self._folder.path}/_versions")
 
-    def exists(self) -> bool:
-        """Whether the table was ever created or loaded."""
-        return self._versions.count() > 0
-
     def tags(self) -> Tags:
         """The tags of the last replacement, updated by those of every change since."""
         return self._current().tags
@@ -79,49 +77,59 @@ class Table:
     def read(self) -> DataFrame:
         """The rows as they are now, whatever changes later. A declared table that was never loaded is empty."""
         version = self._current()
-        return self._scan(version, version.folders)
+        return self._scan(version, version.paths)
 
     def create(self) -> None:
         """Make the table exist, empty, unless it already does."""
-        if not self.exists():
-            self._commit(_Version(), [], {}, self._schema_of(_Version()))
+        version = self._current()
+        if not version.number:
+            self._commit(version, [], {}, self._schema_of(version))
 
     def clear(self) -> None:
         """Remove all rows and tags. The schema stays."""
         version = self._current()
-        if version.folders or version.tags:
+        if version.paths or version.tags:
             self._commit(version, [], {}, self._schema_of(version))
 
-    def replace(self, rows: DataFrame, tags: Tags | None = None, when_written: Callable[[], None] | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, tags: Tags | None = None, when_written: Callable[[], None] | None = None
+    ) -> None:
         """Replace all rows. ``when_written`` runs once the new ones are safe, just before they become visible."""
         version = self._current()
         schema = self.schema or rows.schema
-        folders = self._write(rows, schema)
+        written = self._write(rows, schema)
         if when_written:
             when_written()
-        self._commit(version, folders, tags or {}, schema)
+        self._commit(version, written, tags or {}, schema)
 
     def append(self, rows: DataFrame, tags: Tags | None = None) -> None:
         """Add rows."""
-        self._swap(self._current(), [], rows, tags)
+        version = self._current()
+        self._add(version, version.paths, rows, tags)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` has rows for. All others stay as they are."""
         version = self._current()
         schema = self._schema_of(version)
         written = self._write(rows.hint("rebalance", *self.partition_by), schema)
-        replaced = {_partition_of(folder) for folder in written}
-        kept = [folder for folder in version.folders if _partition_of(folder) not in replaced]
+        replaced = {_partition_of(path) for path in written}
+        kept = [path for path in version.paths if _partition_of(path) not in replaced]
         self._commit(version, kept + written, version.tags, schema)
 
     def replace_matching(
         self, stale: DataFrame, on: Column | list[str], rows: DataFrame, tags: Tags | None = None
     ) -> None:
-        """Remove the rows that join ``stale`` and add ``rows``. Folders without such rows stay as they are."""
+        """Remove the rows that join ``stale`` and add ``rows``. Only files that hold such rows are rewritten."""
         version = self._current()
-        touched = self._folders_of(self._scan(version, version.folders, with_file=True).join(stale, on, "left_semi"))
-        survivors = self._scan(version, touched).join(stale, on, "left_anti")
-        self._swap(version, touched, rows.select(*survivors.columns).unionByName(survivors), tags)
+        matches = self._scan(version, version.paths, with_file=True).join(stale, on, "left_semi")
+        files = matches.select("_file").distinct().select(F.regexp_extract("_file", _PATH_WITHIN_TABLE, 1))
+        touched = {unquote(file) for (file,) in files.collect()}
+
+        # A folder that loses a file is from now on named by the files that it keeps.
+        opened = {posixpath.dirname(file) for file in touched}.intersection(version.paths)
+        kept = {*version.paths, *self._contents(opened)} - opened - touched
+        survivors = self._scan(version, sorted(touched)).join(stale, on, "left_anti")
+        self._add(version, sorted(kept), rows.select(*survivors.columns).union(survivors), tags)
 
     def upsert(self, rows: DataFrame, key: list[str], tags: Tags | None = None) -> None:
         """Add rows in place of the stored ones with the same key. They are read repeatedly, so materialise them."""
@@ -130,14 +138,17 @@ class Table:
     def compact(self) -> None:
         """Rewrite the many small loads that a stream leaves as one load of well-sized files."""
         version = self._current()
-        rows = self._scan(version, version.folders).hint("rebalance", *self.partition_by)
-        self._swap(version, version.folders, rows, None)
-
-    def unused_folders(self) -> list[str]:
-        """Paths of replaced and failed loads. They can be deleted while no job uses the table."""
-        used = set(self._current().folders)
-        written = (folder for load in self._folder.names() for folder in self._leaves(load) or [load])
-        return [f"{self._folder.path}/{folder}" for folder in written if folder not in used]
+        self._add(version, [], self._scan(version, version.paths).hint("rebalance", *self.partition_by), None)
+
+    def unused_paths(self) -> list[str]:
+        """The folders and files of replaced rows and failed loads. They can be deleted while no job uses the table."""
+        used = set(self._current().paths)
+        partly_used = {path[:end] for path in used for end, letter in enumerate(path) if letter == "/"}
+        unused, level = [], self._folder.names()
+        while level:
+            unused += [path for path in level if path not in used and path not in partly_used]
+            level = self._contents(path for path in level if path in partly_used)
+        return [f"{self._folder.path}/{path}" for path in unused]
 
     def _current(self) -> _Version:
         number = self._versions.count()
@@ -150,36 +161,31 @@ class Table:
             raise FileNotFoundError(f"no table at {self._folder.path}")
         return self.schema
 
-    def _scan(self, version: _Version, folders: list[str], with_file: bool = False) -> DataFrame:
+    def _scan(self, version: _Version, paths: list[str], with_file: bool = False) -> DataFrame:
         schema, base = self._schema_of(version), self._folder.path
-        if folders:
-            reader = self.spark.read.schema(schema).option("basePath", base)
-            rows, file = reader.parquet(*(f"{base}/{folder}" for folder in folders)), "_metadata.file_path"
+        if paths:
+            rows = self.spark.read.load([f"{base}/{each}" for each in paths], "parquet", schema, basePath=base)
         else:
-            rows, file = empty_frame(self.spark, schema), "''"
-        return rows.selectExpr(*(f"`{name}`" for name in schema.names), *([f"{file} AS _file"] if with_file else []))
+            rows = empty_frame(self.spark, schema)
+        columns = [f"`{name}`" for name in schema.names]
+        if with_file:
+            columns.append("_metadata.file_path AS _file" if paths else "'' AS _file")
+        return rows.selectExpr(*columns)
 
-    @staticmethod
-    def _folders_of(rows: DataFrame) -> list[str]:
-        """The folders that the rows were read from; never more than a version lists."""
-        folders = rows.select(F.regexp_extract("_file", _FOLDER_OF_FILE, 1)).distinct()
-        return [unquote(folder) for (folder,) in folders.collect()]
+    def _contents(self, folders: Iterable[str]) -> list[str]:
+        return [f"{folder}/{name}" for folder in folders for name in self._folder.names(folder)]
 
-    def _leaves(self, load: str) -> list[str]:
-        folders = [load]
+    def _write(self, rows: DataFrame, schema: StructType) -> list[str]:
+        """Write a new load and return its innermost folders."""
+        folders = [f"load={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"]
+        conform(rows, schema).write.parquet(f"{self._folder.path}/{folders[0]}", partitionBy=self.partition_by)
         for _ in self.partition_by:
-            folders = [f"{folder}/{name}" for folder in folders for name in self._folder.names(folder)]
+            folders = self._contents(folders)
         return folders
 
-    def _write(self, rows: DataFrame, schema: StructType) -> list[str]:
-        load = f"load={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        conform(rows, schema).write.parquet(f"{self._folder.path}/{load}", partitionBy=self.partition_by)
-        return self._leaves(load)
-
-    def _swap(self, version: _Version, dropped: list[str], rows: DataFrame, tags: Tags | None) -> None:
+    def _add(self, version: _Version, kept: list[str], rows: DataFrame, tags: Tags | None) -> None:
         schema = self._schema_of(version)
-        kept = sorted(set(version.folders) - set(dropped))
         self._commit(version, kept + self._write(rows, schema), {**version.tags, **(tags or {})}, schema)
 
-    def _commit(self, base: _Version, folders: list[str], tags: Tags, schema: StructType) -> None:
-        self._versions.add({"folders": folders, "tags": dict(tags), "schema": schema.jsonValue()}, after=base.number)
+    def _commit(self, base: _Version, paths: list[str], tags: Tags, schema: StructType) -> None:
+        self._versions.add({"paths": paths, "tags": dict(tags), "schema": schema.jsonValue()}, after=base.number)

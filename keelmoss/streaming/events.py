@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keelmoss import schemas
-from keelmoss.functions.times import HOUR_SECONDS, elapsed_seconds, utc_date, utc_month
+from keelmoss.functions.times import HOUR_SECONDS, elapsed_seconds, utc_date
 from keelmoss.operators.events import KEPT, latest_deliveries
 from keelmoss.operators.vessels import usable_ids
 from keelmoss.plans.stages import rejected_pages, triage_event_pages
@@ -19,13 +19,12 @@ from keelmoss.streaming.batches import Batch, start_job
 LATE_HOURS = 72
 
 _ENTRY = with_load_time(struct_of(struct_of(page_id=LONG, entry_index=INT), schemas.EVENTS, outcome=TEXT))
+_BAD_PAGE = with_load_time(struct_of(schemas.INPUTS["event_pages"], problem=TEXT))
 
 INGESTED_EVENTS = TableSpec("ingested_events", _ENTRY)
 QUARANTINED_ENTRIES = TableSpec("quarantined_entries", _ENTRY)
-QUARANTINED_PAGES = TableSpec("quarantined_pages", with_load_time(struct_of(schemas.INPUTS["event_pages"], problem=TEXT)))
-CURRENT_EVENTS = TableSpec(
-    "current_events", struct_of(with_load_time(schemas.EVENT), n_deliveries=LONG, load_month=DATE), ("load_month",)
-)
+QUARANTINED_PAGES = TableSpec("quarantined_pages", _BAD_PAGE)
+CURRENT_EVENTS = TableSpec("current_events", struct_of(with_load_time(schemas.EVENT), n_deliveries=LONG))
 DAILY_ACTIVITY = TableSpec(
     "daily_activity", struct_of(event_date=DATE, event_type=TEXT, n_events=LONG, total_hrs=DOUBLE, n_late=LONG)
 )
@@ -47,10 +46,7 @@ def ingest_event_pages(
 
 
 def upsert_events(deliveries: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Keep the latest delivery of every event, in whatever order deliveries come.
-
-    Only the months that hold a revised event are rewritten.
-    """
+    """Keep the latest delivery of every event, in whatever order deliveries come."""
     table = warehouse.open(CURRENT_EVENTS)
 
     def apply(batch: Batch) -> None:
@@ -58,8 +54,7 @@ def upsert_events(deliveries: DataFrame, warehouse: Warehouse, every: str | None
             arrived = batch.rows.withColumn("n_deliveries", F.lit(1))
             rivals = table.read().join(arrived.select("event_id").distinct(), "event_id", "left_semi")
             winners = latest_deliveries(rivals.unionByName(arrived, allowMissingColumns=True))
-            placed = winners.withColumn("load_month", utc_month(F.col("loaded_at")))
-            table.upsert(materialise(placed), ["event_id"], batch.tags)
+            table.upsert(materialise(winners), ["event_id"], batch.tags)
 
     return start_job("upsert_events", deliveries, warehouse, apply, every)
 

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keelmoss.analytics.activity import BERTH_DELAY_MICROS, SPELL_BREAK_MICROS, idle_spells, lasting_events, with_berth
-from keelmoss.functions.times import shifted, utc_month
+from keelmoss.functions.times import shifted
 from keelmoss.operators.events import events_of_type
-from keelmoss.schemas import BOOLEAN, DATE, DOUBLE, LOITERING, LONG, PORT_VISIT, TEXT, TIME, struct_of
+from keelmoss.schemas import BOOLEAN, DOUBLE, LOITERING, LONG, PORT_VISIT, TEXT, TIME, struct_of
 from keelmoss.sources.warehouse import TableSpec, Warehouse
 from keelmoss.streaming.batches import Batch, Horizon, start_job
 
@@ -17,9 +17,9 @@ ALERT_HOURS = 48.0
 _WAIT = struct_of(vessel_id=TEXT, start_time=TIME, end_time=TIME)
 _SPELL = struct_of(vessel_id=TEXT, spell_start=TIME, spell_end=TIME, spell_hrs=DOUBLE, n_events=LONG)
 
-IDLE_SPELLS = TableSpec("idle_spells", struct_of(_SPELL, is_alert=BOOLEAN, end_month=DATE), ("end_month",))
+IDLE_SPELLS = TableSpec("idle_spells", struct_of(_SPELL, is_alert=BOOLEAN))
 ARRIVAL_LOG = TableSpec("arrival_log", struct_of(vessel_id=TEXT, start_time=TIME, eez=TEXT))
-WAITS = TableSpec("waits", struct_of(_WAIT, port_arrival_time=TIME, port_eez=TEXT, end_month=DATE), ("end_month",))
+WAITS = TableSpec("waits", struct_of(_WAIT, port_arrival_time=TIME, port_eez=TEXT))
 
 
 def watch_idle_spells(
@@ -31,10 +31,9 @@ def watch_idle_spells(
     def apply(batch: Batch) -> None:
         if batch.is_new_to(table):
             horizon = Horizon(batch.rows, shifted(F.col("start_time"), -SPELL_BREAK_MICROS))
-            spells = idle_spells(batch.rows, horizon.onward(table.read(), "spell_end")).withColumns(
-                {"is_alert": F.col("spell_hrs") >= alert_hours, "end_month": utc_month(F.col("spell_end"))}
-            )
-            horizon.replace_onward(table, "spell_end", spells, batch.tags)
+            spells = idle_spells(batch.rows, horizon.onward(table.read(), "spell_end"))
+            marked = spells.withColumn("is_alert", F.col("spell_hrs") >= alert_hours)
+            horizon.replace_onward(table, "spell_end", marked, batch.tags)
 
     loitering = lasting_events(events, LOITERING).select("event_type", *_WAIT.names)
     return start_job("watch_idle_spells", loitering, warehouse, apply, every)
@@ -45,23 +44,25 @@ def idle_alerts(warehouse: Warehouse) -> DataFrame:
     return warehouse.open(IDLE_SPELLS).read().where("is_alert").select(*_SPELL.names)
 
 
-def match_waits(loitering: DataFrame, visits: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def match_waits(
+    loitering: DataFrame, visits: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Match each loitering event with the port visit that soon follows it, whichever feed delivers first.
 
     A join of the two streams would keep both whole in executor state and pair all rows of a vessel.
     """
     arrivals, table = warehouse.open(ARRIVAL_LOG), warehouse.open(WAITS)
     is_visit = F.col("event_type") == PORT_VISIT
+    earliest_end = F.when(is_visit, shifted(F.col("start_time"), -BERTH_DELAY_MICROS)).otherwise(F.col("end_time"))
 
     def apply(batch: Batch) -> None:
         batch.append_to(arrivals, batch.rows.where(is_visit))
         if batch.is_new_to(table):
-            earliest_end = F.when(is_visit, shifted(F.col("start_time"), -BERTH_DELAY_MICROS)).otherwise(F.col("end_time"))
             horizon = Horizon(batch.rows, earliest_end)
             known = horizon.onward(table.read(), "end_time").select(*_WAIT.names)
             waits = known.union(batch.rows.where(~is_visit).select(*_WAIT.names)).distinct()
             matched = with_berth(waits, horizon.onward(arrivals.read(), "start_time"))
-            horizon.replace_onward(table, "end_time", matched.withColumn("end_month", utc_month(F.col("end_time"))), batch.tags)
+            horizon.replace_onward(table, "end_time", matched, batch.tags)
 
     columns = ["event_type", *_WAIT.names, "eez"]
     started = events_of_type(visits, PORT_VISIT).where(F.isnotnull("start_time"))

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from keelmoss.operators import grids
 from keelmoss.operators.ocean import OceanGrid
 from keelmoss.operators.sampling import window_totals
-from keelmoss.schemas import CHL, DATE, DOUBLE, LONG, SST, TEXT, struct_of
+from keelmoss.schemas import CHL, DOUBLE, LONG, SST, TEXT, struct_of
 from keelmoss.settings import DEFAULTS, Settings
 from keelmoss.sources.scratch import materialise
 from keelmoss.sources.warehouse import TableSpec, Warehouse
@@ -15,9 +15,7 @@ from keelmoss.streaming.batches import Batch, start_job
 
 # Counts and sums, unlike means, can be added to.
 SAMPLE_TOTALS = TableSpec(
-    "sample_totals",
-    struct_of(voyage_id=LONG, variable_name=TEXT, n_values=LONG, value_sum=DOUBLE, departure_month=DATE),
-    ("departure_month",),
+    "sample_totals", struct_of(voyage_id=LONG, variable_name=TEXT, n_values=LONG, value_sum=DOUBLE)
 )
 
 
@@ -25,9 +23,9 @@ def _contributions(windows: DataFrame, cells: DataFrame, settings: Settings) ->
     """What some cells add to each voyage and variable. Only voyages at sea on the cells' days are looked up."""
     earliest, latest = (cells.agg(bound("obs_time")).scalar() for bound in (F.min, F.max))
     at_sea = windows.where((F.col("window_start") <= latest) & (F.col("window_end") >= earliest))
-    totals = window_totals(at_sea, OceanGrid(cells, settings.box_degrees), ["voyage_id", "departure_month"])
+    totals = window_totals(at_sea, OceanGrid(cells, settings.box_degrees))
     per_variable = F.stack(F.lit(2), F.lit(SST), "n_sst_values", "sst_sum", F.lit(CHL), "n_chl_values", "chl_sum")
-    stacked = totals.select("voyage_id", "departure_month", per_variable.alias("variable_name", "n_values", "value_sum"))
+    stacked = totals.select("voyage_id", per_variable.alias("variable_name", "n_values", "value_sum"))
     return stacked.where(F.col("n_values") > 0)
 
 
@@ -41,7 +39,7 @@ def maintain_samples(
 ) -> StreamingQuery:
     """Add the streams of both grids, with days in any order, to the samples of fixed sampling windows."""
     table = warehouse.open(SAMPLE_TOTALS)
-    key = ["departure_month", "voyage_id", "variable_name"]
+    key = ["voyage_id", "variable_name"]
 
     def apply(batch: Batch) -> None:
         if batch.is_new_to(table):

@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keelmoss import schemas
-from keelmoss.functions.times import utc_month
 from keelmoss.operators.events import events_of_type
 from keelmoss.operators.ocean import OceanGrid
 from keelmoss.operators.sampling import with_water
 from keelmoss.operators.scoring import score_fleet, vessel_signals
 from keelmoss.operators.vessels import usable_ids
-from keelmoss.operators.voyages import VISIT_ORDER, last_visits, port_visits, voyages_between
-from keelmoss.schemas import DATE, DOUBLE, GAP, LOITERING, PORT_VISIT, TEXT, TIME, struct_of
+from keelmoss.operators.voyages import VISIT_ORDER, port_visits, voyages_between
+from keelmoss.schemas import DOUBLE, GAP, LOITERING, PORT_VISIT, TEXT, TIME, struct_of
 from keelmoss.settings import DEFAULTS, Settings
 from keelmoss.sources.scratch import materialise
 from keelmoss.sources.tables import Table
@@ -20,30 +19,24 @@ from keelmoss.sources.warehouse import TableSpec, Warehouse
 from keelmoss.streaming.batches import Batch, Horizon, start_job
 
 _LOGGED = struct_of(**{name: schemas.EVENT[name].dataType for name in ("event_type", *VISIT_ORDER)})
+_SAMPLED = struct_of(vessel_id=TEXT, port_arrival_time=TIME, days_at_sea=DOUBLE, sst_celsius=DOUBLE, chl_mg_m3=DOUBLE)
 
 VISIT_LOG = TableSpec("visit_log", _LOGGED)
-LIVE_VOYAGES = TableSpec("live_voyages", struct_of(schemas.UNNUMBERED_VOYAGES, arrival_month=DATE), ("arrival_month",))
+LIVE_VOYAGES = TableSpec("live_voyages", schemas.UNNUMBERED_VOYAGES)
 SCORED_EVENT_LOG = TableSpec("scored_event_log", _LOGGED)
-SAMPLED_VOYAGES = TableSpec(
-    "sampled_voyages",
-    struct_of(
-        vessel_id=TEXT, port_arrival_time=TIME, days_at_sea=DOUBLE, sst_celsius=DOUBLE, chl_mg_m3=DOUBLE, arrival_month=DATE
-    ),
-    ("arrival_month",),
-)
+SAMPLED_VOYAGES = TableSpec("sampled_voyages", _SAMPLED)
 
 
 def _revised_voyages(batch: Batch, log: Table) -> tuple[Horizon, DataFrame]:
-    """The voyages that end at or after each vessel's earliest new visit, from a log that includes the batch."""
-    horizon = Horizon(port_visits(batch.rows), F.col("start_time"))
-    visits = port_visits(log.read())
-    anchors = last_visits(horizon.before(visits, "start_time"))
-    return horizon, voyages_between(anchors.unionByName(horizon.onward(visits, "start_time")))
+    """The voyages that end at or after each vessel's earliest new visit, from a log that includes the batch.
 
-
-def _store(batch: Batch, horizon: Horizon, voyages: DataFrame, table: Table) -> None:
-    placed = voyages.withColumn("arrival_month", utc_month(F.col("port_arrival_time")))
-    horizon.replace_onward(table, "port_arrival_time", placed, batch.tags)
+    The first of them leaves from the last visit before that one, so visits are paired from there on.
+    """
+    arrived, visits = port_visits(batch.rows).select("vessel_id", "start_time"), port_visits(log.read())
+    horizon = Horizon(arrived, F.col("start_time"))
+    last_before = horizon.before(visits, "start_time").groupBy("vessel_id").agg(F.max("start_time"))
+    lead_in = Horizon(arrived.union(last_before), F.col("start_time"))
+    return horizon, horizon.onward(voyages_between(lead_in.onward(visits, "start_time")), "port_arrival_time")
 
 
 def maintain_voyages(events: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
@@ -53,9 +46,11 @@ def maintain_voyages(events: DataFrame, warehouse: Warehouse, every: str | None
     def apply(batch: Batch) -> None:
         batch.append_to(log, batch.rows)
         if batch.is_new_to(table):
-            _store(batch, *_revised_voyages(batch, log), table)
+            horizon, voyages = _revised_voyages(batch, log)
+            horizon.replace_onward(table, "port_arrival_time", voyages, batch.tags)
 
-    return start_job("maintain_voyages", events_of_type(events, PORT_VISIT).select(*_LOGGED.names), warehouse, apply, every)
+    visits = events_of_type(events, PORT_VISIT).select(*_LOGGED.names)
+    return start_job("maintain_voyages", visits, warehouse, apply, every)
 
 
 def maintain_scores(
@@ -74,7 +69,8 @@ def maintain_scores(
         batch.append_to(log, batch.rows)
         if batch.is_new_to(sampled):
             horizon, voyages = _revised_voyages(batch, log)
-            _store(batch, horizon, with_water(voyages, ocean, settings, also=["port_arrival_time"]), sampled)
+            watered = with_water(voyages, ocean, settings, also=["port_arrival_time"])
+            horizon.replace_onward(sampled, "port_arrival_time", watered, batch.tags)
         signals = materialise(vessel_signals(fleet_ids, log.read(), sampled.read()))
         warehouse.reload("vessel_scores", score_fleet(signals, settings), batch.tags)
 

@@ -13,7 +13,9 @@ SHARED_IDENTITY = "shared"
 VESSEL_IDS = [SHARED_IDENTITY, "", "Zulu", "zulu", "ünique", "\U0001f6a2", "～", *(f"v{number}" for number in range(25))]
 
 _SEARCHES = [("CARGO", "NLD"), ("CARGO", "NOR"), ("SUPPORT", "NLD"), ("CARRIER", "MLT")]
-_PLACES = [(52.0, 4.0), (54.0, 6.0), (56.0, 4.0), (51.75, 3.75), (-0.5, -0.25), (10.0, 179.9), (10.25, -179.9), (10.0, 180.0)]
+_PLACES = [
+    (52.0, 4.0), (54.0, 6.0), (56.0, 4.0), (51.75, 3.75), (-0.5, -0.25), (10.0, 179.9), (10.25, -179.9), (10.0, 180.0)
+]
 _BAD_PLACES = [(None, 4.0), (NAN, 4.0), (52.0, NAN), (91.0, 181.0), (0.0, 0.0), (90.0, -180.0)]
 _TYPES = ["port_visit"] * 6 + ["loitering"] * 3 + ["gap", "encounter", "encounter", "PORT_VISIT", "gap ", None]
 
@@ -61,13 +63,17 @@ def _vessel(draw: random.Random, vessel_id: str) -> dict:
 
 def _search_entry(draw: random.Random) -> dict | None:
     def record(**more: object) -> list | None:
-        last_heard = [None, "", "junk", "2024-01-01T00:00:00Z", "2025-07-01T01:00:00+02:00", *["2025-07-01T00:00:00Z"] * 5]
+        last_heard = [
+            None, "", "junk", "2024-01-01T00:00:00Z", "2025-07-01T01:00:00+02:00", *["2025-07-01T00:00:00Z"] * 5
+        ]
         fields = {key: draw.choice([None, "", "a", " A ", "b"]) for key in ("imo", "ssvid", "shipname", "flag")}
         current = fields | {"transmissionDateTo": draw.choice(last_heard)} | more
         return draw.choice([None, [], [None], *[[current, {"imo": "former"}]] * 7])
 
     entry = {
-        "registryInfo": record(geartypes=draw.choice([None, [], ["CARGO", "OTHER"]]), lengthM=draw.choice([None, 90, 7.5])),
+        "registryInfo": record(
+            geartypes=draw.choice([None, [], ["CARGO", "OTHER"]]), lengthM=draw.choice([None, 90, 7.5])
+        ),
         "selfReportedInfo": record(id=draw.choice([None, "newcomer", *VESSEL_IDS])),
         "combinedSourcesInfo": draw.choice([[], [{"vesselId": draw.choice(VESSEL_IDS)}]]),
     }
@@ -105,7 +111,8 @@ def _page(draw: random.Random, page_id: int, entries: list) -> dict:
 
 def _grid(draw: random.Random, per_degree: int, readings: list[float]) -> list[tuple]:
     """Points on whole and half degrees, so that some lie exactly on the edges of boxes and some off the stride."""
-    points = [(lat, lon) for lat in (50, 52, 53, 54, 54.4, 56) for lon in (2, 3, 4, 6)] + [(9, 178), (10, -180), (11, -179)]
+    points = [(lat, lon) for lat in (50, 52, 53, 54, 54.4, 56) for lon in (2, 3, 4, 6)]
+    points += [(9, 178), (10, -180), (11, -179)]
     return [
         (july(day), round((lat + 90) * per_degree), (lon + 180) * per_degree, float(lat), float(lon), reading)
         for day in range(-1, 187)
@@ -129,7 +136,11 @@ def write_awkward_inputs(folder: Path, seed: int = 1) -> None:
         ],
         "event_pages": [
             _page(draw, page_id, [_feed_entry(draw) for _ in range(draw.randrange(40))])
-            | {"request_id": draw.randrange(8), "feed": draw.choice(["GAP", "PORT_VISIT"]), "page_offset": draw.randrange(3)}
+            | {
+                "request_id": draw.randrange(8),
+                "feed": draw.choice(["GAP", "PORT_VISIT"]),
+                "page_offset": draw.randrange(3),
+            }
             for page_id in range(50)
         ],
         "vessels": [_vessel(draw, vessel_id) for vessel_id in VESSEL_IDS],
@@ -137,7 +148,12 @@ def write_awkward_inputs(folder: Path, seed: int = 1) -> None:
         "sst_cells": _grid(draw, 20, [271.5 + step * 1.375 for step in range(24)]),
         "chl_cells": _grid(draw, 25, [2.0**power for power in range(-8, 5)]),
         "hull_inspections": [
-            (number, draw.choice([*VESSEL_IDS, "stranger"]), july(195 + number % 20), draw.choice([None, NAN, 0, 20, 55, 100]))
+            (
+                number,
+                draw.choice([*VESSEL_IDS, "stranger"]),
+                july(195 + number % 20),
+                draw.choice([None, NAN, 0, 20, 55, 100]),
+            )
             for number in range(80)
         ],
     }

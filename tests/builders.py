@@ -41,7 +41,8 @@ def write_input(path: Path, name: str, rows: Iterable[Mapping | tuple]) -> None:
 
 def event(event_type: str, start: datetime | None, end: datetime | None, **more: object) -> dict:
     """A delivery of an event of vessel V1, unless stated otherwise."""
-    return {"vessel_id": "V1", "event_type": event_type, "start_time": start, "end_time": end, "loaded_at": july(1)} | more
+    times = {"start_time": start, "end_time": end, "loaded_at": july(1)}
+    return {"vessel_id": "V1", "event_type": event_type, **times, **more}
 
 
 def events_frame(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:

@@ -47,9 +47,12 @@ def test_exact_sum_has_no_rounding_drift(spark):
     assert spark.range(1000).agg(numeric.exact_sum(F.lit(0.1), 2)).first()[0] == 100.0
 
 
-@pytest.mark.parametrize("pairs, expected", [([], None), ([(1, 2)], None), ([(1, 0.1)] * 2 + [(3, 0.1)], None), ([(1, 4), (2, 2)], -1)])
+@pytest.mark.parametrize(
+    "pairs, expected", [([], None), ([(1, 2)], None), ([(1, 0.1)] * 2 + [(3, 0.1)], None), ([(1, 4), (2, 2)], -1)]
+)
 def test_correlation_is_null_unless_both_columns_vary(spark, pairs, expected):
-    assert frame(spark, "x double, y double", pairs).agg(numeric.correlation(F.col("x"), F.col("y"))).first()[0] == expected
+    rows = frame(spark, "x double, y double", pairs)
+    assert rows.agg(numeric.correlation(rows.x, rows.y)).first()[0] == expected
 
 
 def test_an_empty_first_choice_falls_back_but_an_empty_fallback_stays(spark):
@@ -73,20 +76,24 @@ def test_iso_times_are_read_as_utc_instants(spark):
 
 def test_anything_else_is_not_a_time(spark):
     # Malformed on purpose, made up for the test.
-    malformed = [None, "", "now", "2025", "10:30", "2025-7-1", "2025-11-31T00:00:00Z", "2025-07-01T25:00:00Z", "2025-07-01\n"]
+    malformed = [
+        None, "", "now", "2025", "10:30", "2025-7-1", "2025-11-31T00:00:00Z", "2025-07-01T25:00:00Z", "2025-07-01\n"
+    ]
     assert apply(spark, times.parse_utc, malformed, "string") == [None] * len(malformed)
 
 
 def test_calendar_is_that_of_utc(spark):
     instants = [july(31, 23.9), july(32), datetime(1969, 12, 31, 23, 59, 59, 500_000, UTC)]
-    assert apply(spark, times.utc_date, instants, "timestamp") == [date(2025, 7, 31), date(2025, 8, 1), date(1969, 12, 31)]
-    assert apply(spark, times.utc_month, instants, "timestamp") == [date(2025, 7, 1), date(2025, 8, 1), date(1969, 12, 1)]
+    days = [date(2025, 7, 31), date(2025, 8, 1), date(1969, 12, 31)]
+    assert apply(spark, times.utc_date, instants, "timestamp") == days
+    assert apply(spark, times.utc_month, instants, "timestamp") == [day.replace(day=1) for day in days]
     assert apply(spark, times.midnight, [date(2025, 7, 1)], "date") == [july(1)]
 
 
 def test_distances_and_bearings_take_the_short_way_over_the_date_line(spark):
     zero, start = F.lit(0.0), F.lit(179.5)
-    assert apply(spark, lambda x: geo.great_circle_km(zero, start, zero, x), [-179.5, None]) == [pytest.approx(111.195, abs=1e-3), None]
+    distances = apply(spark, lambda x: geo.great_circle_km(zero, start, zero, x), [-179.5, None])
+    assert distances == [pytest.approx(111.195, abs=1e-3), None]
     assert apply(spark, lambda x: geo.eastward_degrees(start, x), [-179.5, 170.5, -0.5]) == [1, -9, 180]
     assert apply(spark, geo.wrap_longitude, [180, 181, -180, -181]) == [-180, -179, -180, 179]
 

@@ -16,7 +16,10 @@ from tests.builders import NAN, bag, event, events_frame, frame, july, records,
 
 def search_pages(spark, *searches):
     """One page for each (type, flag, entries)."""
-    rows = [(number, kind, flag, july(1), 200, json.dumps({"entries": entries})) for number, (kind, flag, entries) in enumerate(searches)]
+    rows = [
+        (number, kind, flag, july(1), 200, json.dumps({"entries": entries}))
+        for number, (kind, flag, entries) in enumerate(searches)
+    ]
     return frame(spark, schemas.INPUTS["vessel_pages"], rows)
 
 
@@ -30,7 +33,11 @@ def fleet_of(spark, *searches, settings=DEFAULTS):
 
 
 def feed_pages(spark, *bodies):
-    return frame(spark, schemas.INPUTS["event_pages"], [(number, 1, "GAP", 0, july(1), 200, body) for number, body in enumerate(bodies)])
+    return frame(
+        spark,
+        schemas.INPUTS["event_pages"],
+        [(number, 1, "GAP", 0, july(1), 200, body) for number, body in enumerate(bodies)],
+    )
 
 
 def feed(*entries):
@@ -44,8 +51,23 @@ def flat_events(spark, *entries):
 def test_only_one_complete_json_object_is_a_readable_page(spark):
     whole = '{"total": 1,\n "entries": [{"id": "a"}]}'
     readable = [whole, f" {whole}\n", "{}", '{"entries": null, "corrupt": "no"}']
-    unreadable = [None, "", "null", "7", "<html>", whole[:-1], whole[:-3], whole + " x", whole + "]}", f"{whole},{whole}", f"[{whole}]", whole.replace('"', "'")]
-    decoded = values(decode_pages(feed_pages(spark, *readable, *unreadable), schemas.EVENT_ENTRY), "page_id", "problem", "total")
+    unreadable = [
+        None,
+        "",
+        "null",
+        "7",
+        "<html>",
+        whole[:-1],
+        whole[:-3],
+        whole + " x",
+        whole + "]}",
+        f"{whole},{whole}",
+        f"[{whole}]",
+        whole.replace('"', "'"),
+    ]
+    decoded = values(
+        decode_pages(feed_pages(spark, *readable, *unreadable), schemas.EVENT_ENTRY), "page_id", "problem", "total"
+    )
     assert [problem for _, problem, _ in decoded] == [None] * len(readable) + [UNREADABLE] * len(unreadable)
     assert [total for _, _, total in decoded if total] == [1, 1]
 
@@ -57,7 +79,9 @@ def test_a_failed_request_gives_no_entries_whatever_its_body(spark):
 
 def test_registry_beats_the_ship_and_former_identities_are_ignored(spark):
     entry = {
-        "registryInfo": [{"imo": "", "shipname": " Ærø ", "geartypes": ["TUG", "X"], "lengthM": 30}, {"callsign": "OLD"}],
+        "registryInfo": [
+            {"imo": "", "shipname": " Ærø ", "geartypes": ["TUG", "X"], "lengthM": 30}, {"callsign": "OLD"}
+        ],
         "selfReportedInfo": [{"id": "", "imo": "9000001", "shipname": "AERO", "ssvid": ""}],
         "combinedSourcesInfo": [{"vesselId": "V1"}],
     }
@@ -116,7 +140,9 @@ def test_entries_are_routed_by_the_first_reason_that_applies(spark):
         ({"start": "2025-01-01", "end": "2025-07-01"}, "kept"),
         ({}, "kept"),
     ]
-    routed = route_events(flat_events(spark, *(entry for entry, _ in cases)), frame(spark, "vessel_id string", [("V1",)]))
+    routed = route_events(
+        flat_events(spark, *(entry for entry, _ in cases)), frame(spark, "vessel_id string", [("V1",)])
+    )
     assert values(routed, "entry_index", "outcome") == list(enumerate(outcome for _, outcome in cases))
 
 
@@ -139,7 +165,9 @@ def test_the_latest_delivery_wins_whole_and_nulls_lose_ties(spark):
         event("gap", july(1), july(2), event_id=None),
     ]
     latest = latest_deliveries(events_frame(spark, deliveries))
-    assert values(latest, "event_id", "end_time", "lat", "n_deliveries") == [("a", july(2), None, 2), ("b", july(2), -5, 3)]
+    assert values(latest, "event_id", "end_time", "lat", "n_deliveries") == [
+        ("a", july(2), None, 2), ("b", july(2), -5, 3)
+    ]
 
 
 @pytest.mark.parametrize("file_format", ["json", "orc"])

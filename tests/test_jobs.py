@@ -52,7 +52,8 @@ def test_a_resumed_run_skips_finished_stages_and_ends_like_a_whole_one(awkward_f
     assert list(summaries) == ["environmental", "vessel_scores"]
     assert summaries["vessel_scores"]["n_rows"] == finished.read("vessel_scores").count()
     assert summaries["vessel_scores"]["highest"][0]["fouling_exposure_score"] == 100
-    assert dict(values(runs.table_status(warehouse), "table_name", "written_by_run")) == dict(zip(STAGE_TABLES, [1, 1, 1, 2, 2]))
+    written_by = dict(values(runs.table_status(warehouse), "table_name", "written_by_run"))
+    assert [written_by[name] for name in STAGE_TABLES] == [1, 1, 1, 2, 2]
     assert bag(warehouse.table("voyages").read()) == bag(stopped.table("voyages").read())
     for name in STAGE_TABLES:
         assert bag(warehouse.read(name)) == bag(finished.read(name))
@@ -119,7 +120,8 @@ def test_events_without_an_id_and_events_that_break_rules_are_quarantined(spark,
 def test_the_dashboard_reports_on_the_stored_tables(finished, warehouse, capsys):
     cli.main(["dashboard", "--warehouse", copy_of(finished, warehouse).root])
     assert "dashboard/fleet_totals" in capsys.readouterr().out
-    assert warehouse.table("dashboard/fleet_totals").read().first()["n_vessels"] == warehouse.read("vessel_scores").count()
+    totals = warehouse.table("dashboard/fleet_totals").read().first()
+    assert totals["n_vessels"] == warehouse.read("vessel_scores").count()
     assert warehouse.table("dashboard/orphan_keys").read().isEmpty()
 
 

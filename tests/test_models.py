@@ -37,9 +37,13 @@ def assert_same_predictions(again, predicted, key, output):
 def test_least_squares_agrees_with_numpy_and_knows_when_it_cannot_tell(spark):
     draw = np.random.default_rng(1)
     x, y = draw.normal(size=(40, 3)) + [1000, 0, -5], draw.normal(size=40)
-    inputs = {"sound": x, "collinear": np.c_[x[:, :2], x[:, 0] - x[:, 1]], "constant": x * [1, 1, 0] + 0.1, "few": x[:3]}
+    inputs = {
+        "sound": x, "collinear": np.c_[x[:, :2], x[:, 0] - x[:, 1]], "constant": x * [1, 1, 0] + 0.1, "few": x[:3]
+    }
     rows = [(name, *map(float, (*row, target))) for name, matrix in inputs.items() for row, target in zip(matrix, y)]
-    fits = least_squares(frame(spark, "name string, a double, b double, c double, y double", rows), ["name"], "y", "abc")
+    fits = least_squares(
+        frame(spark, "name string, a double, b double, c double, y double", rows), ["name"], "y", "abc"
+    )
     coefficients, (squares,), *_ = np.linalg.lstsq(np.c_[np.ones(40), x], y)
     assert {name: figures for name, _, *figures in values(fits)} == {
         "sound": pytest.approx([*coefficients, np.sqrt(squares / 40)]),
@@ -48,7 +52,9 @@ def test_least_squares_agrees_with_numpy_and_knows_when_it_cannot_tell(spark):
 
 
 def test_seasonal_curves_reproduce_the_grid_within_their_stated_error(sample_fleet):
-    fitted = sample_fleet.sst_cells.join(curves.fit_seasonal_curves(sample_fleet.sst_cells, JULY), ["lat_idx", "lon_idx"])
+    fitted = sample_fleet.sst_cells.join(
+        curves.fit_seasonal_curves(sample_fleet.sst_cells, JULY), ["lat_idx", "lon_idx"]
+    )
     residual = F.col("cell_value") - curves.seasonal_kelvin(utc_date(F.col("obs_time")), JULY)
     errors = fitted.groupBy("lat_idx", "lon_idx", "rmse_kelvin").agg(F.sqrt(F.avg(residual**2)).alias("measured"))
     stated, measured = zip(*values(errors, "rmse_kelvin", "measured"))
@@ -114,7 +120,9 @@ def test_chlorophyll_is_estimated_where_it_is_missing_or_held_out(sample_fleet,
     estimated = chlorophyll.estimate_missing_chl(sample_fleet.samples, store)
     assert error_against_baseline(store) <= 0.6
     assert all(estimate > 0 and (chl is None or voyage % 5 == 0) for voyage, chl, estimate in values(estimated))
-    again = chlorophyll.LEARNER.predict(store.load(), chlorophyll.water_features(sample_fleet.samples.drop("chl_mg_m3")))
+    again = chlorophyll.LEARNER.predict(
+        store.load(), chlorophyll.water_features(sample_fleet.samples.drop("chl_mg_m3"))
+    )
     assert_same_predictions(again, estimated, "voyage_id", "estimated_chl")
 
 
@@ -123,7 +131,9 @@ def test_segments_are_tight_and_their_model_assigns_them_again(sample_fleet, sto
     fleet = found.join(sample_fleet.scores, "vessel_id").toPandas()
     profiles, segment = fleet[list(segments.PROFILE)].to_numpy(), fleet["segment"].to_numpy()
     points = (profiles - profiles.mean(axis=0)) / profiles.std(axis=0)
-    distances = np.linalg.norm(points[:, None] - [points[segment == number].mean(axis=0) for number in range(4)], axis=2)
+    distances = np.linalg.norm(
+        points[:, None] - [points[segment == number].mean(axis=0) for number in range(4)], axis=2
+    )
     own = distances[np.arange(len(points)), segment]
     assert own == pytest.approx(fleet["centre_distance"].to_numpy())
     assert (distances.argmin(axis=1) == segment).mean() >= 0.98
@@ -135,21 +145,32 @@ def test_segments_are_tight_and_their_model_assigns_them_again(sample_fleet, sto
 def test_few_distinct_profiles_each_get_a_segment(spark, store, distinct):
     days = [*range(distinct), *[0] * (50 * distinct)]
     schema = ", ".join(["vessel_id string", *(f"{name} double" for name in segments.PROFILE)])
-    found = segments.exposure_segments(frame(spark, schema, [(str(n), sailed, 0, 0, 1, 1) for n, sailed in enumerate(days)]), store)
+    found = segments.exposure_segments(
+        frame(spark, schema, [(str(n), sailed, 0, 0, 1, 1) for n, sailed in enumerate(days)]), store
+    )
     assert len(set(values(found, "segment"))) == distinct
     assert all(distance < 1e-9 for (distance,) in values(found, "centre_distance"))
 
 
 def test_vessel_sketches_combine_into_totals_without_double_counting(sample_fleet):
     estimates = sketches.vessels_by_zone(sketches.zone_month_sketches(sample_fleet.events))
-    placed = sample_fleet.events.dropna(subset=["vessel_id", "eez", "start_time"]).withColumn("month", utc_month(F.col("start_time")))
-    exact = placed.cube("eez", "month").agg(F.count("*").alias("n_events"), F.count_distinct("vessel_id").alias("n_vessels"))
+    placed = sample_fleet.events.dropna(subset=["vessel_id", "eez", "start_time"]).withColumn(
+        "month", utc_month(F.col("start_time"))
+    )
+    exact = placed.cube("eez", "month").agg(
+        F.count("*").alias("n_events"), F.count_distinct("vessel_id").alias("n_vessels")
+    )
     assert values(estimates) == [(*row[:3], pytest.approx(row[3], rel=0.05, abs=2)) for row in values(exact)]
 
 
 def test_estimated_quantiles_are_close_in_rank(sample_fleet):
     voyages = sample_fleet.voyages.join(sample_fleet.vessels, "vessel_id").dropna(subset="days_at_sea")
-    lengths = values(voyages.withColumn("month", utc_month(F.col("port_departure_time"))), "vessel_type_query", "month", "days_at_sea")
+    lengths = values(
+        voyages.withColumn("month", utc_month(F.col("port_departure_time"))),
+        "vessel_type_query",
+        "month",
+        "days_at_sea",
+    )
     for kind, month, count, *estimates in values(sketches.voyage_quantiles(sample_fleet.voyages, sample_fleet.vessels)):
         days = np.array([length for *group, length in lengths if group == [kind, month]])
         assert count == len(days)

@@ -42,7 +42,9 @@ def test_components_of_a_long_chain_a_hub_and_loners(spark):
     nodes = list(range(500))
     random.Random(1).shuffle(nodes)
     links = [*pairwise(nodes[:200]), *((nodes[200], leaf) for leaf in nodes[200:450]), *[(nodes[460], nodes[461])] * 2]
-    found = connected_components(frame(spark, "node int", [(node,) for node in nodes]), frame(spark, "a int, b int", links))
+    found = connected_components(
+        frame(spark, "node int", [(node,) for node in nodes]), frame(spark, "a int, b int", links)
+    )
     groups = [distances_from([node], links) for node in range(500)]
     assert values(found) == [(node, min(group), len(group)) for node, group in enumerate(groups)]
 
@@ -58,13 +60,18 @@ def test_hulls_chain_over_both_numbers_but_not_over_placeholders(spark):
 def test_a_meeting_cut_into_blocks_gives_each_pair_once(spark):
     crowd = [f"v{number:02}" for number in range(20)]
     pairs = contacts.encounter_pairs(meetings_frame(spark, [crowd * 2, crowd[:2], ["alone"], [None, "v05"]]), block=3)
-    expected = [(*pair, 2, july(1), july(2)) if pair == ("v00", "v01") else (*pair, 1, july(1), july(1)) for pair in combinations(crowd, 2)]
+    expected = [
+        (*pair, 2, july(1), july(2)) if pair == ("v00", "v01") else (*pair, 1, july(1), july(1))
+        for pair in combinations(crowd, 2)
+    ]
     assert values(pairs) == expected
 
 
 def test_encounter_groups_and_hops_equal_brute_force(spark):
     meetings = ["ab", "bcd", "de", "ef", "fgg", "xy", "z", "ab"]
-    scores = frame(spark, "vessel_id string, risk_category string", [*((name, "Critical") for name in "agz"), ("x", "High")])
+    scores = frame(
+        spark, "vessel_id string, risk_category string", [*((name, "Critical") for name in "agz"), ("x", "High")]
+    )
     links = [pair for vessels in meetings for pair in combinations(set(vessels), 2)]
     hops = distances_from("ag", links)
     groups = {vessel: distances_from([vessel], links) for vessel in "abcdefgxy"}
@@ -73,8 +80,14 @@ def test_encounter_groups_and_hops_equal_brute_force(spark):
 
 
 def test_a_hotspot_joins_corners_and_spans_the_date_line(spark):
-    squares = {(-0.1, 179.9): "abc", (0.1, 180.0): "bcdd", (0.3, -179.7): "abe", (0.6, -179.7): "ab", (20.0, NAN): "abc"}
-    rows = [event("loitering", None, None, vessel_id=name, lat=lat, lon=lon) for (lat, lon), names in squares.items() for name in names]
+    squares = {
+        (-0.1, 179.9): "abc", (0.1, 180.0): "bcdd", (0.3, -179.7): "abe", (0.6, -179.7): "ab", (20.0, NAN): "abc"
+    }
+    rows = [
+        event("loitering", None, None, vessel_id=name, lat=lat, lon=lon)
+        for (lat, lon), names in squares.items()
+        for name in names
+    ]
     assert values(contacts.loitering_hotspots(events_frame(spark, rows))) == [(-1, 719, 3, 10, 5)]
 
 
@@ -84,15 +97,25 @@ def trips():
     draw = random.Random(2)
     areas = [(-90, -180), (-1, 180), (0, -180), *((row, -row * 7) for row in range(-4, 5))]
     starts = [draw.randrange(-5, 60) for _ in range(90)]
-    drawn = [(july(day), july(day + draw.randrange(1, 9)), draw.choice(areas[:-1]), draw.choice(areas[1:])) for day in starts]
+    drawn = [
+        (july(day), july(day + draw.randrange(1, 9)), draw.choice(areas[:-1]), draw.choice(areas[1:])) for day in starts
+    ]
     return [trip for trip in drawn if trip[2] != trip[3]]
 
 
 @pytest.fixture(scope="module")
 def voyages(spark, trips):
     """The trips, and voyages that are none: within one area, off the globe, or without a time."""
-    others = [(july(1), july(2), (0.1, 0.1), (0.9, 0.9)), (july(1), july(2), (91, 181), (0, 0)), (None, july(2), (5, 5), (0, 0))]
-    return frame(spark, schemas.VOYAGES, [(0, "V1", start, end, 1.0, *origin, *goal) for start, end, origin, goal in trips + others])
+    others = [
+        (july(1), july(2), (0.1, 0.1), (0.9, 0.9)),
+        (july(1), july(2), (91, 181), (0, 0)),
+        (None, july(2), (5, 5), (0, 0)),
+    ]
+    return frame(
+        spark,
+        schemas.VOYAGES,
+        [(0, "V1", start, end, 1.0, *origin, *goal) for start, end, origin, goal in trips + others],
+    )
 
 
 def test_hub_ranks_equal_the_solution_of_the_linear_system(trips, voyages):
@@ -103,7 +126,9 @@ def test_hub_ranks_equal_the_solution_of_the_linear_system(trips, voyages):
     shares = np.array([row / row.sum() if row.any() else np.full(len(areas), 1 / len(areas)) for row in counts])
     limits = np.linalg.solve(np.eye(len(areas)) - 0.85 * shares.T, np.full(len(areas), 0.15 / len(areas)))
     ranks = values(port_network.hub_ranks(voyages))
-    assert [row[:4] for row in ranks] == [(*area, counts[at].sum(), counts[:, at].sum()) for at, area in enumerate(areas)]
+    assert [row[:4] for row in ranks] == [
+        (*area, counts[at].sum(), counts[:, at].sum()) for at, area in enumerate(areas)
+    ]
     assert [row[4] for row in ranks] == pytest.approx(limits, rel=0.001)
     assert math.fsum(row[4] for row in ranks) == pytest.approx(1)
 
@@ -114,7 +139,8 @@ def test_spread_follows_trips_in_time_order(trips, voyages):
     for departure, arrival, origin, destination in sorted(trips):
         if origin in reached and departure >= reached[origin]:
             reached[destination] = min(arrival, reached.get(destination, arrival))
-    assert values(port_network.spread_reach(voyages, date(2025, 7, 1))) == sorted((*area, at) for area, at in reached.items())
+    expected = sorted((*area, at) for area, at in reached.items())
+    assert values(port_network.spread_reach(voyages, date(2025, 7, 1))) == expected
 
 
 def test_a_network_without_trips_has_no_hubs_and_no_spread(voyages):

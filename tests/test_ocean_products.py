@@ -22,13 +22,19 @@ def cells_of(spark, rows):
 
 def test_only_short_gaps_between_observations_are_bridged(spark):
     readings = {1: None, 2: 1.0, 3: NAN, 5: 4.0, 6: 0.0, 15: 9.0, 16: None}
-    filled = ocean_maps.interpolate_gaps(cells_of(spark, [(july(day), 0, 0, 0.0, 0.0, value) for day, value in readings.items()]))
+    filled = ocean_maps.interpolate_gaps(
+        cells_of(spark, [(july(day), 0, 0, 0.0, 0.0, value) for day, value in readings.items()])
+    )
     assert values(filled, "obs_date", "filled", "gap_days") == [(july(3).date(), 2, 2), (july(4).date(), 3, 2)]
 
 
 def test_values_spread_into_masked_cells_as_by_brute_force(spark):
     draw = random.Random(4)
-    present = [cell for cell in product([july(1), july(2), july(3)], range(0, 200, 20), range(0, 160, 20)) if draw.random() < 0.6]
+    present = [
+        cell
+        for cell in product([july(1), july(2), july(3)], range(0, 200, 20), range(0, 160, 20))
+        if draw.random() < 0.6
+    ]
     known = {cell: draw.uniform(270, 300) for cell in present if cell[0] != july(3) and draw.random() < 0.08}
     cells = cells_of(spark, [(*cell, 0.0, 0.0, known.get(cell, draw.choice([None, NAN]))) for cell in present])
 
@@ -48,7 +54,9 @@ def test_open_water_is_crossed_in_a_straight_line_even_over_the_date_line():
     assert sea_path((5, 5), (5, 5), WALL) == ([(5, 5)], 0)
 
 
-@pytest.mark.parametrize("land", [WALL, frozenset((row, 4 - row) for row in range(-2, 6))], ids=["straight", "diagonal"])
+@pytest.mark.parametrize(
+    "land", [WALL, frozenset((row, 4 - row) for row in range(-2, 6))], ids=["straight", "diagonal"]
+)
 def test_a_path_goes_around_a_wall(land):
     path, detour = sea_path((0, 1), (2, 5), land)
     assert (path[0], path[-1]) == ((0, 1), (2, 5))

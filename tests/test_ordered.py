@@ -41,7 +41,9 @@ def test_numbering_has_no_holes(spark):
 @pytest.mark.parametrize("count", [0, 1, 5, 200])
 def test_pairs_are_formed_and_numbered_across_slices(spark, count):
     numbers = random.Random(count).choices(range(count * 2), k=count)
-    pairs = consecutive_pairs(frame(spark, "n int", [(n,) for n in numbers]), ["n"], ["n"], ["n"], F.expr("next_n - n != 1"))
+    pairs = consecutive_pairs(
+        frame(spark, "n int", [(n,) for n in numbers]), ["n"], ["n"], ["n"], F.expr("next_n - n != 1")
+    )
     expected = [pair for pair in pairwise(sorted(numbers)) if pair[1] - pair[0] != 1]
     assert values(pairs) == [(place, *pair) for place, pair in enumerate(expected, start=1)]
 
@@ -116,4 +118,5 @@ def test_quantiles_interpolate_like_numpy(spark, count):
     numbers = [random.Random(number).randrange(12) / 4 for number in range(count)]
     shares = [0, 0.25, 0.5, 0.9, 1]
     counted = histogram(frame(spark, "x double", [(x,) for x in [*numbers, None]]), [], "x")
-    assert list(counted.agg(*(quantile("x", share) for share in shares)).first()) == pytest.approx(np.quantile(numbers, shares))
+    found = counted.agg(*(quantile("x", share) for share in shares)).first()
+    assert list(found) == pytest.approx(np.quantile(numbers, shares))

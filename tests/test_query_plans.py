@@ -27,7 +27,8 @@ def test_the_window_reaches_the_grid_scans(sample_fleet):
 
 def test_a_stored_month_of_one_variable_is_read_alone(sample_fleet, warehouse):
     stages.load_ocean_cells(warehouse, sample_fleet.all_cells)
-    one_month = warehouse.open(stages.OCEAN_CELLS).read().where("variable_name = 'CHL' AND obs_month = DATE '2025-08-01'")
+    stored = warehouse.open(stages.OCEAN_CELLS).read()
+    one_month = stored.where("variable_name = 'CHL' AND obs_month = DATE '2025-08-01'")
     assert re.search(r"PartitionFilters: \[[^\]]*= CHL[^\]]*= 2025-08-01", plan_of(one_month))
 
 

@@ -38,7 +38,9 @@ def ocean_of(request, monkeypatch):
 def test_boxes_are_inclusive_and_end_with_the_departure_month(spark, ocean_of):
     kelvin = {30: 283.15, 31: 285.15, 32: 303.15}
     points = [(lat, lon) for lat in range(50, 55) for lon in range(2, 7)]
-    cells = sst_cells(spark, [(july(day), *at, NAN if at == (52, 4) else kelvin[day]) for day in kelvin for at in points])
+    cells = sst_cells(
+        spark, [(july(day), *at, NAN if at == (52, 4) else kelvin[day]) for day in kelvin for at in points]
+    )
     cases = [
         (july(30), july(32, 12), (52, 4), 11.0),
         (july(30, 6), july(30, 18), (52, 4), None),
@@ -61,9 +63,17 @@ def test_totals_equal_brute_force_on_an_irregular_grid(spark, ocean_of):
         return draw.randrange(-24, 24) / 4, draw.randrange(-24, 24) / 4
 
     points = sorted({(draw.choice([SST, CHL]), *somewhere()) for _ in range(60)})
-    readings = [(*point, july(25 + half_day / 2), draw.uniform(0, 30)) for point in points for half_day in range(0, 90, 3)]
-    spots = [(number, *somewhere(), july(draw.randrange(20, 70)), july(draw.randrange(40, 160) / 2)) for number in range(150)]
-    cells = frame(spark, "variable_name string, latitude double, longitude double, obs_time timestamp, cell_value double", readings)
+    readings = [
+        (*point, july(25 + half_day / 2), draw.uniform(0, 30)) for point in points for half_day in range(0, 90, 3)
+    ]
+    spots = [
+        (number, *somewhere(), july(draw.randrange(20, 70)), july(draw.randrange(40, 160) / 2)) for number in range(150)
+    ]
+    cells = frame(
+        spark,
+        "variable_name string, latitude double, longitude double, obs_time timestamp, cell_value double",
+        readings,
+    )
     rows = frame(spark, "spot int, lat double, lon double, since timestamp, until timestamp", [*spots, (150,)])
     totals = ocean_of(cells, 2.5).totals(rows, ["spot"], *map(F.col, ("lat", "lon", "since", "until")))
 
@@ -109,6 +119,12 @@ def test_thinning_goes_by_the_given_indices_and_each_variables_stride(spark):
 
 
 def test_a_track_crosses_the_date_line_and_the_month_end(spark):
-    readings = [(july(31), 0, -179.5, 293.15), (july(32), 0, 179.5, 303.15), (july(32), 0, -179, 303.15), (july(31), 0, 0, 273.15)]
+    readings = [
+        (july(31), 0, -179.5, 293.15),
+        (july(32), 0, 179.5, 303.15),
+        (july(32), 0, -179, 303.15),
+        (july(31), 0, 0, 273.15),
+    ]
     voyages = voyages_frame(spark, [(july(31), july(32), (0.0, 179.0), (0.0, -179.0))])
-    assert values(track_samples(voyages, sst_cells(spark, readings)), "n_days", "sst_celsius") == [(2, pytest.approx(25))]
+    sampled = track_samples(voyages, sst_cells(spark, readings))
+    assert values(sampled, "n_days", "sst_celsius") == [(2, pytest.approx(25))]

@@ -14,7 +14,9 @@ SCORED = ("vessel_id", "fouling_exposure_score", "risk_category")
 
 def scores_of(spark, vessels, settings=DEFAULTS):
     """Scores from (vessel, days at sea, °C, chlorophyll, loitering hours, silent hours)."""
-    rows = [(name, days, 1, days, loitered, silent, celsius, chl) for name, days, celsius, chl, loitered, silent in vessels]
+    rows = [
+        (name, days, 1, days, loitered, silent, celsius, chl) for name, days, celsius, chl, loitered, silent in vessels
+    ]
     return score_fleet(frame(spark, schemas.SIGNALS, rows), settings)
 
 
@@ -54,14 +56,20 @@ def test_the_band_follows_the_rounded_score(spark):
 
 def test_weights_come_from_the_settings(spark):
     vessels = [("A", 10, None, None, 0, 0), ("B", 0, None, None, 48, 120)]
-    assert values(scores_of(spark, vessels, Settings(loitering_weight=1, gap_weight=0.2)), *SCORED)[1] == ("B", 30, "Medium")
+    scores = scores_of(spark, vessels, Settings(loitering_weight=1, gap_weight=0.2))
+    assert values(scores, *SCORED)[1] == ("B", 30, "Medium")
 
 
 def test_signals_count_repeats_keep_idle_vessels_and_ignore_strangers(spark):
     ids = frame(spark, "vessel_id string", [("V1",), ("idle",)])
-    events = [event("loitering", july(1), july(1, 10))] * 2 + [event("gap", july(2), july(1)), event("gap", july(2), None)]
-    voyages = frame(spark, "vessel_id string, days_at_sea double", [("V1", 1.1), ("V1", 2.2), ("V1", None), ("stranger", 99)])
-    samples = frame(spark, "vessel_id string, sst_celsius double, chl_mg_m3 double", [("V1", 10, None), ("V1", 20, 0.5)])
+    events = [event("loitering", july(1), july(1, 10))] * 2
+    events += [event("gap", july(2), july(1)), event("gap", july(2), None)]
+    voyages = frame(
+        spark, "vessel_id string, days_at_sea double", [("V1", 1.1), ("V1", 2.2), ("V1", None), ("stranger", 99)]
+    )
+    samples = frame(
+        spark, "vessel_id string, sst_celsius double, chl_mg_m3 double", [("V1", 10, None), ("V1", 20, 0.5)]
+    )
     assert values(vessel_signals(ids, events_frame(spark, events), voyages, samples)) == [
         ("V1", 3.3, 2, 1.65, 20, -24, 15, 0.5),
         ("idle", 0, 0, 0, 0, 0, None, None),
@@ -79,7 +87,9 @@ def test_the_inspection_sample_is_an_exact_repeatable_tenth_of_each_band(sample_
     sizes = Counter(band for (band,) in values(sample_fleet.scores, "risk_category") if band)
     sample = score_studies.inspection_sample(sample_fleet.scores)
     drawn = records(sample)
-    assert Counter(row["risk_category"] for row in drawn) == {band: math.ceil(size / 10) for band, size in sizes.items()}
+    assert Counter(row["risk_category"] for row in drawn) == {
+        band: math.ceil(size / 10) for band, size in sizes.items()
+    }
     assert sum(row["sample_weight"] for row in drawn) == pytest.approx(sizes.total())
     assert bag(score_studies.inspection_sample(sample_fleet.scores.repartition(3))) == bag(sample)
     assert bag(score_studies.inspection_sample(sample_fleet.scores, seed=1)) != bag(sample)

@@ -2,17 +2,20 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from keelmoss import schemas
 from keelmoss.schemas import INT, TEXT, struct_of
+from keelmoss.session import concurrently
 from keelmoss.sources.database import Database
 from keelmoss.sources.files import Journal
-from keelmoss.sources.scratch import CHECKPOINT_SETTING, checkpoint_folder, materialise_columnar
+from keelmoss.sources.scratch import CHECKPOINT_SETTING, materialise_columnar, scratch_scope, shared_folder
 from keelmoss.sources.tables import Table
 from keelmoss.sources.warehouse import STAGE_TABLES
 from tests.builders import NAN, frame, values
@@ -52,11 +55,22 @@ def test_a_reader_keeps_the_version_it_started_with(table):
     assert (earlier.count(), table.read().count()) == (4, 1)
 
 
-def test_an_upsert_rewrites_only_the_folders_that_hold_its_keys(spark, table):
-    untouched = files_of(table, "a")
+def test_an_upsert_finds_its_keys_in_any_partition(spark, table):
     table.upsert(frame(spark, SCHEMA, [(2, "c"), (3, "c"), (5, "c")]), ["key"])
     assert values(table.read()) == [(1, "a"), (2, "c"), (3, "c"), (4, None), (5, "c")]
-    assert files_of(table, "a") == untouched
+
+
+def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, tmp_path):
+    table = Table(spark, str(tmp_path), SCHEMA, ["part"])
+    table.replace(spark.range(0, 8, numPartitions=4).selectExpr("id AS key", "'old' AS part"))
+    first_files = set(table.read().inputFiles())
+    for key in (0, 7):
+        table.upsert(frame(spark, SCHEMA, [(key, "new")]), ["key"])
+    assert values(table.read()) == [(key, "new" if key in (0, 7) else "old") for key in range(8)]
+    assert len(first_files & set(table.read().inputFiles())) == len(table.unused_paths()) == 2
+
+    table.replace_partitions(frame(spark, SCHEMA, [(9, "old")]))
+    assert values(table.read(), "key") == [(0,), (7,), (9,)]
 
 
 def test_replacing_a_partition_twice_adds_no_rows(spark, table):
@@ -71,7 +85,7 @@ def test_compaction_keeps_rows_and_tags_and_deletes_nothing(spark, table):
     table.compact()
     assert values(table.read()) == rows and len(files_of(table, "a")) == 1
     assert table.tags() == {"origin": "first", "batch": 0}
-    assert sum(len(list(Path(folder).glob("*.parquet"))) for folder in table.unused_folders()) == len(files)
+    assert sum(len(list(Path(folder).rglob("*.parquet"))) for folder in table.unused_paths()) == len(files)
 
 
 def test_of_two_overlapping_writers_the_later_fails(table):
@@ -115,17 +129,21 @@ def test_reloads_cascade_to_dependents_unless_they_fail(spark, warehouse):
     assert [warehouse.read(name).columns for name in STAGE_TABLES] == [schema.names for schema in STAGE_TABLES.values()]
 
 
-def test_intermediate_results_lie_in_the_checkpoint_folder(spark):
-    files = materialise_columnar(spark.range(3)).inputFiles()
-    folder = checkpoint_folder(spark).removeprefix("file:")
-    assert spark.conf.get(CHECKPOINT_SETTING, "") in folder
-    assert files and all(folder in file for file in files)
+def test_intermediate_results_lie_in_the_shared_folder_until_their_scope_ends(spark):
+    def files():
+        return [Path(urlparse(file).path) for file in materialise_columnar(spark.range(3)).inputFiles()]
+
+    lasting = files()
+    with scratch_scope():
+        passing, _ = concurrently(spark, files, files)
+        assert all(file.is_relative_to(urlparse(shared_folder(spark)).path) and file.exists() for file in passing)
+    assert all(file.exists() for file in lasting) and not any(file.exists() for file in passing)
 
 
 def test_a_cluster_must_name_a_shared_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
-        checkpoint_folder(SimpleNamespace(sparkContext=context, conf={}))
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
 @pytest.fixture
@@ -138,7 +156,9 @@ def test_publishing_replaces_rows_and_keeps_text_and_repeated_events(spark, data
     names = [None, "", "trailing  ", "Ærø 'x' \U0001f6a2", "long " * 1000]
     vessels = [{"vessel_id": str(number), "ship_name": name, "length_m": NAN} for number, name in enumerate(names)]
     database.publish({"vessels": frame(spark, schemas.VESSELS, [("gone",)])})
-    database.publish({"events": frame(spark, schemas.EVENTS, [("e",)] * 2), "vessels": frame(spark, schemas.VESSELS, vessels)})
+    database.publish(
+        {"events": frame(spark, schemas.EVENTS, [("e",)] * 2), "vessels": frame(spark, schemas.VESSELS, vessels)}
+    )
     published = values(database.read("vessels"), "vessel_id", "ship_name", "length_m")
     assert published == [(str(number), name, None) for number, name in enumerate(names)]
     assert values(database.read("events"), "event_id") == [("e",)] * 2
@@ -147,10 +167,26 @@ def test_publishing_replaces_rows_and_keeps_text_and_repeated_events(spark, data
 def test_a_load_that_breaks_a_key_leaves_the_previous_one(spark, database):
     def publish(vessel, scored):
         database.publish(
-            {"vessel_scores": frame(spark, schemas.SCORES, [(scored,)]), "vessels": frame(spark, schemas.VESSELS, [(vessel,)])}
+            {
+                "vessel_scores": frame(spark, schemas.SCORES, [(scored,)]),
+                "vessels": frame(spark, schemas.VESSELS, [(vessel,)]),
+            }
         )
 
     publish("old", "old")
     with pytest.raises(Py4JJavaError, match="foreign key"):
         publish("new", "orphan")
-    assert values(database.read("vessels"), "vessel_id") == values(database.read("vessel_scores"), "vessel_id") == [("old",)]
+    for name in ("vessels", "vessel_scores"):
+        assert values(database.read(name), "vessel_id") == [("old",)]
+
+
+def test_rows_that_a_retried_task_writes_again_are_published_once(spark, database, monkeypatch):
+    write = DataFrameWriter.jdbc
+
+    def write_twice(writer, url, table, properties):
+        for _ in range(2):
+            write(writer, url, table, "append", properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice)
+    database.publish({"events": frame(spark, schemas.EVENTS, [("e",), ("e",), ("f",)])})
+    assert values(database.read("events"), "event_id") == [("e",), ("e",), ("f",)]
