@@ -1,6 +1,6 @@
 """Time intervals of vessels: merging them, measuring what they cover, and finding what follows them.
 
-All three are single sweeps over sliced timelines. None pairs a vessel's rows with each other.
+All three are sweeps along the time axis. None pairs a vessel's rows with each other.
 """
 
 from collections.abc import Mapping
@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelmoss.functions.times import shifted
-from keelmoss.operators.ordered import Timeline, running_max, running_min, running_sum
+from keelmoss.operators.ordered import running_max, running_min, running_sum, sweep
 
 
 def merge_intervals(intervals: DataFrame, tolerance_micros: int = 0) -> DataFrame:
@@ -18,15 +18,16 @@ def merge_intervals(intervals: DataFrame, tolerance_micros: int = 0) -> DataFram
     Takes and returns ``vessel_id``, ``start_time``, ``end_time`` and ``n_events``, the number of events
     that a row stands for, so a result can be merged again with new intervals.
     """
-    by_start = Timeline("vessel_id", ["start_time", "end_time"])
-    sliced = by_start.slice(intervals.select("vessel_id", "start_time", "end_time", "n_events"))
-    reached = by_start.scan(sliced, {"reach": running_max(F.col("end_time"))}, include_current=False)
-    opens = F.isnull("reach") | (F.col("start_time") > shifted(F.col("reach"), tolerance_micros))
-
-    # Of several equal intervals only the first can open a group, and it is the one with the least reach.
-    openers_first = Timeline("vessel_id", [*by_start.order, "reach"])
-    grouped = openers_first.scan(reached, {"opened": running_max(F.when(opens, F.col("start_time")))})
-    return grouped.groupBy("vessel_id", F.col("opened").alias("start_time")).agg(
+    start, reach = F.col("start_time"), F.col("reach")
+    opens_group = reach.isNull() | (start > shifted(reach, tolerance_micros))
+    grouped = sweep(
+        intervals.select("vessel_id", "start_time", "end_time", "n_events"),
+        "vessel_id",
+        [start],
+        {"reach": running_max(F.col("end_time"), include_current=False)},
+        {"group_start": running_max(F.when(opens_group, start))},
+    )
+    return grouped.groupBy("vessel_id", F.col("group_start").alias("start_time")).agg(
         F.max("end_time").alias("end_time"), F.sum("n_events").alias("n_events")
     )
 
@@ -50,11 +51,8 @@ def covered_micros(spans: DataFrame, span_id: str, intervals: DataFrame, kinds:
     steps = {f"{kind}_step": F.when(selected, step).otherwise(0) for kind, selected in kinds.items()}
     interval_marks = _both_ends(intervals, *(value.alias(name) for name, value in steps.items()))
     span_marks = _both_ends(spans, F.col(span_id), *(F.lit(0).alias(name) for name in steps))
-
-    # Within an instant: intervals open, then close, and only then do spans read the clock.
-    timeline = Timeline("vessel_id", [at, F.asc_nulls_first(span_id), step.desc()])
-    marks = timeline.slice(interval_marks.unionByName(span_marks, allowMissingColumns=True))
-    marks = timeline.scan(marks, {f"{kind}_open": running_sum(F.col(f"{kind}_step")) for kind in kinds})
+    marks = interval_marks.unionByName(span_marks, allowMissingColumns=True)
+    open_counts = {f"{kind}_open": running_sum(F.col(f"{kind}_step")) for kind in kinds}
 
     def time_if_any(open_intervals: Column) -> Column:
         return F.when(open_intervals > 0, at).otherwise(0)
@@ -67,7 +65,7 @@ def covered_micros(spans: DataFrame, span_id: str, intervals: DataFrame, kinds:
         clocks[f"{kind}_clock"] = running_sum(time_if_any(open_before) - time_if_any(open_after))
         readings[kind] = F.col(f"{kind}_clock") + time_if_any(open_after)
     return (
-        timeline.scan(marks, clocks)
+        sweep(marks, "vessel_id", [at], open_counts, clocks)
         .where(F.col(span_id).isNotNull())
         .groupBy(span_id, "vessel_id")
         .agg(*(F.sum(-step * reading).alias(name) for name, reading in readings.items()))
@@ -86,6 +84,5 @@ def with_next_marker(rows: DataFrame, time: str, markers: DataFrame, marker_time
         F.lit(False).alias("_asks"),
     )
     merged = rows.withColumn("_asks", F.lit(True)).unionByName(marked, allowMissingColumns=True)
-    backwards = Timeline("vessel_id", [F.desc(time), "_asks"])
-    swept = backwards.scan(backwards.slice(merged), {"_earliest": running_min(F.col("_marker"))})
+    swept = sweep(merged, "vessel_id", [F.desc(time), "_asks"], {"_earliest": running_min(F.col("_marker"))})
     return swept.where("_asks").select(*rows.columns, F.col("_earliest.payload").alias("next"))

@@ -94,64 +94,59 @@ def consecutive_pairs(
 
 
 @dataclass(frozen=True)
-class Fold:
-    """An aggregate of ``value``, with the way to combine two of its partial results."""
+class Running:
+    """A running aggregate of ``value``, with the way to combine two of its partial results."""
 
     value: Column
     aggregate: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
+    include_current: bool = True
 
 
-def running_sum(value: Column) -> Fold:
+def running_sum(value: Column) -> Running:
     """The sum of the values so far; 0 without any."""
-    return Fold(value, F.sum, lambda left, right: F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0)))
+    return Running(value, F.sum, lambda left, right: F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0)))
 
 
-def running_max(value: Column) -> Fold:
+def running_max(value: Column, include_current: bool = True) -> Running:
     """The greatest value so far; null without any."""
-    return Fold(value, F.max, F.greatest)
+    return Running(value, F.max, F.greatest, include_current)
 
 
-def running_min(value: Column) -> Fold:
+def running_min(value: Column) -> Running:
     """The least value so far; null without any."""
-    return Fold(value, F.min, F.least)
+    return Running(value, F.min, F.least)
 
 
-@dataclass(frozen=True)
-class Timeline:
-    """The order of the rows within each key, for running aggregates that no key can overload."""
+def _carried_in(sliced: DataFrame, key: str, figures: Mapping[str, Running]) -> DataFrame:
+    """The figures with which a key enters a slice. Only the slice's first key can have any: one row each at most."""
+    totals = sliced.groupBy(key, SLICE).agg(*(each.aggregate(each.value).alias(name) for name, each in figures.items()))
+    earlier = Window.partitionBy(key).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.struct(*(each.aggregate(F.col(name)).over(earlier).alias(name) for name, each in figures.items()))
+    entering = totals.select(key, SLICE, carried.alias("_carried"), F.count("*").over(earlier).alias("_earlier"))
+    return entering.where(F.col("_earlier") > 0).drop("_earlier")
 
-    key: str
-    order: Sequence[Column | str]
 
-    def slice(self, rows: DataFrame) -> DataFrame:
-        """Cut rows with non-null keys into slices. One cut serves any number of :meth:`scan` calls."""
-        return materialise_columnar(_cut(rows, [self.key, *self.order]))
+def sweep(rows: DataFrame, key: str, order: Sequence[Column | str], *passes: Mapping[str, Running]) -> DataFrame:
+    """Add running aggregates over each non-null key's rows in the given order.
 
-    def scan(self, sliced: DataFrame, folds: Mapping[str, Fold], include_current: bool = True) -> DataFrame:
-        """Add one column per fold, aggregated from the key's first row up to, or up to just before, each row."""
-        earlier_slices = Window.partitionBy(self.key).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-        totals = sliced.groupBy(self.key, SLICE).agg(
-            *(fold.aggregate(fold.value).alias(name) for name, fold in folds.items())
-        )
-        # Only the key that a slice begins with can have begun before it: one row per slice at most.
-        carried = totals.select(
-            self.key,
-            SLICE,
-            F.count("*").over(earlier_slices).alias("_earlier"),
-            F.struct(
-                *(fold.aggregate(F.col(name)).over(earlier_slices).alias(name) for name, fold in folds.items())
-            ).alias("_carried"),
-        ).where(F.col("_earlier") > 0)
-
-        so_far = (
-            Window.partitionBy(self.key, SLICE)
-            .orderBy(*self.order)
-            .rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
-        )
-        return (
-            sliced.withColumns({name: fold.aggregate(fold.value).over(so_far) for name, fold in folds.items()})
-            .join(F.broadcast(carried), [self.key, SLICE], "left")
-            .withColumns({name: fold.combine(F.col("_carried")[name], F.col(name)) for name, fold in folds.items()})
-            .drop("_earlier", "_carried")
+    Each pass names the columns that it adds, and may use those of the passes before it. Rows that the
+    order leaves tied are taken in the same sequence by all passes.
+    """
+    sliced = materialise_columnar(_cut(rows, [key, *order]).withColumn("_tie", F.monotonically_increasing_id()))
+    in_slice = Window.partitionBy(key, SLICE).orderBy(*order, "_tie")
+
+    def within_slice(figure: Running) -> Column:
+        last_row = Window.currentRow if figure.include_current else -1
+        return figure.aggregate(figure.value).over(in_slice.rowsBetween(Window.unboundedPreceding, last_row))
+
+    swept = _one_task_per_slice(sliced)
+    for figures in passes:
+        completed = {name: each.combine(F.col("_carried")[name], F.col(name)) for name, each in figures.items()}
+        sliced = swept = (
+            swept.withColumns({name: within_slice(each) for name, each in figures.items()})
+            .join(F.broadcast(_carried_in(sliced, key, figures)), [key, SLICE], "left")
+            .withColumns(completed)
+            .drop("_carried")
         )
+    return swept.drop(SLICE, "_tie")

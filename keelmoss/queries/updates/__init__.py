@@ -1,6 +1,5 @@
 """Keeping stored tables current: merges, incremental scoring, reloads and publishing."""
 
-import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,7 +71,7 @@ def publish_to_database(spark: SparkSession, data_dir: str, database: Database |
     Without ``database``, one in this process's memory stands in. Executors elsewhere cannot reach it.
     """
     fleet = Fleet.at(spark, data_dir)
-    database = database or Database(spark, f"jdbc:derby:memory:keelmoss{uuid.uuid4().hex};create=true", connections=2)
+    database = database or Database.in_memory(spark)
     for _ in range(2):
         database.publish({"vessels": fleet.vessels, "vessel_scores": fleet.scores})
     vessels = database.read("vessels").select("vessel_id", "ship_name", "flag", "usable")

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import Any
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 # None of these changes a result. Whatever spark-submit or the caller sets takes precedence.
@@ -18,6 +18,7 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A run generates more classes than the default cache holds, and would compile them over and over.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -26,12 +27,14 @@ TUNING = {
 
 def build_session(master: str | None = None, overrides: dict[str, str] | None = None) -> SparkSession:
     """Start a session, or return the running one. Without ``master``, spark-submit's choice stands."""
-    conf = SparkConf().setIfMissing("spark.app.name", "keelmoss")
+    chosen = SparkConf().setAll(list((overrides or {}).items()))
+    if master:
+        chosen.setMaster(master)
+    # What spark-submit was told is only visible once the JVM is connected.
+    SparkContext._ensure_initialized(conf=chosen)
+    conf = SparkConf().setAll(chosen.getAll())
     for key, value in TUNING.items():
         conf.setIfMissing(key, value)
-    conf.setAll(list((overrides or {}).items()))
-    if master:
-        conf.setMaster(master)
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 

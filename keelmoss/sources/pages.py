@@ -30,7 +30,8 @@ def decode_pages(pages: DataFrame, entry_schema: StructType) -> DataFrame:
     """Add ``problem``, ``total`` and ``entries``. Only pages with a problem keep their ``body``.
 
     ``problem`` is null for a readable page: status 200 and a body that is one complete JSON object.
-    Other pages have neither total nor entries, however much of the body could be made out.
+    Other pages have neither total nor entries, however much of the body could be made out. A value of
+    the wrong type is read as null.
     """
     # Spark stops reading at the end of the first JSON value. Inside a wrapper whose last field must
     # be reached, text that trails the body is an error too, and one parse still does everything.
@@ -43,15 +44,21 @@ def decode_pages(pages: DataFrame, entry_schema: StructType) -> DataFrame:
     # Filters cannot be pushed through a generator, so none of them gets its own copy of the parse.
     decoded = _over_all_cores(pages).select("*", F.inline(F.array(parsed)))
     page = F.get("bodies", 0)
-    readable = F.col("corrupt").isNull() & F.col("closed") & (F.size("bodies") == 1) & page.isNotNull()
-    return decoded.withColumns(
-        {
-            "body": F.when(readable, None).otherwise(F.col("body")),
-            "problem": F.when(~answered, FAILED).when(readable, None).otherwise(UNREADABLE),
-            "total": F.when(readable, page["total"]),
-            "entries": F.when(readable, page["entries"]),
-        }
-    ).drop(*wrapper_schema.names)
+    # The parser also complains of values of the wrong type. Only then is the syntax checked on its own.
+    well_formed = F.isnull("corrupt") | F.json_object_keys(wrapped).isNotNull()
+    readable = F.col("readable")
+    return (
+        decoded.withColumn("readable", F.col("closed") & (F.size("bodies") == 1) & page.isNotNull() & well_formed)
+        .withColumns(
+            {
+                "body": F.when(readable, None).otherwise(F.col("body")),
+                "problem": F.when(~answered, FAILED).when(readable, None).otherwise(UNREADABLE),
+                "total": F.when(readable, page["total"]),
+                "entries": F.when(readable, page["entries"]),
+            }
+        )
+        .drop("readable", *wrapper_schema.names)
+    )
 
 
 def page_entries(pages: DataFrame, entry_schema: StructType, with_bad_pages: bool = False) -> DataFrame:

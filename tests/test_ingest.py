@@ -72,6 +72,12 @@ def test_only_one_complete_json_object_is_a_readable_page(spark):
     assert [total for _, _, total in decoded if total] == [1, 1]
 
 
+def test_a_value_of_the_wrong_type_costs_only_itself_but_bad_syntax_the_page(spark):
+    body = feed({"id": "a", "position": {"lat": "north", "lon": 4}}, {"id": "b", "regions": {"eez": "Z1"}})
+    flat = flatten_events(page_entries(feed_pages(spark, body, body.replace('"north"', "north")), schemas.EVENT_ENTRY))
+    assert values(flat, "event_id", "lat", "lon", "eez") == [("a", None, 4, None), ("b", None, None, None)]
+
+
 def test_a_failed_request_gives_no_entries_whatever_its_body(spark):
     pages = feed_pages(spark, feed({"id": "a"})).replace(200, 429, "http_status")
     assert values(decode_pages(pages, schemas.EVENT_ENTRY), "problem", "entries") == [(FAILED, None)]

@@ -14,6 +14,7 @@ from keelmoss.operators.events import with_duration
 from keelmoss.plans import runs, stages, updates
 from keelmoss.queries.sql import statement
 from keelmoss.settings import Settings
+from keelmoss.sources.database import Database
 from keelmoss.sources.warehouse import STAGE_TABLES, Warehouse
 from tests.builders import bag, event, events_frame, frame, july, values
 from tests.comparison import assert_matches_sql
@@ -126,10 +127,10 @@ def test_the_dashboard_reports_on_the_stored_tables(finished, warehouse, capsys)
 
 
 def test_all_five_tables_can_be_published(spark, finished):
-    url = "jdbc:derby:memory:published;create=true"
-    cli.main(["publish", "--warehouse", finished.root, "--url", url])
+    database = Database.in_memory(spark)
+    cli.main(["publish", "--warehouse", finished.root, "--url", database.url])
     for name in STAGE_TABLES:
-        assert spark.read.jdbc(url, name).count() == finished.read(name).count()
+        assert bag(database.read(name).drop("loaded_at")) == bag(finished.read(name))
 
 
 def test_status_lists_every_table(finished, capsys):

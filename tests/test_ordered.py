@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from keelmoss.functions.times import HOUR_MICROS
 from keelmoss.operators.intervals import covered_micros, merge_intervals, with_next_marker
-from keelmoss.operators.ordered import SLICE, Timeline, consecutive_pairs, numbered, running_max, running_sum
+from keelmoss.operators.ordered import consecutive_pairs, numbered, running_max, running_sum, sweep
 from keelmoss.operators.quantiles import histogram, quantile
 from tests.builders import frame, july, values
 
@@ -49,18 +49,18 @@ def test_pairs_are_formed_and_numbered_across_slices(spark, count):
 
 
 @pytest.mark.parametrize("tick", ["id", "0"], ids=["distinct rows", "exact copies"])
-def test_one_key_with_every_row_is_spread_over_slices(spark, tick):
+def test_one_key_with_every_row_is_spread_over_tasks(spark, tick):
     rows = spark.range(0, 4000, numPartitions=16).selectExpr("'hot' AS key", f"{tick} AS tick")
-    sizes = Counter(values(Timeline("key", ["tick"]).slice(rows), SLICE))
-    assert max(sizes.values()) <= 4000 / 4
+    swept = sweep(rows, "key", ["tick"], {"place": running_sum(F.lit(1))}).withColumn("task", F.spark_partition_id())
+    places, tasks = zip(*values(swept, "place", "task"))
+    assert places == tuple(range(1, 4001))
+    assert max(Counter(tasks).values()) <= 4000 / 4
 
 
 def test_running_aggregates_carry_over_slices_but_not_over_keys(spark):
     rows = sorted((vessel, tick, last - 400) for tick, (vessel, _, last) in enumerate(random_spans(1, 200, 9)))
-    timeline, value = Timeline("key", ["tick"]), F.col("value")
-    sliced = timeline.slice(frame(spark, "key string, tick int, value int", rows))
-    summed = timeline.scan(sliced, {"total": running_sum(value)})
-    both = timeline.scan(summed, {"record": running_max(value)}, include_current=False)
+    figures = {"total": running_sum(F.col("value")), "record": running_max(F.col("value"), include_current=False)}
+    both = sweep(frame(spark, "key string, tick int, value int", rows), "key", ["tick"], figures)
     expected = []
     for _, group in groupby(rows, key=lambda row: row[0]):
         keys, ticks, amounts = zip(*group)

@@ -147,9 +147,8 @@ def test_a_cluster_must_name_a_shared_checkpoint_folder():
 
 
 @pytest.fixture
-def database(spark, tmp_path):
-    """A database in the memory of Spark's own process."""
-    return Database(spark, f"jdbc:derby:memory:{tmp_path.name};create=true", connections=2)
+def database(spark):
+    return Database.in_memory(spark)
 
 
 def test_publishing_replaces_rows_and_keeps_text_and_repeated_events(spark, database):
