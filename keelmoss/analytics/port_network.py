@@ -20,6 +20,8 @@ _AREAS_PER_ROW = 361
 # Ranks are checked for convergence, and their lineage cut, after this many passes along the routes.
 _PASSES_PER_CHECK = 4
 
+_STEPS_PER_PRUNING = 3
+
 
 def _area(lat: str, lon: str) -> Column:
     """A number for each area that rises northward, then eastward."""
@@ -54,7 +56,7 @@ def main_lanes(voyages: DataFrame, min_share: float = 0.002) -> DataFrame:
     Tasks count routes before the shuffle, which is as cheap as a sketch here, so ``n_trips`` is exact.
     """
     routes = _routes(voyages)
-    heavy = routes.where(F.col("n_trips") >= min_share * routes.agg(F.sum("n_trips")).scalar())
+    heavy = routes.where(F.col("n_trips") / routes.agg(F.sum("n_trips")).scalar() >= min_share)
     return heavy.select(*_cells_of("origin", "from_"), *_cells_of("destination", "to_"), "n_trips")
 
 
@@ -96,23 +98,34 @@ def hub_ranks(voyages: DataFrame, damping: float = DAMPING, tolerance: float = 0
     return areas.join(F.broadcast(weights), "area").select(*_cells_of("area"), "n_departures", "n_arrivals", hub_rank)
 
 
+def _follow_trips(reached: DataFrame, improved: DataFrame, trips: DataFrame) -> DataFrame:
+    """Each area's earliest time after the trips out of the improved areas, beside the time ``known`` before."""
+    carries = (F.col("origin") == F.col("area")) & (F.col("port_departure_time") >= F.col("reached_at"))
+    arrivals = trips.join(F.broadcast(improved), carries).select("destination", "port_arrival_time", F.lit(None))
+    return (
+        reached.select("area", "reached_at", F.col("reached_at").alias("known"))
+        .union(arrivals)
+        .groupBy("area")
+        .agg(F.min("reached_at").alias("reached_at"), F.min("known").alias("known"))
+    )
+
+
 def spread_reach(voyages: DataFrame, start: date) -> DataFrame:
     """The earliest time at which growth from the busiest area on ``start`` could reach each other area.
 
     It travels on any trip that leaves an area once that is reached. Each step follows the trips out of
-    the areas whose time just improved, until none does.
+    the areas whose time just improved, until none does. Trips that arrive too late to improve anything,
+    soon nearly all of them, are dropped along the way.
     """
     trips = materialise(_trips(voyages))
     busiest = trips.groupBy("origin").count().orderBy(F.desc("count"), "origin").limit(1)
     reached = improved = materialise(busiest.select(F.col("origin").alias("area"), midnight(start).alias("reached_at")))
+    too_late = (F.col("destination") == F.col("area")) & (F.col("port_arrival_time") >= F.col("reached_at"))
+    steps = 0
     while not improved.isEmpty():
-        carries = (F.col("origin") == F.col("area")) & (F.col("port_departure_time") >= F.col("reached_at"))
-        arrivals = trips.join(F.broadcast(improved), carries).select("destination", "port_arrival_time", F.lit(None))
-        reached = materialise(
-            reached.select("area", "reached_at", F.col("reached_at").alias("known"))
-            .union(arrivals)
-            .groupBy("area")
-            .agg(F.min("reached_at").alias("reached_at"), F.min("known").alias("known"))
-        )
+        reached = materialise(_follow_trips(reached, improved, trips))
         improved = reached.where(~F.col("reached_at").eqNullSafe(F.col("known")))
+        steps += 1
+        if steps % _STEPS_PER_PRUNING == 0:
+            trips = materialise(trips.join(F.broadcast(reached), too_late, "left_anti"))
     return reached.select(*_cells_of("area"), "reached_at")

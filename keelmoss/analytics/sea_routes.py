@@ -16,7 +16,7 @@ from keelmoss.operators.ocean import OceanGrid, mean_sst_celsius
 from keelmoss.operators.ordered import consecutive_pairs
 from keelmoss.operators.voyages import has_both_times
 from keelmoss.schemas import ENCOUNTER, GAP, LOITERING
-from keelmoss.session import shuffle_partitions
+from keelmoss.session import partitions_for
 from keelmoss.sources.scratch import materialise
 
 # Executors then need no installed copy of this package.
@@ -70,7 +70,7 @@ def _with_paths(crossings: DataFrame, land: frozenset[sea_paths.Square]) -> Data
             yield batch.append_column("squares", squares).append_column("detour", detours)
 
     # The rows are few but slow, so they must not be coalesced by their size.
-    spread = crossings.repartition(shuffle_partitions(crossings), *_CROSSING).distinct()
+    spread = crossings.repartition(partitions_for(crossings), *_CROSSING).distinct()
     return spread.mapInArrow(search, f"{crossings.schema.toDDL()}, squares ARRAY<ARRAY<INT>>, detour DOUBLE")
 
 

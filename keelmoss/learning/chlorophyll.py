@@ -5,9 +5,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelmoss.functions.exposure import log_chl
-from keelmoss.learning.supervised import SEED, Learner, with_features
+from keelmoss.learning.supervised import SEED, Learner, in_fixed_order, with_features
 from keelmoss.sources.models import ModelStore
-from keelmoss.sources.scratch import materialise
 
 # Every n-th voyage is kept out of training and estimated too, to measure the error.
 HOLD_OUT_EVERY = 5
@@ -39,7 +38,7 @@ def water_features(samples: DataFrame) -> DataFrame:
 
 def estimate_missing_chl(samples: DataFrame, store: ModelStore) -> DataFrame:
     """Learn from the samples that have chlorophyll, and estimate those that lack it or were held out."""
-    examples = materialise(water_features(samples).withColumn("label", log_chl(F.col("chl_mg_m3"))))
+    examples = in_fixed_order(water_features(samples).withColumn("label", log_chl(F.col("chl_mg_m3"))), "voyage_id")
     is_training = F.isnotnull("chl_mg_m3") & (F.col("voyage_id") % HOLD_OUT_EVERY != 0)
     training = examples.where(is_training)
     typical = training.agg(F.pow(10.0, F.avg("label"))).scalar()

@@ -6,9 +6,8 @@ from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelmoss.learning.supervised import SEED
+from keelmoss.learning.supervised import SEED, in_fixed_order
 from keelmoss.sources.models import ModelStore
-from keelmoss.sources.scratch import materialise
 
 PROFILE = ("total_days_at_sea", "total_loitering_hrs", "total_gap_hrs", "sst_weight", "chl_weight")
 _SCALED = [f"scaled_{name}" for name in PROFILE]
@@ -43,7 +42,7 @@ def exposure_segments(scores: DataFrame, store: ModelStore, count: int = 4) -> D
     if profiles.isEmpty():
         return profiles.select("vessel_id", F.lit(0).alias("segment"), F.lit(0.0).alias("centre_distance"))
     scaling = _scaling(profiles)
-    points = materialise(scaling.transform(profiles))
+    points = in_fixed_order(scaling.transform(profiles), "vessel_id")
     centres = _best_centres(points, count)
     store.save(PipelineModel([*scaling.stages, centres]), {"squared_distances": centres.summary.trainingCost})
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from keelmoss.functions.numeric import is_finite
 from keelmoss.sources.models import ModelStore
+from keelmoss.sources.scratch import materialise
 
 logger = logging.getLogger(__name__)
 
@@ -32,6 +33,11 @@ def with_features(rows: DataFrame, **features: Column) -> DataFrame:
     return rows.withColumns({_FEATURE + name: as_input(value) for name, value in features.items()})
 
 
+def in_fixed_order(rows: DataFrame, key: str) -> DataFrame:
+    """Materialise rows sorted within their partitions, so that a seeded algorithm repeats its random choices."""
+    return materialise(rows.sortWithinPartitions(key))
+
+
 def _inputs_of(rows: DataFrame) -> list[str]:
     return [name for name in rows.columns if name.startswith(_FEATURE)]
 

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from keelmoss.functions.times import elapsed_hours
 from keelmoss.functions.values import has_text
-from keelmoss.learning.supervised import SEED, Learner, accuracy, with_features
+from keelmoss.learning.supervised import SEED, Learner, accuracy, in_fixed_order, with_features
 from keelmoss.schemas import EVENT_TYPES
 from keelmoss.sources.models import ModelStore
-from keelmoss.sources.scratch import materialise
 
 
 def _type_name(model: PipelineModel) -> Column:
@@ -51,7 +50,7 @@ def behaviour_features(events: DataFrame) -> DataFrame:
 def classify_vessel_type(vessels: DataFrame, events: DataFrame, store: ModelStore) -> DataFrame:
     """Learn from the vessels with a registry type and predict the others; the type searched for is their check."""
     types = vessels.select("vessel_id", "vessel_type_query", F.col("vessel_type_gfw").alias("label"))
-    examples = materialise(behaviour_features(events).join(types, "vessel_id"))
+    examples = in_fixed_order(behaviour_features(events).join(types, "vessel_id"), "vessel_id")
     labelled = has_text(F.col("label"))
     training = examples.where(labelled)
     commonest = training.agg(F.mode("label", deterministic=True)).scalar()

@@ -4,7 +4,7 @@ A window partitioned by vessel sends each vessel to a single task, and a default
 thousands of harbour craft can own a third of a table. Here the rows are range-partitioned by their
 whole sort order instead, which cuts them into *slices* of equal size wherever the keys fall. Windows
 run inside a slice. What must cross a border travels in a table of one or two rows per slice, so its
-size is set by ``spark.sql.shuffle.partitions`` and not by the data, and it is safe to broadcast.
+size is bounded by ``spark.sql.shuffle.partitions`` whatever the data, and it is safe to broadcast.
 
 Spark picks the borders from a sample, so sliced rows are always materialised before they are read twice.
 """
@@ -15,21 +15,21 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from keelmoss.session import shuffle_partitions
+from keelmoss.session import partitions_for
 from keelmoss.sources.scratch import materialise_columnar
 
 SLICE = "_slice"
 
 
-def _cut(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def _cut(rows: DataFrame, order: Sequence[Column | str], slices: int) -> DataFrame:
     """Range-partition the rows. Their source partition breaks ties, so even a mass of copies is split."""
-    spread = rows.withColumn(SLICE, F.spark_partition_id()).repartitionByRange(*order, SLICE)
+    spread = rows.withColumn(SLICE, F.spark_partition_id()).repartitionByRange(slices, *order, SLICE)
     return spread.withColumn(SLICE, F.spark_partition_id())
 
 
-def _one_task_per_slice(sliced: DataFrame) -> DataFrame:
-    """Declare the slices to the planner. Hashing their numbers would stack several on one task."""
-    return sliced.repartitionById(shuffle_partitions(sliced), SLICE)
+def _one_task_per_slice(sliced: DataFrame, slices: int) -> DataFrame:
+    """Declare the slices to the planner. Each moves as one block; hashing would stack several on a task."""
+    return sliced.repartitionById(slices, SLICE)
 
 
 def _sum_before(value: Column, window: WindowSpec) -> Column:
@@ -38,7 +38,7 @@ def _sum_before(value: Column, window: WindowSpec) -> Column:
 
 def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Add the column ``name``, which counts the rows from 1 in the given order, without holes."""
-    ordered = _cut(rows, order).sortWithinPartitions(*order)
+    ordered = _cut(rows, order, partitions_for(rows)).sortWithinPartitions(*order)
     sliced = materialise_columnar(ordered.withColumn(name, F.monotonically_increasing_id()))
     one_row_per_slice = sliced.groupBy(SLICE).agg(F.count("*").alias("size"), F.min(name).alias("lowest"))
     first_number = _sum_before(F.col("size"), Window.orderBy(SLICE)) + 1
@@ -60,7 +60,8 @@ def consecutive_pairs(
     opens, closes = F.col("_opens"), F.col("_closes")
 
     in_slice = Window.partitionBy(SLICE).orderBy(*order)
-    paired = _one_task_per_slice(_cut(rows, order)).withColumns(
+    slices = partitions_for(rows)
+    paired = _one_task_per_slice(_cut(rows, order, slices), slices).withColumns(
         {
             **{nexts[name]: F.lead(name).over(in_slice) for name in following},
             "_opens": F.lag(SLICE).over(in_slice).isNull(),
@@ -133,14 +134,15 @@ def sweep(rows: DataFrame, key: str, order: Sequence[Column | str], *passes: Map
     Each pass names the columns that it adds, and may use those of the passes before it. Rows that the
     order leaves tied are taken in the same sequence by all passes.
     """
-    sliced = materialise_columnar(_cut(rows, [key, *order]).withColumn("_tie", F.monotonically_increasing_id()))
+    slices = partitions_for(rows)
+    sliced = materialise_columnar(_cut(rows, [key, *order], slices).withColumn("_tie", F.monotonically_increasing_id()))
     in_slice = Window.partitionBy(key, SLICE).orderBy(*order, "_tie")
 
     def within_slice(figure: Running) -> Column:
         last_row = Window.currentRow if figure.include_current else -1
         return figure.aggregate(figure.value).over(in_slice.rowsBetween(Window.unboundedPreceding, last_row))
 
-    swept = _one_task_per_slice(sliced)
+    swept = _one_task_per_slice(sliced, slices)
     for figures in passes:
         completed = {name: each.combine(F.col("_carried")[name], F.col(name)) for name, each in figures.items()}
         sliced = swept = (

@@ -1,4 +1,4 @@
-"""A Spark session with the settings that the jobs are tuned for, and two ways of using it."""
+"""A Spark session with the settings that the jobs are tuned for, and helpers for sharing out its cores."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -24,6 +24,9 @@ TUNING = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The planner estimates sizes from compressed files, and rows take many times that once they are read.
+_STORED_BYTES_PER_TASK = 4 * 1024 * 1024
+
 
 def build_session(master: str | None = None, overrides: dict[str, str] | None = None) -> SparkSession:
     """Start a session, or return the running one. Without ``master``, spark-submit's choice stands."""
@@ -38,9 +41,15 @@ def build_session(master: str | None = None, overrides: dict[str, str] | None =
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """How many partitions the session of a frame shuffles into."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def partitions_for(rows: DataFrame) -> int:
+    """How many tasks should share the rows: as many as their size calls for, and at least one per core.
+
+    ``spark.sql.shuffle.partitions`` is the upper limit.
+    """
+    spark = rows.sparkSession
+    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    wanted = max(spark.sparkContext.defaultParallelism, estimated_bytes // _STORED_BYTES_PER_TASK)
+    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -1,7 +1,6 @@
 """The Spark session and the data that the tests share."""
 
 import os
-from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import SparkSession
@@ -10,13 +9,13 @@ from keelmoss.plans.fleet import Fleet
 from keelmoss.session import build_session
 from keelmoss.sources.warehouse import Warehouse
 from tests.awkward import write_awkward_inputs
-from tests.builders import configured
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    """A session whose time zone is far from UTC, so that any dependence on it shows."""
+    """A session whose time zone is far from UTC, and which cuts even small data into eight slices."""
     overrides = {
+        "spark.default.parallelism": "8",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.driver.memory": "4g",
@@ -54,10 +53,3 @@ def awkward_fleet(spark: SparkSession, awkward_dir: str) -> Fleet:
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
-
-
-@pytest.fixture
-def many_slices(spark: SparkSession) -> Iterator[None]:
-    """Keep small data in several partitions, as large data would be."""
-    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        yield

@@ -75,7 +75,7 @@ def test_land_is_where_no_cell_ever_has_a_value(spark):
     assert sea_routes.land_squares(cells_of(spark, [(july(1), 0, 0, *reading) for reading in readings])) == {(-1, 1)}
 
 
-def test_a_route_passes_its_events_avoids_land_and_accounts_for_all_the_time(spark, many_slices):
+def test_a_route_passes_its_events_avoids_land_and_accounts_for_all_the_time(spark):
     voyages = frame(spark, schemas.VOYAGES, [(1, "V1", july(1), july(9), 8.0, 0.5, 0.5, 0.5, 10.5)])
     events = [
         *[event("loitering", july(5), july(6), lat=-1.5, lon=6.5)] * 2,

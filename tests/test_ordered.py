@@ -14,8 +14,6 @@ from keelmoss.operators.ordered import consecutive_pairs, numbered, running_max,
 from keelmoss.operators.quantiles import histogram, quantile
 from tests.builders import frame, july, values
 
-pytestmark = pytest.mark.usefixtures("many_slices")
-
 INTERVALS = "vessel_id string, start_time timestamp, end_time timestamp"
 
 

@@ -16,7 +16,7 @@ def test_matches_sql_on_awkward_data(spark, awkward_dir, name):
 
 
 @pytest.mark.parametrize("name", ["build_vessels", "build_events", "build_environmental", "build_scores"])
-def test_stages_match_sql_on_sample_data(spark, sample_dir, many_slices, name):
+def test_stages_match_sql_on_sample_data(spark, sample_dir, name):
     assert_matches_sql(QUERIES[name](spark, sample_dir), statement(name), sample_dir)
 
 

@@ -2,13 +2,20 @@
 
 import re
 
+import pytest
+from pyspark.sql import functions as F
+
 from keelmoss.analytics import activity, reports
+from keelmoss.operators.events import route_events
+from keelmoss.operators.joins import with_group_figures
+from keelmoss.operators.ocean import OceanGrid
 from keelmoss.operators.sampling import with_water
 from keelmoss.operators.scoring import vessel_signals
 from keelmoss.operators.vessels import cap_per_search, usable_ids
 from keelmoss.operators.voyages import port_visits
 from keelmoss.plans import stages
-from tests.builders import configured
+from keelmoss.sources.scratch import materialise
+from tests.builders import configured, july
 
 
 def plan_of(rows) -> str:
@@ -61,3 +68,29 @@ def test_the_core_uses_no_python_no_nested_loop_and_no_window_over_a_whole_vesse
         plan = plan_of(rows)
         assert not re.search(r"EvalPython|CartesianProduct|NestedLoopJoin", plan)
         assert not re.search(r"windowspecdefinition\(vessel_id#\d+, (?!_slice)", plan)
+
+
+# As if the tables were far too large to broadcast, and a few kilobytes were a large partition.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+}
+
+HOT_JOINS = {
+    "entries to the fleet": lambda rows, fleet: route_events(rows, usable_ids(fleet.fresh_vessels)),
+    "rows to their group": lambda rows, fleet: with_group_figures(rows, "vessel_id", F.count("*")),
+    "boxes to a fine grid": lambda rows, fleet: OceanGrid(fleet.cells, 2.0, max_broadcast_series=0).totals(
+        rows, ["id"], F.col("lat"), F.col("lon"), F.col("start_time"), F.col("end_time")
+    ),
+}
+
+
+@pytest.mark.parametrize("join", HOT_JOINS.values(), ids=HOT_JOINS)
+def test_a_hot_join_key_is_split_over_tasks(spark, awkward_fleet, join):
+    same_everywhere = {"vessel_id": "v2", "lat": 52.0, "lon": 4.0, "start_time": july(1), "end_time": july(9)}
+    constants = {name: F.lit(value) for name, value in {**same_everywhere, "bad_time": False}.items()}
+    rows = materialise(spark.range(0, 20_000, numPartitions=8).withColumns(constants))
+    with configured(spark, AS_IF_LARGE):
+        tasks = join(rows, awkward_fleet).withColumn("task", F.spark_partition_id()).toPandas()["task"]
+    assert len(tasks) == 20_000 and tasks.value_counts().max() <= 20_000 / 4

@@ -83,7 +83,7 @@ def test_ties_among_the_highest_scores_go_to_the_smaller_id(spark):
     assert values(top, "score_rank", "vessel_id") == [(1, "V001"), (2, "V003"), (3, "V000")]
 
 
-def test_the_inspection_sample_is_an_exact_repeatable_tenth_of_each_band(sample_fleet, many_slices):
+def test_the_inspection_sample_is_an_exact_repeatable_tenth_of_each_band(sample_fleet):
     sizes = Counter(band for (band,) in values(sample_fleet.scores, "risk_category") if band)
     sample = score_studies.inspection_sample(sample_fleet.scores)
     drawn = records(sample)

@@ -36,7 +36,7 @@ CASES = {
 
 
 @pytest.mark.parametrize("visits, expected", CASES.values(), ids=CASES)
-def test_voyages_between_visits(spark, many_slices, visits, expected):
+def test_voyages_between_visits(spark, visits, expected):
     voyages = derive_voyages(events_frame(spark, visits))
     assert voyages.dtypes == [(each.name, each.dataType.simpleString()) for each in schemas.VOYAGES]
     numbered = [(number, *voyage) for number, voyage in enumerate(expected, start=1)]
@@ -49,11 +49,12 @@ def test_a_voyage_runs_from_one_visits_end_to_the_next_ones_start(spark):
     assert values(derive_voyages(events_frame(spark, visits))) == [expected]
 
 
-def test_voyages_and_ids_do_not_depend_on_partitioning(spark, awkward_fleet, many_slices):
+def test_voyages_and_ids_do_not_depend_on_partitioning(spark, awkward_fleet):
     with configured(spark, {"spark.sql.shuffle.partitions": "1"}):
         in_one_piece = bag(derive_voyages(awkward_fleet.events))
-    with configured(spark, {"spark.sql.shuffle.partitions": "23"}):
-        assert bag(derive_voyages(awkward_fleet.events.repartition(5))) == in_one_piece
+    for slices in ("3", "8"):
+        with configured(spark, {"spark.sql.shuffle.partitions": slices}):
+            assert bag(derive_voyages(awkward_fleet.events.repartition(5))) == in_one_piece
 
 
 def test_ids_are_recovered_by_vessel_and_departure(spark):
