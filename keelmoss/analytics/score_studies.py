@@ -104,3 +104,23 @@ def inspection_sample(scores: DataFrame, one_in: int = 10, seed: int = 0) -> Dat
         .where(F.col("place") < F.col("first_place") + F.col("drawn"))
         .select("vessel_id", "risk_category", SCORE, (F.col("size") / F.col("drawn")).alias("sample_weight"))
     )
+
+
+def score_evidence(scores: DataFrame, voyages_with_water: DataFrame) -> DataFrame:
+    """How much of each score rests on observed water: the shares of the vessel's days at sea that were sampled.
+
+    Unknown water weighs 1, and a few samples stand for all of a vessel's days, so a low share means a soft
+    score. The shares are null for a vessel without days at sea.
+    """
+    days = F.col("days_at_sea")
+
+    def share_with(sample: str) -> Column:
+        return F.try_divide(F.sum(F.when(F.isnotnull(sample), days).otherwise(0)), F.sum(days))
+
+    evidence = voyages_with_water.groupBy("vessel_id").agg(
+        share_with("sst_celsius").alias("sst_day_share"),
+        share_with("chl_mg_m3").alias("chl_day_share"),
+        F.count_if(days.isNull()).alias("n_untimed_voyages"),
+    )
+    scored = scores.select("vessel_id", SCORE, "risk_category")
+    return scored.join(evidence, "vessel_id", "left").fillna(0, ["n_untimed_voyages"])

@@ -1,0 +1,126 @@
+"""Box totals over a coarse grid: each box is looked up in running sums that every task holds.
+
+The grid is packed into *series*, one per variable, point and *period*. A period is a month of daily
+readings, known by the instant of its first. Boxes stay in their partitions for the join, so it does not
+matter how they crowd on the map.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from keelmoss.functions.numeric import is_finite
+from keelmoss.functions.times import DAY_MICROS, utc_date
+from keelmoss.operators.boxes import EDGES, TILE_DEGREES, by_variable, each_between
+from keelmoss.schemas import SST
+from keelmoss.sources.scratch import materialise
+
+# A series takes about 350 bytes. Two global one-degree grids over six months make 778,000 of them,
+# whatever the size of the fleet.
+MAX_BROADCAST_SERIES = 1_000_000
+
+# Those grids have 32 series to a tile and period. A lookup visits every period, and every series of
+# about four tiles, so it stops paying in a grid much denser or longer than that.
+MAX_SERIES_PER_TILE = 512
+MAX_PERIODS = 240
+
+_BUCKET = ("_period", "_row", "_column")
+_POINT = ("_is_sst", "_lat", "_lon")
+_LONGEST_MONTH = 31
+
+
+def _tile_of(degrees: Column) -> Column:
+    return F.floor(degrees / TILE_DEGREES)
+
+
+def _bucket_number(periods: list[int]) -> Column:
+    """One number for a row's period and tile, since Spark probes a single numeric key fastest."""
+    period_number = F.array_position(F.lit(periods).cast("array<long>"), F.col("_period"))
+    return (period_number * 1_000 + F.col("_row")) * 1_000 + F.col("_column")
+
+
+def _within_month(day: Column) -> Column:
+    return F.least(F.greatest(day, F.lit(0)), F.lit(_LONGEST_MONTH)).cast("int")
+
+
+@dataclass(frozen=True)
+class PackedGrid:
+    """Series that were measured and found small enough to broadcast, and their periods.
+
+    ``_sums[d]`` is the sum of a series' first ``d`` days, and bit ``d`` of ``_seen`` tells whether day
+    ``d`` has a value, so any run of days is read in constant time.
+    """
+
+    series: DataFrame
+    periods: list[int]
+
+    def totals(self, boxes: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The ``keep`` columns and the totals of each box."""
+        in_bucket = _bucket_number(self.periods) == F.col("_bucket")
+        in_box = F.expr("_lat BETWEEN _south AND _north AND _lon BETWEEN _west AND _east")
+        count = F.expr("bit_count(shiftright(_seen, _first)) - bit_count(shiftright(_seen, _after))")
+        parts = by_variable(F.col("_is_sst"), count, F.expr("_sums[_after] - _sums[_first]"))
+        return (
+            self._probes(boxes)
+            .join(F.broadcast(self.series), in_bucket & in_box, "left")
+            .groupBy(*keep)
+            .agg(*(F.sum(part).alias(name) for name, part in parts.items()))
+        )
+
+    def _probes(self, boxes: DataFrame) -> DataFrame:
+        """Each box once per period and tile that it reaches into, with its days from ``_first`` to before ``_after``.
+
+        It also gets a row with no period, which matches nothing and so keeps an empty box in the result.
+        """
+        west, east, south, north, since, until = map(F.col, EDGES)
+        period = F.col("_period")
+        days = {
+            "_first": _within_month(F.ceil((since - period) / DAY_MICROS)),
+            "_after": _within_month(F.floor((until - period) / DAY_MICROS) + 1),
+        }
+        return (
+            boxes.withColumn("_period", F.explode(F.lit([*self.periods, None]).cast("array<long>")))
+            .withColumns(days)
+            .where(period.isNull() | ((since <= until) & (F.col("_first") < F.col("_after"))))
+            .withColumn("_row", each_between(F.when(period.isNotNull(), _tile_of(south)), _tile_of(north)))
+            .withColumn("_column", each_between(F.when(period.isNotNull(), _tile_of(west)), _tile_of(east)))
+        )
+
+
+def _daily_readings(cells: DataFrame) -> DataFrame:
+    """Each value with its series and its ``day``, counted from 0."""
+    day = F.dayofmonth(utc_date(F.col("obs_time"))) - 1
+    return cells.where(is_finite(F.col("cell_value"))).select(
+        (F.unix_micros("obs_time") - day * DAY_MICROS).alias("_period"),
+        _tile_of(F.col("latitude")).alias("_row"),
+        _tile_of(F.col("longitude")).alias("_column"),
+        (F.col("variable_name") == SST).alias("_is_sst"),
+        F.col("latitude").alias("_lat"),
+        F.col("longitude").alias("_lon"),
+        day.alias("day"),
+        "cell_value",
+    )
+
+
+def _pack(readings: DataFrame, periods: list[int]) -> PackedGrid:
+    running_sums = ", ".join(f"sum(if(day < {days}, cell_value, 0D))" for days in range(1, _LONGEST_MONTH + 1))
+    series = readings.groupBy(_bucket_number(periods).alias("_bucket"), *_POINT).agg(
+        F.expr(f"array(0D, {running_sums})").alias("_sums"), F.expr("bit_or(shiftleft(1L, day))").alias("_seen")
+    )
+    return PackedGrid(materialise(series.sortWithinPartitions("_bucket")), periods)
+
+
+def pack_if_small(cells: DataFrame, max_series: int = MAX_BROADCAST_SERIES) -> PackedGrid | None:
+    """Measure a grid, and pack it unless it is too large, too dense or too long for lookups."""
+    readings = _daily_readings(cells)
+    per_bucket = readings.select(*_BUCKET, *_POINT).distinct().groupBy(*_BUCKET).count()
+    per_period = per_bucket.groupBy("_period").agg(F.sum("count").alias("total"), F.max("count").alias("densest"))
+    measured = per_period.take(MAX_PERIODS + 1)
+    is_small = (
+        len(measured) <= MAX_PERIODS
+        and sum(row["total"] for row in measured) <= max_series
+        and all(row["densest"] <= MAX_SERIES_PER_TILE for row in measured)
+    )
+    return _pack(readings, sorted(row["_period"] for row in measured)) if is_small else None

@@ -1,0 +1,120 @@
+"""Box totals over a grid of any size: each distinct box is summed once, one axis at a time.
+
+Boxes that enclose the same grid lines have the same totals, so each is shrunk onto the lines inside it
+and only the distinct results are summed. The grid bounds their number, however large the fleet. Cells
+are then summed along longitude into strips, strips along latitude into areas, and areas along time, so
+that overlapping boxes share their partial sums. The boxes themselves only meet an equi-join that finds
+at most one row each.
+"""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from keelmoss.functions.numeric import is_finite
+from keelmoss.functions.times import DAY_MICROS
+from keelmoss.operators.boxes import EDGES, TILE_DEGREES, TOTALS, by_variable, each_between
+from keelmoss.schemas import SST
+from keelmoss.sources.scratch import materialise
+
+# Grid lines travel with the plan. A global grid of 0.04 degrees with ten years of days has 17,000.
+# Beyond this many, boxes are summed as they come: just as exact, with less work shared.
+MAX_GRID_LINES = 100_000
+
+
+@dataclass(frozen=True)
+class _Axis:
+    """A cell coordinate, the box edges that limit it, and the width of the tiles that its join is keyed on."""
+
+    coordinate: str
+    low: str
+    high: str
+    tile_width: float
+
+    @property
+    def tile(self) -> str:
+        return f"{self.coordinate}_tile"
+
+    def tile_of(self, column: str) -> Column:
+        return F.floor(F.col(column) / self.tile_width)
+
+
+_AXES = (
+    _Axis("longitude", "_west", "_east", TILE_DEGREES),
+    _Axis("latitude", "_south", "_north", TILE_DEGREES),
+    _Axis("obs_micros", "_since", "_until", 8.0 * DAY_MICROS),
+)
+
+
+def _grid_lines(readings: DataFrame) -> dict[_Axis, list[float]]:
+    """The sorted distinct coordinates along each axis; nothing if there are too many to ship."""
+    coordinates = readings.select(F.posexplode(F.array(*(axis.coordinate for axis in _AXES))))
+    lines = coordinates.distinct().take(MAX_GRID_LINES + 1)
+    if not 0 < len(lines) <= MAX_GRID_LINES:
+        return {}
+    return {axis: sorted(line for at, line in lines if at == place) for place, axis in enumerate(_AXES)}
+
+
+def _constant_array(values: list[float]) -> Column:
+    """An array literal made in one call to the JVM, where ``lit`` would need one per element."""
+    return F.split(F.lit(",".join(map(repr, values))), ",").cast("array<double>")
+
+
+def _shrink_to_grid(boxes: DataFrame, grid_lines: dict[_Axis, list[float]]) -> DataFrame:
+    """Move every edge inward to the nearest grid line. A box that holds none comes out inverted."""
+    if not grid_lines:
+        return boxes
+    splits, targets = {}, {}
+    for axis, lines in grid_lines.items():
+        # A bucket includes its lower split, so a low edge is past a line from the next double on.
+        splits[axis.low] = [-math.inf, *(math.nextafter(line, math.inf) for line in lines), math.inf]
+        splits[axis.high] = [-math.inf, *lines, math.inf]
+        targets[axis.low], targets[axis.high] = [*lines, math.inf], [-math.inf, *lines]
+    buckets = {edge: f"{edge}_bucket" for edge in splits}
+    search = Bucketizer(
+        splitsArray=list(splits.values()),
+        inputCols=list(splits),
+        outputCols=list(buckets.values()),
+        handleInvalid="keep",
+    )
+    moved = {edge: F.get(_constant_array(targets[edge]), F.col(buckets[edge]).cast("int")) for edge in splits}
+    return search.transform(boxes).withColumns(moved).drop(*buckets.values())
+
+
+def _sum_along(totals: DataFrame, wanted: DataFrame, place: int) -> DataFrame:
+    """Replace one coordinate of ``totals`` by the ranges that the wanted boxes span on that axis."""
+    axis, *remaining = open_axes = _AXES[place:]
+    summed_edges = EDGES[: 2 * place]
+    key = [*summed_edges, *(each.tile for each in open_axes)]
+    ranges = wanted
+    for each in open_axes:
+        ranges = ranges.withColumn(each.tile, each_between(each.tile_of(each.low), each.tile_of(each.high)))
+    ranges = ranges.select(*key, axis.low, axis.high)
+    return (
+        totals.withColumns({each.tile: each.tile_of(each.coordinate) for each in open_axes})
+        .join(ranges.distinct() if remaining else ranges, key)
+        .where(F.col(axis.coordinate).between(F.col(axis.low), F.col(axis.high)))
+        .groupBy(*summed_edges, axis.low, axis.high, *(each.coordinate for each in remaining))
+        .agg(*(F.sum(name).alias(name) for name in TOTALS))
+    )
+
+
+def totals_by_axis(boxes: DataFrame, cells: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns and the totals of each box."""
+    parts = by_variable(F.col("variable_name") == SST, F.lit(1), F.col("cell_value"))
+    totals = cells.where(is_finite(F.col("cell_value"))).select(
+        "longitude",
+        "latitude",
+        F.unix_micros("obs_time").cast("double").alias("obs_micros"),
+        *(part.alias(name) for name, part in parts.items()),
+    )
+    shrunk = _shrink_to_grid(boxes, _grid_lines(totals))
+    holds_lines = " AND ".join(f"{axis.low} <= {axis.high}" for axis in _AXES)
+    wanted = materialise(shrunk.select(*EDGES).distinct()).where(holds_lines)
+    for place in range(len(_AXES)):
+        totals = _sum_along(totals, wanted, place)
+    return shrunk.join(totals, list(EDGES), "left").select(*keep, *TOTALS).fillna(0, TOTALS)

@@ -1,225 +1,28 @@
-"""Two exact ways to sum the ocean grids over boxes of longitude, latitude and time.
+"""Boxes of longitude, latitude and time, and the totals of the ocean grids within them.
 
-Both take rows that carry the columns of ``EDGES``, inclusive bounds with times in microseconds, and
-return the columns named in ``keep`` plus those of ``TOTALS``. Neither joins a box to single cells,
-which would multiply the largest table by hundreds and pile the busy seas onto a few tasks.
-``operators.ocean`` chooses between them.
+``box_lookup`` and ``box_sums`` are two exact ways to get from one to the other, and ``ocean`` chooses
+between them. Neither joins a box to single cells, which would multiply the largest table by hundreds
+and pile the busy seas onto a few tasks.
 """
 
-import math
-from collections.abc import Sequence
-from dataclasses import dataclass
-
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from keelmoss.functions.numeric import is_finite
-from keelmoss.functions.times import DAY_MICROS, month_number, utc_date
-from keelmoss.schemas import SST
-from keelmoss.sources.scratch import materialise
-
+# The inclusive bounds of a box, in degrees and in microseconds.
 EDGES = ("_west", "_east", "_south", "_north", "_since", "_until")
+
 TOTALS = ("n_sst_values", "sst_sum", "n_chl_values", "chl_sum")
 
 # Range joins become equi-joins on squares of this many degrees.
 TILE_DEGREES = 4.0
 
-# Grid lines travel with the plan. A global grid of 0.04 degrees with ten years of days has 17,000.
-# Beyond this many, boxes are summed as they come: just as exact, with less work shared.
-MAX_GRID_LINES = 100_000
 
-_SERIES = ("_tile", "_is_sst", "_lat", "_lon", "_origin")
-_LONGEST_MONTH = 31
-
-
-def _by_variable(is_sst: Column, count: Column, total: Column) -> dict[str, Column]:
+def by_variable(is_sst: Column, count: Column, total: Column) -> dict[str, Column]:
     """Spread one variable's count and sum over the four columns of ``TOTALS``."""
     parts = (F.when(is_sst, count), F.when(is_sst, total), F.when(~is_sst, count), F.when(~is_sst, total))
     return {name: part.otherwise(0) for name, part in zip(TOTALS, parts)}
 
 
-def _each_between(low: Column, high: Column) -> Column:
+def each_between(low: Column, high: Column) -> Column:
     """One row per whole number from ``low`` to ``high``, or one null row if there is none."""
     return F.explode_outer(F.when(low <= high, F.sequence(low, high)))
-
-
-# Coarse grids: look the box up in running sums that every task holds.
-
-
-def _tile_number(month: Column, row: Column, column: Column) -> Column:
-    """One number for a month and a tile, since Spark probes a single numeric key fastest."""
-    return (month * 1_000 + row) * 1_000 + column
-
-
-def _tile_of(degrees: Column) -> Column:
-    return F.floor(degrees / TILE_DEGREES)
-
-
-def _daily_readings(cells: DataFrame) -> DataFrame:
-    """Each value with its series, which is one variable at one point in one month, and its ``day`` from 0."""
-    day = F.dayofmonth(utc_date(F.col("obs_time"))) - 1
-    tile = _tile_number(month_number(F.col("obs_time")), _tile_of(F.col("latitude")), _tile_of(F.col("longitude")))
-    return cells.where(is_finite(F.col("cell_value"))).select(
-        tile.alias("_tile"),
-        (F.col("variable_name") == SST).alias("_is_sst"),
-        F.col("latitude").alias("_lat"),
-        F.col("longitude").alias("_lon"),
-        (F.unix_micros("obs_time") - day * DAY_MICROS).alias("_origin"),
-        day.alias("day"),
-        "cell_value",
-    )
-
-
-def series_per_tile(cells: DataFrame) -> list[int]:
-    """How many series each month and tile holds. The globe has about 4,000 tiles."""
-    counts = _daily_readings(cells).select(*_SERIES).distinct().groupBy("_tile").count()
-    return [count for _, count in counts.collect()]
-
-
-def pack_series(cells: DataFrame) -> DataFrame:
-    """One row per series, from which any run of days is read in constant time.
-
-    ``_sums[d]`` is the sum of the first ``d`` days, bit ``d`` of ``_seen`` tells whether day ``d`` has
-    a value, and ``_origin`` is the instant of day 0. A tile's series are put side by side in memory.
-    """
-    running_sums = ", ".join(f"sum(if(day < {days}, cell_value, 0D))" for days in range(1, _LONGEST_MONTH + 1))
-    packed = [F.expr(f"array(0D, {running_sums}) AS _sums"), F.expr("bit_or(shiftleft(1L, day)) AS _seen")]
-    return _daily_readings(cells).groupBy(*_SERIES).agg(*packed).sortWithinPartitions("_tile")
-
-
-def _within_month(day: Column) -> Column:
-    return F.least(F.greatest(day, F.lit(0)), F.lit(_LONGEST_MONTH)).cast("int")
-
-
-def totals_by_lookup(boxes: DataFrame, series: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Sum boxes from broadcast series. The caller has checked their size.
-
-    Boxes stay in their partitions for the join, so it does not matter how they crowd on the map.
-    """
-    west, east, south, north, since, until = map(F.col, EDGES)
-    months = {f"{edge}_month": month_number(F.timestamp_micros(edge)) for edge in ("_since", "_until")}
-    tiled = (
-        boxes.withColumns(months)
-        .withColumn("_month", _each_between(*map(F.col, months)))
-        .withColumn("_row", _each_between(_tile_of(south), _tile_of(north)))
-        .withColumn("_column", _each_between(_tile_of(west), _tile_of(east)))
-    )
-    in_tile = F.col("_tile") == _tile_number(F.col("_month"), F.col("_row"), F.col("_column"))
-    in_box = F.col("_lat").between(south, north) & F.col("_lon").between(west, east)
-    days = {
-        "_first": _within_month(F.ceil((since - F.col("_origin")) / DAY_MICROS)),
-        "_after": _within_month(F.floor((F.greatest(until, since - 1) - F.col("_origin")) / DAY_MICROS) + 1),
-    }
-    count = F.expr("bit_count(shiftright(_seen, _first)) - bit_count(shiftright(_seen, _after))")
-    parts = _by_variable(F.col("_is_sst"), count, F.expr("_sums[_after] - _sums[_first]"))
-    return (
-        tiled.join(F.broadcast(series), in_tile & in_box, "left")
-        .withColumns(days)
-        .groupBy(*keep)
-        .agg(*(F.sum(part).alias(name) for name, part in parts.items()))
-    )
-
-
-# Fine grids: sum each distinct box once, one axis at a time.
-
-
-@dataclass(frozen=True)
-class _Axis:
-    """A cell coordinate, the box edges that limit it, and the width of the tiles that its join is keyed on."""
-
-    coordinate: str
-    low: str
-    high: str
-    tile_width: float
-
-    @property
-    def tile(self) -> str:
-        return f"{self.coordinate}_tile"
-
-    def tile_of(self, column: str) -> Column:
-        return F.floor(F.col(column) / self.tile_width)
-
-
-_AXES = (
-    _Axis("longitude", "_west", "_east", TILE_DEGREES),
-    _Axis("latitude", "_south", "_north", TILE_DEGREES),
-    _Axis("obs_micros", "_since", "_until", 8.0 * DAY_MICROS),
-)
-
-
-def _grid_lines(readings: DataFrame) -> dict[_Axis, list[float]]:
-    """The sorted distinct coordinates along each axis; nothing if there are too many to ship."""
-    coordinates = readings.select(F.posexplode(F.array(*(axis.coordinate for axis in _AXES))))
-    lines = coordinates.distinct().take(MAX_GRID_LINES + 1)
-    if not 0 < len(lines) <= MAX_GRID_LINES:
-        return {}
-    return {axis: sorted(line for at, line in lines if at == place) for place, axis in enumerate(_AXES)}
-
-
-def _constant_array(values: list[float]) -> Column:
-    """An array literal made in one call to the JVM, where ``lit`` would need one per element."""
-    return F.split(F.lit(",".join(map(repr, values))), ",").cast("array<double>")
-
-
-def _shrink_to_grid(boxes: DataFrame, grid_lines: dict[_Axis, list[float]]) -> DataFrame:
-    """Move every edge inward to the nearest grid line. A box that holds none comes out inverted."""
-    if not grid_lines:
-        return boxes
-    splits, targets = {}, {}
-    for axis, lines in grid_lines.items():
-        # A bucket includes its lower split, so a low edge is past a line from the next double on.
-        splits[axis.low] = [-math.inf, *(math.nextafter(line, math.inf) for line in lines), math.inf]
-        splits[axis.high] = [-math.inf, *lines, math.inf]
-        targets[axis.low], targets[axis.high] = [*lines, math.inf], [-math.inf, *lines]
-    buckets = {edge: f"{edge}_bucket" for edge in splits}
-    search = Bucketizer(
-        splitsArray=list(splits.values()),
-        inputCols=list(splits),
-        outputCols=list(buckets.values()),
-        handleInvalid="keep",
-    )
-    moved = {edge: F.get(_constant_array(targets[edge]), F.col(buckets[edge]).cast("int")) for edge in splits}
-    return search.transform(boxes).withColumns(moved).drop(*buckets.values())
-
-
-def _sum_along(totals: DataFrame, wanted: DataFrame, place: int) -> DataFrame:
-    """Replace one coordinate of ``totals`` by the ranges that the wanted boxes span on that axis."""
-    axis, *remaining = open_axes = _AXES[place:]
-    summed_edges = EDGES[: 2 * place]
-    key = [*summed_edges, *(each.tile for each in open_axes)]
-    ranges = wanted
-    for each in open_axes:
-        ranges = ranges.withColumn(each.tile, _each_between(each.tile_of(each.low), each.tile_of(each.high)))
-    ranges = ranges.select(*key, axis.low, axis.high)
-    return (
-        totals.withColumns({each.tile: each.tile_of(each.coordinate) for each in open_axes})
-        .join(ranges.distinct() if remaining else ranges, key)
-        .where(F.col(axis.coordinate).between(F.col(axis.low), F.col(axis.high)))
-        .groupBy(*summed_edges, axis.low, axis.high, *(each.coordinate for each in remaining))
-        .agg(*(F.sum(name).alias(name) for name in TOTALS))
-    )
-
-
-def totals_by_axis(boxes: DataFrame, cells: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Sum boxes over a grid of any size.
-
-    Boxes that enclose the same grid lines have the same sums, so each is shrunk onto the lines inside
-    it and only the distinct results are summed. The grid bounds their number, however large the fleet.
-    Cells are then summed along longitude into strips, strips along latitude into areas and areas
-    along time, so that overlapping boxes share their partial sums. The boxes themselves only meet an
-    equi-join that finds at most one row each.
-    """
-    parts = _by_variable(F.col("variable_name") == SST, F.lit(1), F.col("cell_value"))
-    totals = cells.where(is_finite(F.col("cell_value"))).select(
-        "longitude",
-        "latitude",
-        F.unix_micros("obs_time").cast("double").alias("obs_micros"),
-        *(part.alias(name) for name, part in parts.items()),
-    )
-    shrunk = _shrink_to_grid(boxes, _grid_lines(totals))
-    holds_lines = " AND ".join(f"{axis.low} <= {axis.high}" for axis in _AXES)
-    wanted = materialise(shrunk.select(*EDGES).distinct()).where(holds_lines)
-    for place in range(len(_AXES)):
-        totals = _sum_along(totals, wanted, place)
-    return shrunk.join(totals, list(EDGES), "left").select(*keep, *TOTALS).fillna(0, TOTALS)

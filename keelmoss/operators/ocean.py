@@ -9,18 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelmoss.functions.exposure import kelvin_to_celsius
-from keelmoss.operators import boxes
-from keelmoss.sources.scratch import materialise
+from keelmoss.operators.box_lookup import MAX_BROADCAST_SERIES, PackedGrid, pack_if_small
+from keelmoss.operators.box_sums import totals_by_axis
+from keelmoss.operators.boxes import EDGES
 
 logger = logging.getLogger(__name__)
 
-# A series is one variable at one point for one month, about 350 bytes. Two global one-degree grids
-# over six months make 778,000 of them, 32 to a tile, whatever the size of the fleet.
-MAX_BROADCAST_SERIES = 1_000_000
-
-# A lookup visits every series of up to four tiles. In denser grids, sharing sums between boxes is cheaper.
-MAX_SERIES_PER_TILE = 2_048
-
 
 @dataclass(frozen=True)
 class OceanGrid:
@@ -34,15 +28,12 @@ class OceanGrid:
     max_broadcast_series: int = MAX_BROADCAST_SERIES
 
     @cached_property
-    def _series_to_broadcast(self) -> DataFrame | None:
-        counts = boxes.series_per_tile(self.cells)
-        if sum(counts) > self.max_broadcast_series or max(counts, default=0) > MAX_SERIES_PER_TILE:
-            return None
-        return materialise(boxes.pack_series(self.cells))
+    def _packed(self) -> PackedGrid | None:
+        return pack_if_small(self.cells, self.max_broadcast_series)
 
     def prepared(self) -> "OceanGrid":
         """This grid, measured now and not on first use, for callers that have other work to do meanwhile."""
-        logger.debug("the ocean grid is %s", "shuffled" if self._series_to_broadcast is None else "broadcast")
+        logger.debug("the ocean grid is %s", "shuffled" if self._packed is None else "broadcast")
         return self
 
     def totals(
@@ -56,10 +47,10 @@ class OceanGrid:
         """
         reach = self.box_degrees
         bounds = (lon - reach, lon + reach, lat - reach, lat + reach, F.unix_micros(since), F.unix_micros(until))
-        bounded = rows.select(*keep, *(bound.alias(edge) for edge, bound in zip(boxes.EDGES, bounds)))
-        if self._series_to_broadcast is None:
-            return boxes.totals_by_axis(bounded, self.cells, keep)
-        return boxes.totals_by_lookup(bounded, self._series_to_broadcast, keep)
+        bounded = rows.select(*keep, *(bound.alias(edge) for edge, bound in zip(EDGES, bounds)))
+        if self._packed is None:
+            return totals_by_axis(bounded, self.cells, keep)
+        return self._packed.totals(bounded, keep)
 
 
 def mean_sst_celsius() -> Column:

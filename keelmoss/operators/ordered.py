@@ -12,13 +12,13 @@ Spark picks the borders from a sample, so sliced rows are always materialised be
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelmoss.session import partitions_for
 from keelmoss.sources.scratch import materialise_columnar
 
-SLICE = "_slice"
+SLICE, SERIAL = "_slice", "_serial"
 
 
 def _cut(rows: DataFrame, order: Sequence[Column | str], slices: int) -> DataFrame:
@@ -32,18 +32,42 @@ def _one_task_per_slice(sliced: DataFrame, slices: int) -> DataFrame:
     return sliced.repartitionById(slices, SLICE)
 
 
-def _sum_before(value: Column, window: WindowSpec) -> Column:
-    return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - value
+def _with_serial(sliced: DataFrame) -> DataFrame:
+    """Give the rows of each slice consecutive numbers, from an arbitrary start."""
+    return sliced.withColumn(SERIAL, F.monotonically_increasing_id())
 
 
 def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Add the column ``name``, which counts the rows from 1 in the given order, without holes."""
     ordered = _cut(rows, order, partitions_for(rows)).sortWithinPartitions(*order)
-    sliced = materialise_columnar(ordered.withColumn(name, F.monotonically_increasing_id()))
-    one_row_per_slice = sliced.groupBy(SLICE).agg(F.count("*").alias("size"), F.min(name).alias("lowest"))
-    first_number = _sum_before(F.col("size"), Window.orderBy(SLICE)) + 1
-    shifts = one_row_per_slice.select(SLICE, (first_number - F.col("lowest")).alias("_shift"))
-    return sliced.join(F.broadcast(shifts), SLICE).withColumn(name, F.col(name) + F.col("_shift")).drop(SLICE, "_shift")
+    sliced = materialise_columnar(_with_serial(ordered))
+    one_row_per_slice = sliced.groupBy(SLICE).agg(F.count("*").alias("size"), F.max(SERIAL).alias("last_serial"))
+    last_number = F.sum("size").over(Window.orderBy(SLICE))
+    shifts = one_row_per_slice.select(SLICE, (last_number - F.col("last_serial")).alias("_shift"))
+    return sliced.join(F.broadcast(shifts), SLICE).select(*rows.columns, (F.col(SERIAL) + F.col("_shift")).alias(name))
+
+
+def _across_borders(paired: DataFrame, nexts: Mapping[str, str], keep: Column) -> DataFrame:
+    """Per slice: the row ``_beyond`` its last one, and the ``_shift`` that turns its serials into pair numbers.
+
+    Only the first and the last row of each slice take part. All rows between them are kept pairs.
+    """
+    opens, closes = F.col("_opens"), F.col("_closes")
+    in_order = Window.orderBy(SLICE, SERIAL)
+    rows_between = F.when(opens, 0).otherwise(F.col(SERIAL) - F.lag(SERIAL).over(in_order) - 1)
+    kept = F.when(keep, 1).otherwise(0)
+    number_if_kept = F.sum(F.col("_between") + kept).over(in_order) - kept + 1
+    successors = {
+        next_name: F.when(closes, F.lead(f"_head.{name}").over(in_order)).otherwise(F.col(next_name))
+        for name, next_name in nexts.items()
+    }
+    return (
+        paired.where(opens | closes)
+        .withColumns({**successors, "_between": rows_between})
+        .withColumn("_shift", number_if_kept - F.col(SERIAL))
+        .where(closes)
+        .select(SLICE, "_shift", F.struct(*nexts.values()).alias("_beyond"))
+    )
 
 
 def consecutive_pairs(
@@ -56,40 +80,26 @@ def consecutive_pairs(
     ``pair_number`` counts from 1 without holes.
     """
     nexts = {name: f"next_{name}" for name in following}
-    kept = F.when(keep, 1).otherwise(0)
     opens, closes = F.col("_opens"), F.col("_closes")
-
-    in_slice = Window.partitionBy(SLICE).orderBy(*order)
     slices = partitions_for(rows)
-    paired = _one_task_per_slice(_cut(rows, order, slices), slices).withColumns(
-        {
-            **{nexts[name]: F.lead(name).over(in_slice) for name in following},
-            "_opens": F.lag(SLICE).over(in_slice).isNull(),
-            "_closes": F.lead(SLICE).over(in_slice).isNull(),
-        }
-    )
-    sliced = materialise_columnar(
-        paired.withColumn("_kept_before", _sum_before(kept, in_slice))
+    in_slice = Window.partitionBy(SLICE).orderBy(*order)
+    neighbours = {
+        **{next_name: F.lead(name).over(in_slice) for name, next_name in nexts.items()},
+        "_opens": F.lag(SLICE).over(in_slice).isNull(),
+        "_closes": F.lead(SLICE).over(in_slice).isNull(),
+    }
+    within_slices = (
+        _one_task_per_slice(_cut(rows, order, slices), slices)
+        .withColumns(neighbours)
         .where(keep | opens | closes)
-        .withColumn("_head", F.when(opens, F.struct(*following)))
-        .select(SLICE, opens, closes, "_head", "_kept_before", *own, *nexts.values())
+        .select(SLICE, opens, closes, F.when(opens, F.struct(*following)).alias("_head"), *own, *nexts.values())
     )
+    paired = materialise_columnar(_with_serial(within_slices))
 
-    # Two rows per slice: the row that closes one is followed by the row that opens the next.
-    across = Window.orderBy(SLICE, closes)
-    kept_in_slice = F.when(closes, F.col("_kept_before") + kept).otherwise(0)
-    borders = (
-        sliced.where(opens | closes)
-        .withColumns({nexts[name]: F.lead(f"_head.{name}").over(across) for name in following})
-        .withColumn("_offset", _sum_before(kept_in_slice, across))
-        .where(closes)
-        .select(SLICE, "_offset", F.struct(*nexts.values()).alias("_beyond"))
-    )
     completed = [F.when(closes, F.col("_beyond")[name]).otherwise(F.col(name)).alias(name) for name in nexts.values()]
-    number = F.col("_offset") + F.col("_kept_before") + 1
     return (
-        sliced.join(F.broadcast(borders), SLICE)
-        .select(number.alias("pair_number"), *own, *completed)
+        paired.join(F.broadcast(_across_borders(paired, nexts, keep)), SLICE)
+        .select((F.col(SERIAL) + F.col("_shift")).alias("pair_number"), *own, *completed)
         .where(keep)
     )
 
@@ -135,8 +145,8 @@ def sweep(rows: DataFrame, key: str, order: Sequence[Column | str], *passes: Map
     order leaves tied are taken in the same sequence by all passes.
     """
     slices = partitions_for(rows)
-    sliced = materialise_columnar(_cut(rows, [key, *order], slices).withColumn("_tie", F.monotonically_increasing_id()))
-    in_slice = Window.partitionBy(key, SLICE).orderBy(*order, "_tie")
+    sliced = materialise_columnar(_with_serial(_cut(rows, [key, *order], slices)))
+    in_slice = Window.partitionBy(key, SLICE).orderBy(*order, SERIAL)
 
     def within_slice(figure: Running) -> Column:
         last_row = Window.currentRow if figure.include_current else -1
@@ -151,4 +161,4 @@ def sweep(rows: DataFrame, key: str, order: Sequence[Column | str], *passes: Map
             .withColumns(completed)
             .drop("_carried")
         )
-    return swept.drop(SLICE, "_tie")
+    return swept.drop(SLICE, SERIAL)

@@ -108,10 +108,14 @@ class Fleet:
         """Every voyage's id, vessel, length and the named columns, beside its sample if it has one."""
         return sampling.with_water(*self._voyages_and_ocean(), self.settings, also)
 
+    def signals_from(self, *voyage_facts: DataFrame) -> DataFrame:
+        """The inputs of each usable vessel's score, given the lengths and the water of the voyages."""
+        return materialise(scoring.vessel_signals(usable_ids(self.vessels), self.events, *voyage_facts))
+
     @cached_property
     def signals(self) -> DataFrame:
         """The inputs of each usable vessel's score."""
-        return materialise(scoring.vessel_signals(usable_ids(self.vessels), self.events, self.voyages_with_water()))
+        return self.signals_from(self.voyages_with_water())
 
     @cached_property
     def scores(self) -> DataFrame:

@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keelmoss.analytics import activity, outliers, score_studies
+from keelmoss.analytics import activity, outliers, score_studies, tracks
 from keelmoss.operators import grids
 from keelmoss.operators.events import latest_deliveries
 from keelmoss.operators.ocean import OceanGrid
-from keelmoss.operators.scoring import score_fleet, vessel_signals
-from keelmoss.operators.vessels import usable_ids
+from keelmoss.operators.scoring import score_fleet
 from keelmoss.plans.fleet import Fleet
 from keelmoss.sources.scratch import materialise, materialise_columnar
 
@@ -27,8 +26,21 @@ def voyage_weighted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores in which a long warm crossing outweighs many short cold hops, beside the ordinary ones."""
     fleet = Fleet.at(spark, data_dir)
     watered = materialise(fleet.voyages_with_water())
-    signals = materialise(vessel_signals(usable_ids(fleet.vessels), fleet.events, watered))
-    return score_studies.voyage_weighted_scores(score_fleet(signals), watered)
+    return score_studies.voyage_weighted_scores(score_fleet(fleet.signals_from(watered)), watered)
+
+
+def track_based_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How midpoint sampling distorts the scores: each beside the score from the water along the tracks."""
+    fleet = Fleet.at(spark, data_dir)
+    along_tracks = fleet.signals_from(fleet.voyages, tracks.track_samples(fleet.voyages, fleet.cells))
+    return score_studies.compare_scores(fleet.scores, score_fleet(along_tracks), "track")
+
+
+def score_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each score beside the shares of the vessel's days at sea for which the water is known."""
+    fleet = Fleet.at(spark, data_dir)
+    watered = materialise(fleet.voyages_with_water())
+    return score_studies.score_evidence(score_fleet(fleet.signals_from(watered)), watered)
 
 
 def deduplicated_scores(spark: SparkSession, data_dir: str) -> DataFrame:

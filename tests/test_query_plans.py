@@ -49,7 +49,7 @@ def test_the_search_cap_is_applied_before_the_shuffle(sample_fleet):
 
 def test_sampling_does_not_shuffle_voyages_by_place(sample_fleet):
     plan = plan_of(sample_fleet.samples)
-    assert not re.search(r"hashpartitioning\([^)]*_tile", plan) and "SortMergeJoin" not in plan
+    assert not re.search(r"hashpartitioning\([^)]*_row", plan) and "SortMergeJoin" not in plan
 
 
 def test_signals_take_one_shuffle_and_no_join(sample_fleet, warehouse):

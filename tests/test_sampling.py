@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from keelmoss import schemas
 from keelmoss.analytics.tracks import track_samples
-from keelmoss.operators import boxes, grids
+from keelmoss.operators import box_sums, grids
 from keelmoss.operators.ocean import OceanGrid
 from keelmoss.operators.sampling import environmental_table, with_water
 from keelmoss.schemas import CHL, SST
@@ -31,7 +31,7 @@ def ocean_of(request, monkeypatch):
     if request.param == "broadcast":
         return lambda cells, degrees=2.0: OceanGrid(cells, degrees)
     if request.param == "shuffled without grid lines":
-        monkeypatch.setattr(boxes, "MAX_GRID_LINES", 2)
+        monkeypatch.setattr(box_sums, "MAX_GRID_LINES", 2)
     return lambda cells, degrees=2.0: OceanGrid(cells, degrees, max_broadcast_series=0)
 
 
