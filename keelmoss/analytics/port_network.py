@@ -60,12 +60,42 @@ def main_lanes(voyages: DataFrame, min_share: float = 0.002) -> DataFrame:
     return heavy.select(*_cells_of("origin", "from_"), *_cells_of("destination", "to_"), "n_trips")
 
 
+def _pass_weights_on(shares: DataFrame, weights: DataFrame) -> DataFrame:
+    """Each area's next ``weight``, beside its ``last_weight``."""
+    at_origin = weights.select(F.col("area").alias("origin"), "weight")
+    return (
+        shares.join(F.broadcast(at_origin), "origin")
+        .groupBy(F.col("destination").alias("area"))
+        .agg(
+            F.expr("1 + sum(share * weight)").alias("weight"),
+            F.expr("max(weight) FILTER (WHERE origin = destination)").alias("last_weight"),
+        )
+    )
+
+
+def _settled_weights(shares: DataFrame, weights: DataFrame, max_change: float) -> DataFrame:
+    """Pass weights on until none moves by more than ``max_change``.
+
+    The shares are cached by destination, so no pass shuffles. Lost parts are rebuilt from their checkpoint.
+    """
+    by_destination = shares.repartition(max(1, shares.rdd.getNumPartitions()), "destination").cache()
+    try:
+        while True:
+            for _ in range(_PASSES_PER_CHECK):
+                weights = _pass_weights_on(by_destination, weights)
+            weights = materialise(weights)
+            if weights.where(F.abs(F.col("weight") - F.col("last_weight")) > max_change).isEmpty():
+                return weights
+    finally:
+        by_destination.unpersist()
+
+
 def hub_ranks(voyages: DataFrame, damping: float = DAMPING, tolerance: float = 0.001) -> DataFrame:
     """Each area's departures, arrivals and PageRank by trips, within the relative ``tolerance`` of its limit.
 
     Areas without departures spread their rank evenly, like the damping does, so the ranks are proportional
     to the solution of ``weight = 1 + damping * weight passed in`` and no pass needs a global sum. When no
-    weight moves by more than e in a pass, each is within the share e of its limit.
+    weight moves by more than e in a pass, each weight and their sum are within the share e of their limits.
     """
     routes = _routes(voyages)
     trips, none = F.col("n_trips"), F.lit(0).cast("long")
@@ -79,21 +109,8 @@ def hub_ranks(voyages: DataFrame, damping: float = DAMPING, tolerance: float = 0
     # A route from each area to itself passes nothing on, but keeps the area and its last weight in view.
     shares = materialise(shares.union(areas.select("area", "area", F.lit(0.0))))
 
-    weights = areas.select("area", F.lit(1 / (1 - damping)).alias("weight"))
-    settled = False
-    while not settled:
-        for _ in range(_PASSES_PER_CHECK):
-            weights = (
-                shares.join(F.broadcast(weights.select(F.col("area").alias("origin"), "weight")), "origin")
-                .groupBy(F.col("destination").alias("area"))
-                .agg(
-                    F.expr("1 + sum(share * weight)").alias("weight"),
-                    F.expr("max(weight) FILTER (WHERE origin = destination)").alias("last_weight"),
-                )
-            )
-        weights = materialise(weights)
-        settled = weights.where(F.abs(F.col("weight") - F.col("last_weight")) > tolerance / (2 + tolerance)).isEmpty()
-
+    even_start = areas.select("area", F.lit(1 / (1 - damping)).alias("weight"))
+    weights = _settled_weights(shares, even_start, max_change=tolerance / (2 + tolerance))
     hub_rank = (F.col("weight") / weights.agg(F.sum("weight")).scalar()).alias("hub_rank")
     return areas.join(F.broadcast(weights), "area").select(*_cells_of("area"), "n_departures", "n_arrivals", hub_rank)
 

@@ -84,7 +84,8 @@ def route_steps(
     """
     ends = (*_square("lat", "lon"), *_square("next_lat", "next_lon"))
     legs = _legs(voyages, events).withColumns(dict(zip(_CROSSING, ends)))
-    routed = legs.join(_with_paths(legs.select(*_CROSSING), land), list(_CROSSING))
+    # The planner cannot know how long the paths come out, so it must not decide to broadcast them.
+    routed = legs.join(_with_paths(legs.select(*_CROSSING), land).hint("merge"), list(_CROSSING))
 
     n_squares, square = F.size("squares"), F.col("square")
     micros_each = (F.unix_micros("next_at") - F.unix_micros("at")) / n_squares

@@ -4,7 +4,7 @@ A window partitioned by vessel sends each vessel to a single task, and a default
 thousands of harbour craft can own a third of a table. Here the rows are range-partitioned by their
 whole sort order instead, which cuts them into *slices* of equal size wherever the keys fall. Windows
 run inside a slice. What must cross a border travels in a table of one or two rows per slice, so its
-size is bounded by ``spark.sql.shuffle.partitions`` whatever the data, and it is safe to broadcast.
+size is bounded by the number of shuffle partitions whatever the data, and it is safe to broadcast.
 
 Spark picks the borders from a sample, so sliced rows are always materialised before they are read twice.
 """

@@ -17,8 +17,9 @@ from keelmoss.operators.vessels import usable_ids
 from keelmoss.operators.voyages import derive_voyages
 from keelmoss.plans.fleet import Fleet
 from keelmoss.plans.stages import kept_entries
+from keelmoss.session import concurrently
 from keelmoss.settings import DEFAULTS, Settings
-from keelmoss.sources.scratch import materialise
+from keelmoss.sources.scratch import materialise, scratch_scope
 from keelmoss.sources.tables import Table
 from keelmoss.sources.warehouse import Warehouse, stamped, with_departure_month
 
@@ -68,6 +69,7 @@ def merge_events(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
     return _upsert(warehouse.table("events"), last_entries(entries), "event_id")
 
 
+@scratch_scope()
 def rescore_vessels(
     warehouse: Warehouse, vessels: DataFrame, events: DataFrame, ocean: OceanGrid, settings: Settings = DEFAULTS
 ) -> None:
@@ -80,7 +82,8 @@ def rescore_vessels(
     vessels = materialise(vessels.select("vessel_id", "usable"))
     vessel_ids = usable_ids(vessels)
     history = events.join(vessel_ids, "vessel_id", "left_semi")
-    fresh = vessel_signals(vessel_ids, history, with_water(derive_voyages(history), ocean, settings))
+    voyages, _ = concurrently(warehouse.spark, lambda: derive_voyages(history), ocean.prepared)
+    fresh = vessel_signals(vessel_ids, history, with_water(voyages, ocean, settings))
     unchanged = warehouse.read("vessel_scores").join(vessels, "vessel_id", "left_anti")
     signals = materialise(unchanged.select(*schemas.SIGNALS.names).unionByName(fresh))
     warehouse.reload("vessel_scores", score_fleet(signals, settings))
@@ -111,6 +114,7 @@ def rescore_changed_vessels(
     )
 
 
+@scratch_scope()
 def merge_download(warehouse: Warehouse, download: Fleet, cells: DataFrame) -> None:
     """Take a fresh download into a warehouse: merge its vessels and events by id, and update the scores.
 

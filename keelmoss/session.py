@@ -44,12 +44,13 @@ def build_session(master: str | None = None, overrides: dict[str, str] | None =
 def partitions_for(rows: DataFrame) -> int:
     """How many tasks should share the rows: as many as their size calls for, and at least one per core.
 
-    ``spark.sql.shuffle.partitions`` is the upper limit.
+    The number of partitions that the session's shuffles start with is the upper limit.
     """
     spark = rows.sparkSession
     estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     wanted = max(spark.sparkContext.defaultParallelism, estimated_bytes // _STORED_BYTES_PER_TASK)
-    return min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    adaptive_limit = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return min(wanted, int(adaptive_limit or spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

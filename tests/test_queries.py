@@ -1,18 +1,37 @@
 """Every ready-made query against the plain SQL beside it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from keelmoss.queries import catalogue
 from keelmoss.queries.sql import stated_results, statement
+from keelmoss.sources.scratch import materialise
 from tests.comparison import assert_matches_sql
 
 QUERIES = catalogue()
 WITH_SQL = [name for name in QUERIES if name in stated_results()]
 
 
+@pytest.fixture(scope="module")
+def on_awkward_data(request, spark, awkward_dir):
+    """The future result of each selected query. On so little data they mostly plan, so several run at once."""
+    selected = [
+        test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(lambda query: materialise(query(spark, awkward_dir)), QUERIES[name]) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_sql_on_awkward_data(spark, awkward_dir, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), statement(name), awkward_dir)
+def test_matches_sql_on_awkward_data(on_awkward_data, awkward_dir, name):
+    assert_matches_sql(on_awkward_data[name].result(), statement(name), awkward_dir)
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITH_SQL])
+def test_queries_without_sql_cope_with_awkward_data(on_awkward_data, name):
+    assert not on_awkward_data[name].result().toPandas().duplicated().any()
 
 
 @pytest.mark.parametrize("name", ["build_vessels", "build_events", "build_environmental", "build_scores"])
@@ -20,11 +39,5 @@ def test_stages_match_sql_on_sample_data(spark, sample_dir, name):
     assert_matches_sql(QUERIES[name](spark, sample_dir), statement(name), sample_dir)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITH_SQL])
-def test_queries_without_sql_cope_with_awkward_data(spark, awkward_dir, name):
-    result = QUERIES[name](spark, awkward_dir).toPandas()
-    assert not result.duplicated().any()
-
-
 def test_every_query_says_what_it_returns():
     assert all(query.__doc__ for query in QUERIES.values())
