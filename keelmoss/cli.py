@@ -20,6 +20,7 @@ from keelmoss.session import build_session
 from keelmoss.settings import DEFAULTS, Settings
 from keelmoss.sources.database import Database
 from keelmoss.sources.inputs import Inputs
+from keelmoss.sources.tables import Table
 from keelmoss.sources.warehouse import STAGE_TABLES, Warehouse
 from keelmoss.streaming import events, idling, ocean, voyages
 
@@ -99,12 +100,23 @@ def _publish(call: _Call) -> None:
     database.publish({name: call.warehouse.read(name) for name in call.args.tables})
 
 
+def _print_unused(table: Table) -> None:
+    for path in table.unused_paths():
+        print("unused:", path)
+
+
 def _status(call: _Call) -> None:
     """Show the rows of the five tables, and the paths that they no longer use."""
     runs.table_status(call.warehouse).show()
     for name in STAGE_TABLES:
-        for path in call.warehouse.table(name).unused_paths():
-            print("unused:", path)
+        _print_unused(call.warehouse.table(name))
+
+
+def _compact(call: _Call) -> None:
+    """Rewrite the many small files that a stream leaves in a table. Stop the stream first."""
+    table = call.warehouse.table(call.args.table)
+    table.compact()
+    _print_unused(table)
 
 
 _STREAMS: dict[str, Callable[[_Call, str | None], StreamingQuery]] = {
@@ -172,8 +184,10 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="keelmoss", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
-    inputs, stored, grids = _input_options(), *(argparse.ArgumentParser(add_help=False) for _ in range(2))
+    inputs = _input_options()
+    stored = argparse.ArgumentParser(add_help=False)
     stored.add_argument("--warehouse", required=True, help="folder of the stored tables")
+    grids = argparse.ArgumentParser(add_help=False)
     grids.add_argument("--stored-grids", action="store_true", help="sample the grids that load-grids stored")
 
     def command(
@@ -198,6 +212,7 @@ def build_parser() -> argparse.ArgumentParser:
     publish.add_argument("--user", help=f"the password is taken from ${PASSWORD_VARIABLE}")
     publish.add_argument("--tables", nargs="+", default=list(STAGE_TABLES), choices=STAGE_TABLES)
     command("status", _status, stored)
+    command("compact", _compact, stored).add_argument("table")
     stream = command("stream", _stream, inputs, stored)
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--every", help="keep running at an interval such as '5 minutes'; else stop when caught up")

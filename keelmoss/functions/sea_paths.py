@@ -13,12 +13,15 @@ LAND_PENALTY = 25.0
 # Overrating the distance still to go narrows the search; a path costs at most this much more than the best.
 _HASTE = 1.25
 
+# The sine and cosine of the latitude at the centre of each row of squares.
+_ROWS = {row: (math.sin(math.radians(row + 0.5)), math.cos(math.radians(row + 0.5))) for row in range(-90, 90)}
+
 
 def _arc(one: Square, other: Square) -> float:
     """The angle between the centres of two squares, in radians."""
-    lat, other_lat = math.radians(one[0] + 0.5), math.radians(other[0] + 0.5)
-    across = math.cos(lat) * math.cos(other_lat) * math.cos(math.radians(other[1] - one[1]))
-    return math.acos(max(-1.0, min(1.0, math.sin(lat) * math.sin(other_lat) + across)))
+    (sine, cosine), (other_sine, other_cosine) = _ROWS[one[0]], _ROWS[other[0]]
+    alignment = sine * other_sine + cosine * other_cosine * math.cos(math.radians(other[1] - one[1]))
+    return math.acos(max(-1.0, min(1.0, alignment)))
 
 
 def _wrapped(lon: int) -> int:
@@ -27,7 +30,7 @@ def _wrapped(lon: int) -> int:
 
 def _neighbours(square: Square) -> Iterator[Square]:
     for north, east in product((-1, 0, 1), repeat=2):
-        if (north or east) and -90 <= square[0] + north < 90:
+        if (north or east) and square[0] + north in _ROWS:
             yield square[0] + north, _wrapped(square[1] + east)
 
 

@@ -188,4 +188,6 @@ class Table:
         self._commit(version, kept + self._write(rows, schema), {**version.tags, **(tags or {})}, schema)
 
     def _commit(self, base: _Version, paths: list[str], tags: Tags, schema: StructType) -> None:
+        if any(len(_partition_of(path)) != len(self.partition_by) for path in base.paths):
+            raise ValueError(f"{self._folder.path} is not partitioned by {self.partition_by}")
         self._versions.add({"paths": paths, "tags": dict(tags), "schema": schema.jsonValue()}, after=base.number)

@@ -15,7 +15,8 @@ from keelmoss.operators.vessels import cap_per_search, usable_ids
 from keelmoss.operators.voyages import port_visits
 from keelmoss.plans import stages
 from keelmoss.sources.scratch import materialise
-from tests.builders import configured, july
+from keelmoss.streaming.batches import Horizon
+from tests.builders import configured, event, events_frame, july
 
 
 def plan_of(rows) -> str:
@@ -39,6 +40,11 @@ def test_a_stored_month_of_one_variable_is_read_alone(sample_fleet, warehouse):
     assert re.search(r"PartitionFilters: \[[^\]]*= CHL[^\]]*= 2025-08-01", plan_of(one_month))
 
 
+def test_a_batch_reads_history_only_from_its_earliest_change_on(spark, sample_fleet):
+    horizon = Horizon(events_frame(spark, [event("gap", july(150), None)]), F.col("start_time"))
+    assert "GreaterThanOrEqual(start_time,2025-11-27" in plan_of(horizon.onward(sample_fleet.events, "start_time"))
+
+
 def test_filters_on_entries_do_not_parse_the_json_again(sample_fleet):
     assert plan_of(sample_fleet.found_events.where("NOT bad_time AND lat > 0")).count("from_json") == 1
 

@@ -88,6 +88,11 @@ def test_compaction_keeps_rows_and_tags_and_deletes_nothing(spark, table):
     assert sum(len(list(Path(folder).rglob("*.parquet"))) for folder in table.unused_paths()) == len(files)
 
 
+def test_a_table_cannot_be_changed_under_another_partitioning(spark, table, tmp_path):
+    with pytest.raises(ValueError, match="not partitioned"):
+        Table(spark, str(tmp_path / "with space")).compact()
+
+
 def test_of_two_overlapping_writers_the_later_fails(table):
     with pytest.raises(FileExistsError):
         table.replace(table.read(), when_written=table.clear)
