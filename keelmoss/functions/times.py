@@ -20,8 +20,6 @@ _ANY_INSTANT = (
     r"^(\d{4})-?(\d\d)-?(\d\d)"
     r"(?:[T ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
 )
-# What each group of the pattern above means when it is left out.
-_OMITTED_PARTS = ("", "", "", "00", "00", "00", "0", "Z")
 
 
 def parse_utc(text: Column) -> Column:
@@ -29,12 +27,10 @@ def parse_utc(text: Column) -> Column:
 
     A bare cast would accept text such as ``2025`` or ``10:30`` and apply the session's time zone.
     """
-    parts = [
-        F.regexp_replace(F.regexp_extract(text, _ANY_INSTANT, group), "^$", omitted)
-        for group, omitted in enumerate(_OMITTED_PARTS, start=1)
-    ]
-    spelled_out = F.format_string("%s-%s-%sT%s:%s:%s.%s%s", *parts)
-    return F.when(text.rlike(_FULL_INSTANT), text).when(text.rlike(_ANY_INSTANT), spelled_out).try_cast("timestamp")
+    with_all_separators = F.regexp_replace(text, _ANY_INSTANT, "$1-$2-$3T$4:$5:$6.$7$8")
+    with_zeros = F.regexp_replace(with_all_separators, r"(?<=[T:.])(?!\d)", "00")
+    with_zone = F.regexp_replace(with_zeros, r"(\.\d+)$", "$1Z")
+    return F.when(text.rlike(_FULL_INSTANT), text).when(text.rlike(_ANY_INSTANT), with_zone).try_cast("timestamp")
 
 
 def elapsed_seconds(start: Column, end: Column) -> Column:

@@ -25,12 +25,9 @@ _FEATURE = "feature_"
 
 def with_features(rows: DataFrame, **features: Column) -> DataFrame:
     """Add model inputs. A missing or infinite value becomes 0, so that every row can be predicted."""
-
-    def as_input(value: Column) -> Column:
-        number = value.cast("double")
-        return F.when(is_finite(number), number).otherwise(0.0)
-
-    return rows.withColumns({_FEATURE + name: as_input(value) for name, value in features.items()})
+    inputs = {_FEATURE + name: value.cast("double") for name, value in features.items()}
+    finite = {name: F.when(is_finite(F.col(name)), F.col(name)).otherwise(0.0) for name in inputs}
+    return rows.withColumns(inputs).withColumns(finite)
 
 
 def in_fixed_order(rows: DataFrame, key: str) -> DataFrame:

@@ -71,7 +71,7 @@ def predict_voyage_days(
 
     The paces are part of the model, but grow with the fleet, so they are stored as a table beside it.
     """
-    known = voyages.where(F.isnotnull("days_at_sea") & has_valid_ends())
+    known = materialise(voyages.where(F.isnotnull("days_at_sea") & has_valid_ends()).drop("from_eez", "to_eez"))
     is_past, is_future = F.col("port_arrival_time") < midnight(cutoff), F.col("port_departure_time") >= midnight(cutoff)
     pace_table.replace(vessel_paces(known.where(is_past)))
     examples = materialise(voyage_features(known, pace_table.read(), vessels).withColumn("label", _log_days()))

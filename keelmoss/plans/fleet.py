@@ -120,4 +120,4 @@ class Fleet:
     @cached_property
     def scores(self) -> DataFrame:
         """The score and band of each usable vessel."""
-        return scoring.score_fleet(self.signals, self.settings)
+        return materialise(scoring.score_fleet(self.signals, self.settings))

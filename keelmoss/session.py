@@ -18,6 +18,8 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A saved page is some 20 KB, so the default batch of 4,096 rows would take 80 MB in every task.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # A run generates more classes than the default cache holds, and would compile them over and over.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -69,6 +69,8 @@ def test_iso_times_are_read_as_utc_instants(spark):
         "2025-07-01T06:30:00": july(1, 6.5),
         "2025-07-01 06:30": july(1, 6.5),
         "20250701T063000Z": july(1, 6.5),
+        "2025-07-01T06+01": july(1, 5),
+        "2025-07-01T06:30:00,5": datetime(2025, 7, 1, 6, 30, 0, 500_000, UTC),
         "2025-07-01": july(1),
     }
     assert apply(spark, times.parse_utc, expected, "string") == list(expected.values())
