@@ -70,7 +70,7 @@ def _with_paths(crossings: DataFrame, land: frozenset[sea_paths.Square]) -> Data
             yield batch.append_column("squares", squares).append_column("detour", detours)
 
     # The rows are few but slow, so they must not be coalesced by their size.
-    spread = crossings.repartition(partitions_for(crossings), *_CROSSING).distinct()
+    spread = crossings.distinct().repartition(partitions_for(crossings))
     return spread.mapInArrow(search, f"{crossings.schema.toDDL()}, squares ARRAY<ARRAY<INT>>, detour DOUBLE")
 
 

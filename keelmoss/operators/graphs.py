@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from keelmoss.operators.joins import with_group_figures
+from keelmoss.operators.joins import with_group_figures, with_key_in
 from keelmoss.sources.scratch import materialise, materialise_columnar, scratch_scope
 
 
@@ -39,7 +39,7 @@ def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """For each distinct ``node``: ``component``, the least node connected to it, and ``component_size``.
 
-    Every node joins a randomly ranked neighbour and the graph is contracted onto those leaders until no
+    Every node joins a randomly ranked neighbour and the graph shrinks onto those leaders until no
     link is left. Each step removes a constant share of the nodes, so a chain of any length takes a
     logarithmic number of steps, and no neighbourhood is ever gathered in one place.
     """
@@ -66,8 +66,7 @@ def hops_from(sources: DataFrame, memberships: DataFrame) -> DataFrame:
     """
     rings = [materialise(sources.select("node").distinct())]
     while not rings[-1].isEmpty():
-        groups = memberships.join(rings[-1], "node", "left_semi").select("group").distinct()
-        members = memberships.join(groups, "group", "left_semi").select("node")
+        members = with_key_in(memberships, "group", memberships.join(rings[-1], "node", "left_semi")).select("node")
         # Links run both ways, so a neighbour that was reached before lies in one of the last two rings.
         rings.append(materialise(members.join(reduce(DataFrame.union, rings[-2:]), "node", "left_anti").distinct()))
     return reduce(DataFrame.union, (ring.withColumn("hops", F.lit(hops)) for hops, ring in enumerate(rings)))

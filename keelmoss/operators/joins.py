@@ -1,4 +1,8 @@
-"""Joins in which one key may hold most of the rows."""
+"""Joins in which one key may hold most of the rows.
+
+Adaptive execution splits a hot join key only if both sides come straight from a shuffle. A fresh
+aggregate is already partitioned by its key and gets none, so here it is materialised before the join.
+"""
 
 from pyspark.sql import Column, DataFrame
 
@@ -6,9 +10,10 @@ from keelmoss.sources.scratch import materialise
 
 
 def with_group_figures(rows: DataFrame, key: str, *figures: Column) -> DataFrame:
-    """Add aggregates of each row's group, like a window over the group but without sending it to one task.
-
-    Adaptive execution splits a hot join key only if both sides come straight from a shuffle. A fresh
-    aggregate is already partitioned by its key and gets none, so it is materialised before the join.
-    """
+    """Add aggregates of each row's group, like a window over the group but without sending it to one task."""
     return rows.join(materialise(rows.groupBy(key).agg(*figures)), key)
+
+
+def with_key_in(rows: DataFrame, key: str, others: DataFrame) -> DataFrame:
+    """The rows whose key occurs in ``others``, where it may be hot too."""
+    return rows.join(materialise(others.select(key).distinct()), key, "left_semi")

@@ -20,6 +20,7 @@ def dashboard_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
         "monthly_environment": reports.monthly_environment(samples),
         "sst_chl_correlation": reports.sst_chl_correlation(samples),
         "voyages_by_temperature": reports.voyages_by_temperature(samples),
+        "scores_with_identity": reports.scores_with_identity(scores, vessels),
         "top_risk_vessels": reports.top_risk_vessels(scores, vessels),
         "critical_vessels": reports.critical_vessels(scores, vessels),
         "risk_distribution": reports.risk_distribution(scores),

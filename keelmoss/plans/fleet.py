@@ -95,8 +95,9 @@ class Fleet:
         """Where and when each voyage is sampled."""
         return sampling.sampling_windows(self.voyages, self.settings)
 
-    def _voyages_and_ocean(self) -> list:
-        return concurrently(self.inputs.spark, lambda: self.voyages, lambda: self.ocean.prepared())
+    def _voyages_and_ocean(self) -> tuple[DataFrame, OceanGrid]:
+        voyages, ocean = concurrently(self.inputs.spark, lambda: self.voyages, lambda: self.ocean.prepared())
+        return voyages, ocean
 
     @cached_property
     def samples(self) -> DataFrame:

@@ -10,6 +10,7 @@ from keelmoss import schemas
 from keelmoss.analytics import audits, reports
 from keelmoss.operators import grids
 from keelmoss.operators.events import last_entries, latest_deliveries, with_duration
+from keelmoss.operators.joins import with_key_in
 from keelmoss.operators.ocean import OceanGrid
 from keelmoss.operators.sampling import sample_windows, sampling_windows, with_water
 from keelmoss.operators.scoring import score_fleet, vessel_signals
@@ -123,7 +124,7 @@ def merge_download(warehouse: Warehouse, download: Fleet, cells: DataFrame) -> N
     """
     settings, vessels = download.settings, materialise(download.fresh_vessels)
     entries = kept_entries(download.inputs.read("event_pages"), vessels, settings)
-    former_owners = warehouse.read("events").join(entries.select("event_id").distinct(), "event_id", "left_semi")
+    former_owners = with_key_in(warehouse.read("events"), "event_id", entries)
     touched = vessels.select("vessel_id").union(former_owners.select("vessel_id")).distinct()
     upsert_vessels(warehouse, vessels)
     merge_events(warehouse, entries)

@@ -70,6 +70,12 @@ def voyages_by_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.voyages_by_temperature(Fleet.at(spark, data_dir).samples)
 
 
+def scores_with_identity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's detail table: every score with its inputs and its vessel's numbers, name, flag and type."""
+    fleet = Fleet.at(spark, data_dir)
+    return reports.scores_with_identity(fleet.scores, fleet.vessels)
+
+
 def top_risk_vessels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most exposed vessels, with their names, flags and types."""
     fleet = Fleet.at(spark, data_dir)

@@ -46,8 +46,10 @@ def score_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How repeated deliveries distort the scores: each beside the score with every event counted once."""
     fleet = Fleet.at(spark, data_dir)
-    clean = fleet.with_events(materialise_columnar(latest_deliveries(fleet.events)))
-    return score_studies.compare_scores(fleet.scores, clean.scores, "clean")
+    scores, each_once = concurrently(
+        spark, lambda: fleet.scores, lambda: materialise_columnar(latest_deliveries(fleet.events))
+    )
+    return score_studies.compare_scores(scores, fleet.with_events(each_once).scores, "clean")
 
 
 def inspection_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keelmoss.analytics import activity, reports
 from keelmoss.operators.events import route_events
-from keelmoss.operators.joins import with_group_figures
+from keelmoss.operators.joins import with_group_figures, with_key_in
 from keelmoss.operators.ocean import OceanGrid
 from keelmoss.operators.sampling import with_water
 from keelmoss.operators.scoring import vessel_signals
@@ -86,6 +86,7 @@ AS_IF_LARGE = {
 HOT_JOINS = {
     "entries to the fleet": lambda rows, fleet: route_events(rows, usable_ids(fleet.fresh_vessels)),
     "rows to their group": lambda rows, fleet: with_group_figures(rows, "vessel_id", F.count("*")),
+    "rows to their keys": lambda rows, fleet: with_key_in(rows, "vessel_id", rows),
     "boxes to a fine grid": lambda rows, fleet: OceanGrid(fleet.cells, 2.0, max_broadcast_series=0).totals(
         rows, ["id"], F.col("lat"), F.col("lon"), F.col("start_time"), F.col("end_time")
     ),
