@@ -17,12 +17,13 @@ def root_mean_square_log_error(truth: Column, guess: Column) -> Column:
     return F.sqrt(F.avg((log_chl(truth) - log_chl(guess)) ** 2))
 
 
-LEARNER = Learner(
-    lambda: [RandomForestRegressor(numTrees=10, maxDepth=8, maxBins=64, featureSubsetStrategy="all", seed=SEED)],
-    "estimated_chl",
-    lambda _: F.pow(10.0, "prediction"),
-    root_mean_square_log_error,
-)
+def _forest() -> list[RandomForestRegressor]:
+    """Trees that differ by their features. With few rows, a bootstrap sample could leave a tree with none."""
+    options = {"numTrees": 10, "maxDepth": 8, "maxBins": 64, "featureSubsetStrategy": "0.5"}
+    return [RandomForestRegressor(bootstrap=False, seed=SEED, **options)]
+
+
+LEARNER = Learner(_forest, "estimated_chl", lambda _: F.pow(10.0, "prediction"), root_mean_square_log_error)
 
 
 def water_features(samples: DataFrame) -> DataFrame:

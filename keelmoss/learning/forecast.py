@@ -43,7 +43,10 @@ def history_features(monthly: DataFrame, first_month: date, month: date) -> Data
 
 
 def forecast_exposure(monthly: DataFrame, first_month: date, month: date, store: ModelStore) -> DataFrame:
-    """Learn how the month before ``month`` followed from its past, and carry that forward by one month."""
+    """Learn how the month before ``month`` followed from its past, and carry that forward by one month.
+
+    With nothing to learn from, each vessel is expected to repeat its last month.
+    """
     monthly = materialise(monthly.select("vessel_id", "exposure_month", "exposure_days"))
     # Without this weight, the squared errors of one shared identity would decide the whole fit.
     ships_worth = F.greatest(F.lit(1.0), F.greatest("label", "last_month") / _FULL_MONTH_DAYS)
@@ -52,4 +55,5 @@ def forecast_exposure(monthly: DataFrame, first_month: date, month: date, store:
     coming = materialise(history_features(monthly, first_month, month))
     fleet_mean = coming.agg(F.avg("last_month")).scalar()
     predicted = LEARNER.fit_and_predict(training, coming, F.col("label"), fleet_mean, store)
-    return predicted.select("vessel_id", F.col("label").alias("actual_exposure_days"), LEARNER.output)
+    expected = F.coalesce(LEARNER.output, "last_month").alias(LEARNER.output)
+    return predicted.select("vessel_id", F.col("label").alias("actual_exposure_days"), expected)

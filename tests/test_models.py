@@ -6,13 +6,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from keelmoss import schemas
 from keelmoss.analytics import sketches
 from keelmoss.analytics.activity import monthly_exposure
 from keelmoss.functions.times import midnight, utc_date, utc_month
 from keelmoss.learning import chlorophyll, curves, forecast, fouling, segments, vessel_type, voyage_days
 from keelmoss.operators.regression import least_squares
 from keelmoss.sources.models import ModelStore
-from tests.builders import frame, values
+from tests.builders import event, events_frame, frame, july, values
 
 JULY, NOVEMBER, DECEMBER, LATE_JANUARY = date(2025, 7, 1), date(2025, 11, 1), date(2025, 12, 1), date(2026, 1, 21)
 
@@ -116,6 +117,28 @@ def test_ship_types_are_told_from_events_alone(sample_fleet, store):
     assert_same_predictions(again, predicted, "vessel_id", "predicted_type")
 
 
+def test_one_labelled_vessel_decides_all_types(spark, store):
+    vessels = frame(spark, schemas.VESSELS, [{"vessel_id": "V1", "vessel_type_gfw": "TUG"}, {"vessel_id": "V2"}])
+    events = events_frame(spark, [event(None, None, None, vessel_id=name) for name in ("V1", "V2")])
+    assert values(vessel_type.classify_vessel_type(vessels, events, store)) == [("V2", None, "TUG")]
+
+
+def test_one_example_is_enough_for_the_regressions(spark, warehouse, store):
+    samples = [{"voyage_id": 1, "sst_celsius": 5.0, "chl_mg_m3": 0.0}, {"voyage_id": 2, "sst_celsius": 9.0}]
+    estimated = chlorophyll.estimate_missing_chl(frame(spark, schemas.ENVIRONMENTAL, samples), store)
+    assert values(estimated) == [(2, None, pytest.approx(0.01))]
+
+    trips = [(1, "V1", july(1), july(3), 2.0, 1, 1, 2, 2), (2, "new", july(150), july(159), 9.0, 0, 0, 9, 9)]
+    voyages, vessels = frame(spark, schemas.VOYAGES, trips), frame(spark, schemas.VESSELS, [])
+    predicted = voyage_days.predict_voyage_days(voyages, vessels, NOVEMBER, store, warehouse.table("paces"))
+    assert values(predicted) == [(2, "new", 9, pytest.approx(2))]
+
+
+def test_a_fleet_with_one_month_of_history_is_expected_to_repeat_it(spark, store):
+    monthly = frame(spark, "vessel_id string, exposure_month date, exposure_days double", [("V1", NOVEMBER, 7.0)])
+    assert values(forecast.forecast_exposure(monthly, JULY, DECEMBER, store)) == [("V1", 0, 7)]
+
+
 def test_chlorophyll_is_estimated_where_it_is_missing_or_held_out(sample_fleet, store):
     estimated = chlorophyll.estimate_missing_chl(sample_fleet.samples, store)
     assert error_against_baseline(store) <= 0.6
