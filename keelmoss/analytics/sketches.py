@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from keelmoss.functions.times import utc_month
 
-# Sketches of 2^14 registers take at most 16 KB and have a standard error of 0.8%.
+# Sketches of 2^14 registers stop growing at about 16 KB and have a standard error of 0.8%.
 SKETCH_BITS = 14
 
 # Quantile summaries misplace a value by at most one part in this many.

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from keelmoss.plans.fleet import Fleet
 from keelmoss.session import build_session
+from keelmoss.sources.models import ModelStore
 from keelmoss.sources.warehouse import Warehouse
 from tests.awkward import write_awkward_inputs
 
@@ -50,6 +51,16 @@ def awkward_fleet(spark: SparkSession, awkward_dir: str) -> Fleet:
     return Fleet.at(spark, awkward_dir)
 
 
+@pytest.fixture(params=["awkward_fleet", "sample_fleet"])
+def any_fleet(request: pytest.FixtureRequest) -> Fleet:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def store(warehouse: Warehouse) -> ModelStore:
+    return ModelStore(warehouse, "model")

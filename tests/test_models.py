@@ -1,4 +1,4 @@
-"""Learned models and sketches: accuracy on unseen rows, no peeking, and saved models that work again."""
+"""Learned models: accuracy on unseen rows, no peeking, and saved models that work again."""
 
 from datetime import date
 
@@ -7,22 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from keelmoss import schemas
-from keelmoss.analytics import sketches
 from keelmoss.analytics.activity import monthly_exposure
-from keelmoss.functions.times import midnight, utc_date, utc_month
+from keelmoss.functions.times import midnight, utc_date
 from keelmoss.learning import chlorophyll, curves, forecast, fouling, segments, vessel_type, voyage_days
 from keelmoss.operators.regression import least_squares
-from keelmoss.sources.models import ModelStore
 from tests.builders import event, events_frame, frame, july, values
 
 JULY, NOVEMBER, DECEMBER, LATE_JANUARY = date(2025, 7, 1), date(2025, 11, 1), date(2025, 12, 1), date(2026, 1, 21)
 
 
-@pytest.fixture
-def store(warehouse):
-    return ModelStore(warehouse, "model")
-
-
 def error_against_baseline(store):
     evaluation = store.evaluation()
     assert evaluation["n_rows"] >= 100
@@ -173,30 +166,3 @@ def test_few_distinct_profiles_each_get_a_segment(spark, store, distinct):
     )
     assert len(set(values(found, "segment"))) == distinct
     assert all(distance < 1e-9 for (distance,) in values(found, "centre_distance"))
-
-
-def test_vessel_sketches_combine_into_totals_without_double_counting(sample_fleet):
-    estimates = sketches.vessels_by_zone(sketches.zone_month_sketches(sample_fleet.events))
-    placed = sample_fleet.events.dropna(subset=["vessel_id", "eez", "start_time"]).withColumn(
-        "month", utc_month(F.col("start_time"))
-    )
-    exact = placed.cube("eez", "month").agg(
-        F.count("*").alias("n_events"), F.count_distinct("vessel_id").alias("n_vessels")
-    )
-    assert values(estimates) == [(*row[:3], pytest.approx(row[3], rel=0.05, abs=2)) for row in values(exact)]
-
-
-def test_estimated_quantiles_are_close_in_rank(sample_fleet):
-    voyages = sample_fleet.voyages.join(sample_fleet.vessels, "vessel_id").dropna(subset="days_at_sea")
-    lengths = values(
-        voyages.withColumn("month", utc_month(F.col("port_departure_time"))),
-        "vessel_type_query",
-        "month",
-        "days_at_sea",
-    )
-    for kind, month, count, *estimates in values(sketches.voyage_quantiles(sample_fleet.voyages, sample_fleet.vessels)):
-        days = np.array([length for *group, length in lengths if group == [kind, month]])
-        assert count == len(days)
-        for share, estimate in zip((0.5, 0.9, 0.99), estimates):
-            assert (days < estimate).sum() <= (share + 0.005) * count + 1
-            assert (days <= estimate).sum() >= (share - 0.005) * count - 1

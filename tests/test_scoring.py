@@ -83,16 +83,16 @@ def test_ties_among_the_highest_scores_go_to_the_smaller_id(spark):
     assert values(top, "score_rank", "vessel_id") == [(1, "V001"), (2, "V003"), (3, "V000")]
 
 
-def test_the_inspection_sample_is_an_exact_repeatable_tenth_of_each_band(sample_fleet):
-    sizes = Counter(band for (band,) in values(sample_fleet.scores, "risk_category") if band)
-    sample = score_studies.inspection_sample(sample_fleet.scores)
+def test_the_inspection_sample_is_an_exact_repeatable_tenth_of_each_band(any_fleet):
+    sizes = Counter(band for (band,) in values(any_fleet.scores, "risk_category") if band)
+    sample = score_studies.inspection_sample(any_fleet.scores)
     drawn = records(sample)
     assert Counter(row["risk_category"] for row in drawn) == {
         band: math.ceil(size / 10) for band, size in sizes.items()
     }
     assert sum(row["sample_weight"] for row in drawn) == pytest.approx(sizes.total())
-    assert bag(score_studies.inspection_sample(sample_fleet.scores.repartition(3))) == bag(sample)
-    assert bag(score_studies.inspection_sample(sample_fleet.scores, seed=1)) != bag(sample)
+    assert bag(score_studies.inspection_sample(any_fleet.scores.repartition(3))) == bag(sample)
+    assert bag(score_studies.inspection_sample(any_fleet.scores, seed=1)) != bag(sample)
 
 
 def test_a_vessel_is_unusual_only_against_its_own_type(spark):
