@@ -23,23 +23,30 @@ def _simple(links: DataFrame) -> DataFrame:
     return materialise_columnar(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
-def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    """For each linked ``node``, the ``leader`` that draws the lowest lot among itself and its neighbours."""
-    lots = [F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("leader")) for end in ("a", "b")]
-    offers = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*lots).alias("offer"))
-    return materialise(offers.groupBy("node").agg(F.min("offer")["leader"].alias("leader")))
-
-
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their leaders, where they have one."""
     renamed = leaders.select(F.col("node").alias(column), F.col("leader").alias("_leader"))
     return rows.join(renamed, column, "left").withColumn(column, F.coalesce("_leader", column)).drop("_leader")
 
 
+def _lowest_lot(candidates: DataFrame, seed: int) -> DataFrame:
+    """Of each node's candidates for ``leader``, the one that draws the lowest lot."""
+    lot = F.struct(F.xxhash64(F.lit(seed), "leader"), "leader")
+    return materialise(candidates.groupBy("node").agg(F.min(lot)["leader"].alias("leader")))
+
+
+def _leaders(links: DataFrame, seed: int) -> DataFrame:
+    """Each linked ``node`` picks the lowest lot within two links of it. Its ``leader`` is the pick of its pick."""
+    neighbours = links.union(links.select("b", "a")).toDF("node", "leader")
+    within_one = _lowest_lot(neighbours.union(neighbours.select("node", "node")), seed)
+    within_two = _lowest_lot(_follow(neighbours, "leader", within_one), seed)
+    return materialise(_follow(within_two, "leader", within_two))
+
+
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """For each distinct ``node``: ``component``, the least node connected to it, and ``component_size``.
 
-    Every node joins a randomly ranked neighbour and the graph shrinks onto those leaders until no
+    Every node joins a randomly ranked one nearby and the graph shrinks onto those leaders until no
     link is left. Each step removes a constant share of the nodes, so a chain of any length takes a
     logarithmic number of steps, and no neighbourhood is ever gathered in one place.
     """
