@@ -24,10 +24,10 @@ class SubsequenceKernel:
     ``decay`` times less for each. Subsequences are hashed, and a word is scaled to unit length as if none repeated.
     """
 
-    shortest: int = 3
-    longest: int = 5
+    shortest: int = 2
+    longest: int = 4
     max_skipped: int = 2
-    decay: float = 0.7
+    decay: float = 0.9
 
     def _occurrences(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
         """Per pattern of skips: the subsequence at each position, whether it fits in the word, and its weight."""

@@ -34,9 +34,9 @@ _PUNCTUATION = np.isin(np.arange(256), list(string.punctuation.encode()))
 _WINDOW_BYTES = 24
 _TOP_MARGINS = 3
 
-# Training starts from the word stems whose texts are mostly toxic, and more often so than chance explains.
+# Training starts from the word stems that multiply a text's odds of being toxic, beyond what chance explains.
 _STEM_BYTES = 6
-_SEED_PRECISION = 0.75
+_SEED_ODDS_RATIO = 4.0
 _SEED_NATS = 8.0
 
 
@@ -114,8 +114,8 @@ def _tally(rows: DataFrame) -> Counter:
     return Counter(rows.select("word").toArrow()["word"].to_pylist())
 
 
-def _seeds(examples: DataFrame, toxic_share: float) -> tuple[Counter, Counter, Counter]:
-    """The words that the labels single out; each toxic text's most suspect word; a random word of each clean text."""
+def _seeds(examples: DataFrame, toxic_share: float) -> tuple[Counter, Counter]:
+    """The words that the labels single out, else each toxic text's most suspect; a random word of each clean text."""
     words = examples.mapInArrow(_distinct_words, "example long, toxic boolean, word binary")
     words = stored(words.withColumn("stem", F.xxhash64(F.substring("word", 1, _STEM_BYTES))))
     texts, share = F.col("texts"), F.col("share")
@@ -125,13 +125,13 @@ def _seeds(examples: DataFrame, toxic_share: float) -> tuple[Counter, Counter, C
         .distinct()
         .groupBy("stem")
         .agg(F.count("*").alias("texts"), F.avg(F.col("toxic").cast("double")).alias("share"))
-        .where(share >= max(_SEED_PRECISION, (1 + toxic_share) / 2))
+        .where(share * (1 - toxic_share) >= _SEED_ODDS_RATIO * toxic_share * (1 - share))
         .select("stem", (texts * (share * F.log(share / toxic_share) + clean_term)).alias("nats"))
     )
     suspects = stored(_first_per_example(words.where("toxic").join(stems, "stem"), _TOP_MARGINS, F.desc("nats")))
     random_clean = _first_per_example(words.where("not toxic"), 1, F.xxhash64("example", "word"))
     singled_out = suspects.where(F.col("nats") >= _SEED_NATS)
-    return _tally(singled_out), _tally(suspects.where("place = 1")), _tally(random_clean)
+    return _tally(singled_out) or _tally(suspects.where("place = 1")), _tally(random_clean)
 
 
 def _worst_sentences(sentences: DataFrame, machine: KernelMachine) -> tuple[Counter, Counter]:
@@ -153,7 +153,11 @@ def _worst_sentences(sentences: DataFrame, machine: KernelMachine) -> tuple[Coun
 
 
 def _fit(toxic: Counter, clean: Counter, kernel: SubsequenceKernel, landmarks: int, cost: float) -> KernelMachine:
-    """The landmarks are the most frequent words of the two classes in turn."""
+    """The landmarks are the most frequent words of the two classes in turn.
+
+    Each toxic word also appears with a byte in its middle that matches nothing, as if a letter had been inserted.
+    """
+    toxic = toxic + Counter({word[: len(word) // 2] + b"\xff" + word[len(word) // 2 :]: n for word, n in toxic.items()})
     ranked = sorted(
         (rank, -sign, word, count)
         for sign, counts in ((1, toxic), (-1, clean))
@@ -165,12 +169,15 @@ def _fit(toxic: Counter, clean: Counter, kernel: SubsequenceKernel, landmarks: i
 
 
 def _calibrate(examples: DataFrame, machine: KernelMachine) -> np.ndarray:
-    """Logistic regression of the labels on the texts' evidence, by Newton steps with a light penalty."""
+    """Logistic regression of the labels on the texts' evidence, by Newton steps.
+
+    The penalty prefers the highest margin, so one insult is enough unless the labels show otherwise.
+    """
     cache = _margin_cache(examples.sparkSession, machine)
     column = over_texts(F.col("text"), lambda texts: pa.array(_evidence(texts, cache()).tolist()), "array<double>")
     table = examples.select("example", "toxic", column.alias("evidence")).toArrow().sort_by("example")
     evidence, toxic = np.array(table["evidence"].to_pylist()), table["toxic"].to_numpy()
-    slopes, penalty = np.zeros(1 + _TOP_MARGINS), np.diag([1e-3] + [0.1] * _TOP_MARGINS)
+    slopes, penalty = np.zeros(1 + _TOP_MARGINS), np.diag([1e-3, 0.05] + [1.0] * (_TOP_MARGINS - 1))
     for _ in range(30):
         chance = _logistic(evidence @ slopes)
         curvature = evidence.T * (chance * (1 - chance)) @ evidence + penalty
@@ -198,8 +205,8 @@ def fit_toxicity_model(
     labels: DataFrame,
     texts_per_class: int = 3000,
     landmarks: int = 768,
-    cost: float = 10.0,
-    refits: int = 3,
+    cost: float = 2.0,
+    refits: int = 2,
     kernel: SubsequenceKernel = SubsequenceKernel(),
 ) -> ToxicityModel:
     """Learn from the sentences or documents (``doc_id``, ``text``) that ``labels`` (``doc_id``, ``toxic``) marks.
@@ -219,15 +226,15 @@ def fit_toxicity_model(
     prior = ToxicityModel(None, np.log([(toxic_texts + 0.25) / (total - toxic_texts + 0.75)]))
     if toxic_texts in (0, total):
         return prior
-    marked, toxic, clean = _seeds(examples, toxic_texts / total)
-    if not toxic or not clean:
+    seeds, clean = _seeds(examples, toxic_texts / total)
+    if not seeds or not clean:
         return prior
     sentences = stored(examples.withColumn("text", F.explode(F.split("text", _SENTENCE_END))))
-    machine = _fit(toxic | marked, clean, kernel, landmarks, cost)
+    machine = _fit(seeds, clean, kernel, landmarks, cost)
     for _ in range(refits):
         toxic, hardest = _worst_sentences(sentences, machine)
         clean |= hardest
-        machine = _fit(toxic | marked, clean, kernel, landmarks, cost)
+        machine = _fit(toxic | seeds, clean, kernel, landmarks, cost)
     return ToxicityModel(machine, _calibrate(examples, machine))
 
 
