@@ -1,5 +1,6 @@
 """Token ids of whole texts from a public tokenizer, with each distinct word encoded once."""
 
+import os
 from array import array
 from itertools import chain
 
@@ -23,6 +24,8 @@ class Encoder:
     """
 
     def __init__(self, definition: str) -> None:
+        # A task has one core, and each further thread would hold memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
