@@ -1,6 +1,13 @@
-"""Sampling the ocean grids around positions and over spans of time."""
+"""Sampling the ocean grids around positions and over spans of time.
+
+The grid is packed into *series*: a month of daily readings of one variable at one point. A box is listed under
+each month and map tile that it reaches into, which turns the range join into an equi-join, and meets each nearby
+series once and not once per day. Only the days inside the box are added, so no value outside it can touch its sums.
+
+Every grid is sampled this way. Spark broadcasts the series if their stored size allows; otherwise it shuffles both
+sides and splits the busy seas over several tasks.
+"""
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -9,32 +16,66 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelmoss.functions.exposure import kelvin_to_celsius
-from keelmoss.operators.box_lookup import MAX_BROADCAST_SERIES, PackedGrid, pack_if_small
-from keelmoss.operators.box_sums import totals_by_axis
-from keelmoss.operators.boxes import EDGES
+from keelmoss.functions.times import DAY_MICROS, month_number, utc_date
+from keelmoss.schemas import SST
+from keelmoss.sources.scratch import materialise_columnar, materialise_lasting
+
+TILE_DEGREES = 4.0
+
+_DAYS = range(31)
+
+# One number for a month and a tile, since Spark joins fastest on a single numeric key.
+_BUCKET = "(_month * 1000L + _row) * 1000 + _column"
 
-logger = logging.getLogger(__name__)
+# A series' days from the first at or after the start of the box to the last at or before its end, as bits.
+_DAYS_IN_BOX = f"""
+    shiftleft(-1L, int(least(greatest(ceil((_since - _first_reading) / {DAY_MICROS}), 0), {len(_DAYS)})))
+    & ~shiftleft(-1L, int(least(greatest(floor((_until - _first_reading) / {DAY_MICROS}) + 1, 0), {len(_DAYS)})))
+"""
+
+
+def _tile_of(degrees: str) -> Column:
+    return F.floor(F.col(degrees) / TILE_DEGREES)
+
+
+def _each_between(low: Column, high: Column) -> Column:
+    """One row per whole number from ``low`` to ``high``, or one null row if there is none."""
+    return F.explode_outer(F.when(low <= high, F.sequence(low, high)))
 
 
 @dataclass(frozen=True)
 class OceanGrid:
-    """Grid cells, and how far around a position they are sampled.
+    """Grid cells, one at most per variable, point and instant, and how far around a position they are sampled.
 
-    The grid is measured on first use. A coarse one is broadcast, and any other is joined by shuffle.
+    The packed form lasts as long as the application or, for a grid that is ``passing``, as the current scratch scope.
     """
 
     cells: DataFrame
     box_degrees: float
-    max_broadcast_series: int = MAX_BROADCAST_SERIES
+    passing: bool = False
 
     @cached_property
-    def _packed(self) -> PackedGrid | None:
-        return pack_if_small(self.cells, self.max_broadcast_series)
-
-    def prepared(self) -> "OceanGrid":
-        """This grid, measured now and not on first use, for callers that have other work to do meanwhile."""
-        logger.debug("the ocean grid is %s", "shuffled" if self._packed is None else "broadcast")
-        return self
+    def series(self) -> DataFrame:
+        """The packed grid, stored on first use. ``_day<d>`` is a reading if bit ``d`` of ``_seen`` is set."""
+        day = F.dayofmonth(utc_date(F.col("obs_time"))) - 1
+        readings = self.cells.where("cell_value IS NOT NULL AND NOT isnan(cell_value)").withColumns(
+            {
+                "day": day,
+                "_month": month_number(F.col("obs_time")),
+                "_row": _tile_of("latitude"),
+                "_column": _tile_of("longitude"),
+            }
+        )
+        daily = ", ".join(f"sum(if(day = {each}, cell_value, 0D)) AS _day{each}" for each in _DAYS)
+        packed = readings.groupBy(
+            F.expr(f"{_BUCKET} AS _bucket"),
+            (F.col("variable_name") == SST).alias("_is_sst"),
+            F.col("latitude").alias("_lat"),
+            F.col("longitude").alias("_lon"),
+            F.expr(f"unix_micros(obs_time) - day * {DAY_MICROS} AS _first_reading"),
+        ).agg(F.expr(f"struct(bit_or(shiftleft(1L, day)) AS _seen, {daily}) AS month"))
+        store = materialise_columnar if self.passing else materialise_lasting
+        return store(packed.select("*", "month.*").drop("month").sortWithinPartitions("_bucket"))
 
     def totals(
         self, rows: DataFrame, keep: Sequence[str], lat: Column, lon: Column, since: Column, until: Column
@@ -43,14 +84,33 @@ class OceanGrid:
 
         The ``keep`` columns must tell the rows apart. The box is centred on ``lat`` and ``lon`` and
         lasts from ``since`` to ``until``. Its bounds are inclusive and it does not wrap at the date
-        line. A box without values, or with a null bound, has counts of 0.
+        line. Null and NaN are no values. A box without values, or with a null bound, has counts of 0.
         """
         reach = self.box_degrees
-        bounds = (lon - reach, lon + reach, lat - reach, lat + reach, F.unix_micros(since), F.unix_micros(until))
-        bounded = rows.select(*keep, *(bound.alias(edge) for edge, bound in zip(EDGES, bounds)))
-        if self._packed is None:
-            return totals_by_axis(bounded, self.cells, keep)
-        return self._packed.totals(bounded, keep)
+        edges = {"_west": lon - reach, "_east": lon + reach, "_south": lat - reach, "_north": lat + reach}
+        edges |= {"_since": F.unix_micros(since), "_until": F.unix_micros(until)}
+        months = _each_between(month_number(since), month_number(until)).alias("_month")
+        probes = (
+            rows.select(*keep, *(edge.alias(name) for name, edge in edges.items()), months)
+            .withColumn("_row", _each_between(_tile_of("_south"), _tile_of("_north")))
+            .withColumn("_column", _each_between(_tile_of("_west"), _tile_of("_east")))
+        )
+        in_box = f"{_BUCKET} = _bucket AND _lat BETWEEN _south AND _north AND _lon BETWEEN _west AND _east"
+        # Bracketed by week, as one long chain would be a deep tree for the planner to walk.
+        terms = [f"if(_days & {1 << day} != 0, _day{day}, 0D)" for day in _DAYS]
+        total = " + ".join(f"({' + '.join(terms[week : week + 7])})" for week in _DAYS[::7])
+        return (
+            probes.join(self.series, F.expr(in_box), "left")
+            .withColumn("_days", F.expr(f"coalesce(_seen & {_DAYS_IN_BOX}, 0L)"))
+            .select(*keep, "_is_sst", F.expr("bit_count(_days) AS _count"), F.expr(f"{total} AS _total"))
+            .groupBy(*keep)
+            .agg(
+                F.expr("sum(if(_is_sst, _count, 0)) AS n_sst_values"),
+                F.expr("sum(if(_is_sst, _total, 0D)) AS sst_sum"),
+                F.expr("sum(if(_is_sst, 0, _count)) AS n_chl_values"),
+                F.expr("sum(if(_is_sst, 0D, _total)) AS chl_sum"),
+            )
+        )
 
 
 def mean_sst_celsius() -> Column:

@@ -155,9 +155,13 @@ def sweep(rows: DataFrame, key: str, order: Sequence[Column | str], *passes: Map
     swept = _one_task_per_slice(sliced, slices)
     for figures in passes:
         completed = {name: each.combine(F.col("_carried")[name], F.col(name)) for name, each in figures.items()}
+        carried = _carried_in(sliced, key, figures)
+        if figures is not passes[-1]:
+            # Later passes read it twice, and would each time plan all that led to it.
+            carried = materialise_columnar(carried)
         sliced = swept = (
             swept.withColumns({name: within_slice(each) for name, each in figures.items()})
-            .join(F.broadcast(_carried_in(sliced, key, figures)), [key, SLICE], "left")
+            .join(F.broadcast(carried), [key, SLICE], "left")
             .withColumns(completed)
             .drop("_carried")
         )

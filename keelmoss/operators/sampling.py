@@ -2,15 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelmoss.functions.numeric import clamp, round_exact
 from keelmoss.functions.times import DAY_MICROS, during, midnight, shifted, utc_date, utc_month
 from keelmoss.operators.ocean import OceanGrid, mean_chl, mean_sst_celsius
-from keelmoss.operators.ordered import numbered
 from keelmoss.operators.voyages import has_both_times
-from keelmoss.session import concurrently
 from keelmoss.settings import DEFAULTS, Settings
 
 # Midpoints stay this far from the equator and the prime meridian at most, in degrees.
@@ -19,6 +17,9 @@ MAX_MID_LAT, MAX_MID_LON = 89.0, 179.0
 # Decimals of the stored samples.
 POSITION_DIGITS, SST_DIGITS, CHL_DIGITS = 4, 3, 4
 
+# Samples are numbered within blocks of 2**15 consecutive voyage ids.
+_BLOCK_BITS = 15
+
 
 def is_sampled(settings: Settings = DEFAULTS) -> Column:
     """True for voyages that have both times and all four coordinates and depart in a sampled month."""
@@ -77,13 +78,19 @@ def sample_windows(windows: DataFrame, ocean: OceanGrid) -> DataFrame:
     )
 
 
+def _with_ids(windows: DataFrame) -> DataFrame:
+    """Number the windows by month and voyage. Voyage ids are unique, so their blocks are small without sampling."""
+    block = ["departure_month", "_block"]
+    in_blocks = windows.withColumn("_block", F.shiftright("voyage_id", _BLOCK_BITS))
+    earlier = F.sum("count").over(Window.orderBy(*block)) - F.col("count")
+    shifts = in_blocks.groupBy(*block).count().select(*block, earlier.alias("id"))
+    in_block = F.row_number().over(Window.partitionBy(*block).orderBy("voyage_id"))
+    return in_blocks.join(shifts.hint("shuffle_hash"), block).withColumn("id", F.col("id") + in_block)
+
+
 def environmental_table(voyages: DataFrame, ocean: OceanGrid, settings: Settings = DEFAULTS) -> DataFrame:
     """The samples of all voyages, with an ``id`` that counts from 1 by departure month and voyage."""
-    windows = sampling_windows(voyages, settings)
-    with_ids, _ = concurrently(
-        voyages.sparkSession, lambda: numbered(windows, ["departure_month", "voyage_id"], "id"), ocean.prepared
-    )
-    return sample_windows(with_ids, ocean)
+    return sample_windows(_with_ids(sampling_windows(voyages, settings)), ocean)
 
 
 def with_water(

@@ -96,8 +96,8 @@ class Fleet:
         return sampling.sampling_windows(self.voyages, self.settings)
 
     def _voyages_and_ocean(self) -> tuple[DataFrame, OceanGrid]:
-        voyages, ocean = concurrently(self.inputs.spark, lambda: self.voyages, lambda: self.ocean.prepared())
-        return voyages, ocean
+        concurrently(self.inputs.spark, lambda: self.voyages, lambda: self.ocean.series)
+        return self.voyages, self.ocean
 
     @cached_property
     def samples(self) -> DataFrame:

@@ -1,10 +1,11 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import Context, ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,14 +19,14 @@ _made_in_scope: ContextVar[list[OwnFolder]] = ContextVar("made_in_scope")
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names in ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may leave the setting out; it gets a temporary folder.
+    Only a session in a single process may leave the setting out; it gets a temporary folder until it ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="keelmoss-")
+        folder = OwnFolder(spark, f"file://{tempfile.gettempdir()}/keelmoss-{uuid.uuid4().hex}").path
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -62,3 +63,8 @@ def materialise_columnar(rows: DataFrame) -> DataFrame:
     path = f"{scratch_folder(rows.sparkSession, 'rows')}/data"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialise_lasting(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialise_columnar`, for rows that must outlive the scratch scope which first asks for them."""
+    return Context().run(materialise_columnar, rows)

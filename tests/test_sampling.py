@@ -1,3 +1,4 @@
+import math
 import random
 from datetime import date
 
@@ -5,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from keelmoss import schemas
+from keelmoss.analytics.activity import warm_water_loitering
 from keelmoss.analytics.tracks import track_samples
-from keelmoss.operators import box_sums, grids
+from keelmoss.operators import grids
 from keelmoss.operators.ocean import OceanGrid
 from keelmoss.operators.sampling import environmental_table, with_water
 from keelmoss.schemas import CHL, SST
-from tests.builders import NAN, frame, july, values
+from tests.builders import NAN, configured, event, events_frame, frame, july, values
 
 
 def sst_cells(spark, readings):
@@ -25,14 +27,25 @@ def voyages_frame(spark, trips):
     return frame(spark, schemas.VOYAGES, rows)
 
 
-@pytest.fixture(params=["broadcast", "shuffled", "shuffled without grid lines"])
-def ocean_of(request, monkeypatch):
-    """Builds a grid that is sampled in each of the ways that its size could call for."""
-    if request.param == "broadcast":
-        return lambda cells, degrees=2.0: OceanGrid(cells, degrees)
-    if request.param == "shuffled without grid lines":
-        monkeypatch.setattr(box_sums, "MAX_GRID_LINES", 2)
-    return lambda cells, degrees=2.0: OceanGrid(cells, degrees, max_broadcast_series=0)
+@pytest.fixture(params=["10m", "-1"], ids=["broadcast", "shuffled"])
+def ocean_of(request, spark):
+    """Builds a grid, in a session that joins it in each of the ways that its size could call for."""
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": request.param}):
+        yield lambda cells, degrees=2.0: OceanGrid(cells, degrees)
+
+
+def test_values_outside_a_window_leave_no_trace_in_its_mean(spark, ocean_of):
+    # A fill value and an infinity, as a damaged grid might have them.
+    here, odd_days = (52.0, 4.0), {1: 9.96921e36, 20: math.inf}
+    ocean = ocean_of(sst_cells(spark, [(july(day), *here, odd_days.get(day, 293.15)) for day in range(1, 32)]))
+    voyages = voyages_frame(spark, [(july(first), july(first + 4), here, here) for first in (5, 18, 21)])
+    assert values(with_water(voyages, ocean), "voyage_id", "sst_celsius") == [(0, 20), (1, math.inf), (2, 20)]
+
+
+def test_water_of_exactly_twenty_degrees_is_warm_on_every_day(spark, ocean_of):
+    ocean = ocean_of(sst_cells(spark, [(july(day), 52.0, 4.0, 293.15) for day in range(1, 32)]))
+    hours = [event("loitering", july(day, 1), july(day, 2), lat=52.0, lon=4.0) for day in range(1, 32)]
+    assert values(warm_water_loitering(events_frame(spark, hours), ocean), "warm_hrs") == [(31,)]
 
 
 def test_boxes_are_inclusive_and_end_with_the_departure_month(spark, ocean_of):
@@ -105,6 +118,14 @@ def test_only_complete_voyages_of_the_sampled_months_get_a_row(spark):
     assert values(with_water(voyages, ocean), "voyage_id", "sst_celsius") == list(enumerate([None] * 4 + [10]))
 
 
+def test_samples_are_numbered_by_month_across_blocks_of_ids(spark):
+    here, days = (52.0, 4.0), [40, 2, 2, 40, 2, 2]
+    voyages = voyages_frame(spark, [(july(day), july(day + 1), here, here) for day in days])
+    far_apart = voyages.withColumn("voyage_id", F.col("voyage_id") * 20_000)
+    samples = environmental_table(far_apart, OceanGrid(sst_cells(spark, []), 2.0))
+    assert values(samples, "id", "voyage_id") == list(enumerate([20_000, 40_000, 80_000, 100_000, 0, 60_000], start=1))
+
+
 def test_a_missing_grid_gives_nulls(spark):
     voyages = voyages_frame(spark, [(july(2), july(5), (52.0, 4.0), (52.0, 4.0))])
     assert values(with_water(voyages, OceanGrid(sst_cells(spark, []), 2.0)), "sst_celsius") == [(None,)]
