@@ -1,60 +1,93 @@
 """Stage 5: each vessel's signals, and the score and band that follow from them."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelmoss import schemas
 from keelmoss.functions.exposure import chl_weight, raw_exposure, relative_score, risk_band, sst_weight
-from keelmoss.functions.numeric import exact_mean, exact_sum
 from keelmoss.functions.times import DURATION_DIGITS
 from keelmoss.operators.events import events_of_type, with_duration
 from keelmoss.operators.sampling import CHL_DIGITS, SST_DIGITS
 from keelmoss.schemas import GAP, LOITERING
 from keelmoss.settings import DEFAULTS, Settings
 
-_VOYAGE_FACTS = ("vessel_id", "days_at_sea", "sst_celsius", "chl_mg_m3")
+# What a vessel's signals are made from, with the decimals that each is stored to.
+_MEASURES = {
+    "days_at_sea": DURATION_DIGITS,
+    "loitering_hrs": DURATION_DIGITS,
+    "gap_hrs": DURATION_DIGITS,
+    "sst_celsius": SST_DIGITS,
+    "chl_mg_m3": CHL_DIGITS,
+}
 
+TALLIES = schemas.struct_of(
+    **{f"sum_{name}": schemas.DOUBLE for name in _MEASURES}, **{f"n_{name}": schemas.LONG for name in _MEASURES}
+)
 
-def idle_events(events: DataFrame) -> DataFrame:
-    """The hours of each loitering event and each transponder gap."""
-    return with_duration(events_of_type(events, LOITERING, GAP)).select("vessel_id", "event_type", "duration_hrs")
 
+def idle_hours(events: DataFrame) -> DataFrame:
+    """``vessel_id`` and either ``loitering_hrs`` or ``gap_hrs``, for each event of those two types."""
+    hours = (F.when(F.col("event_type") == kind, F.col("duration_hrs")) for kind in (LOITERING, GAP))
+    timed = with_duration(events_of_type(events, LOITERING, GAP))
+    return timed.select("vessel_id", *hours).toDF("vessel_id", "loitering_hrs", "gap_hrs")
 
-def vessel_signals(vessel_ids: DataFrame, events: DataFrame, *voyage_facts: DataFrame) -> DataFrame:
-    """The inputs of the score for each of ``vessel_ids``, idle vessels included.
 
-    Between them, ``voyage_facts`` give each voyage's ``days_at_sea``, ``sst_celsius`` and ``chl_mg_m3``
-    once: as the stored voyages and their samples, or as one frame that has all three. Repeated events
-    and negative hours count. Totals are 0 with nothing to count, while unknown water stays null.
+def as_tallies(facts: DataFrame, *keys: str) -> DataFrame:
+    """The ``keys`` and the ``TALLIES`` of each row, from whichever measures it has. Tallies can be added up.
+
+    Sums are in units of the last stored decimal. Whole numbers add without error, so row order never matters.
+    """
+    given = {name: name if name in facts.columns else "double(NULL)" for name in _MEASURES}
+    sums = (f"rint({given[name]} * 1E{digits}) AS sum_{name}" for name, digits in _MEASURES.items())
+    return facts.selectExpr(*keys, *sums, *(f"bigint({given[name]} IS NOT NULL) AS n_{name}" for name in _MEASURES))
+
+
+def add_up(tallies: DataFrame, *keys: str) -> DataFrame:
+    """One row of tallies per key."""
+    return tallies.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in TALLIES.names))
+
+
+def signals_from_tallies(vessel_ids: DataFrame, *tallies: DataFrame) -> DataFrame:
+    """The inputs of the score for each of ``vessel_ids``. Totals are 0 with nothing to count; unknown water is null.
 
     The tables are stacked and aggregated together. That takes one shuffle of partial sums and no
     join, so a vessel with a huge history costs no more than many small ones.
     """
-    facts = vessel_ids.withColumn("is_scored", F.lit(True)).unionByName(idle_events(events), allowMissingColumns=True)
-    for part in voyage_facts:
-        given = part.select(*(name for name in _VOYAGE_FACTS if name in part.columns))
-        facts = facts.unionByName(given, allowMissingColumns=True)
-
-    def or_zero(value: Column) -> Column:
-        return F.coalesce(value, F.lit(0.0))
-
-    def hours_of(event_type: str) -> Column:
-        return or_zero(exact_sum(F.when(F.col("event_type") == event_type, F.col("duration_hrs")), DURATION_DIGITS))
-
-    days = F.col("days_at_sea")
-    signals = facts.groupBy("vessel_id").agg(
-        or_zero(exact_sum(days, DURATION_DIGITS)).alias("total_days_at_sea"),
-        F.count(days).alias("n_voyages"),
-        or_zero(exact_mean(days, DURATION_DIGITS)).alias("avg_days_per_voyage"),
-        hours_of(LOITERING).alias("total_loitering_hrs"),
-        hours_of(GAP).alias("total_gap_hrs"),
-        exact_mean(F.col("sst_celsius"), SST_DIGITS).alias("avg_sst_celsius"),
-        exact_mean(F.col("chl_mg_m3"), CHL_DIGITS).alias("avg_chl_mg_m3"),
+
+    def total(name: str) -> Column:
+        return F.coalesce(F.sum(f"sum_{name}") / 10.0 ** _MEASURES[name], F.lit(0.0))
+
+    def mean(name: str) -> Column:
+        return F.try_divide(F.sum(f"sum_{name}"), F.sum(f"n_{name}")) / 10.0 ** _MEASURES[name]
+
+    scored = as_tallies(vessel_ids.select("vessel_id"), "vessel_id", "true AS is_scored")
+    counted = (each.selectExpr("vessel_id", "false", *TALLIES.names) for each in tallies)
+    signals = reduce(DataFrame.union, counted, scored).groupBy("vessel_id").agg(
+        total("days_at_sea").alias("total_days_at_sea"),
+        F.sum("n_days_at_sea").alias("n_voyages"),
+        F.coalesce(mean("days_at_sea"), F.lit(0.0)).alias("avg_days_per_voyage"),
+        total("loitering_hrs").alias("total_loitering_hrs"),
+        total("gap_hrs").alias("total_gap_hrs"),
+        mean("sst_celsius").alias("avg_sst_celsius"),
+        mean("chl_mg_m3").alias("avg_chl_mg_m3"),
         F.bool_or("is_scored").alias("is_scored"),
     )
     return signals.where("is_scored").drop("is_scored")
 
 
+def vessel_signals(vessel_ids: DataFrame, events: DataFrame, *voyage_facts: DataFrame) -> DataFrame:
+    """The inputs of the score for each of ``vessel_ids``, idle vessels included.
+
+    Between them, ``voyage_facts`` give each voyage's ``days_at_sea``, ``sst_celsius`` and ``chl_mg_m3``
+    once: as the stored voyages and their samples, or as one frame that has all three. Repeated events
+    and negative hours count.
+    """
+    facts = (idle_hours(events), *voyage_facts)
+    return signals_from_tallies(vessel_ids, *(as_tallies(each, "vessel_id") for each in facts))
+
+
 def with_water_weights(signals: DataFrame) -> DataFrame:
     """Add ``sst_weight`` and ``chl_weight``, taken from each vessel's mean water."""
     return signals.withColumns(

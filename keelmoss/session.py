@@ -22,6 +22,12 @@ TUNING = {
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # A run generates more classes than the default cache holds, and would compile them over and over.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A task writes a few partitions at most, and need not sort its rows to do so.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Streaming state holds a row per event, which must not live on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

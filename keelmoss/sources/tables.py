@@ -1,17 +1,16 @@
 """Parquet tables that change all at once or not at all.
 
 Spark's overwrite mode deletes before it writes, so a failed load would leave nothing. Here every load
-goes to a folder of its own, and a small record then names the folders and files that make up the table::
+goes to a folder of its own, and a small record then names the folders that make up the table::
 
     voyages/load=20260105T060000-1f3a9c0d/part-*.parquet
     voyages/_versions/000000001.json
 
-Output that no record names is never read, and a reader keeps the version it started with. No data is
-deleted or moved, which also suits object stores; see :meth:`Table.unused_paths`. A table takes one
-writer at a time.
+Only whole loads and whole partitions are replaced. Output that no record names is never read, and a
+reader keeps the version it started with. No data is deleted or moved, which also suits object stores;
+see :meth:`Table.unused_paths`. A table takes one writer at a time.
 """
 
-import posixpath
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -19,7 +18,7 @@ from datetime import UTC, datetime
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,7 +26,10 @@ from keelmoss.sources.files import Folder, Journal
 
 Tags = Mapping[str, Any]
 
-_PATH_WITHIN_TABLE = r".*/(load=.*)"
+# Chooses partitions by the values of the partition columns, as text.
+Partitions = Callable[..., bool]
+
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -40,9 +42,13 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.selectExpr(*(f"CAST(`{each.name}` AS {each.dataType.simpleString()})" for each in schema))
 
 
-def _partition_of(path: str) -> tuple[str, ...]:
-    _, *below_load = path.split("/")
-    return tuple(name for name in below_load if "=" in name)
+def _partition_folders(path: str) -> list[str]:
+    return [name for name in path.split("/")[1:] if not name.startswith("route=")]
+
+
+def _partition_of(path: str) -> tuple[str | None, ...]:
+    values = (unquote(name.partition("=")[2]) for name in _partition_folders(path))
+    return tuple(None if value == _NULL_PARTITION else value for value in values)
 
 
 @dataclass(frozen=True)
@@ -74,10 +80,18 @@ class Table:
         """The tags of the last replacement, updated by those of every change since."""
         return self._current().tags
 
-    def read(self) -> DataFrame:
-        """The rows as they are now, whatever changes later. A declared table that was never loaded is empty."""
+    def tag(self, tags: Tags) -> None:
+        """Update the tags and nothing else."""
         version = self._current()
-        return self._scan(version, version.paths)
+        self._commit(version, version.paths, {**version.tags, **tags}, self._schema_of(version))
+
+    def read(self, only: Partitions | None = None) -> DataFrame:
+        """The rows as they are now, whatever changes later. A declared table that was never loaded is empty.
+
+        With ``only``, the other partitions are not even listed.
+        """
+        version = self._current()
+        return self._scan(version, [path for path in version.paths if only is None or only(*_partition_of(path))])
 
     def create(self) -> None:
         """Make the table exist, empty, unless it already does."""
@@ -102,47 +116,51 @@ class Table:
             when_written()
         self._commit(version, written, tags or {}, schema)
 
+    def replace_routed(
+        self, rows: DataFrame, route: str, divert: Callable[[DataFrame], None], tags: Tags | None = None
+    ) -> None:
+        """Replace all rows by those whose column ``route`` has the given value, when the others have a use too.
+
+        All rows are computed and written once, by route. ``divert`` gets the others before the new ones are visible.
+        """
+        version, load = self._current(), self._new_load()
+        folder = f"{self._folder.path}/{load}"
+        rows.write.parquet(folder, partitionBy="route")
+        divert(self.spark.read.schema(rows.schema).parquet(folder).where(F.col("route") != route))
+        own = [path for path in self._contents([load]) if path == f"{load}/route={route}"]
+        self._commit(version, own, tags or {}, self.schema or rows.drop("route").schema)
+
     def append(self, rows: DataFrame, tags: Tags | None = None) -> None:
         """Add rows."""
         version = self._current()
         self._add(version, version.paths, rows, tags)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` has rows for. All others stay as they are."""
+    def replace_partitions(self, rows: DataFrame, tags: Tags | None = None, emptied: Partitions | None = None) -> None:
+        """Replace the partitions that ``rows`` has rows for. All others stay, except those that are ``emptied``."""
         version = self._current()
         schema = self._schema_of(version)
         written = self._write(rows.hint("rebalance", *self.partition_by), schema)
-        replaced = {_partition_of(path) for path in written}
+        replaced = set(map(_partition_of, written))
+        if emptied:
+            replaced |= {values for values in map(_partition_of, version.paths) if emptied(*values)}
         kept = [path for path in version.paths if _partition_of(path) not in replaced]
-        self._commit(version, kept + written, version.tags, schema)
+        self._commit(version, kept + written, {**version.tags, **(tags or {})}, schema)
 
-    def replace_matching(
-        self, stale: DataFrame, on: Column | list[str], rows: DataFrame, tags: Tags | None = None
-    ) -> None:
-        """Remove the rows that join ``stale`` and add ``rows``. Only files that hold such rows are rewritten."""
-        version = self._current()
-        matches = self._scan(version, version.paths, with_file=True).join(stale, on, "left_semi")
-        files = matches.select("_file").distinct().select(F.regexp_extract("_file", _PATH_WITHIN_TABLE, 1))
-        touched = {unquote(file) for (file,) in files.collect()}
-
-        # A folder that loses a file is from now on named by the files that it keeps.
-        opened = {posixpath.dirname(file) for file in touched}.intersection(version.paths)
-        kept = {*version.paths, *self._contents(opened)} - opened - touched
-        survivors = self._scan(version, sorted(touched)).join(stale, on, "left_anti")
-        self._add(version, sorted(kept), rows.select(*survivors.columns).union(survivors), tags)
-
-    def upsert(self, rows: DataFrame, key: list[str], tags: Tags | None = None) -> None:
-        """Add rows in place of the stored ones with the same key. They are read repeatedly, so materialise them."""
-        self.replace_matching(rows.select(*key), key, rows, tags)
-
-    def compact(self) -> None:
-        """Rewrite the many small loads that a stream leaves as one load of well-sized files."""
+    def as_stored(self) -> "Table":
+        """This table with the partitioning that its folders have, for callers that do not know its definition."""
+        folders = [name for path in self._current().paths[:1] for name in _partition_folders(path)]
+        partition_by = [name.partition("=")[0] for name in folders] or self.partition_by
+        return Table(self.spark, self._folder.path, self.schema, partition_by)
+
+    def compact(self, condense: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Rewrite the many small loads of a stream as one load of well-sized files, through ``condense`` if given."""
         version = self._current()
-        self._add(version, [], self._scan(version, version.paths).hint("rebalance", *self.partition_by), None)
+        rows = self._scan(version, version.paths)
+        self._add(version, [], (condense(rows) if condense else rows).hint("rebalance", *self.partition_by), None)
 
     def unused_paths(self) -> list[str]:
-        """The folders and files of replaced rows and failed loads. They can be deleted while no job uses the table."""
-        used = set(self._current().paths)
+        """The folders of replaced rows and failed loads. They can be deleted while no job uses the table."""
+        used = {path.partition("/route=")[0] for path in self._current().paths}
         partly_used = {path[:end] for path in used for end, letter in enumerate(path) if letter == "/"}
         unused, level = [], self._folder.names()
         while level:
@@ -161,23 +179,24 @@ class Table:
             raise FileNotFoundError(f"no table at {self._folder.path}")
         return self.schema
 
-    def _scan(self, version: _Version, paths: list[str], with_file: bool = False) -> DataFrame:
+    def _scan(self, version: _Version, paths: list[str]) -> DataFrame:
         schema, base = self._schema_of(version), self._folder.path
-        if paths:
-            rows = self.spark.read.load([f"{base}/{each}" for each in paths], "parquet", schema, basePath=base)
-        else:
-            rows = empty_frame(self.spark, schema)
-        columns = [f"`{name}`" for name in schema.names]
-        if with_file:
-            columns.append("_metadata.file_path AS _file" if paths else "'' AS _file")
-        return rows.selectExpr(*columns)
+        if not paths:
+            return empty_frame(self.spark, schema)
+        options = {"basePath": base} if _partition_of(paths[0]) else {}
+        rows = self.spark.read.load([f"{base}/{each}" for each in paths], "parquet", schema, **options)
+        return rows.selectExpr(*(f"`{name}`" for name in schema.names))
+
+    @staticmethod
+    def _new_load() -> str:
+        return f"load={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
     def _contents(self, folders: Iterable[str]) -> list[str]:
         return [f"{folder}/{name}" for folder in folders for name in self._folder.names(folder)]
 
     def _write(self, rows: DataFrame, schema: StructType) -> list[str]:
         """Write a new load and return its innermost folders."""
-        folders = [f"load={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"]
+        folders = [self._new_load()]
         conform(rows, schema).write.parquet(f"{self._folder.path}/{folders[0]}", partitionBy=self.partition_by)
         for _ in self.partition_by:
             folders = self._contents(folders)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keelmoss import schemas
-from keelmoss.schemas import DATE, TIME, struct_of
+from keelmoss.schemas import DATE, TEXT, TIME, struct_of
 from keelmoss.sources.scratch import scratch_folder
 from keelmoss.sources.tables import Table, Tags
 
@@ -87,7 +87,11 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """The rows of a stage's table, without the columns that only storage needs."""
-        return self.table(name).read().drop("loaded_at", "departure_month")
+        return self.table(name).read().drop("loaded_at", "departure_month", "outcome")
+
+    def archive(self, name: str) -> Table:
+        """The rows that were removed from a stage's table, each with the ``reason``."""
+        return self.open(TableSpec(f"archived_{name}", struct_of(with_load_time(STAGE_TABLES[name]), reason=TEXT)))
 
     def create_tables(self) -> None:
         """Create those of the five tables that are absent, leaving the others alone."""

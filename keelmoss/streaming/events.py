@@ -11,7 +11,7 @@ from keelmoss.operators.vessels import usable_ids
 from keelmoss.plans.stages import rejected_pages, triage_event_pages
 from keelmoss.schemas import DATE, DOUBLE, INT, LONG, TEXT, struct_of
 from keelmoss.settings import DEFAULTS, Settings
-from keelmoss.sources.scratch import materialise
+from keelmoss.sources.scratch import materialise, materialise_columnar
 from keelmoss.sources.warehouse import TableSpec, Warehouse, stamped, with_load_time
 from keelmoss.streaming.batches import Batch, start_job
 
@@ -24,7 +24,7 @@ _BAD_PAGE = with_load_time(struct_of(schemas.INPUTS["event_pages"], problem=TEXT
 INGESTED_EVENTS = TableSpec("ingested_events", _ENTRY)
 QUARANTINED_ENTRIES = TableSpec("quarantined_entries", _ENTRY)
 QUARANTINED_PAGES = TableSpec("quarantined_pages", _BAD_PAGE)
-CURRENT_EVENTS = TableSpec("current_events", struct_of(with_load_time(schemas.EVENT), n_deliveries=LONG))
+EVENT_VERSIONS = TableSpec("event_versions", struct_of(with_load_time(schemas.EVENT), n_deliveries=LONG))
 DAILY_ACTIVITY = TableSpec(
     "daily_activity", struct_of(event_date=DATE, event_type=TEXT, n_events=LONG, total_hrs=DOUBLE, n_late=LONG)
 )
@@ -46,17 +46,27 @@ def ingest_event_pages(
 
 
 def upsert_events(deliveries: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Keep the latest delivery of every event, in whatever order deliveries come."""
-    table = warehouse.open(CURRENT_EVENTS)
+    """Keep the latest delivery of every event, in whatever order deliveries come; see :func:`current_events`.
+
+    Spark's streaming state holds the winner of each id. A batch reads no table, and writes only what it changes.
+    """
+    table = warehouse.open(EVENT_VERSIONS)
 
     def apply(batch: Batch) -> None:
-        if batch.is_new_to(table):
-            arrived = batch.rows.withColumn("n_deliveries", F.lit(1))
-            rivals = table.read().join(arrived.select("event_id").distinct(), "event_id", "left_semi")
-            winners = latest_deliveries(rivals.unionByName(arrived, allowMissingColumns=True))
-            table.upsert(materialise(winners), ["event_id"], batch.tags)
+        # Spark saves a batch's state only if its rows are computed, so a replayed batch computes them too.
+        batch.append_to(table, batch.rows if batch.is_new_to(table) else materialise_columnar(batch.rows))
+
+    return start_job("upsert_events", latest_deliveries(deliveries), warehouse, apply, every, output_mode="update")
+
+
+def newest_versions(versions: DataFrame) -> DataFrame:
+    """Of the versions that batches wrote for each event, the last: it counts the most deliveries."""
+    return versions.groupBy("event_id").agg(F.max_by(F.struct("*"), "n_deliveries").alias("newest")).select("newest.*")
+
 
-    return start_job("upsert_events", deliveries, warehouse, apply, every)
+def current_events(warehouse: Warehouse) -> DataFrame:
+    """The latest delivery of every streamed event, and how many it had."""
+    return newest_versions(warehouse.open(EVENT_VERSIONS).read())
 
 
 def daily_activity(deliveries: DataFrame) -> DataFrame:

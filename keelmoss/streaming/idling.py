@@ -8,8 +8,8 @@ from keelmoss.analytics.activity import BERTH_DELAY_MICROS, SPELL_BREAK_MICROS,
 from keelmoss.functions.times import shifted
 from keelmoss.operators.events import events_of_type
 from keelmoss.schemas import BOOLEAN, DOUBLE, LOITERING, LONG, PORT_VISIT, TEXT, TIME, struct_of
-from keelmoss.sources.warehouse import TableSpec, Warehouse
-from keelmoss.streaming.batches import Batch, Horizon, start_job
+from keelmoss.sources.warehouse import Warehouse
+from keelmoss.streaming.batches import MONTH, Batch, Horizon, by_month, start_job, with_month
 
 # An idle spell of this many hours gives larvae time to settle on the hull.
 ALERT_HOURS = 48.0
@@ -17,9 +17,9 @@ ALERT_HOURS = 48.0
 _WAIT = struct_of(vessel_id=TEXT, start_time=TIME, end_time=TIME)
 _SPELL = struct_of(vessel_id=TEXT, spell_start=TIME, spell_end=TIME, spell_hrs=DOUBLE, n_events=LONG)
 
-IDLE_SPELLS = TableSpec("idle_spells", struct_of(_SPELL, is_alert=BOOLEAN))
-ARRIVAL_LOG = TableSpec("arrival_log", struct_of(vessel_id=TEXT, start_time=TIME, eez=TEXT))
-WAITS = TableSpec("waits", struct_of(_WAIT, port_arrival_time=TIME, port_eez=TEXT))
+IDLE_SPELLS = by_month("idle_spells", struct_of(_SPELL, is_alert=BOOLEAN))
+ARRIVAL_LOG = by_month("arrival_log", struct_of(vessel_id=TEXT, start_time=TIME, eez=TEXT))
+WAITS = by_month("waits", struct_of(_WAIT, port_arrival_time=TIME, port_eez=TEXT))
 
 
 def watch_idle_spells(
@@ -31,7 +31,7 @@ def watch_idle_spells(
     def apply(batch: Batch) -> None:
         if batch.is_new_to(table):
             horizon = Horizon(batch.rows, shifted(F.col("start_time"), -SPELL_BREAK_MICROS))
-            spells = idle_spells(batch.rows, horizon.onward(table.read(), "spell_end"))
+            spells = idle_spells(batch.rows, horizon.onward(horizon.open_months(table), "spell_end"))
             marked = spells.withColumn("is_alert", F.col("spell_hrs") >= alert_hours)
             horizon.replace_onward(table, "spell_end", marked, batch.tags)
 
@@ -56,12 +56,12 @@ def match_waits(
     earliest_end = F.when(is_visit, shifted(F.col("start_time"), -BERTH_DELAY_MICROS)).otherwise(F.col("end_time"))
 
     def apply(batch: Batch) -> None:
-        batch.append_to(arrivals, batch.rows.where(is_visit))
+        batch.append_to(arrivals, with_month(batch.rows.where(is_visit), "start_time"))
         if batch.is_new_to(table):
             horizon = Horizon(batch.rows, earliest_end)
-            known = horizon.onward(table.read(), "end_time").select(*_WAIT.names)
+            known = horizon.onward(horizon.open_months(table), "end_time").select(*_WAIT.names)
             waits = known.union(batch.rows.where(~is_visit).select(*_WAIT.names)).distinct()
-            matched = with_berth(waits, horizon.onward(arrivals.read(), "start_time"))
+            matched = with_berth(waits, horizon.onward(horizon.open_months(arrivals), "start_time"))
             horizon.replace_onward(table, "end_time", matched, batch.tags)
 
     columns = ["event_type", *_WAIT.names, "eez"]
@@ -72,4 +72,4 @@ def match_waits(
 
 def anchorage_waits(warehouse: Warehouse) -> DataFrame:
     """The stored loitering events that turned out to be waits for a berth."""
-    return warehouse.open(WAITS).read().where(F.isnotnull("port_arrival_time")).drop("end_month")
+    return warehouse.open(WAITS).read().where(F.isnotnull("port_arrival_time")).drop(MONTH)

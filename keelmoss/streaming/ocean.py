@@ -7,25 +7,29 @@ from pyspark.sql.streaming import StreamingQuery
 from keelmoss.operators import grids
 from keelmoss.operators.ocean import OceanGrid
 from keelmoss.operators.sampling import window_totals
-from keelmoss.schemas import CHL, DOUBLE, LONG, SST, TEXT, struct_of
+from keelmoss.schemas import CHL, DATE, DOUBLE, LONG, SST, TEXT, TIME, struct_of
 from keelmoss.settings import DEFAULTS, Settings
-from keelmoss.sources.scratch import materialise
+from keelmoss.sources.scratch import materialise_columnar
 from keelmoss.sources.warehouse import TableSpec, Warehouse
 from keelmoss.streaming.batches import Batch, start_job
 
+_KEY = struct_of(departure_month=DATE, voyage_id=LONG, variable_name=TEXT)
+_WINDOW = struct_of(voyage_id=LONG, mid_lat=DOUBLE, mid_lon=DOUBLE, window_start=TIME, window_end=TIME)
+
+FIXED_WINDOWS = TableSpec("fixed_windows", struct_of(_WINDOW, departure_month=DATE), ("departure_month",))
+
 # Counts and sums, unlike means, can be added to.
-SAMPLE_TOTALS = TableSpec(
-    "sample_totals", struct_of(voyage_id=LONG, variable_name=TEXT, n_values=LONG, value_sum=DOUBLE)
-)
+SAMPLE_TOTALS = TableSpec("sample_totals", struct_of(_KEY, n_values=LONG, value_sum=DOUBLE), ("departure_month",))
 
 
 def _contributions(windows: DataFrame, cells: DataFrame, settings: Settings) -> DataFrame:
     """What some cells add to each voyage and variable. Only voyages at sea on the cells' days are looked up."""
     earliest, latest = (cells.agg(bound("obs_time")).scalar() for bound in (F.min, F.max))
     at_sea = windows.where((F.col("window_start") <= latest) & (F.col("window_end") >= earliest))
-    totals = window_totals(at_sea, OceanGrid(cells, settings.box_degrees))
+    voyage = ["departure_month", "voyage_id"]
+    totals = window_totals(at_sea, OceanGrid(cells, settings.box_degrees, passing=True), voyage)
     per_variable = F.stack(F.lit(2), F.lit(SST), "n_sst_values", "sst_sum", F.lit(CHL), "n_chl_values", "chl_sum")
-    stacked = totals.select("voyage_id", per_variable.alias("variable_name", "n_values", "value_sum"))
+    stacked = totals.select(*voyage, per_variable.alias("variable_name", "n_values", "value_sum"))
     return stacked.where(F.col("n_values") > 0)
 
 
@@ -37,16 +41,24 @@ def maintain_samples(
     settings: Settings = DEFAULTS,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Add the streams of both grids, with days in any order, to the samples of fixed sampling windows."""
-    table = warehouse.open(SAMPLE_TOTALS)
-    key = ["voyage_id", "variable_name"]
+    """Add the streams of both grids, with days in any order, to the samples of fixed sampling windows.
+
+    The windows are stored at the first start, by departure month like the totals. A voyage is sampled only in that
+    month, so a batch reads and rewrites the months of its own days and no others.
+    """
+    fixed, table = warehouse.open(FIXED_WINDOWS), warehouse.open(SAMPLE_TOTALS)
+    if not table.tags():
+        fixed.replace(windows.hint("rebalance", "departure_month"))
 
     def apply(batch: Batch) -> None:
         if batch.is_new_to(table):
-            added = materialise(_contributions(windows, materialise(batch.rows), settings))
-            both = table.read().join(added, key, "left_semi").unionByName(added)
-            summed = both.groupBy(*key).agg(*(F.sum(name).alias(name) for name in ("n_values", "value_sum")))
-            table.replace_matching(added.select(*key), key, summed, batch.tags)
+            cells = materialise_columnar(batch.rows)
+            # Thinned cells lie in the analysis window, which bounds their months.
+            months = {month for (month,) in cells.select(F.col("obs_month").cast("string")).distinct().collect()}
+            earlier, at_sea = (each.read(only=lambda month: month in months) for each in (table, fixed))
+            both = earlier.unionByName(_contributions(at_sea, cells, settings))
+            summed = both.groupBy(*_KEY.names).agg(*(F.sum(name).alias(name) for name in ("n_values", "value_sum")))
+            table.replace_partitions(summed, batch.tags)
 
     cells = grids.as_cells(sst_grid, SST).unionByName(grids.as_cells(chl_grid, CHL))
     return start_job("maintain_samples", grids.thin(cells, settings), warehouse, apply, every)

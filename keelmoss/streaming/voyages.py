@@ -1,4 +1,8 @@
-"""Voyages and scores that follow a stream of events and are corrected when a visit comes late."""
+"""Voyages and scores that follow a stream of events and are corrected when a visit comes late.
+
+History is partitioned by month. A batch reads the months from its earliest new visit on, and knows the older ones
+only by one row per vessel and month: its last visit there, and the tallies of its voyages.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,49 +12,75 @@ from keelmoss import schemas
 from keelmoss.operators.events import events_of_type
 from keelmoss.operators.ocean import OceanGrid
 from keelmoss.operators.sampling import with_water
-from keelmoss.operators.scoring import score_fleet, vessel_signals
+from keelmoss.operators.scoring import TALLIES, add_up, as_tallies, idle_hours, score_fleet, signals_from_tallies
 from keelmoss.operators.vessels import usable_ids
 from keelmoss.operators.voyages import VISIT_ORDER, port_visits, voyages_between
 from keelmoss.schemas import DOUBLE, GAP, LOITERING, PORT_VISIT, TEXT, TIME, struct_of
 from keelmoss.settings import DEFAULTS, Settings
-from keelmoss.sources.scratch import materialise
-from keelmoss.sources.tables import Table
-from keelmoss.sources.warehouse import TableSpec, Warehouse
-from keelmoss.streaming.batches import Batch, Horizon, start_job
+from keelmoss.sources.scratch import materialise, materialise_columnar
+from keelmoss.sources.warehouse import TableSpec, Warehouse, stamped, with_load_time
+from keelmoss.streaming.batches import MONTH, Batch, Horizon, by_month, start_job, with_month
 
-_LOGGED = struct_of(**{name: schemas.EVENT[name].dataType for name in ("event_type", *VISIT_ORDER)})
+_VISIT = struct_of(**{name: schemas.EVENT[name].dataType for name in VISIT_ORDER})
 _SAMPLED = struct_of(vessel_id=TEXT, port_arrival_time=TIME, days_at_sea=DOUBLE, sst_celsius=DOUBLE, chl_mg_m3=DOUBLE)
+_VESSEL_TALLIES = struct_of(struct_of(vessel_id=TEXT), TALLIES)
 
-VISIT_LOG = TableSpec("visit_log", _LOGGED)
-LIVE_VOYAGES = TableSpec("live_voyages", schemas.UNNUMBERED_VOYAGES)
-SCORED_EVENT_LOG = TableSpec("scored_event_log", _LOGGED)
-SAMPLED_VOYAGES = TableSpec("sampled_voyages", _SAMPLED)
+LIVE_VOYAGES = by_month("live_voyages", schemas.UNNUMBERED_VOYAGES)
+LIVE_SCORES = TableSpec("live_scores", with_load_time(schemas.SCORES))
+SAMPLED_VOYAGES = by_month("sampled_voyages", _SAMPLED)
+VOYAGE_TALLIES = by_month("voyage_tallies", _VESSEL_TALLIES)
+IDLE_TALLIES = TableSpec("idle_tallies", _VESSEL_TALLIES)
 
 
-def _revised_voyages(batch: Batch, log: Table) -> tuple[Horizon, DataFrame]:
-    """The voyages that end at or after each vessel's earliest new visit, from a log that includes the batch.
+def _last_visits(visits: DataFrame, *key: str) -> DataFrame:
+    """Each key's last visit in the order that voyages follow."""
+    nulls_last = F.struct(*(F.struct(F.isnull(name), name) for name in VISIT_ORDER))
+    # Grouping by the bare key would reuse the partitions of a join before it, and so forbid splitting a hot vessel.
+    per_key = visits.groupBy(F.struct(*key))
+    return per_key.agg(F.max_by(F.struct(*visits.columns), nulls_last).alias("last")).select("last.*")
 
-    The first of them leaves from the last visit before that one, so visits are paired from there on.
-    """
-    arrived, visits = port_visits(batch.rows).select("vessel_id", "start_time"), port_visits(log.read())
-    horizon = Horizon(arrived, F.col("start_time"))
-    last_before = horizon.before(visits, "start_time").groupBy("vessel_id").agg(F.max("start_time"))
-    lead_in = Horizon(arrived.union(last_before), F.col("start_time"))
-    return horizon, horizon.onward(voyages_between(lead_in.onward(visits, "start_time")), "port_arrival_time")
+
+class _VisitHistory:
+    """A job's log of port visits, and each vessel's last visit in every month."""
+
+    def __init__(self, warehouse: Warehouse, name: str) -> None:
+        self._log = warehouse.open(by_month(name, _VISIT))
+        self._month_ends = warehouse.open(by_month(f"{name}_month_ends", _VISIT))
+
+    def take_in(self, batch: Batch, events: DataFrame) -> Horizon:
+        """Record a batch's visits. Returns their horizon: each vessel's earliest new visit."""
+        arrived = with_month(port_visits(events), "start_time")
+        horizon = Horizon(arrived, F.col("start_time"))
+        batch.append_to(self._log, arrived)
+        if batch.is_new_to(self._month_ends):
+            rivals = horizon.open_months(self._month_ends).unionByName(arrived)
+            self._month_ends.replace_partitions(_last_visits(rivals, "vessel_id", MONTH), batch.tags)
+        return horizon
+
+    def voyages_from(self, horizon: Horizon) -> DataFrame:
+        """The voyages that end at or after the horizon. The first of them leaves from the last visit before it."""
+        recent = horizon.open_months(self._log)
+        lead_in = _last_visits(horizon.before(recent.union(self._month_ends.read()), "start_time"), "vessel_id")
+        voyages = voyages_between(horizon.onward(recent, "start_time").union(lead_in).drop(MONTH))
+        return horizon.onward(voyages, "port_arrival_time")
 
 
 def maintain_voyages(events: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep a table of voyages current. They have no ids, since one late visit would renumber all that follow."""
-    log, table = warehouse.open(VISIT_LOG), warehouse.open(LIVE_VOYAGES)
+    visits, table = _VisitHistory(warehouse, "visit_log"), warehouse.open(LIVE_VOYAGES)
 
     def apply(batch: Batch) -> None:
-        batch.append_to(log, batch.rows)
         if batch.is_new_to(table):
-            horizon, voyages = _revised_voyages(batch, log)
-            horizon.replace_onward(table, "port_arrival_time", voyages, batch.tags)
+            horizon = visits.take_in(batch, batch.rows)
+            horizon.replace_onward(table, "port_arrival_time", visits.voyages_from(horizon), batch.tags)
+
+    arrivals = events_of_type(events, PORT_VISIT).select("event_type", *VISIT_ORDER)
+    return start_job("maintain_voyages", arrivals, warehouse, apply, every)
 
-    visits = events_of_type(events, PORT_VISIT).select(*_LOGGED.names)
-    return start_job("maintain_voyages", visits, warehouse, apply, every)
+
+def live_voyages(warehouse: Warehouse) -> DataFrame:
+    """The voyages that the streamed visits add up to."""
+    return warehouse.open(LIVE_VOYAGES).read().drop(MONTH)
 
 
 def maintain_scores(
@@ -61,18 +91,34 @@ def maintain_scores(
     settings: Settings = DEFAULTS,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Publish a complete scores table after every batch. Only new and corrected voyages are sampled."""
-    fleet_ids = materialise(usable_ids(vessels))
-    log, sampled = warehouse.open(SCORED_EVENT_LOG), warehouse.open(SAMPLED_VOYAGES)
+    """Publish the whole fleet's scores to ``live_scores`` after every batch. Only changed voyages are sampled.
+
+    The first batch also takes in the warehouse's stored events, so the stream should bring only further ones. The
+    five tables of the stages are left as they are.
+    """
+    fleet_ids, visits = materialise(usable_ids(vessels)), _VisitHistory(warehouse, "scored_visit_log")
+    sampled, sailed, idled, scores = map(warehouse.open, (SAMPLED_VOYAGES, VOYAGE_TALLIES, IDLE_TALLIES, LIVE_SCORES))
+
+    def scored(rows: DataFrame) -> DataFrame:
+        return events_of_type(rows, PORT_VISIT, LOITERING, GAP).select("event_type", *VISIT_ORDER)
 
     def apply(batch: Batch) -> None:
-        batch.append_to(log, batch.rows)
+        arrived = batch.rows if batch.number else batch.rows.union(scored(warehouse.read("events")))
+        horizon = visits.take_in(batch, arrived)
         if batch.is_new_to(sampled):
-            horizon, voyages = _revised_voyages(batch, log)
-            watered = with_water(voyages, ocean, settings, also=["port_arrival_time"])
+            watered = with_water(visits.voyages_from(horizon), ocean, settings, also=["port_arrival_time"])
             horizon.replace_onward(sampled, "port_arrival_time", watered, batch.tags)
-        signals = materialise(vessel_signals(fleet_ids, log.read(), sampled.read()))
-        warehouse.reload("vessel_scores", score_fleet(signals, settings), batch.tags)
+        monthly = add_up(as_tallies(horizon.open_months(sampled), "vessel_id", MONTH), "vessel_id", MONTH)
+        sailed.replace_partitions(monthly, batch.tags, emptied=horizon.reaches)
+        if batch.is_new_to(idled):
+            hours = idled.read().unionByName(as_tallies(idle_hours(arrived), "vessel_id"))
+            idled.replace(add_up(hours, "vessel_id"), batch.tags)
+        signals = materialise_columnar(signals_from_tallies(fleet_ids, sailed.read(), idled.read()))
+        scores.replace(stamped(score_fleet(signals, settings)), batch.tags)
+
+    return start_job("maintain_scores", scored(events), warehouse, apply, every)
+
 
-    scored = events_of_type(events, PORT_VISIT, LOITERING, GAP).select(*_LOGGED.names)
-    return start_job("maintain_scores", scored, warehouse, apply, every)
+def live_scores(warehouse: Warehouse) -> DataFrame:
+    """The scores that the latest batch published."""
+    return warehouse.open(LIVE_SCORES).read().drop("loaded_at")

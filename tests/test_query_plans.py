@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from keelmoss.analytics import activity, reports
 from keelmoss.operators.events import route_events
 from keelmoss.operators.joins import with_group_figures, with_key_in
-from keelmoss.operators.ocean import OceanGrid
-from keelmoss.operators.sampling import with_water
+from keelmoss.operators.sampling import sample_windows, with_water
 from keelmoss.operators.scoring import vessel_signals
 from keelmoss.operators.vessels import cap_per_search, usable_ids
 from keelmoss.operators.voyages import port_visits
 from keelmoss.plans import stages
 from keelmoss.sources.scratch import materialise
 from keelmoss.streaming.batches import Horizon
+from keelmoss.streaming.voyages import _last_visits
 from tests.builders import configured, event, events_frame, july
 
 
@@ -53,9 +53,13 @@ def test_the_search_cap_is_applied_before_the_shuffle(sample_fleet):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(cap_per_search(sample_fleet.found_vessels, 50)))
 
 
-def test_sampling_does_not_shuffle_voyages_by_place(sample_fleet):
-    plan = plan_of(sample_fleet.samples)
-    assert not re.search(r"hashpartitioning\([^)]*_row", plan) and "SortMergeJoin" not in plan
+def test_a_small_grid_is_broadcast_and_voyages_are_shuffled_once(sample_fleet):
+    plan = plan_of(sample_windows(materialise(sample_fleet.windows), sample_fleet.ocean))
+    assert plan.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in plan
+
+
+def test_the_second_pass_of_a_sweep_does_not_plan_the_first_carry_again(sample_fleet):
+    assert plan_of(activity.port_stays(sample_fleet.events)).count("+- Exchange") <= 5
 
 
 def test_signals_take_one_shuffle_and_no_join(sample_fleet, warehouse):
@@ -87,17 +91,39 @@ HOT_JOINS = {
     "entries to the fleet": lambda rows, fleet: route_events(rows, usable_ids(fleet.fresh_vessels)),
     "rows to their group": lambda rows, fleet: with_group_figures(rows, "vessel_id", F.count("*")),
     "rows to their keys": lambda rows, fleet: with_key_in(rows, "vessel_id", rows),
-    "boxes to a fine grid": lambda rows, fleet: OceanGrid(fleet.cells, 2.0, max_broadcast_series=0).totals(
-        rows, ["id"], F.col("lat"), F.col("lon"), F.col("start_time"), F.col("end_time")
-    ),
 }
 
 
-@pytest.mark.parametrize("join", HOT_JOINS.values(), ids=HOT_JOINS)
-def test_a_hot_join_key_is_split_over_tasks(spark, awkward_fleet, join):
+@pytest.fixture(scope="module")
+def hot_rows(spark):
+    """Rows of one vessel, at one place and time."""
     same_everywhere = {"vessel_id": "v2", "lat": 52.0, "lon": 4.0, "start_time": july(1), "end_time": july(9)}
-    constants = {name: F.lit(value) for name, value in {**same_everywhere, "bad_time": False}.items()}
-    rows = materialise(spark.range(0, 20_000, numPartitions=8).withColumns(constants))
+    constants = same_everywhere | {"bad_time": False, "event_id": "e", "eez": "z"}
+    rows = spark.range(0, 20_000, numPartitions=8)
+    return materialise(rows.withColumns({name: F.lit(value) for name, value in constants.items()}))
+
+
+@pytest.mark.parametrize("join", HOT_JOINS.values(), ids=HOT_JOINS)
+def test_a_hot_join_key_is_split_over_tasks(spark, awkward_fleet, hot_rows, join):
     with configured(spark, AS_IF_LARGE):
-        tasks = join(rows, awkward_fleet).withColumn("task", F.spark_partition_id()).toPandas()["task"]
+        tasks = join(hot_rows, awkward_fleet).withColumn("task", F.spark_partition_id()).toPandas()["task"]
     assert len(tasks) == 20_000 and tasks.value_counts().max() <= 20_000 / 4
+
+
+HOT_AGGREGATES = {
+    "a busy sea": lambda rows, fleet: fleet.ocean.totals(
+        rows, ["id"], F.col("lat"), F.col("lon"), F.col("start_time"), F.col("end_time")
+    ),
+    "a vessel's history": lambda rows, fleet: _last_visits(
+        Horizon(rows, F.col("end_time")).before(rows, "start_time"), "vessel_id"
+    ),
+}
+
+
+@pytest.mark.parametrize("step", HOT_AGGREGATES.values(), ids=HOT_AGGREGATES)
+def test_a_hot_key_is_split_before_it_is_aggregated_even_in_an_untuned_session(spark, awkward_fleet, hot_rows, step):
+    untuned = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "false", "spark.sql.shuffle.partitions": "40"}
+    with configured(spark, AS_IF_LARGE | untuned):
+        result = step(hot_rows, awkward_fleet)
+        result.collect()
+    assert "SortMergeJoin(skew=true)" in plan_of(result)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from keelmoss import schemas
+from keelmoss.plans.updates import upsert_vessels
 from keelmoss.schemas import INT, TEXT, struct_of
 from keelmoss.session import concurrently
 from keelmoss.sources.database import Database
@@ -55,22 +56,25 @@ def test_a_reader_keeps_the_version_it_started_with(table):
     assert (earlier.count(), table.read().count()) == (4, 1)
 
 
-def test_an_upsert_finds_its_keys_in_any_partition(spark, table):
-    table.upsert(frame(spark, SCHEMA, [(2, "c"), (3, "c"), (5, "c")]), ["key"])
-    assert values(table.read()) == [(1, "a"), (2, "c"), (3, "c"), (4, None), (5, "c")]
+def test_chosen_partitions_are_read_and_emptied_alone(spark, table):
+    untouched = files_of(table, "a")
+    assert values(table.read(only=lambda part: part in ("b: %", None)), "key") == [(2,), (3,), (4,)]
+    table.replace_partitions(frame(spark, SCHEMA, [(5, "c")]), {"batch": 1}, emptied=lambda part: part is None)
+    assert values(table.read()) == [(1, "a"), (2, "b: %"), (5, "c")]
+    assert files_of(table, "a") == untouched and table.tags() == {"origin": "first", "batch": 1}
 
 
-def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, tmp_path):
-    table = Table(spark, str(tmp_path), SCHEMA, ["part"])
-    table.replace(spark.range(0, 8, numPartitions=4).selectExpr("id AS key", "'old' AS part"))
-    first_files = set(table.read().inputFiles())
-    for key in (0, 7):
-        table.upsert(frame(spark, SCHEMA, [(key, "new")]), ["key"])
-    assert values(table.read()) == [(key, "new" if key in (0, 7) else "old") for key in range(8)]
-    assert len(first_files & set(table.read().inputFiles())) == len(table.unused_paths()) == 2
+def test_a_version_names_folders_and_never_a_data_file(spark, table, tmp_path):
+    table.append(frame(spark, SCHEMA, [(5, "a")]))
+    table.replace_partitions(frame(spark, SCHEMA, [(6, None)]))
+    assert not any(".parquet" in record.read_text() for record in tmp_path.glob("*/_versions/*.json"))
 
-    table.replace_partitions(frame(spark, SCHEMA, [(9, "old")]))
-    assert values(table.read(), "key") == [(0,), (7,), (9,)]
+
+def test_a_failed_merge_leaves_the_earlier_table(spark, warehouse):
+    warehouse.reload("vessels", frame(spark, schemas.VESSELS, [("V1", "1")]))
+    with pytest.raises(JOB_FAILURE):
+        upsert_vessels(warehouse, failing(warehouse.read("vessels")))
+    assert values(warehouse.read("vessels"), "vessel_id", "imo") == [("V1", "1")]
 
 
 def test_replacing_a_partition_twice_adds_no_rows(spark, table):
@@ -145,8 +149,9 @@ def test_intermediate_results_lie_in_the_shared_folder_until_their_scope_ends(sp
     assert all(file.exists() for file in lasting) and not any(file.exists() for file in passing)
 
 
-def test_a_cluster_must_name_a_shared_checkpoint_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_a_shared_checkpoint_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
