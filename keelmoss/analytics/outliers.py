@@ -1,6 +1,6 @@
 """Vessels that behave unlike ships of their type, whose scores therefore deserve a second look."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from keelmoss.analytics.reports import SCORE, scores_with_identity
@@ -14,11 +14,8 @@ from keelmoss.sources.scratch import materialise
 # The usual limit for robust z-scores, after Iglewicz and Hoaglin.
 MAX_DEVIATIONS = 3.5
 
-# Fewer ships than this do not show what is normal for a type.
-MIN_PEERS = 10
-
-# The quartiles of a normal distribution lie this many standard deviations apart.
-_QUARTILE_SPAN = 1.349
+# A tenth of a normal distribution lies more than this many standard deviations above its median, and a tenth below.
+_DECILE_DEVIATIONS = 1.2816
 
 # Differences of a fifth are never remarkable, however alike the peers are.
 _MIN_LOG_SPREAD = 0.2
@@ -27,50 +24,56 @@ _MIN_LOG_SPREAD = 0.2
 _LEVEL_DIGITS = 2
 
 
-def _habits(events: DataFrame) -> DataFrame:
-    """One ``value`` per vessel and ``trait``: how often it stays in port, loiters and goes silent, and for how long."""
-    hours = elapsed_hours(F.col("start_time"), F.col("end_time"))
-    measures = {"count": F.count("*").cast("double"), "mean_hrs": F.avg(hours), "total_hrs": F.sum(hours)}
+def _habits(fleet: DataFrame, events: DataFrame) -> DataFrame:
+    """One ``value`` per vessel and ``trait``: how often it stays in port, loiters and goes silent, and for how long.
+
+    What a vessel never does has a count and a total of 0, and no mean.
+    """
+    kinds, hours, traits = (PORT_VISIT, LOITERING, GAP), elapsed_hours(F.col("start_time"), F.col("end_time")), {}
+    for kind in kinds:
+        own = F.when(F.col("event_type") == kind, hours)
+        traits |= {f"{kind}_count": F.count(own), f"{kind}_mean_hrs": F.avg(own), f"{kind}_total_hrs": F.sum(own)}
+    per_vessel = events_of_type(events, *kinds).where(hours >= 0).groupBy("vessel_id")
+    measured = per_vessel.agg(*(trait.cast("double").alias(name) for name, trait in traits.items()))
     return (
-        events_of_type(events, PORT_VISIT, LOITERING, GAP)
-        .where(hours >= 0)
-        .groupBy("vessel_id", "event_type")
-        .agg(*(measure.alias(name) for name, measure in measures.items()))
-        .unpivot(["vessel_id", "event_type"], list(measures), "measure", "value")
-        .select("vessel_id", F.concat_ws("_", "event_type", "measure").alias("trait"), "value")
+        fleet.join(measured, "vessel_id", "left")
+        .fillna(0, [name for name in traits if not name.endswith("_mean_hrs")])
+        .unpivot(fleet.columns, list(traits), "trait", "value")
+        .where(F.isnotnull("value"))
     )
 
 
+def _norms(traits: DataFrame, peers: list[str]) -> DataFrame:
+    """The median level of each group, and its spread ``below`` and ``above`` that, from its first and last decile.
+
+    Deciles are rounded towards the median, so even in a group of three the extremes do not set their own norm.
+    """
+    level, usual = F.col("level"), quantile("level", 0.5)
+    skipped = F.least(F.ceil((F.col("n_total") - 1) / 10), F.floor((F.col("n_total") - 1) / 2))
+    low, high = (F.max(F.when(F.col("n_below") <= at, level)) for at in (skipped, F.col("n_total") - 1 - skipped))
+    gaps = {"below": usual - low, "above": high - usual}
+    spreads = (F.greatest(gap / _DECILE_DEVIATIONS, F.lit(_MIN_LOG_SPREAD)).alias(name) for name, gap in gaps.items())
+    return histogram(traits, peers, "level").groupBy(*peers).agg(usual.alias("usual_level"), *spreads)
+
+
 def unusual_vessels(
     scores: DataFrame, vessels: DataFrame, events: DataFrame, max_deviations: float = MAX_DEVIATIONS
 ) -> DataFrame:
     """The scored vessels with a trait far from what is normal for their type, and the trait that is farthest.
 
-    Traits are compared as logarithms, against the median and the quartiles of the type, so that the
-    outliers being sought do not shift the norm. ``deviations`` is negative for too little of something.
+    Traits are compared as logarithms, against the median and the deciles of the type, so that the outliers
+    being sought do not shift the norm, and what over a tenth of a type does is never unusual. Every type is judged,
+    however few ships it has. ``deviations`` is negative for too little of something.
     """
     peers = ["vessel_type_query", "trait"]
     fleet = scores_with_identity(scores, vessels).select("vessel_id", "vessel_type_query", SCORE, "risk_category")
-    level = round_scaled(F.log1p("value"), _LEVEL_DIGITS)
-    traits = materialise(_habits(events).join(fleet, "vessel_id").withColumn("level", level))
-
-    def quartile(number: int) -> Column:
-        return quantile("level", number / 4)
-
-    norms = (
-        histogram(traits, peers, "level")
-        .where(F.col("n_total") >= MIN_PEERS)
-        .groupBy(*peers)
-        .agg(
-            quartile(2).alias("usual_level"),
-            F.greatest((quartile(3) - quartile(1)) / _QUARTILE_SPAN, F.lit(_MIN_LOG_SPREAD)).alias("spread"),
-        )
-    )
-    deviations = (F.col("level") - F.col("usual_level")) / F.col("spread")
+    traits = materialise(_habits(fleet, events).withColumn("level", round_scaled(F.log1p("value"), _LEVEL_DIGITS)))
+    difference = F.col("level") - F.col("usual_level")
+    deviations = difference / F.when(difference < 0, F.col("below")).otherwise(F.col("above"))
     finding = F.struct("trait", "value", F.expm1("usual_level").alias("usual_value"), deviations.alias("deviations"))
     farthest = F.max_by(finding, F.struct(F.abs(deviations), "trait"))
     return (
-        traits.join(norms, peers)
+        traits.join(_norms(traits, peers), peers)
         .where(F.abs(deviations) > max_deviations)
         .groupBy(*fleet.columns)
         .agg(F.count("*").alias("n_unusual_traits"), farthest.alias("farthest"))

@@ -1,19 +1,20 @@
 """Each voyage's likely path: from port to port through its events at sea, and around the land between them."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keelmoss.analytics.audits import MAX_SPEED_KMH
 from keelmoss.functions import sea_paths
 from keelmoss.functions.geo import EARTH_RADIUS_KM, great_circle_km, is_placeholder, valid_position, wrap_longitude
-from keelmoss.functions.times import DAY_MICROS, HOUR_MICROS, midnight, shifted, utc_date
+from keelmoss.functions.times import DAY_MICROS, HOUR_MICROS, elapsed_hours, midnight, shifted, utc_date
 from keelmoss.operators.events import events_of_type
 from keelmoss.operators.intervals import with_next_marker
 from keelmoss.operators.ocean import OceanGrid, mean_sst_celsius
-from keelmoss.operators.ordered import consecutive_pairs
+from keelmoss.operators.ordered import consecutive_pairs, running_sum, sweep
 from keelmoss.operators.voyages import has_both_times
 from keelmoss.schemas import ENCOUNTER, GAP, LOITERING
 from keelmoss.session import partitions_for
@@ -23,6 +24,11 @@ from keelmoss.sources.scratch import materialise
 cloudpickle.register_pickle_by_value(sea_paths)
 
 _CROSSING = ("from_row", "from_column", "to_row", "to_column")
+_DEPARTURE = ("port_departure_time", "from_lat", "from_lon")
+_ARRIVAL = ("port_arrival_time", "to_lat", "to_lon")
+
+# Whether a voyage has a path, or why not.
+ROUTED, NO_FIX, IMPOSSIBLE = "routed", "no_fix", "impossible"
 
 
 def _square(lat: str, lon: str) -> tuple[Column, Column]:
@@ -33,30 +39,44 @@ def _is_fix(lat: str, lon: str) -> Column:
     return valid_position(F.col(lat), F.col(lon)) & ~is_placeholder(F.col(lat), F.col(lon))
 
 
-def land_squares(sst_cells: DataFrame) -> frozenset[sea_paths.Square]:
-    """The one-degree squares, 64,800 at most, whose cells never have a temperature. Unknown squares count as sea."""
-    squares = sst_cells.groupBy(*_square("latitude", "longitude")).agg(F.count("cell_value").alias("n_values"))
-    return frozenset(tuple(square) for square in squares.where(F.col("n_values") == 0).drop("n_values").collect())
+def _within_reach(start: Sequence[str], goal: Sequence[str]) -> Column:
+    """Whether a ship can sail between two fixes, each given as the names of its time, latitude and longitude."""
+    (since, *origin), (until, *destination) = map(F.col, start), map(F.col, goal)
+    return great_circle_km(*origin, *destination) <= MAX_SPEED_KMH * elapsed_hours(since, until)
+
+
+def mask_from(sst_cells: DataFrame) -> DataFrame:
+    """A land mask for the one-degree squares that a grid covers: land is where no cell ever has a temperature."""
+    squares = sst_cells.groupBy(*_square("latitude", "longitude"))
+    return squares.agg(F.count("cell_value") == 0).toDF("lat_cell", "lon_cell", "is_land")
+
+
+def _route_status() -> Column:
+    located = F.coalesce(has_both_times() & _is_fix("from_lat", "from_lon") & _is_fix("to_lat", "to_lon"), F.lit(False))
+    return F.when(~located, NO_FIX).when(_within_reach(_DEPARTURE, _ARRIVAL), ROUTED).otherwise(IMPOSSIBLE)
 
 
 def _legs(voyages: DataFrame, events: DataFrame) -> DataFrame:
-    """The stretches between each voyage's known positions: its two ports and the events that start on the way."""
-    located = voyages.where(has_both_times() & _is_fix("from_lat", "from_lon") & _is_fix("to_lat", "to_lon"))
-    ends = F.stack(F.lit(2), "port_departure_time", "from_lat", "from_lon", "port_arrival_time", "to_lat", "to_lon")
-    ports = located.select("voyage_id", "vessel_id", ends.alias("at", "lat", "lon"))
+    """The stretches between each voyage's known positions: its two ports and the events that start on the way.
 
+    An event is a false position, and left out, if the ship could not get there from one port and on to the other.
+    """
+    fix = ("at", "lat", "lon")
+    ports = voyages.select("voyage_id", "vessel_id", F.stack(F.lit(2), *_DEPARTURE, *_ARRIVAL).alias(*fix))
     at_sea = events_of_type(events, LOITERING, ENCOUNTER, GAP).where(F.isnotnull("start_time") & _is_fix("lat", "lon"))
     sightings = at_sea.select("vessel_id", F.col("start_time").alias("at"), "lat", "lon")
-    voyage = F.struct("voyage_id", "port_departure_time", "port_arrival_time")
     on_the_way = (
-        with_next_marker(sightings, "at", located, "port_arrival_time", voyage)
-        .where("next.port_departure_time < at AND at < next.port_arrival_time")
-        .select("next.voyage_id", *sightings.columns)
+        with_next_marker(sightings, "at", voyages, "port_arrival_time", F.struct("voyage_id", *_DEPARTURE, *_ARRIVAL))
+        .select("*", "next.*")
+        .where("port_departure_time < at AND at < port_arrival_time")
+        .where(_within_reach(_DEPARTURE, fix) & _within_reach(fix, _ARRIVAL))
+        .select(*ports.columns)
     )
-    waypoint = ["voyage_id", "at", "lat", "lon"]
-    takes_time = F.expr("voyage_id = next_voyage_id AND at < next_at")
-    waypoints = ports.union(materialise(on_the_way))
-    return consecutive_pairs(waypoints, waypoint, own=ports.columns, following=waypoint, keep=takes_time)
+    waypoint = ["voyage_id", *fix]
+    # Of positions at one instant only one is used, so that each leg begins where the one before it ends.
+    one_per_instant = on_the_way.groupBy("voyage_id", "at").agg(F.min(F.struct("*")).alias("first")).select("first.*")
+    waypoints, same_voyage = ports.union(materialise(one_per_instant)), F.expr("voyage_id = next_voyage_id")
+    return consecutive_pairs(waypoints, waypoint, own=ports.columns, following=waypoint, keep=same_voyage)
 
 
 def _with_paths(crossings: DataFrame, land: frozenset[sea_paths.Square]) -> DataFrame:
@@ -74,47 +94,86 @@ def _with_paths(crossings: DataFrame, land: frozenset[sea_paths.Square]) -> Data
     return spread.mapInArrow(search, f"{crossings.schema.toDDL()}, squares ARRAY<ARRAY<INT>>, detour DOUBLE")
 
 
-def route_steps(
-    voyages: DataFrame, events: DataFrame, land: frozenset[sea_paths.Square], ocean: OceanGrid
-) -> DataFrame:
-    """One row for each square that a voyage passes: when, for how long and how far, and the water there that day.
-
-    ``leg_number`` and ``step`` give the order. Each distinct pair of squares is searched once, however many
-    ships sail it, and a leg's time and distance are shared evenly among its squares.
-    """
-    ends = (*_square("lat", "lon"), *_square("next_lat", "next_lon"))
-    legs = _legs(voyages, events).withColumns(dict(zip(_CROSSING, ends)))
+def _passages(legs: DataFrame, land: frozenset[sea_paths.Square]) -> DataFrame:
+    """The squares of all legs in one sequence per voyage. A square in which two legs meet occurs once."""
+    legs = legs.withColumns(dict(zip(_CROSSING, (*_square("lat", "lon"), *_square("next_lat", "next_lon")))))
     # The planner cannot know how long the paths come out, so it must not decide to broadcast them.
     routed = legs.join(_with_paths(legs.select(*_CROSSING), land).hint("merge"), list(_CROSSING))
+    n_squares, place = F.size("squares"), F.col("place")
+    chained = sweep(routed, "voyage_id", ["pair_number"], {"last_step": running_sum(n_squares - 1)})
 
-    n_squares, square = F.size("squares"), F.col("square")
     micros_each = (F.unix_micros("next_at") - F.unix_micros("at")) / n_squares
-    direct_km = great_circle_km(*map(F.col, ("lat", "lon", "next_lat", "next_lon")))
     detour_km = F.col("detour") * EARTH_RADIUS_KM
-    steps = routed.select("*", F.posexplode("squares").alias("step", "square")).select(
-        "voyage_id",
-        "vessel_id",
-        F.col("pair_number").alias("leg_number"),
-        "step",
-        shifted(F.col("at"), ((F.col("step") + 0.5) * micros_each).cast("long")).alias("passed_at"),
-        (square[0] + 0.5).alias("lat"),
-        (square[1] + 0.5).alias("lon"),
-        (micros_each / HOUR_MICROS).alias("hrs"),
-        ((direct_km + detour_km) / n_squares).alias("km"),
-        (detour_km / n_squares).alias("detour_km"),
+    leg_km = great_circle_km(*map(F.col, ("lat", "lon", "next_lat", "next_lon"))) + detour_km
+    square = (F.col("square")[axis].alias(name) for axis, name in enumerate(("lat_cell", "lon_cell")))
+    return (
+        chained.select("*", F.posexplode("squares").alias("place", "square"))
+        .groupBy("voyage_id", "vessel_id", (F.col("last_step") - n_squares + 1 + place).alias("step"), *square)
+        .agg(
+            F.min(shifted(F.col("at"), (place * micros_each).cast("long"))).alias("entered_at"),
+            F.sum(micros_each / HOUR_MICROS).alias("hrs"),
+            F.sum(leg_km / n_squares).alias("km"),
+            F.sum(detour_km / n_squares).alias("detour_km"),
+            F.bool_or(leg_km > MAX_SPEED_KMH * elapsed_hours(F.col("at"), F.col("next_at"))).alias("too_fast"),
+        )
     )
-    day = midnight(utc_date(F.col("passed_at")))
+
+
+def route_steps(voyages: DataFrame, events: DataFrame, land_mask: DataFrame, ocean: OceanGrid) -> DataFrame:
+    """One row for each square that a voyage passes: when, for how long and how far, and the water there that day.
+
+    ``step`` counts a voyage's squares from 0. A leg's time and distance are shared evenly among its squares, and
+    ``too_fast`` marks those of a leg that no ship could sail in its time. ``surface`` is ``sea`` or ``land`` by the
+    mask, or ``unknown`` where that says nothing; paths treat unknown squares as sea.
+
+    A voyage without both times and positions, or one too fast for a ship, gets one row that has only its
+    ``route_status``. Each distinct pair of squares is searched once, however many ships sail it.
+    """
+    square = ["lat_cell", "lon_cell"]
+    on_globe = land_mask.where(F.col("lat_cell").between(-90, 89) & F.col("lon_cell").between(-180, 179))
+    # At most the 64,800 squares of the globe.
+    mask = materialise(on_globe.groupBy(*square).agg(F.bool_or("is_land").alias("is_land")))
+    land = frozenset(map(tuple, mask.where("is_land").select(*square).collect()))
+
+    judged, is_routed = voyages.withColumn("route_status", _route_status()), F.col("route_status") == ROUTED
+    steps = (
+        _passages(_legs(judged.where(is_routed), events), land)
+        .join(F.broadcast(mask), square, "left")
+        .select(
+            "voyage_id",
+            "vessel_id",
+            F.lit(ROUTED).alias("route_status"),
+            "step",
+            "entered_at",
+            (F.col("lat_cell") + 0.5).alias("lat"),
+            (F.col("lon_cell") + 0.5).alias("lon"),
+            F.when(F.col("is_land"), "land").when(~F.col("is_land"), "sea").otherwise("unknown").alias("surface"),
+            "hrs",
+            "km",
+            "detour_km",
+            "too_fast",
+        )
+    )
+    day = midnight(utc_date(shifted(F.col("entered_at"), (F.col("hrs") * HOUR_MICROS / 2).cast("long"))))
     sampled = ocean.totals(steps, steps.columns, F.col("lat"), F.col("lon"), day, shifted(day, DAY_MICROS - 1))
-    return sampled.select(*steps.columns, mean_sst_celsius().alias("sst_celsius"))
+    unrouted = judged.where(~is_routed).select("voyage_id", "vessel_id", "route_status")
+    watered = sampled.select(*steps.columns, mean_sst_celsius().alias("sst_celsius"))
+    return watered.unionByName(unrouted, allowMissingColumns=True)
 
 
 def route_summaries(steps: DataFrame) -> DataFrame:
-    """Per voyage: the distance along its path, the part that land adds, and its water weighted by time."""
-    sampled_hrs = F.sum(F.when(F.isnotnull("sst_celsius"), F.col("hrs")).otherwise(0.0))
-    return steps.groupBy("voyage_id", "vessel_id").agg(
-        F.count_if(F.col("step") == 0).alias("n_legs"),
+    """Per voyage: its path's length, the shares of that which are doubtful, and its water weighted by time."""
+
+    def where(condition: Column, measure: str) -> Column:
+        return F.sum(F.col(measure) * condition.cast("int"))
+
+    doubts = {name: F.col("surface") == name for name in ("land", "unknown")} | {"too_fast": F.col("too_fast")}
+    sampled_hrs = where(F.isnotnull("sst_celsius"), "hrs")
+    return steps.groupBy("voyage_id", "vessel_id", "route_status").agg(
+        F.count("step").alias("n_squares"),
         F.sum("km").alias("route_km"),
         F.sum("detour_km").alias("detour_km"),
+        *(F.try_divide(where(doubt, "km"), F.sum("km")).alias(f"{name}_share") for name, doubt in doubts.items()),
         F.sum("hrs").alias("voyage_hrs"),
         sampled_hrs.alias("sampled_hrs"),
         F.try_divide(F.sum(F.col("sst_celsius") * F.col("hrs")), sampled_hrs).alias("sst_celsius"),

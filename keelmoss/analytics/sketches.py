@@ -24,11 +24,17 @@ def zone_month_sketches(events: DataFrame) -> DataFrame:
 
 
 def vessels_by_zone(sketches: DataFrame) -> DataFrame:
-    """Events and estimated vessels per zone and month, per zone, per month and overall, from the sketches alone."""
-    return sketches.cube("eez", "event_month").agg(
-        F.sum("n_events").alias("n_events"),
-        F.hll_sketch_estimate(F.hll_union_agg("vessel_sketch")).alias("approx_vessels"),
+    """Events and estimated vessels per zone and month, per zone, per month and overall, from the sketches alone.
+
+    The overall row is always there, with zeros if there is no sketch.
+    """
+    zone, month = F.col("eez"), F.col("event_month")
+    figures = (
+        F.coalesce(F.sum("n_events"), F.lit(0)).alias("n_events"),
+        F.hll_sketch_estimate(F.hll_union_agg("vessel_sketch", True)).alias("approx_vessels"),
     )
+    parts = sketches.groupingSets([[zone, month], [zone], [month]], zone, month).agg(*figures)
+    return parts.unionByName(sketches.agg(*figures), allowMissingColumns=True)
 
 
 def voyage_quantiles(voyages: DataFrame, vessels: DataFrame) -> DataFrame:

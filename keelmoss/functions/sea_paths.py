@@ -2,7 +2,7 @@
 
 import heapq
 import math
-from collections.abc import Container, Iterator
+from collections.abc import Container
 from itertools import pairwise, product
 
 Square = tuple[int, int]
@@ -10,28 +10,30 @@ Square = tuple[int, int]
 # A mile of land costs this many of sea, so a path crosses it only for a canal or an inland port.
 LAND_PENALTY = 25.0
 
-# Overrating the distance still to go narrows the search; a path costs at most this much more than the best.
-_HASTE = 1.25
-
 # The sine and cosine of the latitude at the centre of each row of squares.
 _ROWS = {row: (math.sin(math.radians(row + 0.5)), math.cos(math.radians(row + 0.5))) for row in range(-90, 90)}
 
 
-def _arc(one: Square, other: Square) -> float:
+def arc(one: Square, other: Square) -> float:
     """The angle between the centres of two squares, in radians."""
     (sine, cosine), (other_sine, other_cosine) = _ROWS[one[0]], _ROWS[other[0]]
     alignment = sine * other_sine + cosine * other_cosine * math.cos(math.radians(other[1] - one[1]))
     return math.acos(max(-1.0, min(1.0, alignment)))
 
 
-def _wrapped(lon: int) -> int:
-    return (lon + 180) % 360 - 180
+# From a square in each row: the row of each neighbour, how many columns east it lies, and how far away.
+_MOVES = {
+    row: [
+        (row + north, east, arc((row, 0), (row + north, east)))
+        for north, east in product((-1, 0, 1), repeat=2)
+        if (north or east) and row + north in _ROWS
+    ]
+    for row in _ROWS
+}
 
 
-def _neighbours(square: Square) -> Iterator[Square]:
-    for north, east in product((-1, 0, 1), repeat=2):
-        if (north or east) and square[0] + north in _ROWS:
-            yield square[0] + north, _wrapped(square[1] + east)
+def _wrapped(lon: int) -> int:
+    return (lon + 180) % 360 - 180
 
 
 def _straight(start: Square, goal: Square) -> list[Square]:
@@ -41,34 +43,43 @@ def _straight(start: Square, goal: Square) -> list[Square]:
     return [*((start[0] + round(north * share), _wrapped(start[1] + round(east * share))) for share in shares), goal]
 
 
+def runs_aground(here: Square, there: Square, goal: Square, land: Container[Square]) -> bool:
+    """Whether a step ends on land, or squeezes between two corners of it. Ports lie on coasts, so the goal is sea."""
+    if there in land and there != goal:
+        return True
+    return here[0] != there[0] and here[1] != there[1] and (here[0], there[1]) in land and (there[0], here[1]) in land
+
+
+def _cheapest(start: Square, goal: Square, land: Container[Square]) -> list[Square]:
+    """An A* search. The distance to the goal never overrates the cost, so no path is cheaper."""
+    costs, came_from = {start: 0.0}, {}
+    frontier = [(0.0, 0.0, start)]
+    while frontier[0][2] != goal:
+        _, cost, here = heapq.heappop(frontier)
+        if cost > costs[here]:
+            continue
+        for row, east, length in _MOVES[here[0]]:
+            there = row, _wrapped(here[1] + east)
+            known = costs.get(there, math.inf)
+            if cost + length < known:
+                onward = cost + length * (LAND_PENALTY if runs_aground(here, there, goal, land) else 1.0)
+                if onward < known:
+                    costs[there], came_from[there] = onward, here
+                    heapq.heappush(frontier, (onward + arc(there, goal), onward, there))
+    path = [goal]
+    while path[-1] != start:
+        path.append(came_from[path[-1]])
+    return path[::-1]
+
+
 def sea_path(start: Square, goal: Square, land: Container[Square]) -> tuple[list[Square], float]:
     """The squares from ``start`` to ``goal``, and how much longer than the straight line they are, in radians.
 
-    The straight line is taken if it meets no land; otherwise an A* search goes around. Ports lie on
-    coasts, so the two ends never count as land.
+    The straight line is taken if it meets no land, and otherwise the cheapest way around.
     """
-
-    def aground(here: Square, there: Square) -> bool:
-        diagonal = here[0] != there[0] and here[1] != there[1]
-        between_corners = diagonal and (here[0], there[1]) in land and (there[0], here[1]) in land
-        return between_corners or (there in land and there != goal)
-
     straight = _straight(start, goal)
-    if not any(aground(*step) for step in pairwise(straight)):
+    if not any(runs_aground(*step, goal, land) for step in pairwise(straight)):
         return straight, 0.0
-
-    came_from: dict[Square, Square] = {}
-    frontier = [(0.0, 0.0, start, start)]
-    while goal not in came_from:
-        _, cost, here, previous = heapq.heappop(frontier)
-        if here not in came_from:
-            came_from[here] = previous
-            for there in _neighbours(here):
-                if there not in came_from:
-                    onward = cost + _arc(here, there) * (LAND_PENALTY if aground(here, there) else 1.0)
-                    heapq.heappush(frontier, (onward + _HASTE * _arc(there, goal), onward, there, here))
-    path = [goal]
-    while path[-1] != start:
-        path.append(came_from[path[-1]])
-    sailed, direct = (sum(_arc(*step) for step in pairwise(squares)) for squares in (path, straight))
-    return path[::-1], max(0.0, sailed - direct)
+    path = _cheapest(start, goal, land)
+    sailed, direct = (sum(arc(*step) for step in pairwise(squares)) for squares in (path, straight))
+    return path, max(0.0, sailed - direct)

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelmoss.functions.geo import is_placeholder
-from keelmoss.functions.numeric import clamp
 from keelmoss.functions.times import midnight
 from keelmoss.learning.supervised import Learner, ridge, with_features
 from keelmoss.operators.voyages import direct_km, has_valid_ends
@@ -23,11 +22,15 @@ _SHORTEST_DAYS = 0.05
 # A vessel's own pace counts half once it has this many voyages.
 _VOYAGES_FOR_HALF_TRUST = 3
 
-_LONGEST_DAYS = 365.0
+# Only keeps the exponential, and sums of it, finite.
+_LARGEST_EXPONENT = 300.0
 
-LEARNER = Learner(
-    lambda: [ridge()], "predicted_days", lambda _: clamp(F.exp("prediction") - _SHORTEST_DAYS, 0.0, _LONGEST_DAYS)
-)
+
+def _days(log_days: Column) -> Column:
+    return F.greatest(F.exp(F.least(log_days, F.lit(_LARGEST_EXPONENT))) - _SHORTEST_DAYS, F.lit(0.0))
+
+
+LEARNER = Learner(lambda: [ridge()], "predicted_days", lambda _: _days(F.col("prediction")))
 
 
 def _log_days() -> Column:

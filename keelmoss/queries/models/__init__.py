@@ -1,4 +1,7 @@
-"""Fitted and learned models. Each query saves its model and returns its results on data it did not learn from."""
+"""Fitted and learned models. Each query saves its model and returns its results on data it did not learn from.
+
+``keep_in`` names a warehouse for the model. Without it, the model lasts only as long as the application.
+"""
 
 from datetime import date
 
@@ -11,8 +14,12 @@ from keelmoss.sources.models import ModelStore
 from keelmoss.sources.warehouse import Warehouse
 
 
-def _store(spark: SparkSession, name: str) -> ModelStore:
-    return ModelStore(Warehouse.temporary(spark), name)
+def _warehouse(spark: SparkSession, keep_in: str | None) -> Warehouse:
+    return Warehouse(spark, keep_in) if keep_in else Warehouse.temporary(spark)
+
+
+def _store(spark: SparkSession, keep_in: str | None, name: str) -> ModelStore:
+    return ModelStore(_warehouse(spark, keep_in), name)
 
 
 def fit_score_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,45 +28,50 @@ def fit_score_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.fit_score_weights(fleet.inputs.read("hull_inspections"), fleet.scores)
 
 
-def seasonal_sst_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def seasonal_sst_model(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """The stored table of each grid point's seasonal temperature curve, for use on days without a grid."""
-    fleet, table = Fleet.at(spark, data_dir), Warehouse.temporary(spark).table("seasonal_curves")
+    fleet, table = Fleet.at(spark, data_dir), _warehouse(spark, keep_in).table("seasonal_curves")
     table.replace(curves.fit_seasonal_curves(fleet.sst_cells, fleet.settings.date_from))
     return table.read()
 
 
-def predict_hull_fouling(spark: SparkSession, data_dir: str, cutoff: date = date(2026, 1, 21)) -> DataFrame:
+def predict_hull_fouling(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2026, 1, 21), keep_in: str | None = None
+) -> DataFrame:
     """The growth expected at each inspection from ``cutoff`` on, learned from the earlier ones."""
     fleet = Fleet.at(spark, data_dir)
     inspections, features = fleet.inputs.read("hull_inspections"), fouling.hull_features(fleet.signals, fleet.vessels)
-    return fouling.predict_hull_fouling(inspections, features, cutoff, _store(spark, "fouling"))
+    return fouling.predict_hull_fouling(inspections, features, cutoff, _store(spark, keep_in, "fouling"))
 
 
-def predict_voyage_days(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 11, 1)) -> DataFrame:
+def predict_voyage_days(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2025, 11, 1), keep_in: str | None = None
+) -> DataFrame:
     """The expected length of each voyage that departs from ``cutoff`` on, learned from those that had arrived."""
-    fleet, warehouse = Fleet.at(spark, data_dir), Warehouse.temporary(spark)
+    fleet, warehouse = Fleet.at(spark, data_dir), _warehouse(spark, keep_in)
     store, paces = ModelStore(warehouse, "voyage_days"), warehouse.table("vessel_paces")
     return voyage_days.predict_voyage_days(fleet.voyages, fleet.vessels, cutoff, store, paces)
 
 
-def forecast_monthly_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_monthly_exposure(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Each vessel's exposure in the window's last month, forecast from the months before."""
     fleet = Fleet.at(spark, data_dir)
     monthly, settings = monthly_exposure(fleet.voyages, fleet.events), fleet.settings
-    return forecast.forecast_exposure(monthly, settings.first_month, settings.last_month, _store(spark, "forecast"))
+    store = _store(spark, keep_in, "forecast")
+    return forecast.forecast_exposure(monthly, settings.first_month, settings.last_month, store)
 
 
-def classify_vessel_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_vessel_type(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """The ship type that behaviour suggests, for vessels whose registry gives none."""
     fleet = Fleet.at(spark, data_dir)
-    return vessel_type.classify_vessel_type(fleet.vessels, fleet.events, _store(spark, "vessel_type"))
+    return vessel_type.classify_vessel_type(fleet.vessels, fleet.events, _store(spark, keep_in, "vessel_type"))
 
 
-def exposure_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def exposure_segments(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """The fleet in four groups of similar operating profile."""
-    return segments.exposure_segments(Fleet.at(spark, data_dir).scores, _store(spark, "segments"))
+    return segments.exposure_segments(Fleet.at(spark, data_dir).scores, _store(spark, keep_in, "segments"))
 
 
-def estimate_missing_chl(spark: SparkSession, data_dir: str) -> DataFrame:
+def estimate_missing_chl(spark: SparkSession, data_dir: str, keep_in: str | None = None) -> DataFrame:
     """Chlorophyll for voyages that lack it, and for a held-out fifth that shows the error."""
-    return chlorophyll.estimate_missing_chl(Fleet.at(spark, data_dir).samples, _store(spark, "chlorophyll"))
+    return chlorophyll.estimate_missing_chl(Fleet.at(spark, data_dir).samples, _store(spark, keep_in, "chlorophyll"))

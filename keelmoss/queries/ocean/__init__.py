@@ -24,11 +24,12 @@ def sea_route_reconstruction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each voyage's likely path around land, square by square, with the temperature within a degree of each."""
     fleet = Fleet.at(spark, data_dir)
     ocean = OceanGrid(grids.across_date_line(grids.thin(fleet.sst_cells), 1.0), box_degrees=1.0)
-    return sea_routes.route_steps(fleet.voyages, fleet.events, sea_routes.land_squares(fleet.sst_cells), ocean)
+    mask = fleet.inputs.read("land_mask") if fleet.inputs.has("land_mask") else sea_routes.mask_from(fleet.sst_cells)
+    return sea_routes.route_steps(fleet.voyages, fleet.events, mask, ocean)
 
 
 def sea_route_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each voyage's distance along that path, the detour that land forces, and the mean water it crossed."""
+    """Each voyage's distance along that path, how much of it is certain, and the mean water it crossed."""
     return sea_routes.route_summaries(sea_route_reconstruction(spark, data_dir))
 
 

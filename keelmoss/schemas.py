@@ -101,6 +101,7 @@ INPUTS = {
     "sst_cells": struct_of(GRID_POINT, analysed_sst=DOUBLE),
     "chl_cells": struct_of(GRID_POINT, chl=DOUBLE),
     "hull_inspections": struct_of(inspection_id=LONG, vessel_id=TEXT, inspected_at=TIME, fouled_pct=DOUBLE),
+    "land_mask": struct_of(lat_cell=LONG, lon_cell=LONG, is_land=BOOLEAN),
 }
 
 # Results of the five stages. Each gains a ``loaded_at`` column when it is stored.

@@ -37,6 +37,10 @@ class Inputs:
         """Where the named table is read from."""
         return self.paths.get(name, f"{self.folder}/{name}.{self.file_format}")
 
+    def has(self, name: str) -> bool:
+        """Whether an optional table was named or lies in the folder."""
+        return name in self.paths or Folder(self.spark, self.path(name)).exists()
+
     def read(self, name: str) -> DataFrame:
         """The named table. A missing or damaged file is an error, never an empty result."""
         return self.spark.read.load(self.path(name), self.file_format, schemas.INPUTS[name], mode="FAILFAST")
@@ -50,6 +54,6 @@ class Inputs:
 
     def search_scope(self) -> DataFrame:
         """The configured vessel searches, or the default ones if the folder holds no such table."""
-        if "search_scope" in self.paths or Folder(self.spark, self.path("search_scope")).exists():
+        if self.has("search_scope"):
             return self.read("search_scope")
         return search_scope_of(self.spark)

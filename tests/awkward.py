@@ -156,6 +156,7 @@ def write_awkward_inputs(folder: Path, seed: int = 1) -> None:
             )
             for number in range(80)
         ],
+        "land_mask": [(row, column, draw.random() < 0.1) for row in range(-90, 90, 2) for column in range(-20, 20)],
     }
     for name, rows in tables.items():
         write_input(folder / f"{name}.parquet", name, rows)

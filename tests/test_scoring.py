@@ -104,5 +104,16 @@ def test_a_vessel_is_unusual_only_against_its_own_type(spark):
     events = [event("loitering", july(1), july(1, length), vessel_id=name) for name, (_, length) in zip(ids, fleet)]
     flagged = outliers.unusual_vessels(scores, frame(spark, schemas.VESSELS, vessels), events_frame(spark, events))
     assert values(flagged, "vessel_id", "trait", "value", "usual_value") == [
-        ("V015", "loitering_total_hrs", 200, pytest.approx(10, abs=0.1))
+        ("V015", "loitering_total_hrs", 200, pytest.approx(10, abs=0.1)),
+        ("V033", "loitering_total_hrs", 900, pytest.approx(1, abs=0.1)),
     ]
+
+
+def test_never_calling_at_port_is_unusual_and_a_habit_of_a_third_of_the_type_is_not(spark):
+    scores = scores_of(spark, sailing(*[1] * 21))
+    ids = [vessel_id for (vessel_id,) in values(scores, "vessel_id")]
+    vessels = frame(spark, schemas.VESSELS, [{"vessel_id": name, "vessel_type_query": "CARGO"} for name in ids])
+    events = [event("port_visit", july(day), july(day, 10), vessel_id=name) for name in ids[1:] for day in (1, 5, 9)]
+    events += [event("gap", july(2), july(4), vessel_id=name) for name in ids[:7]]
+    flagged = outliers.unusual_vessels(scores, vessels, events_frame(spark, events))
+    assert values(flagged, "vessel_id", "trait", "value") == [("V000", "port_visit_total_hrs", 0)]
