@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from keelmoss.operators.sampling import sampling_windows
-from keelmoss.plans import dashboard, runs, stages, updates
+from keelmoss.plans import dashboard, runs, stages, updates, upkeep
 from keelmoss.plans.fleet import Fleet
 from keelmoss.queries import catalogue
 from keelmoss.session import build_session
@@ -52,6 +52,11 @@ class _Call:
             return self.fleet.all_cells
         return self.warehouse.table(stages.OCEAN_CELLS.name).read()
 
+    @cached_property
+    def database(self) -> Database:
+        login = {"user": self.args.user, "password": os.environ.get(PASSWORD_VARIABLE)}
+        return Database(self.spark, self.args.url, {key: value for key, value in login.items() if value})
+
     def stream(self, name: str = "vessel_events") -> DataFrame:
         return self.fleet.inputs.stream(name, self.args.files_per_batch)
 
@@ -63,17 +68,24 @@ def _run(call: _Call) -> None:
 
 
 def _rescore(call: _Call) -> None:
-    """Rebuild voyages, samples and scores from vessels and events that are already stored."""
-    if call.args.from_inputs:
-        stored = call.fleet.vessels, call.fleet.events
+    """Rebuild voyages, samples and scores from the vessels and events in a warehouse or a relational database."""
+    if call.args.url:
+        runs.rescore_from_database(call.database, call.fleet.all_cells, call.settings)
+    elif call.args.from_inputs:
+        runs.rescore_stored(call.fleet.vessels, call.fleet.events, call.cells, call.warehouse, call.settings)
     else:
-        stored = call.warehouse.read("vessels"), call.warehouse.read("events")
-    runs.rescore_stored(*stored, call.cells, call.warehouse, call.settings)
+        stored = call.warehouse.read
+        runs.rescore_stored(stored("vessels"), stored("events"), call.cells, call.warehouse, call.settings)
 
 
 def _merge(call: _Call) -> None:
-    """Merge a fresh download into the stored vessels and events, and rescore the vessels that it touches."""
-    updates.merge_download(call.warehouse, call.fleet, call.cells)
+    """Merge a fresh download into the stored vessels and events, and bring the other three tables up to date."""
+    upkeep.refresh_from_download(call.warehouse, call.fleet.inputs, call.cells, call.settings)
+
+
+def _advance(call: _Call) -> None:
+    """Start the analysis window later: archive inactive vessels and expired events, and rescore what remains."""
+    upkeep.advance_analysis_window(call.warehouse, call.cells, call.args.to, call.settings)
 
 
 def _load_grids(call: _Call) -> None:
@@ -95,9 +107,7 @@ def _dashboard(call: _Call) -> None:
 
 def _publish(call: _Call) -> None:
     """Replace the stage tables in a relational database."""
-    login = {"user": call.args.user, "password": os.environ.get(PASSWORD_VARIABLE)}
-    database = Database(call.spark, call.args.url, {key: value for key, value in login.items() if value})
-    database.publish({name: call.warehouse.read(name) for name in call.args.tables})
+    call.database.publish({name: call.warehouse.read(name) for name in call.args.tables})
 
 
 def _print_unused(table: Table) -> None:
@@ -114,8 +124,8 @@ def _status(call: _Call) -> None:
 
 def _compact(call: _Call) -> None:
     """Rewrite the many small files that a stream leaves in a table. Stop the stream first."""
-    table = call.warehouse.table(call.args.table)
-    table.compact()
+    table = call.warehouse.table(call.args.table).as_stored()
+    table.compact(events.newest_versions if call.args.table == events.EVENT_VERSIONS.name else None)
     _print_unused(table)
 
 
@@ -189,6 +199,8 @@ def build_parser() -> argparse.ArgumentParser:
     stored.add_argument("--warehouse", required=True, help="folder of the stored tables")
     grids = argparse.ArgumentParser(add_help=False)
     grids.add_argument("--stored-grids", action="store_true", help="sample the grids that load-grids stored")
+    login = argparse.ArgumentParser(add_help=False)
+    login.add_argument("--user", help=f"of the database; the password is taken from ${PASSWORD_VARIABLE}")
 
     def command(
         name: str, action: Callable[[_Call], None], *shared: argparse.ArgumentParser
@@ -200,16 +212,20 @@ def build_parser() -> argparse.ArgumentParser:
 
     run = command("run", _run, inputs, stored, grids)
     run.add_argument("--fresh", action="store_true", help="repeat the finished stages of a stopped run")
-    rescore = command("rescore", _rescore, inputs, stored, grids)
+    rescore = command("rescore", _rescore, inputs, grids, login)
+    store = rescore.add_mutually_exclusive_group(required=True)
+    store.add_argument("--warehouse", help="folder of the stored tables")
+    store.add_argument("--url", help="JDBC URL of a database with the tables vessels and events")
     rescore.add_argument("--from-inputs", action="store_true", help="use the input tables vessels and vessel_events")
     command("merge", _merge, inputs, stored, grids)
+    advance = command("advance", _advance, inputs, stored, grids)
+    advance.add_argument("--to", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD", help="the new start")
     command("load-grids", _load_grids, inputs, stored)
     backfill = command("backfill", _backfill, inputs, stored, grids)
     backfill.add_argument("--month", required=True, type=_month, metavar="YYYY-MM")
     command("dashboard", _dashboard, stored)
-    publish = command("publish", _publish, stored)
+    publish = command("publish", _publish, stored, login)
     publish.add_argument("--url", required=True, help="JDBC URL")
-    publish.add_argument("--user", help=f"the password is taken from ${PASSWORD_VARIABLE}")
     publish.add_argument("--tables", nargs="+", default=list(STAGE_TABLES), choices=STAGE_TABLES)
     command("status", _status, stored)
     command("compact", _compact, stored).add_argument("table")
@@ -226,7 +242,10 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command."""
-    args = build_parser().parse_args(argv)
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    if args.action is _rescore and args.url and (args.from_inputs or args.stored_grids):
+        parser.error("--from-inputs and --stored-grids need --warehouse")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("keelmoss").setLevel(logging.INFO)
     args.action(_Call(SparkSession.getActiveSession() or build_session(), args))

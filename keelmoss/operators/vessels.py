@@ -72,10 +72,14 @@ def first_sightings(found: DataFrame) -> DataFrame:
     return found.where(has_text(F.col("vessel_id"))).groupBy("vessel_id").agg(first.alias("first")).select("first.*")
 
 
+def is_active(settings: Settings = DEFAULTS) -> Column:
+    """False only for vessels known to have stopped transmitting before the analysis window."""
+    return F.coalesce(parse_utc(F.col("tx_date_to")) >= midnight(settings.date_from), F.lit(True))
+
+
 def active_vessels(vessels: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Drop vessels known to have stopped transmitting before the analysis window."""
-    last_heard = parse_utc(F.col("tx_date_to"))
-    return vessels.where(F.coalesce(last_heard >= midnight(settings.date_from), F.lit(True)))
+    """The vessels that may still have been transmitting when the analysis window began."""
+    return vessels.where(is_active(settings))
 
 
 def flag_usable(vessels: DataFrame) -> DataFrame:

@@ -28,9 +28,6 @@ Summary = dict[str, Any]
 
 OCEAN_CELLS = TableSpec("ocean_cells", schemas.OCEAN_CELLS, ("variable_name", "obs_month"))
 
-# Event types are free text. A summary names this many, the most frequent ones.
-_TYPES_IN_SUMMARY = 50
-
 
 def _announce(table: str, **summary: Any) -> Summary:
     logger.info("stored %s: %s", table, summary)
@@ -42,11 +39,32 @@ def rejected_pages(decoded: DataFrame, input_name: str) -> DataFrame:
     return stamped(decoded.where(F.isnotnull("problem")).select(*schemas.INPUTS[input_name].names, "problem"))
 
 
+def _routed_entries(pages: DataFrame, fleet_ids: DataFrame, settings: Settings) -> DataFrame:
+    flat = flatten_events(page_entries(pages, schemas.EVENT_ENTRY, with_bad_pages=True))
+    return route_events(flat, fleet_ids, settings).withColumn("outcome", F.when(F.isnull("problem"), F.col("outcome")))
+
+
 def triage_event_pages(pages: DataFrame, fleet_ids: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Parse event pages once, for several readers: entries with their ``outcome``, bad pages with their ``problem``."""
-    flat = flatten_events(page_entries(pages, schemas.EVENT_ENTRY, with_bad_pages=True))
-    routed = route_events(flat, fleet_ids, settings)
-    return materialise_columnar(routed.withColumn("outcome", F.when(F.isnull("problem"), F.col("outcome"))))
+    return materialise_columnar(_routed_entries(pages, fleet_ids, settings))
+
+
+def set_aside(warehouse: Warehouse, triaged: DataFrame) -> None:
+    """Store the bad event pages with their ``problem``, and the entries with a malformed time with the ``reason``."""
+    malformed = triaged.where(F.col("outcome") == BAD_TIME)
+    entries = malformed.select("page_id", "entry_index", *schemas.EVENTS.names, F.col("outcome").alias("reason"))
+    concurrently(
+        warehouse.spark,
+        lambda: warehouse.table("rejected_event_pages").replace(rejected_pages(triaged, "event_pages")),
+        lambda: warehouse.table("malformed_events").replace(stamped(entries)),
+    )
+
+
+def listed_vessels(warehouse: Warehouse, pages: DataFrame, scope: DataFrame, settings: Settings) -> DataFrame:
+    """The fleet that saved search pages list. Bad pages are stored with their ``problem``."""
+    decoded = materialise_columnar(flatten_vessels(page_entries(pages, schemas.VESSEL_ENTRY, with_bad_pages=True)))
+    warehouse.table("rejected_vessel_pages").replace(rejected_pages(decoded, "vessel_pages"))
+    return select_fleet(decoded.where(F.isnull("problem")), scope, settings)
 
 
 def kept_entries(pages: DataFrame, vessels: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -59,9 +77,7 @@ def load_vessels(
     warehouse: Warehouse, pages: DataFrame, scope: DataFrame, settings: Settings = DEFAULTS, tags: Tags | None = None
 ) -> Summary:
     """Stage 1: store the fleet that the saved search pages list. This empties the other four tables."""
-    decoded = materialise_columnar(flatten_vessels(page_entries(pages, schemas.VESSEL_ENTRY, with_bad_pages=True)))
-    warehouse.table("rejected_vessel_pages").replace(rejected_pages(decoded, "vessel_pages"))
-    warehouse.reload("vessels", select_fleet(decoded.where(F.isnull("problem")), scope, settings), tags)
+    warehouse.reload("vessels", listed_vessels(warehouse, pages, scope, settings), tags)
     n_rows, n_usable = warehouse.read("vessels").agg(F.count("*"), F.count_if("usable")).first()
     return _announce("vessels", n_rows=n_rows, n_usable=n_usable)
 
@@ -70,27 +86,23 @@ def load_vessels(
 def load_events(
     warehouse: Warehouse, pages: DataFrame, vessels: DataFrame, settings: Settings = DEFAULTS, tags: Tags | None = None
 ) -> Summary:
-    """Stage 2: store the events of usable vessels that overlap the analysis window, from the pages of all feeds."""
-    triaged = triage_event_pages(pages, usable_ids(vessels), settings)
-    malformed = triaged.where(F.col("outcome") == BAD_TIME).select("page_id", "entry_index", *schemas.EVENTS.names)
-    concurrently(
-        warehouse.spark,
-        lambda: warehouse.table("rejected_event_pages").replace(rejected_pages(triaged, "event_pages")),
-        lambda: warehouse.table("malformed_events").replace(stamped(malformed)),
-    )
-    warehouse.reload("events", triaged.where(F.col("outcome") == KEPT), tags)
-    stored = warehouse.read("events")
-    n_rows, by_type = concurrently(
-        warehouse.spark, stored.count, lambda: reports.event_type_counts(stored).take(_TYPES_IN_SUMMARY)
-    )
-    return _announce("events", n_rows=n_rows, by_type=dict(by_type))
+    """Stage 2: store the events of usable vessels that overlap the analysis window, from the pages of all feeds.
+
+    Event types are free text and may be many, so their counts go to the table ``event_type_counts``.
+    """
+    routed = _routed_entries(pages, usable_ids(vessels), settings).withColumn("route", F.coalesce("outcome", "problem"))
+    wanted = routed.where(F.isnotnull("problem") | F.col("outcome").isin(KEPT, BAD_TIME))
+    warehouse.table("events").replace_routed(stamped(wanted), KEPT, lambda others: set_aside(warehouse, others), tags)
+    stored, by_type = warehouse.read("events"), warehouse.table("event_type_counts")
+    n_rows, _ = concurrently(warehouse.spark, stored.count, lambda: by_type.replace(reports.event_type_counts(stored)))
+    return _announce("events", n_rows=n_rows)
 
 
 @scratch_scope()
 def load_voyages(warehouse: Warehouse, events: DataFrame, tags: Tags | None = None) -> Summary:
-    """Stage 3: store the voyages in the events. This empties the ocean samples, which refer to voyage ids."""
+    """Stage 3: store the voyages and report their lengths. This empties the samples, which refer to voyage ids."""
     warehouse.reload("voyages", derive_voyages(events), tags)
-    return _announce("voyages", **reports.voyage_counts(warehouse.read("voyages")).first().asDict())
+    return _announce("voyages", **reports.days_at_sea_summary(warehouse.read("voyages")).first().asDict())
 
 
 @scratch_scope()
@@ -98,7 +110,7 @@ def load_environmental(
     warehouse: Warehouse, voyages: DataFrame, cells: DataFrame, settings: Settings = DEFAULTS, tags: Tags | None = None
 ) -> Summary:
     """Stage 4: store the water that each voyage met. Months without cells give nulls."""
-    ocean = OceanGrid(grids.thin(cells, settings), settings.box_degrees)
+    ocean = OceanGrid(grids.thin(cells, settings), settings.box_degrees, passing=True)
     warehouse.reload("environmental", environmental_table(voyages, ocean, settings), tags)
     n_rows, n_with_sst, n_with_chl = reports.environment_coverage(warehouse.read("environmental")).first()
     return _announce("environmental", n_rows=n_rows, n_with_sst=n_with_sst, n_with_chl=n_with_chl)

@@ -3,35 +3,43 @@
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelmoss import schemas
 from keelmoss.analytics import audits, reports
 from keelmoss.operators import grids
 from keelmoss.operators.events import last_entries, latest_deliveries, with_duration
-from keelmoss.operators.joins import with_key_in
 from keelmoss.operators.ocean import OceanGrid
 from keelmoss.operators.sampling import sample_windows, sampling_windows, with_water
 from keelmoss.operators.scoring import score_fleet, vessel_signals
 from keelmoss.operators.vessels import usable_ids
 from keelmoss.operators.voyages import derive_voyages
-from keelmoss.plans.fleet import Fleet
-from keelmoss.plans.stages import kept_entries
 from keelmoss.session import concurrently
 from keelmoss.settings import DEFAULTS, Settings
 from keelmoss.sources.scratch import materialise, scratch_scope
-from keelmoss.sources.tables import Table
-from keelmoss.sources.warehouse import Warehouse, stamped, with_departure_month
+from keelmoss.sources.warehouse import STAGE_TABLES, TableSpec, Warehouse, stamped, with_departure_month
 
 
-def _upsert(table: Table, batch: DataFrame, key: str) -> DataFrame:
-    """Merge a batch with unique keys into a table. Returns the table's rows, each with its ``outcome``."""
-    stored_keys = table.read().select(key).distinct().withColumn("outcome", F.lit("replaced"))
-    fresh = materialise(stamped(batch))
-    table.upsert(fresh, [key])
-    outcomes = fresh.select(key).join(stored_keys, key, "left").fillna({"outcome": "inserted"})
-    return table.read().join(outcomes, key, "left").fillna({"outcome": "kept"})
+def _upsert(warehouse: Warehouse, name: str, batch: DataFrame, key: str) -> DataFrame:
+    """Merge a batch with unique keys into a stage's table, as a new load that records each row's ``outcome``.
+
+    A batch row replaces all stored rows with its key. Stored rows without a key stay, and are not shuffled.
+    """
+    schema = schemas.struct_of(STAGE_TABLES[name], loaded_at=schemas.TIME)
+    stored, whole_row = warehouse.table(name).read().select(*schema.names), F.struct(*schema.names)
+    copy = F.row_number().over(Window.partitionBy(key).orderBy(key))
+    old = stored.where(F.isnotnull(key)).select(key, whole_row.alias("old"), copy.alias("copy"))
+    outcome = F.when(F.isnull("new"), "kept").when(F.isnull("old"), "inserted").otherwise("replaced")
+    merged = (
+        old.join(stamped(batch).select(key, whole_row.alias("new")), key, "full")
+        .where("new IS NULL OR old IS NULL OR copy = 1")
+        .select(F.coalesce("new", "old").alias("row"), outcome.alias("outcome"))
+        .select("row.*", "outcome")
+    )
+    table = warehouse.open(TableSpec(name, schemas.struct_of(schema, outcome=schemas.TEXT)))
+    table.replace(merged.union(stored.where(F.isnull(key)).withColumn("outcome", F.lit("kept"))))
+    return table.read()
 
 
 def upsert_vessels(warehouse: Warehouse, fresh_vessels: DataFrame) -> DataFrame:
@@ -39,12 +47,12 @@ def upsert_vessels(warehouse: Warehouse, fresh_vessels: DataFrame) -> DataFrame:
 
     Returns the fleet, with each vessel's ``outcome``: inserted, replaced or kept.
     """
-    return _upsert(warehouse.table("vessels"), fresh_vessels, "vessel_id")
+    return _upsert(warehouse, "vessels", fresh_vessels, "vessel_id")
 
 
 def _quarantine_unkeyed(warehouse: Warehouse, events: DataFrame, origin: str) -> None:
     unkeyed = events.where(F.isnull("event_id")).select(*schemas.EVENT.names, "loaded_at")
-    warehouse.table(f"{origin}_without_id").replace(unkeyed)
+    warehouse.table(f"{origin}_without_id").replace(unkeyed.withColumn("reason", F.lit("missing_id")))
 
 
 def deduplicate_events(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
@@ -67,7 +75,7 @@ def merge_events(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
     Returns the events, each with its ``outcome``: inserted, replaced or kept.
     """
     _quarantine_unkeyed(warehouse, stamped(entries), "entries")
-    return _upsert(warehouse.table("events"), last_entries(entries), "event_id")
+    return _upsert(warehouse, "events", last_entries(entries), "event_id")
 
 
 @scratch_scope()
@@ -83,7 +91,7 @@ def rescore_vessels(
     vessels = materialise(vessels.select("vessel_id", "usable"))
     vessel_ids = usable_ids(vessels)
     history = events.join(vessel_ids, "vessel_id", "left_semi")
-    voyages, _ = concurrently(warehouse.spark, lambda: derive_voyages(history), ocean.prepared)
+    voyages, _ = concurrently(warehouse.spark, lambda: derive_voyages(history), lambda: ocean.series)
     fresh = vessel_signals(vessel_ids, history, with_water(voyages, ocean, settings))
     unchanged = warehouse.read("vessel_scores").join(vessels, "vessel_id", "left_anti")
     signals = materialise(unchanged.select(*schemas.SIGNALS.names).unionByName(fresh))
@@ -115,24 +123,6 @@ def rescore_changed_vessels(
     )
 
 
-@scratch_scope()
-def merge_download(warehouse: Warehouse, download: Fleet, cells: DataFrame) -> None:
-    """Take a fresh download into a warehouse: merge its vessels and events by id, and update the scores.
-
-    Only vessels that the download lists, or that lose an event to one, are worked out again. The voyages
-    and environmental tables keep their ids and rows until the next rescoring of everything.
-    """
-    settings, vessels = download.settings, materialise(download.fresh_vessels)
-    entries = kept_entries(download.inputs.read("event_pages"), vessels, settings)
-    former_owners = with_key_in(warehouse.read("events"), "event_id", entries)
-    touched = vessels.select("vessel_id").union(former_owners.select("vessel_id")).distinct()
-    upsert_vessels(warehouse, vessels)
-    merge_events(warehouse, entries)
-    ocean = OceanGrid(grids.thin(cells, settings), settings.box_degrees)
-    changed = warehouse.read("vessels").join(touched, "vessel_id", "left_semi")
-    rescore_vessels(warehouse, changed, warehouse.read("events"), ocean, settings)
-
-
 def backfill_month(
     warehouse: Warehouse, voyages: DataFrame, cells: DataFrame, month: date, settings: Settings = DEFAULTS
 ) -> DataFrame:

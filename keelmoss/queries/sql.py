@@ -5,7 +5,7 @@ A file can build on the results of others by naming them in ``-- uses:`` lines::
     -- uses: build_voyages, dedup_events
     -- uses: clean = build_scores(vessel_events: dedup_events)
 
-The second form names a result that is computed with other results in place of input tables.
+The second form names a result that is computed with other results in place of those that it reads.
 """
 
 import re
@@ -39,7 +39,9 @@ def _define_used(text: str, named: dict[str, str]) -> None:
             stand_ins = dict(argument.split(": ") for argument in arguments.split(", "))
             for result in stand_ins.values():
                 _define(result, named)
-            named[alias] = _with({table: f"FROM {result}" for table, result in stand_ins.items()}, statement(name))
+            inner = {table: f"FROM {result}" for table, result in stand_ins.items()}
+            _define_used(_text(name), inner)
+            named[alias] = _with(inner, _text(name))
         else:
             for name in line.split(", "):
                 _define(name, named)

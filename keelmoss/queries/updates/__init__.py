@@ -1,5 +1,6 @@
 """Keeping stored tables current: merges, incremental scoring, reloads and publishing."""
 
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,11 +9,13 @@ from pyspark.sql import functions as F
 from keelmoss import schemas
 from keelmoss.functions.times import midnight
 from keelmoss.operators.events import with_duration
-from keelmoss.plans import runs, stages, updates
+from keelmoss.plans import runs, stages, updates, upkeep
 from keelmoss.plans.fleet import Fleet
 from keelmoss.sources.database import Database
 from keelmoss.sources.warehouse import Warehouse
 
+_ROW_COUNTS = {"n_event_rows": "events", "n_voyage_rows": "voyages", "n_environmental_rows": "environmental"}
+
 
 def upsert_vessels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fleet after the fresh search is merged in, with what happened to each vessel."""
@@ -34,6 +37,45 @@ def merge_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return updates.merge_events(warehouse, entries).select(*schemas.EVENT.names, "outcome")
 
 
+def _with_rows_and_scores(vessels: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Add each vessel's number of rows in the stored tables, and its score if it has one."""
+    per_table = (F.count_if(F.col("table_name") == table).alias(name) for name, table in _ROW_COUNTS.items())
+    counts = warehouse.vessel_references().groupBy("vessel_id").agg(*per_table)
+    counted = vessels.join(counts, "vessel_id", "left").fillna(0, list(_ROW_COUNTS))
+    return counted.join(warehouse.read("vessel_scores"), "vessel_id", "left")
+
+
+def refresh_from_download(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vessel's rows and score after the fresh download is taken into all five tables, and its score before."""
+    fleet, warehouse = Fleet.at(spark, data_dir), Warehouse.temporary(spark)
+    warehouse.table("vessels").replace(fleet.vessels)
+    updates.start_event_history(warehouse, fleet.events)
+    runs.rescore_stored(warehouse.read("vessels"), warehouse.read("events"), fleet.all_cells, warehouse)
+    previous = warehouse.read("vessel_scores").selectExpr("vessel_id", "fouling_exposure_score AS previous_score")
+
+    upkeep.refresh_from_download(warehouse, fleet.inputs, fleet.all_cells)
+    vessels = warehouse.read("vessels").join(previous, "vessel_id", "left")
+    return _with_rows_and_scores(vessels, warehouse).select(
+        "vessel_id", *_ROW_COUNTS, "total_days_at_sea", "previous_score", "fouling_exposure_score", "risk_category"
+    )
+
+
+def advance_analysis_window(spark: SparkSession, data_dir: str, new_start: date = date(2025, 8, 1)) -> DataFrame:
+    """What becomes of each stored vessel, its rows and its score when the analysis window starts later."""
+    fleet, warehouse = Fleet.at(spark, data_dir), Warehouse.temporary(spark)
+    warehouse.table("vessels").replace(fleet.vessels)
+    warehouse.table("events").replace(with_duration(fleet.events))
+    runs.rescore_stored(warehouse.read("vessels"), warehouse.read("events"), fleet.all_cells, warehouse)
+
+    upkeep.advance_analysis_window(warehouse, fleet.all_cells, new_start)
+    remaining = warehouse.read("vessels").selectExpr("vessel_id", "false AS retired")
+    vessels = remaining.union(warehouse.archive("vessels").read().selectExpr("vessel_id", "true"))
+    removed = warehouse.archive("events").read().groupBy("vessel_id").agg(F.count("*").alias("n_events_removed"))
+    return _with_rows_and_scores(vessels.join(removed, "vessel_id", "left").fillna(0), warehouse).select(
+        "vessel_id", "retired", "n_events_removed", *_ROW_COUNTS, "fouling_exposure_score", "risk_category"
+    )
+
+
 def rescore_changed_vessels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vessel's score as it stood when the analysis window closed, and after the deliveries since."""
     fleet, warehouse = Fleet.at(spark, data_dir), Warehouse.temporary(spark)

@@ -1,5 +1,6 @@
 """Whole runs, updates and the command line, on the awkward inputs."""
 
+import json
 import shutil
 from dataclasses import replace
 from datetime import date
@@ -11,10 +12,11 @@ from pyspark.sql import functions as F
 
 from keelmoss import cli, schemas
 from keelmoss.operators.events import with_duration
-from keelmoss.plans import runs, stages, updates
+from keelmoss.plans import runs, stages, updates, upkeep
 from keelmoss.queries.sql import statement
 from keelmoss.settings import Settings
 from keelmoss.sources.database import Database
+from keelmoss.sources.tables import Table
 from keelmoss.sources.warehouse import STAGE_TABLES, Warehouse
 from tests.builders import bag, event, events_frame, frame, july, values
 from tests.comparison import assert_matches_sql
@@ -85,15 +87,80 @@ def test_a_backfill_replaces_one_month_and_keeps_its_ids(awkward_fleet, finished
     assert all("2025-10-01" in file for file in set(before.inputFiles()) ^ set(after.inputFiles()))
 
 
-def test_merging_a_download_gives_the_scores_of_the_merged_tables(awkward_fleet, warehouse):
+def contents(warehouse):
+    return {name: bag(warehouse.read(name).fillna(-1.0)) for name in STAGE_TABLES}
+
+
+def test_after_a_merge_neither_a_backfill_nor_a_full_rescore_changes_anything(awkward_fleet, warehouse):
     warehouse.reload("vessels", awkward_fleet.vessels)
     warehouse.reload("events", with_duration(awkward_fleet.events))
-    warehouse.reload("vessel_scores", awkward_fleet.scores)
+    warehouse.reload("voyages", awkward_fleet.voyages)
     places = ["--inputs", awkward_fleet.inputs.folder, "--warehouse", warehouse.root]
     cli.main(["merge", *places])
-    merged = bag(warehouse.read("vessel_scores"))
-    cli.main(["rescore", *places])
-    assert bag(awkward_fleet.scores) != merged == bag(warehouse.read("vessel_scores"))
+    merged = contents(warehouse)
+    assert bag(warehouse.read("vessel_scores")) != bag(awkward_fleet.scores)
+    assert values(warehouse.table("entries_without_id").read().select("reason").distinct()) == [("missing_id",)]
+    for command in (["backfill", "--month", "2025-07"], ["rescore"]):
+        cli.main([*command, *places])
+        assert contents(warehouse) == merged
+
+    again = upkeep.refresh_from_download(warehouse, awkward_fleet.inputs, awkward_fleet.all_cells)
+    assert contents(warehouse) == merged and again["rows"] == {name: rows.total() for name, rows in merged.items()}
+    for name in ("vessels", "events"):
+        assert again[name]["inserted"] == 0 < again[name]["replaced"] == again["rows"][name] - again[name]["kept"]
+
+
+def test_a_merged_event_replaces_all_its_stored_copies_and_leaves_the_others(spark, warehouse):
+    warehouse.reload("events", frame(spark, schemas.EVENTS, [(key, "old") for key in ("a", "a", "b", "b", None, None)]))
+    entries = frame(spark, schemas.EVENTS, [("a", "new")]).withColumns({"page_id": F.lit(1), "entry_index": F.lit(0)})
+    merged = bag(updates.merge_events(warehouse, entries).select("event_id", "vessel_id", "outcome"))
+    assert merged == {("a", "new", "replaced"): 1, ("b", "old", "kept"): 2, (None, "old", "kept"): 2}
+
+
+def test_a_stopped_window_move_is_completed_and_archives_each_row_once(spark, awkward_fleet, warehouse, monkeypatch):
+    last_heard = {"gone": "2025-07-31T23:59:59Z", "just": "2025-08-01T00:00:00Z", "junk": "soon", "unknown": None}
+    vessels = [{"vessel_id": name, "tx_date_to": time, "usable": True} for name, time in last_heard.items()]
+    events = [event("gap", july(1), july(31, 23), vessel_id="just")] * 2
+    events += [event("gap", july(1), july(32), vessel_id=name) for name in ("gone", "just", None)]
+    events += [event("gap", july(1), None, vessel_id="stranger")]
+    warehouse.reload("vessels", frame(spark, schemas.VESSELS, vessels))
+    warehouse.table("events").replace(with_duration(events_frame(spark, events)))
+
+    def stop(*_):
+        raise RuntimeError("stopped by the test")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped by the test"):
+        patch.setattr(Table, "replace", stop)
+        upkeep.advance_analysis_window(warehouse, awkward_fleet.all_cells, date(2025, 8, 1))
+    assert warehouse.read("events").count() == 6
+    cli.main(["advance", "--inputs", awkward_fleet.inputs.folder, "--warehouse", warehouse.root, "--to", "2025-08-01"])
+    again = upkeep.advance_analysis_window(warehouse, awkward_fleet.all_cells, date(2025, 8, 1))
+
+    assert again["before"] == again["after"] == dict(zip(STAGE_TABLES, [3, 3, 0, 0, 3]))
+    assert values(warehouse.archive("vessels").read(), "vessel_id", "reason") == [("gone", "inactive")]
+    archived = bag(warehouse.archive("events").read().select("vessel_id", "reason"))
+    assert archived == {("just", "ended_before_window"): 2, ("gone", "vessel_retired"): 1}
+    left = values(warehouse.table("events").read(), "vessel_id", "loaded_at")
+    assert left == [(name, july(1)) for name in (None, "just", "stranger")]
+
+
+def test_every_event_type_is_counted(spark, warehouse):
+    body = json.dumps({"entries": [{"type": f"type {number}", "vessel": {"id": "V1"}} for number in range(60)]})
+    pages = frame(spark, schemas.INPUTS["event_pages"], [{"page_id": 1, "http_status": 200, "body": body}])
+    summary = stages.load_events(warehouse, pages, frame(spark, "vessel_id string, usable boolean", [("V1", True)]))
+    assert summary == {"n_rows": 60} and values(warehouse.table("event_type_counts").read(), "n_events") == [(1,)] * 60
+
+
+def test_rescoring_a_database_that_another_program_filled_equals_rescoring_a_warehouse(spark, awkward_dir, finished):
+    database = Database.in_memory(spark)
+    finished.read("vessels").write.jdbc(database.url, "vessels")
+    their_names = {"start_time": "START", "end_time": "END"}
+    finished.read("events").withColumnsRenamed(their_names).write.jdbc(database.url, "events")
+    for _ in range(2):
+        cli.main(["rescore", "--inputs", awkward_dir, "--url", database.url])
+    assert database.read("events").rdd.getNumPartitions() == database.connections
+    for name in STAGE_TABLES:
+        assert bag(database.read(name).drop("loaded_at")) == bag(finished.read(name))
 
 
 def test_an_upsert_stamps_only_the_batch_and_can_be_repeated(spark, warehouse):
