@@ -103,11 +103,12 @@ def keep_bitmaps(docs: DataFrame, min_length: int = 10) -> DataFrame:
     )
 
 
-def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, counts: bool = False) -> DataFrame:
+def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, counts: bool = False, keep_emptied: bool = True) -> DataFrame:
     """Leave in each ``text`` the lines that its bitmap keeps. Without a bitmap it stays as it is, even if null.
 
-    Every row stays, with an empty text if it loses all lines. With ``counts``, add ``n_lines``, from before, and
-    ``n_dropped``.
+    Args:
+        counts: Add ``n_lines``, from before, and ``n_dropped``.
+        keep_emptied: Whether a row stays if it loses lines and has no word left.
     """
     document, bitmap, lines = spare_names(docs, "document", "bitmap", "lines")
     table = bitmaps.select(F.col("document").alias(document), F.struct("n_dropped", "keep").alias(bitmap))
@@ -123,10 +124,11 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, counts: bool = False) ->
         .join(table.hint("shuffle_hash"), document, "left")
         .withColumn(lines, split_once)
         .withColumns(results)
+        .where(F.lit(keep_emptied) | F.isnull(bitmap) | F.col("text").rlike(r"\S"))
         .drop(document, bitmap, lines)
     )
 
 
-def drop_repeated_lines(docs: DataFrame, min_length: int = 10) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_length: int = 10, keep_emptied: bool = True) -> DataFrame:
     """The documents, with the same columns, without the lines that :func:`keep_bitmaps` gives to earlier ones."""
-    return apply_bitmaps(docs, keep_bitmaps(docs, min_length))
+    return apply_bitmaps(docs, keep_bitmaps(docs, min_length), keep_emptied=keep_emptied)

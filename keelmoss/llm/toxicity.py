@@ -138,7 +138,7 @@ def _worst_sentences(sentences: DataFrame, machine: KernelMachine) -> tuple[Coun
     """The worst sentence of each toxic text and the two worst of each clean one, each as its worst word."""
     cache = _margin_cache(sentences.sparkSession, machine)
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find_worst_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
             words = _words(chunk["text"])
             margins = cache().rows(words)[:, 0]
@@ -146,8 +146,8 @@ def _worst_sentences(sentences: DataFrame, machine: KernelMachine) -> tuple[Coun
             labels = {name: chunk[name].filter(words.counts > 0) for name in ("example", "toxic")}
             yield pa.record_batch({**labels, "word": words.pick(worst).to_arrow(), "margin": margins[worst]})
 
-    judged = sentences.mapInArrow(judge, "example long, toxic boolean, word binary, margin float")
-    worst = _first_per_example(judged, 2, F.desc("margin")).where("place = 1 or not toxic").toArrow()
+    scored = sentences.mapInArrow(find_worst_words, "example long, toxic boolean, word binary, margin float")
+    worst = _first_per_example(scored, 2, F.desc("margin")).where("place = 1 or not toxic").toArrow()
     toxic, clean = worst.filter(worst["toxic"]), worst.filter(pc.invert(worst["toxic"]))
     return Counter(toxic["word"].to_pylist()), Counter(clean["word"].to_pylist())
 

@@ -47,11 +47,10 @@ def test_toxic_documents_go_whether_labelled_or_not(outputs):
     assert ids_of(outputs["input"]) - ids_of(outputs["toxicity"]) == Counter(TOXIC)
 
 
-def test_the_footer_stays_in_the_first_document_that_is_left(outputs):
+def test_the_footer_stays_in_the_first_document_left_and_emptied_documents_go(outputs):
     shortened = outputs["line_dedup"]
-    assert ids_of(shortened) == ids_of(outputs["toxicity"])
+    assert ids_of(outputs["toxicity"]) - ids_of(shortened) == {EXACT_COPY: 1, None: 1}
     assert ids_of(shortened.where(shortened["text"].contains(FOOTER))) == {1: 1}
-    assert values(shortened.where(shortened["doc_id"] == EXACT_COPY), "text") == [("",)]
     assert shortened.where("NOT n_chars <=> length(text)").isEmpty()
 
 
@@ -66,5 +65,6 @@ def test_the_small_source_is_repeated_and_every_copy_is_packed(outputs):
 
 
 def test_an_empty_corpus_runs_through(spark, tmp_path):
-    packed = corpus_pipeline.run(spark, write_folder(spark, tmp_path, documents(spark, []), []))
-    assert packed.isEmpty() and "sequence_id" in packed.columns
+    corpus_pipeline.main([write_folder(spark, tmp_path, documents(spark, []), []), str(tmp_path / "sequences")])
+    written = spark.read.parquet(str(tmp_path / "sequences"))
+    assert written.isEmpty() and written.columns == ["sequence_id", "ids", "pieces"]

@@ -61,7 +61,7 @@ def test_odd_rows_are_repeated_unchanged(spark):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     sizes = mixing.source_sizes(docs)
     assert dict(values(sizes)) == {
-        source: sum(len(words_of(row[1])) for row in odd_rows() if row[3] == source) for _, _, _, source, _ in odd_rows()
+        source: sum(len(words_of(row[1])) for row in odd_rows() if row[3] == source) for *_, source, _ in odd_rows()
     }
     mixed = mixing.mix_sources(docs, sizes.withColumn("rate", F.lit(2.0)))
     assert mixed.columns == docs.columns and bag(mixed) == bag(docs) + bag(docs)

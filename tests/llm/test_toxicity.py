@@ -41,7 +41,8 @@ def test_the_folded_machine_gives_the_margins_of_its_landmarks():
     words, signs = Words.of(pa.array(SPELLINGS)), np.array([1, 1, -1, -1, -1, -1, 1, -1])
     machine = fit_machine(KERNEL, words, signs, np.full(8, 100.0), np.array([0, 2, 3, 6]))
     margins = KERNEL.project(words, machine.weights()) + machine.bias
-    assert margins == pytest.approx(KERNEL.gram(words, machine.landmarks) @ machine.coefficients + machine.bias, abs=1e-4)
+    unfolded = KERNEL.gram(words, machine.landmarks) @ machine.coefficients + machine.bias
+    assert margins == pytest.approx(unfolded, abs=1e-4)
     assert (signs * margins > 0.8).all()
 
 
