@@ -3,14 +3,21 @@
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` holds ``documents.parquet`` and
 ``labels.parquet``. All but the last return the columns that they were given, extra ones included, so a stage's
 output can be stored and handed to the next. Every stage turns no rows into no rows.
+
+As a script, it writes one row per training sequence::
+
+    spark-submit corpus_pipeline.py <sf_dir> <new folder>
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelmoss.llm import line_dedup, mixing, near_dedup, packing, toxicity
 from keelmoss.llm.frames import stores_result
 from keelmoss.llm.queries import SOURCE_WEIGHT_CYCLE, read_table
+from keelmoss.session import build_session
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -20,8 +27,11 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that an earlier document has, and count ``n_chars`` anew. Emptied and null texts stay."""
-    shortened = line_dedup.drop_repeated_lines(docs)
+    """Remove the lines that an earlier document has, and count ``n_chars`` anew.
+
+    A document that loses all its words goes. One that was null or empty to begin with stays.
+    """
+    shortened = line_dedup.drop_repeated_lines(docs, keep_emptied=False)
     if "n_chars" not in docs.columns:
         return shortened
     return shortened.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -62,3 +72,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stores_result(lambda rows, stage=stage: stage(spark, rows, sf_dir))(docs)
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Run the stages and write the assembled sequences as Parquet."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("inputs", help="folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session()
+    packing.assemble_sequences(run(spark, args.inputs)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
