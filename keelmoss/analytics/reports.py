@@ -64,10 +64,14 @@ def first_vessels(vessels: DataFrame, events: DataFrame, count: int = 2) -> Data
     return chosen.join(counts, "vessel_id", "left").fillna(0, ["n_port_visits"])
 
 
+def events_per_type(events: DataFrame) -> DataFrame:
+    """Events per type, exactly as spelled."""
+    return events.where(F.isnotnull("event_type")).groupBy("event_type").agg(F.count("*").alias("n_events"))
+
+
 def event_type_counts(events: DataFrame) -> DataFrame:
-    """Events per type, exactly as spelled, most frequent first."""
-    counts = events.where(F.isnotnull("event_type")).groupBy("event_type").agg(F.count("*").alias("n_events"))
-    return counts.orderBy(F.desc("n_events"), "event_type")
+    """:func:`events_per_type`, most frequent first."""
+    return events_per_type(events).orderBy(F.desc("n_events"), "event_type")
 
 
 def activity_by_area(events: DataFrame, degrees: int = 10) -> DataFrame:

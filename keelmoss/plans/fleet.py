@@ -95,19 +95,20 @@ class Fleet:
         """Where and when each voyage is sampled."""
         return sampling.sampling_windows(self.voyages, self.settings)
 
-    def _voyages_and_ocean(self) -> tuple[DataFrame, OceanGrid]:
+    def voyages_and_ocean(self) -> tuple[DataFrame, OceanGrid]:
+        """The two inputs of sampling, prepared at the same time."""
         concurrently(self.inputs.spark, lambda: self.voyages, lambda: self.ocean.series)
         return self.voyages, self.ocean
 
     @cached_property
     def samples(self) -> DataFrame:
         """The water that each voyage met."""
-        voyages, ocean = self._voyages_and_ocean()
+        voyages, ocean = self.voyages_and_ocean()
         return sampling.sample_windows(sampling.sampling_windows(voyages, self.settings), ocean)
 
     def voyages_with_water(self, *also: str) -> DataFrame:
         """Every voyage's id, vessel, length and the named columns, beside its sample if it has one."""
-        return sampling.with_water(*self._voyages_and_ocean(), self.settings, also)
+        return sampling.with_water(*self.voyages_and_ocean(), self.settings, also)
 
     def signals_from(self, *voyage_facts: DataFrame) -> DataFrame:
         """The inputs of each usable vessel's score, given the lengths and the water of the voyages."""

@@ -94,7 +94,7 @@ def load_events(
     wanted = routed.where(F.isnotnull("problem") | F.col("outcome").isin(KEPT, BAD_TIME))
     warehouse.table("events").replace_routed(stamped(wanted), KEPT, lambda others: set_aside(warehouse, others), tags)
     stored, by_type = warehouse.read("events"), warehouse.table("event_type_counts")
-    n_rows, _ = concurrently(warehouse.spark, stored.count, lambda: by_type.replace(reports.event_type_counts(stored)))
+    n_rows, _ = concurrently(warehouse.spark, stored.count, lambda: by_type.replace(reports.events_per_type(stored)))
     return _announce("events", n_rows=n_rows)
 
 
@@ -105,15 +105,26 @@ def load_voyages(warehouse: Warehouse, events: DataFrame, tags: Tags | None = No
     return _announce("voyages", **reports.days_at_sea_summary(warehouse.read("voyages")).first().asDict())
 
 
+def passing_ocean(cells: DataFrame, settings: Settings = DEFAULTS) -> OceanGrid:
+    """The thinned grids, for use within the current scratch scope."""
+    return OceanGrid(grids.thin(cells, settings), settings.box_degrees, passing=True)
+
+
+def store_samples(
+    warehouse: Warehouse, voyages: DataFrame, ocean: OceanGrid, settings: Settings = DEFAULTS, tags: Tags | None = None
+) -> Summary:
+    """Store each voyage's sample of a grid."""
+    warehouse.reload("environmental", environmental_table(voyages, ocean, settings), tags)
+    n_rows, n_with_sst, n_with_chl = reports.environment_coverage(warehouse.read("environmental")).first()
+    return _announce("environmental", n_rows=n_rows, n_with_sst=n_with_sst, n_with_chl=n_with_chl)
+
+
 @scratch_scope()
 def load_environmental(
     warehouse: Warehouse, voyages: DataFrame, cells: DataFrame, settings: Settings = DEFAULTS, tags: Tags | None = None
 ) -> Summary:
     """Stage 4: store the water that each voyage met. Months without cells give nulls."""
-    ocean = OceanGrid(grids.thin(cells, settings), settings.box_degrees, passing=True)
-    warehouse.reload("environmental", environmental_table(voyages, ocean, settings), tags)
-    n_rows, n_with_sst, n_with_chl = reports.environment_coverage(warehouse.read("environmental")).first()
-    return _announce("environmental", n_rows=n_rows, n_with_sst=n_with_sst, n_with_chl=n_with_chl)
+    return store_samples(warehouse, voyages, passing_ocean(cells, settings), settings, tags)
 
 
 def store_scores(

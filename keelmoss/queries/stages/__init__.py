@@ -69,7 +69,7 @@ def sampling_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_environmental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage 4: the stored table of each voyage's mean temperature and chlorophyll."""
     fleet, warehouse = Fleet.at(spark, data_dir), Warehouse.temporary(spark)
-    stages.load_environmental(warehouse, fleet.voyages, fleet.all_cells)
+    stages.store_samples(warehouse, *fleet.voyages_and_ocean())
     return warehouse.read("environmental")
 
 
