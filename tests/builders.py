@@ -1,13 +1,15 @@
 """Short ways to build small frames and to read results back."""
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -77,3 +79,14 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+def run_ahead(request: pytest.FixtureRequest, compute: Callable[[str], object]) -> Iterator[dict[str, Future]]:
+    """For a fixture: the future result for the ``name`` of each selected test that uses it.
+
+    On little data queries mostly plan, so several run at once.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compute, name) for name in (test.callspec.params["name"] for test in tests)}
+    pool.shutdown(cancel_futures=True)

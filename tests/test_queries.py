@@ -1,12 +1,11 @@
 """Every ready-made query against the plain SQL beside it."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from keelmoss.queries import catalogue
 from keelmoss.queries.sql import stated_results, statement
 from keelmoss.sources.scratch import materialise
+from tests.builders import run_ahead
 from tests.comparison import assert_matches_sql
 
 QUERIES = catalogue()
@@ -15,13 +14,7 @@ WITH_SQL = [name for name in QUERIES if name in stated_results()]
 
 @pytest.fixture(scope="module")
 def on_awkward_data(request, spark, awkward_dir):
-    """The future result of each selected query. On so little data they mostly plan, so several run at once."""
-    selected = [
-        test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames
-    ]
-    pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(lambda query: materialise(query(spark, awkward_dir)), QUERIES[name]) for name in selected}
-    pool.shutdown(cancel_futures=True)
+    yield from run_ahead(request, lambda name: materialise(QUERIES[name](spark, awkward_dir)))
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
