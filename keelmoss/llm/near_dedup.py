@@ -4,7 +4,8 @@
 2. Nodes that share a band form a bucket. Each is compared with the bucket's most central node only, which links a
    crowd of near copies at a cost in proportion to its size.
 3. Whoever is then still apart from that centre is compared with all others in the bucket, in blocks. No bucket is
-   capped, so no link is lost to a crowd.
+   capped, so no link is lost to a crowd. Where a common passage crowds a bucket, exact counts of shingles first
+   clear out the nodes that have too much of their own to be linked.
 
 A comparison first uses sizes and parity bitmaps, which reject no true link, and then the full sets. Only the texts
 of nodes that share buckets are ever shuffled.
@@ -23,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from keelmoss.llm.arrays import binary_runs, text_chunks
+from keelmoss.llm.arrays import binary_runs, owners, text_chunks
 from keelmoss.llm.bloom import BloomFilter
 from keelmoss.llm.frames import identity, lane_of, spare_names, stored, stores_result
 from keelmoss.llm.shingles import ShingleSets
@@ -117,18 +118,53 @@ def _stars(pairs: DataFrame) -> DataFrame:
     return rows.withColumns({"probes": probes, "probed": ~probes})
 
 
-def _blocks(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Cells in which every node that is apart from a bucket's centre meets every other node of the bucket once."""
-    of_centre = components.toDF("centre", "central")
+def _with_apart(members: DataFrame, components: DataFrame) -> DataFrame:
+    """``bucket``, ``node``, and whether the node is still ``apart`` from the bucket's centre."""
+    placed = members.join(components, "node", "left").join(components.toDF("centre", "central"), "centre", "left")
     apart = F.coalesce("component", "node") != F.coalesce("central", "centre")
-    marked = stored(
-        members.join(components, "node", "left")
-        .join(of_centre, "centre", "left")
-        .select("bucket", "node", apart.alias("apart"))
-    )
+    return stored(placed.select("bucket", "node", apart.alias("apart")))
+
+
+def _list_shingles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    for chunk in text_chunks(batches):
+        sets = ShingleSets.of(chunk["text"], width)
+        shingles = pa.array(sets.hashes.view(np.int64))
+        yield chunk.drop_columns("text").take(owners(sets.sizes)).append_column("shingle", shingles)
+
+
+def _leeways(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """A ``leeway`` for each node that shares a shingle with another component.
+
+    The shingles that only its own component has are certain to differ from any node outside. Two nodes of
+    different components can therefore be linked only if their leeways add up to 0 or more.
+    """
+    listing = partial(_list_shingles, width=similarity.shingle_words)
+    needed = texts.select("node", "component", "size", "text")
+    shingles = needed.mapInArrow(listing, "node long, component long, size long, shingle long")
+    holders = shingles.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("several"))
+    own = F.col("size") - F.count("*")
+    leeway = (100 - similarity.percent) * F.col("size") - (100 + similarity.percent) * own
+    common = shingles.join(stored(holders.where("several")), "shingle", "left_semi")
+    return common.groupBy("node", "size").agg(leeway.alias("leeway"))
+
+
+def _thin_crowds(marked: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """From buckets with more than a block of nodes apart, remove the nodes that cannot gain a link there."""
+    crowded = stored(marked.where("apart").groupBy("bucket").count().where(F.col("count") > _BLOCK_NODES))
+    if crowded.isEmpty():
+        return marked
+    inside = marked.join(crowded, "bucket", "left_semi")
+    measured = stored(inside.join(_leeways(texts.join(inside, "node", "left_semi"), similarity), "node"))
+    largest = stored(measured.groupBy("bucket").agg(F.max("leeway").alias("largest")))
+    hopeful = measured.join(largest, "bucket").where("leeway + largest >= 0").select(*marked.columns)
+    return stored(marked.join(crowded, "bucket", "left_anti").unionByName(hopeful))
+
+
+def _blocks(marked: DataFrame) -> DataFrame:
+    """Cells in which every node that is apart from a bucket's centre meets every other node of the bucket once."""
     counts = marked.groupBy("bucket").agg(
         F.ceil(F.count_if("apart") / _BLOCK_NODES).alias("outer"),
-        F.ceil(F.count_if(~F.col("apart")) / _BLOCK_NODES).alias("inner"),
+        (F.floor(F.count_if(~F.col("apart")) / _BLOCK_NODES) + 1).alias("inner"),
     )
     apart, outer, inner, block, other = map(F.col, ("apart", "outer", "inner", "block", "other"))
     lot = F.xxhash64("node")
@@ -210,7 +246,7 @@ def _connect(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> Data
     full_texts = _texts_of(texts, suspects.select("node", "document"))
 
     def links_in(cells: DataFrame, known: DataFrame) -> DataFrame:
-        summaries = known.select("node", F.coalesce("component", "node").alias("component"), "size", "parity")
+        summaries = known.select("node", "component", "size", "parity")
         pairs = _by_cell(cells, summaries).mapInArrow(partial(_screen, percent=similarity.percent), "a long, b long")
         in_stars = _by_cell(_stars(pairs), full_texts)
         return stored(in_stars.mapInArrow(partial(_verify, similarity=similarity), "a long, b long"))
@@ -218,7 +254,9 @@ def _connect(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> Data
     to_centres = members.where("node != centre").select("centre", "node").toDF("a", "b")
     links = links_in(_stars(to_centres), suspects.withColumn("component", F.col("node")))
     components = _components(links)
-    further = links_in(_blocks(members, components), suspects.join(components, "node", "left"))
+    known = suspects.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    undecided = _thin_crowds(_with_apart(members, components), full_texts.join(known, "node"), similarity)
+    further = links_in(_blocks(undecided), known)
     return components if further.isEmpty() else _components(links.union(further))
 
 

@@ -76,6 +76,20 @@ def test_groups_equal_brute_force_on_crowds_chains_and_borderline_pairs(spark, m
     assert bag(groups) == brute_force(rows, 4)
 
 
+def test_a_passage_in_every_document_leads_to_hardly_any_comparison_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "_BLOCK_NODES", 16)
+    blocks, sizes = near_dedup._blocks, []
+
+    def measured_blocks(marked):
+        sizes.extend(count for _, count in marked.groupBy("bucket").count().collect())
+        return blocks(marked)
+
+    monkeypatch.setattr(near_dedup, "_blocks", measured_blocks)
+    rows = [(n, f"{numbered_words('a', 0, 100)} {numbered_words(f'b{n}x', 0, 14)}") for n in range(600)]
+    assert near_duplicate_groups(documents(spark, rows)).where("kept").count() == 600
+    assert max(sizes, default=0) <= 17
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = numbered_words("a", 0, 100)
     rows = [(3, text), (2, f"{text} more"), (None, text), (4, "other"), (4, "other"), (4, "third"), (5, ""), (6, "")]
