@@ -156,7 +156,7 @@ def test_stage_two_keeps_repeats_and_sets_the_rest_aside(spark, warehouse):
     body = feed({"id": "a", "type": "gap"}, {"id": "b", "start": "soon"})
     vessels = frame(spark, "vessel_id string, usable boolean", [("V1", True)])
     summary = stages.load_events(warehouse, feed_pages(spark, body, body, "<html>"), vessels)
-    assert summary == {"n_rows": 2, "by_type": {"gap": 2}}
+    assert summary == {"n_rows": 2} and values(warehouse.table("event_type_counts").read()) == [("gap", 2)]
     assert values(warehouse.table("malformed_events").read(), "page_id", "event_id") == [(0, "b"), (1, "b")]
     assert values(warehouse.table("rejected_event_pages").read(), "body", "problem") == [("<html>", UNREADABLE)]
 
