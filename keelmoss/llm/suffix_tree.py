@@ -16,7 +16,6 @@ from dataclasses import dataclass
 from itertools import islice
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -129,21 +128,11 @@ def fit_suffix_tree(docs: DataFrame, depth: int = 3, min_count: int = 8, penalty
     return SuffixTree.of(_grow(docs, depth, min_count, penalty))
 
 
-def _busiest(nodes: DataFrame, limit: int) -> tuple[pd.DataFrame, int]:
-    """At most ``limit`` nodes, namely all whose count reaches some power of two, and the number of all nodes."""
-    magnitude = F.floor(F.log2("count"))
-    histogram = sorted(nodes.groupBy(magnitude).count().collect(), reverse=True)
-    totals = np.cumsum([size for _, size in histogram])
-    fitting = [level for (level, _), total in zip(histogram, totals) if total <= limit]
-    chosen = nodes.where(magnitude.isin(fitting)).select("key", "root_gain", "gain")
-    return chosen.toArrow().to_pandas().set_index("key"), sum(size for _, size in histogram)
-
-
-def _sum_locally(docs: DataFrame, tree: SuffixTree, local_nodes: int) -> DataFrame:
-    """Per document: its sums over the busiest nodes, and the keys that are still ``pending``."""
-    busiest, all_nodes = _busiest(tree.nodes, local_nodes)
-    shared = docs.sparkSession.sparkContext.broadcast(busiest)
-    in_tree = BloomFilter.of(tree.nodes, F.col("key"), all_nodes)
+def _sum_locally(docs: DataFrame, tree: SuffixTree, hot_share: float) -> DataFrame:
+    """Per document: its sums over the hot nodes, and the keys that are still ``pending``."""
+    hot = tree.nodes.where(F.col("count") >= hot_share * tree.tokens).select("key", "root_gain", "gain")
+    shared = docs.sparkSession.sparkContext.broadcast(hot.toArrow().to_pandas().set_index("key"))
+    in_tree = BloomFilter.of(tree.nodes, F.col("key"), tree.nodes.count())
     longest_gram = tree.depth + 1
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,7 +159,7 @@ def _sum_locally(docs: DataFrame, tree: SuffixTree, local_nodes: int) -> DataFra
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(walk, schema)
 
 
-def score_texts(docs: DataFrame, tree: SuffixTree, local_nodes: int = 1_000_000) -> DataFrame:
+def score_texts(docs: DataFrame, tree: SuffixTree, hot_share: float = 1e-6) -> DataFrame:
     """Per row: ``doc_id``, ``n_tokens``, ``n_known``, and the whole text's log10 probability by the root alone
     (``base_score``) and by the tree (``score``).
 
@@ -178,10 +167,11 @@ def score_texts(docs: DataFrame, tree: SuffixTree, local_nodes: int = 1_000_000)
     give none, and other columns are not read.
 
     Args:
-        local_nodes: The most nodes, of 24 bytes each, that every task holds. These are the most frequent ones, so
-            the join that serves all others meets no frequent word. The number changes no result.
+        hot_share: Grams with at least this share of the training tokens are broadcast, so the join that serves all
+            others meets no frequent key. There are at most ``1 / hot_share`` of each length, of 24 bytes each, for a
+            corpus of any size. The share changes no result.
     """
-    partial = stored(_sum_locally(docs, tree, local_nodes).withColumn("row", F.monotonically_increasing_id()))
+    partial = stored(_sum_locally(docs, tree, hot_share).withColumn("row", F.monotonically_increasing_id()))
     joined = (
         partial.select("row", F.explode("pending").alias("key"))
         .join(tree.nodes, "key")

@@ -1,9 +1,11 @@
 import math
 import random
+import zlib
 from collections import Counter, defaultdict
 
 import pytest
 
+from keelmoss.llm import queries
 from keelmoss.llm.suffix_tree import fit_suffix_tree, score_texts
 from tests.builders import values
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns, words_of
@@ -83,10 +85,10 @@ def test_contexts_are_retained_only_where_they_tell_something(plain):
         assert sum(plain.probability(state, token) for token in [*plain.vocabulary, "unseen"]) == pytest.approx(1)
 
 
-@pytest.mark.parametrize("local_nodes", [0, 50, 1_000_000])
-def test_scores_equal_brute_force_however_much_is_broadcast(spark, tree, plain, local_nodes):
+@pytest.mark.parametrize("hot_share", [1.0, 1e-3, 1e-6])
+def test_scores_equal_brute_force_however_much_is_broadcast(spark, tree, plain, hot_share):
     rows = [*enumerate(sayings(2, 30)), (99, "never seen before"), *odd_rows()]
-    found = values(score_texts(with_clashing_columns(documents(spark, rows)), tree, local_nodes))
+    found = values(score_texts(with_clashing_columns(documents(spark, rows)), tree, hot_share))
     expected = sorted((plain.row(*row[:2]) for row in rows), key=lambda row: (row[0] is not None, row[0] or 0, row[1:]))
     assert found == [(*row[:3], *(pytest.approx(score, rel=1e-9) for score in row[3:])) for row in expected]
     assert (tree.tokens, tree.vocabulary) == (plain.tokens, len(plain.vocabulary))
@@ -104,3 +106,13 @@ def test_empty_tables(spark, tree):
     assert score_texts(documents(spark, []), tree).isEmpty()
     bare = fit_suffix_tree(documents(spark, []))
     assert values(score_texts(documents(spark, [(1, "two words")]), bare)) == [(1, 3, 0, 0, 0)]
+
+
+def test_sample_documents_are_scored_by_what_the_other_folds_teach(spark, sample_dir):
+    rows = values(queries.read_table(spark, sample_dir, "documents"), "doc_id", "text")
+    held_out = {doc_id for doc_id, _ in rows if zlib.crc32(str(doc_id).encode()) % 5 == 1}
+    plain = PlainTree([text for doc_id, text in rows if doc_id not in held_out])
+    assert values(queries.document_likelihoods(spark, sample_dir)) == [
+        (doc_id, doc_id in held_out, tokens, known, plain.tokens, pytest.approx(base), pytest.approx(score))
+        for doc_id, tokens, known, base, score in (plain.row(*row) for row in rows)
+    ]
