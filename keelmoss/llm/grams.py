@@ -6,7 +6,6 @@ but its first). Counts cross the shuffle as packed arrays, one per range of keys
 """
 
 from collections.abc import Iterator
-from functools import reduce
 from itertools import islice
 
 import numpy as np
@@ -99,9 +98,9 @@ def _count(texts: DataFrame, length: int, shorter: BloomFilter | None, min_count
     )
 
 
-def count_grams(docs: DataFrame, longest: int, min_count: int) -> DataFrame:
-    """``key``, ``prefix``, ``suffix``, ``count`` and ``length`` of every token, and of every longer gram up to
-    ``longest`` that occurs at least ``min_count`` times.
+def count_grams(docs: DataFrame, longest: int, min_count: int) -> list[DataFrame]:
+    """A table per ``length``, from 1 up to at most ``longest``: ``key``, ``prefix``, ``suffix`` and ``count`` of every
+    token, and of every longer gram that occurs at least ``min_count`` times.
 
     Each length takes one scan. A frequent gram is added up before the shuffle, and the number of key ranges
     follows the size of the corpus, so what one task holds does not.
@@ -116,4 +115,4 @@ def count_grams(docs: DataFrame, longest: int, min_count: int) -> DataFrame:
             break
         shorter = BloomFilter.of(recurring, F.col("key"), found)
         levels.append(stored(_count(texts, length, shorter, min_count, key_ranges)))
-    return reduce(DataFrame.union, levels)
+    return levels

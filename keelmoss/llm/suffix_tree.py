@@ -1,9 +1,9 @@
 """Language-model scoring with a probabilistic suffix tree over words.
 
 The root predicts a token from its count alone: ``(c + 0.5) / (N + 0.5 (V + 1))``, with one share for unknown words.
-Every other state is a context of a few words, and its parent is that context without its oldest word. A context
-is retained if what follows it diverges from what follows its parent, or if a longer context below it is retained.
-A state gives its recurring successors their discounted frequency, and shares out the rest as its parent does.
+Every other state is a context of a few words, and its parent is the longest shorter state that it ends in. The tree
+grows from the root down, and retains a context if what follows it diverges from what its parent predicts. A state
+gives its recurring successors their discounted frequency, and shares out the rest as its parent does.
 
 A token is predicted by the longest state that the text before it ends in. The tree stores, for each step down
 towards that state, the *gain* in log probability over the parent. The steps' gains add up to the longest state's
@@ -60,58 +60,43 @@ def _root_mass(tokens: int, vocabulary: int) -> float:
     return tokens + _PRIOR * (vocabulary + 1)
 
 
-def _transitions(grams: DataFrame, root_mass: float) -> DataFrame:
-    """Each recurring successor of each context, with its ``probability`` there and in the context's parent."""
-    contexts = grams.select(
-        F.col("key").alias("prefix"), F.col("count").alias("visits"), F.col("suffix").alias("parent")
-    )
+def _transitions(grams: DataFrame, shorter: DataFrame) -> DataFrame:
+    """Each gram with the ``probability`` of its last token after the others, and what the tree so far ``predicted``."""
+    contexts = shorter.select("key", "count").toDF("prefix", "visits")
+    predictions = shorter.select("key", "predicted").toDF("suffix", "predicted")
     frequency = (F.col("count") - _DISCOUNT) / F.col("visits")
-    successors = grams.where("length > 1").join(contexts, "prefix").withColumn("probability", frequency)
-    at_root = grams.where("length = 1").select("key", (F.col("count") + _PRIOR) / root_mass)
-    inherited = at_root.union(successors.select("key", "probability")).toDF("suffix", "inherited")
-    return successors.join(inherited, "suffix")
+    predicted = grams.join(predictions, "suffix").drop("suffix")
+    return predicted.join(contexts, "prefix").withColumn("probability", frequency)
 
 
-def _contexts(transitions: DataFrame, nats_per_successor: float) -> DataFrame:
-    """Per context: the ``backoff`` that scales its parent's other predictions, and whether it ``diverges``."""
+def _states(transitions: DataFrame, nats_per_successor: float) -> DataFrame:
+    """The contexts that diverge, each with the ``backoff`` that scales its parent's other predictions."""
     probability = F.col("probability")
     rest = 1 - F.sum(probability)
-    backoff = rest / (1 - F.sum("inherited"))
-    divergence = F.sum(probability * F.log(probability / F.col("inherited"))) + rest * F.log(backoff)
+    backoff = rest / (1 - F.sum("predicted"))
+    divergence = F.sum(probability * F.log(probability / F.col("predicted"))) + rest * F.log(backoff)
     diverges = F.col("visits") * divergence >= nats_per_successor * F.count("*")
-    per_context = transitions.groupBy("prefix", "parent", "visits", (F.col("length") - 1).alias("depth"))
-    return per_context.agg(backoff.alias("backoff"), diverges.alias("diverges"))
-
-
-def _with_ancestors(contexts: DataFrame, depth: int) -> DataFrame:
-    """The contexts that diverge, and all on their way to the root."""
-    generation = contexts.where("diverges")
-    wanted = generation.select("prefix")
-    for _ in range(depth - 1):
-        parents = generation.select(F.col("parent").alias("prefix")).distinct()
-        wanted, generation = wanted.union(parents), contexts.join(parents, "prefix")
-    return contexts.join(wanted, "prefix", "left_semi")
+    tested = transitions.groupBy("prefix", "visits").agg(backoff.alias("backoff"), diverges.alias("diverges"))
+    return tested.where("diverges")
 
 
 @stores_result
 def _grow(docs: DataFrame, depth: int, min_count: int, penalty: float) -> DataFrame:
-    grams = count_grams(docs, depth + 1, min_count)
-    _, tokens, vocabulary = _extent(grams)
-    transitions = stored(_transitions(grams.where(F.col("count") >= min_count), _root_mass(tokens, vocabulary)))
-    contexts = stored(_contexts(transitions, penalty * math.log(tokens + 1)))
-    states = stored(_with_ancestors(contexts, depth))
-
-    none = F.lit(0.0)
-    over_unknown = F.log10(F.col("count") / _PRIOR + 1)
-    over_backoff = F.log10(F.col("probability") / (F.col("backoff") * F.col("inherited")))
-    return (
-        grams.where("length = 1")
-        .select("key", "length", "count", over_unknown.alias("root_gain"), none.alias("gain"))
-        .union(states.select("prefix", "depth", "visits", none, F.log10("backoff")))
-        .union(transitions.join(states, "prefix").select("key", "length", "count", none, over_backoff))
-        .groupBy("key", "length", "count")
-        .agg(F.sum("root_gain").alias("root_gain"), F.sum("gain").alias("gain"))
-    )
+    words, *levels = count_grams(docs, depth + 1, min_count)
+    _, tokens, vocabulary = _extent(words)
+    count, none = F.col("count"), F.lit(0.0)
+    nodes = words.select("key", "length", count, F.log10(count / _PRIOR + 1).alias("root_gain"), none.alias("gain"))
+    shorter = words.where(count >= min_count).withColumn("predicted", (count + _PRIOR) / _root_mass(tokens, vocabulary))
+    for length, grams in enumerate(levels, start=2):
+        transitions = stored(_transitions(grams, shorter))
+        states = stored(_states(transitions, penalty * math.log(tokens + 1)))
+        decided = stored(transitions.join(states.select("prefix", "backoff"), "prefix", "left").drop("prefix"))
+        retained, over_backoff = F.isnotnull("backoff"), F.expr("log10(probability / (backoff * predicted))")
+        nodes = nodes.union(states.select("prefix", F.lit(length - 1), "visits", none, F.log10("backoff")))
+        nodes = nodes.union(decided.where(retained).select("key", "length", count, none, over_backoff))
+        shorter = decided.withColumn("predicted", F.when(retained, F.col("probability")).otherwise(F.col("predicted")))
+    gains = (F.sum(name).alias(name) for name in ("root_gain", "gain"))
+    return nodes.groupBy("key", "length", "count").agg(*gains)
 
 
 def fit_suffix_tree(docs: DataFrame, depth: int = 3, min_count: int = 8, penalty: float = 0.5) -> SuffixTree:

@@ -30,30 +30,31 @@ class PlainTree:
         for gram, count in self.counts.items():
             if len(gram) > 1 and count >= MIN_COUNT:
                 self.successors[gram[:-1]].append(gram[-1])
-        self.backoff, self.states = {}, {()}
-        for context, successors in self.successors.items():
-            own, inherited = ([self.frequency(at, token) for token in successors] for at in (context, context[1:]))
-            self.backoff[context] = (1 - sum(own)) / (1 - sum(inherited))
+        self.backoff = {}
+        for context, successors in sorted(self.successors.items(), key=lambda item: len(item[0])):
+            own = [self.frequency(context, token) for token in successors]
+            inherited = [self.probability(context[1:], token) for token in successors]
             outcomes = zip([*own, 1 - sum(own)], [*inherited, 1 - sum(inherited)])
             divergence = sum(p * math.log(p / q) for p, q in outcomes)
             if self.counts[context] * divergence >= 0.5 * math.log(self.tokens + 1) * len(successors):
-                self.states |= {context[skipped:] for skipped in range(len(context))}
+                self.backoff[context] = (1 - sum(own)) / (1 - sum(inherited))
+        self.states = {(), *self.backoff}
 
     def frequency(self, context, token):
         if not context:
             return (self.counts[token,] + 0.5) / (self.tokens + 0.5 * (len(self.vocabulary) + 1))
         return (self.counts[(*context, token)] - 0.75) / self.counts[context]
 
-    def probability(self, state, token):
+    def probability(self, history, token):
+        state = next((history[start:] for start in range(len(history)) if history[start:] in self.backoff), ())
         if not state or self.counts[(*state, token)] >= MIN_COUNT:
             return self.frequency(state, token)
         return self.backoff[state] * self.probability(state[1:], token)
 
     def row(self, doc_id, text):
-        tokens, score = (*words_of(text), END), 0
-        for place, token in enumerate(tokens):
-            suffixes = (tokens[start:place] for start in range(max(0, place - DEPTH), place + 1))
-            score += math.log10(self.probability(next(each for each in suffixes if each in self.states), token))
+        tokens = (*words_of(text), END)
+        chances = (self.probability(tokens[max(0, place - DEPTH) : place], token) for place, token in enumerate(tokens))
+        score = sum(map(math.log10, chances))
         base_score = sum(math.log10(self.frequency((), token)) for token in tokens)
         return doc_id, len(tokens), sum(self.counts[token,] > 0 for token in tokens), base_score, score
 
