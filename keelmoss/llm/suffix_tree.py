@@ -13,7 +13,7 @@ prediction, so scoring is a join and a sum, and the tree can be a table of any s
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
+from itertools import accumulate, islice
 
 import numpy as np
 import pyarrow as pa
@@ -113,9 +113,21 @@ def fit_suffix_tree(docs: DataFrame, depth: int = 3, min_count: int = 8, penalty
     return SuffixTree.of(_grow(docs, depth, min_count, penalty))
 
 
-def _sum_locally(docs: DataFrame, tree: SuffixTree, hot_share: float) -> DataFrame:
-    """Per document: its sums over the hot nodes, and the keys that are still ``pending``."""
-    hot = tree.nodes.where(F.col("count") >= hot_share * tree.tokens).select("key", "root_gain", "gain")
+def _busiest(tree: SuffixTree, limit: int) -> DataFrame:
+    """At most ``limit`` nodes: the words with a large share of all tokens, then the most frequent longer grams.
+
+    The share is one that only half of ``limit`` words can have. Longer grams are counted in bands of frequency.
+    """
+    count, is_word = F.col("count"), F.col("length") == 1
+    band = F.when(~is_word, F.floor(8 * F.log2(count))).when(count >= 2 * tree.tokens / limit, math.inf)
+    histogram = sorted(tree.nodes.groupBy(band.alias("band")).count().dropna().collect(), reverse=True)
+    totals = accumulate(size for _, size in histogram)
+    return tree.nodes.where(band.isin([level for (level, _), total in zip(histogram, totals) if total <= limit]))
+
+
+def _sum_locally(docs: DataFrame, tree: SuffixTree, local_nodes: int) -> DataFrame:
+    """Per document: its sums over the busiest nodes, and the keys that are still ``pending``."""
+    hot = _busiest(tree, local_nodes).select("key", "root_gain", "gain")
     shared = docs.sparkSession.sparkContext.broadcast(hot.toArrow().to_pandas().set_index("key"))
     in_tree = BloomFilter.of(tree.nodes, F.col("key"), tree.nodes.count())
     longest_gram = tree.depth + 1
@@ -144,7 +156,7 @@ def _sum_locally(docs: DataFrame, tree: SuffixTree, hot_share: float) -> DataFra
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(walk, schema)
 
 
-def score_texts(docs: DataFrame, tree: SuffixTree, hot_share: float = 1e-6) -> DataFrame:
+def score_texts(docs: DataFrame, tree: SuffixTree, local_nodes: int = 2_000_000) -> DataFrame:
     """Per row: ``doc_id``, ``n_tokens``, ``n_known``, and the whole text's log10 probability by the root alone
     (``base_score``) and by the tree (``score``).
 
@@ -152,11 +164,10 @@ def score_texts(docs: DataFrame, tree: SuffixTree, hot_share: float = 1e-6) -> D
     give none, and other columns are not read.
 
     Args:
-        hot_share: Grams with at least this share of the training tokens are broadcast, so the join that serves all
-            others meets no frequent key. There are at most ``1 / hot_share`` of each length, of 24 bytes each, for a
-            corpus of any size. The share changes no result.
+        local_nodes: The most nodes that are broadcast, at 24 bytes each. They include all very frequent ones, so
+            the join that serves the others meets no hot key. The number changes no result.
     """
-    partial = stored(_sum_locally(docs, tree, hot_share).withColumn("row", F.monotonically_increasing_id()))
+    partial = stored(_sum_locally(docs, tree, local_nodes).withColumn("row", F.monotonically_increasing_id()))
     joined = (
         partial.select("row", F.explode("pending").alias("key"))
         .join(tree.nodes, "key")

@@ -86,10 +86,10 @@ def test_contexts_are_retained_only_where_they_tell_something(plain):
         assert sum(plain.probability(state, token) for token in [*plain.vocabulary, "unseen"]) == pytest.approx(1)
 
 
-@pytest.mark.parametrize("hot_share", [1.0, 1e-3, 1e-6])
-def test_scores_equal_brute_force_however_much_is_broadcast(spark, tree, plain, hot_share):
+@pytest.mark.parametrize("local_nodes", [1, 50, 1_000_000])
+def test_scores_equal_brute_force_however_much_is_broadcast(spark, tree, plain, local_nodes):
     rows = [*enumerate(sayings(2, 30)), (99, "never seen before"), *odd_rows()]
-    found = values(score_texts(with_clashing_columns(documents(spark, rows)), tree, hot_share))
+    found = values(score_texts(with_clashing_columns(documents(spark, rows)), tree, local_nodes))
     expected = sorted((plain.row(*row[:2]) for row in rows), key=lambda row: (row[0] is not None, row[0] or 0, row[1:]))
     assert found == [(*row[:3], *(pytest.approx(score, rel=1e-9) for score in row[3:])) for row in expected]
     assert (tree.tokens, tree.vocabulary) == (plain.tokens, len(plain.vocabulary))
