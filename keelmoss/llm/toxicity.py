@@ -9,6 +9,7 @@ The kernel matches across inserted letters. Punctuation inside a word, and the s
 letter by letter, are closed up before it runs.
 """
 
+import math
 import string
 from collections import Counter
 from collections.abc import Callable, Iterator
@@ -37,7 +38,7 @@ _TOP_MARGINS = 3
 # Training starts from the word stems that multiply a text's odds of being toxic, beyond what chance explains.
 _STEM_BYTES = 6
 _SEED_ODDS_RATIO = 4.0
-_SEED_NATS = 8.0
+_USES_PER_TEXT = 3
 
 
 @dataclass(frozen=True)
@@ -101,8 +102,9 @@ def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for chunk in text_chunks(batches):
         words = _words(chunk["text"])
         text_of = owners(words.counts)
-        _, first = np.unique(words.hashes() + text_of.view(np.uint64), return_index=True)
-        yield chunk.drop_columns("text").take(text_of[first]).append_column("word", words.pick(first).to_arrow())
+        _, first, uses = np.unique(words.hashes() + text_of.view(np.uint64), return_index=True, return_counts=True)
+        labels = {name: chunk[name].take(text_of[first]) for name in ("example", "toxic")}
+        yield pa.record_batch({**labels, "word": words.pick(first).to_arrow(), "uses": uses})
 
 
 def _first_per_example(rows: DataFrame, count: int, *order: Column) -> DataFrame:
@@ -114,28 +116,41 @@ def _tally(rows: DataFrame) -> Counter:
     return Counter(rows.select("word").toArrow()["word"].to_pylist())
 
 
-def _seeds(examples: DataFrame, toxic_share: float) -> tuple[Counter, Counter]:
+def _suspect_stems(words: DataFrame) -> DataFrame:
+    """The stems that lean to toxic texts, the ``nats`` of evidence for that, and whether it is ``beyond_chance``.
+
+    A few uses in one text all count, which tells a rare insult from a rare word. The best of ``n`` innocent stems
+    reaches about ``ln(n)`` nats.
+    """
+    uses, share = F.col("uses"), F.col("share")
+    counted = F.least(F.sum(uses), F.lit(_USES_PER_TEXT))
+    per_text = words.groupBy("stem", "example", "toxic").agg(counted.alias("uses"))
+    toxic_share = F.sum(uses * F.col("toxic").cast("int")) / F.sum(uses)
+    stems = stored(per_text.groupBy("stem").agg(F.sum(uses).alias("uses"), toxic_share.alias("share")))
+    tried, usual = stems.agg(F.count("*"), F.sum(F.rint(share * uses)) / F.sum(uses)).first()
+    usual = F.lit(usual)
+    clean_term = F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - usual))).otherwise(0.0)
+    nats = uses * (share * F.log(share / usual) + clean_term)
+    leaning = stems.where((share > usual) & (share * (1 - usual) >= _SEED_ODDS_RATIO * usual * (1 - share)))
+    return leaning.select("stem", nats.alias("nats"), (nats >= math.log1p(tried)).alias("beyond_chance"))
+
+
+def _seeds(examples: DataFrame) -> tuple[Counter, Counter]:
     """The words that the labels single out, else each toxic text's most suspect; a random word of each clean text."""
-    words = examples.mapInArrow(_distinct_words, "example long, toxic boolean, word binary")
+    words = examples.mapInArrow(_distinct_words, "example long, toxic boolean, word binary, uses long")
     words = stored(words.withColumn("stem", F.xxhash64(F.substring("word", 1, _STEM_BYTES))))
-    texts, share = F.col("texts"), F.col("share")
-    clean_term = F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - toxic_share))).otherwise(0.0)
-    stems = (
-        words.select("stem", "example", "toxic")
-        .distinct()
-        .groupBy("stem")
-        .agg(F.count("*").alias("texts"), F.avg(F.col("toxic").cast("double")).alias("share"))
-        .where(share * (1 - toxic_share) >= _SEED_ODDS_RATIO * toxic_share * (1 - share))
-        .select("stem", (texts * (share * F.log(share / toxic_share) + clean_term)).alias("nats"))
-    )
-    suspects = stored(_first_per_example(words.where("toxic").join(stems, "stem"), _TOP_MARGINS, F.desc("nats")))
+    leaning = words.where("toxic").join(_suspect_stems(words), "stem")
+    suspects = stored(_first_per_example(leaning, _TOP_MARGINS, F.desc("nats")))
     random_clean = _first_per_example(words.where("not toxic"), 1, F.xxhash64("example", "word"))
-    singled_out = suspects.where(F.col("nats") >= _SEED_NATS)
-    return _tally(singled_out) or _tally(suspects.where("place = 1")), _tally(random_clean)
+    return _tally(suspects.where("beyond_chance")) or _tally(suspects.where("place = 1")), _tally(random_clean)
 
 
 def _worst_sentences(sentences: DataFrame, machine: KernelMachine) -> tuple[Counter, Counter]:
-    """The worst sentence of each toxic text and the two worst of each clean one, each as its worst word."""
+    """The worst sentence of each toxic text and the two worst of each clean one, each as its worst word.
+
+    A toxic text in which every sentence looks clean gives none: its label may be wrong, and its worst word is then
+    an innocent one.
+    """
     cache = _margin_cache(sentences.sparkSession, machine)
 
     def find_worst_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,7 +162,7 @@ def _worst_sentences(sentences: DataFrame, machine: KernelMachine) -> tuple[Coun
             yield pa.record_batch({**labels, "word": words.pick(worst).to_arrow(), "margin": margins[worst]})
 
     scored = sentences.mapInArrow(find_worst_words, "example long, toxic boolean, word binary, margin float")
-    worst = _first_per_example(scored, 2, F.desc("margin")).where("place = 1 or not toxic").toArrow()
+    worst = _first_per_example(scored, 2, F.desc("margin")).where("not toxic or (place = 1 and margin > 0)").toArrow()
     toxic, clean = worst.filter(worst["toxic"]), worst.filter(pc.invert(worst["toxic"]))
     return Counter(toxic["word"].to_pylist()), Counter(clean["word"].to_pylist())
 
@@ -226,7 +241,7 @@ def fit_toxicity_model(
     prior = ToxicityModel(None, np.log([(toxic_texts + 0.25) / (total - toxic_texts + 0.75)]))
     if toxic_texts in (0, total):
         return prior
-    seeds, clean = _seeds(examples, toxic_texts / total)
+    seeds, clean = _seeds(examples)
     if not seeds or not clean:
         return prior
     sentences = stored(examples.withColumn("text", F.explode(F.split("text", _SENTENCE_END))))

@@ -64,6 +64,24 @@ def test_disguised_insults_are_caught_anywhere_in_a_long_text(spark, model):
     assert predicted == [1] * len(disguised) + [0] * len(harmless)
 
 
+def test_a_rare_insult_is_learned_and_wrong_labels_teach_no_innocent_word(spark):
+    draw = random.Random(3)
+
+    def text(insult=""):
+        return " ".join(f"{prose(draw, 12)} {insult} {prose(draw, 8)}." for _ in range(3))
+
+    mislabelled = [text() for _ in range(8)]
+    toxic = [*(text("blockhead") for _ in range(25)), *(text("numbskull") for _ in range(3)), *mislabelled]
+    texts = toxic + [text() for _ in range(200)]
+    labels = frame(spark, LABELS, [(n, int(n < len(toxic))) for n in range(len(texts))])
+    learned = fit_toxicity_model(documents(spark, enumerate(texts)), labels)
+    asked = [text("numbskull"), text("blockhead"), *mislabelled, *(text() for _ in range(100))]
+    assert values(score_toxicity(documents(spark, enumerate(asked)), learned).where("predicted = 1"), "doc_id") == [
+        (0,),
+        (1,),
+    ]
+
+
 def test_odd_rows_are_scored_and_kept(spark, model):
     docs = with_clashing_columns(documents(spark, odd_rows()))
     scored = score_toxicity(docs, model)
@@ -74,11 +92,20 @@ def test_odd_rows_are_scored_and_kept(spark, model):
     assert score_toxicity(documents(spark, []), model).isEmpty()
 
 
-@pytest.mark.parametrize(("labels", "score"), [([], 0.25), ([(1, 0)], 0.125), ([(1, 0), (2, 1)], 1.25 / 3)])
+UNINFORMATIVE = [
+    ([], 0.25),
+    ([(1, 0)], 0.125),
+    ([(1, 0), (2, 1)], 1.25 / 3),
+    ([(1, 1), (2, 0)], 1.25 / 3),
+    ([(2, 0), (3, 1)], 1.25 / 3),
+]
+
+
+@pytest.mark.parametrize(("labels", "score"), UNINFORMATIVE)
 def test_with_nothing_to_tell_apart_every_text_gets_the_prior(spark, labels, score):
-    docs = documents(spark, [(1, "some words"), (2, "")])
+    docs = documents(spark, [(1, "some words"), (2, ""), (3, " ")])
     scored = score_toxicity(docs, fit_toxicity_model(docs, frame(spark, LABELS, labels)))
-    assert values(scored, "score", "predicted") == [(pytest.approx(score), 0)] * 2
+    assert values(scored, "score", "predicted") == [(pytest.approx(score), 0)] * 3
 
 
 def test_held_out_sample_documents_are_told_apart(spark, sample_dir):
