@@ -38,6 +38,11 @@ class BloomFilter:
         blocks[filled["block"].to_numpy()] = filled["bits"].to_numpy()
         return cls(blocks.view(np.uint64), 64 - block_bits)
 
+    @property
+    def false_share(self) -> float:
+        """About what share of the keys that were never added passes all the same."""
+        return float(np.mean((np.bitwise_count(self.blocks) / 64) ** _PROBES))
+
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
         """True for every key that was added, and for a few others."""
         keys = keys.view(np.uint64)

@@ -13,10 +13,12 @@ prediction, so scoring is a join and a sum, and the tree can be a table of any s
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import accumulate, islice
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,8 @@ from keelmoss.llm.grams import Tokens, count_grams
 
 _PRIOR = 0.5
 _DISCOUNT = 0.75
+# A key on its way through the join takes about as much disk as four words of text.
+_JOINED_KEYS_PER_TOKEN = 0.25
 
 
 @dataclass(frozen=True)
@@ -125,12 +129,19 @@ def _busiest(tree: SuffixTree, limit: int) -> DataFrame:
     return tree.nodes.where(band.isin([level for (level, _), total in zip(histogram, totals) if total <= limit]))
 
 
-def _sum_locally(docs: DataFrame, tree: SuffixTree, local_nodes: int) -> DataFrame:
-    """Per document: its sums over the busiest nodes, and the keys that are still ``pending``."""
-    hot = _busiest(tree, local_nodes).select("key", "root_gain", "gain")
-    shared = docs.sparkSession.sparkContext.broadcast(hot.toArrow().to_pandas().set_index("key"))
-    in_tree = BloomFilter.of(tree.nodes, F.col("key"), tree.nodes.count())
-    longest_gram = tree.depth + 1
+def _waves(tree: SuffixTree, local_uses: int, in_tree: BloomFilter) -> int:
+    """In how many parts to score texts, so that the join of one part takes about as much disk as all the texts.
+
+    The keys that are joined are those of the nodes that are not broadcast, and those that pass the filter by
+    mistake. A token has one key per length, so the depth bounds the number of parts however large the tree is.
+    """
+    lengths, all_uses = tree.depth + 1, tree.nodes.agg(F.sum("count")).first()[0] or 0
+    keys_per_token = min(lengths, (all_uses - local_uses) / max(tree.tokens, 1) + lengths * in_tree.false_share)
+    return max(1, math.ceil(keys_per_token / _JOINED_KEYS_PER_TOKEN))
+
+
+def _sum_locally(docs: DataFrame, shared: Broadcast, in_tree: BloomFilter, longest_gram: int) -> DataFrame:
+    """Per document: its sums over the ``shared`` nodes, and the keys that are still ``pending``."""
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         local = shared.value
@@ -156,18 +167,10 @@ def _sum_locally(docs: DataFrame, tree: SuffixTree, local_nodes: int) -> DataFra
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(walk, schema)
 
 
-def score_texts(docs: DataFrame, tree: SuffixTree, local_nodes: int = 2_000_000) -> DataFrame:
-    """Per row: ``doc_id``, ``n_tokens``, ``n_known``, and the whole text's log10 probability by the root alone
-    (``base_score``) and by the tree (``score``).
-
-    A null or empty text is one end token. Rows with a repeated or null id are each scored on their own, no rows
-    give none, and other columns are not read.
-
-    Args:
-        local_nodes: The most nodes that are broadcast, at 24 bytes each. They include all very frequent ones, so
-            the join that serves the others meets no hot key. The number changes no result.
-    """
-    partial = stored(_sum_locally(docs, tree, local_nodes).withColumn("row", F.monotonically_increasing_id()))
+@stores_result
+def _complete(sums: DataFrame, tree: SuffixTree) -> DataFrame:
+    """Add the gains of the pending keys to each document's sums, and turn those into its scores."""
+    partial = stored(sums.withColumn("row", F.monotonically_increasing_id()))
     joined = (
         partial.select("row", F.explode("pending").alias("key"))
         .join(tree.nodes, "key")
@@ -188,3 +191,25 @@ def score_texts(docs: DataFrame, tree: SuffixTree, local_nodes: int = 2_000_000)
         )
         .drop("row")
     )
+
+
+def score_texts(docs: DataFrame, tree: SuffixTree, local_nodes: int = 2_000_000) -> DataFrame:
+    """Per row: ``doc_id``, ``n_tokens``, ``n_known``, and the whole text's log10 probability by the root alone
+    (``base_score``) and by the tree (``score``).
+
+    A null or empty text is one end token. Rows with a repeated or null id are each scored on their own, no rows
+    give none, and other columns are not read.
+
+    If much of the tree must be joined, the rows are scored in a few waves, each of which frees its disk for the next.
+
+    Args:
+        local_nodes: The most nodes that are broadcast, at 24 bytes each. They include all very frequent ones, so
+            the join that serves the others meets no hot key. The number changes no result.
+    """
+    local = _busiest(tree, local_nodes).drop("length").toArrow().to_pandas().set_index("key")
+    in_tree = BloomFilter.of(tree.nodes, F.col("key"), tree.nodes.count())
+    waves = _waves(tree, int(local.pop("count").sum()), in_tree)
+    shared = docs.sparkSession.sparkContext.broadcast(local)
+    wave_of = F.pmod(F.xxhash64("doc_id", "text"), F.lit(waves))
+    sums = (_sum_locally(docs.where(wave_of == wave), shared, in_tree, tree.depth + 1) for wave in range(waves))
+    return reduce(DataFrame.union, (_complete(each, tree) for each in sums))

@@ -4,8 +4,9 @@ import zlib
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from keelmoss.llm import queries
+from keelmoss.llm import bloom, queries, suffix_tree
 from keelmoss.llm.suffix_tree import fit_suffix_tree, score_texts
 from tests.builders import values
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns, words_of
@@ -95,6 +96,23 @@ def test_scores_equal_brute_force_however_much_is_broadcast(spark, tree, plain,
     assert (tree.tokens, tree.vocabulary) == (plain.tokens, len(plain.vocabulary))
 
 
+def test_a_tree_that_outgrows_broadcast_and_filter_is_joined_in_small_waves(spark, tree, plain, monkeypatch):
+    complete, joined_keys = suffix_tree._complete, []
+
+    def counting(sums, tree):
+        joined_keys.append(sums.agg(F.sum(F.size("pending"))).first()[0])
+        return complete(sums, tree)
+
+    monkeypatch.setattr(bloom, "MAX_BYTES", 16)
+    monkeypatch.setattr(suffix_tree, "_complete", counting)
+    rows = list(enumerate(sayings(4, 2000)))
+    found = values(score_texts(documents(spark, rows).coalesce(1), tree, local_nodes=1))
+    assert found == [pytest.approx(plain.row(*row), rel=1e-9) for row in rows]
+    tokens = [row[1] for row in found]
+    every_gram = sum(count - context for count in tokens for context in range(tree.depth + 1))
+    assert sum(joined_keys) == every_gram and max(joined_keys) < 0.3 * sum(tokens)
+
+
 def test_the_tree_beats_its_root_on_unseen_text_and_prefers_the_right_order(spark, tree):
     texts = [" ".join(sayings(3, 50)), " ".join(reversed(" ".join(sayings(3, 50)).split()))]
     (_, base, forward), (_, same_base, backward) = values(
