@@ -6,20 +6,24 @@ whole sort order instead, which cuts them into *slices* of equal size wherever t
 run inside a slice. What must cross a border travels in a table of one or two rows per slice, so its
 size is bounded by the number of shuffle partitions whatever the data, and it is safe to broadcast.
 
-Spark picks the borders from a sample, so sliced rows are always materialised before they are read twice.
+The borders come from a sample, so sliced rows are always materialised before they are read twice.
 """
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from keelmoss.session import partitions_for
 from keelmoss.sources.scratch import materialise_columnar
 
 SLICE, SERIAL = "_slice", "_serial"
 
+_SAMPLED_PER_SLICE = 50
+
 
 def _cut(rows: DataFrame, order: Sequence[Column | str], slices: int) -> DataFrame:
     """Range-partition the rows. Their source partition breaks ties, so even a mass of copies is split."""
@@ -27,8 +31,33 @@ def _cut(rows: DataFrame, order: Sequence[Column | str], slices: int) -> DataFra
     return spread.withColumn(SLICE, F.spark_partition_id())
 
 
+def _borders(keys: DataFrame, slices: int) -> list[dict]:
+    """Fewer than ``slices`` values of the struct ``key``, as JSON objects, that cut a sample into equal parts."""
+    share = min(1.0, _SAMPLED_PER_SLICE * slices / max(keys.count(), 1))
+    sample = keys.sample(share, seed=0).agg(F.sort_array(F.collect_list("key")).alias("keys"))
+    opening = f"filter(keys, (key, place) -> place > 0 AND place * {slices}L % size(keys) < {slices})"
+    return json.loads(sample.select(F.to_json(F.expr(opening))).first()[0])
+
+
+def _with_slice(rows: DataFrame, order: Sequence[str], slices: int) -> DataFrame:
+    """Tell each row its slice without moving it. Its source partition breaks ties, as in :func:`_cut`.
+
+    The search among the borders is unrolled into one comparison per bit of the slice's number, which Spark compiles.
+    Such a search keeps the rows' order whatever the borders are; they only decide how even the slices come out.
+    """
+    nulls_last = (part for name in order for part in (F.isnull(name), F.col(name)))
+    keyed = rows.withColumns({"_key": F.struct(*nulls_last, F.spark_partition_id()), SLICE: F.lit(0)})
+    borders = _borders(keyed.select(F.col("_key").alias("key")), slices)
+    border_type = ArrayType(keyed.schema["_key"].dataType)
+    for bit in reversed(range(len(borders).bit_length())):
+        middles = F.from_json(F.lit(json.dumps(borders[2**bit - 1 :: 2 ** (bit + 1)])), border_type)
+        in_upper_half = F.when(F.get(middles, F.col(SLICE)) <= F.col("_key"), 1).otherwise(0)
+        keyed = keyed.withColumn(SLICE, 2 * F.col(SLICE) + in_upper_half)
+    return keyed.drop("_key")
+
+
 def _one_task_per_slice(sliced: DataFrame, slices: int) -> DataFrame:
-    """Declare the slices to the planner. Each moves as one block; hashing would stack several on a task."""
+    """Send each slice to a task of its own; hashing would stack several on one."""
     return sliced.repartitionById(slices, SLICE)
 
 
@@ -71,25 +100,25 @@ def _across_borders(paired: DataFrame, nexts: Mapping[str, str], keep: Column) -
 
 
 def consecutive_pairs(
-    rows: DataFrame, order: Sequence[Column | str], own: Sequence[str], following: Sequence[str], keep: Column
+    rows: DataFrame, order: Sequence[str], own: Sequence[str], following: Sequence[str], keep: Column
 ) -> DataFrame:
-    """Pair every row with the next in the given order, and number the pairs that are kept.
+    """Pair every row with the next by the ``order`` columns, ascending with nulls last, and number the kept pairs.
 
     A pair has the ``own`` columns of its first row and the ``following`` ones of the next, the latter as
     ``next_<name>``. ``keep`` tests those, and must not hold when all of the next row's are null.
-    ``pair_number`` counts from 1 without holes.
+    ``pair_number`` counts from 1 without holes. The rows are counted, sampled, and then shuffled once.
     """
     nexts = {name: f"next_{name}" for name in following}
     opens, closes = F.col("_opens"), F.col("_closes")
     slices = partitions_for(rows)
-    in_slice = Window.partitionBy(SLICE).orderBy(*order)
+    in_slice = Window.partitionBy(SLICE).orderBy(*map(F.asc_nulls_last, order))
     neighbours = {
         **{next_name: F.lead(name).over(in_slice) for name, next_name in nexts.items()},
         "_opens": F.lag(SLICE).over(in_slice).isNull(),
         "_closes": F.lead(SLICE).over(in_slice).isNull(),
     }
     within_slices = (
-        _one_task_per_slice(_cut(rows, order, slices), slices)
+        _one_task_per_slice(_with_slice(rows, order, slices), slices)
         .withColumns(neighbours)
         .where(keep | opens | closes)
         .select(SLICE, opens, closes, F.when(opens, F.struct(*following)).alias("_head"), *own, *nexts.values())

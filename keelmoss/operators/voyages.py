@@ -29,7 +29,7 @@ def voyages_between(visits: DataFrame) -> DataFrame:
     departure, arrival = F.col("end_time"), F.col("next_start_time")
     pairs = consecutive_pairs(
         visits,
-        order=[F.asc_nulls_last(name) for name in VISIT_ORDER],
+        order=VISIT_ORDER,
         own=["vessel_id", "end_time", "lat", "lon", "eez"],
         following=["vessel_id", "start_time", "lat", "lon", "eez"],
         keep=(F.col("vessel_id") == F.col("next_vessel_id")) & F.coalesce(arrival > departure, F.lit(True)),

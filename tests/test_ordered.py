@@ -1,5 +1,6 @@
 """Sliced ordering, interval sweeps and quantiles against brute force, with one key holding most rows."""
 
+import math
 import random
 from collections import Counter
 from itertools import accumulate, groupby, pairwise
@@ -12,7 +13,7 @@ from keelmoss.functions.times import HOUR_MICROS
 from keelmoss.operators.intervals import covered_micros, merge_intervals, with_next_marker
 from keelmoss.operators.ordered import consecutive_pairs, numbered, running_max, running_sum, sweep
 from keelmoss.operators.quantiles import histogram, quantile
-from tests.builders import frame, july, values
+from tests.builders import configured, frame, july, values
 
 INTERVALS = "vessel_id string, start_time timestamp, end_time timestamp"
 
@@ -46,6 +47,19 @@ def test_pairs_are_formed_and_numbered_across_slices(spark, count):
     assert values(pairs) == [(place, *pair) for place, pair in enumerate(expected, start=1)]
 
 
+@pytest.mark.parametrize("slices", [1, 3, 8])
+def test_pairs_keep_their_order_where_odd_values_are_the_borders(spark, slices):
+    texts, numbers = ["", '"\\', "é", None], [-math.inf, -1e-320, 0.1, math.inf, math.nan, None]
+    keys = [(text, number, micros) for text in texts for number in numbers for micros in (1, 2, None)]
+    rows = [(*key, place) for place, key in enumerate(keys)]
+    random.Random(slices).shuffle(rows)
+    timed = frame(spark, "text string, number double, micros long, place int", rows)
+    timed = timed.withColumn("at", F.timestamp_micros("micros"))
+    with configured(spark, {"spark.sql.shuffle.partitions": str(slices)}):
+        pairs = consecutive_pairs(timed, ["text", "number", "at"], ["place"], ["place"], F.isnotnull("next_place"))
+    assert values(pairs) == [(place, place - 1, place) for place in range(1, len(keys))]
+
+
 @pytest.mark.parametrize("tick", ["id", "0"], ids=["distinct rows", "exact copies"])
 def test_one_key_with_every_row_is_spread_over_tasks(spark, tick):
     rows = spark.range(0, 4000, numPartitions=16).selectExpr("'hot' AS key", f"{tick} AS tick")

@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from keelmoss.analytics import activity, reports
+from keelmoss.operators import ordered
 from keelmoss.operators.events import route_events
 from keelmoss.operators.joins import with_group_figures, with_key_in
 from keelmoss.operators.sampling import sample_windows, with_water
 from keelmoss.operators.scoring import vessel_signals
 from keelmoss.operators.vessels import cap_per_search, usable_ids
-from keelmoss.operators.voyages import port_visits
+from keelmoss.operators.voyages import derive_voyages, port_visits
 from keelmoss.plans import stages
 from keelmoss.sources.scratch import materialise
 from keelmoss.streaming.batches import Horizon
@@ -110,6 +111,17 @@ def test_a_hot_join_key_is_split_over_tasks(spark, awkward_fleet, hot_rows, join
     assert len(tasks) == 20_000 and tasks.value_counts().max() <= 20_000 / 4
 
 
+def test_a_hot_vessels_visits_are_shuffled_once_and_paired_by_many_tasks(hot_rows, monkeypatch):
+    stored = []
+    monkeypatch.setattr(ordered, "materialise_columnar", lambda rows: stored.append(rows) or rows)
+    derive_voyages(hot_rows.withColumns({"event_type": F.lit("port_visit"), "end_time": F.lit(None).cast("timestamp")}))
+    (pairs,) = stored
+    plan = plan_of(pairs)
+    assert plan.count("Exchange") == 1 and "from_json" not in plan
+    tasks = pairs.select(F.spark_partition_id().alias("task")).toPandas()["task"]
+    assert len(tasks) == 20_000 and tasks.value_counts().max() <= 20_000 / 4
+
+
 HOT_AGGREGATES = {
     "a busy sea": lambda rows, fleet: fleet.ocean.totals(
         rows, ["id"], F.col("lat"), F.col("lon"), F.col("start_time"), F.col("end_time")
