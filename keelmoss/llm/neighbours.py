@@ -15,12 +15,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelmoss.llm.arrays import binary_runs, flat_bytes, owners, ranges
 from keelmoss.llm.frames import stored, stores_result
 from keelmoss.llm.hamming import SUBSTRING_BITS, SubstringTables, encode, learn_rotation, radius_for
+from keelmoss.sources.files import Folder
 
 _HITS = "query_id long, vec_id long, score double"
 _SHARD_COMPONENTS = 1 << 22
@@ -37,6 +38,21 @@ class VectorIndex:
     size: int
     rotation: np.ndarray
 
+    def save(self, path: str) -> None:
+        """Write the index to a new folder, where it outlasts the session. An index that is there is never replaced.
+
+        The rotation is written last, so a folder whose writing broke off cannot be loaded.
+        """
+        self.rows.write.parquet(f"{path}/vectors")
+        outline = {"size": self.size, "rotation": self.rotation.tolist()}
+        Folder(self.rows.sparkSession, path).create_json("index.json", outline)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "VectorIndex":
+        """The index that :meth:`save` wrote to the folder."""
+        outline = Folder(spark, path).read_json("index.json")
+        return cls(spark.read.parquet(f"{path}/vectors"), outline["size"], np.array(outline["rotation"]))
+
 
 def _usable(vectors: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))

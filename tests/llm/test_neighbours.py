@@ -2,10 +2,11 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import AnalysisException
 
 from keelmoss.llm import queries
 from keelmoss.llm.hamming import SubstringTables, learn_rotation
-from keelmoss.llm.neighbours import build_index, exact_neighbours, nearest_neighbours, recall
+from keelmoss.llm.neighbours import VectorIndex, build_index, exact_neighbours, nearest_neighbours, recall
 from tests.builders import frame, values
 from tests.llm.corpora import with_clashing_columns
 
@@ -64,6 +65,18 @@ def test_odd_vectors_take_no_part_and_all_others_are_returned(spark):
     assert values(found.groupBy("query_id").count()) == [(query, 3) for query in range(4)]
 
 
+def test_a_saved_index_is_searched_like_a_fresh_one_and_never_replaced(spark, tmp_path):
+    matrix, path = np.random.default_rng(4).standard_normal((6, 8)), str(tmp_path / "index")
+    vectors = vectors_of(spark, enumerate(matrix.tolist()))
+    index = build_index(vectors)
+    index.save(path)
+    with pytest.raises(AnalysisException, match="already exists"):
+        index.save(path)
+    loaded = VectorIndex.load(spark, path)
+    assert loaded.size == 6 and (loaded.rotation == index.rotation).all()
+    assert values(nearest_neighbours(vectors, loaded, 5)) == list(brute_force(matrix, range(6), 5))
+
+
 def test_no_rows_give_none(spark):
     empty = build_index(vectors_of(spark, []))
     assert nearest_neighbours(vectors_of(spark, [(1, [1.0, 2.0])]), empty, 5).isEmpty()
