@@ -14,6 +14,7 @@ from keelmoss.llm.frames import identity, stored
 
 SOURCE_WEIGHT_CYCLE = (1, 2, 3)
 DEDUPLICATED_LINES_SQL = Path(__file__).with_name("deduplicated_lines.sql").read_text(encoding="utf-8")
+NEAR_DUPLICATES_SQL = Path(__file__).with_name("near_duplicates.sql").read_text(encoding="utf-8")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -2,6 +2,7 @@ import random
 from collections import Counter
 from itertools import combinations
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -30,6 +31,12 @@ def brute_force(rows, width):
     return Counter((row[0], len(own), rows[at][0], rows[at][0] == row[0]) for row, own, at in zip(rows, sets, leaders))
 
 
+def by_sql(rows):
+    connection = duckdb.connect()
+    connection.register("documents", pa.table(dict(zip(("doc_id", "text"), zip(*rows)))))
+    return Counter(connection.sql(queries.NEAR_DUPLICATES_SQL).fetchall())
+
+
 def numbered_words(label, start, end):
     return " ".join(f"{label}{number}" for number in range(start, end))
 
@@ -104,6 +111,14 @@ def test_no_rows_give_none(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
 
 
-def test_sample_groups_equal_brute_force(spark, sample_dir):
+def test_the_sql_equals_brute_force_on_short_texts_chains_and_borderline_pairs():
+    short = [None, "", " \t", "a", "A", "a b c", "a  B\nc", "a b c d", "a b c d a b c d", "É", "é"]
+    exactly_80_and_just_below = [numbered_words(label, 0, 3 + n) for label in "ab" for n in (100, 80 - (label == "b"))]
+    chain = [numbered_words("c", 8 * step, 8 * step + 100) for step in range(12)]
+    rows = list(enumerate([*short, *exactly_80_and_just_below, *chain]))
+    assert by_sql(rows) == brute_force(rows, 4)
+
+
+def test_sample_groups_equal_brute_force_and_the_sql(spark, sample_dir):
     rows = values(queries.read_table(spark, sample_dir, "documents"), "doc_id", "text")
-    assert bag(queries.near_duplicates(spark, sample_dir)) == brute_force(rows, 4)
+    assert bag(queries.near_duplicates(spark, sample_dir)) == brute_force(rows, 4) == by_sql(rows)
