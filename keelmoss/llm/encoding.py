@@ -1,6 +1,7 @@
 """Token ids of whole texts from a public tokenizer, with each distinct word encoded once."""
 
 import os
+import re
 from array import array
 from itertools import chain
 
@@ -14,6 +15,8 @@ from keelmoss.llm.words import WordCache, Words
 _REMEMBERED_IDS = 1 << 23
 _WORDS_PER_CALL = 2048
 _PROBE = "  It's a\ttest:\n\n12 words,  or\r\x0b\x0cso . "
+_PLAIN_PROBES = ["a", "the", "unbelievably", "abcdefghijklmnopqrstuvwxyz"]
+_PLAIN = re.compile("[a-z]+")
 
 
 class Encoder:
@@ -21,6 +24,9 @@ class Encoder:
 
     If the tokenizer drops white space and no token spans it, a text's ids are those of its words in turn, and
     remembered words need no encoding. Any other tokenizer is given the whole texts.
+
+    Normalising and splitting a new word costs several times as much as merging it. Words of only a to z skip both
+    steps if the tokenizer leaves such words as they are.
     """
 
     def __init__(self, definition: str) -> None:
@@ -29,18 +35,30 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         self._by_word = self._ids([_PROBE])[0] == list(chain.from_iterable(self._ids(_PROBE.split())))
+        self._keeps_plain_words = self._ids(_PLAIN_PROBES) == list(map(self._merged, _PLAIN_PROBES)) and not any(
+            token.content.isalpha() for token in self._tokenizer.get_added_tokens_decoder().values()
+        )
         self._pool = array("I")
         self._cache = WordCache(self._encode_words, 2, np.uint32)
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [each.ids for each in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _merged(self, word: str) -> list[int]:
+        return [token.id for token in self._model.tokenize(word)]
+
+    def _word_ids(self, words: list[str]) -> list[list[int]]:
+        plain = [self._keeps_plain_words and _PLAIN.fullmatch(word) is not None for word in words]
+        others = iter(self._ids([word for word, is_plain in zip(words, plain) if not is_plain]))
+        return [self._merged(word) if is_plain else next(others) for word, is_plain in zip(words, plain)]
+
     def _encode_words(self, words: Words) -> np.ndarray:
         """Append the words' ids to the pool, and return where each word's begin and how many they are."""
         texts, start, counts = words.to_arrow().cast(pa.string()).to_pylist(), len(self._pool), []
         for first in range(0, len(texts), _WORDS_PER_CALL):
-            encoded = self._ids(texts[first : first + _WORDS_PER_CALL])
+            encoded = self._word_ids(texts[first : first + _WORDS_PER_CALL])
             counts.extend(map(len, encoded))
             self._pool.extend(chain.from_iterable(encoded))
         return np.column_stack([start + bounds_of(counts)[:-1], counts])
