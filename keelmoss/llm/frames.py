@@ -3,7 +3,9 @@
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import wraps
+from threading import Lock
 from typing import Any, TypeVar
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,6 +17,8 @@ from keelmoss.sources.scratch import scratch_folder, scratch_scope
 BROADCAST_BYTES = 16 << 20
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_cleanup_lock = Lock()
+_earlier_cleanups: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
 
 State = TypeVar("State")
 
@@ -50,13 +54,18 @@ def lane_of(rows: DataFrame, spread_by: Column | str) -> Column:
 
 @contextmanager
 def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a job's shuffle files when it ends, not at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    """Have Spark drop a job's shuffle files when it ends, not at some later garbage collection.
+
+    Threads may overlap: whichever leaves last restores the setting that the first one found.
+    """
+    with _cleanup_lock:
+        _earlier_cleanups.setdefault(spark, []).append(spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        with _cleanup_lock:
+            spark.conf.set(_SHUFFLE_CLEANUP, _earlier_cleanups[spark].pop())
 
 
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
