@@ -9,12 +9,30 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from keelmoss.llm import language, line_dedup, mixing, near_dedup, neighbours, packing, sharding, suffix_tree, toxicity
+from keelmoss.llm import (
+    alignment,
+    hard_negatives,
+    language,
+    line_dedup,
+    mixing,
+    near_dedup,
+    neighbours,
+    packing,
+    sharding,
+    substring_dedup,
+    suffix_tree,
+    toxicity,
+)
 from keelmoss.llm.frames import identity, stored
+from keelmoss.llm.spelling import TokenizerFile
+from keelmoss.llm.words import tokenizer_file
 
 SOURCE_WEIGHT_CYCLE = (1, 2, 3)
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 DEDUPLICATED_LINES_SQL = Path(__file__).with_name("deduplicated_lines.sql").read_text(encoding="utf-8")
+DEDUPLICATED_PASSAGES_SQL = Path(__file__).with_name("deduplicated_passages.sql").read_text(encoding="utf-8")
 NEAR_DUPLICATES_SQL = Path(__file__).with_name("near_duplicates.sql").read_text(encoding="utf-8")
+TRAINING_TRIPLETS_SQL = Path(__file__).with_name("training_triplets.sql").read_text(encoding="utf-8")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -104,3 +122,36 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(0, 5)
     model = toxicity.fit_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
     return toxicity.score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def token_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How a byte-level and a SentencePiece tokenizer line up on each document, and how usual its links are."""
+    a, b = (TokenizerFile.read(tokenizer_file(name, tokenizer_dir)) for name in ALIGNED_TOKENIZERS)
+    sizes = ("n_a", "n_b", "n_groups", "n_links")
+    aligned = alignment.align_tokens(read_table(spark, data_dir, "documents"), a, b, (*sizes, "groups", "pairs"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    supported = alignment.with_link_support(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return supported.select("doc_id", *sizes, "n_best", "count_sum", "groups_sha256")
+
+
+def triplets_of(vectors: DataFrame) -> DataFrame:
+    """The positives and hard negatives, among all vectors, of each vector whose id is divisible by 100."""
+    return hard_negatives.mine_hard_negatives(vectors.where("vec_id % 100 = 0"), vectors)
+
+
+def training_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`triplets_of` the folder's embeddings."""
+    return triplets_of(read_table(spark, data_dir, "embeddings"))
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses as repeats of 20 earlier ones, and a digest of the words that it keeps."""
+    docs = read_table(spark, data_dir, "documents")
+    kept = substring_dedup.cut_spans(docs, substring_dedup.repeated_spans(docs), counts=True)
+    words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(r"\S+"), 0)
+    return kept.select("doc_id", "n_removed", words.alias("words")).select(
+        "doc_id",
+        (F.size("words") + F.col("n_removed")).alias("n_words"),
+        "n_removed",
+        F.sha2(F.array_join("words", " "), 256).alias("kept_sha256"),
+    )
