@@ -18,10 +18,19 @@ class Folder:
     def _at(self, name: str) -> Any:
         return self._new_path(f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The path in full, with its file system, so that it means the same wherever it is used."""
+        return self._system.makeQualified(self._new_path(self.path)).toString()
+
     def exists(self, name: str = "") -> bool:
         """Whether the folder, or the named entry in it, exists."""
         return self._system.exists(self._at(name))
 
+    def is_folder(self, name: str) -> bool:
+        """Whether the named entry is a folder."""
+        return self._system.getFileStatus(self._at(name)).isDirectory()
+
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted names of the entries, leaving out hidden ones as Spark's readers do."""
         if not self.exists(subfolder):
@@ -78,14 +87,15 @@ class Journal:
 
     def count(self) -> int:
         """How many records there are. They have no holes, so doubling steps find the end without a listing."""
-        step = 1
+        known, step = self._known, 1
         while step:
-            if self._folder.exists(self._name(self._known + step)):
-                self._known += step
+            if self._folder.exists(self._name(known + step)):
+                known += step
                 step *= 2
             else:
                 step //= 2
-        return self._known
+        self._known = known
+        return known
 
     def record(self, number: int) -> dict[str, Any]:
         """The record with this number, counted from 1."""

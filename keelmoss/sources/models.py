@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.ml import PipelineModel
 
 from keelmoss.sources.files import Journal
-from keelmoss.sources.warehouse import Warehouse
+from keelmoss.sources.warehouse import MODELS, Warehouse
 
 
 class ModelStore:
@@ -15,7 +15,7 @@ class ModelStore:
 
     def __init__(self, warehouse: Warehouse, name: str) -> None:
         self.name = name
-        self._path = f"{warehouse.root}/models/{name}"
+        self._path = f"{warehouse.root}/{MODELS}/{name}"
         self._fits = Journal(warehouse.spark, f"{self._path}/_versions")
 
     def save(self, model: PipelineModel, evaluation: Mapping[str, Any]) -> None:

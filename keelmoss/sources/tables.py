@@ -18,7 +18,7 @@ from datetime import UTC, datetime
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,7 +29,19 @@ Tags = Mapping[str, Any]
 # Chooses partitions by the values of the partition columns, as text.
 Partitions = Callable[..., bool]
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Aggregates by name, to be computed over rows while they are written.
+Figures = Mapping[str, Column]
+
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+@dataclass(frozen=True)
+class TableSpec:
+    """The definition of a stored table."""
+
+    name: str
+    schema: StructType | None = None
+    partition_by: tuple[str, ...] = ()
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -42,13 +54,23 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.selectExpr(*(f"CAST(`{each.name}` AS {each.dataType.simpleString()})" for each in schema))
 
 
+def observing(rows: DataFrame, figures: Figures | None = None) -> tuple[DataFrame, Observation]:
+    """The same rows, and an observation that holds ``n_rows`` and the figures once they have been written.
+
+    The writing tasks compute them, so they cost no second scan. A task that runs again counts only once.
+    """
+    seen, wanted = Observation(), {"n_rows": F.count(F.lit(1)), **(figures or {})}
+    return rows.observe(seen, *(figure.alias(name) for name, figure in wanted.items())), seen
+
+
 def _partition_folders(path: str) -> list[str]:
     return [name for name in path.split("/")[1:] if not name.startswith("route=")]
 
 
-def _partition_of(path: str) -> tuple[str | None, ...]:
+def partition_of(path: str) -> tuple[str | None, ...]:
+    """The values of the partition columns, as text, in one of a table's paths."""
     values = (unquote(name.partition("=")[2]) for name in _partition_folders(path))
-    return tuple(None if value == _NULL_PARTITION else value for value in values)
+    return tuple(None if value == NULL_PARTITION else value for value in values)
 
 
 @dataclass(frozen=True)
@@ -57,6 +79,7 @@ class _Version:
     paths: list[str] = field(default_factory=list)
     tags: dict[str, Any] = field(default_factory=dict)
     schema: dict[str, Any] | None = None
+    n_rows: int | None = None
 
 
 class Table:
@@ -65,17 +88,52 @@ class Table:
     Args:
         schema: The columns that loads must have. Without it, each replacement brings its own.
         partition_by: Columns whose values get their own folders, to be read or replaced alone.
+        when_changed: Called with the table after each change of its rows.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | None = None, partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | None = None,
+        partition_by: Sequence[str] = (),
+        when_changed: Callable[["Table"], None] | None = None,
     ) -> None:
         self.spark = spark
         self.schema = schema
         self.partition_by = list(partition_by)
+        self._when_changed = when_changed
         self._folder = Folder(spark, path)
         self._versions = Journal(spark, f"{self._folder.path}/_versions")
 
+    @property
+    def uri(self) -> str:
+        """The table's folder, in full."""
+        return self._folder.uri
+
+    def exists(self) -> bool:
+        """Whether it was ever created or loaded."""
+        return self._versions.count() > 0
+
+    def stored_schema(self) -> StructType:
+        """The columns that the current rows have."""
+        return self._schema_of(self._current())
+
+    def paths(self) -> list[str]:
+        """The folders that hold the current rows, relative to the table's."""
+        return self._current().paths
+
+    def partitions(self, paths: list[str] | None = None) -> set[tuple[str | None, ...]]:
+        """The values, as text, of the partitions that have rows, or that have rows in the given paths."""
+        return set(map(partition_of, self.paths() if paths is None else paths))
+
+    def count(self) -> int:
+        """The number of rows. A replacement records it, so only a table that was since added to is scanned."""
+        version = self._current()
+        if not version.paths:
+            return 0
+        return self._scan(version, version.paths).count() if version.n_rows is None else version.n_rows
+
     def tags(self) -> Tags:
         """The tags of the last replacement, updated by those of every change since."""
         return self._current().tags
@@ -83,7 +141,7 @@ class Table:
     def tag(self, tags: Tags) -> None:
         """Update the tags and nothing else."""
         version = self._current()
-        self._commit(version, version.paths, {**version.tags, **tags}, self._schema_of(version))
+        self._commit(version, version.paths, {**version.tags, **tags}, self._schema_of(version), version.n_rows)
 
     def read(self, only: Partitions | None = None) -> DataFrame:
         """The rows as they are now, whatever changes later. A declared table that was never loaded is empty.
@@ -91,7 +149,11 @@ class Table:
         With ``only``, the other partitions are not even listed.
         """
         version = self._current()
-        return self._scan(version, [path for path in version.paths if only is None or only(*_partition_of(path))])
+        return self._scan(version, [path for path in version.paths if only is None or only(*partition_of(path))])
+
+    def read_paths(self, paths: list[str]) -> DataFrame:
+        """The rows in some of its :meth:`paths`."""
+        return self._scan(self._current(), paths)
 
     def create(self) -> None:
         """Make the table exist, empty, unless it already does."""
@@ -106,15 +168,24 @@ class Table:
             self._commit(version, [], {}, self._schema_of(version))
 
     def replace(
-        self, rows: DataFrame, tags: Tags | None = None, when_written: Callable[[], None] | None = None
-    ) -> None:
-        """Replace all rows. ``when_written`` runs once the new ones are safe, just before they become visible."""
+        self,
+        rows: DataFrame,
+        tags: Tags | None = None,
+        when_written: Callable[[], None] | None = None,
+        figures: Figures | None = None,
+    ) -> dict[str, Any]:
+        """Replace all rows, and return ``n_rows`` and the ``figures`` of the new ones.
+
+        ``when_written`` runs once these are safe, just before they become visible.
+        """
         version = self._current()
         schema = self.schema or rows.schema
-        written = self._write(rows, schema)
+        observed, seen = observing(conform(rows, schema), figures)
+        written = self._write(observed)
         if when_written:
             when_written()
-        self._commit(version, written, tags or {}, schema)
+        self._commit(version, written, tags or {}, schema, seen.get["n_rows"])
+        return seen.get
 
     def replace_routed(
         self, rows: DataFrame, route: str, divert: Callable[[DataFrame], None], tags: Tags | None = None
@@ -123,12 +194,22 @@ class Table:
 
         All rows are computed and written once, by route. ``divert`` gets the others before the new ones are visible.
         """
-        version, load = self._current(), self._new_load()
+        version, load = self._current(), self.new_load()
         folder = f"{self._folder.path}/{load}"
-        rows.write.parquet(folder, partitionBy="route")
+        observed, seen = observing(rows, {"n_own": F.count_if(F.col("route") == route)})
+        observed.write.parquet(folder, partitionBy="route")
         divert(self.spark.read.schema(rows.schema).parquet(folder).where(F.col("route") != route))
         own = [path for path in self._contents([load]) if path == f"{load}/route={route}"]
-        self._commit(version, own, tags or {}, self.schema or rows.drop("route").schema)
+        self._commit(version, own, tags or {}, self.schema or rows.drop("route").schema, seen.get["n_own"])
+
+    @staticmethod
+    def new_load() -> str:
+        """A name for the folder of a new load."""
+        return f"load={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+    def adopt(self, loads: list[str], schema: StructType, tags: Tags, n_rows: int) -> None:
+        """Replace all rows by new loads that the caller has written into the table's folder."""
+        self._commit(self._current(), loads, tags, schema, n_rows)
 
     def append(self, rows: DataFrame, tags: Tags | None = None) -> None:
         """Add rows."""
@@ -139,24 +220,24 @@ class Table:
         """Replace the partitions that ``rows`` has rows for. All others stay, except those that are ``emptied``."""
         version = self._current()
         schema = self._schema_of(version)
-        written = self._write(rows.hint("rebalance", *self.partition_by), schema)
-        replaced = set(map(_partition_of, written))
+        written = self._write(conform(rows.hint("rebalance", *self.partition_by), schema))
+        replaced = set(map(partition_of, written))
         if emptied:
-            replaced |= {values for values in map(_partition_of, version.paths) if emptied(*values)}
-        kept = [path for path in version.paths if _partition_of(path) not in replaced]
+            replaced |= {values for values in map(partition_of, version.paths) if emptied(*values)}
+        kept = [path for path in version.paths if partition_of(path) not in replaced]
         self._commit(version, kept + written, {**version.tags, **(tags or {})}, schema)
 
     def as_stored(self) -> "Table":
         """This table with the partitioning that its folders have, for callers that do not know its definition."""
         folders = [name for path in self._current().paths[:1] for name in _partition_folders(path)]
         partition_by = [name.partition("=")[0] for name in folders] or self.partition_by
-        return Table(self.spark, self._folder.path, self.schema, partition_by)
+        return Table(self.spark, self._folder.path, self.schema, partition_by, self._when_changed)
 
-    def compact(self, condense: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    def compact(self, condense: Callable[[DataFrame], DataFrame] | None = None, tags: Tags | None = None) -> None:
         """Rewrite the many small loads of a stream as one load of well-sized files, through ``condense`` if given."""
         version = self._current()
         rows = self._scan(version, version.paths)
-        self._add(version, [], (condense(rows) if condense else rows).hint("rebalance", *self.partition_by), None)
+        self._add(version, [], (condense(rows) if condense else rows).hint("rebalance", *self.partition_by), tags)
 
     def unused_paths(self) -> list[str]:
         """The folders of replaced rows and failed loads. They can be deleted while no job uses the table."""
@@ -183,30 +264,31 @@ class Table:
         schema, base = self._schema_of(version), self._folder.path
         if not paths:
             return empty_frame(self.spark, schema)
-        options = {"basePath": base} if _partition_of(paths[0]) else {}
+        options = {"basePath": base} if partition_of(paths[0]) else {}
         rows = self.spark.read.load([f"{base}/{each}" for each in paths], "parquet", schema, **options)
         return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
-    @staticmethod
-    def _new_load() -> str:
-        return f"load={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-
     def _contents(self, folders: Iterable[str]) -> list[str]:
         return [f"{folder}/{name}" for folder in folders for name in self._folder.names(folder)]
 
-    def _write(self, rows: DataFrame, schema: StructType) -> list[str]:
+    def _write(self, rows: DataFrame) -> list[str]:
         """Write a new load and return its innermost folders."""
-        folders = [self._new_load()]
-        conform(rows, schema).write.parquet(f"{self._folder.path}/{folders[0]}", partitionBy=self.partition_by)
+        folders = [self.new_load()]
+        rows.write.parquet(f"{self._folder.path}/{folders[0]}", partitionBy=self.partition_by)
         for _ in self.partition_by:
             folders = self._contents(folders)
         return folders
 
     def _add(self, version: _Version, kept: list[str], rows: DataFrame, tags: Tags | None) -> None:
         schema = self._schema_of(version)
-        self._commit(version, kept + self._write(rows, schema), {**version.tags, **(tags or {})}, schema)
+        self._commit(version, kept + self._write(conform(rows, schema)), {**version.tags, **(tags or {})}, schema)
 
-    def _commit(self, base: _Version, paths: list[str], tags: Tags, schema: StructType) -> None:
-        if any(len(_partition_of(path)) != len(self.partition_by) for path in base.paths):
+    def _commit(
+        self, base: _Version, paths: list[str], tags: Tags, schema: StructType, n_rows: int | None = None
+    ) -> None:
+        if any(len(partition_of(path)) != len(self.partition_by) for path in base.paths):
             raise ValueError(f"{self._folder.path} is not partitioned by {self.partition_by}")
-        self._versions.add({"paths": paths, "tags": dict(tags), "schema": schema.jsonValue()}, after=base.number)
+        record = {"paths": paths, "tags": dict(tags), "schema": schema.jsonValue(), "n_rows": n_rows}
+        self._versions.add(record, after=base.number)
+        if self._when_changed and (paths != base.paths or not base.number):
+            self._when_changed(self)

@@ -1,7 +1,7 @@
 """The output folder: the five tables of the stages, and whatever else jobs keep beside them."""
 
-from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,8 +9,12 @@ from pyspark.sql.types import StructType
 
 from keelmoss import schemas
 from keelmoss.schemas import DATE, TEXT, TIME, struct_of
+from keelmoss.sources.catalogue import Catalogue
+from keelmoss.sources.files import Folder, Journal
+from keelmoss.sources.keyed import KeyedTable
 from keelmoss.sources.scratch import scratch_folder
-from keelmoss.sources.tables import Table, Tags
+from keelmoss.sources.tables import Figures, Table, TableSpec, Tags
+from keelmoss.sources.window import StoredWindow
 
 # The tables of the five stages, parents before children.
 STAGE_TABLES = {
@@ -35,6 +39,9 @@ DEPENDENTS = {
     "voyages": ("environmental",),
 }
 
+# The folder of fitted models, which are no tables.
+MODELS = "models"
+
 
 def with_load_time(schema: StructType) -> StructType:
     """The schema as it is stored."""
@@ -51,21 +58,14 @@ def with_departure_month(samples: DataFrame) -> DataFrame:
     return samples.withColumn("departure_month", F.trunc("start_date", "month"))
 
 
-@dataclass(frozen=True)
-class TableSpec:
-    """The definition of a stored table."""
-
-    name: str
-    schema: StructType | None = None
-    partition_by: tuple[str, ...] = ()
-
-
 class Warehouse:
     """A folder of tables on storage that every executor can reach."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        self.window = StoredWindow(spark, f"{self.root}/_window")
+        self._registrations = Journal(spark, f"{self.root}/_registrations")
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
@@ -74,7 +74,8 @@ class Warehouse:
 
     def open(self, spec: TableSpec) -> Table:
         """The table with this definition."""
-        return Table(self.spark, f"{self.root}/{spec.name}", spec.schema, spec.partition_by)
+        path = f"{self.root}/{spec.name}"
+        return Table(self.spark, path, spec.schema, spec.partition_by, partial(self._show_in_catalogue, spec.name))
 
     def table(self, name: str) -> Table:
         """The table of a stage, or any other table, whose schema is then that of its last replacement."""
@@ -85,6 +86,40 @@ class Warehouse:
             return self.open(TableSpec(name, struct_of(stored, departure_month=DATE), ("departure_month",)))
         return self.open(TableSpec(name, stored))
 
+    def keyed(self, name: str) -> KeyedTable:
+        """A stage's table, for merging by its primary key."""
+        return KeyedTable(self.table(name), PRIMARY_KEYS[name])
+
+    def table_names(self, subfolder: str = "") -> list[str]:
+        """The names of all stored tables."""
+        folder = Folder(self.spark, self.root)
+        entries = (subfolder + name for name in folder.names(subfolder) if name != MODELS and "=" not in name)
+        return [
+            name
+            for entry in filter(folder.is_folder, entries)
+            for name in ([entry] if self.table(entry).exists() else self.table_names(f"{entry}/"))
+        ]
+
+    def register(self, database: str) -> None:
+        """Give every table a view in this database of Spark's catalogue, ``dashboard/totals`` as ``dashboard_totals``.
+
+        The warehouse remembers the database, and every later job keeps the views current. A session whose catalogue
+        is only in its memory must call this again to see the tables that other applications wrote.
+        """
+        self.create_tables()
+        if self._registrations.latest() != {"database": database}:
+            self._catalogue(database)
+            self._registrations.add({"database": database})
+        for name in self.table_names():
+            self._show_in_catalogue(name, self.table(name).as_stored())
+
+    def _catalogue(self, database: str) -> Catalogue:
+        return Catalogue(self.spark, database, Folder(self.spark, f"{self.root}/_database").uri)
+
+    def _show_in_catalogue(self, name: str, table: Table) -> None:
+        if registration := self._registrations.latest():
+            self._catalogue(registration["database"]).show(name.replace("/", "_"), table)
+
     def read(self, name: str) -> DataFrame:
         """The rows of a stage's table, without the columns that only storage needs."""
         return self.table(name).read().drop("loaded_at", "departure_month", "outcome")
@@ -93,16 +128,25 @@ class Warehouse:
         """The rows that were removed from a stage's table, each with the ``reason``."""
         return self.open(TableSpec(f"archived_{name}", struct_of(with_load_time(STAGE_TABLES[name]), reason=TEXT)))
 
+    def readmit_vessels(self) -> None:
+        """Take the vessels that are stored again off the list of retired ones. Their archived events stay."""
+        retired = self.archive("vessels")
+        if retired.paths():
+            retired.replace(retired.read().join(self.read("vessels"), "vessel_id", "left_anti"))
+
     def create_tables(self) -> None:
         """Create those of the five tables that are absent, leaving the others alone."""
         for name in STAGE_TABLES:
             self.table(name).create()
 
-    def reload(self, name: str, rows: DataFrame, tags: Tags | None = None) -> None:
+    def reload(
+        self, name: str, rows: DataFrame, tags: Tags | None = None, figures: Figures | None = None
+    ) -> dict[str, Any]:
         """Replace the rows of a stage's table, stamp them, and empty the tables that depend on it.
 
         Dependents are emptied after the new rows are written and before these become visible. A failed
         load therefore changes nothing, and no row ever outlives the row it refers to.
+        Returns ``n_rows`` and the ``figures``, as observed while the rows were written.
         """
 
         def empty_dependents() -> None:
@@ -111,7 +155,11 @@ class Warehouse:
 
         if name == "environmental":
             rows = with_departure_month(rows)
-        self.table(name).replace(stamped(rows), tags, when_written=empty_dependents)
+        return self.table(name).replace(stamped(rows), tags, empty_dependents, figures)
+
+    def state(self) -> dict[str, Any]:
+        """The ``window`` in force and the ``rows`` of each of the five tables, from what their loads recorded."""
+        return {"window": self.window.describe(), "rows": {name: self.table(name).count() for name in STAGE_TABLES}}
 
     def vessel_references(self) -> DataFrame:
         """The ``table_name`` and ``vessel_id`` of every row in the five tables."""

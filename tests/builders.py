@@ -81,6 +81,12 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
             spark.conf.set(key, value)
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text, without abbreviations."""
+    with configured(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
+        return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def run_ahead(request: pytest.FixtureRequest, compute: Callable[[str], object]) -> Iterator[dict[str, Future]]:
     """For a fixture: the future result for the ``name`` of each selected test that uses it.
 
