@@ -33,6 +33,12 @@ def parse_utc(text: Column) -> Column:
     return F.when(text.rlike(_FULL_INSTANT), text).when(text.rlike(_ANY_INSTANT), with_zone).try_cast("timestamp")
 
 
+def utc_text(instant: Column) -> Column:
+    """An instant as a clock in UTC shows it, such as ``2025-07-01 12:00:00.5``, whatever the session's zone."""
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch).cast("string")
+
+
 def elapsed_seconds(start: Column, end: Column) -> Column:
     """Seconds from ``start`` to ``end``, fractions included; negative if the end comes first."""
     return (F.unix_micros(end) - F.unix_micros(start)) / 1e6
