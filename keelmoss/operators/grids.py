@@ -1,19 +1,51 @@
 """The two ocean grids as one long table of cells."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelmoss import schemas
 from keelmoss.functions.numeric import nan_to_null
 from keelmoss.functions.times import during, utc_month
+from keelmoss.operators.ordered import running_sum, sweep
 from keelmoss.settings import DEFAULTS, Settings
+from keelmoss.sources.scratch import materialise_lasting
 
 # The column in which each variable's grid delivers its values.
 _VALUE_COLUMNS = {schemas.SST: "analysed_sst", schemas.CHL: "chl"}
 
+# Each coordinate, and the column that holds its position on the axis.
+AXES = {"latitude": "lat_idx", "longitude": "lon_idx"}
+
+
+def recover_axes(grid: DataFrame) -> DataFrame:
+    """For each ``axis`` of a grid, its distinct ``degrees`` and the ``position`` of each in ascending order, from 0.
+
+    All rows count, masked ones too. Spacing plays no part, so the axes may be uneven.
+    """
+    both = F.stack(F.lit(len(AXES)), *(part for name in AXES for part in (F.lit(name), F.col(name))))
+    lines = materialise_lasting(grid.select(both.alias("axis", "degrees")).dropna().distinct())
+    counted = sweep(lines, "axis", ["degrees"], {"count": running_sum(F.lit(1))})
+    return counted.select("axis", "degrees", (F.col("count") - 1).cast("int").alias("position"))
+
+
+def with_axis_positions(grid: DataFrame) -> DataFrame:
+    """Give a grid that has only coordinates its ``lat_idx`` and ``lon_idx``. Rows that lack a coordinate go.
+
+    The axes are stored, so Spark knows their size. It broadcasts any ordinary ones, and the cells are not shuffled.
+    """
+    axes = materialise_lasting(recover_axes(grid))
+    for name, index in AXES.items():
+        grid = grid.join(axes.where(F.col("axis") == name).select("degrees", "position").toDF(name, index), name)
+    return grid
+
 
 def as_cells(grid: DataFrame, variable: str) -> DataFrame:
-    """A delivered grid in the long form. Masked cells keep their row, with a null value."""
+    """A delivered grid in the long form. Masked cells keep their row, with a null value.
+
+    If the grid has no index columns, its points are numbered along its own axes.
+    """
+    if not set(AXES.values()) <= set(grid.columns):
+        grid = with_axis_positions(grid.drop(*AXES.values()))
     return grid.select(
         F.lit(variable).alias("variable_name"),
         utc_month(F.col("obs_time")).alias("obs_month"),
@@ -27,11 +59,20 @@ def in_sampled_months(cells: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     return cells.where(during(F.col("obs_time"), settings.first_month, settings.month_after))
 
 
-def thin(cells: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Keep every n-th line of each variable's global axes, from line 0, in the sampled months."""
+def is_on_stride(settings: Settings = DEFAULTS) -> Column:
+    """True for the cells on every n-th line of both their variable's axes, from line 0.
+
+    A cell without an index is an error. Dropping it would turn a grid that came without any into no water at all.
+    """
     stride = F.when(F.col("variable_name") == schemas.SST, settings.sst_stride).otherwise(settings.chl_stride)
-    on_stride = (F.col("lat_idx") % stride == 0) & (F.col("lon_idx") % stride == 0)
-    return in_sampled_months(cells, settings).where(on_stride)
+    missing = F.raise_error("a grid cell has no index; read grids that have only coordinates as raw grids")
+    row_kept, column_kept = (F.coalesce(index, missing) % stride == 0 for index in AXES.values())
+    return row_kept & column_kept
+
+
+def thin(cells: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The cells on the stride in the sampled months."""
+    return in_sampled_months(cells, settings).where(is_on_stride(settings))
 
 
 def across_date_line(cells: DataFrame, degrees: float) -> DataFrame:

@@ -5,25 +5,36 @@ each month and map tile that it reaches into, which turns the range join into an
 series once and not once per day. Only the days inside the box are added, so no value outside it can touch its sums.
 
 Every grid is sampled this way. Spark broadcasts the series if their stored size allows; otherwise it shuffles both
-sides and splits the busy seas over several tasks.
+sides and splits the busy seas over several tasks. Series that are kept for later jobs are filed by month and
+*region*, a square of tiles, and Spark then reads only the partitions that some box reaches into.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelmoss.functions.exposure import kelvin_to_celsius
-from keelmoss.functions.times import DAY_MICROS, month_number, utc_date
-from keelmoss.schemas import SST
+from keelmoss.functions.times import DAY_MICROS, midnight, month_number, utc_date
+from keelmoss.schemas import BOOLEAN, CHL, DATE, DOUBLE, LONG, SST, TEXT, struct_of
 from keelmoss.sources.scratch import materialise_columnar, materialise_lasting
 
 TILE_DEGREES = 4.0
+REGION_TILES = 8
 
 _DAYS = range(31)
 
+FILED_SERIES = struct_of(
+    struct_of(_bucket=LONG, _is_sst=BOOLEAN, _lat=DOUBLE, _lon=DOUBLE, _first_reading=LONG, _seen=LONG),
+    struct_of(**{f"_day{day}": DOUBLE for day in _DAYS}),
+    variable_name=TEXT,
+    obs_month=DATE,
+    region=TEXT,
+)
+
 # One number for a month and a tile, since Spark joins fastest on a single numeric key.
 _BUCKET = "(_month * 1000L + _row) * 1000 + _column"
 
@@ -43,39 +54,49 @@ def _each_between(low: Column, high: Column) -> Column:
     return F.explode_outer(F.when(low <= high, F.sequence(low, high)))
 
 
-@dataclass(frozen=True)
-class OceanGrid:
-    """Grid cells, one at most per variable, point and instant, and how far around a position they are sampled.
-
-    The packed form lasts as long as the application or, for a grid that is ``passing``, as the current scratch scope.
-    """
-
-    cells: DataFrame
+def _filed_under() -> list[Column]:
+    """The ``obs_month`` and ``region`` of a month and tile. A region is named by its south-west corner."""
+    month = F.expr("make_date(int((_month - 1) DIV 12), (_month - 1) % 12 + 1, 1)")
+    corner = (F.floor(F.col(tile) / REGION_TILES) * int(REGION_TILES * TILE_DEGREES) for tile in ("_row", "_column"))
+    return [month.alias("obs_month"), F.format_string("lat%dlon%d", *corner).alias("region")]
+
+
+def _packed(cells: DataFrame, *also: Column) -> DataFrame:
+    """The series of some cells. ``_day<d>`` is a reading if bit ``d`` of ``_seen`` is set."""
+    day = F.dayofmonth(utc_date(F.col("obs_time"))) - 1
+    readings = cells.where("cell_value IS NOT NULL AND NOT isnan(cell_value)").withColumns(
+        {
+            "day": day,
+            "_month": month_number(F.col("obs_time")),
+            "_row": _tile_of("latitude"),
+            "_column": _tile_of("longitude"),
+        }
+    )
+    daily = ", ".join(f"sum(if(day = {each}, cell_value, 0D)) AS _day{each}" for each in _DAYS)
+    packed = readings.groupBy(
+        F.expr(f"{_BUCKET} AS _bucket"),
+        (F.col("variable_name") == SST).alias("_is_sst"),
+        F.col("latitude").alias("_lat"),
+        F.col("longitude").alias("_lon"),
+        F.expr(f"unix_micros(obs_time) - day * {DAY_MICROS} AS _first_reading"),
+        *also,
+    ).agg(F.expr(f"struct(bit_or(shiftleft(1L, day)) AS _seen, {daily}) AS month"))
+    return packed.select("*", "month.*").drop("month")
+
+
+def filed_series(cells: DataFrame) -> DataFrame:
+    """The series of some cells as ``FILED_SERIES``, with the columns to partition them by."""
+    return _packed(cells, *_filed_under()).withColumn("variable_name", F.when(F.col("_is_sst"), SST).otherwise(CHL))
+
+
+class Ocean:
+    """Packed ``series``, and how many ``box_degrees`` around a position they are sampled."""
+
+    series: DataFrame
     box_degrees: float
-    passing: bool = False
 
-    @cached_property
-    def series(self) -> DataFrame:
-        """The packed grid, stored on first use. ``_day<d>`` is a reading if bit ``d`` of ``_seen`` is set."""
-        day = F.dayofmonth(utc_date(F.col("obs_time"))) - 1
-        readings = self.cells.where("cell_value IS NOT NULL AND NOT isnan(cell_value)").withColumns(
-            {
-                "day": day,
-                "_month": month_number(F.col("obs_time")),
-                "_row": _tile_of("latitude"),
-                "_column": _tile_of("longitude"),
-            }
-        )
-        daily = ", ".join(f"sum(if(day = {each}, cell_value, 0D)) AS _day{each}" for each in _DAYS)
-        packed = readings.groupBy(
-            F.expr(f"{_BUCKET} AS _bucket"),
-            (F.col("variable_name") == SST).alias("_is_sst"),
-            F.col("latitude").alias("_lat"),
-            F.col("longitude").alias("_lon"),
-            F.expr(f"unix_micros(obs_time) - day * {DAY_MICROS} AS _first_reading"),
-        ).agg(F.expr(f"struct(bit_or(shiftleft(1L, day)) AS _seen, {daily}) AS month"))
-        store = materialise_columnar if self.passing else materialise_lasting
-        return store(packed.select("*", "month.*").drop("month").sortWithinPartitions("_bucket"))
+    def _series_for(self, probes: DataFrame) -> DataFrame:
+        return self.series
 
     def totals(
         self, rows: DataFrame, keep: Sequence[str], lat: Column, lon: Column, since: Column, until: Column
@@ -100,7 +121,7 @@ class OceanGrid:
         terms = [f"if(_days & {1 << day} != 0, _day{day}, 0D)" for day in _DAYS]
         total = " + ".join(f"({' + '.join(terms[week : week + 7])})" for week in _DAYS[::7])
         return (
-            probes.join(self.series, F.expr(in_box), "left")
+            probes.join(self._series_for(probes), F.expr(in_box), "left")
             .withColumn("_days", F.expr(f"coalesce(_seen & {_DAYS_IN_BOX}, 0L)"))
             .select(*keep, "_is_sst", F.expr("bit_count(_days) AS _count"), F.expr(f"{total} AS _total"))
             .groupBy(*keep)
@@ -113,6 +134,46 @@ class OceanGrid:
         )
 
 
+@dataclass(frozen=True)
+class OceanGrid(Ocean):
+    """Grid cells, one at most per variable, point and instant, which are packed when they are first sampled.
+
+    The packed form lasts as long as the application or, for a grid that is ``passing``, as the current scratch scope.
+    """
+
+    cells: DataFrame
+    box_degrees: float
+    passing: bool = False
+
+    @cached_property
+    def series(self) -> DataFrame:
+        """The packed grid, stored on first use."""
+        store = materialise_columnar if self.passing else materialise_lasting
+        return store(_packed(self.cells).sortWithinPartitions("_bucket"))
+
+
+@dataclass(frozen=True)
+class StoredOcean(Ocean):
+    """A partitioned table of :func:`filed_series`, which is sampled from its first to its last month."""
+
+    series: DataFrame
+    box_degrees: float
+    first_month: date
+    last_month: date
+
+    def _series_for(self, probes: DataFrame) -> DataFrame:
+        """The series of the tiles that boxes reach into. Spark prunes the table's partitions with the same list.
+
+        The list is bounded by the tiles of the globe and the sampled months, however many boxes there are.
+        """
+        months = (month_number(midnight(day)) for day in (self.first_month, self.last_month))
+        on_globe = (F.abs("_row") <= 90 / TILE_DEGREES + 1) & (F.abs("_column") <= 360 / TILE_DEGREES)
+        reached = probes.where(F.col("_month").between(*months) & on_globe).select("_month", "_row", "_column")
+        tiles = reached.distinct().select(F.expr(f"{_BUCKET} AS _bucket"), *_filed_under())
+        nearby = self.series.join(F.broadcast(tiles), tiles.columns, "left_semi")
+        return nearby.drop("variable_name", "obs_month", "region")
+
+
 def mean_sst_celsius() -> Column:
     """The mean temperature that a row of totals stands for; null without values."""
     return kelvin_to_celsius(F.try_divide("sst_sum", "n_sst_values"))

@@ -66,10 +66,14 @@ def _with_serial(sliced: DataFrame) -> DataFrame:
     return sliced.withColumn(SERIAL, F.monotonically_increasing_id())
 
 
+def _in_order(rows: DataFrame, order: Sequence[Column | str], slices: int) -> DataFrame:
+    """The sliced rows, with serials that ascend in the given order through all slices."""
+    return materialise_columnar(_with_serial(_cut(rows, order, slices).sortWithinPartitions(*order)))
+
+
 def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Add the column ``name``, which counts the rows from 1 in the given order, without holes."""
-    ordered = _cut(rows, order, partitions_for(rows)).sortWithinPartitions(*order)
-    sliced = materialise_columnar(_with_serial(ordered))
+    sliced = _in_order(rows, order, partitions_for(rows))
     one_row_per_slice = sliced.groupBy(SLICE).agg(F.count("*").alias("size"), F.max(SERIAL).alias("last_serial"))
     last_number = F.sum("size").over(Window.orderBy(SLICE))
     shifts = one_row_per_slice.select(SLICE, (last_number - F.col("last_serial")).alias("_shift"))
@@ -133,6 +137,64 @@ def consecutive_pairs(
     )
 
 
+def _borrowed(sliced: DataFrame, slices: int) -> DataFrame:
+    """For each slice and epoch, the epoch's nearest ``row`` before the slice and its nearest after it."""
+    ends = sliced.groupBy("epoch", SLICE).agg(F.min("row").alias("head"), F.max("row").alias("tail"))
+    along, own = Window.partitionBy("epoch").orderBy(SLICE), F.col("lender")
+    reach = F.sequence(F.lag(SLICE, default=0).over(along), F.lead(SLICE, default=slices - 1).over(along))
+    lent = ends.withColumns({"reach": reach, "lender": F.col(SLICE)}).withColumn(SLICE, F.explode("reach"))
+    nearer_end = F.when(F.col(SLICE) < own, F.col("head")).otherwise(F.col("tail"))
+    return lent.where(F.col(SLICE) != own).select(SLICE, "epoch", nearer_end.alias("row"))
+
+
+def _with_older_neighbours(rows: DataFrame, last_epoch: int) -> DataFrame:
+    """Add ``before`` and ``after``: on each side, the slice's nearest ``row`` of an earlier epoch.
+
+    An earlier epoch shares some leading bits with a row's own, and has a 0 where that has a 1. So one window per bit
+    covers all earlier epochs, however many there are.
+    """
+    none_yet = F.when(F.lit(False), F.col("row"))
+    rows = rows.withColumns({"before": none_yet, "after": none_yet})
+    for bit in range(last_epoch.bit_length()):
+        alike = f"IGNORE NULLS OVER (PARTITION BY {SLICE}, shiftright(epoch, {bit + 1}) ORDER BY row.{SERIAL})"
+        before, after = (F.when(F.isnull("older"), F.expr(f"{look}(older) {alike}")) for look in ("lag", "lead"))
+        marked = rows.withColumn("older", F.when(F.getbit("epoch", F.lit(bit)) == 0, F.col("row")))
+        rows = marked.withColumns({"before": F.greatest("before", before), "after": F.least("after", after)})
+    return rows
+
+
+def pair_changes(
+    rows: DataFrame, order: Sequence[str], own: Sequence[str], following: Sequence[str], last_epoch: int
+) -> DataFrame:
+    """How the pairs of consecutive rows change as the rows come in, each in its ``epoch``, from 0 to ``last_epoch``.
+
+    New rows that fall between two neighbours withdraw that pair and add a chain in its place. The result has one row
+    per such pair, with the columns of :func:`consecutive_pairs`, the ``epoch``, and an ``n_change`` of 1 or -1. Rows
+    of epoch 0 were there from the start and report nothing. The work grows with the logarithm of the epochs.
+    """
+    slices = partitions_for(rows)
+    row = F.struct(SERIAL, *dict.fromkeys([*own, *following])).alias("row")
+    sliced = _in_order(rows, [*map(F.asc_nulls_last, order)], slices).select(SLICE, "epoch", row)
+    complete = sliced.withColumn("is_own", F.lit(True)).unionByName(_borrowed(sliced, slices), allowMissingColumns=True)
+    same_epoch = Window.partitionBy(SLICE, "epoch").orderBy(f"row.{SERIAL}")
+    previous = F.greatest("before", F.lag("row").over(same_epoch))
+    ends_chain = F.coalesce(F.lead(f"row.{SERIAL}").over(same_epoch) > F.col(f"after.{SERIAL}"), F.lit(True))
+    changes = F.stack(F.lit(3), "previous", "row", F.lit(1), "row", "beyond", F.lit(1), "before", "beyond", F.lit(-1))
+    return (
+        _with_older_neighbours(_one_task_per_slice(complete, slices), last_epoch)
+        .withColumns({"previous": previous, "beyond": F.when(ends_chain, F.col("after"))})
+        .where("is_own AND epoch > 0")
+        .select("epoch", changes.alias("first", "next", "n_change"))
+        .dropna(subset=["first", "next"])
+        .select(
+            "epoch",
+            F.col("n_change").cast("long"),
+            *(f"first.{name}" for name in own),
+            *(F.col(f"next.{name}").alias(f"next_{name}") for name in following),
+        )
+    )
+
+
 @dataclass(frozen=True)
 class Running:
     """A running aggregate of ``value``, with the way to combine two of its partial results."""

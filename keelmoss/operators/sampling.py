@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keelmoss.functions.numeric import clamp, round_exact
 from keelmoss.functions.times import DAY_MICROS, during, midnight, shifted, utc_date, utc_month
-from keelmoss.operators.ocean import OceanGrid, mean_chl, mean_sst_celsius
+from keelmoss.operators.ocean import Ocean, mean_chl, mean_sst_celsius
 from keelmoss.operators.voyages import has_both_times
 from keelmoss.settings import DEFAULTS, Settings
 
@@ -50,7 +50,7 @@ def sampling_windows(voyages: DataFrame, settings: Settings = DEFAULTS) -> DataF
     return voyages.where(is_sampled(settings)).select("voyage_id", "vessel_id", *columns)
 
 
-def window_totals(windows: DataFrame, ocean: OceanGrid, keep: Sequence[str] = ("voyage_id",)) -> DataFrame:
+def window_totals(windows: DataFrame, ocean: Ocean, keep: Sequence[str] = ("voyage_id",)) -> DataFrame:
     """The count and sum of each variable in each window. Only cells of the departure month count."""
     month_end = shifted(midnight(F.add_months("departure_month", 1)), -1)
     return ocean.totals(
@@ -65,7 +65,7 @@ def _rounded_means() -> list[Column]:
     ]
 
 
-def sample_windows(windows: DataFrame, ocean: OceanGrid) -> DataFrame:
+def sample_windows(windows: DataFrame, ocean: Ocean) -> DataFrame:
     """One rounded sample per window, with a null for each variable that has no value in the box."""
     keys = [name for name in ("id", "voyage_id", "vessel_id") if name in windows.columns]
     return window_totals(windows, ocean, [*keys, "mid_lat", "mid_lon", "window_start", "window_end"]).select(
@@ -88,19 +88,19 @@ def _with_ids(windows: DataFrame) -> DataFrame:
     return in_blocks.join(shifts.hint("shuffle_hash"), block).withColumn("id", F.col("id") + in_block)
 
 
-def environmental_table(voyages: DataFrame, ocean: OceanGrid, settings: Settings = DEFAULTS) -> DataFrame:
+def environmental_table(voyages: DataFrame, ocean: Ocean, settings: Settings = DEFAULTS) -> DataFrame:
     """The samples of all voyages, with an ``id`` that counts from 1 by departure month and voyage."""
     return sample_windows(_with_ids(sampling_windows(voyages, settings)), ocean)
 
 
-def with_water(
-    voyages: DataFrame, ocean: OceanGrid, settings: Settings = DEFAULTS, also: Sequence[str] = ()
-) -> DataFrame:
+def with_water(voyages: DataFrame, ocean: Ocean, settings: Settings = DEFAULTS, also: Sequence[str] = ()) -> DataFrame:
     """Every voyage's id, vessel, length and the columns in ``also``, beside its sample if it has one.
 
-    This equals a left join of the voyages with their samples, in one pass and without the join.
+    This equals a left join of the voyages with their samples, in one pass and without the join. Voyages without
+    ids must differ in the columns that are kept.
     """
     columns = _window_columns()
     columns["window_start"] = F.when(is_sampled(settings), columns["window_start"])
-    keep = ["voyage_id", "vessel_id", "days_at_sea", *also]
+    ids = ["voyage_id"] if "voyage_id" in voyages.columns else []
+    keep = list(dict.fromkeys([*ids, "vessel_id", "days_at_sea", *also]))
     return window_totals(voyages.withColumns(columns), ocean, keep).select(*keep, *_rounded_means())

@@ -34,14 +34,17 @@ def idle_hours(events: DataFrame) -> DataFrame:
     return timed.select("vessel_id", *hours).toDF("vessel_id", "loitering_hrs", "gap_hrs")
 
 
-def as_tallies(facts: DataFrame, *keys: str) -> DataFrame:
+def as_tallies(facts: DataFrame, *keys: str, copies: str | None = None) -> DataFrame:
     """The ``keys`` and the ``TALLIES`` of each row, from whichever measures it has. Tallies can be added up.
 
     Sums are in units of the last stored decimal. Whole numbers add without error, so row order never matters.
+    ``copies`` names a column that says how often a row counts; a negative number takes it back.
     """
     given = {name: name if name in facts.columns else "double(NULL)" for name in _MEASURES}
-    sums = (f"rint({given[name]} * 1E{digits}) AS sum_{name}" for name, digits in _MEASURES.items())
-    return facts.selectExpr(*keys, *sums, *(f"bigint({given[name]} IS NOT NULL) AS n_{name}" for name in _MEASURES))
+    times = f" * {copies}" if copies else ""
+    sums = (f"rint({given[name]} * 1E{digits}){times} AS sum_{name}" for name, digits in _MEASURES.items())
+    counts = (f"bigint({given[name]} IS NOT NULL){times} AS n_{name}" for name in _MEASURES)
+    return facts.selectExpr(*keys, *sums, *counts)
 
 
 def add_up(tallies: DataFrame, *keys: str) -> DataFrame:

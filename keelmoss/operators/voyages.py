@@ -1,42 +1,46 @@
 """Stage 3: voyages, the time between consecutive port visits of a vessel."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelmoss.functions.geo import great_circle_km, valid_position
 from keelmoss.functions.numeric import nan_to_null
-from keelmoss.functions.times import days_at_sea
+from keelmoss.functions.times import days_at_sea, utc_date
 from keelmoss.operators.events import events_of_type
-from keelmoss.operators.ordered import consecutive_pairs
+from keelmoss.operators.ordered import consecutive_pairs, pair_changes
 from keelmoss.schemas import PORT_VISIT
+from keelmoss.sources.changes import CHANGE_DATE, N_CHANGE, net
 
 # Visits follow each other by start. The rest only breaks ties, so that input order never matters.
 VISIT_ORDER = ("vessel_id", "start_time", "event_id", "end_time", "lat", "lon", "eez")
 
+# What a voyage takes from the visit that it leaves, and from the one that it arrives at.
+_LEFT = ("vessel_id", "end_time", "lat", "lon", "eez")
+_REACHED = ("vessel_id", "start_time", "lat", "lon", "eez")
+
 
-def port_visits(events: DataFrame) -> DataFrame:
+def port_visits(events: DataFrame, *also: Column) -> DataFrame:
     """The port visits that name a vessel, with the columns that voyages are made from."""
-    visits = events_of_type(events, PORT_VISIT).select(*VISIT_ORDER)
+    visits = events_of_type(events, PORT_VISIT).select(*VISIT_ORDER, *also)
     return visits.withColumns({name: nan_to_null(F.col(name)) for name in ("lat", "lon")})
 
 
-def voyages_between(visits: DataFrame) -> DataFrame:
-    """Pair each visit with the vessel's next, numbering the voyages from 1 by vessel and time.
+def dated_visits(deliveries: DataFrame) -> DataFrame:
+    """:func:`port_visits` with the ``change_date``: the UTC date of their load, or today's if that is unknown."""
+    return port_visits(deliveries, utc_date(F.coalesce("loaded_at", F.current_timestamp())).alias(CHANGE_DATE))
 
-    Only neighbours are compared: overlapping visits are not merged, and a pair that leaves no time at
-    sea gives no voyage. A pair that lacks a time is a voyage of unknown length.
-    """
+
+def _is_voyage() -> Column:
+    leaves_time = F.coalesce(F.col("next_start_time") > F.col("end_time"), F.lit(True))
+    return (F.col("vessel_id") == F.col("next_vessel_id")) & leaves_time
+
+
+def _voyage_columns() -> list[Column]:
     departure, arrival = F.col("end_time"), F.col("next_start_time")
-    pairs = consecutive_pairs(
-        visits,
-        order=VISIT_ORDER,
-        own=["vessel_id", "end_time", "lat", "lon", "eez"],
-        following=["vessel_id", "start_time", "lat", "lon", "eez"],
-        keep=(F.col("vessel_id") == F.col("next_vessel_id")) & F.coalesce(arrival > departure, F.lit(True)),
-    )
-    return pairs.select(
-        F.col("pair_number").alias("voyage_id"),
-        "vessel_id",
+    return [
+        F.col("vessel_id"),
         departure.alias("port_departure_time"),
         arrival.alias("port_arrival_time"),
         days_at_sea(departure, arrival).alias("days_at_sea"),
@@ -46,7 +50,17 @@ def voyages_between(visits: DataFrame) -> DataFrame:
         F.col("next_lon").alias("to_lon"),
         F.col("eez").alias("from_eez"),
         F.col("next_eez").alias("to_eez"),
-    )
+    ]
+
+
+def voyages_between(visits: DataFrame) -> DataFrame:
+    """Pair each visit with the vessel's next, numbering the voyages from 1 by vessel and time.
+
+    Only neighbours are compared: overlapping visits are not merged, and a pair that leaves no time at
+    sea gives no voyage. A pair that lacks a time is a voyage of unknown length.
+    """
+    pairs = consecutive_pairs(visits, order=VISIT_ORDER, own=_LEFT, following=_REACHED, keep=_is_voyage())
+    return pairs.select(F.col("pair_number").alias("voyage_id"), *_voyage_columns())
 
 
 def derive_voyages(events: DataFrame) -> DataFrame:
@@ -54,6 +68,39 @@ def derive_voyages(events: DataFrame) -> DataFrame:
     return voyages_between(port_visits(events))
 
 
+def _changes_by_epoch(known: DataFrame, arrived: DataFrame, epoch: Column, last_epoch: int) -> DataFrame:
+    visits = known.select(*VISIT_ORDER, F.lit(0).alias("epoch")).union(arrived.select(*VISIT_ORDER, epoch))
+    pairs = pair_changes(visits, VISIT_ORDER, _LEFT, _REACHED, last_epoch)
+    return net(pairs.where(_is_voyage()).select("epoch", *_voyage_columns(), N_CHANGE))
+
+
+def voyage_changes(known: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The voyages that newly arrived visits add and withdraw, each once with its ``n_change``.
+
+    Of the visits known before, only the nearest on either side of each new one is needed. Others do no harm.
+    """
+    return _changes_by_epoch(known, arrived, F.lit(1), 1).drop("epoch")
+
+
+def load_days(visits: DataFrame) -> tuple[date, date]:
+    """The first and the last ``change_date`` of dated visits; any one day if there are none."""
+    first, last = visits.agg(F.min(CHANGE_DATE), F.max(CHANGE_DATE)).first()
+    return (first, last) if first else (date.min, date.min)
+
+
+def daily_voyage_changes(known: DataFrame, arrived: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """:func:`voyage_changes` for each ``change_date`` of the arrived visits, which lie within the two days."""
+    epoch = F.datediff(CHANGE_DATE, F.lit(first_day)) + 1
+    changes = _changes_by_epoch(known, arrived, epoch, (last_day - first_day).days + 1)
+    return changes.select(F.date_add(F.lit(first_day), F.col("epoch") - 1).alias(CHANGE_DATE), "*").drop("epoch")
+
+
+def voyage_history(deliveries: DataFrame) -> DataFrame:
+    """The voyages that each day's deliveries added and withdrew. Their sum up to a day is the table as it then was."""
+    visits = dated_visits(deliveries)
+    return daily_voyage_changes(visits.limit(0), visits, *load_days(visits))
+
+
 def attach_voyage_ids(supplied: DataFrame, stored: DataFrame) -> DataFrame:
     """Recover the ids of voyages that come without them, by vessel and departure time.
 

@@ -27,6 +27,9 @@ def struct_of(*parts: StructType, **columns: DataType) -> StructType:
 # Event types as the tracking service spells them. Comparisons are exact.
 PORT_VISIT, LOITERING, ENCOUNTER, GAP = EVENT_TYPES = ("port_visit", "loitering", "encounter", "gap")
 
+# The service's event feeds, in the order in which they are downloaded.
+FEEDS = ("PORT_VISIT", "LOITERING", "ENCOUNTER", "GAP")
+
 # Names of the grid variables: sea-surface temperature in kelvin and chlorophyll-a in mg/m3.
 SST, CHL = "analysed_sst", "CHL"
 
@@ -104,6 +107,12 @@ INPUTS = {
     "land_mask": struct_of(lat_cell=LONG, lon_cell=LONG, is_land=BOOLEAN),
 }
 
+# The grids as they are read when they come with coordinates only.
+RAW_GRIDS = {
+    name: StructType([field for field in INPUTS[name] if field.name not in ("lat_idx", "lon_idx")])
+    for name in ("sst_cells", "chl_cells")
+}
+
 # Results of the five stages. Each gains a ``loaded_at`` column when it is stored.
 
 VESSELS = struct_of(IDENTITY, usable=BOOLEAN)

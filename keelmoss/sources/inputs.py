@@ -26,12 +26,14 @@ class Inputs:
     Attributes:
         paths: Other places for single tables, by name. A glob joins several downloads or feeds.
         file_format: ``parquet``, ``orc`` or ``json`` (one row per line).
+        raw_grids: Whether the grids come with coordinates only. Any indices that they have are then not read.
     """
 
     spark: SparkSession
     folder: str
     paths: Mapping[str, str] = field(default_factory=dict)
     file_format: str = "parquet"
+    raw_grids: bool = False
 
     def path(self, name: str) -> str:
         """Where the named table is read from."""
@@ -43,10 +45,13 @@ class Inputs:
 
     def read(self, name: str) -> DataFrame:
         """The named table. A missing or damaged file is an error, never an empty result."""
-        return self.spark.read.load(self.path(name), self.file_format, schemas.INPUTS[name], mode="FAILFAST")
+        declared = schemas.INPUTS | (schemas.RAW_GRIDS if self.raw_grids else {})
+        return self.spark.read.load(self.path(name), self.file_format, declared[name], mode="FAILFAST")
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The named table as a stream of the files that arrive in its folder, oldest first."""
+        if self.raw_grids and name in schemas.RAW_GRIDS:
+            raise ValueError("a streamed grid needs its indices, since a later day could add lines to its axes")
         reader = self.spark.readStream.option("mode", "FAILFAST")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
