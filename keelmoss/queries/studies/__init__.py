@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keelmoss.analytics import activity, outliers, score_studies, tracks
-from keelmoss.operators import grids
+from keelmoss.analytics import activity, outliers, restatements, score_studies, tracks
+from keelmoss.operators import grids, voyages
 from keelmoss.operators.events import latest_deliveries
 from keelmoss.operators.ocean import OceanGrid
 from keelmoss.operators.scoring import score_fleet
@@ -86,3 +86,13 @@ def warm_water_loitering(spark: SparkSession, data_dir: str) -> DataFrame:
     fleet = Fleet.at(spark, data_dir)
     temperatures = OceanGrid(grids.thin(fleet.sst_cells), fleet.settings.box_degrees)
     return activity.warm_water_loitering(fleet.events, temperatures)
+
+
+def voyage_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The voyages that each day's deliveries added and withdrew, worked out from the stored events in one pass."""
+    return voyages.voyage_history(Fleet.at(spark, data_dir).events)
+
+
+def monthly_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of a month's voyages and days at sea still change after waiting some days for late deliveries."""
+    return restatements.monthly_restatements(voyage_history(spark, data_dir))

@@ -12,7 +12,8 @@ from keelmoss.plans.stages import rejected_pages, triage_event_pages
 from keelmoss.schemas import DATE, DOUBLE, INT, LONG, TEXT, struct_of
 from keelmoss.settings import DEFAULTS, Settings
 from keelmoss.sources.scratch import materialise, materialise_columnar
-from keelmoss.sources.warehouse import TableSpec, Warehouse, stamped, with_load_time
+from keelmoss.sources.tables import TableSpec
+from keelmoss.sources.warehouse import Warehouse, stamped, with_load_time
 from keelmoss.streaming.batches import Batch, start_job
 
 # A delivery is late when it arrives more than this long after its event ended.

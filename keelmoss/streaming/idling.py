@@ -1,4 +1,4 @@
-"""Streams of loitering: long idle spells, and waits for a berth."""
+"""Streams of loitering: long idle spells, and waits for a berth. Both are logs of changes."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,8 +8,10 @@ from keelmoss.analytics.activity import BERTH_DELAY_MICROS, SPELL_BREAK_MICROS,
 from keelmoss.functions.times import shifted
 from keelmoss.operators.events import events_of_type
 from keelmoss.schemas import BOOLEAN, DOUBLE, LOITERING, LONG, PORT_VISIT, TEXT, TIME, struct_of
+from keelmoss.sources.changes import ChangeLog, change_log, difference, resulting_rows
+from keelmoss.sources.scratch import materialise_columnar
 from keelmoss.sources.warehouse import Warehouse
-from keelmoss.streaming.batches import MONTH, Batch, Horizon, by_month, start_job, with_month
+from keelmoss.streaming.batches import Batch, Horizon, by_month, start_job, with_month
 
 # An idle spell of this many hours gives larvae time to settle on the hull.
 ALERT_HOURS = 48.0
@@ -17,23 +19,27 @@ ALERT_HOURS = 48.0
 _WAIT = struct_of(vessel_id=TEXT, start_time=TIME, end_time=TIME)
 _SPELL = struct_of(vessel_id=TEXT, spell_start=TIME, spell_end=TIME, spell_hrs=DOUBLE, n_events=LONG)
 
-IDLE_SPELLS = by_month("idle_spells", struct_of(_SPELL, is_alert=BOOLEAN))
+IDLE_SPELLS = change_log("idle_spells", struct_of(_SPELL, is_alert=BOOLEAN))
 ARRIVAL_LOG = by_month("arrival_log", struct_of(vessel_id=TEXT, start_time=TIME, eez=TEXT))
-WAITS = by_month("waits", struct_of(_WAIT, port_arrival_time=TIME, port_eez=TEXT))
+WAITS = change_log("waits", struct_of(_WAIT, port_arrival_time=TIME, port_eez=TEXT))
 
 
 def watch_idle_spells(
     events: DataFrame, warehouse: Warehouse, alert_hours: float = ALERT_HOURS, every: str | None = None
 ) -> StreamingQuery:
     """Keep every idle spell, marking the long ones as alerts. Short ones stay, as a late event may join them."""
-    table = warehouse.open(IDLE_SPELLS)
+    log = ChangeLog(warehouse.open(IDLE_SPELLS))
+    reach = shifted(F.col("start_time"), -SPELL_BREAK_MICROS), shifted(F.col("end_time"), SPELL_BREAK_MICROS)
+
+    def changes(arrived: DataFrame) -> DataFrame:
+        horizon = Horizon(arrived, *reach)
+        nearby = horizon.within(log.changes(horizon.reaches), F.col("spell_start"), F.col("spell_end"))
+        known = materialise_columnar(resulting_rows(nearby))
+        spells = idle_spells(arrived, known).withColumn("is_alert", F.col("spell_hrs") >= alert_hours)
+        return difference(known, with_month(spells, "spell_end"))
 
     def apply(batch: Batch) -> None:
-        if batch.is_new_to(table):
-            horizon = Horizon(batch.rows, shifted(F.col("start_time"), -SPELL_BREAK_MICROS))
-            spells = idle_spells(batch.rows, horizon.onward(horizon.open_months(table), "spell_end"))
-            marked = spells.withColumn("is_alert", F.col("spell_hrs") >= alert_hours)
-            horizon.replace_onward(table, "spell_end", marked, batch.tags)
+        batch.record_in(log, lambda: changes(batch.rows))
 
     loitering = lasting_events(events, LOITERING).select("event_type", *_WAIT.names)
     return start_job("watch_idle_spells", loitering, warehouse, apply, every)
@@ -41,7 +47,7 @@ def watch_idle_spells(
 
 def idle_alerts(warehouse: Warehouse) -> DataFrame:
     """The stored spells that are long enough for an alert."""
-    return warehouse.open(IDLE_SPELLS).read().where("is_alert").select(*_SPELL.names)
+    return ChangeLog(warehouse.open(IDLE_SPELLS)).rows().where("is_alert").select(*_SPELL.names)
 
 
 def match_waits(
@@ -51,18 +57,21 @@ def match_waits(
 
     A join of the two streams would keep both whole in executor state and pair all rows of a vessel.
     """
-    arrivals, table = warehouse.open(ARRIVAL_LOG), warehouse.open(WAITS)
-    is_visit = F.col("event_type") == PORT_VISIT
-    earliest_end = F.when(is_visit, shifted(F.col("start_time"), -BERTH_DELAY_MICROS)).otherwise(F.col("end_time"))
+    arrivals, log = warehouse.open(ARRIVAL_LOG), ChangeLog(warehouse.open(WAITS))
+    is_visit, start, end = F.col("event_type") == PORT_VISIT, F.col("start_time"), F.col("end_time")
+    # The ends of the waits that a visit can follow.
+    awaited = shifted(start, -BERTH_DELAY_MICROS), start
+
+    def changes(arrived: DataFrame) -> DataFrame:
+        horizon = Horizon(arrived, *(F.when(is_visit, bound).otherwise(end) for bound in awaited))
+        known = materialise_columnar(resulting_rows(horizon.within(log.changes(horizon.reaches), end, end)))
+        waits = known.select(*_WAIT.names).union(arrived.where(~is_visit).select(*_WAIT.names)).distinct()
+        matched = with_berth(waits, horizon.within(arrivals.read(only=horizon.reaches), *awaited))
+        return difference(known, with_month(matched, "end_time"))
 
     def apply(batch: Batch) -> None:
         batch.append_to(arrivals, with_month(batch.rows.where(is_visit), "start_time"))
-        if batch.is_new_to(table):
-            horizon = Horizon(batch.rows, earliest_end)
-            known = horizon.onward(horizon.open_months(table), "end_time").select(*_WAIT.names)
-            waits = known.union(batch.rows.where(~is_visit).select(*_WAIT.names)).distinct()
-            matched = with_berth(waits, horizon.onward(horizon.open_months(arrivals), "start_time"))
-            horizon.replace_onward(table, "end_time", matched, batch.tags)
+        batch.record_in(log, lambda: changes(batch.rows))
 
     columns = ["event_type", *_WAIT.names, "eez"]
     started = events_of_type(visits, PORT_VISIT).where(F.isnotnull("start_time"))
@@ -72,4 +81,4 @@ def match_waits(
 
 def anchorage_waits(warehouse: Warehouse) -> DataFrame:
     """The stored loitering events that turned out to be waits for a berth."""
-    return warehouse.open(WAITS).read().where(F.isnotnull("port_arrival_time")).drop(MONTH)
+    return ChangeLog(warehouse.open(WAITS)).rows().where(F.isnotnull("port_arrival_time"))

@@ -1,118 +1,152 @@
 """Voyages and scores that follow a stream of events and are corrected when a visit comes late.
 
-History is partitioned by month. A batch reads the months from its earliest new visit on, and knows the older ones
-only by one row per vessel and month: its last visit there, and the tallies of its voyages.
+Voyages are kept as logs of changes, by the month of their arrival. A late visit appends the withdrawal of one voyage
+and two new ones, and moves its vessel's tallies by the difference.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from keelmoss import schemas
+from keelmoss.functions.numeric import is_finite
 from keelmoss.operators.events import events_of_type
-from keelmoss.operators.ocean import OceanGrid
+from keelmoss.operators.ocean import Ocean
 from keelmoss.operators.sampling import with_water
 from keelmoss.operators.scoring import TALLIES, add_up, as_tallies, idle_hours, score_fleet, signals_from_tallies
 from keelmoss.operators.vessels import usable_ids
-from keelmoss.operators.voyages import VISIT_ORDER, port_visits, voyages_between
-from keelmoss.schemas import DOUBLE, GAP, LOITERING, PORT_VISIT, TEXT, TIME, struct_of
-from keelmoss.settings import DEFAULTS, Settings
+from keelmoss.operators.voyages import VISIT_ORDER, dated_visits, load_days, port_visits
+from keelmoss.schemas import DATE, DOUBLE, GAP, LOITERING, PORT_VISIT, TEXT, UNNUMBERED_VOYAGES, struct_of
+from keelmoss.session import concurrently
+from keelmoss.settings import Settings
+from keelmoss.sources.changes import BATCH, CHANGE_DATE, MONTH, N_CHANGE, ChangeLog, change_log, net, undone
 from keelmoss.sources.scratch import materialise, materialise_columnar
-from keelmoss.sources.warehouse import TableSpec, Warehouse, stamped, with_load_time
-from keelmoss.streaming.batches import MONTH, Batch, Horizon, by_month, start_job, with_month
+from keelmoss.sources.tables import Table, TableSpec
+from keelmoss.sources.warehouse import Warehouse, stamped, with_load_time
+from keelmoss.streaming.batches import Batch, start_job, with_month
+from keelmoss.streaming.visits import VisitHistory
 
-_VISIT = struct_of(**{name: schemas.EVENT[name].dataType for name in VISIT_ORDER})
-_SAMPLED = struct_of(vessel_id=TEXT, port_arrival_time=TIME, days_at_sea=DOUBLE, sst_celsius=DOUBLE, chl_mg_m3=DOUBLE)
+_WATER = struct_of(sst_celsius=DOUBLE, chl_mg_m3=DOUBLE)
 _VESSEL_TALLIES = struct_of(struct_of(vessel_id=TEXT), TALLIES)
+_LOGGED_THROUGH = "logged_through"
 
-LIVE_VOYAGES = by_month("live_voyages", schemas.UNNUMBERED_VOYAGES)
-LIVE_SCORES = TableSpec("live_scores", with_load_time(schemas.SCORES))
-SAMPLED_VOYAGES = by_month("sampled_voyages", _SAMPLED)
-VOYAGE_TALLIES = by_month("voyage_tallies", _VESSEL_TALLIES)
+LIVE_VOYAGES = change_log("live_voyages", UNNUMBERED_VOYAGES)
+VOYAGE_HISTORY = change_log("voyage_history", struct_of(struct_of(**{CHANGE_DATE: DATE}), UNNUMBERED_VOYAGES))
+SAMPLED_VOYAGES = change_log("sampled_voyages", struct_of(UNNUMBERED_VOYAGES, _WATER))
+VOYAGE_TALLIES = TableSpec("voyage_tallies", _VESSEL_TALLIES)
 IDLE_TALLIES = TableSpec("idle_tallies", _VESSEL_TALLIES)
+LIVE_SCORES = TableSpec("live_scores", with_load_time(schemas.SCORES))
 
 
-def _last_visits(visits: DataFrame, *key: str) -> DataFrame:
-    """Each key's last visit in the order that voyages follow."""
-    nulls_last = F.struct(*(F.struct(F.isnull(name), name) for name in VISIT_ORDER))
-    # Grouping by the bare key would reuse the partitions of a join before it, and so forbid splitting a hot vessel.
-    per_key = visits.groupBy(F.struct(*key))
-    return per_key.agg(F.max_by(F.struct(*visits.columns), nulls_last).alias("last")).select("last.*")
+def _by_arrival(changes: DataFrame) -> DataFrame:
+    return with_month(changes, "port_arrival_time")
 
 
-class _VisitHistory:
-    """A job's log of port visits, and each vessel's last visit in every month."""
+def maintain_voyages(events: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Keep a table of voyages current. They have no ids, since one late visit would renumber all that follow."""
+    visits, log = VisitHistory(warehouse, "visit_log"), ChangeLog(warehouse.open(LIVE_VOYAGES))
+
+    def apply(batch: Batch) -> None:
+        batch.record_in(log, lambda: _by_arrival(visits.changes(batch.rows)))
+        visits.take_in(batch, batch.rows)
 
-    def __init__(self, warehouse: Warehouse, name: str) -> None:
-        self._log = warehouse.open(by_month(name, _VISIT))
-        self._month_ends = warehouse.open(by_month(f"{name}_month_ends", _VISIT))
+    return start_job("maintain_voyages", port_visits(events), warehouse, apply, every)
 
-    def take_in(self, batch: Batch, events: DataFrame) -> Horizon:
-        """Record a batch's visits. Returns their horizon: each vessel's earliest new visit."""
-        arrived = with_month(port_visits(events), "start_time")
-        horizon = Horizon(arrived, F.col("start_time"))
-        batch.append_to(self._log, arrived)
-        if batch.is_new_to(self._month_ends):
-            rivals = horizon.open_months(self._month_ends).unionByName(arrived)
-            self._month_ends.replace_partitions(_last_visits(rivals, "vessel_id", MONTH), batch.tags)
-        return horizon
 
-    def voyages_from(self, horizon: Horizon) -> DataFrame:
-        """The voyages that end at or after the horizon. The first of them leaves from the last visit before it."""
-        recent = horizon.open_months(self._log)
-        lead_in = _last_visits(horizon.before(recent.union(self._month_ends.read()), "start_time"), "vessel_id")
-        voyages = voyages_between(horizon.onward(recent, "start_time").union(lead_in).drop(MONTH))
-        return horizon.onward(voyages, "port_arrival_time")
+def live_voyages(warehouse: Warehouse) -> DataFrame:
+    """The voyages that the streamed visits add up to."""
+    return ChangeLog(warehouse.open(LIVE_VOYAGES)).rows()
 
 
-def maintain_voyages(events: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Keep a table of voyages current. They have no ids, since one late visit would renumber all that follow."""
-    visits, table = _VisitHistory(warehouse, "visit_log"), warehouse.open(LIVE_VOYAGES)
+def log_voyage_changes(deliveries: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Log the voyages that are added and withdrawn, under the UTC date on which their visits were loaded.
+
+    The log says the same however deliveries fall into batches, and in whatever order they come.
+    """
+    visits, log = VisitHistory(warehouse, "dated_visit_log", dated=True), ChangeLog(warehouse.open(VOYAGE_HISTORY))
 
     def apply(batch: Batch) -> None:
-        if batch.is_new_to(table):
-            horizon = visits.take_in(batch, batch.rows)
-            horizon.replace_onward(table, "port_arrival_time", visits.voyages_from(horizon), batch.tags)
+        if batch.is_new_to(log.table) and not batch.rows.isEmpty():
+            first_day, last_day = load_days(batch.rows)
+            through = date.fromisoformat(log.table.tags().get(_LOGGED_THROUGH, first_day.isoformat()))
+            changes = _by_arrival(visits.daily_changes(batch.rows, first_day, last_day, through))
+            log.record(changes, batch.number, {**batch.tags, _LOGGED_THROUGH: max(last_day, through).isoformat()})
+        visits.take_in(batch, batch.rows)
 
-    arrivals = events_of_type(events, PORT_VISIT).select("event_type", *VISIT_ORDER)
-    return start_job("maintain_voyages", arrivals, warehouse, apply, every)
+    return start_job("log_voyage_changes", dated_visits(deliveries), warehouse, apply, every)
 
 
-def live_voyages(warehouse: Warehouse) -> DataFrame:
-    """The voyages that the streamed visits add up to."""
-    return warehouse.open(LIVE_VOYAGES).read().drop(MONTH)
+def logged_voyage_changes(warehouse: Warehouse) -> DataFrame:
+    """For each ``change_date``, the voyages whose number of copies it changed, and by how many."""
+    return net(ChangeLog(warehouse.open(VOYAGE_HISTORY)).changes().drop(BATCH, MONTH))
+
+
+def voyages_as_of(warehouse: Warehouse, day: date) -> DataFrame:
+    """The voyages as they were known at the end of a UTC day."""
+    return ChangeLog(warehouse.open(VOYAGE_HISTORY)).rows(as_of=day)
+
+
+def _with_samples(changes: DataFrame, log: ChangeLog, ocean: Ocean, settings: Settings) -> DataFrame:
+    """Sample the added voyages. A withdrawn one takes back the sample that it was given, whatever the grid now says."""
+    changes, voyage = materialise_columnar(_by_arrival(changes)), F.struct(*UNNUMBERED_VOYAGES.names)
+    withdrawn = changes.where(F.col(N_CHANGE) < 0)
+    months = {month for (month,) in withdrawn.select(F.col(MONTH).cast("string")).distinct().collect()}
+    stored = log.changes(months.__contains__).drop(BATCH)
+    taken_back = materialise_columnar(
+        net(stored.join(withdrawn.select(voyage.alias("voyage")), voyage == F.col("voyage"), "left_semi"))
+    )
+    # All copies of a withdrawn voyage are taken back, so those that remain are added again.
+    added = net(changes.unionByName(taken_back.drop(*_WATER.names)))
+    return net(with_water(added, ocean, settings, also=added.columns).unionByName(undone(taken_back)))
+
+
+def add_up_tallies(tallies: DataFrame) -> DataFrame:
+    """One row per vessel from the differences that batches appended."""
+    return add_up(tallies, "vessel_id")
+
+
+def _tally_voyages(batch: Batch, log: ChangeLog, tallies: Table) -> None:
+    """Append the difference that a batch makes. An infinite sample cannot be subtracted, and forces a recount."""
+    changes = log.changes_after(batch.number - 1)
+    infinite = ~is_finite(F.col("sst_celsius")) | ~is_finite(F.col("chl_mg_m3"))
+    if changes.where((F.col(N_CHANGE) < 0) & infinite).isEmpty():
+        batch.append_to(tallies, add_up_tallies(as_tallies(changes, "vessel_id", copies=N_CHANGE)))
+    else:
+        tallies.replace(add_up_tallies(as_tallies(log.rows(), "vessel_id")), batch.tags)
 
 
 def maintain_scores(
     events: DataFrame,
     vessels: DataFrame,
-    ocean: OceanGrid,
+    ocean: Ocean,
     warehouse: Warehouse,
-    settings: Settings = DEFAULTS,
+    settings: Settings | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Publish the whole fleet's scores to ``live_scores`` after every batch. Only changed voyages are sampled.
+    """Publish the whole fleet's scores to ``live_scores`` after every batch. Only new voyages are sampled.
 
     The first batch also takes in the warehouse's stored events, so the stream should bring only further ones. The
-    five tables of the stages are left as they are.
+    five tables of the stages are left as they are, and the sampled months are those of the warehouse's window.
     """
-    fleet_ids, visits = materialise(usable_ids(vessels)), _VisitHistory(warehouse, "scored_visit_log")
-    sampled, sailed, idled, scores = map(warehouse.open, (SAMPLED_VOYAGES, VOYAGE_TALLIES, IDLE_TALLIES, LIVE_SCORES))
+    settings = warehouse.window.follow(settings)
+    fleet_ids, visits = materialise(usable_ids(vessels)), VisitHistory(warehouse, "scored_visit_log")
+    sampled = ChangeLog(warehouse.open(SAMPLED_VOYAGES))
+    sailed, idled, scores = map(warehouse.open, (VOYAGE_TALLIES, IDLE_TALLIES, LIVE_SCORES))
 
     def scored(rows: DataFrame) -> DataFrame:
         return events_of_type(rows, PORT_VISIT, LOITERING, GAP).select("event_type", *VISIT_ORDER)
 
     def apply(batch: Batch) -> None:
         arrived = batch.rows if batch.number else batch.rows.union(scored(warehouse.read("events")))
-        horizon = visits.take_in(batch, arrived)
-        if batch.is_new_to(sampled):
-            watered = with_water(visits.voyages_from(horizon), ocean, settings, also=["port_arrival_time"])
-            horizon.replace_onward(sampled, "port_arrival_time", watered, batch.tags)
-        monthly = add_up(as_tallies(horizon.open_months(sampled), "vessel_id", MONTH), "vessel_id", MONTH)
-        sailed.replace_partitions(monthly, batch.tags, emptied=horizon.reaches)
-        if batch.is_new_to(idled):
-            hours = idled.read().unionByName(as_tallies(idle_hours(arrived), "vessel_id"))
-            idled.replace(add_up(hours, "vessel_id"), batch.tags)
+        batch.record_in(sampled, lambda: _with_samples(visits.changes(port_visits(arrived)), sampled, ocean, settings))
+        concurrently(
+            warehouse.spark,
+            lambda: _tally_voyages(batch, sampled, sailed),
+            lambda: batch.append_to(idled, add_up_tallies(as_tallies(idle_hours(arrived), "vessel_id"))),
+            lambda: visits.take_in(batch, port_visits(arrived)),
+        )
         signals = materialise_columnar(signals_from_tallies(fleet_ids, sailed.read(), idled.read()))
         scores.replace(stamped(score_fleet(signals, settings)), batch.tags)
 

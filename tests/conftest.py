@@ -1,15 +1,18 @@
 """The Spark session and the data that the tests share."""
 
 import os
+from collections.abc import Callable
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from keelmoss.plans.fleet import Fleet
 from keelmoss.session import build_session
+from keelmoss.sources.inputs import Inputs
 from keelmoss.sources.models import ModelStore
 from keelmoss.sources.warehouse import Warehouse
 from tests.awkward import write_awkward_inputs
+from tests.builders import write_input
 
 
 @pytest.fixture(scope="session")
@@ -66,3 +69,15 @@ def warehouse(spark: SparkSession, tmp_path) -> Warehouse:
 @pytest.fixture
 def store(warehouse: Warehouse) -> ModelStore:
     return ModelStore(warehouse, "model")
+
+
+@pytest.fixture
+def deliver(spark: SparkSession, tmp_path) -> Callable[..., DataFrame]:
+    """Drops events into an inbox, and returns the stream of that inbox."""
+
+    def drop(rows, inbox="inbox"):
+        folder = tmp_path / inbox / "vessel_events.parquet"
+        write_input(folder / f"{len(list(folder.glob('*')))}.parquet", "vessel_events", rows)
+        return Inputs(spark, str(folder.parent)).stream("vessel_events")
+
+    return drop

@@ -13,16 +13,11 @@ from keelmoss.operators.sampling import sample_windows, with_water
 from keelmoss.operators.scoring import vessel_signals
 from keelmoss.operators.vessels import cap_per_search, usable_ids
 from keelmoss.operators.voyages import derive_voyages, port_visits
-from keelmoss.plans import stages
+from keelmoss.plans import grid_store
 from keelmoss.sources.scratch import materialise
 from keelmoss.streaming.batches import Horizon
-from keelmoss.streaming.voyages import _last_visits
-from tests.builders import configured, event, events_frame, july
-
-
-def plan_of(rows) -> str:
-    with configured(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
-        return rows._jdf.queryExecution().executedPlan().toString()
+from keelmoss.streaming.visits import outermost_visits
+from tests.builders import configured, event, events_frame, july, plan_of
 
 
 def test_visits_are_filtered_and_pruned_in_the_scan(sample_fleet):
@@ -35,15 +30,16 @@ def test_the_window_reaches_the_grid_scans(sample_fleet):
 
 
 def test_a_stored_month_of_one_variable_is_read_alone(sample_fleet, warehouse):
-    stages.load_ocean_cells(warehouse, sample_fleet.all_cells)
-    stored = warehouse.open(stages.OCEAN_CELLS).read()
+    grid_store.load_ocean_cells(warehouse, sample_fleet.all_cells)
+    stored = warehouse.open(grid_store.OCEAN_CELLS).read()
     one_month = stored.where("variable_name = 'CHL' AND obs_month = DATE '2025-08-01'")
     assert re.search(r"PartitionFilters: \[[^\]]*= CHL[^\]]*= 2025-08-01", plan_of(one_month))
 
 
 def test_a_batch_reads_history_only_from_its_earliest_change_on(spark, sample_fleet):
-    horizon = Horizon(events_frame(spark, [event("gap", july(150), None)]), F.col("start_time"))
-    assert "GreaterThanOrEqual(start_time,2025-11-27" in plan_of(horizon.onward(sample_fleet.events, "start_time"))
+    start = F.col("start_time")
+    horizon = Horizon(events_frame(spark, [event("gap", july(150), None)]), start, start)
+    assert "GreaterThanOrEqual(start_time,2025-11-27" in plan_of(horizon.within(sample_fleet.events, start, start))
 
 
 def test_filters_on_entries_do_not_parse_the_json_again(sample_fleet):
@@ -122,12 +118,18 @@ def test_a_hot_vessels_visits_are_shuffled_once_and_paired_by_many_tasks(hot_row
     assert len(tasks) == 20_000 and tasks.value_counts().max() <= 20_000 / 4
 
 
+def test_the_changes_of_a_hot_vessel_are_found_by_many_tasks(hot_rows):
+    changes = ordered.pair_changes(hot_rows.withColumn("epoch", F.col("id") % 7), ["vessel_id"], ["id"], ["id"], 6)
+    tasks = changes.select(F.spark_partition_id().alias("task")).toPandas()["task"]
+    assert tasks.value_counts().max() <= len(tasks) / 4
+
+
 HOT_AGGREGATES = {
     "a busy sea": lambda rows, fleet: fleet.ocean.totals(
         rows, ["id"], F.col("lat"), F.col("lon"), F.col("start_time"), F.col("end_time")
     ),
-    "a vessel's history": lambda rows, fleet: _last_visits(
-        Horizon(rows, F.col("end_time")).before(rows, "start_time"), "vessel_id"
+    "a vessel's history": lambda rows, fleet: outermost_visits(
+        Horizon(rows, F.col("end_time"), F.col("end_time")).around(rows, F.col("start_time")), "vessel_id"
     ),
 }
 
