@@ -13,16 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from keelmoss.operators.sampling import sampling_windows
-from keelmoss.plans import dashboard, runs, stages, updates, upkeep
+from keelmoss.plans import dashboard, database_runs, grid_store, runs, stages, updates, upkeep
 from keelmoss.plans.fleet import Fleet
 from keelmoss.queries import catalogue
 from keelmoss.session import build_session
 from keelmoss.settings import DEFAULTS, Settings
+from keelmoss.sources.catalogue import quoted
 from keelmoss.sources.database import Database
 from keelmoss.sources.inputs import Inputs
 from keelmoss.sources.tables import Table
 from keelmoss.sources.warehouse import STAGE_TABLES, Warehouse
-from keelmoss.streaming import events, idling, ocean, voyages
+from keelmoss.streaming import compaction, events, idling, ocean, voyages
 
 PASSWORD_VARIABLE = "KEELMOSS_DB_PASSWORD"
 
@@ -36,21 +37,24 @@ class _Call:
 
     @cached_property
     def settings(self) -> Settings:
-        return Settings(**{each.name: getattr(self.args, each.name) for each in fields(Settings)})
+        """What the options say. The rest comes from the warehouse's window, or else from the defaults."""
+        given = {each.name: value for each in fields(Settings) if (value := getattr(self.args, each.name)) is not None}
+        return self.warehouse.window.settings(**given) if self.args.warehouse else Settings(**given)
 
     @cached_property
     def fleet(self) -> Fleet:
-        return Fleet(Inputs(self.spark, self.args.inputs, dict(self.args.path), self.args.format), self.settings)
+        args = self.args
+        return Fleet(Inputs(self.spark, args.inputs, dict(args.path), args.format, args.raw_grids), self.settings)
 
     @cached_property
     def warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.args.warehouse)
 
     @cached_property
-    def cells(self) -> DataFrame:
+    def cells(self) -> stages.Grids:
         if not self.args.stored_grids:
             return self.fleet.all_cells
-        return self.warehouse.table(stages.OCEAN_CELLS.name).read()
+        return grid_store.stored_ocean(self.warehouse, self.settings)
 
     @cached_property
     def database(self) -> Database:
@@ -70,7 +74,7 @@ def _run(call: _Call) -> None:
 def _rescore(call: _Call) -> None:
     """Rebuild voyages, samples and scores from the vessels and events in a warehouse or a relational database."""
     if call.args.url:
-        runs.rescore_from_database(call.database, call.fleet.all_cells, call.settings)
+        database_runs.rescore_from_database(call.database, call.fleet.all_cells, call.settings)
     elif call.args.from_inputs:
         runs.rescore_stored(call.fleet.vessels, call.fleet.events, call.cells, call.warehouse, call.settings)
     else:
@@ -78,6 +82,11 @@ def _rescore(call: _Call) -> None:
         runs.rescore_stored(stored("vessels"), stored("events"), call.cells, call.warehouse, call.settings)
 
 
+def _ingest(call: _Call) -> None:
+    """Replace the vessels and events in a relational database by a download, and empty the tables that follow."""
+    database_runs.ingest_to_database(call.database, call.fleet.inputs, call.warehouse, call.settings)
+
+
 def _merge(call: _Call) -> None:
     """Merge a fresh download into the stored vessels and events, and bring the other three tables up to date."""
     upkeep.refresh_from_download(call.warehouse, call.fleet.inputs, call.cells, call.settings)
@@ -89,8 +98,9 @@ def _advance(call: _Call) -> None:
 
 
 def _load_grids(call: _Call) -> None:
-    """Thin the grids of the window's months and store them, for use with --stored-grids."""
-    stages.load_ocean_cells(call.warehouse, call.fleet.all_cells, call.settings)
+    """Thin and pack the grids of the window's months and store them, for use with --stored-grids."""
+    grid_store.load_ocean_cells(call.warehouse, call.fleet.all_cells, call.settings)
+    grid_store.pack_ocean_cells(call.warehouse)
 
 
 def _backfill(call: _Call) -> None:
@@ -110,13 +120,25 @@ def _publish(call: _Call) -> None:
     call.database.publish({name: call.warehouse.read(name) for name in call.args.tables})
 
 
+def _register(call: _Call) -> None:
+    """Give every stored table a view in Spark's catalogue, which later jobs keep current, and try a query on them."""
+    call.warehouse.register(call.args.database)
+    call.spark.sql(call.args.sql or f"SHOW VIEWS IN {quoted(call.args.database)}").show(truncate=False)
+
+
+def _look_up(call: _Call) -> None:
+    """Show the stored vessels or events with the given ids. After a merge, only their buckets are read."""
+    call.warehouse.keyed(call.args.table).look_up(*call.args.ids).show(truncate=False)
+
+
 def _print_unused(table: Table) -> None:
     for path in table.unused_paths():
         print("unused:", path)
 
 
 def _status(call: _Call) -> None:
-    """Show the rows of the five tables, and the paths that they no longer use."""
+    """Show the analysis window, the rows of the five tables, and the paths that they no longer use."""
+    print("window:", call.warehouse.window.describe())
     runs.table_status(call.warehouse).show()
     for name in STAGE_TABLES:
         _print_unused(call.warehouse.table(name))
@@ -124,9 +146,7 @@ def _status(call: _Call) -> None:
 
 def _compact(call: _Call) -> None:
     """Rewrite the many small files that a stream leaves in a table. Stop the stream first."""
-    table = call.warehouse.table(call.args.table).as_stored()
-    table.compact(events.newest_versions if call.args.table == events.EVENT_VERSIONS.name else None)
-    _print_unused(table)
+    _print_unused(compaction.compact(call.warehouse, call.args.table))
 
 
 _STREAMS: dict[str, Callable[[_Call, str | None], StreamingQuery]] = {
@@ -136,8 +156,14 @@ _STREAMS: dict[str, Callable[[_Call, str | None], StreamingQuery]] = {
     "upserts": lambda call, every: events.upsert_events(call.stream(), call.warehouse, every),
     "activity": lambda call, every: events.monitor_activity(call.stream(), call.warehouse, every),
     "voyages": lambda call, every: voyages.maintain_voyages(call.stream(), call.warehouse, every),
+    "voyage-changes": lambda call, every: voyages.log_voyage_changes(call.stream(), call.warehouse, every),
     "scores": lambda call, every: voyages.maintain_scores(
-        call.stream(), call.warehouse.read("vessels"), call.fleet.ocean, call.warehouse, call.settings, every
+        call.stream(),
+        call.warehouse.read("vessels"),
+        call.cells if call.args.stored_grids else call.fleet.ocean,
+        call.warehouse,
+        call.settings,
+        every,
     ),
     "idle-alerts": lambda call, every: idling.watch_idle_spells(call.stream(), call.warehouse, every=every),
     "waits": lambda call, every: idling.match_waits(call.stream(), call.stream(), call.warehouse, every),
@@ -154,6 +180,7 @@ _STREAMS: dict[str, Callable[[_Call, str | None], StreamingQuery]] = {
 
 def _stream(call: _Call) -> None:
     """Run a streaming job on the files that arrive in the input folders."""
+    call.warehouse.window.follow(call.settings)
     _STREAMS[call.args.job](call, call.args.every).awaitTermination()
 
 
@@ -182,11 +209,12 @@ def _input_options() -> argparse.ArgumentParser:
     options.add_argument(
         "--path", action="append", default=[], type=_named_path, metavar="TABLE=PATH", help="read a table elsewhere"
     )
-    group = options.add_argument_group("settings")
+    options.add_argument("--raw-grids", action="store_true", help="the grids have coordinates but no indices")
+    group = options.add_argument_group("settings", "The window defaults to the one that the warehouse keeps.")
     for each in fields(Settings):
         default = getattr(DEFAULTS, each.name)
         parse = {date: date.fromisoformat, float: float}.get(type(default), int)
-        group.add_argument(f"--{each.name.replace('_', '-')}", type=parse, default=default, help=f"default: {default}")
+        group.add_argument(f"--{each.name.replace('_', '-')}", type=parse, help=f"default: {default}")
     return options
 
 
@@ -217,6 +245,7 @@ def build_parser() -> argparse.ArgumentParser:
     store.add_argument("--warehouse", help="folder of the stored tables")
     store.add_argument("--url", help="JDBC URL of a database with the tables vessels and events")
     rescore.add_argument("--from-inputs", action="store_true", help="use the input tables vessels and vessel_events")
+    command("ingest", _ingest, inputs, stored, login).add_argument("--url", required=True, help="JDBC URL")
     command("merge", _merge, inputs, stored, grids)
     advance = command("advance", _advance, inputs, stored, grids)
     advance.add_argument("--to", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD", help="the new start")
@@ -227,9 +256,15 @@ def build_parser() -> argparse.ArgumentParser:
     publish = command("publish", _publish, stored, login)
     publish.add_argument("--url", required=True, help="JDBC URL")
     publish.add_argument("--tables", nargs="+", default=list(STAGE_TABLES), choices=STAGE_TABLES)
+    register = command("register", _register, stored)
+    register.add_argument("--database", default="fleet", help="where the views go; default: fleet")
+    register.add_argument("--sql", help="a query to show, such as 'SELECT count(*) FROM fleet.voyages'")
+    look_up = command("look-up", _look_up, stored)
+    look_up.add_argument("table", choices=["vessels", "events"])
+    look_up.add_argument("ids", nargs="+")
     command("status", _status, stored)
     command("compact", _compact, stored).add_argument("table")
-    stream = command("stream", _stream, inputs, stored)
+    stream = command("stream", _stream, inputs, stored, grids)
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--every", help="keep running at an interval such as '5 minutes'; else stop when caught up")
     stream.add_argument("--files-per-batch", type=int)

@@ -1,4 +1,8 @@
-"""The five stages as jobs. Each replaces one stored table and returns a summary of what it stored."""
+"""The five stages as jobs. Each replaces one stored table and returns a summary of what it stored.
+
+Counts are observed while the rows are written. A stage reads its output again only for what cannot be observed:
+distinct vessels, quantiles, free-text types and the highest scores.
+"""
 
 import logging
 from typing import Any
@@ -8,9 +12,10 @@ from pyspark.sql import functions as F
 
 from keelmoss import schemas
 from keelmoss.analytics import reports
+from keelmoss.functions.exposure import BANDS
 from keelmoss.operators import grids
 from keelmoss.operators.events import BAD_TIME, KEPT, flatten_events, route_events
-from keelmoss.operators.ocean import OceanGrid
+from keelmoss.operators.ocean import Ocean, OceanGrid
 from keelmoss.operators.sampling import environmental_table
 from keelmoss.operators.scoring import score_fleet, vessel_signals
 from keelmoss.operators.vessels import flatten_vessels, select_fleet, usable_ids
@@ -20,13 +25,14 @@ from keelmoss.settings import DEFAULTS, Settings
 from keelmoss.sources.pages import page_entries
 from keelmoss.sources.scratch import materialise, materialise_columnar, scratch_scope
 from keelmoss.sources.tables import Tags
-from keelmoss.sources.warehouse import TableSpec, Warehouse, stamped
+from keelmoss.sources.warehouse import Warehouse, stamped
 
 logger = logging.getLogger(__name__)
 
 Summary = dict[str, Any]
 
-OCEAN_CELLS = TableSpec("ocean_cells", schemas.OCEAN_CELLS, ("variable_name", "obs_month"))
+# The cells of delivered grids, or grids that are already thinned and packed.
+Grids = DataFrame | Ocean
 
 
 def _announce(table: str, **summary: Any) -> Summary:
@@ -77,9 +83,8 @@ def load_vessels(
     warehouse: Warehouse, pages: DataFrame, scope: DataFrame, settings: Settings = DEFAULTS, tags: Tags | None = None
 ) -> Summary:
     """Stage 1: store the fleet that the saved search pages list. This empties the other four tables."""
-    warehouse.reload("vessels", listed_vessels(warehouse, pages, scope, settings), tags)
-    n_rows, n_usable = warehouse.read("vessels").agg(F.count("*"), F.count_if("usable")).first()
-    return _announce("vessels", n_rows=n_rows, n_usable=n_usable)
+    listed = listed_vessels(warehouse, pages, scope, settings)
+    return _announce("vessels", **warehouse.reload("vessels", listed, tags, {"n_usable": F.count_if("usable")}))
 
 
 @scratch_scope()
@@ -93,9 +98,8 @@ def load_events(
     routed = _routed_entries(pages, usable_ids(vessels), settings).withColumn("route", F.coalesce("outcome", "problem"))
     wanted = routed.where(F.isnotnull("problem") | F.col("outcome").isin(KEPT, BAD_TIME))
     warehouse.table("events").replace_routed(stamped(wanted), KEPT, lambda others: set_aside(warehouse, others), tags)
-    stored, by_type = warehouse.read("events"), warehouse.table("event_type_counts")
-    n_rows, _ = concurrently(warehouse.spark, stored.count, lambda: by_type.replace(reports.events_per_type(stored)))
-    return _announce("events", n_rows=n_rows)
+    warehouse.table("event_type_counts").replace(reports.events_per_type(warehouse.read("events")))
+    return _announce("events", n_rows=warehouse.table("events").count())
 
 
 @scratch_scope()
@@ -105,23 +109,25 @@ def load_voyages(warehouse: Warehouse, events: DataFrame, tags: Tags | None = No
     return _announce("voyages", **reports.days_at_sea_summary(warehouse.read("voyages")).first().asDict())
 
 
-def passing_ocean(cells: DataFrame, settings: Settings = DEFAULTS) -> OceanGrid:
+def passing_ocean(cells: Grids, settings: Settings = DEFAULTS) -> Ocean:
     """The thinned grids, for use within the current scratch scope."""
+    if isinstance(cells, Ocean):
+        return cells
     return OceanGrid(grids.thin(cells, settings), settings.box_degrees, passing=True)
 
 
 def store_samples(
-    warehouse: Warehouse, voyages: DataFrame, ocean: OceanGrid, settings: Settings = DEFAULTS, tags: Tags | None = None
+    warehouse: Warehouse, voyages: DataFrame, ocean: Ocean, settings: Settings = DEFAULTS, tags: Tags | None = None
 ) -> Summary:
     """Store each voyage's sample of a grid."""
-    warehouse.reload("environmental", environmental_table(voyages, ocean, settings), tags)
-    n_rows, n_with_sst, n_with_chl = reports.environment_coverage(warehouse.read("environmental")).first()
-    return _announce("environmental", n_rows=n_rows, n_with_sst=n_with_sst, n_with_chl=n_with_chl)
+    samples = environmental_table(voyages, ocean, settings)
+    coverage = {"n_with_sst": F.count("sst_celsius"), "n_with_chl": F.count("chl_mg_m3")}
+    return _announce("environmental", **warehouse.reload("environmental", samples, tags, coverage))
 
 
 @scratch_scope()
 def load_environmental(
-    warehouse: Warehouse, voyages: DataFrame, cells: DataFrame, settings: Settings = DEFAULTS, tags: Tags | None = None
+    warehouse: Warehouse, voyages: DataFrame, cells: Grids, settings: Settings = DEFAULTS, tags: Tags | None = None
 ) -> Summary:
     """Stage 4: store the water that each voyage met. Months without cells give nulls."""
     return store_samples(warehouse, voyages, passing_ocean(cells, settings), settings, tags)
@@ -135,14 +141,13 @@ def store_scores(
     tags: Tags | None = None,
 ) -> Summary:
     """Store the scores that follow from materialised signals."""
-    warehouse.reload("vessel_scores", score_fleet(signals, settings), tags)
-    stored = warehouse.read("vessel_scores")
-    by_band, highest = concurrently(
-        warehouse.spark,
-        lambda: dict(reports.risk_distribution(stored).collect()),
-        lambda: [row.asDict() for row in reports.top_risk_vessels(stored, vessels).collect()],
-    )
-    return _announce("vessel_scores", n_rows=sum(by_band.values()), by_band=by_band, highest=highest)
+    in_band = {band: F.count_if(F.col("risk_category") == band) for band in BANDS}
+    counts = warehouse.reload("vessel_scores", score_fleet(signals, settings), tags, in_band)
+    by_band = {band: counts[band] for band in BANDS if counts[band]}
+    if unbanded := counts["n_rows"] - sum(by_band.values()):
+        by_band[None] = unbanded
+    highest = [row.asDict() for row in reports.top_risk_vessels(warehouse.read("vessel_scores"), vessels).collect()]
+    return _announce("vessel_scores", n_rows=counts["n_rows"], by_band=by_band, highest=highest)
 
 
 def load_scores(
@@ -151,11 +156,3 @@ def load_scores(
     """Stage 5: score the usable vessels from their events and the stored voyages and samples."""
     signals = vessel_signals(usable_ids(vessels), events, warehouse.read("voyages"), warehouse.read("environmental"))
     return store_scores(warehouse, vessels, materialise(signals), settings, tags)
-
-
-def load_ocean_cells(warehouse: Warehouse, cells: DataFrame, settings: Settings = DEFAULTS) -> None:
-    """Thin delivered grids once, so that later runs read one cell in several hundred.
-
-    Each variable and month that ``cells`` holds replaces its stored self; the others stay.
-    """
-    warehouse.open(OCEAN_CELLS).replace_partitions(grids.thin(cells, settings))

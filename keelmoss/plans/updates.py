@@ -3,43 +3,22 @@
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelmoss import schemas
 from keelmoss.analytics import audits, reports
-from keelmoss.operators import grids
 from keelmoss.operators.events import last_entries, latest_deliveries, with_duration
-from keelmoss.operators.ocean import OceanGrid
+from keelmoss.operators.ocean import Ocean
 from keelmoss.operators.sampling import sample_windows, sampling_windows, with_water
 from keelmoss.operators.scoring import score_fleet, vessel_signals
 from keelmoss.operators.vessels import usable_ids
 from keelmoss.operators.voyages import derive_voyages
+from keelmoss.plans.stages import Grids, passing_ocean
 from keelmoss.session import concurrently
 from keelmoss.settings import DEFAULTS, Settings
 from keelmoss.sources.scratch import materialise, scratch_scope
-from keelmoss.sources.warehouse import STAGE_TABLES, TableSpec, Warehouse, stamped, with_departure_month
-
-
-def _upsert(warehouse: Warehouse, name: str, batch: DataFrame, key: str) -> DataFrame:
-    """Merge a batch with unique keys into a stage's table, as a new load that records each row's ``outcome``.
-
-    A batch row replaces all stored rows with its key. Stored rows without a key stay, and are not shuffled.
-    """
-    schema = schemas.struct_of(STAGE_TABLES[name], loaded_at=schemas.TIME)
-    stored, whole_row = warehouse.table(name).read().select(*schema.names), F.struct(*schema.names)
-    copy = F.row_number().over(Window.partitionBy(key).orderBy(key))
-    old = stored.where(F.isnotnull(key)).select(key, whole_row.alias("old"), copy.alias("copy"))
-    outcome = F.when(F.isnull("new"), "kept").when(F.isnull("old"), "inserted").otherwise("replaced")
-    merged = (
-        old.join(stamped(batch).select(key, whole_row.alias("new")), key, "full")
-        .where("new IS NULL OR old IS NULL OR copy = 1")
-        .select(F.coalesce("new", "old").alias("row"), outcome.alias("outcome"))
-        .select("row.*", "outcome")
-    )
-    table = warehouse.open(TableSpec(name, schemas.struct_of(schema, outcome=schemas.TEXT)))
-    table.replace(merged.union(stored.where(F.isnull(key)).withColumn("outcome", F.lit("kept"))))
-    return table.read()
+from keelmoss.sources.warehouse import Warehouse, stamped, with_departure_month
 
 
 def upsert_vessels(warehouse: Warehouse, fresh_vessels: DataFrame) -> DataFrame:
@@ -47,7 +26,7 @@ def upsert_vessels(warehouse: Warehouse, fresh_vessels: DataFrame) -> DataFrame:
 
     Returns the fleet, with each vessel's ``outcome``: inserted, replaced or kept.
     """
-    return _upsert(warehouse, "vessels", fresh_vessels, "vessel_id")
+    return warehouse.keyed("vessels").upsert(stamped(fresh_vessels))
 
 
 def _quarantine_unkeyed(warehouse: Warehouse, events: DataFrame, origin: str) -> None:
@@ -66,7 +45,7 @@ def deduplicate_events(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame
 def start_event_history(warehouse: Warehouse, deliveries: DataFrame) -> None:
     """Make the latest delivery of each event the events table, so that downloads can be merged in by id."""
     _quarantine_unkeyed(warehouse, deliveries, "deliveries")
-    warehouse.table("events").replace(with_duration(latest_deliveries(deliveries)))
+    warehouse.keyed("events").load(with_duration(latest_deliveries(deliveries)))
 
 
 def merge_events(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
@@ -75,12 +54,12 @@ def merge_events(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
     Returns the events, each with its ``outcome``: inserted, replaced or kept.
     """
     _quarantine_unkeyed(warehouse, stamped(entries), "entries")
-    return _upsert(warehouse, "events", last_entries(entries), "event_id")
+    return warehouse.keyed("events").upsert(stamped(last_entries(entries)))
 
 
 @scratch_scope()
 def rescore_vessels(
-    warehouse: Warehouse, vessels: DataFrame, events: DataFrame, ocean: OceanGrid, settings: Settings = DEFAULTS
+    warehouse: Warehouse, vessels: DataFrame, events: DataFrame, ocean: Ocean, settings: Settings | None = None
 ) -> None:
     """Work out the signals of some vessels afresh from ``events``, their whole history, and rescore the fleet.
 
@@ -88,6 +67,7 @@ def rescore_vessels(
     scores are still replaced, because each is relative to the fleet's largest exposure. Those of
     ``vessels`` that are not usable lose their score.
     """
+    settings = warehouse.window.follow(settings)
     vessels = materialise(vessels.select("vessel_id", "usable"))
     vessel_ids = usable_ids(vessels)
     history = events.join(vessel_ids, "vessel_id", "left_semi")
@@ -99,7 +79,7 @@ def rescore_vessels(
 
 
 def rescore_changed_vessels(
-    warehouse: Warehouse, events: DataFrame, increment: DataFrame, ocean: OceanGrid, settings: Settings = DEFAULTS
+    warehouse: Warehouse, events: DataFrame, increment: DataFrame, ocean: Ocean, settings: Settings | None = None
 ) -> DataFrame:
     """Bring stored scores up to date with ``increment``, the rows of ``events`` that they do not yet reflect.
 
@@ -123,20 +103,21 @@ def rescore_changed_vessels(
     )
 
 
+@scratch_scope()
 def backfill_month(
-    warehouse: Warehouse, voyages: DataFrame, cells: DataFrame, month: date, settings: Settings = DEFAULTS
+    warehouse: Warehouse, voyages: DataFrame, cells: Grids, month: date, settings: Settings | None = None
 ) -> DataFrame:
     """Sample the departures of one month again, keeping their ids. The other months' files are not touched.
 
     Returns, for every stored month, its coverage before and after and its mean water afterwards.
     """
     first_day = month.replace(day=1)
-    one_month = replace(settings, date_from=first_day, date_to=first_day)
+    one_month = replace(warehouse.window.follow(settings), date_from=first_day, date_to=first_day)
     table = warehouse.table("environmental")
     before = table.read()
     ids = before.where(F.col("departure_month") == first_day).select("voyage_id", "id")
     windows = sampling_windows(voyages, one_month).join(ids, "voyage_id")
-    samples = sample_windows(windows, OceanGrid(grids.thin(cells, one_month), settings.box_degrees))
+    samples = sample_windows(windows, passing_ocean(cells, one_month))
     table.replace_partitions(stamped(with_departure_month(samples)))
 
     def coverage(rows: DataFrame, moment: str, *more: Column) -> DataFrame:

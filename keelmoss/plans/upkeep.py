@@ -5,8 +5,6 @@ failed is therefore completed by running it again. Voyage and sample ids run thr
 so one changed visit renumbers them, and the derived tables are rebuilt and not patched.
 """
 
-import logging
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -16,45 +14,43 @@ from keelmoss.functions.times import midnight
 from keelmoss.operators.events import KEPT
 from keelmoss.operators.vessels import is_active, usable_ids
 from keelmoss.plans import runs, stages, updates
-from keelmoss.plans.stages import Summary
-from keelmoss.settings import DEFAULTS, Settings
+from keelmoss.plans.stages import Grids, Summary
+from keelmoss.settings import Settings
 from keelmoss.sources.inputs import Inputs
 from keelmoss.sources.scratch import materialise, materialise_columnar, scratch_scope
 from keelmoss.sources.warehouse import Warehouse
 
-logger = logging.getLogger(__name__)
-
 # Why a row is archived.
 INACTIVE, VESSEL_RETIRED, EXPIRED = "inactive", "vessel_retired", "ended_before_window"
 
 
-def _row_counts(warehouse: Warehouse) -> dict[str, int]:
-    return dict(warehouse.row_counts().select("table_name", "n_rows").collect())
-
-
-def _outcomes(merged: DataFrame) -> dict[str, int]:
-    return {"inserted": 0, "replaced": 0, "kept": 0} | dict(merged.groupBy("outcome").count().collect())
+def _rebuild_derived(warehouse: Warehouse, cells: Grids, settings: Settings) -> None:
+    runs.rebuild_derived(warehouse.read("vessels"), warehouse.read("events"), cells, warehouse, settings)
 
 
 @scratch_scope()
 def refresh_from_download(
-    warehouse: Warehouse, download: Inputs, cells: DataFrame, settings: Settings = DEFAULTS
+    warehouse: Warehouse, download: Inputs, cells: Grids, settings: Settings | None = None
 ) -> Summary:
     """Merge the saved pages of a download into the stored vessels and events by id, and rebuild the other tables.
 
+    It follows the warehouse's window, so nothing expired returns, and refuses ``settings`` with another. A retired
+    vessel that is found active again returns with its downloaded events only.
+
     Bad pages, and entries with a malformed time or without an id, are set aside with the reason. Returns how many
-    vessels and events were inserted, replaced and kept, and the rows of each table.
+    vessels and events were inserted, replaced and kept, the window, and the rows of each table.
     """
+    settings = warehouse.window.follow(settings)
     listed = stages.listed_vessels(warehouse, download.read("vessel_pages"), download.search_scope(), settings)
     vessels = materialise(listed)
     triaged = stages.triage_event_pages(download.read("event_pages"), usable_ids(vessels), settings)
     stages.set_aside(warehouse, triaged)
-    merged_vessels = updates.upsert_vessels(warehouse, vessels)
-    merged_events = updates.merge_events(warehouse, triaged.where(F.col("outcome") == KEPT))
-    runs.rescore_stored(warehouse.read("vessels"), warehouse.read("events"), cells, warehouse, settings)
-    summary = {"vessels": _outcomes(merged_vessels), "events": _outcomes(merged_events), "rows": _row_counts(warehouse)}
-    logger.info("refreshed: %s", summary)
-    return summary
+    updates.upsert_vessels(warehouse, vessels)
+    warehouse.readmit_vessels()
+    updates.merge_events(warehouse, triaged.where(F.col("outcome") == KEPT))
+    _rebuild_derived(warehouse, cells, settings)
+    outcomes = {name: warehouse.keyed(name).last_outcomes() for name in ("vessels", "events")}
+    return runs.report_state(warehouse, "refreshed", **outcomes)
 
 
 def _move_to_archive(warehouse: Warehouse, name: str, judged: DataFrame) -> None:
@@ -72,15 +68,15 @@ def _move_to_archive(warehouse: Warehouse, name: str, judged: DataFrame) -> None
 
 @scratch_scope()
 def advance_analysis_window(
-    warehouse: Warehouse, cells: DataFrame, new_start: date, settings: Settings = DEFAULTS
+    warehouse: Warehouse, cells: Grids, new_start: date, settings: Settings | None = None
 ) -> Summary:
     """Retire the vessels that were last heard before ``new_start``, and rebuild the other tables from that day on.
 
     Their events go too, as do all events that ended before it. Removed rows move to ``archived_vessels`` and
-    ``archived_events`` with the ``reason``; all others stay as they are. Later jobs must be given the new start in
-    their settings. Returns the rows of each table before and after.
+    ``archived_events`` with the ``reason``; all others stay as they are. The warehouse keeps the new window for
+    later jobs. Returns it, and the rows of each table ``before`` and ``after``.
     """
-    moved, before = replace(settings, date_from=new_start), _row_counts(warehouse)
+    moved, before = warehouse.window.begin_move(new_start, settings), warehouse.state()["rows"]
     vessels = warehouse.table("vessels").read().withColumn("reason", F.when(~is_active(moved), INACTIVE))
     retired = materialise_columnar(vessels.where(F.isnotnull("reason")).select("vessel_id", "reason"))
     reason = F.when(F.isnotnull("reason"), VESSEL_RETIRED).when(F.col("end_time") < midnight(new_start), EXPIRED)
@@ -88,7 +84,7 @@ def advance_analysis_window(
     # Events first: only the stored vessels tell a second attempt whose events must go.
     _move_to_archive(warehouse, "events", events)
     _move_to_archive(warehouse, "vessels", vessels)
-    runs.rescore_stored(warehouse.read("vessels"), warehouse.read("events"), cells, warehouse, moved)
-    summary = {"before": before, "after": _row_counts(warehouse)}
-    logger.info("moved the window to %s: %s", new_start, summary)
-    return summary
+    _rebuild_derived(warehouse, cells, moved)
+    warehouse.window.record(moved)
+    state = runs.report_state(warehouse, "moved the window", before=before)
+    return {"window": state["window"], "before": before, "after": state["rows"]}

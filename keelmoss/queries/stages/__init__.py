@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelmoss import schemas
+from keelmoss.functions.exposure import BANDS
+from keelmoss.operators import grids
 from keelmoss.operators.vessels import cap_per_search, within_scope
-from keelmoss.plans import runs, stages
+from keelmoss.plans import grid_store, runs, stages
 from keelmoss.plans.fleet import Fleet
 from keelmoss.sources.inputs import Inputs
 from keelmoss.sources.warehouse import Warehouse
@@ -57,8 +59,23 @@ def build_voyages(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_ocean_grids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both grids thinned to about one degree, stored by variable and month."""
     warehouse = Warehouse.temporary(spark)
-    stages.load_ocean_cells(warehouse, Fleet.at(spark, data_dir).all_cells)
-    return warehouse.open(stages.OCEAN_CELLS).read()
+    grid_store.load_ocean_cells(warehouse, Fleet.at(spark, data_dir).all_cells)
+    return warehouse.open(grid_store.OCEAN_CELLS).read()
+
+
+def index_raw_grids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each grid point's place on axes recovered from coordinates alone, and what the stride stores of it."""
+    cells, warehouse = Fleet(Inputs(spark, data_dir, raw_grids=True)).all_cells, Warehouse.temporary(spark)
+    grid_store.load_ocean_cells(warehouse, cells)
+    point = ["variable_name", "latitude", "longitude", "lat_idx", "lon_idx"]
+    stored = warehouse.open(grid_store.OCEAN_CELLS).read().withColumn("is_stored", F.lit(True))
+    return (
+        cells.select(*point)
+        .unionByName(stored, allowMissingColumns=True)
+        .groupBy(*point, grids.is_on_stride().alias("kept"))
+        .agg(F.count("is_stored").alias("n_stored_rows"), F.avg("cell_value").alias("mean_value"))
+        .withColumnsRenamed({"lat_idx": "lat_position", "lon_idx": "lon_position"})
+    )
 
 
 def sampling_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,6 +109,16 @@ def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read("vessel_scores")
 
 
+def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counts that a full run reports for each table, most of them observed while it was written."""
+    summaries = runs.run_all_stages(Inputs(spark, data_dir), Warehouse.temporary(spark))
+    scores = summaries["vessel_scores"]
+    scores |= {f"n_{band.lower()}": scores["by_band"].get(band, 0) for band in BANDS}
+    figures = ((table, name, value) for table, summary in summaries.items() for name, value in summary.items())
+    counts = [(table, name, value) for table, name, value in figures if name.startswith("n_")]
+    return spark.createDataFrame(counts, "table_name string, figure string, value long")
+
+
 def rescore_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     """After stages 3 to 5 on the stored vessels and events: each vessel's rows in their tables, and its score."""
     fleet, warehouse = Fleet.at(spark, data_dir), Warehouse.temporary(spark)

@@ -1,4 +1,4 @@
--- uses: flatten_vessels
+-- uses: flatten_vessels, window_start
 SELECT * EXCLUDE (page_id, entry_index, query_flag), imo IS NOT NULL OR mmsi IS NOT NULL AS usable
 FROM (
     SELECT v.*
@@ -6,4 +6,4 @@ FROM (
     WHERE vessel_id <> ''
     QUALIFY row_number() OVER (PARTITION BY vessel_id ORDER BY search_rank, page_id, entry_index) = 1
 )
-WHERE coalesce(try_cast(tx_date_to AS TIMESTAMPTZ) >= TIMESTAMPTZ '2025-07-01 00:00:00Z', true)
+WHERE coalesce(try_cast(tx_date_to AS TIMESTAMPTZ) >= (FROM window_start), true)

@@ -1,5 +1,6 @@
 """Keeping stored tables current: merges, incremental scoring, reloads and publishing."""
 
+import uuid
 from datetime import date
 from functools import reduce
 
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 from keelmoss import schemas
 from keelmoss.functions.times import midnight
 from keelmoss.operators.events import with_duration
-from keelmoss.plans import runs, stages, updates, upkeep
+from keelmoss.plans import database_runs, grid_store, runs, stages, updates, upkeep
 from keelmoss.plans.fleet import Fleet
 from keelmoss.sources.database import Database
+from keelmoss.sources.scratch import materialise
 from keelmoss.sources.warehouse import Warehouse
 
 _ROW_COUNTS = {"n_event_rows": "events", "n_voyage_rows": "voyages", "n_environmental_rows": "environmental"}
@@ -20,7 +22,7 @@ _ROW_COUNTS = {"n_event_rows": "events", "n_voyage_rows": "voyages", "n_environm
 def upsert_vessels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fleet after the fresh search is merged in, with what happened to each vessel."""
     fleet, warehouse = Fleet.at(spark, data_dir), Warehouse.temporary(spark)
-    warehouse.table("vessels").replace(fleet.vessels)
+    warehouse.keyed("vessels").load(fleet.vessels)
     return updates.upsert_vessels(warehouse, fleet.fresh_vessels).drop("loaded_at")
 
 
@@ -37,6 +39,17 @@ def merge_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return updates.merge_events(warehouse, entries).select(*schemas.EVENT.names, "outcome")
 
 
+def merge_feed_by_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many events each feed inserts, replaces and keeps when the feeds are merged in one after another."""
+    fleet, warehouse = Fleet.at(spark, data_dir), Warehouse.temporary(spark)
+    updates.start_event_history(warehouse, fleet.events)
+    entries, outcomes = stages.kept_entries(fleet.inputs.read("event_pages"), fleet.fresh_vessels), []
+    for feed in schemas.FEEDS:
+        updates.merge_events(warehouse, entries.where(F.col("feed") == feed))
+        outcomes.append((feed, *warehouse.keyed("events").last_outcomes().values()))
+    return spark.createDataFrame(outcomes, "feed string, n_inserted long, n_replaced long, n_kept long")
+
+
 def _with_rows_and_scores(vessels: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Add each vessel's number of rows in the stored tables, and its score if it has one."""
     per_table = (F.count_if(F.col("table_name") == table).alias(name) for name, table in _ROW_COUNTS.items())
@@ -45,12 +58,23 @@ def _with_rows_and_scores(vessels: DataFrame, warehouse: Warehouse) -> DataFrame
     return counted.join(warehouse.read("vessel_scores"), "vessel_id", "left")
 
 
+def _rescore(warehouse: Warehouse, fleet: Fleet) -> None:
+    runs.rescore_stored(warehouse.read("vessels"), warehouse.read("events"), fleet.all_cells, warehouse)
+
+
+def _mergeable_warehouse(fleet: Fleet) -> Warehouse:
+    """The five tables for the stored vessels and the latest delivery of each event."""
+    warehouse = Warehouse.temporary(fleet.inputs.spark)
+    warehouse.keyed("vessels").load(fleet.vessels)
+    updates.start_event_history(warehouse, fleet.events)
+    _rescore(warehouse, fleet)
+    return warehouse
+
+
 def refresh_from_download(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vessel's rows and score after the fresh download is taken into all five tables, and its score before."""
-    fleet, warehouse = Fleet.at(spark, data_dir), Warehouse.temporary(spark)
-    warehouse.table("vessels").replace(fleet.vessels)
-    updates.start_event_history(warehouse, fleet.events)
-    runs.rescore_stored(warehouse.read("vessels"), warehouse.read("events"), fleet.all_cells, warehouse)
+    fleet = Fleet.at(spark, data_dir)
+    warehouse = _mergeable_warehouse(fleet)
     previous = warehouse.read("vessel_scores").selectExpr("vessel_id", "fouling_exposure_score AS previous_score")
 
     upkeep.refresh_from_download(warehouse, fleet.inputs, fleet.all_cells)
@@ -65,7 +89,7 @@ def advance_analysis_window(spark: SparkSession, data_dir: str, new_start: date
     fleet, warehouse = Fleet.at(spark, data_dir), Warehouse.temporary(spark)
     warehouse.table("vessels").replace(fleet.vessels)
     warehouse.table("events").replace(with_duration(fleet.events))
-    runs.rescore_stored(warehouse.read("vessels"), warehouse.read("events"), fleet.all_cells, warehouse)
+    _rescore(warehouse, fleet)
 
     upkeep.advance_analysis_window(warehouse, fleet.all_cells, new_start)
     remaining = warehouse.read("vessels").selectExpr("vessel_id", "false AS retired")
@@ -76,12 +100,39 @@ def advance_analysis_window(spark: SparkSession, data_dir: str, new_start: date
     )
 
 
+def _rows_and_first_dates(warehouse: Warehouse) -> DataFrame:
+    ends = warehouse.read("events").groupBy("vessel_id").agg(F.min("end_time").alias("first_event_end"))
+    dates = warehouse.read("environmental").groupBy("vessel_id").agg(F.min("start_date").alias("first_sample_date"))
+    vessels = warehouse.read("vessels").join(ends, "vessel_id", "left").join(dates, "vessel_id", "left")
+    return _with_rows_and_scores(vessels, warehouse).select(
+        "vessel_id", *_ROW_COUNTS, "first_event_end", "first_sample_date", "fouling_exposure_score", "risk_category"
+    )
+
+
+def keep_analysis_window(spark: SparkSession, data_dir: str, new_start: date = date(2025, 8, 1)) -> DataFrame:
+    """Each stored vessel after the window moves, then after a refresh and a rescoring that just follow it."""
+    fleet = Fleet.at(spark, data_dir)
+    root = _mergeable_warehouse(fleet).root
+    jobs = (
+        lambda warehouse: upkeep.advance_analysis_window(warehouse, fleet.all_cells, new_start),
+        lambda warehouse: upkeep.refresh_from_download(warehouse, fleet.inputs, fleet.all_cells),
+        lambda warehouse: _rescore(warehouse, fleet),
+    )
+    states = []
+    for number, job in enumerate(jobs, start=1):
+        job(Warehouse(spark, root))
+        states.append(_rows_and_first_dates(Warehouse(spark, root)).select(F.lit(number).alias("phase"), "*"))
+    return reduce(DataFrame.union, states)
+
+
 def rescore_changed_vessels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vessel's score as it stood when the analysis window closed, and after the deliveries since."""
     fleet, warehouse = Fleet.at(spark, data_dir), Warehouse.temporary(spark)
     in_time = F.col("loaded_at") < midnight(fleet.settings.day_after)
-    updates.rescore_vessels(warehouse, fleet.vessels, fleet.events.where(in_time), fleet.ocean)
-    return updates.rescore_changed_vessels(warehouse, fleet.events, fleet.events.where(~in_time), fleet.ocean)
+    grid_store.load_ocean_cells(warehouse, fleet.all_cells)
+    ocean = grid_store.stored_ocean(warehouse)
+    updates.rescore_vessels(warehouse, fleet.vessels, fleet.events.where(in_time), ocean)
+    return updates.rescore_changed_vessels(warehouse, fleet.events, fleet.events.where(~in_time), ocean)
 
 
 def reload_with_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +142,7 @@ def reload_with_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     def load_all() -> None:
         warehouse.reload("vessels", fleet.vessels)
         warehouse.reload("events", with_duration(fleet.events))
-        runs.rescore_stored(warehouse.read("vessels"), warehouse.read("events"), fleet.all_cells, warehouse)
+        _rescore(warehouse, fleet)
 
     phases = (
         warehouse.create_tables,
@@ -119,3 +170,39 @@ def publish_to_database(spark: SparkSession, data_dir: str, database: Database |
     vessels = database.read("vessels").select("vessel_id", "ship_name", "flag", "usable")
     scores = database.read("vessel_scores").select("vessel_id", "fouling_exposure_score", "risk_category")
     return vessels.join(scores, "vessel_id", "left")
+
+
+def ingest_to_database(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+    """Each vessel with its events, read back from a published database after the download was loaded twice.
+
+    Without ``database``, one in this process's memory stands in. Executors elsewhere cannot reach it.
+    """
+    fleet = Fleet.at(spark, data_dir)
+    database = database or Database.in_memory(spark)
+    database.publish({"vessels": fleet.vessels, "vessel_scores": fleet.scores})
+    for _ in range(2):
+        database_runs.ingest_to_database(database, fleet.inputs, Warehouse.temporary(spark))
+    vessels = database.read("vessels").select("vessel_id", "ship_name", "usable")
+    return vessels.join(database.read("events").drop("loaded_at"), "vessel_id", "left")
+
+
+_OVERVIEW = """
+SELECT vessel_type_query, count(*) AS n_vessels, count(risk_category) AS n_banded,
+       count_if(risk_category = 'Critical') AS n_critical, coalesce(sum(n_sampled), 0) AS n_sampled_voyages
+FROM {database}.vessels
+LEFT JOIN {database}.vessel_scores USING (vessel_id)
+LEFT JOIN (SELECT vessel_id, count(*) AS n_sampled FROM {database}.environmental GROUP BY ALL) USING (vessel_id)
+GROUP BY ALL
+"""
+
+
+def catalogue_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The refreshed fleet by ship type, read with plain SQL through views that were registered before the refresh."""
+    fleet, database = Fleet.at(spark, data_dir), f"fleet_{uuid.uuid4().hex}"
+    warehouse = _mergeable_warehouse(fleet)
+    warehouse.register(database)
+    try:
+        upkeep.refresh_from_download(warehouse, fleet.inputs, fleet.all_cells)
+        return materialise(spark.sql(_OVERVIEW.format(database=database)))
+    finally:
+        spark.sql(f"DROP DATABASE {database} CASCADE")
