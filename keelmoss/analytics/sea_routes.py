@@ -1,6 +1,7 @@
 """Each voyage's likely path: from port to port through its events at sea, and around the land between them."""
 
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -9,16 +10,16 @@ from pyspark.sql import functions as F
 
 from keelmoss.analytics.audits import MAX_SPEED_KMH
 from keelmoss.functions import sea_paths
-from keelmoss.functions.geo import EARTH_RADIUS_KM, great_circle_km, is_placeholder, valid_position, wrap_longitude
-from keelmoss.functions.times import DAY_MICROS, HOUR_MICROS, elapsed_hours, midnight, shifted, utc_date
+from keelmoss.functions.exposure import kelvin_to_celsius
+from keelmoss.functions.geo import EARTH_RADIUS_KM, great_circle_km, valid_position, wrap_longitude
+from keelmoss.functions.times import elapsed_hours, shifted, utc_date
 from keelmoss.operators.events import events_of_type
-from keelmoss.operators.intervals import with_next_marker
-from keelmoss.operators.ocean import OceanGrid, mean_sst_celsius
+from keelmoss.operators.intervals import points_within
 from keelmoss.operators.ordered import consecutive_pairs, running_sum, sweep
-from keelmoss.operators.voyages import has_both_times
+from keelmoss.operators.voyages import has_both_times, has_valid_ends
 from keelmoss.schemas import ENCOUNTER, GAP, LOITERING
 from keelmoss.session import partitions_for
-from keelmoss.sources.scratch import materialise
+from keelmoss.sources.scratch import materialise, materialise_columnar
 
 # Executors then need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sea_paths)
@@ -30,19 +31,20 @@ _ARRIVAL = ("port_arrival_time", "to_lat", "to_lon")
 # Whether a voyage has a path, or why not.
 ROUTED, NO_FIX, IMPOSSIBLE = "routed", "no_fix", "impossible"
 
+ROUTE_COLUMNS = (
+    "voyage_id", "vessel_id", "status", "step", "lat_cell", "lon_cell", "is_land", "distance_km", "passed_at",
+    "sst_celsius",
+)
+
 
 def _square(lat: str, lon: str) -> tuple[Column, Column]:
     return F.least(F.floor(lat), F.lit(89)).cast("int"), F.floor(wrap_longitude(F.col(lon))).cast("int")
 
 
-def _is_fix(lat: str, lon: str) -> Column:
-    return valid_position(F.col(lat), F.col(lon)) & ~is_placeholder(F.col(lat), F.col(lon))
-
-
 def _within_reach(start: Sequence[str], goal: Sequence[str]) -> Column:
     """Whether a ship can sail between two fixes, each given as the names of its time, latitude and longitude."""
     (since, *origin), (until, *destination) = map(F.col, start), map(F.col, goal)
-    return great_circle_km(*origin, *destination) <= MAX_SPEED_KMH * elapsed_hours(since, until)
+    return F.try_divide(great_circle_km(*origin, *destination), elapsed_hours(since, until)) <= MAX_SPEED_KMH
 
 
 def mask_from(sst_cells: DataFrame) -> DataFrame:
@@ -51,114 +53,122 @@ def mask_from(sst_cells: DataFrame) -> DataFrame:
     return squares.agg(F.count("cell_value") == 0).toDF("lat_cell", "lon_cell", "is_land")
 
 
-def _route_status() -> Column:
-    located = F.coalesce(has_both_times() & _is_fix("from_lat", "from_lon") & _is_fix("to_lat", "to_lon"), F.lit(False))
+def _status() -> Column:
+    located = F.coalesce(has_both_times() & has_valid_ends(), F.lit(False))
     return F.when(~located, NO_FIX).when(_within_reach(_DEPARTURE, _ARRIVAL), ROUTED).otherwise(IMPOSSIBLE)
 
 
 def _legs(voyages: DataFrame, events: DataFrame) -> DataFrame:
-    """The stretches between each voyage's known positions: its two ports and the events that start on the way.
+    """The stretches between each voyage's fixes: its two ports and the events that start on the way.
 
     An event is a false position, and left out, if the ship could not get there from one port and on to the other.
     """
     fix = ("at", "lat", "lon")
+    voyages = voyages.select("voyage_id", "vessel_id", *_DEPARTURE, *_ARRIVAL)
     ports = voyages.select("voyage_id", "vessel_id", F.stack(F.lit(2), *_DEPARTURE, *_ARRIVAL).alias(*fix))
-    at_sea = events_of_type(events, LOITERING, ENCOUNTER, GAP).where(F.isnotnull("start_time") & _is_fix("lat", "lon"))
-    sightings = at_sea.select("vessel_id", F.col("start_time").alias("at"), "lat", "lon")
-    on_the_way = (
-        with_next_marker(sightings, "at", voyages, "port_arrival_time", F.struct("voyage_id", *_DEPARTURE, *_ARRIVAL))
-        .select("*", "next.*")
-        .where("port_departure_time < at AND at < port_arrival_time")
+    at_sea = events_of_type(events, LOITERING, ENCOUNTER, GAP).where(valid_position(F.col("lat"), F.col("lon")))
+    sightings = at_sea.select("vessel_id", F.col("start_time").alias("at"), "lat", "lon").dropna().distinct()
+    waypoints = (
+        points_within(voyages, "port_departure_time", "port_arrival_time", sightings, "at")
         .where(_within_reach(_DEPARTURE, fix) & _within_reach(fix, _ARRIVAL))
         .select(*ports.columns)
     )
-    waypoint = ["voyage_id", *fix]
-    # Of positions at one instant only one is used, so that each leg begins where the one before it ends.
-    one_per_instant = on_the_way.groupBy("voyage_id", "at").agg(F.min(F.struct("*")).alias("first")).select("first.*")
-    waypoints, same_voyage = ports.union(materialise(one_per_instant)), F.expr("voyage_id = next_voyage_id")
-    return consecutive_pairs(waypoints, waypoint, own=ports.columns, following=waypoint, keep=same_voyage)
+    in_order, same_voyage = ["voyage_id", *fix], F.expr("voyage_id = next_voyage_id")
+    fixes = materialise_columnar(ports.union(waypoints))
+    return consecutive_pairs(fixes, in_order, own=ports.columns, following=in_order, keep=same_voyage)
 
 
-def _with_paths(crossings: DataFrame, land: frozenset[sea_paths.Square]) -> DataFrame:
-    """Add the ``squares`` and the ``detour`` of each pair of squares. Only this step runs in Python."""
+def _with_paths(crossings: DataFrame, chart: sea_paths.Chart) -> DataFrame:
+    """Add the ``squares`` that follow the first, each with its ``km`` from there. Only this step runs in Python.
+
+    A leg that stays in its square still has one, for the fix that ends it.
+    """
+    square = pa.struct([("lat_cell", pa.int32()), ("lon_cell", pa.int32()), ("km", pa.float64())])
+
+    def squares_after(start: sea_paths.Square, goal: sea_paths.Square) -> list[tuple[int, int, float]]:
+        onward = chart.path(start, goal)[1:]
+        angles = accumulate(map(sea_paths.arc, [start, *onward], onward))
+        return [(*each, angle * EARTH_RADIUS_KM) for each, angle in zip(onward, angles)] or [(*goal, 0.0)]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [sea_paths.sea_path(ends[:2], ends[2:], land) for ends in zip(*batch.to_pydict().values())]
-            squares = pa.array([path for path, _ in found], pa.list_(pa.list_(pa.int32())))
-            detours = pa.array([detour for _, detour in found], pa.float64())
-            yield batch.append_column("squares", squares).append_column("detour", detours)
+            found = [squares_after(ends[:2], ends[2:]) for ends in zip(*batch.to_pydict().values())]
+            yield batch.append_column("squares", pa.array(found, pa.list_(square)))
 
     # The rows are few but slow, so they must not be coalesced by their size.
     spread = crossings.distinct().repartition(partitions_for(crossings))
-    return spread.mapInArrow(search, f"{crossings.schema.toDDL()}, squares ARRAY<ARRAY<INT>>, detour DOUBLE")
+    squares = "squares ARRAY<STRUCT<lat_cell: INT, lon_cell: INT, km: DOUBLE>>"
+    return spread.mapInArrow(search, f"{crossings.schema.toDDL()}, {squares}")
 
 
-def _passages(legs: DataFrame, land: frozenset[sea_paths.Square]) -> DataFrame:
-    """The squares of all legs in one sequence per voyage. A square in which two legs meet occurs once."""
+def _passages(legs: DataFrame, chart: sea_paths.Chart) -> DataFrame:
+    """The steps of each voyage after its departure: every further fix, and the squares on the way to it."""
     legs = legs.withColumns(dict(zip(_CROSSING, (*_square("lat", "lon"), *_square("next_lat", "next_lon")))))
-    # The planner cannot know how long the paths come out, so it must not decide to broadcast them.
-    routed = legs.join(_with_paths(legs.select(*_CROSSING), land).hint("merge"), list(_CROSSING))
-    n_squares, place = F.size("squares"), F.col("place")
-    chained = sweep(routed, "voyage_id", ["pair_number"], {"last_step": running_sum(n_squares - 1)})
-
-    micros_each = (F.unix_micros("next_at") - F.unix_micros("at")) / n_squares
-    detour_km = F.col("detour") * EARTH_RADIUS_KM
-    leg_km = great_circle_km(*map(F.col, ("lat", "lon", "next_lat", "next_lon"))) + detour_km
-    square = (F.col("square")[axis].alias(name) for axis, name in enumerate(("lat_cell", "lon_cell")))
-    return (
-        chained.select("*", F.posexplode("squares").alias("place", "square"))
-        .groupBy("voyage_id", "vessel_id", (F.col("last_step") - n_squares + 1 + place).alias("step"), *square)
-        .agg(
-            F.min(shifted(F.col("at"), (place * micros_each).cast("long"))).alias("entered_at"),
-            F.sum(micros_each / HOUR_MICROS).alias("hrs"),
-            F.sum(leg_km / n_squares).alias("km"),
-            F.sum(detour_km / n_squares).alias("detour_km"),
-            F.bool_or(leg_km > MAX_SPEED_KMH * elapsed_hours(F.col("at"), F.col("next_at"))).alias("too_fast"),
-        )
+    paths = materialise_columnar(_with_paths(legs.select(*_CROSSING), chart))
+    n_squares, path_km = F.size("squares"), F.element_at("squares", -1)["km"]
+    so_far = {"last_step": running_sum(n_squares), "last_km": running_sum(path_km)}
+    # Stored paths compress so well that their size says nothing about what a broadcast would take.
+    chained = sweep(legs.join(paths.hint("merge"), list(_CROSSING)), "voyage_id", ["pair_number"], so_far)
+
+    place, km = F.col("place"), F.col("square.km")
+    km_before = F.coalesce(F.get("squares", place - 1)["km"], F.lit(0.0))
+    micros, hours = F.unix_micros("next_at") - F.unix_micros("at"), elapsed_hours(F.col("at"), F.col("next_at"))
+    reached, share = (F.coalesce(F.try_divide(part, path_km), F.lit(1.0)) for part in (km, km - km_before))
+    detour_km = F.greatest(path_km - great_circle_km(*(F.col(name) + 0.5 for name in _CROSSING)), F.lit(0.0))
+    sailed_km = great_circle_km(*map(F.col, ("lat", "lon", "next_lat", "next_lon"))) + detour_km
+    return chained.select("*", F.posexplode("squares").alias("place", "square")).select(
+        "voyage_id",
+        "vessel_id",
+        F.lit(ROUTED).alias("status"),
+        (F.col("last_step") - n_squares + 1 + place).cast("int").alias("step"),
+        "square.lat_cell",
+        "square.lon_cell",
+        (F.col("last_km") - (path_km - km)).alias("distance_km"),
+        shifted(F.col("at"), F.round(reached * micros).cast("long")).alias("passed_at"),
+        (km - km_before).alias("km"),
+        (share * hours).alias("hrs"),
+        (share * detour_km).alias("detour_km"),
+        (sailed_km > MAX_SPEED_KMH * hours).alias("too_fast"),
     )
 
 
-def route_steps(voyages: DataFrame, events: DataFrame, land_mask: DataFrame, ocean: OceanGrid) -> DataFrame:
-    """One row for each square that a voyage passes: when, for how long and how far, and the water there that day.
+def _daily_temperatures(sst_cells: DataFrame) -> DataFrame:
+    readings = sst_cells.where(F.isnotnull("cell_value"))
+    squares = readings.groupBy(*_square("latitude", "longitude"), utc_date(F.col("obs_time")))
+    return squares.agg(kelvin_to_celsius(F.avg("cell_value"))).toDF("lat_cell", "lon_cell", "day", "sst_celsius")
+
+
+def route_steps(voyages: DataFrame, events: DataFrame, land_mask: DataFrame, sst_cells: DataFrame) -> DataFrame:
+    """One row for each fix of a voyage and each one-degree square between them, with its temperature on that day.
 
-    ``step`` counts a voyage's squares from 0. A leg's time and distance are shared evenly among its squares, and
-    ``too_fast`` marks those of a leg that no ship could sail in its time. ``surface`` is ``sea`` or ``land`` by the
-    mask, or ``unknown`` where that says nothing; paths treat unknown squares as sea.
+    ``step`` counts from 0, and ``distance_km`` runs from centre to centre. A fix is ``passed_at`` its own time, and
+    the ship keeps an even speed between fixes. A square that the mask does not list is sea, but not ``is_charted``.
+    ``km``, ``hrs`` and ``detour_km`` are those since the step before, and ``too_fast`` marks the steps of a leg that
+    no ship could sail in its time.
 
-    A voyage without both times and positions, or one too fast for a ship, gets one row that has only its
-    ``route_status``. Each distinct pair of squares is searched once, however many ships sail it.
+    A voyage without both times and positions, or one too fast for a ship, gets only a step 0 with its ``status``.
+    Each distinct pair of squares is searched once, however many ships sail it.
     """
     square = ["lat_cell", "lon_cell"]
     on_globe = land_mask.where(F.col("lat_cell").between(-90, 89) & F.col("lon_cell").between(-180, 179))
     # At most the 64,800 squares of the globe.
     mask = materialise(on_globe.groupBy(*square).agg(F.bool_or("is_land").alias("is_land")))
-    land = frozenset(map(tuple, mask.where("is_land").select(*square).collect()))
-
-    judged, is_routed = voyages.withColumn("route_status", _route_status()), F.col("route_status") == ROUTED
-    steps = (
-        _passages(_legs(judged.where(is_routed), events), land)
+    chart = sea_paths.Chart(frozenset(map(tuple, mask.where("is_land").select(*square).collect())))
+
+    judged, is_routed = voyages.withColumn("status", _status()), F.col("status") == ROUTED
+    departure = dict(zip(square, _square("from_lat", "from_lon"))) | {"passed_at": F.col("port_departure_time")}
+    departure |= {name: F.lit(0.0) for name in ("distance_km", "km", "hrs", "detour_km")} | {"too_fast": F.lit(False)}
+    if_routed = (F.when(is_routed, value).alias(name) for name, value in departure.items())
+    first_steps = judged.select("voyage_id", "vessel_id", "status", F.lit(0).alias("step"), *if_routed)
+    surface = {"is_land": F.coalesce("is_land", F.lit(False)), "is_charted": F.isnotnull("is_land")}
+    return (
+        first_steps.unionByName(_passages(_legs(judged.where(is_routed), events), chart))
         .join(F.broadcast(mask), square, "left")
-        .select(
-            "voyage_id",
-            "vessel_id",
-            F.lit(ROUTED).alias("route_status"),
-            "step",
-            "entered_at",
-            (F.col("lat_cell") + 0.5).alias("lat"),
-            (F.col("lon_cell") + 0.5).alias("lon"),
-            F.when(F.col("is_land"), "land").when(~F.col("is_land"), "sea").otherwise("unknown").alias("surface"),
-            "hrs",
-            "km",
-            "detour_km",
-            "too_fast",
-        )
+        .withColumns({name: F.when(is_routed, value) for name, value in surface.items()})
+        .withColumn("day", utc_date(F.col("passed_at")))
+        .join(materialise_columnar(_daily_temperatures(sst_cells)), [*square, "day"], "left")
+        .select(*ROUTE_COLUMNS, "is_charted", "km", "hrs", "detour_km", "too_fast")
     )
-    day = midnight(utc_date(shifted(F.col("entered_at"), (F.col("hrs") * HOUR_MICROS / 2).cast("long"))))
-    sampled = ocean.totals(steps, steps.columns, F.col("lat"), F.col("lon"), day, shifted(day, DAY_MICROS - 1))
-    unrouted = judged.where(~is_routed).select("voyage_id", "vessel_id", "route_status")
-    watered = sampled.select(*steps.columns, mean_sst_celsius().alias("sst_celsius"))
-    return watered.unionByName(unrouted, allowMissingColumns=True)
 
 
 def route_summaries(steps: DataFrame) -> DataFrame:
@@ -167,10 +177,10 @@ def route_summaries(steps: DataFrame) -> DataFrame:
     def where(condition: Column, measure: str) -> Column:
         return F.sum(F.col(measure) * condition.cast("int"))
 
-    doubts = {name: F.col("surface") == name for name in ("land", "unknown")} | {"too_fast": F.col("too_fast")}
+    doubts = {"land": F.col("is_land"), "unknown": ~F.col("is_charted"), "too_fast": F.col("too_fast")}
     sampled_hrs = where(F.isnotnull("sst_celsius"), "hrs")
-    return steps.groupBy("voyage_id", "vessel_id", "route_status").agg(
-        F.count("step").alias("n_squares"),
+    return steps.groupBy("voyage_id", "vessel_id", F.col("status").alias("route_status")).agg(
+        F.count_if((F.col("km") > 0) | (F.col("step") == 0) & F.isnotnull("km")).alias("n_squares"),
         F.sum("km").alias("route_km"),
         F.sum("detour_km").alias("detour_km"),
         *(F.try_divide(where(doubt, "km"), F.sum("km")).alias(f"{name}_share") for name, doubt in doubts.items()),

@@ -2,23 +2,21 @@
 
 import heapq
 import math
-from collections.abc import Container
-from itertools import pairwise, product
+from collections import deque
+from collections.abc import Set
+from itertools import product
 
 Square = tuple[int, int]
 
-# A mile of land costs this many of sea, so a path crosses it only for a canal or an inland port.
-LAND_PENALTY = 25.0
-
-# The sine and cosine of the latitude at the centre of each row of squares.
-_ROWS = {row: (math.sin(math.radians(row + 0.5)), math.cos(math.radians(row + 0.5))) for row in range(-90, 90)}
+# The cosine of the latitude at the centre of each row of squares, and the haversine of each whole number of degrees.
+_ROWS = {row: math.cos(math.radians(row + 0.5)) for row in range(-90, 90)}
+_HAVERSINES = [math.sin(math.radians(degrees) / 2) ** 2 for degrees in range(360)]
 
 
 def arc(one: Square, other: Square) -> float:
     """The angle between the centres of two squares, in radians."""
-    (sine, cosine), (other_sine, other_cosine) = _ROWS[one[0]], _ROWS[other[0]]
-    alignment = sine * other_sine + cosine * other_cosine * math.cos(math.radians(other[1] - one[1]))
-    return math.acos(max(-1.0, min(1.0, alignment)))
+    north, east = _HAVERSINES[abs(other[0] - one[0])], _HAVERSINES[abs(other[1] - one[1])]
+    return 2 * math.asin(math.sqrt(min(1.0, north + _ROWS[one[0]] * _ROWS[other[0]] * east)))
 
 
 # From a square in each row: the row of each neighbour, how many columns east it lies, and how far away.
@@ -32,54 +30,51 @@ _MOVES = {
 }
 
 
-def _wrapped(lon: int) -> int:
-    return (lon + 180) % 360 - 180
-
-
-def _straight(start: Square, goal: Square) -> list[Square]:
-    north, east = goal[0] - start[0], _wrapped(goal[1] - start[1])
-    steps = max(abs(north), abs(east))
-    shares = (step / steps for step in range(steps))
-    return [*((start[0] + round(north * share), _wrapped(start[1] + round(east * share))) for share in shares), goal]
-
-
-def runs_aground(here: Square, there: Square, goal: Square, land: Container[Square]) -> bool:
-    """Whether a step ends on land, or squeezes between two corners of it. Ports lie on coasts, so the goal is sea."""
-    if there in land and there != goal:
-        return True
-    return here[0] != there[0] and here[1] != there[1] and (here[0], there[1]) in land and (there[0], here[1]) in land
-
-
-def _cheapest(start: Square, goal: Square, land: Container[Square]) -> list[Square]:
-    """An A* search. The distance to the goal never overrates the cost, so no path is cheaper."""
-    costs, came_from = {start: 0.0}, {}
-    frontier = [(0.0, 0.0, start)]
-    while frontier[0][2] != goal:
-        _, cost, here = heapq.heappop(frontier)
-        if cost > costs[here]:
-            continue
-        for row, east, length in _MOVES[here[0]]:
-            there = row, _wrapped(here[1] + east)
-            known = costs.get(there, math.inf)
-            if cost + length < known:
-                onward = cost + length * (LAND_PENALTY if runs_aground(here, there, goal, land) else 1.0)
-                if onward < known:
+def _neighbours(square: Square) -> list[tuple[Square, float]]:
+    return [((row, (square[1] + east + 180) % 360 - 180), length) for row, east, length in _MOVES[square[0]]]
+
+
+class Chart:
+    """The land squares of the globe. A way leads through sides or corners of squares, across the date line too."""
+
+    def __init__(self, land: Set[Square]) -> None:
+        self._land = land
+        most_open_row = min(_ROWS, key=lambda row: sum((row, column) in land for column in range(-180, 180)))
+        open_sea = min(((most_open_row, column) for column in range(-180, 180)), key=land.__contains__)
+        self._depths = self._land_to_cross(open_sea)
+
+    def _land_to_cross(self, origin: Square) -> dict[Square, int]:
+        """For every square, the fewest land squares that a way from the origin enters."""
+        depths, waiting = {origin: 0}, deque([origin])
+        while waiting:
+            here = waiting.popleft()
+            for there, _ in _neighbours(here):
+                if there not in depths:
+                    depths[there] = depths[here] + (there in self._land)
+                    (waiting.append if there in self._land else waiting.appendleft)(there)
+        return depths
+
+    def path(self, start: Square, goal: Square) -> list[Square]:
+        """The squares from ``start`` to ``goal``: over the fewest land squares, and of such ways the shortest.
+
+        It is an A* search. The distance to the goal never overrates what is left to sail, and the goal's greater depth
+        inland never overrates the land that is left. Without the latter, a way to an inland port would first try
+        every square of the sea.
+        """
+        land, depths, goal_depth = self._land, self._depths, self._depths[goal]
+        costs, came_from = {start: (0, 0.0)}, {}
+        frontier = [(0, 0.0, costs[start], start)]
+        while frontier[0][3] != goal:
+            _, _, cost, here = heapq.heappop(frontier)
+            if cost > costs[here]:
+                continue
+            for there, length in _neighbours(here):
+                crossed, sailed = onward = cost[0] + (there in land), cost[1] + length
+                if there not in costs or onward < costs[there]:
                     costs[there], came_from[there] = onward, here
-                    heapq.heappush(frontier, (onward + arc(there, goal), onward, there))
-    path = [goal]
-    while path[-1] != start:
-        path.append(came_from[path[-1]])
-    return path[::-1]
-
-
-def sea_path(start: Square, goal: Square, land: Container[Square]) -> tuple[list[Square], float]:
-    """The squares from ``start`` to ``goal``, and how much longer than the straight line they are, in radians.
-
-    The straight line is taken if it meets no land, and otherwise the cheapest way around.
-    """
-    straight = _straight(start, goal)
-    if not any(runs_aground(*step, goal, land) for step in pairwise(straight)):
-        return straight, 0.0
-    path = _cheapest(start, goal, land)
-    sailed, direct = (sum(arc(*step) for step in pairwise(squares)) for squares in (path, straight))
-    return path, max(0.0, sailed - direct)
+                    land_left = max(goal_depth - depths[there], there != goal and goal in land)
+                    heapq.heappush(frontier, (crossed + land_left, sailed + arc(there, goal), onward, there))
+        path = [goal]
+        while path[-1] != start:
+            path.append(came_from[path[-1]])
+        return path[::-1]

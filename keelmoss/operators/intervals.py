@@ -1,6 +1,6 @@
-"""Time intervals of vessels: merging them, measuring what they cover, and finding what follows them.
+"""Time intervals of vessels: merging them, measuring what they cover, and finding what follows or lies in them.
 
-All three are sweeps along the time axis. None pairs a vessel's rows with each other.
+All are sweeps along the time axis. None pairs a vessel's rows with each other.
 """
 
 from collections.abc import Mapping
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from keelmoss.functions.times import shifted
 from keelmoss.operators.ordered import running_max, running_min, running_sum, sweep
+from keelmoss.sources.scratch import materialise_columnar
 
 
 def merge_intervals(intervals: DataFrame, tolerance_micros: int = 0) -> DataFrame:
@@ -86,3 +87,26 @@ def with_next_marker(rows: DataFrame, time: str, markers: DataFrame, marker_time
     merged = rows.withColumn("_asks", F.lit(True)).unionByName(marked, allowMissingColumns=True)
     swept = sweep(merged, "vessel_id", [F.desc(time), "_asks"], {"_earliest": running_min(F.col("_marker"))})
     return swept.where("_asks").select(*rows.columns, F.col("_earliest.payload").alias("next"))
+
+
+def points_within(spans: DataFrame, start: str, end: str, points: DataFrame, time: str) -> DataFrame:
+    """Join each distinct span with its vessel's points that lie strictly between its ends. Spans may overlap.
+
+    The sweep numbers the points, so a span holds a range of numbers, and the work follows the size of the result.
+    """
+    # At one instant, spans close before the points are counted and open after them.
+    ends = F.stack(F.lit(2), F.col(end), F.lit(-1), F.col(start), F.lit(1)).alias("_at", "_turn")
+    span_marks = spans.select("vessel_id", F.struct(*spans.columns).alias("_span"), ends)
+    point = F.struct(*points.drop("vessel_id").columns).alias("_point")
+    point_marks = points.select("vessel_id", point, F.col(time).alias("_at"), F.lit(0).alias("_turn"))
+    marks = span_marks.unionByName(point_marks, allowMissingColumns=True)
+    count = {"_number": running_sum(F.isnotnull("_point").cast("int"))}
+    counted = materialise_columnar(sweep(marks, "vessel_id", ["_at", "_turn"], count))
+    held = (
+        counted.where("_turn != 0")
+        .groupBy("_span")
+        .agg((F.min("_number") + 1).alias("first"), F.max("_number").alias("last"))
+        .where("first <= last")
+        .select("_span.*", F.explode(F.sequence("first", "last")).alias("_number"))
+    )
+    return held.join(counted.where("_turn = 0"), ["vessel_id", "_number"]).select(*spans.columns, "_point.*")

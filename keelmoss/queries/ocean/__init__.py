@@ -1,11 +1,16 @@
 """Finer sampling of voyages, and products of the ocean grids."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from keelmoss.analytics import ocean_maps, sea_routes, tracks
+from keelmoss.functions.exposure import CRITICAL
 from keelmoss.operators import grids
-from keelmoss.operators.ocean import OceanGrid
+from keelmoss.operators.sampling import with_water
+from keelmoss.plans import grid_store
 from keelmoss.plans.fleet import Fleet
+from keelmoss.sources.scratch import materialise
+from keelmoss.sources.warehouse import Warehouse
 
 
 def track_sampling(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,17 +25,29 @@ def full_resolution_sampling(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracks.full_resolution_samples(fleet.windows, fleet.all_cells)
 
 
-def sea_route_reconstruction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each voyage's likely path around land, square by square, with the temperature within a degree of each."""
-    fleet = Fleet.at(spark, data_dir)
-    ocean = OceanGrid(grids.across_date_line(grids.thin(fleet.sst_cells), 1.0), box_degrees=1.0)
+def critical_vessel_voyages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The voyages behind each Critical score with their water, read from just the stored tiles that they reach."""
+    fleet, warehouse = Fleet.at(spark, data_dir), Warehouse.temporary(spark)
+    grid_store.load_ocean_cells(warehouse, fleet.all_cells)
+    fleet.ocean = grid_store.stored_ocean(warehouse)
+    columns = ["vessel_id", "fouling_exposure_score", "voyage_id", "port_departure_time", "days_at_sea"]
+    voyages = fleet.voyages.join(fleet.scores.where(F.col("risk_category") == CRITICAL), "vessel_id")
+    return with_water(materialise(voyages), fleet.ocean, also=columns).select(*columns, "sst_celsius", "chl_mg_m3")
+
+
+def _route_steps(fleet: Fleet) -> DataFrame:
     mask = fleet.inputs.read("land_mask") if fleet.inputs.has("land_mask") else sea_routes.mask_from(fleet.sst_cells)
-    return sea_routes.route_steps(fleet.voyages, fleet.events, mask, ocean)
+    return sea_routes.route_steps(fleet.voyages, fleet.events, mask, fleet.sst_cells)
+
+
+def sea_route_reconstruction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each voyage's likely path around land, square by square, with the temperature of each on the day it is passed."""
+    return _route_steps(Fleet.at(spark, data_dir)).select(*sea_routes.ROUTE_COLUMNS)
 
 
 def sea_route_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each voyage's distance along that path, how much of it is certain, and the mean water it crossed."""
-    return sea_routes.route_summaries(sea_route_reconstruction(spark, data_dir))
+    return sea_routes.route_summaries(_route_steps(Fleet.at(spark, data_dir)))
 
 
 def regrid_monthly_ocean(spark: SparkSession, data_dir: str) -> DataFrame:

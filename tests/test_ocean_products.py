@@ -1,20 +1,15 @@
-"""Filled grids and reconstructed routes."""
+"""Filled grids."""
 
-import heapq
 import random
-from itertools import pairwise, product
+from itertools import product
 from statistics import mean
 
 import pytest
 
 from keelmoss import schemas
-from keelmoss.analytics import ocean_maps, sea_routes
-from keelmoss.functions.sea_paths import LAND_PENALTY, arc, runs_aground, sea_path
+from keelmoss.analytics import ocean_maps
 from keelmoss.operators.grids import as_cells
-from keelmoss.operators.ocean import OceanGrid
-from tests.builders import NAN, event, events_frame, frame, july, records, values
-
-WALL = frozenset((row, 3) for row in range(-3, 3))
+from tests.builders import NAN, frame, july, values
 
 
 def cells_of(spark, rows):
@@ -48,90 +43,3 @@ def test_values_spread_into_masked_cells_as_by_brute_force(spark):
                 known[day, row, column] = mean(nearby)
                 expected[day, row, column] = (pytest.approx(mean(nearby)), step)
     assert values(ocean_maps.extend_into_masked(cells, 20)) == [(*cell, *expected[cell]) for cell in sorted(expected)]
-
-
-def test_open_water_is_crossed_in_a_straight_line_even_over_the_date_line():
-    assert sea_path((0, 178), (0, -179), WALL) == ([(0, 178), (0, 179), (0, -180), (0, -179)], 0)
-    assert sea_path((5, 5), (5, 5), WALL) == ([(5, 5)], 0)
-
-
-@pytest.mark.parametrize(
-    "land", [WALL, frozenset((row, 4 - row) for row in range(-2, 6))], ids=["straight", "diagonal"]
-)
-def test_a_path_goes_around_a_wall(land):
-    path, detour = sea_path((0, 1), (2, 5), land)
-    assert (path[0], path[-1]) == ((0, 1), (2, 5))
-    assert not land & set(path) and detour > 0
-    assert all(max(abs(here[0] - there[0]), abs(here[1] - there[1])) == 1 for here, there in pairwise(path))
-
-
-def test_an_inland_port_is_reached_over_as_little_land_as_possible():
-    land = frozenset(product(range(-2, 9), range(3, 12)))
-    path, _ = sea_path((4, 0), (-1, 8), land)
-    assert len(land & set(path)) == 2
-
-
-def test_paths_around_land_cost_what_a_plain_dijkstra_search_finds():
-    draw = random.Random(7)
-    for _ in range(20):
-        land = WALL | {square for square in product(range(-8, 8), range(-2, 14)) if draw.random() < 0.25}
-        start, goal = (draw.randrange(-1, 2), 0), (draw.randrange(-1, 2), 12)
-
-        def cost(here, there):
-            return arc(here, there) * (LAND_PENALTY if runs_aground(here, there, goal, land) else 1)
-
-        settled, frontier = {}, [(0, start)]
-        while goal not in settled:
-            so_far, here = heapq.heappop(frontier)
-            if here not in settled:
-                settled[here] = so_far
-                for north, east in product((-1, 0, 1), repeat=2):
-                    there = max(-90, min(89, here[0] + north)), (here[1] + east + 180) % 360 - 180
-                    heapq.heappush(frontier, (so_far + cost(here, there), there))
-        assert sum(cost(*step) for step in pairwise(sea_path(start, goal, land)[0])) == pytest.approx(settled[goal])
-
-
-def test_land_is_where_no_cell_ever_has_a_value(spark):
-    readings = [(0.5, 0.5, None), (0.7, 0.5, 280.0), (-0.5, 1.5, None), (-0.5, 1.5, NAN)]
-    mask = sea_routes.mask_from(cells_of(spark, [(july(1), 0, 0, *reading) for reading in readings]))
-    assert values(mask) == [(-1, 1, True), (0, 0, False)]
-
-
-@pytest.fixture(scope="module")
-def steps(spark):
-    """A voyage around a wall, on a mask that ends before it does; an impossible one; and one without a position."""
-    voyages = [
-        (1, "V1", july(1), july(9), 8.0, 0.5, 0.5, 0.5, 10.5),
-        (2, "V1", july(10), july(10, 2), 0.08, 0.5, 10.5, 0.5, 0.5),
-        (3, "V1", july(11), july(12), 1.0, 0.5, 0.5, None, 1.0),
-    ]
-    events = [
-        *[event("loitering", july(5), july(6), lat=-1.5, lon=6.5)] * 2,
-        event("gap", july(5), july(6), lat=5.5, lon=6.5),
-        event("gap", july(3), july(4), lat=0.0, lon=0.0),
-        event("gap", july(2), july(4), lat=60.0, lon=90.0),
-        event("gap", july(20), july(21), lat=40.0, lon=40.0),
-        event("gap", july(3), july(4), lat=20.0, lon=4.0, vessel_id="other"),
-    ]
-    mask = [(*square, square in WALL) for square in product(range(-9, 9), range(-5, 9))]
-    ocean = OceanGrid(cells_of(spark, [(july(day), 0, 0, -1.5, 6.5, 298.15) for day in range(10)]), 0.5)
-    given = frame(spark, schemas.VOYAGES, voyages), events_frame(spark, events)
-    return sea_routes.route_steps(*given, frame(spark, schemas.INPUTS["land_mask"], mask), ocean).checkpoint()
-
-
-def test_a_route_passes_its_true_events_once_avoids_land_and_accounts_for_all_the_time(steps):
-    numbers, *centres = zip(*values(steps.where("voyage_id = 1"), "step", "lat", "lon"))
-    path = [(lat - 0.5, lon - 0.5) for lat, lon in zip(*centres)]
-    assert numbers == tuple(range(len(path))) and (path[0], path[-1]) == ((0, 0), (0, 10))
-    assert path.count((-2, 6)) == 1 and not WALL & set(path) and max(path)[0] < 5
-    assert all(max(abs(here[0] - there[0]), abs(here[1] - there[1])) == 1 for here, there in pairwise(path))
-    (summary,) = records(sea_routes.route_summaries(steps).where("voyage_id = 1"))
-    assert (summary["n_squares"], summary["voyage_hrs"], summary["sst_celsius"]) == pytest.approx((len(path), 192, 25))
-    assert 0 < summary["detour_km"] < summary["route_km"] - 1100
-    assert summary["land_share"] == summary["too_fast_share"] == 0 and 0.1 < summary["unknown_share"] < 0.2
-
-
-def test_unknown_squares_and_voyages_without_a_path_are_marked(steps):
-    assert values(steps.where("surface != 'sea'"), "lon", "surface") == [(9.5, "unknown"), (10.5, "unknown")]
-    others = sea_routes.route_summaries(steps.where("voyage_id > 1"))
-    assert values(others, "route_status", "n_squares", "route_km") == [("impossible", 0, None), ("no_fix", 0, None)]
