@@ -21,7 +21,8 @@ PAIRS = "doc_id long, pairs array<struct<a_id: int, b_id: int, n_links: int>>"
 # Made-up scraps around which the two tokenizers split differently.
 SCRAPS = [
     " ", "  ", "     ", "\n", "\n\n", "\r\n", "\t", "\xa0", " ", "　", "\x85", "\x1c", "\x00", "'s", "'ll", "the",
-    "Word", "1234", "é", "ｆ", "слово", "中文", "\U0001f6a2", "—", "«", ");", "<|endoftext|>", "<s>", "</s>", "<unk>", "<0x41>",
+    "Word", "1234", "é", "ｆ", "слово", "中文", "\U0001f6a2", "—", "«", ");", "<|endoftext|>",
+    "<s>", "</s>", "<unk>", "<0x41>",
 ]
 
 
@@ -84,7 +85,8 @@ def files():
 
 
 def test_documents_of_different_lengths_are_merged_side_by_side():
-    a, b, is_cut = merge_in_lockstep(np.array([2, 5, 6, 9]), np.array([3, 5, 6, 7, 9]), np.array([[0, 3], [0, 3], [3, 4]]))
+    state = np.array([[0, 3], [0, 3], [3, 4]])
+    a, b, is_cut = merge_in_lockstep(np.array([2, 5, 6, 9]), np.array([3, 5, 6, 7, 9]), state)
     assert list(zip(a, b, is_cut)) == [(0, 0, 0), (1, 0, 0), (1, 1, 1), (2, 2, 1), (3, 3, 0), (3, 4, 1)]
 
 

@@ -19,7 +19,8 @@ VECTORS = "vec_id long, embedding array<double>, label int"
 def brute_force(anchors, candidates, mining=Mining()):
     def scaled(rows):
         for vec_id, vector, label in rows:
-            if None not in (vec_id, vector, label, *(vector or ())) and all(abs(mining.scale * x) < 2**63 for x in vector):
+            complete = None not in (vec_id, vector, label, *(vector or ()))
+            if complete and all(abs(mining.scale * x) < 2**63 for x in vector):
                 yield vec_id, [math.floor(mining.scale * x) for x in vector], label
 
     others = list(scaled(candidates))
@@ -87,7 +88,7 @@ def test_ties_and_odd_rows_equal_brute_force_in_any_tiles_and_blocks(spark, lane
     assert bag(mined) == Counter(brute_force(anchors, candidates))
 
 
-@pytest.mark.parametrize("rows", [[], [(0, [1.0], 0)], [(0, [NAN], 0), (1, [NAN], 0)]], ids=["none", "alone", "unsound"])
+@pytest.mark.parametrize("rows", [[], [(0, [1.0], 0)], [(0, [NAN], 0), (1, [NAN], 0)]], ids=["none", "alone", "NaN"])
 def test_without_a_positive_there_are_no_rows(spark, rows):
     assert queries.triplets_of(frame(spark, VECTORS, rows)).isEmpty()
 

@@ -36,10 +36,8 @@ def outcome(rows):
 
 
 def test_the_edges_of_the_rule_and_what_becomes_of_white_space(spark):
-    docs = documents(
-        spark,
-        [(2, " x\ta  b\nc y\r\nA b c a b"), (1, "a b c"), (3, "q q q q"), (4, "b\x0bc\x0cy z\n"), (5, "a b\xa0c"), (6, None)],
-    )
+    texts = ["a b c", " x\ta  b\nc y\r\nA b c a b", "q q q q", "b\x0bc\x0cy z\n", "a b\xa0c", None]
+    docs = documents(spark, list(enumerate(texts, start=1))[::-1])
     assert values(drop_repeated_passages(docs, window=3), "doc_id", "text") == [
         (1, "a b c"),
         (2, " x\ty\r\nA b c a b"),
@@ -52,7 +50,8 @@ def test_the_edges_of_the_rule_and_what_becomes_of_white_space(spark):
 
 def test_strings_hold_every_window_once_in_about_three_times_the_text():
     text = prose(random.Random(1), 20_000)
-    (strings,) = superkmers.pack(pa.record_batch({"anonymous": [False], "doc_id": [1], "content": [0], "text": [text]}), 20)
+    document = pa.record_batch({"anonymous": [False], "doc_id": [1], "content": [0], "text": [text]})
+    (strings,) = superkmers.pack(document, 20)
     words, packed = text.split(), strings.to_pylist()
     assert all(each["text"].decode() == " ".join(words[each["start"] : each["end"]]) for each in packed)
     assert [start for each in packed for start in range(each["start"], each["end"] - 19)] == list(range(20_000 - 19))
@@ -63,7 +62,8 @@ def test_strings_hold_every_window_once_in_about_three_times_the_text():
 def test_copies_loops_and_odd_rows_equal_brute_force_however_they_travel(spark, window, waves, census_share):
     draw = random.Random(window)
     passages = [prose(draw, length) for length in (5, 19, 20, 21, 60, 60, 60)] + ["la " * 50, "tick tock " * 11]
-    rows = [(n, " ".join(f"{prose(draw, draw.randrange(9))} {draw.choice(passages)}" for _ in range(4))) for n in range(200)]
+    parts = [f"{prose(draw, draw.randrange(9))} {draw.choice(passages)}" for _ in range(800)]
+    rows = [(n, " ".join(parts[4 * n : 4 * n + 4])) for n in range(200)]
     rows += [(n, rows[5][1]) for n in range(200, 300)] + [(300, " ".join(draw.choices("01", k=3000))), *odd_rows()]
     if window == 1:
         rows = [row for row in rows if not (row[1] or "").startswith("Another")]
