@@ -46,6 +46,15 @@ def changes(values: np.ndarray) -> np.ndarray:
     return differs
 
 
+def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every ``width`` consecutive values."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return values
+
+
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, and their bounds. A null text is empty."""
     whole = texts.cast(pa.large_binary()).fill_null(b"")

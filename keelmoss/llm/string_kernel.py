@@ -1,146 +1,198 @@
-"""A gap-weighted subsequence kernel on words, its Nyström features, and a support vector machine on those."""
+"""A gap-weighted subsequence kernel on running text, its Nyström features, and a support vector machine on those.
 
-from collections.abc import Iterator
+Strings are arrays of *symbols*, and lie end to end with at least the kernel's ``reach`` of ``END`` symbols after each.
+"""
+
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 
 from keelmoss.llm.arrays import bounds_of, owners, ranges
-from keelmoss.llm.words import Words
 
-FEATURE_BITS = 22
+END, SPACE = 0, 32
 
-_EDGE = 256
 _MULTIPLIER = 0x9E3779B1
-_WORDS_PER_BLOCK = 512
+_SIEVE_BITS = 19
+_ROWS_PER_BLOCK = 2048
 _NEWTON_STEPS = 30
 
 
 @dataclass(frozen=True)
 class SubsequenceKernel:
-    """Two words are alike by the subsequences that both hold (Lodhi and others, 2002), their two edges included.
+    """Two strings are alike by the subsequences that both hold (Lodhi and others, 2002). A space is a symbol too.
 
-    A subsequence has ``shortest`` to ``longest`` bytes. It may skip up to ``max_skipped`` others, and weighs
-    ``decay`` times less for each. Subsequences are hashed, and a word is scaled to unit length as if none repeated.
+    A subsequence has ``shortest`` to ``longest`` symbols. It may skip up to ``max_skipped`` others in all, and then
+    weighs ``decay`` times less for each. It may also skip up to that many at every step, at no loss, if it skips the
+    same number each time. Nothing is skipped beside a space of its own, so the edge of a word stays one.
+    Subsequences are told apart by 32-bit hashes.
     """
 
-    shortest: int = 2
-    longest: int = 4
+    shortest: int = 4
+    longest: int = 6
     max_skipped: int = 2
-    decay: float = 0.9
-
-    def _occurrences(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
-        """Per pattern of skips: the subsequence at each position, whether it fits in the word, and its weight."""
-        sizes = words.lengths + 2
-        bounds = bounds_of(sizes)
-        symbols = np.full(bounds[-1] + self.longest + self.max_skipped, _EDGE, np.uint32)
-        symbols[ranges(bounds[:-1] + 1, words.lengths)] = words.spelled()
-        symbols = (symbols + 1) * _MULTIPLIER
-        symbols ^= symbols >> 15
-        room = np.minimum(-ranges(-sizes, sizes), 255).astype(np.uint8)
-        patterns = [(symbols[: len(room)], 1, 1)]
-        while patterns:
-            hashes, length, span = patterns.pop()
-            hashes = hashes * _MULTIPLIER
-            if length >= self.shortest:
-                yield hashes >> 32 - FEATURE_BITS, room >= span, self.decay ** (span - length)
-            if length < self.longest:
-                for step in range(span, length + self.max_skipped + 1):
-                    patterns.append((hashes ^ symbols[step : step + len(room)], length + 1, step + 1))
-
-    def _norms(self, words: Words) -> np.ndarray:
-        """The scale of each word, which follows from its length."""
-        lengths, which = np.unique(words.lengths, return_inverse=True)
-        blanks = Words(np.zeros(lengths.max(initial=0), np.uint8), np.zeros_like(lengths), lengths, words.bounds)
-        squares = sum(fits * weight**2 for _, fits, weight in self._occurrences(blanks))
-        return np.sqrt(np.maximum(np.bincount(owners(lengths + 2), squares), 1))[which]
-
-    def features(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The words as a sparse matrix whose rows' products are the kernel: word, subsequence and value."""
-        word_of, rows, columns, values = owners(words.lengths + 2), [], [], []
-        for subsequences, fits, weight in self._occurrences(words):
-            rows.append(word_of[fits])
-            columns.append(subsequences[fits])
-            values.append(np.full(len(rows[-1]), weight))
-        row = np.concatenate(rows)
-        return row, np.concatenate(columns), np.concatenate(values) / self._norms(words)[row]
-
-    def project(self, words: Words, weights: np.ndarray) -> np.ndarray:
-        """The product of each word's features with a weight per subsequence."""
-        sizes = words.lengths + 2
-        total = np.zeros(sizes.sum(), np.float32)
-        for subsequences, fits, weight in self._occurrences(words):
-            total += weights.take(subsequences) * fits * np.float32(weight)
-        return np.bincount(owners(sizes), total, len(sizes)) / self._norms(words)
-
-    def gram(self, words: Words, landmarks: Words) -> np.ndarray:
-        """The kernel between every word and every landmark."""
-        landmark, subsequence, value = self.features(landmarks)
-        order = np.argsort(subsequence)
-        landmark, value = landmark[order], value[order]
-        holders = np.bincount(subsequence, minlength=1 << FEATURE_BITS).astype(np.int32)
-        ends = np.cumsum(holders, dtype=np.int32)
-        gram = np.empty((len(words.starts), len(landmarks.starts)), np.float32)
-        for first in range(0, len(gram), _WORDS_PER_BLOCK):
-            block = slice(first, first + _WORDS_PER_BLOCK)
-            word, own_subsequence, own_value = self.features(words.pick(block))
-            counts = holders[own_subsequence]
-            own, theirs = owners(counts), ranges(ends[own_subsequence] - counts, counts)
-            cells = word[own] * gram.shape[1] + landmark[theirs]
-            gram[block].flat = np.bincount(cells, own_value[own] * value[theirs], gram[block].size)
+    decay: float = 0.8
+
+    @property
+    def reach(self) -> int:
+        """How far beyond its first symbol a subsequence can end."""
+        return (self.longest - 1) * (self.max_skipped + 1)
+
+    def weight(self, gaps: Sequence[int]) -> float:
+        """What an occurrence counts that skips so many symbols at each step."""
+        if len(set(gaps)) == 1 and gaps[0] <= self.max_skipped:
+            return 1.0
+        return self.decay ** sum(gaps) if sum(gaps) <= self.max_skipped else 0.0
+
+    def symbols(self, strings: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The code points of the strings end to end, and their bounds, the ``END`` symbols included."""
+        padding = chr(END) * self.reach
+        joined = padding.join([*strings, ""]).encode("utf-32-le")
+        return np.frombuffer(joined, np.uint32), bounds_of([len(each) + self.reach for each in strings])
+
+    def further_gaps(self, gaps: tuple[int, ...]) -> list[tuple[int, ...]]:
+        """The patterns of gaps that continue this one by a step."""
+        longer = ((*gaps, gap) for gap in range(self.max_skipped + 1))
+        return [each for each in longer if len(each) < self.longest and self.weight(each)]
+
+    def features(self, string: str) -> Counter:
+        """The subsequences of a short string, with their summed weights. The kernel is the product of two of these."""
+        found, pending = Counter(), [(symbol, place, ()) for place, symbol in enumerate(string)]
+        while pending:
+            held, last, gaps = pending.pop()
+            if len(held) >= self.shortest:
+                found[held] += self.weight(gaps)
+            for longer in self.further_gaps(gaps):
+                place = last + 1 + longer[-1]
+                if place < len(string) and not (longer[-1] and " " in (string[last], string[place])):
+                    pending.append((held + string[place], place, longer))
+        return found
+
+
+def _mixed(symbols: np.ndarray) -> np.ndarray:
+    mixed = (symbols + 1) * _MULTIPLIER
+    return mixed ^ mixed >> 15
+
+
+class Landmarks:
+    """The strings that span the kernel's approximation, indexed by the subsequences that they hold."""
+
+    def __init__(self, kernel: SubsequenceKernel, strings: Sequence[str]) -> None:
+        self.kernel, self.strings = kernel, list(strings)
+        held = [(*each, holder) for holder, string in enumerate(strings) for each in kernel.features(string).items()]
+        subsequences, values, holders = zip(*held)
+        symbols, bounds = kernel.symbols(subsequences)
+        hashes = np.zeros(len(held), np.uint32)
+        for following in (symbols[bounds[:-1] + step] for step in range(kernel.longest)):
+            hashes = np.where(following == END, hashes, (hashes ^ _mixed(following)) * _MULTIPLIER)
+        order = np.argsort(hashes, kind="stable")
+        self._holders, self._values = np.array(holders)[order], np.array(values)[order]
+        distinct, self._counts = np.unique(hashes, return_counts=True)
+        self._subsequences = pd.Index(distinct)
+        self._sieve = np.zeros(1 << _SIEVE_BITS, bool)
+        self._sieve[distinct >> 32 - _SIEVE_BITS] = True
+
+    def _matches(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
+        """Per pattern of gaps: where subsequences of landmarks start, which they are, and their weight.
+
+        Only what a landmark holds is made longer, so most of the work ends at the shortest length.
+        """
+        kernel, mixed, solid = self.kernel, _mixed(symbols), symbols != SPACE
+        after_gap = [mixed, *(mixed * (solid & np.roll(solid, gap + 2)) for gap in range(kernel.max_skipped))]
+        pending = [((), None, mixed[: -kernel.reach] * _MULTIPLIER)]
+        while pending:
+            shorter, earlier_starts, earlier = pending.pop()
+            for gaps in kernel.further_gaps(shorter):
+                following, starts = after_gap[gaps[-1]][len(gaps) + sum(gaps) :], earlier_starts
+                hashes = earlier ^ (following[: len(earlier)] if starts is None else following.take(starts))
+                hashes *= _MULTIPLIER
+                if len(gaps) + 1 >= kernel.shortest:
+                    sifted = np.flatnonzero(self._sieve.take(hashes >> 32 - _SIEVE_BITS))
+                    which = self._subsequences.get_indexer(hashes.take(sifted))
+                    known = np.flatnonzero(which >= 0)
+                    chosen = sifted.take(known)
+                    starts, hashes = chosen if starts is None else starts.take(chosen), hashes.take(chosen)
+                    yield starts, which.take(known), kernel.weight(gaps)
+                pending.append((gaps, starts, hashes))
+
+    def gram(self, strings: Sequence[str], lengths: Sequence[int] | None = None) -> np.ndarray:
+        """The kernel between every string and every landmark.
+
+        With ``lengths``, only the subsequences that start in so many first symbols of each string count.
+        """
+        limits = np.array([len(each) for each in strings] if lengths is None else lengths)
+        gram, firsts = np.zeros((len(strings), len(self.strings)), np.float32), bounds_of(self._counts)
+        for first in range(0, len(strings), _ROWS_PER_BLOCK):
+            symbols, bounds = self.kernel.symbols(strings[first : first + _ROWS_PER_BLOCK])
+            string_at = first + owners(np.diff(bounds))
+            counts = ranges(0, np.diff(bounds)) < limits[string_at]
+            for starts, which, weight in self._matches(symbols):
+                n_holders = self._counts[which] * counts[starts]
+                held = ranges(firsts[which], n_holders)
+                cells = np.repeat(string_at[starts], n_holders) * gram.shape[1] + self._holders[held]
+                np.add.at(gram.reshape(-1), cells, (weight * self._values[held]).astype(np.float32))
         return gram
 
+    def gains(self, symbols: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
+        """What the subsequences that start at each symbol add to ``sum(coefficient * kernel(text, landmark))``.
 
-@dataclass(frozen=True)
-class KernelMachine:
-    """``margin(word) = bias + sum(coefficient * kernel(word, landmark))`` over the landmarks."""
+        The landmarks are first added up into one weight per subsequence, so the cost hardly grows with their number.
+        """
+        weights = np.bincount(owners(self._counts), self._values * coefficients[self._holders])
+        gains = np.zeros(len(symbols))
+        for starts, which, weight in self._matches(symbols):
+            np.add.at(gains, starts, (weight * weights).take(which))
+        return gains
+
+
+class NystromSolver:
+    """Fits support vector machines within the span of some landmarks. Each fit starts from the one before.
+
+    A string's Nyström features are its kernel with each landmark, whitened by the landmarks' own kernel matrix.
+    """
 
-    kernel: SubsequenceKernel
-    landmarks: Words
-    coefficients: np.ndarray
-    bias: float
+    def __init__(self, landmarks: Landmarks) -> None:
+        values, vectors = np.linalg.eigh(landmarks.gram(landmarks.strings).astype(np.float64))
+        self.landmarks = landmarks
+        self._whitening = (vectors * (values > 1e-4) / np.sqrt(np.maximum(values, 1e-4))).astype(np.float32)
+        self._weights = np.zeros(len(values), np.float32)
 
-    def weights(self) -> np.ndarray:
-        """The landmarks added up into one weight per subsequence, so that a margin costs the same for any number."""
-        landmark, subsequence, value = self.kernel.features(self.landmarks)
-        return np.bincount(subsequence, value * self.coefficients[landmark], 1 << FEATURE_BITS).astype(np.float32)
+    def fit(
+        self, strings: Sequence[str], lengths: Sequence[int], signs: np.ndarray, aims: np.ndarray, costs: np.ndarray
+    ) -> np.ndarray:
+        """The landmarks' coefficients under which strings of sign 1 reach their aim, and those of -1 stay below it."""
+        features = self.landmarks.gram(strings, lengths)
+        for block in np.array_split(features, 1 + len(features) // _ROWS_PER_BLOCK):
+            block[:] = block @ self._whitening
+        self._weights = _squared_hinge_fit(features, signs, aims, costs, self._weights)
+        return (self._whitening @ self._weights).astype(np.float64)
 
 
-def _squared_hinge_fit(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
-    """Minimise ``|w|² + sum(cost * max(0, 1 - sign * w·x)²)`` by Newton steps, halved until they descend."""
+def _squared_hinge_fit(
+    features: np.ndarray, signs: np.ndarray, aims: np.ndarray, costs: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
+    """Minimise ``|w|² + sum(cost * max(0, sign * (aim - w·x))²)`` by Newton steps, halved until they descend."""
+
+    def shortfalls(weights: np.ndarray) -> np.ndarray:
+        return np.maximum(0, signs * (aims - features @ weights))
 
     def loss(weights: np.ndarray) -> float:
-        return weights @ weights + costs @ np.maximum(0, 1 - signs * (features @ weights)) ** 2
+        return weights @ weights + costs @ shortfalls(weights) ** 2
 
-    weights = np.zeros(features.shape[1], np.float32)
     for _ in range(_NEWTON_STEPS):
-        inside = np.flatnonzero(signs * (features @ weights) < 1)
-        roots = np.sqrt(costs[inside], dtype=np.float32)
-        support = features[inside]
-        support *= roots[:, None]
-        pull = (roots * signs[inside]).astype(np.float32) @ support
-        step = np.linalg.solve(support.T @ support + np.eye(len(weights)), pull).astype(np.float32) - weights
-        enough = loss(weights) * (1 - 1e-4)
+        inside = np.flatnonzero(shortfalls(weights))
+        curvature, pull = np.eye(len(weights)), np.zeros(len(weights))
+        for block in np.array_split(inside, 1 + len(inside) // _ROWS_PER_BLOCK):
+            roots = np.sqrt(costs[block], dtype=np.float32)
+            support = features[block] * roots[:, None]
+            curvature += support.T @ support
+            pull += (roots * aims[block]).astype(np.float32) @ support
+        step = np.linalg.solve(curvature, pull).astype(np.float32) - weights
+        enough = loss(weights) * (1 - 1e-3)
         scale = next((0.5**halved for halved in range(10) if loss(weights + 0.5**halved * step) < enough), 0)
         if not scale:
             break
-        weights += scale * step
+        weights = weights + scale * step
     return weights
-
-
-def fit_machine(
-    kernel: SubsequenceKernel, words: Words, signs: np.ndarray, costs: np.ndarray, landmarks: np.ndarray
-) -> KernelMachine:
-    """A support vector machine for words with signs of 1 or -1, within the span of the words at ``landmarks``.
-
-    A word's Nyström features are its kernel with each landmark, whitened by the landmarks' own kernel matrix.
-    """
-    gram = kernel.gram(words, words.pick(landmarks))
-    values, vectors = np.linalg.eigh(gram[landmarks].astype(np.float64))
-    solid = values > 1e-4
-    whitening = vectors[:, solid] / np.sqrt(values[solid])
-    features = np.ones((len(gram), whitening.shape[1] + 1), np.float32)
-    np.matmul(gram, whitening.astype(np.float32), out=features[:, 1:])
-    del gram
-    weights = _squared_hinge_fit(features, signs, costs)
-    return KernelMachine(kernel, words.pick(landmarks), whitening @ weights[1:], float(weights[0]))

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from keelmoss.llm.arrays import GOLDEN, bounds_of, changes, owners, ranges, scramble
+from keelmoss.llm.arrays import GOLDEN, bounds_of, changes, owners, ranges, scramble, sliding_minimum
 from keelmoss.llm.words import Words
 
 DOCUMENT = ("anonymous", "doc_id", "content")
@@ -38,14 +38,6 @@ def _strings(
     return pa.record_batch({"bucket": bucket.view(np.int64), **document, **place, "text": text})
 
 
-def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values, covered = np.minimum(values[:-step], values[step:]), covered + step
-    return values
-
-
 def minimiser_runs(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each run of windows around one minimiser: its hash, the run's first word, and the word after its last.
 
@@ -60,7 +52,7 @@ def minimiser_runs(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, n
     phrases = scramble(rolled)
     ranked = phrases >> 32 << 32 | np.arange(len(phrases), dtype=np.uint64)
     starts = ranges(words.bounds[:-1], np.maximum(words.counts - window + 1, 0))
-    chosen = _sliding_minimum(ranked, window - phrase + 1)[starts].astype(np.uint32)
+    chosen = sliding_minimum(ranked, window - phrase + 1)[starts].astype(np.uint32)
     bounds = np.append(np.flatnonzero(changes(chosen)), len(chosen))
     return phrases[chosen[bounds[:-1]]], starts[bounds[:-1]], starts[bounds[1:] - 1] + window
 

@@ -1,198 +1,187 @@
 """Toxicity scoring with a subsequence string-kernel support vector machine on Nyström landmarks.
 
-The machine is trained on labelled sentences, and a sentence's margin is that of its worst word: summing instead
-would let a long sentence drown an insult. Labels may be given for whole texts. All sentences of a clean text are
-clean, and a toxic text's toxic sentence is the one with the highest margin, so training alternates between choosing
-sentences and fitting the machine (Andrews and others, 2002). A text's highest margins then give its probability.
+The kernel runs over whole sentences, spaces included, so it matches phrases as well as words, and insults with
+characters or spaces put into them. A sentence's margin is that of its worst *stretch*: the sum over all of it would
+let a long sentence drown an insult.
 
-The kernel matches across inserted letters. Punctuation inside a word, and the spaces of a word that is spelled out
-letter by letter, are closed up before it runs.
+The machine is trained on labelled sentences, and labels may also be given for whole texts. All sentences of a clean
+text are clean, and a toxic text's toxic sentence is the one with the highest margin, so training alternates between
+choosing sentences and fitting the machine (Andrews and others, 2002).
 """
 
-import math
-import string
+import random
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from keelmoss.llm.arrays import changes, flat_bytes, owners, text_chunks
-from keelmoss.llm.frames import once_per_worker, over_texts, sample_per_class, stored, uniform
-from keelmoss.llm.string_kernel import KernelMachine, SubsequenceKernel, fit_machine
-from keelmoss.llm.words import WordCache, Words
+from keelmoss.llm.arrays import text_chunks
+from keelmoss.llm.frames import over_texts, sample_per_class, stored, uniform
+from keelmoss.llm.stretches import Sentences, Stretch
+from keelmoss.llm.string_kernel import END, Landmarks, NystromSolver, SubsequenceKernel
+from keelmoss.llm.suspects import Suspects, find_suspects
 from keelmoss.sources.scratch import scratch_scope
 
 THRESHOLD = 0.5
 
-_SENTENCE_END = r"(?<=[.!?])\s+|\n"
-_PUNCTUATION = np.isin(np.arange(256), list(string.punctuation.encode()))
-# A longer word is read in overlapping windows, so an insult inside it still stands out.
-_WINDOW_BYTES = 24
+# How many of a text's worst sentences are learned from, and give its probability.
 _TOP_MARGINS = 3
+# The margin of text that is like no landmark, and what each symbol takes off that, lest faint likenesses add up.
+_CLEAN_MARGIN, _SYMBOL_COST = -1.0, 0.02
 
-# Training starts from the word stems that multiply a text's odds of being toxic, beyond what chance explains.
-_STEM_BYTES = 6
-_SEED_ODDS_RATIO = 4.0
-_USES_PER_TEXT = 3
+# What is put into the disguised copies of toxic stretches. The second is a character that no landmark has.
+_FILLERS = (" ", "\uffff")
+_DISGUISE_COST = 0.25
+
+_Gains = Callable[[np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
-    """A machine, and the intercept and slopes that turn a text's highest margins into log odds.
+class Training:
+    """How a model is fitted.
 
-    There is no machine if the labels left nothing to tell apart. The intercept alone then decides.
+    Attributes:
+        texts_per_class: The bound on the training sample, which is drawn by hash. Sampled texts count whole and
+            stay in Spark; the solver sees the worst stretches of their worst sentences.
+        landmarks: How many strings span the kernel's approximation.
+        suspects: How many substrings guide the first choice of sentences.
+        cost: The price of a sentence on the wrong side of the margin.
+        refits: How often the worst sentences are chosen anew.
+        longest_stretch: The most symbols whose likeness to insults adds up. Stretches overlap, and cover all text.
     """
 
-    machine: KernelMachine | None
-    calibration: np.ndarray
-
+    texts_per_class: int = 3000
+    landmarks: int = 768
+    suspects: int = 12_288
+    cost: float = 2.0
+    refits: int = 3
+    longest_stretch: int = 48
+    kernel: SubsequenceKernel = SubsequenceKernel()
 
-def _without(data: np.ndarray, bounds: np.ndarray, dropped: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    return np.delete(data, dropped), bounds - np.searchsorted(dropped, bounds)
 
+@dataclass(frozen=True)
+class KernelMachine:
+    """The landmarks, and how much a stretch's kernel with each adds to its margin."""
 
-def _words(texts: pa.Array) -> Words:
-    """The words in lower case and without punctuation. Three or more single letters in a row are one word."""
-    data, bounds = flat_bytes(pc.utf8_lower(texts))
-    data, bounds = _without(data, bounds, np.flatnonzero(_PUNCTUATION.take(data)))
-    words = Words.of_bytes(data, bounds)
-    letters = words.starts[words.lengths == 1]
-    same_text = np.diff(np.searchsorted(bounds, letters, side="right")) == 0
-    gaps = letters[:-1][(np.diff(letters) == 2) & same_text] + 1
-    gaps = gaps[np.isin(gaps - 2, gaps) | np.isin(gaps + 2, gaps)]
-    if len(gaps):
-        words = Words.of_bytes(*_without(data, bounds, gaps))
-    return words.windows(_WINDOW_BYTES, _WINDOW_BYTES // 2)
+    landmarks: Landmarks
+    coefficients: np.ndarray
 
+    def gains(self, symbols: np.ndarray) -> np.ndarray:
+        """What each symbol adds to the margin of a stretch that holds it."""
+        return self.landmarks.gains(symbols, self.coefficients) - _SYMBOL_COST
 
-def _margin_cache(spark: SparkSession, machine: KernelMachine) -> Callable[[], WordCache]:
-    def build() -> WordCache:
-        weights = machine.weights()
-        return WordCache(lambda words: machine.kernel.project(words, weights)[:, None] + machine.bias, 1, np.float32)
 
-    return once_per_worker(spark, build)
+@dataclass(frozen=True)
+class ToxicityModel:
+    """A machine, and the intercept and slopes that turn a text's highest margins and length into log odds.
 
+    There is no machine if the labels left nothing to tell apart. The intercept alone then decides.
+    """
 
-def _highest(words: Words, margins: np.ndarray) -> np.ndarray:
-    """For each text that has words, the first of those with its highest margin."""
-    counts = words.counts[words.counts > 0]
-    peaks = np.flatnonzero(margins == np.repeat(np.maximum.reduceat(margins, np.cumsum(counts) - counts), counts))
-    return peaks[changes(np.searchsorted(words.bounds, peaks, side="right"))]
+    machine: KernelMachine | None
+    calibration: np.ndarray
+    training: Training
 
 
-def _evidence(texts: pa.Array, cache: WordCache) -> np.ndarray:
-    """Per text: 1 for the intercept, then its highest margins, from 0 (clearly clean) to 2 (clearly toxic)."""
-    words = _words(texts)
-    margins = cache.rows(words)[:, 0]
-    evidence = np.zeros((len(texts), 1 + _TOP_MARGINS))
-    evidence[:, 0] = 1
-    for place in range(1, 1 + _TOP_MARGINS):
-        worst = _highest(words, margins)
-        evidence[words.counts > 0, place] = np.clip(margins[worst], -1, 1) + 1
-        margins[worst] = -np.inf
-    return evidence
+def _evidence(texts: pa.Array, machine: KernelMachine, training: Training) -> np.ndarray:
+    """Per text: 1 for the intercept, its sentences' highest margins from 0 (clean) to 4, and the log of its length.
 
+    A longer text has more chances to resemble an insult by accident.
+    """
+    sentences = Sentences.of(texts, training.kernel)
+    sums, _, _ = sentences.best_stretches(machine.gains(sentences.symbols), training.longest_stretch, _TOP_MARGINS)
+    lengths = np.diff(sentences.bounds[sentences.text_bounds]) - training.kernel.reach
+    return np.column_stack([np.ones(len(texts)), np.clip(sums, 0, 4), np.log1p(lengths / 100)])
 
-def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches):
-        words = _words(chunk["text"])
-        text_of = owners(words.counts)
-        _, first, uses = np.unique(words.hashes() + text_of.view(np.uint64), return_index=True, return_counts=True)
-        labels = {name: chunk[name].take(text_of[first]) for name in ("example", "toxic")}
-        yield pa.record_batch({**labels, "word": words.pick(first).to_arrow(), "uses": uses})
 
+def _worst_stretches(examples: DataFrame, gains: _Gains, training: Training) -> pd.DataFrame:
+    """Of each text's worst sentences: the ``stretch`` with the highest ``total`` of gains."""
 
-def _first_per_example(rows: DataFrame, count: int, *order: Column) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy("example").orderBy(*order, "word"))
-    return rows.withColumn("place", place).where(F.col("place") <= count)
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            sentences = Sentences.of(chunk["text"], training.kernel)
+            best = sentences.best_stretches(gains(sentences.symbols), training.longest_stretch, _TOP_MARGINS)
+            totals, starts, ends = (each.ravel() for each in best)
+            spelled = pa.array(map(sentences.spelled, starts, ends + training.kernel.reach), pa.string())
+            toxic = np.repeat(np.asarray(chunk["toxic"]), _TOP_MARGINS)
+            yield pa.record_batch({"toxic": toxic, "total": totals, "spelled": spelled, "length": ends - starts})
 
+    found = examples.mapInArrow(find, "toxic boolean, total double, spelled string, length long")
+    table = found.where("total > 0").toArrow().to_pandas()
+    return table.assign(stretch=list(zip(table["spelled"], table["length"])))
 
-def _tally(rows: DataFrame) -> Counter:
-    return Counter(rows.select("word").toArrow()["word"].to_pylist())
 
+def _disguised(stretch: Stretch, draw: random.Random) -> Stretch:
+    """With one or two characters put in after every letter, after every second one, or here and there."""
+    (spelled, length), (period, width) = stretch, draw.choice([(1, 1), (1, 2), (2, 1), (6, 1)])
+    filler, phase = draw.choice(_FILLERS), draw.randrange(period)
+    inside_words = (place % period == phase and min(pair) > " " for place, pair in enumerate(pairwise(spelled + " ")))
+    parts = [own + filler * width * chosen for own, chosen in zip(spelled, inside_words)]
+    return "".join(parts), len("".join(parts[:length]))
 
-def _suspect_stems(words: DataFrame) -> DataFrame:
-    """The stems that lean to toxic texts, the ``nats`` of evidence for that, and whether it is ``beyond_chance``.
 
-    A few uses in one text all count, which tells a rare insult from a rare word. The best of ``n`` innocent stems
-    reaches about ``ln(n)`` nats.
-    """
-    uses, share = F.col("uses"), F.col("share")
-    counted = F.least(F.sum(uses), F.lit(_USES_PER_TEXT))
-    per_text = words.groupBy("stem", "example", "toxic").agg(counted.alias("uses"))
-    toxic_share = F.sum(uses * F.col("toxic").cast("int")) / F.sum(uses)
-    stems = stored(per_text.groupBy("stem").agg(F.sum(uses).alias("uses"), toxic_share.alias("share")))
-    tried, usual = stems.agg(F.count("*"), F.sum(F.rint(share * uses)) / F.sum(uses)).first()
-    usual = F.lit(usual)
-    clean_term = F.when(share < 1, (1 - share) * F.log((1 - share) / (1 - usual))).otherwise(0.0)
-    nats = uses * (share * F.log(share / usual) + clean_term)
-    leaning = stems.where((share > usual) & (share * (1 - usual) >= _SEED_ODDS_RATIO * usual * (1 - share)))
-    return leaning.select("stem", nats.alias("nats"), (nats >= math.log1p(tried)).alias("beyond_chance"))
-
-
-def _seeds(examples: DataFrame) -> tuple[Counter, Counter]:
-    """The words that the labels single out, else each toxic text's most suspect; a random word of each clean text."""
-    words = examples.mapInArrow(_distinct_words, "example long, toxic boolean, word binary, uses long")
-    words = stored(words.withColumn("stem", F.xxhash64(F.substring("word", 1, _STEM_BYTES))))
-    leaning = words.where("toxic").join(_suspect_stems(words), "stem")
-    suspects = stored(_first_per_example(leaning, _TOP_MARGINS, F.desc("nats")))
-    random_clean = _first_per_example(words.where("not toxic"), 1, F.xxhash64("example", "word"))
-    return _tally(suspects.where("beyond_chance")) or _tally(suspects.where("place = 1")), _tally(random_clean)
-
-
-def _worst_sentences(sentences: DataFrame, machine: KernelMachine) -> tuple[Counter, Counter]:
-    """The worst sentence of each toxic text and the two worst of each clean one, each as its worst word.
-
-    A toxic text in which every sentence looks clean gives none: its label may be wrong, and its worst word is then
-    an innocent one.
-    """
-    cache = _margin_cache(sentences.sparkSession, machine)
+def _recurring(stretches: set[Stretch], count: int) -> list[str]:
+    spellings = Counter(sorted(spelled[: length + 1].strip(chr(END)) for spelled, length in stretches))
+    return [spelling for spelling, uses in spellings.most_common(count) if uses > 1]
 
-    def find_worst_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            words = _words(chunk["text"])
-            margins = cache().rows(words)[:, 0]
-            worst = _highest(words, margins)
-            labels = {name: chunk[name].filter(words.counts > 0) for name in ("example", "toxic")}
-            yield pa.record_batch({**labels, "word": words.pick(worst).to_arrow(), "margin": margins[worst]})
 
-    scored = sentences.mapInArrow(find_worst_words, "example long, toxic boolean, word binary, margin float")
-    worst = _first_per_example(scored, 2, F.desc("margin")).where("not toxic or (place = 1 and margin > 0)").toArrow()
-    toxic, clean = worst.filter(worst["toxic"]), worst.filter(pc.invert(worst["toxic"]))
-    return Counter(toxic["word"].to_pylist()), Counter(clean["word"].to_pylist())
+def _fit(solver: NystromSolver, *groups: tuple[Iterable[Stretch], int, float]) -> KernelMachine:
+    """Fit to groups of stretches, each with its sign and its cost."""
+    spelled, *numbers = zip(*((*each, sign, cost) for stretches, sign, cost in groups for each in sorted(stretches)))
+    lengths, signs, costs = map(np.array, numbers)
+    aims = signs - _CLEAN_MARGIN + _SYMBOL_COST * lengths
+    return KernelMachine(solver.landmarks, solver.fit(spelled, lengths, signs, aims, costs))
 
 
-def _fit(toxic: Counter, clean: Counter, kernel: SubsequenceKernel, landmarks: int, cost: float) -> KernelMachine:
-    """The landmarks are the most frequent words of the two classes in turn.
+def _alternate(examples: DataFrame, suspects: Suspects, training: Training) -> KernelMachine | None:
+    """Fit to the worst sentences under the suspects' gains, and then again and again to those under the machine.
 
-    Each toxic word also appears with a byte in its middle that matches nothing, as if a letter had been inserted.
+    Half the landmarks are suspect substrings. The others are the toxic and the clean stretches that recur most.
     """
-    toxic = toxic + Counter({word[: len(word) // 2] + b"\xff" + word[len(word) // 2 :]: n for word, n in toxic.items()})
-    ranked = sorted(
-        (rank, -sign, word, count)
-        for sign, counts in ((1, toxic), (-1, clean))
-        for rank, (word, count) in enumerate(sorted(counts.items(), key=lambda item: (-item[1], item[0][::-1])))
-    )
-    _, opposite, spellings, counts = zip(*ranked)
-    words = Words.of(pa.array(spellings, pa.binary()))
-    return fit_machine(kernel, words, -np.array(opposite), cost * np.array(counts), np.arange(len(ranked))[:landmarks])
-
-
-def _calibrate(examples: DataFrame, machine: KernelMachine) -> np.ndarray:
+    worst = _worst_stretches(examples, suspects.gains, training)
+    seeds, clean = (set(worst["stretch"][worst["toxic"] == label]) for label in (True, False))
+    if not seeds:
+        return None
+    strings = {each for stretches in (seeds, clean) for each in _recurring(stretches, training.landmarks // 4)}
+    strings.update(suspects.parts_of(seeds, training.landmarks // 2))
+    solver, draw = NystromSolver(Landmarks(training.kernel, sorted(strings))), random.Random(0)
+    disguises = [_disguised(each, draw) for each in sorted(seeds)], 1, _DISGUISE_COST * training.cost
+    machine = _fit(solver, (seeds, 1, training.cost), (clean, -1, training.cost), disguises)
+    for _ in range(training.refits):
+        worst = _worst_stretches(examples, machine.gains, training)
+        clean |= set(worst["stretch"][~worst["toxic"]])
+        # A toxic text's sentence that looks clean teaches nothing: it may be clean, or the label wrong.
+        toxic = set(worst["stretch"][worst["toxic"] & (worst["total"] + _CLEAN_MARGIN > 0)])
+        machine = _fit(solver, (seeds | toxic, 1, training.cost), (clean, -1, training.cost), disguises)
+    return machine
+
+
+def _calibrate(examples: DataFrame, machine: KernelMachine, training: Training) -> np.ndarray:
     """Logistic regression of the labels on the texts' evidence, by Newton steps.
 
-    The penalty prefers the highest margin, so one insult is enough unless the labels show otherwise.
+    The penalty prefers the highest margin, so one insult is enough unless the labels show otherwise. Length
+    can only excuse a text.
     """
-    cache = _margin_cache(examples.sparkSession, machine)
-    column = over_texts(F.col("text"), lambda texts: pa.array(_evidence(texts, cache()).tolist()), "array<double>")
+    measure = partial(_evidence, machine=machine, training=training)
+    column = over_texts(F.col("text"), lambda texts: pa.array(measure(texts).tolist()), "array<double>")
     table = examples.select("example", "toxic", column.alias("evidence")).toArrow().sort_by("example")
     evidence, toxic = np.array(table["evidence"].to_pylist()), table["toxic"].to_numpy()
-    slopes, penalty = np.zeros(1 + _TOP_MARGINS), np.diag([1e-3, 0.05] + [1.0] * (_TOP_MARGINS - 1))
+    slopes = _regress(evidence, toxic)
+    if slopes[-1] > 0:
+        evidence[:, -1] = 0
+        slopes = _regress(evidence, toxic)
+    return slopes
+
+
+def _regress(evidence: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    slopes, penalty = np.zeros(evidence.shape[1]), np.diag([1e-3, 0.05, *[0.2] * (_TOP_MARGINS - 1), 1.0])
     for _ in range(30):
         chance = _logistic(evidence @ slopes)
         curvature = evidence.T * (chance * (1 - chance)) @ evidence + penalty
@@ -215,52 +204,29 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
 
 
 @scratch_scope()
-def fit_toxicity_model(
-    docs: DataFrame,
-    labels: DataFrame,
-    texts_per_class: int = 3000,
-    landmarks: int = 768,
-    cost: float = 2.0,
-    refits: int = 2,
-    kernel: SubsequenceKernel = SubsequenceKernel(),
-) -> ToxicityModel:
+def fit_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Learn from the sentences or documents (``doc_id``, ``text``) that ``labels`` (``doc_id``, ``toxic``) marks.
 
-    Rows with a null in any of these are ignored, and equal texts with equal labels count once. If a class has no
-    words, the model gives every text the share of toxic ones, smoothed towards clean: 0.25 without any labels.
-
-    Args:
-        texts_per_class: The bound on the training sample, which is drawn by hash. Sampled texts count whole and
-            stay in Spark; the solver sees a few words of each.
-        landmarks: How many words span the kernel's approximation.
-        cost: The price of a sentence on the wrong side of the margin.
-        refits: How often the worst sentences are chosen anew.
+    Rows with a null in any of these are ignored, and equal texts with equal labels count once. If nothing sets the
+    toxic texts apart, as when a class has no words, the model has no machine. It then gives every text the share of
+    toxic ones, smoothed towards clean: 0.25 without any labels.
     """
-    examples = stored(_examples(docs, labels, texts_per_class))
+    examples = stored(_examples(docs, labels, training.texts_per_class))
     total, toxic_texts = examples.agg(F.count("*"), F.count_if("toxic")).first()
-    prior = ToxicityModel(None, np.log([(toxic_texts + 0.25) / (total - toxic_texts + 0.75)]))
+    prior = ToxicityModel(None, np.log([(toxic_texts + 0.25) / (total - toxic_texts + 0.75)]), training)
     if toxic_texts in (0, total):
         return prior
-    seeds, clean = _seeds(examples)
-    if not seeds or not clean:
-        return prior
-    sentences = stored(examples.withColumn("text", F.explode(F.split("text", _SENTENCE_END))))
-    machine = _fit(seeds, clean, kernel, landmarks, cost)
-    for _ in range(refits):
-        toxic, hardest = _worst_sentences(sentences, machine)
-        clean |= hardest
-        machine = _fit(toxic | seeds, clean, kernel, landmarks, cost)
-    return ToxicityModel(machine, _calibrate(examples, machine))
+    machine = _alternate(examples, find_suspects(examples, training.kernel, training.suspects), training)
+    return prior if machine is None else ToxicityModel(machine, _calibrate(examples, machine, training), training)
 
 
-def toxicity(spark: SparkSession, text: Column, model: ToxicityModel) -> Column:
+def toxicity(text: Column, model: ToxicityModel) -> Column:
     """The probability that a whole text is toxic. It is never null: a text without words shows no evidence."""
     if model.machine is None:
         return F.lit(float(_logistic(model.calibration[0])))
-    cache = _margin_cache(spark, model.machine)
 
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(_logistic((_evidence(texts, cache()) * model.calibration).sum(axis=1)))
+        return pa.array(_logistic((_evidence(texts, model.machine, model.training) * model.calibration).sum(axis=1)))
 
     return over_texts(text, score, "double")
 
@@ -271,10 +237,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Null and empty texts get the score of a text with nothing suspect in it. Each row is judged alone, so repeated
     rows get equal results and no rows give none. Nothing is shuffled.
     """
-    scored = docs.withColumn("score", toxicity(docs.sparkSession, F.col("text"), model))
+    scored = docs.withColumn("score", toxicity(F.col("text"), model))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows, unchanged, whose :func:`toxicity` is below the threshold."""
-    return docs.where(toxicity(docs.sparkSession, F.col("text"), model) < threshold)
+    """The rows, unchanged, whose :func:`toxicity` is below the threshold.
+
+    A model without a machine rejects nothing, even if all its labels were toxic.
+    """
+    return docs if model.machine is None else docs.where(toxicity(F.col("text"), model) < threshold)

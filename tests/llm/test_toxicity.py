@@ -1,15 +1,15 @@
+import math
 import random
+import re
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from keelmoss.llm import queries
-from keelmoss.llm.string_kernel import SubsequenceKernel, fit_machine
+from keelmoss.llm.string_kernel import Landmarks, NystromSolver, SubsequenceKernel
 from keelmoss.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity
-from keelmoss.llm.words import Words
 from tests.builders import bag, frame, values
 from tests.llm.corpora import assert_keeps_clashing_columns, documents, odd_rows, prose, with_clashing_columns
 
@@ -17,33 +17,36 @@ from tests.llm.corpora import assert_keeps_clashing_columns, documents, odd_rows
 INSULTS = ["blockhead", "numbskull", "dimwit"]
 LABELS = "doc_id long, toxic int"
 KERNEL = SubsequenceKernel()
-SPELLINGS = ["dimwit", "dimxwit", "dim", "wit", "banana", "a", "nitwit", "tarelimo"]
+SPELLINGS = [" dimwit ", " dimxwit", " dim ", " wit ", "banana", "a", " nit wit ", "tarelimo", "d i m w i t"]
 
 
-def plain_features(word):
-    marked, weights, squares = f"#{word}#", Counter(), 0
-    for length in range(KERNEL.shortest, KERNEL.longest + 1):
-        for places in combinations(range(len(marked)), length):
-            skipped = places[-1] - places[0] + 1 - length
-            if skipped <= KERNEL.max_skipped:
-                weights["".join(marked[place] for place in places)] += KERNEL.decay**skipped
-                squares += KERNEL.decay ** (2 * skipped)
-    return Counter({subsequence: weight / squares**0.5 for subsequence, weight in weights.items()})
+def plain_features(string, starts=None):
+    """Every choice of places, weighed by the kernel's rules."""
+    weights = Counter()
+    for first in range(len(string)) if starts is None else starts:
+        later = range(first + 1, min(len(string), first + 16))
+        for places in ((first, *others) for size in (3, 4, 5) for others in combinations(later, size)):
+            gaps = [high - low - 1 for low, high in pairwise(places)]
+            weight = 1 if set(gaps) in ({0}, {1}, {2}) else KERNEL.decay ** sum(gaps) * (sum(gaps) <= 2)
+            beside_gaps = (string[low] + string[high] for low, high in pairwise(places) if high - low > 1)
+            if weight and " " not in "".join(beside_gaps):
+                weights["".join(string[place] for place in places)] += weight
+    return weights
 
 
 def test_the_kernel_equals_listing_all_subsequences():
-    words, features = Words.of(pa.array(SPELLINGS)), list(map(plain_features, SPELLINGS))
+    features = list(map(plain_features, SPELLINGS))
     expected = [[sum(weight * other[each] for each, weight in one.items()) for other in features] for one in features]
-    assert KERNEL.gram(words, words) == pytest.approx(np.array(expected), abs=1e-5)
+    assert Landmarks(KERNEL, SPELLINGS).gram(SPELLINGS) == pytest.approx(np.array(expected), abs=1e-4)
 
 
 def test_the_folded_machine_gives_the_margins_of_its_landmarks():
-    words, signs = Words.of(pa.array(SPELLINGS)), np.array([1, 1, -1, -1, -1, -1, 1, -1])
-    machine = fit_machine(KERNEL, words, signs, np.full(8, 100.0), np.array([0, 2, 3, 6]))
-    margins = KERNEL.project(words, machine.weights()) + machine.bias
-    unfolded = KERNEL.gram(words, machine.landmarks) @ machine.coefficients + machine.bias
-    assert margins == pytest.approx(unfolded, abs=1e-4)
-    assert (signs * margins > 0.8).all()
+    landmarks, signs = Landmarks(KERNEL, SPELLINGS[:4] + SPELLINGS[6:]), np.array([1, 1, -1, -1, -1, -1, 1, -1, 1])
+    coefficients = NystromSolver(landmarks).fit(SPELLINGS, [*map(len, SPELLINGS)], signs, signs + 1, np.full(9, 100.0))
+    symbols, bounds = KERNEL.symbols(SPELLINGS)
+    sums = np.add.reduceat(landmarks.gains(symbols, coefficients), bounds[:-1])
+    assert sums == pytest.approx(landmarks.gram(SPELLINGS) @ coefficients, abs=1e-4)
+    assert (signs * (sums - 1) > 0.8).all()
 
 
 @pytest.fixture(scope="module")
@@ -58,12 +61,53 @@ def model(spark):
 def test_disguised_insults_are_caught_anywhere_in_a_long_text(spark, model):
     draw = random.Random(2)
     disguised = ["BLOCKHEAD!", "blocckhead", "numbxskull", "dimwiit", "d.i.m.w.i.t", "d i m w i t", "block-head"]
+    for insult in INSULTS:
+        disguised += [f"{insult[:3]} {insult[3:]}", " ".join(re.findall("..?", insult)), "ta" * 40 + insult + "re" * 40]
+        disguised += [filler.join(insult) for filler in ("x", "·", "  ")]
     harmless = ["", "number", "ahead", "dim", "a b c", "weather"]
     rows = [(n, f"{prose(draw, 3000)} {word} {prose(draw, n)}") for n, word in enumerate(disguised + harmless)]
     predicted = [label for _, label in values(score_toxicity(documents(spark, rows), model), "doc_id", "predicted")]
     assert predicted == [1] * len(disguised) + [0] * len(harmless)
 
 
+def test_a_phrase_is_learned_whose_words_are_harmless_apart(spark):
+    draw, phrase = random.Random(4), "go eat dirt"
+
+    def sentence(toxic):
+        words = prose(draw, 10).split()
+        for part, place in zip([phrase] if toxic else phrase.split(), sorted(draw.sample(range(10), 3), reverse=True)):
+            words.insert(place, part)
+        return " ".join(words) + "."
+
+    docs = documents(spark, [(n, sentence(n % 2)) for n in range(800)])
+    learned = fit_toxicity_model(docs, frame(spark, LABELS, [(n, n % 2) for n in range(600)]))
+    assert score_toxicity(docs.where("doc_id >= 600"), learned).where("predicted != doc_id % 2").isEmpty()
+
+
+def test_scores_equal_trying_every_stretch_of_every_sentence(spark, model):
+    weights = Counter()
+    for landmark, coefficient in zip(model.machine.landmarks.strings, model.machine.coefficients):
+        weights.update({each: coefficient * weight for each, weight in plain_features(landmark).items()})
+
+    def plain_score(text):
+        sentences = [[f" {word}" for word in re.findall(r"\w+", each)] for each in re.split(r"\. |\n", text.lower())]
+        string, place, margins = "".join(map("".join, sentences)) + " ", 0, [-1] * 3
+        for words in sentences:
+            gains = []
+            for word in words:
+                features = plain_features(string, range(place, place := place + len(word)))
+                gains.append(sum(weights[each] * weight for each, weight in features.items()) - 0.02 * len(word))
+            runs = (slice(*ends) for ends in combinations(range(len(words) + 1), 2))
+            margins.append(max(sum(gains[run]) for run in runs if len("".join(words[run])) <= 48) - 1)
+        highest = (min(margin, 3) + 1 for margin in sorted(margins, reverse=True)[:3])
+        evidence = [1, *highest, math.log1p(len(string) / 100)]
+        return 1 / (1 + math.exp(-np.dot(evidence, model.calibration)))
+
+    texts = ["Ta, dimwi re. Numb skul\nmoli blockh", "kusan dim. A number ahead", "numbs tare lililili ta ckhea"]
+    scores = values(score_toxicity(documents(spark, enumerate(texts)), model), "doc_id", "score")
+    assert [score for _, score in scores] == pytest.approx(list(map(plain_score, texts)), rel=1e-3)
+
+
 def test_a_rare_insult_is_learned_and_wrong_labels_teach_no_innocent_word(spark):
     draw = random.Random(3)
 
@@ -108,6 +152,11 @@ def test_with_nothing_to_tell_apart_every_text_gets_the_prior(spark, labels, sco
     assert values(scored, "score", "predicted") == [(pytest.approx(score), 0)] * 3
 
 
+def test_labels_that_are_all_toxic_reject_nothing(spark):
+    docs = documents(spark, [(1, "some words"), (2, "")])
+    assert bag(drop_toxic(docs, fit_toxicity_model(docs, frame(spark, LABELS, [(1, 1)])))) == bag(docs)
+
+
 def test_held_out_sample_documents_are_told_apart(spark, sample_dir):
     larger = sample_dir.replace("sf0.01", "sf0.1")
     scored = queries.document_toxicity(spark, larger).join(queries.read_table(spark, larger, "labels"), "doc_id")
