@@ -3,20 +3,21 @@
 1. Each text gets a fast similarity sketch of its word shingles, cut into bands. Equal sets become one *node*.
 2. Nodes that share a band form a bucket. Each is compared with the bucket's most central node only, which links a
    crowd of near copies at a cost in proportion to its size.
-3. Whoever is then still apart from that centre is compared with all others in the bucket, in blocks. No bucket is
-   capped, so no link is lost to a crowd. Where a common passage crowds a bucket, exact counts of shingles first
-   clear out the nodes that have too much of their own to be linked.
+3. In every bucket where some node is still apart from the centre, exact counts of shingles clear out those that have
+   too much of their own to be linked. The rest are compared with all others there, in blocks. No bucket is capped,
+   so no link is lost to a crowd.
 
-A comparison first uses sizes and parity bitmaps, which reject no true link, and then the full sets. Only the texts
-of nodes that share buckets are ever shuffled.
+Nodes are compared in *cells*, and no pairs leave a task but links. Sizes and parity bitmaps, which reject no true
+link, first tell which nodes of a cell have a possible partner. Only their texts travel there, once each.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate, groupby
-from operator import itemgetter
+from itertools import accumulate, chain, groupby, islice
+from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +28,13 @@ from pyspark.sql import functions as F
 from keelmoss.llm.arrays import binary_runs, owners, text_chunks
 from keelmoss.llm.bloom import BloomFilter
 from keelmoss.llm.frames import identity, lane_of, spare_names, stored, stores_result
-from keelmoss.llm.shingles import ShingleSets
+from keelmoss.llm.shingles import ShingleSets, differing_bits
 from keelmoss.operators.graphs import connected_components
 
 _DOCUMENT = "document struct<anonymous: boolean, doc_id: long, content: long>"
 _BINS_PER_BAND = 4
-_BLOCK_NODES = 4096
+# A block has about this many nodes, or fewer if they are large: a node counts once more per so many shingles.
+_BLOCK_NODES, _SHINGLES_PER_NODE = 4096, 1024
 
 
 @dataclass(frozen=True)
@@ -78,7 +80,7 @@ def _summarise(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Ite
             "digest": pa.array(map(xxhash.xxh3_128_digest, sets.each()), pa.binary()),
             "size": sets.sizes,
             "buckets": pa.ListArray.from_arrays(rows * similarity.bands, keys.ravel()),
-            "parity": binary_runs(sets.parities(), rows),
+            "parity": binary_runs(*sets.parities()),
         }
         yield pa.record_batch({"document": chunk["document"], **summary})
 
@@ -119,54 +121,63 @@ def _stars(pairs: DataFrame) -> DataFrame:
 
 
 def _with_apart(members: DataFrame, components: DataFrame) -> DataFrame:
-    """``bucket``, ``node``, and whether the node is still ``apart`` from the bucket's centre."""
+    """``bucket``, ``node``, its ``size``, and whether the node is still ``apart`` from the bucket's centre."""
     placed = members.join(components, "node", "left").join(components.toDF("centre", "central"), "centre", "left")
     apart = F.coalesce("component", "node") != F.coalesce("central", "centre")
-    return stored(placed.select("bucket", "node", apart.alias("apart")))
+    return stored(placed.select("bucket", "node", "size", apart.alias("apart")))
 
 
 def _list_shingles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Each shingle of each node. One that two components of a chunk have is known to be common, and is listed once."""
     for chunk in text_chunks(batches):
         sets = ShingleSets.of(chunk["text"], width)
-        shingles = pa.array(sets.hashes.view(np.int64))
-        yield chunk.drop_columns("text").take(owners(sets.sizes)).append_column("shingle", shingles)
+        row = owners(sets.sizes)
+        components = chunk["component"].to_numpy()[row]
+        _, first, which = np.unique(sets.hashes, return_index=True, return_inverse=True)
+        common = np.isin(which, which[components != components[first[which]]])
+        listed = np.flatnonzero(~common | (first[which] == np.arange(len(which))))
+        holders = chunk.select(["node", "component"]).take(pa.array(row[listed], mask=common[listed]))
+        yield holders.append_column("shingle", pa.array(sets.hashes[listed].view(np.int64)))
 
 
-def _leeways(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """A ``leeway`` for each node that shares a shingle with another component.
+def _with_leeways(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``node`` and its ``leeway``.
 
     The shingles that only its own component has are certain to differ from any node outside. Two nodes of
     different components can therefore be linked only if their leeways add up to 0 or more.
     """
     listing = partial(_list_shingles, width=similarity.shingle_words)
-    needed = texts.select("node", "component", "size", "text")
-    shingles = needed.mapInArrow(listing, "node long, component long, size long, shingle long")
-    holders = shingles.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("several"))
-    own = F.col("size") - F.count("*")
-    leeway = (100 - similarity.percent) * F.col("size") - (100 + similarity.percent) * own
-    common = shingles.join(stored(holders.where("several")), "shingle", "left_semi")
-    return common.groupBy("node", "size").agg(leeway.alias("leeway"))
-
-
-def _thin_crowds(marked: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """From buckets with more than a block of nodes apart, remove the nodes that cannot gain a link there."""
-    crowded = stored(marked.where("apart").groupBy("bucket").count().where(F.col("count") > _BLOCK_NODES))
-    if crowded.isEmpty():
-        return marked
-    inside = marked.join(crowded, "bucket", "left_semi")
-    measured = stored(inside.join(_leeways(texts.join(inside, "node", "left_semi"), similarity), "node"))
+    needed = texts.select("node", "component", "text")
+    shingles = needed.mapInArrow(listing, "node long, component long, shingle long")
+    one_component = (F.min("component") == F.max("component")) & (F.count("component") == F.count("*"))
+    holders = shingles.groupBy("shingle").agg(
+        one_component.alias("own"), F.min("node").alias("node"), F.count("*").alias("holders")
+    )
+    own = stored(holders.where("own").select(F.when(F.col("holders") > 1, F.col("shingle")).alias("shingle"), "node"))
+    held_by_several = shingles.join(own.dropna(), "shingle", "left_semi")
+    counts = own.where("shingle IS NULL").select("node").union(held_by_several.select("node")).groupBy("node").count()
+    leeway = (100 - similarity.percent) * F.col("size") - (100 + similarity.percent) * F.coalesce("count", F.lit(0))
+    return texts.join(counts, "node", "left").select("node", leeway.alias("leeway"))
+
+
+def _hopeful(marked: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of buckets with a node apart, without those that cannot gain a link there."""
+    undecided = stored(marked.groupBy("bucket").agg(F.expr("bool_or(apart) AND count(*) > 1 AS open")).where("open"))
+    inside = marked.join(undecided, "bucket", "left_semi")
+    leeways = _with_leeways(stored(texts.join(inside, "node", "left_semi")), similarity)
+    measured = stored(inside.join(leeways, "node"))
     largest = stored(measured.groupBy("bucket").agg(F.max("leeway").alias("largest")))
-    hopeful = measured.join(largest, "bucket").where("leeway + largest >= 0").select(*marked.columns)
-    return stored(marked.join(crowded, "bucket", "left_anti").unionByName(hopeful))
+    return stored(measured.join(largest, "bucket").where("leeway + largest >= 0").select(*marked.columns))
 
 
 def _blocks(marked: DataFrame) -> DataFrame:
     """Cells in which every node that is apart from a bucket's centre meets every other node of the bucket once."""
+    apart, outer, inner, block, other = map(F.col, ("apart", "outer", "inner", "block", "other"))
+    room = (1 + F.floor(F.col("size") / _SHINGLES_PER_NODE)) / _BLOCK_NODES
     counts = marked.groupBy("bucket").agg(
-        F.ceil(F.count_if("apart") / _BLOCK_NODES).alias("outer"),
-        (F.floor(F.count_if(~F.col("apart")) / _BLOCK_NODES) + 1).alias("inner"),
+        F.ceil(F.sum(room * apart.cast("int"))).alias("outer"),
+        (F.floor(F.sum(room * (~apart).cast("int"))) + 1).alias("inner"),
     )
-    apart, outer, inner, block, other = map(F.col, ("apart", "outer", "inner", "block", "other"))
     lot = F.xxhash64("node")
     return (
         marked.join(stored(counts.where(outer > 0)), "bucket")
@@ -185,53 +196,102 @@ def _blocks(marked: DataFrame) -> DataFrame:
 
 def _by_cell(cells: DataFrame, details: DataFrame) -> DataFrame:
     """The cells' rows with their nodes' details, each cell in one run that starts with its probing nodes."""
-    return cells.join(details, "node").repartition("cell").sortWithinPartitions("cell", F.desc("probes"))
-
-
-def _screen(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """The pairs of each cell that are not yet connected, and that their sizes and parities do not rule out."""
-
-    def rows() -> Iterator[tuple]:
-        for batch in batches:
-            cells = zip(*(field.to_pylist() for field in batch["cell"].flatten()))
-            names = ("parity", "node", "component", "size", "probes", "probed")
-            yield from zip(cells, *(batch[name].to_pylist() for name in names))
-
-    def flush() -> pa.RecordBatch:
-        a, b = np.array(pairs, np.int64).reshape(-1, 2).T
-        pairs.clear()
-        return pa.record_batch({"a": a, "b": b})
-
-    pairs: list[tuple[int, int]] = []
-    for _, cell in groupby(rows(), itemgetter(0)):
-        _, bitmaps, *columns = zip(*cell)
-        node, component, size, probes, probed = map(np.array, columns)
-        parity = np.frombuffer(b"".join(bitmaps), np.uint64).reshape(len(node), -1)
-        for one in np.flatnonzero(probes):
-            probed[one] = False
-            alike = 100 * np.minimum(size, size[one]) >= percent * np.maximum(size, size[one])
-            others = np.flatnonzero(probed & alike & (component != component[one]))
-            unshared = np.bitwise_count(parity[others] ^ parity[one]).sum(axis=1, dtype=np.int64)
-            close = (100 + percent) * unshared <= (100 - percent) * (size[others] + size[one])
-            pairs += [(node[one], partner) for partner in node[others[close]]]
-            if len(pairs) >= _BLOCK_NODES:
-                yield flush()
-    yield flush()
-
-
-def _verify(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    """The links from the node that opens each cell to the others, by their full sets."""
-    for chunk in text_chunks(batches):
-        links, sets = [], ShingleSets.of(chunk["text"], similarity.shingle_words).each()
-        for node, probes, own in zip(chunk["node"].to_pylist(), chunk["probes"].to_pylist(), sets):
-            if probes:
-                anchor, anchor_set = node, own
-                continue
-            shared = len(np.intersect1d(anchor_set, own, assume_unique=True))
-            if 100 * shared >= similarity.percent * (len(anchor_set) + len(own) - shared):
-                links.append((anchor, node))
-        a, b = np.array(links, np.int64).reshape(-1, 2).T
-        yield pa.record_batch({"a": a, "b": b})
+    return cells.join(details, "node").repartition("cell").sortWithinPartitions("cell", F.desc("probes"), "node")
+
+
+class _Member(NamedTuple):
+    """A node in a cell. Each one that ``probes`` is compared with each that is ``probed``."""
+
+    cell: dict | bytes
+    node: int
+    component: int
+    size: int
+    parity: bytes
+    probes: bool
+    probed: bool
+    shingles: np.ndarray | None = None
+
+
+class _Probes:
+    """The probing members of a cell, which a task holds while the others stream past."""
+
+    def __init__(self, members: list[_Member], percent: int) -> None:
+        self.members, self._percent = members, percent
+        self.components = np.array([each.component for each in members], np.int64)
+        self._nodes, self._sizes = np.array([(each.node, each.size) for each in members], np.int64).reshape(-1, 2).T
+        widths = np.array([len(each.parity) for each in members])
+        self._bitmaps = [
+            (places, np.stack([np.frombuffer(members[place].parity, np.uint64) for place in places]))
+            for places in (np.flatnonzero(widths == width) for width in np.unique(widths))
+        ]
+
+    def possible_partners(self, member: _Member) -> Iterator[int]:
+        """The places of those in other components whose sizes and parities do not rule out a link with a member."""
+        sizes, percent = self._sizes, self._percent
+        alike = 100 * np.minimum(sizes, member.size) >= percent * np.maximum(sizes, member.size)
+        open_to = alike & (self.components != member.component) & ((self._nodes < member.node) | (not member.probes))
+        for places, bitmaps in self._bitmaps:
+            if len(chosen := np.flatnonzero(open_to[places])):
+                unshared = differing_bits(bitmaps[chosen], np.frombuffer(member.parity, np.uint64))
+                close = (100 + percent) * unshared <= (100 - percent) * (sizes[places[chosen]] + member.size)
+                yield from places[chosen[close]].tolist()
+
+
+def _cells(members: Iterator[_Member], percent: int) -> Iterator[tuple[_Probes, Iterator[_Member]]]:
+    """Each cell's probing members, and its probed ones in turn."""
+    for _, cell in groupby(members, attrgetter("cell")):
+        read = []
+        for member in cell:
+            read.append(member)
+            if not member.probes:
+                break
+        yield _Probes([each for each in read if each.probes], percent), filter(attrgetter("probed"), chain(read, cell))
+
+
+def _members(batch: pa.RecordBatch, *more: list) -> Iterator[_Member]:
+    return map(_Member, *(batch[name].to_pylist() for name in _Member._fields[:-1]), *more)
+
+
+def _screen(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[tuple[bytes, int, bool, bool]]:
+    """The members of each cell that have a possible partner there, as a new cell that is named after them.
+
+    Nodes that meet in many buckets are thus verified once.
+    """
+    for probes, others in _cells(chain.from_iterable(map(_members, batches)), percent):
+        places, probed = set(), set()
+        for member in others:
+            if partners := set(probes.possible_partners(member)):
+                places |= partners
+                probed.add(member.node)
+        probing = {probes.members[place].node for place in places}
+        name = xxhash.xxh3_128_digest(repr((sorted(probing), sorted(probed))).encode())
+        yield from ((name, node, node in probing, node in probed) for node in probing | probed)
+
+
+def _verify(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[tuple[int, int]]:
+    """Enough links, confirmed on the full sets, to connect all that is linked in each cell."""
+    chunks = text_chunks(batches)
+    members = (_members(chunk, ShingleSets.of(chunk["text"], similarity.shingle_words).each()) for chunk in chunks)
+    for probes, others in _cells(chain.from_iterable(members), similarity.percent):
+        for member in others:
+            for place in probes.possible_partners(member):
+                partner, component = probes.members[place], probes.components[place]
+                if component != member.component:
+                    shared = len(np.intersect1d(partner.shingles, member.shingles, assume_unique=True))
+                    if 100 * shared >= similarity.percent * (partner.size + member.size - shared):
+                        probes.components[probes.components == component] = member.component
+                        yield partner.node, member.node
+
+
+def _each_row(rows: DataFrame, find: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple]], schema: str) -> DataFrame:
+    """Apply a function that turns a task's batches into tuples."""
+
+    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = find(batches)
+        while columns := list(zip(*islice(found, _BLOCK_NODES))):
+            yield pa.record_batch(dict(zip((field.split()[0] for field in schema.split(",")), map(list, columns))))
+
+    return rows.mapInArrow(in_batches, schema)
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -247,16 +307,18 @@ def _connect(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> Data
 
     def links_in(cells: DataFrame, known: DataFrame) -> DataFrame:
         summaries = known.select("node", "component", "size", "parity")
-        pairs = _by_cell(cells, summaries).mapInArrow(partial(_screen, percent=similarity.percent), "a long, b long")
-        in_stars = _by_cell(_stars(pairs), full_texts)
-        return stored(in_stars.mapInArrow(partial(_verify, similarity=similarity), "a long, b long"))
+        screen, verify = partial(_screen, percent=similarity.percent), partial(_verify, similarity=similarity)
+        needed = _each_row(_by_cell(cells, summaries), screen, "cell binary, node long, probes boolean, probed boolean")
+        with_texts = _by_cell(needed.distinct(), full_texts.join(summaries, "node"))
+        return stored(_each_row(with_texts, verify, "a long, b long"))
 
     to_centres = members.where("node != centre").select("centre", "node").toDF("a", "b")
     links = links_in(_stars(to_centres), suspects.withColumn("component", F.col("node")))
     components = _components(links)
     known = suspects.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    undecided = _thin_crowds(_with_apart(members, components), full_texts.join(known, "node"), similarity)
-    further = links_in(_blocks(undecided), known)
+    marked = _with_apart(members.join(suspects.select("node", "size"), "node"), components)
+    texts_by_component = full_texts.join(known.select("node", "component", "size"), "node")
+    further = links_in(_blocks(_hopeful(marked, texts_by_component, similarity)), known)
     return components if further.isEmpty() else _components(links.union(further))
 
 

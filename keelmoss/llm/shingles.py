@@ -7,10 +7,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from keelmoss.llm.arrays import GOLDEN, changes, owners, ranges, scramble
+from keelmoss.llm.arrays import GOLDEN, bounds_of, changes, owners, ranges, scramble
 from keelmoss.llm.words import Words
 
-PARITY_BITS = 2048
+_LEAST_PARITY_BITS = 1024
 
 _EMPTY = np.iinfo(np.uint64).max
 
@@ -80,11 +80,20 @@ class ShingleSets:
             keys = scramble(keys * GOLDEN + minima)
         return keys.view(np.int64)
 
-    def parities(self) -> np.ndarray:
-        """A row of bytes per set, in which each shingle flips one bit.
+    def parities(self) -> tuple[np.ndarray, np.ndarray]:
+        """A bitmap per set, in which each shingle flips one bit: all their bytes end to end, and the bounds.
 
-        Shared shingles cancel, so two rows never differ in more bits than their sets do in shingles.
+        Shared shingles cancel, so two bitmaps never differ in more bits than their sets do in shingles. Each has at
+        least two bits per shingle, and so tells as much about a long text as about a short one.
         """
-        cells = owners(self.sizes) * PARITY_BITS + (self.hashes % PARITY_BITS).view(np.int64)
-        flips = np.bincount(cells, minlength=len(self.sizes) * PARITY_BITS).astype(np.uint8)
-        return np.packbits(flips.reshape(-1, PARITY_BITS) & 1, axis=1)
+        bits = 1 << np.ceil(np.log2(np.maximum(2 * self.sizes, _LEAST_PARITY_BITS))).astype(np.int64)
+        bounds, own = bounds_of(bits), owners(self.sizes)
+        flips = np.bincount(bounds[own] + (self.hashes.view(np.int64) & bits[own] - 1), minlength=bounds[-1])
+        return np.packbits(flips.astype(np.uint8) & 1), bounds // 8
+
+
+def differing_bits(bitmaps: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """In how many bits each row of parities differs from another bitmap, the wider one folded onto the narrower."""
+    width = min(bitmaps.shape[1], len(other))
+    left, right = (np.bitwise_xor.reduce(each.reshape(len(each), -1, width), axis=1) for each in (bitmaps, other[None]))
+    return np.bitwise_count(left ^ right).sum(axis=1, dtype=np.int64)

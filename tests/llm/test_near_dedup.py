@@ -9,7 +9,7 @@ import pytest
 
 from keelmoss.llm import near_dedup, queries
 from keelmoss.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_groups
-from keelmoss.llm.shingles import ShingleSets
+from keelmoss.llm.shingles import ShingleSets, differing_bits
 from tests.builders import bag, values
 from tests.llm.corpora import assert_keeps_clashing_columns, documents, odd_rows, with_clashing_columns, words_of
 
@@ -50,12 +50,14 @@ def test_shingle_sets_have_the_sizes_of_plain_ones():
 def test_every_bin_fills_and_agreement_estimates_the_similarity(size):
     texts = [numbered_words(f"p{pair}w", 0, end) for pair in range(40) for end in (size, size * 4 // 5)]
     sets = ShingleSets.of(pa.array(texts), 1)
-    sketches, parities = sets.sketches(192), sets.parities()
+    sketches, (parities, bounds) = sets.sketches(192), sets.parities()
     agreement = (sketches[::2] == sketches[1::2]).mean(axis=1)
     assert sketches.max() < np.iinfo(np.uint64).max
     assert agreement.mean() == pytest.approx(0.8, abs=0.02) and agreement.std() < 0.04
     assert not (sketches[:-2] == sketches[2:]).any()
-    assert np.bitwise_count(parities[::2] ^ parities[1::2]).sum(axis=1).max() <= size // 5
+    bitmaps = np.split(parities.view(np.uint64), bounds[1:-1] // 8)
+    unshared = [differing_bits(one[None], other)[0] for one, other in zip(bitmaps[::2], bitmaps[1::2])]
+    assert max(unshared) <= size // 5 < 1.2 * np.mean(unshared)
 
 
 def test_the_bands_follow_the_threshold():
@@ -83,18 +85,19 @@ def test_groups_equal_brute_force_on_crowds_chains_and_borderline_pairs(spark, m
     assert bag(groups) == brute_force(rows, 4)
 
 
-def test_a_passage_in_every_document_leads_to_hardly_any_comparison_in_blocks(spark, monkeypatch):
-    monkeypatch.setattr(near_dedup, "_BLOCK_NODES", 16)
-    blocks, sizes = near_dedup._blocks, []
+@pytest.mark.parametrize("count, shared, own", [(600, 100, 14), (60, 4800, 1200)])
+def test_a_passage_in_every_document_leads_to_no_comparison_in_blocks(spark, monkeypatch, count, shared, own):
+    by_cell, rows_in_cells = near_dedup._by_cell, []
 
-    def measured_blocks(marked):
-        sizes.extend(count for _, count in marked.groupBy("bucket").count().collect())
-        return blocks(marked)
+    def counted(cells, details):
+        rows_in_cells.append(cells.count())
+        return by_cell(cells, details)
 
-    monkeypatch.setattr(near_dedup, "_blocks", measured_blocks)
-    rows = [(n, f"{numbered_words('a', 0, 100)} {numbered_words(f'b{n}x', 0, 14)}") for n in range(600)]
-    assert near_duplicate_groups(documents(spark, rows)).where("kept").count() == 600
-    assert max(sizes, default=0) <= 17
+    monkeypatch.setattr(near_dedup, "_by_cell", counted)
+    rows = [(n, f"{numbered_words('a', 0, shared)} {numbered_words(f'b{n}x', 0, own)}") for n in range(count)]
+    assert near_duplicate_groups(documents(spark, rows)).where("kept").count() == count
+    _, texts_sent_to_centres, *in_blocks = rows_in_cells
+    assert texts_sent_to_centres <= count and in_blocks == [0, 0]
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
