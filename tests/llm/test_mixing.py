@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from keelmoss.llm import frames, mixing, queries
@@ -74,6 +75,29 @@ def test_no_rows_give_none(spark):
     assert rates.isEmpty() and mixing.mix_sources(docs, rates).isEmpty()
 
 
+def plain_mix(rows):
+    """The query's rows for (doc_id, text, source), by filling sources one at a time and drawing each lot by hand."""
+    sizes = Counter()
+    for _, text, source in rows:
+        sizes[source] += len(words_of(text))
+    in_order = sorted(sizes, key=lambda source: (source is None, source))
+    weights, targets = {source: 1 + place % 3 for place, source in enumerate(in_order)}, {}
+    for source in sorted(sizes, key=lambda source: sizes[source] / weights[source]):
+        share = (sizes.total() - sum(targets.values())) / sum(weights.values())
+        targets[source] = min(3 * sizes[source], share * weights.pop(source))
+    for doc_id, text, source in rows:
+        content, lot = xxhash.xxh64_intdigest(text.encode(), 42), 42
+        for value, width in ((0, 4), (0, 4), (doc_id, 8), (content, 8)):
+            lot = xxhash.xxh64_intdigest(value.to_bytes(width, "little"), lot)
+        size, (repeats, chance) = len(words_of(text)), divmod(targets[source] / sizes[source], 1)
+        yield doc_id, size, sizes[source], pytest.approx(targets[source]), size * (repeats + (lot / 2**64 < chance))
+
+
+def test_the_query_equals_a_plain_mix_row_by_row(spark, sample_dir):
+    rows = values(queries.read_table(spark, sample_dir, "documents"), "doc_id", "text", "source")
+    assert values(queries.source_mix(spark, sample_dir)) == list(plain_mix(rows))
+
+
 def test_sample_sources_come_near_their_targets(spark, sample_dir):
     mix = queries.source_mix(spark, sample_dir).toPandas()
     assert len(mix) == 1000 and (mix["taken"] % mix["size"] == 0).all() and (mix["taken"] <= 3 * mix["size"]).all()
