@@ -1,8 +1,8 @@
 """Document fingerprints from locally consistent parsing.
 
 A fingerprint is the name of the text's root phrase, a colon, and the smallest names among its phrases of all
-levels, in hexadecimal. Equal texts have equal fingerprints, and texts that share passages share names wherever
-those passages lie.
+levels that have some least length, in hexadecimal. Equal texts have equal fingerprints, and texts that share
+passages share names wherever those passages lie.
 """
 
 from collections.abc import Iterator
@@ -21,15 +21,15 @@ from keelmoss.llm.parsing import parse
 SAMPLED_NAMES = 64
 
 # Unrelated texts of one language share many shorter phrases.
-_TELLING_BYTES = 8
+TELLING_BYTES = 8
 
 
-def _fingerprints(texts: pa.Array, names: int) -> pa.Array:
+def _fingerprints(texts: pa.Array, names: int, min_bytes: int) -> pa.Array:
     roots, tagged = np.zeros(len(texts), np.uint64), []
     for level in parse(texts):
         opening = level.starts == 0
         roots[level.texts[opening]] = level.names[opening]
-        telling = np.flatnonzero(level.lengths >= _TELLING_BYTES)
+        telling = np.flatnonzero(level.lengths >= min_bytes)
         tagged.append(level.texts[telling].view(np.uint64) << 32 | level.names[telling] >> 32)
     tags = np.arange(len(texts) + 1, dtype=np.uint64) << 32
     in_order = np.sort(np.concatenate([*tagged, tags[:-1] | roots >> 32]))
@@ -39,12 +39,15 @@ def _fingerprints(texts: pa.Array, names: int) -> pa.Array:
     return pa.array([f"{root:016x}:{sample}" for root, sample in zip(roots.tolist(), samples)], pa.string())
 
 
-def fingerprint(text: Column, names: int = SAMPLED_NAMES) -> Column:
+def fingerprint(text: Column, names: int = SAMPLED_NAMES, min_bytes: int = TELLING_BYTES) -> Column:
     """The fingerprint of a whole text, with at most that many sampled names. It is never null.
 
+    Names are sampled from the root and the phrases of at least ``min_bytes``. Shorter ones count only through the
+    longer phrases that hold them; lower it to compare texts of a few words.
+
     A null text has the fingerprint of the empty one. Nothing but the text matters, and nothing is shuffled.
     """
-    return over_texts(text, partial(_fingerprints, names=names), "string")
+    return over_texts(text, partial(_fingerprints, names=names, min_bytes=min_bytes), "string")
 
 
 def likeness(left: Column, right: Column, names: int = SAMPLED_NAMES) -> Column:

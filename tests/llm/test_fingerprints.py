@@ -1,5 +1,5 @@
 import random
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from keelmoss.llm.arrays import GOLDEN, scramble
 from keelmoss.llm.fingerprints import fingerprint, likeness, phrases
 from keelmoss.llm.parsing import parse
 from tests.builders import frame, values
@@ -45,6 +46,48 @@ def test_a_passage_keeps_its_interior_phrases_at_any_offset(offset):
         assert set(alone[6:-6]) <= shifted
 
 
+def plain_phrases(text):
+    """The name and length of every phrase, symbol by symbol, from the lowest level to the root."""
+
+    def named(number):
+        return int(scramble(np.array([number % 2**64], np.uint64))[0])
+
+    level = [(byte, 1) for byte in text.encode()]
+    while True:
+        runs = [(symbol, len(list(copies))) for symbol, copies in groupby(level)]
+        symbols = [(named(name + copies * GOLDEN), length * copies) for (name, length), copies in runs]
+        colours = [name for name, _ in symbols]
+        for _ in range(4):
+            bits = [0] + [((own ^ before) & -(own ^ before)).bit_length() - 1 for before, own in pairwise(colours)]
+            colours = [2 * bit + (own >> bit & 1) for own, bit in zip(colours, bits)]
+        peaks = [at for at in range(2, len(colours) - 1) if colours[at - 1] < colours[at] > colours[at + 1]]
+        level = []
+        for start, end in pairwise([0, *peaks, len(symbols)]):
+            number = symbols[start][0] + end - start
+            for name, _ in symbols[start + 1 : end]:
+                number = number * GOLDEN + name
+            level.append((named(number), sum(length for _, length in symbols[start:end])))
+        yield from level
+        if len(level) == 1:
+            return
+
+
+@pytest.mark.parametrize("min_bytes", [1, 8])
+def test_with_room_for_all_names_likeness_is_the_exact_jaccard_of_a_plain_parse(spark, min_bytes):
+    draw = random.Random(7)
+    texts = ["abcdefg", "abcdefh", "a", "aaaaaaaaaabaaaé", whole := prose(draw, 200), whole[90:] + prose(draw, 40)]
+
+    def names(text):
+        *phrases, (root, _) = plain_phrases(text)
+        return {name >> 32 for name, length in phrases if length >= min_bytes} | {root >> 32}
+
+    one, other = (fingerprint(F.col(name), 10_000, min_bytes) for name in ("one", "other"))
+    pairs = frame(spark, "one string, other string", pairwise(texts))
+    for left, right, printed, near in values(pairs.withColumns({"print": one, "near": likeness(one, other, 10_000)})):
+        assert printed.split(":")[1] == "-".join(f"{name:08x}" for name in sorted(names(left)))
+        assert near == pytest.approx(len(names(left) & names(right)) / len(names(left) | names(right)))
+
+
 def test_likeness_follows_the_shared_part(spark):
     draw = random.Random(5)
     many = " ".join(a + b for a in "bcdfghklmnprst" for b in "aeiou")
