@@ -103,12 +103,16 @@ def keep_bitmaps(docs: DataFrame, min_length: int = 10) -> DataFrame:
     )
 
 
-def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, counts: bool = False, keep_emptied: bool = True) -> DataFrame:
+def _has_line_of(length: int) -> Column:
+    return F.col("text").rlike(rf"(?=\S)[^\n]{{{length - 1},}}?\S") if length else F.lit(True)
+
+
+def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, counts: bool = False, least_own_line: int = 0) -> DataFrame:
     """Leave in each ``text`` the lines that its bitmap keeps. Without a bitmap it stays as it is, even if null.
 
     Args:
         counts: Add ``n_lines``, from before, and ``n_dropped``.
-        keep_emptied: Whether a row stays if it loses lines and has no word left.
+        least_own_line: A row that loses lines goes, unless it keeps one whose key has that many code points.
     """
     document, bitmap, lines = spare_names(docs, "document", "bitmap", "lines")
     table = bitmaps.select(F.col("document").alias(document), F.struct("n_dropped", "keep").alias(bitmap))
@@ -124,11 +128,14 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame, counts: bool = False, kee
         .join(table.hint("shuffle_hash"), document, "left")
         .withColumn(lines, split_once)
         .withColumns(results)
-        .where(F.lit(keep_emptied) | F.isnull(bitmap) | F.col("text").rlike(r"\S"))
+        .where(F.isnull(bitmap) | _has_line_of(least_own_line))
         .drop(document, bitmap, lines)
     )
 
 
-def drop_repeated_lines(docs: DataFrame, min_length: int = 10, keep_emptied: bool = True) -> DataFrame:
-    """The documents, with the same columns, without the lines that :func:`keep_bitmaps` gives to earlier ones."""
-    return apply_bitmaps(docs, keep_bitmaps(docs, min_length), keep_emptied=keep_emptied)
+def drop_repeated_lines(docs: DataFrame, min_length: int = 10, keep_stubs: bool = True) -> DataFrame:
+    """The documents, with the same columns, without the lines that :func:`keep_bitmaps` gives to earlier ones.
+
+    A *stub* is what is left of a copy: a document that lost every line that was long enough to be compared.
+    """
+    return apply_bitmaps(docs, keep_bitmaps(docs, min_length), least_own_line=0 if keep_stubs else min_length)

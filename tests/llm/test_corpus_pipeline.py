@@ -23,7 +23,7 @@ def outputs(spark, tmp_path_factory):
     """What each stage makes of a made-up corpus with planted insults, a footer and copies."""
     draw = random.Random(1)
     bodies = [f"{prose(draw, 100)} {'blockhead' * (n in TOXIC)}" for n in range(120)]
-    rows = [(n, f"{body}\n{FOOTER}", "aa", "books" if n % 3 else "web", 0) for n, body in enumerate(bodies)]
+    rows = [(n, f"{body}\nThe end.\n{FOOTER}", "aa", "books" if n % 3 else "web", 0) for n, body in enumerate(bodies)]
     rows += [(NEAR_COPY, f"{bodies[2]} too", "aa", "web", 0), (EXACT_COPY, *rows[3][1:]), *odd_rows()]
     docs = with_clashing_columns(documents(spark, rows))
     folder = write_folder(spark, tmp_path_factory.mktemp("corpus"), docs, [(n, int(n in TOXIC)) for n in range(80)])
