@@ -21,7 +21,11 @@ from keelmoss.session import build_session
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the folder's labelled documents, and drop what the model rejects. Texts without words stay."""
+    """Learn from the folder's labelled documents, and drop what the model rejects.
+
+    Whole texts are judged one by one, so repeated rows share their fate. Null and empty texts show nothing suspect.
+    If the labels tell nothing apart, as when all of them are toxic, every row stays.
+    """
     model = toxicity.fit_toxicity_model(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return toxicity.drop_toxic(docs, model)
 
@@ -29,16 +33,22 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that an earlier document has, and count ``n_chars`` anew.
 
-    A document that loses all its words goes. One that was null or empty to begin with stays.
+    A document that loses all its lines of ten characters or more is a copy, and goes. One that was null or empty to
+    begin with stays, and lines of any length are compared whole. Rows with one id, repeated ones too, count as one
+    document and take no lines from each other.
     """
-    shortened = line_dedup.drop_repeated_lines(docs, keep_emptied=False)
+    shortened = line_dedup.drop_repeated_lines(docs, keep_stubs=False)
     if "n_chars" not in docs.columns:
         return shortened
     return shortened.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group that shares 80% of its five-word shingles. Texts without words are in none."""
+    """Keep the first of each group that shares 80% of its five-word shingles, over whole texts.
+
+    The first has the smallest id, a null one counting as the largest. Null and empty texts are in no group and stay.
+    Of rows that are equal in id and text, one stays.
+    """
     return near_dedup.drop_near_duplicates(docs)
 
 
@@ -46,13 +56,18 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and sample documents so that the sources, null last, weigh 1, 2, 3 in turn.
 
     The mix has about as many words as its input. A document occurs at most three times, always with its own id.
+    Null, empty and very long texts follow the rate of their source, and repeated rows are drawn alike.
     """
     weighted = mixing.with_cycled_weights(mixing.source_sizes(docs), SOURCE_WEIGHT_CYCLE)
     return mixing.mix_sources(docs, mixing.repetition_rates(weighted))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of each copy of a document, with its token ids and its place in a sequence."""
+    """One row per piece of each copy of a document, with its token ids and its place in a sequence.
+
+    A null or empty text is one piece of only the closing id, and a long one is cut into as many as it needs.
+    Repeated rows each get their pieces, and pieces of one length take their slots in the order of a hash.
+    """
     packed = packing.pack_pieces(packing.cut_pieces(docs))
     return packed.select("doc_id", "piece", "start", "length", "ids", "sequence_id", "offset")
 
