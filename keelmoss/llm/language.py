@@ -24,8 +24,7 @@ UNDETERMINED = "und"
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 MAX_LANGUAGES = 500
 
-# A longer run without white space is read as several words, so that one of them cannot hold up a whole chunk.
-_WORD_BYTES = 1024
+_VALUES_AT_ONCE = 1 << 22
 # The share of each language's probability that follows all languages together. Unseen pieces favour none.
 _POOLED_SHARE = 0.01
 
@@ -41,7 +40,7 @@ class LanguageModel:
 
 
 def _words(texts: pa.Array) -> Words:
-    return Words.of(pc.utf8_lower(texts)).windows(_WORD_BYTES, _WORD_BYTES)
+    return Words.of(pc.utf8_lower(texts))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,8 +104,8 @@ def fit_language_model(
         language = F.array_position(F.lit(list(sizes)), F.col("lang")) - 1
         word_counts = stored(
             sample_per_class(usable, "lang", sizes, texts_per_language, uniform(identity()))
+            .repartition(F.xxhash64("doc_id", "text"))
             .select(language.alias("language"), F.make_valid_utf8("text").alias("text"))
-            .repartition("text")
             .mapInArrow(_count_words, "language long, text binary, count long")
             .groupBy("language", "text")
             .agg(F.sum("count").alias("count"))
@@ -134,9 +133,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def identify(texts: pa.Array) -> pa.Array:
         words = _words(texts)
-        text_of = owners(words.counts)
-        sums = [np.bincount(text_of, column, len(texts)) for column in cache().rows(words).T]
-        evidence = np.column_stack(sums) + model.log_priors
+        text_of, evidence = owners(words.counts), np.tile(model.log_priors, (len(texts), 1))
+        at_once = _VALUES_AT_ONCE // len(model.languages)
+        for block in (slice(first, first + at_once) for first in range(0, len(text_of), at_once)):
+            columns = cache().rows(words.pick(block)).T
+            evidence += np.column_stack([np.bincount(text_of[block], column, len(texts)) for column in columns])
         posterior = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
         best = pa.array(model.languages).take(evidence.argmax(axis=1))
         has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False)

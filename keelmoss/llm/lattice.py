@@ -1,8 +1,7 @@
 """All the ways to spell words with the pieces of a vocabulary, and sums over them, for many words at once."""
 
 import base64
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
 from itertools import count, pairwise
 from pathlib import Path
 
@@ -13,6 +12,7 @@ from keelmoss.llm.arrays import bounds_of, changes, owners, ranges
 from keelmoss.llm.words import Words
 
 _SPACE, _NO_BYTE = 32, 256
+_VALUES_AT_ONCE = 1 << 22
 
 
 class Vocabulary:
@@ -41,74 +41,82 @@ class Vocabulary:
         return self._children.get_indexer(nodes << 9 | symbols) + 1
 
 
-@dataclass(frozen=True)
-class _Edges:
-    """Pieces of one length that end at one offset of their words, so at most one per word."""
-
-    offset: int
-    starts: np.ndarray
-    ends: np.ndarray
-    pieces: np.ndarray
+def _occurrences(byte_before: np.ndarray, vocabulary: Vocabulary) -> Iterator[np.ndarray]:
+    """Per length, the pieces that occur, as three rows: the nodes where they start and end, and their numbers."""
+    ends, nodes = np.arange(len(byte_before)), np.zeros(len(byte_before), np.int64)
+    for length in count(1):
+        nodes = vocabulary.descend(nodes, byte_before[ends - (length - 1)])
+        alive = np.flatnonzero(nodes)
+        ends, nodes = ends[alive], nodes[alive]
+        whole = np.flatnonzero(vocabulary.piece_at[nodes] >= 0)
+        yield np.array([ends[whole] - length, ends[whole], vocabulary.piece_at[nodes[whole]]], np.int32)
+        if not len(alive):
+            return
 
 
 class Lattice:
     """A node before, between and after the bytes of each word, and an edge for each piece that occurs in it.
 
-    Words are spelled with a leading space, as byte-level vocabularies expect.
+    Words are spelled with a leading space, as byte-level vocabularies expect. Every segmentation passes through a
+    node that no piece spans, so the sums factor there. The *parts* between such nodes are all computed side by side,
+    and a paragraph without spaces takes hardly more steps than a word.
     """
 
     def __init__(self, words: Words, vocabulary: Vocabulary) -> None:
-        self._node_counts = words.lengths + 2
-        bounds = bounds_of(self._node_counts)
-        self._firsts, self._lasts, self._size = bounds[:-1], bounds[1:] - 1, bounds[-1]
-        byte_before = np.full(self._size, _SPACE, np.int16)
-        byte_before[self._firsts] = _NO_BYTE
-        byte_before[ranges(self._firsts + 2, words.lengths)] = words.spelled()
-        offsets = ranges(0, self._node_counts).astype(np.min_scalar_type(self._node_counts.max(initial=0)))
-
-        self._edges: list[_Edges] = []
-        ends, nodes = np.argsort(offsets, kind="stable"), np.zeros(self._size, np.int64)
-        for length in count(1):
-            nodes = vocabulary.descend(nodes, byte_before[ends - (length - 1)])
-            alive = np.flatnonzero(nodes)
-            if not len(alive):
-                break
-            ends, nodes = ends[alive], nodes[alive]
-            whole = np.flatnonzero(vocabulary.piece_at[nodes] >= 0)
-            at, pieces = ends[whole], vocabulary.piece_at[nodes[whole]]
-            for low, high in pairwise([*np.flatnonzero(changes(offsets[at])), len(at)]):
-                self._edges.append(_Edges(offsets[at[low]], at[low:high] - length, at[low:high], pieces[low:high]))
-        self._edges.sort(key=lambda edges: edges.offset)
+        bounds = bounds_of(words.lengths + 2)
+        byte_before = np.full(bounds[-1], _SPACE, np.int16)
+        byte_before[bounds[:-1]] = _NO_BYTE
+        byte_before[ranges(bounds[:-1] + 2, words.lengths)] = words.spelled()
+        starts, ends, pieces = np.hstack(list(_occurrences(byte_before, vocabulary)))
+
+        opens = np.cumsum(np.bincount(starts + 1, minlength=bounds[-1]) - np.bincount(ends, minlength=bounds[-1])) == 0
+        opens[bounds[1:] - 1] = False
+        firsts, part = np.flatnonzero(opens), (np.cumsum(opens, dtype=np.int32) - 1)[starts]
+        self._word_bounds = np.searchsorted(firsts, bounds)
+        lasts = np.append(firsts, bounds[-1])[1:]
+        lasts[self._word_bounds[1:] - 1] -= 1
+        # Each part is moved on by one node, so that it shares none with the part before it.
+        self._firsts, self._lasts = firsts + np.arange(len(firsts)), lasts + np.arange(len(firsts))
+        self._size = bounds[-1] + len(firsts)
+
+        offsets = (ends - firsts[part]).astype(np.min_scalar_type((lasts - firsts).max(initial=0)))
+        order = np.argsort(offsets, kind="stable")
+        self._starts, self._ends, self._pieces = (starts + part)[order], (ends + part)[order], pieces[order]
+        # A step takes the edges of one length that end at one offset of their parts, so at most one per part.
+        self._opens_offset = changes(offsets[order])
+        self._steps = np.append(np.flatnonzero(self._opens_offset | changes(self._ends - self._starts)), len(order))
 
     def _forward(self, log_probs: np.ndarray) -> np.ndarray:
-        reach = np.full((self._size, *log_probs.shape[1:]), -np.inf, log_probs.dtype)
-        reach[self._firsts] = 0
-        offset = None
-        for edges in self._edges:
-            arriving = reach.take(edges.starts, axis=0) + log_probs.take(edges.pieces, axis=0)
-            if edges.offset == offset:
-                arriving = _log_sum(arriving, reach.take(edges.ends, axis=0))
-            reach[edges.ends], offset = arriving, edges.offset
+        reach = np.zeros((self._size, *log_probs.shape[1:]), log_probs.dtype)
+        for low, high in pairwise(self._steps):
+            arriving = reach.take(self._starts[low:high], axis=0) + log_probs.take(self._pieces[low:high], axis=0)
+            ends = self._ends[low:high]
+            reach[ends] = arriving if self._opens_offset[low] else _log_sum(arriving, reach.take(ends, axis=0))
         return reach
 
     def log_likelihoods(self, log_probs: np.ndarray) -> np.ndarray:
         """The forward algorithm: per word, the log of the summed probabilities of all its segmentations.
 
-        ``log_probs`` has a row per piece, and may have a column per model.
+        ``log_probs`` has a row per piece, and may have a column per model. Memory does not grow with their number.
         """
-        return self._forward(log_probs)[self._lasts]
+        models, at_once = log_probs.reshape(len(log_probs), -1), 1 + _VALUES_AT_ONCE // (1 + self._size)
+        sums = np.zeros((len(self._word_bounds) - 1, models.shape[1]))
+        for first in range(0, models.shape[1] if self._size else 0, at_once):
+            parts = self._forward(np.ascontiguousarray(models[:, first : first + at_once]))[self._lasts]
+            sums[:, first : first + at_once] = np.add.reduceat(parts, self._word_bounds[:-1], dtype=np.float64)
+        return sums.reshape(len(sums), *log_probs.shape[1:])
 
     def expected_counts(self, log_probs: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """How often one model expects each piece to be used, if word ``i`` occurs ``weights[i]`` times."""
         forward = self._forward(log_probs)
         backward = np.full(self._size, -np.inf)
-        backward[self._lasts] = -forward[self._lasts]
-        weight_at = weights[owners(self._node_counts)]
+        backward[self._lasts] = np.log(weights)[owners(np.diff(self._word_bounds))] - forward[self._lasts]
         counts = np.zeros(len(log_probs))
-        for edges in reversed(self._edges):
-            onward = backward[edges.ends] + log_probs[edges.pieces]
-            np.add.at(counts, edges.pieces, weight_at[edges.ends] * np.exp(forward[edges.starts] + onward))
-            backward[edges.starts] = _log_sum(onward, backward[edges.starts])
+        for high, low in pairwise(self._steps[::-1]):
+            starts, ends, pieces = self._starts[low:high], self._ends[low:high], self._pieces[low:high]
+            onward = backward[ends] + log_probs[pieces]
+            np.add.at(counts, pieces, np.exp(forward[starts] + onward))
+            backward[starts] = _log_sum(onward, backward[starts])
         return counts
 
 

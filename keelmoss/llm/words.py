@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from keelmoss.llm.arrays import GOLDEN, binary_runs, bounds_of, changes, flat_bytes, owners, ranges, scramble
+from keelmoss.llm.arrays import GOLDEN, binary_runs, bounds_of, changes, flat_bytes, ranges, scramble
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _HASHED_IN_BULK = 32
@@ -71,15 +71,6 @@ class Words:
         starts = self.starts[chosen]
         return Words(self.data, starts, self.lengths[chosen], np.array([0, len(starts)]))
 
-    def windows(self, size: int, step: int) -> "Words":
-        """Replace each word of more than ``size`` bytes by windows, ``step`` bytes apart, that cover all of it."""
-        if not (self.lengths > size).any():
-            return self
-        counts = 1 + (np.maximum(self.lengths - size, 0) + step - 1) // step
-        word, skipped = owners(counts), ranges(0, counts) * step
-        lengths = np.minimum(self.lengths[word] - skipped, size)
-        return Words(self.data, self.starts[word] + skipped, lengths, bounds_of(counts)[self.bounds])
-
     def spelled(self) -> np.ndarray:
         """The bytes of the words end to end."""
         return self.data[ranges(self.starts, self.lengths)]

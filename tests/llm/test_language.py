@@ -1,5 +1,6 @@
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -59,6 +60,39 @@ def test_unseen_short_texts_get_their_language_in_any_case(spark, model):
     assert all(lang == predicted and 0.5 < score <= 1 for lang, predicted, score in found)
 
 
+def plain_log_likelihoods(word, numbers, log_probs):
+    spelling, reach = f" {word}".encode(), [np.zeros(log_probs.shape[1])]
+    for end in range(1, len(spelling) + 1):
+        starts = [start for start in range(max(0, end - 40), end) if spelling[start:end] in numbers]
+        reach.append(np.logaddexp.reduce([reach[start] + log_probs[numbers[spelling[start:end]]] for start in starts]))
+    return reach[-1]
+
+
+def test_scores_equal_a_plain_forward_algorithm_also_for_long_runs_without_spaces(spark, model):
+    draw, numbers = random.Random(5), {piece: number for number, piece in enumerate(model.vocabulary.pieces)}
+    runs = [prose(draw, 1000).replace(" ", ""), "ta" * 2000, "中文的句子没有空格" * 150]
+    expected = [plain_log_likelihoods(run, numbers, model.log_probs) for run in runs]
+    found = Lattice(Words.of(pa.array(runs)), model.vocabulary).log_likelihoods(model.log_probs)
+    assert found == pytest.approx(np.array(expected), rel=1e-4)
+
+    texts = ["tat", "Er re", "q", "mom lil", runs[0]]
+    identified = identify_languages(documents(spark, enumerate(texts)), model)
+    for text, predicted, score in values(identified, "text", "lang_pred", "score"):
+        words = (plain_log_likelihoods(word, numbers, model.log_probs) for word in text.lower().split())
+        evidence = sum(words, model.log_priors)
+        assert predicted == model.languages[evidence.argmax()]
+        assert score == pytest.approx(np.exp(evidence.max() - np.logaddexp.reduce(evidence)), rel=1e-4)
+
+
+def test_memory_does_not_grow_with_the_number_of_languages():
+    lattice = Lattice(Words.of(pa.array(["".join(random.Random(6).choices("abc", k=200_000))])), VOCABULARY)
+    tracemalloc.start()
+    lattice.log_likelihoods(np.full((len(VOCABULARY.pieces), 200), -5, np.float32))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 50e6
+
+
 def test_the_whole_text_decides_and_not_its_start(spark, model):
     draw = random.Random(4)
     text = f"{prose(draw, 5000, SYLLABLES['aa'])} {prose(draw, 20_000, SYLLABLES['bb'])}"

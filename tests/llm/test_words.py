@@ -36,12 +36,6 @@ def test_hashes_tell_apart_words_that_differ_in_any_byte():
     assert (hashes[: len(spellings)] == hashes[len(spellings) :]).all()
 
 
-def test_windows_cover_long_words_whole():
-    windows = Words.of(pa.array(["abcdefg hi", None, "jklmn"])).windows(4, 2)
-    assert windows.to_arrow().to_pylist() == [b"abcd", b"cdef", b"efg", b"hi", b"jklm", b"lmn"]
-    assert windows.counts.tolist() == [4, 0, 2]
-
-
 @pytest.mark.parametrize("cache_bytes", [64, 1 << 26], ids=["crowded", "roomy"])
 def test_the_cache_gives_what_computing_gives(monkeypatch, cache_bytes):
     monkeypatch.setattr(words_module, "_CACHE_BYTES", cache_bytes)
