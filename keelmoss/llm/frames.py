@@ -3,15 +3,18 @@
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import wraps
+from itertools import groupby, pairwise
+from operator import itemgetter
 from threading import Lock
 from typing import Any, TypeVar
 from weakref import WeakKeyDictionary
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from keelmoss.llm.arrays import text_chunks
+from keelmoss.llm.arrays import changes, text_chunks
 from keelmoss.sources.scratch import scratch_folder, scratch_scope
 
 BROADCAST_BYTES = 16 << 20
@@ -21,6 +24,7 @@ _cleanup_lock = Lock()
 _earlier_cleanups: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
 
 State = TypeVar("State")
+Batches = Iterator[pa.RecordBatch]
 
 
 def identity() -> Column:
@@ -147,6 +151,43 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, table_bytes: int, sprea
     return salted.join(per_lane.hint("shuffle_hash"), [key, lane], "left").drop(lane)
 
 
+def _runs(batches: Batches) -> Iterator[tuple[int, bool, pa.RecordBatch]]:
+    for batch in batches:
+        lanes, is_held = batch["lane"].to_numpy(), np.asarray(batch["is_held"].is_valid())
+        for start, end in pairwise([*np.flatnonzero(changes(lanes) | changes(is_held)), len(batch)]):
+            yield lanes[start], is_held[start], batch[start:end]
+
+
+class HeldRows:
+    """Rows that tasks hold by their ``key`` while other rows with that key stream past.
+
+    A key with more rows than the ``capacity`` is dealt into lanes, and the streamed rows visit each of them.
+    """
+
+    def __init__(self, rows: DataFrame, capacity: int, spread_by: str) -> None:
+        self._lanes = stored(rows.groupBy("key").agg(F.ceil(F.count("*") / capacity).alias("lanes")))
+        lane = F.xxhash64("key", F.pmod(F.xxhash64(spread_by), "lanes"))
+        self._rows = rows.join(self._lanes, "key").withColumns({"lane": lane, "is_held": F.lit(True)})
+
+    def meet(self, streamed: DataFrame, visit: Callable[[pa.RecordBatch, Batches], Batches], schema: str) -> DataFrame:
+        """What ``visit`` makes of each lane's held rows and the batches that stream past them."""
+        every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
+        visiting = streamed.join(self._lanes, "key").withColumn("lane", every_lane)
+        both = self._rows.unionByName(visiting.withColumn("lane", F.xxhash64("key", "lane")), allowMissingColumns=True)
+
+        def visit_lanes(batches: Batches) -> Batches:
+            for _, lane in groupby(_runs(batches), itemgetter(0)):
+                held = []
+                for is_held, runs in groupby(lane, itemgetter(1)):
+                    if is_held:
+                        held = [rows for *_, rows in runs]
+                    elif held:
+                        yield from visit(pa.concat_batches(held), (rows for *_, rows in runs))
+
+        in_lanes = both.drop("lanes").repartition(shuffle_width(streamed), "lane")
+        return in_lanes.sortWithinPartitions("lane", F.desc("is_held")).mapInArrow(visit_lanes, schema)
+
+
 def sample_per_class(rows: DataFrame, label: str, sizes: Mapping[Any, int], limit: int, lot: Column) -> DataFrame:
     """At most ``limit`` rows of each class in ``sizes``: those with the lowest ``lot``, a :func:`uniform` number.
 

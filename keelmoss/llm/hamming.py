@@ -1,11 +1,16 @@
 """Binary codes of vectors, and the substring tables that find every code near a given one."""
 
+from dataclasses import dataclass
+from functools import cached_property
+
 import numpy as np
 
 from keelmoss.llm.arrays import bounds_of, ranges
 
-SUBSTRING_BITS = 16
+WORD_BITS = 64
 
+# A cell holds the buckets of a table that differ only in so many last bits.
+_CELL_BITS = 16
 _FITTING_STEPS = 20
 
 
@@ -27,44 +32,82 @@ def learn_rotation(sample: np.ndarray, bits: int, seed: int = 0) -> np.ndarray:
 
 
 def encode(vectors: np.ndarray, rotation: np.ndarray) -> np.ndarray:
-    """A row of 16-bit substrings per vector: the signs of its rotated components."""
-    return np.packbits(vectors[:, : len(rotation)] @ rotation > 0, axis=1).view(np.uint16)
+    """A row of 64-bit words per vector: the signs of its rotated components."""
+    return np.packbits(vectors[:, : len(rotation)] @ rotation > 0, axis=1).view(np.uint64)
 
 
-def radius_for(cosines: np.ndarray, bits: int, margin: float) -> np.ndarray:
-    """The Hamming distance that the codes of vectors at these cosines seldom exceed.
+def radii(bits: int, margin: float) -> np.ndarray:
+    """For each Hamming distance, how far out the code of a vector can lie that is really as near as that suggests.
 
-    A bit differs with a probability of the angle over pi. ``margin`` counts standard deviations above the mean.
+    Each bit differs by chance, so ``margin`` counts the standard deviations of that many coin tosses.
     """
-    share = np.arccos(np.clip(cosines, -1, 1)) / np.pi
-    return np.minimum(np.floor(bits * share + margin * np.sqrt(bits * share * (1 - share))) + 1, bits).astype(np.int32)
+    distances = np.arange(bits + 1)
+    return np.minimum(distances + margin * np.sqrt(distances * (1 - distances / bits)) + 1, bits).astype(np.int32)
+
+
+class _Flips:
+    """All values of so many bits, by how many of these are set."""
+
+    def __init__(self, bits: int) -> None:
+        self._values = np.argsort(np.bitwise_count(np.arange(1 << bits)), kind="stable")
+        self._ends = np.cumsum(np.bincount(np.bitwise_count(self._values)))
+
+    def up_to(self, count: int) -> np.ndarray:
+        return self._values[: self._ends.take(count, mode="clip")]
 
 
-class SubstringTables:
-    """One table per substring of the codes, from each of its 65,536 values to the rows that have it.
+@dataclass(frozen=True)
+class Substrings:
+    """How codes are cut into substrings of ``width`` bits. Each has a table from its values to the codes with them.
 
-    Two codes of ``m`` substrings that differ in fewer than ``m * (f + 1)`` bits differ in at most ``f`` bits of some
-    substring. Probing all tables with up to ``f`` flipped bits therefore misses no code within that distance.
+    Two codes that differ in fewer than ``tables * (f + 1)`` bits differ in at most ``f`` bits of some substring.
+    Probing all tables with up to ``f`` flipped bits therefore misses no code within that distance. A table is cut into
+    *cells* by all but the ``local_bits`` of its values.
     """
 
-    def __init__(self, codes: np.ndarray) -> None:
-        self._codes = np.ascontiguousarray(codes.T)
-        self._table_starts = np.arange(len(self._codes), dtype=np.int32)[:, None] << SUBSTRING_BITS
-        self._rows = np.argsort(self._codes, axis=1, kind="stable").ravel()
-        buckets = (self._codes + self._table_starts).ravel()
-        self._sizes = np.bincount(buckets, minlength=len(self._codes) << SUBSTRING_BITS)
-        self._filled = self._sizes > 0
-        self._starts = bounds_of(self._sizes)
-        values = np.arange(1 << SUBSTRING_BITS, dtype=np.uint16)
-        self._flips = [values[np.bitwise_count(values) == count] for count in range(SUBSTRING_BITS + 1)]
-
-    def covered_by(self, flips: int) -> int:
-        """The distance within which probes with up to that many flips find every code."""
-        return len(self._codes) * (flips + 1) - 1
-
-    def probe(self, code: np.ndarray, flips: int) -> tuple[np.ndarray, np.ndarray]:
-        """The rows with a substring exactly ``flips`` bits from the code's, once for each, and their distances."""
-        buckets = ((code[:, None] ^ self._flips[flips]) + self._table_starts).ravel()
-        buckets = buckets[np.flatnonzero(self._filled.take(buckets))]
-        rows = self._rows[ranges(self._starts[buckets], self._sizes[buckets])]
-        return rows, np.bitwise_count(self._codes.take(rows, axis=1) ^ code[:, None]).sum(axis=0, dtype=np.int16)
+    tables: int
+    width: int
+    local_bits: int
+
+    @classmethod
+    def sized_for(cls, bits: int, n_codes: int) -> "Substrings":
+        """With about as many values as there are codes, so that a probe meets about one unrelated code."""
+        width = min(max(n_codes.bit_length(), 8), 32)
+        return cls(bits // width, width, min(width, _CELL_BITS))
+
+    @cached_property
+    def _cell_flips(self) -> _Flips:
+        return _Flips(self.width - self.local_bits)
+
+    def values(self, codes: np.ndarray) -> np.ndarray:
+        """A row of substrings per code."""
+        bits = np.unpackbits(codes.view(np.uint8), axis=1, count=self.tables * self.width)
+        return bits.reshape(len(codes), self.tables, self.width) @ (1 << np.arange(self.width))
+
+    def buckets(self, codes: np.ndarray) -> np.ndarray:
+        """A row per code, with its bucket in each table. Without its local bits, a bucket's number is its cell's."""
+        return np.arange(self.tables) << self.width | self.values(codes)
+
+    def probes(self, buckets: np.ndarray, flips: int) -> tuple[np.ndarray, np.ndarray]:
+        """For one code: the nearest bucket of each cell that so many flips reach, and how many are left there."""
+        spent = self._cell_flips.up_to(flips)
+        left = flips - np.bitwise_count(spent).astype(np.int32)
+        return (buckets[:, None] ^ spent << self.local_bits).ravel(), np.tile(left, self.tables)
+
+
+class Cell:
+    """The codes of one cell by their buckets."""
+
+    def __init__(self, substrings: Substrings, codes: np.ndarray, buckets: np.ndarray) -> None:
+        self._words, self._flips = np.ascontiguousarray(codes.T), _Flips(substrings.local_bits)
+        self._mask = (1 << substrings.local_bits) - 1
+        self._rows = np.argsort(buckets & self._mask)
+        self._sizes = np.bincount(buckets & self._mask, minlength=self._mask + 1)
+        self._filled, self._starts = self._sizes > 0, bounds_of(self._sizes)
+
+    def probe(self, code: np.ndarray, bucket: int, flips: int) -> tuple[np.ndarray, np.ndarray]:
+        """The rows in the buckets up to that many flips from one, and how far their whole codes are from ``code``."""
+        buckets = bucket & self._mask ^ self._flips.up_to(flips)
+        buckets = buckets.compress(self._filled.take(buckets))
+        rows = self._rows.take(ranges(self._starts.take(buckets), self._sizes.take(buckets)))
+        return rows, np.bitwise_count(self._words.take(rows, axis=1) ^ code[:, None]).sum(axis=0, dtype=np.int32)

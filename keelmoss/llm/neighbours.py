@@ -1,17 +1,17 @@
 """Approximate nearest neighbours by cosine, with multi-index hashing.
 
-A learned rotation turns each vector into a binary code. The index is dealt into shards of bounded size by id, so
-crowded regions and copies of one vector spread evenly, and blocks of queries visit every shard. There a query probes
-the substring tables at a growing Hamming radius and reranks what lies within it on the original floats. It stops
-at the radius beyond which a vector nearer than its current last neighbour is unlikely to lie.
+A learned rotation turns each vector into a binary code, whose substrings are the keys of as many tables. The tables
+are cut into cells, and a query goes only to the cells that its probes reach. It probes with more and more flipped
+bits, until it has every code within the radius beyond which one of its neighbours is unlikely to lie. All this moves
+only codes. The floats are then shuffled once, to rerank what lies within the radius.
 
 The work follows how near the neighbours are. Queries with close neighbours end after a few probes. For vectors
-without any structure the radius must be wide, and the probes then cost about as much as a scan.
+without any structure the radius must be wide, and the probes then touch every code a few times.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,15 +19,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from keelmoss.llm.arrays import binary_runs, flat_bytes, owners, ranges
-from keelmoss.llm.frames import stored, stores_result
-from keelmoss.llm.hamming import SUBSTRING_BITS, SubstringTables, encode, learn_rotation, radius_for
+from keelmoss.llm.frames import Batches, HeldRows, shuffle_width, stored, stores_result
+from keelmoss.llm.hamming import WORD_BITS, Cell, Substrings, encode, learn_rotation, radii
 from keelmoss.sources.files import Folder
 
 _HITS = "query_id long, vec_id long, score double"
+_NEAR_CODES = "name long, ids long, distance int, vec_id long"
 _SHARD_COMPONENTS = 1 << 22
-_BLOCK_COMPONENTS = 1 << 20
-# All shards are first searched with this many flips. Whatever one of them finds narrows the search of the others.
-_SCOUTING_FLIPS = 3
+_CELL_CODES = 1 << 18
+_QUERIES_AT_ONCE = 64
 
 
 @dataclass(frozen=True)
@@ -79,15 +79,15 @@ def _with_codes(vectors: DataFrame, rotation: np.ndarray) -> DataFrame:
     return vectors.withColumn("code", F.arrow_udf(codes, "binary")("embedding"))
 
 
-def build_index(vectors: DataFrame, bits: int = 128, sample_rows: int = 4096, seed: int = 0) -> VectorIndex:
-    """Give every usable row of ``vec_id`` and ``embedding`` a code of ``bits``, a multiple of 16.
+def build_index(vectors: DataFrame, bits: int = 256, sample_rows: int = 4096, seed: int = 0) -> VectorIndex:
+    """Give every usable row of ``vec_id`` and ``embedding`` a code of ``bits``, a multiple of 64.
 
     The rotation is learned from at most ``sample_rows`` vectors, drawn by hash. Rows without an id take no part,
     nor do vectors that are null, empty or zero or hold a null or non-finite component. Shorter vectors are padded
     with zeros. Other columns are not read.
     """
-    if bits < 1 or bits % SUBSTRING_BITS:
-        raise ValueError(f"bits must be a positive multiple of {SUBSTRING_BITS}")
+    if bits < 1 or bits % WORD_BITS:
+        raise ValueError(f"bits must be a positive multiple of {WORD_BITS}")
     usable = _usable(vectors)
     size, width = usable.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
     lot = F.xxhash64(F.lit(seed), "vec_id", "embedding")
@@ -100,11 +100,10 @@ def build_index(vectors: DataFrame, bits: int = 128, sample_rows: int = 4096, se
 class _Vectors:
     """A shard of the index or a block of queries, as arrays."""
 
-    def __init__(self, rows: pa.Table, width: int) -> None:
+    def __init__(self, rows: pa.RecordBatch, width: int) -> None:
         self.ids = rows["vec_id"].to_numpy()
-        matrix, self.lengths = _matrix(rows["embedding"].combine_chunks(), width)
+        matrix, self.lengths = _matrix(rows["embedding"], width)
         self.matrix = matrix[:, :width]
-        self.codes = flat_bytes(rows["code"].combine_chunks())[0].view(np.uint16).reshape(len(rows), -1)
 
     def nearest(self, rows: np.ndarray, queries: "_Vectors", query: int, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The best of these rows for a query, one per id and without its own, and their exact cosines."""
@@ -118,60 +117,107 @@ class _Vectors:
         return rows[list(best.values())], scores[list(best.values())]
 
 
-def _probe(shard: _Vectors, queries: _Vectors, radii: np.ndarray, k: int, margin: float) -> Iterator[tuple]:
-    tables, bits = SubstringTables(shard.codes), shard.codes.shape[1] * SUBSTRING_BITS
-    for query, radius in enumerate(radii):
-        best = waiting = distances = np.empty(0, np.int64)
-        for flips in range(SUBSTRING_BITS + 1):
-            found, found_distances = tables.probe(queries.codes[query], flips)
-            waiting, distances = np.append(waiting, found), np.append(distances, found_distances)
-            undecided = (distances > tables.covered_by(flips - 1)) & (distances <= radius)
-            waiting, distances = waiting[undecided], distances[undecided]
-            ring = waiting[distances <= tables.covered_by(flips)]
-            best, scores = shard.nearest(np.union1d(best, ring), queries, query, k)
-            if len(best) == k:
-                radius = min(radius, radius_for(scores[-1], bits, margin))
-            if radius <= tables.covered_by(flips):
-                break
-        yield best, scores
+def _codes(rows: pa.RecordBatch) -> np.ndarray:
+    return np.frombuffer(flat_bytes(rows["code"])[0].tobytes(), np.uint64).reshape(len(rows), -1)
 
 
-def _scan(shard: _Vectors, queries: _Vectors, k: int) -> Iterator[tuple]:
-    for query in range(len(queries.ids)):
-        yield shard.nearest(np.arange(len(shard.ids)), queries, query, k)
+def _in_cells(rows: pa.RecordBatch, row: np.ndarray, buckets: np.ndarray, substrings: Substrings) -> pa.RecordBatch:
+    placed = rows.take(row).append_column("bucket", pa.array(buckets))
+    return placed.append_column("key", pa.array(buckets >> substrings.local_bits))
 
 
-def _visit_shards(index: VectorIndex, queries: DataFrame, k: int, margin: float | None) -> DataFrame:
-    """Each query's best in each shard: by probing within its ``radius``, or without a margin by a full scan."""
-    width, asked = len(index.rotation), queries.count()
-    shards = max(1, math.ceil(index.size * width / _SHARD_COMPONENTS))
-    cores = queries.sparkSession.sparkContext.defaultParallelism
-    blocks = max(1, math.ceil(asked * width / _BLOCK_COMPONENTS), min(asked, cores // shards))
+def _file_codes(batches: Batches, substrings: Substrings) -> Batches:
+    for batch in batches:
+        row = np.repeat(np.arange(len(batch)), substrings.tables)
+        yield _in_cells(batch, row, substrings.buckets(_codes(batch)).ravel(), substrings)
 
-    def search(indexed: pa.Table, asking: pa.Table) -> pa.Table:
-        hits = []
-        if len(indexed) and len(asking):
-            shard, block = _Vectors(indexed, width), _Vectors(asking, width)
-            exact = margin is None
-            found = _scan(shard, block, k) if exact else _probe(shard, block, asking["radius"].to_numpy(), k, margin)
-            for query_id, (rows, scores) in zip(block.ids, found):
-                hits += [{"query_id": query_id, "vec_id": i, "score": s} for i, s in zip(shard.ids[rows], scores)]
-        schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-        return pa.Table.from_pylist(hits, schema)
 
-    def in_cells(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
-        placed = rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(own_count)))
-        placed = placed.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(other_count - 1))))
-        return placed.repartition(4 * min(shards * blocks, 64 * cores), "shard", "block")
+def _send_probes(batches: Batches, substrings: Substrings) -> Batches:
+    for batch in batches:
+        for first in range(0, len(batch), _QUERIES_AT_ONCE):
+            queries = batch[first : first + _QUERIES_AT_ONCE]
+            buckets, left = zip(*map(substrings.probes, substrings.buckets(_codes(queries)), queries["flips"].tolist()))
+            probes = _in_cells(queries, owners(list(map(len, left))), np.concatenate(buckets), substrings)
+            yield probes.append_column("left", pa.array(np.concatenate(left)))
 
-    indexed = in_cells(index.rows.where(F.lit(asked > 0)), "shard", shards, "block", blocks)
-    asking = in_cells(queries, "block", blocks, "shard", shards)
-    return indexed.groupBy("shard", "block").cogroup(asking.groupBy("shard", "block")).applyInArrow(search, _HITS)
 
+def _probe_cell(filed: pa.RecordBatch, probes: Batches, substrings: Substrings, k: int, widened: np.ndarray) -> Batches:
+    """The codes within each query's radius, which narrows if the cell alone has enough near ones.
 
-def _top(hits: DataFrame, k: int) -> DataFrame:
+    A code is reported only from the table in which its substring is nearest.
+    """
+    codes, ids = _codes(filed), filed["ids"].to_numpy()
+    cell, names = Cell(substrings, codes, filed["bucket"].to_numpy()), filed.select(["name", "ids"])
+    for batch in probes:
+        found, limits = [], (batch[name].tolist() for name in ("bucket", "left", "radius"))
+        for code, bucket, left, radius in zip(_codes(batch), *limits):
+            rows, distances = cell.probe(code, bucket, left)
+            enough = np.flatnonzero(np.cumsum(np.bincount(distances, ids.take(rows))) > k)
+            near = np.flatnonzero(distances <= min([radius, *widened[enough[:1]]]))
+            nearest_table = np.bitwise_count(substrings.values(codes[rows[near]] ^ code)).argmin(axis=1)
+            near = near[nearest_table == bucket >> substrings.width]
+            found.append((rows[near], distances[near]))
+        rows, distances = zip(*found)
+        hits = names.take(np.concatenate(rows)).append_column("distance", pa.array(np.concatenate(distances)))
+        yield hits.append_column("vec_id", batch["vec_id"].take(owners(list(map(len, rows)))))
+
+
+def _near_codes(queries: DataFrame, rows: DataFrame, bits: int, k: int, margin: float) -> DataFrame:
+    """For each query's ``vec_id``, the ``name`` of every code within its radius.
+
+    The radius lies a margin beyond the distance within which more than ``k`` ids have their code.
+    """
+    per_id = rows.select("code", F.row_number().over(Window.partitionBy("vec_id").orderBy("code")).alias("place"))
+    codes = stored(per_id.groupBy("code", F.xxhash64("code").alias("name")).agg(F.expr("count_if(place = 1) AS ids")))
+    substrings, widened = Substrings.sized_for(bits, codes.count()), radii(bits, margin)
+    placed = "bucket long, key long"
+    filed = codes.mapInArrow(partial(_file_codes, substrings=substrings), f"code binary, name long, ids long, {placed}")
+    tables = HeldRows(filed, _CELL_CODES, "name")
+    send = partial(_send_probes, substrings=substrings)
+    probe = partial(_probe_cell, substrings=substrings, k=k, widened=widened)
+
+    asking, settled = queries.select("vec_id", "code", F.lit(1).alias("flips"), F.lit(bits).alias("radius")), []
+    while not settled or not asking.isEmpty():
+        probes = asking.mapInArrow(send, f"vec_id long, code binary, flips int, radius int, {placed}, left int")
+        hits = stored(tables.meet(probes, probe, _NEAR_CODES))
+        within = F.sum(F.sum("ids")).over(Window.partitionBy("vec_id").orderBy("distance"))
+        reached = hits.groupBy("vec_id", "distance").agg(within.alias("within")).where(F.col("within") > k)
+        needed = reached.groupBy("vec_id").agg(F.get(F.lit(widened), F.min("distance")).alias("needed"))
+        judged = stored(asking.join(needed, "vec_id", "left").withColumn("radius", F.least("radius", "needed")))
+        needed_flips = F.floor(F.col("radius") / substrings.tables).cast("int")
+        done = needed_flips <= F.col("flips")
+        settled.append(hits.join(judged.where(done), "vec_id").where("distance <= radius").select("vec_id", "name"))
+        asking = judged.where(~done).withColumn("flips", F.least(needed_flips, 2 * F.col("flips") + 1)).drop("needed")
+    return reduce(DataFrame.union, settled)
+
+
+def _rerank(indexed: pa.RecordBatch, batches: Batches, width: int, k: int) -> Batches:
+    """Each query's best in a shard: among the codes that it ``names``, or without that column among all rows."""
+    by_name = "names" in indexed.column_names
+    indexed = indexed.sort_by("name") if by_name else indexed
+    shard = _Vectors(indexed, width)
+    for batch in batches:
+        queries, found = _Vectors(batch, width), []
+        for query in range(len(batch)):
+            if not by_name:
+                rows = np.arange(len(indexed))
+            else:
+                names, wanted = indexed["name"].to_numpy(), batch["names"][query].values.to_numpy()
+                firsts, ends = np.searchsorted(names, wanted), np.searchsorted(names, wanted, side="right")
+                rows = ranges(firsts, ends - firsts)
+            found.append(shard.nearest(rows, queries, query, k))
+        best, scores = zip(*found)
+        hits = {"vec_id": shard.ids[np.concatenate(best)], "score": np.concatenate(scores)}
+        yield pa.record_batch({"query_id": np.repeat(queries.ids, list(map(len, best))), **hits})
+
+
+def _best(rows: DataFrame, queries: DataFrame, width: int, k: int) -> DataFrame:
+    """Rank what each query finds in the shards that have its ``key``."""
+    shards = HeldRows(rows.drop("code"), 1 + _SHARD_COMPONENTS // width, "vec_id")
+    hits = shards.meet(queries.drop("code"), partial(_rerank, width=width, k=k), _HITS)
+    per_id = hits.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = hits.select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
+    ranked = per_id.select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
     return ranked.where(F.col("rank") <= k)
 
 
@@ -181,7 +227,7 @@ def _distinct_queries(queries: DataFrame, index: VectorIndex) -> DataFrame:
 
 
 @stores_result
-def nearest_neighbours(queries: DataFrame, index: VectorIndex, k: int, margin: float = 2.5) -> DataFrame:
+def nearest_neighbours(queries: DataFrame, index: VectorIndex, k: int, margin: float = 2.0) -> DataFrame:
     """Each query's ``k`` nearest found: ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the exact cosine.
 
     Queries are rows like those of :func:`build_index`, and unusable ones get no result. A query never finds its own
@@ -189,27 +235,25 @@ def nearest_neighbours(queries: DataFrame, index: VectorIndex, k: int, margin: f
     counts with its nearer vector, and one that asks twice does so with the vector that sorts first.
 
     Args:
-        margin: How many standard deviations the radius exceeds the expected distance of the last neighbour's code.
-            At 2.5 about 99 in 100 true neighbours are found; :func:`recall` measures it.
+        margin: How many standard deviations the radius exceeds the distance of the ``k`` nearest codes. At 2 about
+            99 in 100 true neighbours are found; :func:`recall` measures it.
     """
-    bits = index.rotation.shape[1]
-    scouting_radius = bits // SUBSTRING_BITS * (_SCOUTING_FLIPS + 1) - 1
-    asking = _distinct_queries(queries, index)
-    scouted = stored(_top(_visit_shards(index, asking.withColumn("radius", F.lit(scouting_radius)), k, margin), k))
-
-    def needed(scores: pa.Array) -> pa.Array:
-        return pa.array(radius_for(scores.to_numpy(), bits, margin))
-
-    last = scouted.where(F.col("rank") == k).select("query_id", F.arrow_udf(needed, "int")("score"))
-    with_radius = asking.join(last.toDF("vec_id", "radius"), "vec_id", "left").fillna({"radius": bits})
-    unsettled = stored(with_radius.where(F.col("radius") > scouting_radius))
-    settled = scouted.join(unsettled.select(F.col("vec_id").alias("query_id")), "query_id", "left_anti")
-    return settled.unionByName(_top(_visit_shards(index, unsettled, k, margin), k))
+    (width, bits), asking = index.rotation.shape, _distinct_queries(queries, index)
+    # Of the copies of one vector only the first ids can be anyone's neighbours. Tasks cut the rest before the shuffle.
+    copy = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    rows = stored(index.rows.withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy").distinct())
+    shard = F.pmod("name", F.lit(max(shuffle_width(queries), math.ceil(index.size * width / _SHARD_COMPONENTS))))
+    near = _near_codes(asking, rows, bits, k, margin)
+    wanted = near.groupBy("vec_id", shard.alias("key")).agg(F.collect_list("name").alias("names"))
+    named = rows.withColumn("name", F.xxhash64("code")).withColumn("key", shard)
+    return _best(named, wanted.join(asking, "vec_id"), width, k)
 
 
+@stores_result
 def exact_neighbours(queries: DataFrame, index: VectorIndex, k: int) -> DataFrame:
-    """What :func:`nearest_neighbours` approximates, by comparing blocks of queries with every vector."""
-    return _top(_visit_shards(index, _distinct_queries(queries, index), k, None), k)
+    """What :func:`nearest_neighbours` approximates, by taking the queries past every shard of the vectors."""
+    everywhere = (rows.withColumn("key", F.lit(0)) for rows in (index.rows, _distinct_queries(queries, index)))
+    return _best(*everywhere, len(index.rotation), k)
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:

@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from keelmoss.llm import queries
-from keelmoss.llm.hamming import SubstringTables, learn_rotation
+from keelmoss.llm.hamming import Cell, Substrings, encode, learn_rotation, radii
 from keelmoss.llm.neighbours import VectorIndex, build_index, exact_neighbours, nearest_neighbours, recall
 from tests.builders import frame, values
 from tests.llm.corpora import with_clashing_columns
@@ -23,15 +23,37 @@ def brute_force(matrix, asking, k):
         yield from ((query, rank, row, pytest.approx(cosines[row], abs=1e-12)) for rank, row in enumerate(nearest, 1))
 
 
-def test_probing_finds_every_code_within_the_radius():
+def probed_rows(substrings, codes, query, flips):
+    """The rows that one code's probes meet in all cells, as often as they do, and how far each is reported to be."""
+    buckets, met = substrings.buckets(codes), []
+    for bucket, left in zip(*substrings.probes(buckets[query], flips)):
+        own = buckets[:, bucket >> substrings.width]
+        filed = np.flatnonzero(own >> substrings.local_bits == bucket >> substrings.local_bits)
+        rows, distances = Cell(substrings, codes[filed], own[filed]).probe(codes[query], bucket, left)
+        met += zip(filed[rows], distances)
+    return met
+
+
+@pytest.mark.parametrize("substrings", [Substrings(4, 16, 16), Substrings(5, 12, 9)])
+def test_probing_finds_every_code_within_the_radius(substrings):
     draw = np.random.default_rng(1)
-    codes = np.packbits(draw.random((3000, 64)) < draw.random((3000, 1)) / 2, axis=1).view(np.uint16)
-    tables, distances, found = SubstringTables(codes), np.bitwise_count(codes ^ codes[0]).sum(axis=1), set()
+    codes = np.packbits(draw.random((3000, 64)) < draw.random((3000, 1)) / 2, axis=1).view(np.uint64)
+    distances = np.bitwise_count(codes ^ codes[0]).sum(axis=1)
     for flips in range(6):
-        rows, reported = tables.probe(codes[0], flips)
-        found |= set(rows)
-        assert (reported == distances[rows]).all()
-        assert set(np.flatnonzero(distances <= tables.covered_by(flips))) <= found
+        found = dict(probed_rows(substrings, codes, 0, flips))
+        assert all(reported == distances[row] for row, reported in found.items())
+        assert set(np.flatnonzero(distances < substrings.tables * (flips + 1))) <= found.keys()
+
+
+def test_among_clustered_vectors_the_codes_that_a_query_meets_grow_far_slower_than_the_table():
+    def codes_met(size):
+        draw = np.random.default_rng(size)
+        vectors = np.repeat(draw.standard_normal((size // 10, 64)), 10, axis=0) + 0.2 * draw.standard_normal((size, 64))
+        codes, substrings = encode(vectors, learn_rotation(vectors[:0], 256)), Substrings.sized_for(256, size)
+        radius = radii(256, 2.0)[np.sort(np.bitwise_count(codes ^ codes[0]).sum(axis=1))[5]]
+        return len(probed_rows(substrings, codes, 0, radius // substrings.tables))
+
+    assert codes_met(64 * 1000) < 8 * codes_met(1000)
 
 
 def test_the_learned_rotation_is_orthogonal_and_quantises_better_than_its_start():
@@ -43,8 +65,9 @@ def test_the_learned_rotation_is_orthogonal_and_quantises_better_than_its_start(
 
 
 def test_clusters_and_a_crowd_of_copies_are_searched_across_shards(spark, monkeypatch):
-    monkeypatch.setattr("keelmoss.llm.neighbours._SHARD_COMPONENTS", 400 * 24)
-    monkeypatch.setattr("keelmoss.llm.neighbours._BLOCK_COMPONENTS", 50 * 24)
+    monkeypatch.setattr("keelmoss.llm.neighbours._SHARD_COMPONENTS", 100 * 24)
+    monkeypatch.setattr("keelmoss.llm.neighbours._CELL_CODES", 150)
+    monkeypatch.setattr("keelmoss.llm.hamming._CELL_BITS", 8)
     draw = np.random.default_rng(3)
     matrix = draw.standard_normal((20, 24))[draw.integers(20, size=1200)] + 0.3 * draw.standard_normal((1200, 24)) + 1
     matrix[::3] = matrix[0]
@@ -80,7 +103,7 @@ def test_a_saved_index_is_searched_like_a_fresh_one_and_never_replaced(spark, tm
 def test_no_rows_give_none(spark):
     empty = build_index(vectors_of(spark, []))
     assert nearest_neighbours(vectors_of(spark, [(1, [1.0, 2.0])]), empty, 5).isEmpty()
-    with pytest.raises(ValueError, match="multiple of 16"):
+    with pytest.raises(ValueError, match="multiple of 64"):
         build_index(vectors_of(spark, []), bits=20)
 
 
