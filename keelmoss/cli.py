@@ -180,7 +180,6 @@ _STREAMS: dict[str, Callable[[_Call, str | None], StreamingQuery]] = {
 
 def _stream(call: _Call) -> None:
     """Run a streaming job on the files that arrive in the input folders."""
-    call.warehouse.window.follow(call.settings)
     _STREAMS[call.args.job](call, call.args.every).awaitTermination()
 
 

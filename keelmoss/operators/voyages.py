@@ -85,7 +85,7 @@ def voyage_changes(known: DataFrame, arrived: DataFrame) -> DataFrame:
 def load_days(visits: DataFrame) -> tuple[date, date]:
     """The first and the last ``change_date`` of dated visits; any one day if there are none."""
     first, last = visits.agg(F.min(CHANGE_DATE), F.max(CHANGE_DATE)).first()
-    return (first, last) if first else (date.min, date.min)
+    return (first, last) if first else (date(1970, 1, 1),) * 2
 
 
 def daily_voyage_changes(known: DataFrame, arrived: DataFrame, first_day: date, last_day: date) -> DataFrame:

@@ -123,7 +123,7 @@ class KeyedTable:
         table, outcomes = self.table, OUTCOMES if "outcome" in parts.bucketed.columns else ()
         schema = struct_of(table.schema, outcome=TEXT) if outcomes else table.schema
         figures = {name: F.count_if(F.col("outcome") == name) for name in outcomes}
-        paths = [table.new_load()]
+        commit, paths = table.begin_replacement(), [table.new_load()]
         rows, seen = observing(conform(parts.bucketed, schema), figures)
         with passing_entry(table.spark) as name:
             rows.write.bucketBy(parts.buckets, self.key).saveAsTable(name, "parquet", path=f"{table.uri}/{paths[0]}")
@@ -137,4 +137,4 @@ class KeyedTable:
         tags = {_LAYOUT: asdict(_Layout(self.key, parts.buckets, paths))}
         if outcomes:
             tags[_OUTCOMES] = {name: counts[name] for name in outcomes}
-        table.adopt(paths, schema, tags, counts["n_rows"])
+        commit(paths, tags, schema, counts["n_rows"])

@@ -15,6 +15,7 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from functools import partial
 from typing import Any
 from urllib.parse import unquote
 
@@ -207,9 +208,12 @@ class Table:
         """A name for the folder of a new load."""
         return f"load={datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
-    def adopt(self, loads: list[str], schema: StructType, tags: Tags, n_rows: int) -> None:
-        """Replace all rows by new loads that the caller has written into the table's folder."""
-        self._commit(self._current(), loads, tags, schema, n_rows)
+    def begin_replacement(self) -> Callable[[list[str], Tags, StructType, int], None]:
+        """For callers that write loads into the table's folder themselves: the step that makes these its rows.
+
+        It takes the loads, their tags, their schema and their number of rows, and fails if the table changed since.
+        """
+        return partial(self._commit, self._current())
 
     def append(self, rows: DataFrame, tags: Tags | None = None) -> None:
         """Add rows."""

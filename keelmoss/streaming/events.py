@@ -10,7 +10,7 @@ from keelmoss.operators.events import KEPT, latest_deliveries
 from keelmoss.operators.vessels import usable_ids
 from keelmoss.plans.stages import rejected_pages, triage_event_pages
 from keelmoss.schemas import DATE, DOUBLE, INT, LONG, TEXT, struct_of
-from keelmoss.settings import DEFAULTS, Settings
+from keelmoss.settings import Settings
 from keelmoss.sources.scratch import materialise, materialise_columnar
 from keelmoss.sources.tables import TableSpec
 from keelmoss.sources.warehouse import Warehouse, stamped, with_load_time
@@ -32,10 +32,14 @@ DAILY_ACTIVITY = TableSpec(
 
 
 def ingest_event_pages(
-    pages: DataFrame, vessels: DataFrame, warehouse: Warehouse, settings: Settings = DEFAULTS, every: str | None = None
+    pages: DataFrame,
+    vessels: DataFrame,
+    warehouse: Warehouse,
+    settings: Settings | None = None,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Send each entry of a stream of pages to the ingested events or to a quarantine, and set bad pages aside."""
-    fleet_ids = materialise(usable_ids(vessels))
+    settings, fleet_ids = warehouse.window.follow(settings), materialise(usable_ids(vessels))
 
     def apply(batch: Batch) -> None:
         triaged = triage_event_pages(batch.rows, fleet_ids, settings)

@@ -25,12 +25,13 @@ from keelmoss.sources.changes import BATCH, CHANGE_DATE, MONTH, N_CHANGE, Change
 from keelmoss.sources.scratch import materialise, materialise_columnar
 from keelmoss.sources.tables import Table, TableSpec
 from keelmoss.sources.warehouse import Warehouse, stamped, with_load_time
+from keelmoss.sources.window import WindowConflict
 from keelmoss.streaming.batches import Batch, start_job, with_month
 from keelmoss.streaming.visits import VisitHistory
 
 _WATER = struct_of(sst_celsius=DOUBLE, chl_mg_m3=DOUBLE)
 _VESSEL_TALLIES = struct_of(struct_of(vessel_id=TEXT), TALLIES)
-_LOGGED_THROUGH = "logged_through"
+_LOGGED_THROUGH, _WINDOW = "logged_through", "window"
 
 LIVE_VOYAGES = change_log("live_voyages", UNNUMBERED_VOYAGES)
 VOYAGE_HISTORY = change_log("voyage_history", struct_of(struct_of(**{CHANGE_DATE: DATE}), UNNUMBERED_VOYAGES))
@@ -134,6 +135,9 @@ def maintain_scores(
     fleet_ids, visits = materialise(usable_ids(vessels)), VisitHistory(warehouse, "scored_visit_log")
     sampled = ChangeLog(warehouse.open(SAMPLED_VOYAGES))
     sailed, idled, scores = map(warehouse.open, (VOYAGE_TALLIES, IDLE_TALLIES, LIVE_SCORES))
+    window = warehouse.window.describe()
+    if scores.tags().get(_WINDOW, window) != window:
+        raise WindowConflict("the window moved since these scores began; stream them into a new warehouse")
 
     def scored(rows: DataFrame) -> DataFrame:
         return events_of_type(rows, PORT_VISIT, LOITERING, GAP).select("event_type", *VISIT_ORDER)
@@ -148,7 +152,7 @@ def maintain_scores(
             lambda: visits.take_in(batch, port_visits(arrived)),
         )
         signals = materialise_columnar(signals_from_tallies(fleet_ids, sailed.read(), idled.read()))
-        scores.replace(stamped(score_fleet(signals, settings)), batch.tags)
+        scores.replace(stamped(score_fleet(signals, settings)), {**batch.tags, _WINDOW: window})
 
     return start_job("maintain_scores", scored(events), warehouse, apply, every)
 

@@ -18,7 +18,9 @@ from keelmoss.operators.ordered import pair_changes
 from keelmoss.operators.voyages import derive_voyages
 from keelmoss.queries.sql import statement
 from keelmoss.schemas import DATE, TEXT, struct_of
+from keelmoss.settings import Settings
 from keelmoss.sources.changes import ChangeLog, change_log, difference, resulting_rows
+from keelmoss.sources.window import WindowConflict
 from keelmoss.streaming import idling, voyages
 from keelmoss.streaming.compaction import compact
 from tests.builders import bag, event, frame, july, records, values
@@ -126,3 +128,7 @@ def test_a_withdrawn_voyage_takes_back_its_own_sample_though_the_grid_changed(wa
     compact(warehouse, "voyage_tallies")
     maintain_scores(deliver([visit(10)]), warehouse, 303.15).awaitTermination()
     assert values(voyages.live_scores(warehouse), "n_voyages", "avg_sst_celsius") == [(2, 30.0)]
+
+    warehouse.window.record(Settings(date_from=date(2025, 8, 1)))
+    with pytest.raises(WindowConflict):
+        maintain_scores(deliver([]), warehouse)
