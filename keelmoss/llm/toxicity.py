@@ -91,14 +91,14 @@ class ToxicityModel:
 
 
 def _evidence(texts: pa.Array, machine: KernelMachine, training: Training) -> np.ndarray:
-    """Per text: 1 for the intercept, its sentences' highest margins from 0 (clean) to 4, and the log of its length.
+    """Per text: 1 for the intercept, its sentences' highest margins from -1 (clean) to 3, and the log of its length.
 
     A longer text has more chances to resemble an insult by accident.
     """
     sentences = Sentences.of(texts, training.kernel)
     sums, _, _ = sentences.best_stretches(machine.gains(sentences.symbols), training.longest_stretch, _TOP_MARGINS)
     lengths = np.diff(sentences.bounds[sentences.text_bounds]) - training.kernel.reach
-    return np.column_stack([np.ones(len(texts)), np.clip(sums, 0, 4), np.log1p(lengths / 100)])
+    return np.column_stack([np.ones(len(texts)), np.clip(sums + _CLEAN_MARGIN, -1, 3), np.log1p(lengths / 100)])
 
 
 def _worst_stretches(examples: DataFrame, gains: _Gains, training: Training) -> pd.DataFrame:
@@ -166,8 +166,8 @@ def _alternate(examples: DataFrame, suspects: Suspects, training: Training) -> K
 def _calibrate(examples: DataFrame, machine: KernelMachine, training: Training) -> np.ndarray:
     """Logistic regression of the labels on the texts' evidence, by Newton steps.
 
-    The penalty prefers the highest margin, so one insult is enough unless the labels show otherwise. Length
-    can only excuse a text.
+    The penalty prefers the highest margin to all else, so one margin above 0 is enough unless the labels show
+    otherwise. Length can only excuse a text.
     """
     measure = partial(_evidence, machine=machine, training=training)
     column = over_texts(F.col("text"), lambda texts: pa.array(measure(texts).tolist()), "array<double>")
@@ -181,7 +181,7 @@ def _calibrate(examples: DataFrame, machine: KernelMachine, training: Training)
 
 
 def _regress(evidence: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    slopes, penalty = np.zeros(evidence.shape[1]), np.diag([1e-3, 0.05, *[0.2] * (_TOP_MARGINS - 1), 1.0])
+    slopes, penalty = np.zeros(evidence.shape[1]), np.diag([1.0, 0.05, *[0.2] * (_TOP_MARGINS - 1), 1.0])
     for _ in range(30):
         chance = _logistic(evidence @ slopes)
         curvature = evidence.T * (chance * (1 - chance)) @ evidence + penalty

@@ -99,7 +99,7 @@ def test_scores_equal_trying_every_stretch_of_every_sentence(spark, model):
                 gains.append(sum(weights[each] * weight for each, weight in features.items()) - 0.02 * len(word))
             runs = (slice(*ends) for ends in combinations(range(len(words) + 1), 2))
             margins.append(max(sum(gains[run]) for run in runs if len("".join(words[run])) <= 48) - 1)
-        highest = (min(margin, 3) + 1 for margin in sorted(margins, reverse=True)[:3])
+        highest = (min(margin, 3) for margin in sorted(margins, reverse=True)[:3])
         evidence = [1, *highest, math.log1p(len(string) / 100)]
         return 1 / (1 + math.exp(-np.dot(evidence, model.calibration)))
 
