@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from keelmoss.llm.arrays import binary_runs, bounds_of, changes, flat_bytes, owners, ranges, text_chunks
 from keelmoss.llm.frames import once_per_worker, spare_names, stored, stores_result
-from keelmoss.llm.spelling import Speller, TokenizerFile, spaced_words
+from keelmoss.llm.spelling import Spellers, TokenizerFile, spaced_words
 
 BROADCAST_PAIRS = 1 << 19
 
@@ -71,8 +71,8 @@ class _Aligner:
     """What a Python worker keeps between chunks."""
 
     def __init__(self, *files: TokenizerFile) -> None:
-        self.spellers = [Speller(file) for file in files]
-        self.n_ids = max(len(speller.token_bytes) for speller in self.spellers)
+        self.spellers = Spellers(*files)
+        self.n_ids = max(map(len, self.spellers.token_bytes))
         self.written_ids = pa.array([f"{number}{mark}" for mark in (",", "|", ";", "") for number in range(self.n_ids)])
 
 
@@ -81,15 +81,15 @@ class _Chunk:
 
     def __init__(self, texts: pa.Array, aligner: _Aligner) -> None:
         self._aligner = aligner
-        words = spaced_words(texts, all(speller.by_word for speller in aligner.spellers))
-        encoded = [speller.encode(words) for speller in aligner.spellers]
+        words = spaced_words(texts, aligner.spellers.by_word)
+        encoded = aligner.spellers.encode(words)
         text_of = owners(words.counts)
         sound = ~np.isin(text_of, text_of[np.minimum(*(counts for _, counts in encoded)) == 0])
         openers = np.flatnonzero(sound & (ranges(0, words.counts) % _WORDS_PER_POINTER == 0))
         tokens, pointers = [], []
-        for speller, (ids, counts) in zip(aligner.spellers, encoded):
+        for token_bytes, (ids, counts) in zip(aligner.spellers.token_bytes, encoded):
             ids, firsts = ids[np.repeat(sound, counts)], bounds_of(counts * sound)
-            tokens.append(_Tokens(ids, np.cumsum(speller.token_bytes.take(ids)), firsts[words.bounds]))
+            tokens.append(_Tokens(ids, np.cumsum(token_bytes.take(ids)), firsts[words.bounds]))
             pointers.append(firsts[openers])
         self.a, self.b = tokens
         state = np.stack([*pointers, np.append(pointers[0], len(self.a.ids))[1:]])

@@ -24,7 +24,7 @@ from keelmoss.llm.words import WordCache, Words
 
 _SPACE = 32
 _SPACE_MARK = "▁"
-_REMEMBERED_IDS = 1 << 23
+_REMEMBERED_IDS = 10_000_000
 _WORDS_PER_CALL = 2048
 
 # The bytes that a byte-level vocabulary writes as themselves. The others take the code points from 256 on, in order.
@@ -110,36 +110,52 @@ def spaced_words(texts: pa.Array, by_word: bool) -> Words:
     return Words(data, cuts[:-1], np.diff(cuts), np.searchsorted(cuts, bounds))
 
 
-class Speller:
-    """Encodes :func:`spaced_words` without special tokens, each distinct word once. Their strings are plain text."""
+class _Speller:
+    """One tokenizer, and the bytes of its tokens."""
 
     def __init__(self, file: TokenizerFile) -> None:
         loaded = _LOADERS[file.suffix](file.content)
         self.by_word = loaded.by_word
-        self.token_bytes = np.array([len(spelling) for spelling in loaded.spellings])
+        self.spellings = pa.array(loaded.spellings, pa.binary())
         self._encode = loaded.encode
-        self._spellings = pa.array(loaded.spellings, pa.binary())
-        self._pool = array("i")
-        self._cache = WordCache(self._encode_new, 2, np.uint32)
 
-    def _encode_new(self, words: Words) -> np.ndarray:
-        """Append the words' ids to the pool. Returns where each word's begin, and how many of them count."""
-        written, ids, counts = words.to_arrow(), array("i"), []
-        for first in range(0, len(written), _WORDS_PER_CALL):
-            encoded = self._encode(written.slice(first, _WORDS_PER_CALL).cast(pa.string()).to_pylist())
+    def encode_into(self, pool: array, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Append the words' ids to a pool. Returns where each word's begin, and how many of them count."""
+        ids, counts = array("i"), []
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            encoded = self._encode(words.slice(first, _WORDS_PER_CALL).cast(pa.string()).to_pylist())
             counts.extend(map(len, encoded))
             ids.extend(chain.from_iterable(encoded))
         bounds = bounds_of(counts)
-        spelled, token_bounds = flat_bytes(self._spellings.take(np.asarray(ids)))
-        faithful = np.asarray(pc.equal(binary_runs(spelled, token_bounds[bounds]), written))
-        starts = len(self._pool) + bounds[:-1]
-        self._pool.extend(ids)
-        return np.column_stack([starts, faithful * counts])
-
-    def encode(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all words end to end, and how many each has. A word that its tokens misspell has none."""
+        spelled, token_bounds = flat_bytes(self.spellings.take(np.asarray(ids)))
+        faithful = np.asarray(pc.equal(binary_runs(spelled, token_bounds[bounds]), words))
+        starts = len(pool) + bounds[:-1]
+        pool.extend(ids)
+        return starts, faithful * np.diff(bounds)
+
+
+class Spellers:
+    """Encodes :func:`spaced_words` with several tokenizers, each distinct word once.
+
+    No special tokens are added, and their strings inside a text are plain text.
+    """
+
+    def __init__(self, *files: TokenizerFile) -> None:
+        self._spellers = [_Speller(file) for file in files]
+        self.by_word = all(speller.by_word for speller in self._spellers)
+        self.token_bytes = [pc.binary_length(speller.spellings).to_numpy() for speller in self._spellers]
+        self._pool = array("i")
+        self._cache = WordCache(self._encode_new, 2 * len(files), np.uint32)
+
+    def _encode_new(self, words: Words) -> np.ndarray:
+        written = words.to_arrow()
+        return np.vstack([speller.encode_into(self._pool, written) for speller in self._spellers]).T
+
+    def encode(self, words: Words) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Per tokenizer: the ids of all words end to end, and how many each has. A misspelled word has none."""
         if len(self._pool) > _REMEMBERED_IDS:
             self._pool = array("i")
             self._cache.clear()
-        starts, counts = self._cache.rows(words).T.astype(np.int64, order="C")
-        return np.frombuffer(self._pool, np.int32)[ranges(starts, counts)], counts
+        places = self._cache.rows(words).T.astype(np.int64, order="C")
+        pool = np.frombuffer(self._pool, np.int32)
+        return [(pool[ranges(starts, counts)], counts) for starts, counts in zip(places[::2], places[1::2])]
