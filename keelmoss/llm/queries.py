@@ -64,15 +64,16 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in eight shards of nearly equal bytes, which keep equal texts together."""
-    return sharding.assign_shards(read_table(spark, data_dir, "documents"), 8).select(
+    # The result holds no text, so a digest stands in for it and no text is shuffled.
+    digests = read_table(spark, data_dir, "documents").select(
         "doc_id",
         sharding.stored_bytes().alias("size"),
         F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
-        F.lit("bytes").alias("law"),
-        "shard",
-        "slot",
-        F.lit(None).cast("int").alias("grown_shard"),
+        F.sha2("text", 256).alias("text"),
     )
+    law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    sharded = sharding.assign_shards(stored(digests), 8, size=F.col("size"))
+    return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
