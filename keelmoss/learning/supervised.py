@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from keelmoss.functions.numeric import is_finite
 from keelmoss.sources.models import ModelStore
-from keelmoss.sources.scratch import materialise
+from keelmoss.sources.scratch import materialise, scratch_folder, scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -39,6 +39,17 @@ def _inputs_of(rows: DataFrame) -> list[str]:
     return [name for name in rows.columns if name.startswith(_FEATURE)]
 
 
+@scratch_scope()
+def _fit(pipeline: Pipeline, training: DataFrame) -> PipelineModel:
+    """The model as it loads from storage, without its training summary.
+
+    A two-class summary holds the session, which Spark cannot send to tasks once it has observed a write.
+    """
+    path = f"{scratch_folder(training.sparkSession, 'model')}/fit"
+    pipeline.fit(training).save(path)
+    return PipelineModel.load(path)
+
+
 def ridge(**options: str) -> LinearRegression:
     """A linear model, solved in one pass. The slight penalty keeps it stable when features coincide."""
     return LinearRegression(solver="normal", regParam=1e-3, **options)
@@ -85,7 +96,7 @@ class Learner:
         if training.isEmpty():
             return unseen.withColumn(self.output, F.lit(None).cast(self.output_type))
         assembler = VectorAssembler(inputCols=_inputs_of(training), outputCol="features")
-        model = Pipeline(stages=[assembler, *self.estimators()]).fit(training)
+        model = _fit(Pipeline(stages=[assembler, *self.estimators()]), training)
         predicted = self.predict(model, unseen)
         evaluation = self._evaluate(predicted, truth, baseline)
         store.save(model, evaluation)
