@@ -94,6 +94,11 @@ def voyage_counts(voyages: DataFrame) -> DataFrame:
 
 def days_at_sea_summary(voyages: DataFrame) -> DataFrame:
     """One row: the voyage counts and the exact distribution of the known lengths, to two decimals."""
+    return summarise_lengths(voyage_counts(voyages), histogram(voyages, [], "days_at_sea"))
+
+
+def summarise_lengths(counts: DataFrame, lengths: DataFrame) -> DataFrame:
+    """:func:`days_at_sea_summary` from the one row of counts and a histogram of ``days_at_sea``."""
     days, copies = F.col("days_at_sea"), F.col("n_equal")
     count, total = F.sum(copies), F.sum(days * copies)
     squared_deviations = F.greatest(F.sum(days * days * copies) - total * total / count, F.lit(0.0))
@@ -106,12 +111,12 @@ def days_at_sea_summary(voyages: DataFrame) -> DataFrame:
         "p75_days": quantile("days_at_sea", 0.75),
         "max_days": F.max(days),
     }
-    distribution = histogram(voyages, [], "days_at_sea").agg(
+    distribution = lengths.agg(
         F.coalesce(count, F.lit(0)).alias("n_days_values"),
         *(round_scaled(value, DURATION_DIGITS).alias(name) for name, value in statistics.items()),
     )
-    counts = voyage_counts(voyages).select(F.struct("*")).scalar()
-    return distribution.withColumn("counts", counts).select("counts.*", *distribution.columns)
+    counted = distribution.withColumn("counts", counts.select(F.struct("*")).scalar())
+    return counted.select("counts.*", *distribution.columns)
 
 
 def route_matrix(voyages_with_water: DataFrame) -> DataFrame:

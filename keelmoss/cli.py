@@ -23,7 +23,7 @@ from keelmoss.sources.database import Database
 from keelmoss.sources.inputs import Inputs
 from keelmoss.sources.tables import Table
 from keelmoss.sources.warehouse import STAGE_TABLES, Warehouse
-from keelmoss.streaming import compaction, events, idling, ocean, voyages
+from keelmoss.streaming import compaction, events, idling, ocean, traffic, voyages
 
 PASSWORD_VARIABLE = "KEELMOSS_DB_PASSWORD"
 
@@ -145,10 +145,15 @@ def _status(call: _Call) -> None:
 
 
 def _compact(call: _Call) -> None:
-    """Rewrite the many small files that a stream leaves in a table. Stop the stream first."""
+    """Rewrite a stream's table whole, without the rows that were undone. Stop the stream first."""
     _print_unused(compaction.compact(call.warehouse, call.args.table))
 
 
+def _traffic(call: _Call) -> None:
+    """Bring the traffic reports up to date with the streamed voyages. The stream may keep running."""
+    traffic.publish_traffic(call.warehouse)
+
+
 _STREAMS: dict[str, Callable[[_Call, str | None], StreamingQuery]] = {
     "ingest": lambda call, every: events.ingest_event_pages(
         call.stream("event_pages"), call.warehouse.read("vessels"), call.warehouse, call.settings, every
@@ -263,6 +268,7 @@ def build_parser() -> argparse.ArgumentParser:
     look_up.add_argument("ids", nargs="+")
     command("status", _status, stored)
     command("compact", _compact, stored).add_argument("table")
+    command("traffic", _traffic, stored)
     stream = command("stream", _stream, inputs, stored, grids)
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--every", help="keep running at an interval such as '5 minutes'; else stop when caught up")

@@ -10,9 +10,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def histogram(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
-    """One row per group and non-null value: ``n_equal`` rows have it, ``n_below`` have less, of ``n_total``."""
-    counts = rows.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count("*").alias("n_equal"))
+def histogram(rows: DataFrame, groups: Sequence[str], value: str, copies: str | None = None) -> DataFrame:
+    """One row per group and non-null value: ``n_equal`` rows have it, ``n_below`` have less, of ``n_total``.
+
+    ``copies`` names a column of positive numbers that say how often each row counts.
+    """
+    n_equal = F.sum(copies) if copies else F.count("*")
+    counts = rows.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(n_equal.alias("n_equal"))
     ascending = Window.partitionBy(*groups).orderBy(value)
     whole_group = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return counts.withColumns(

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from keelmoss.schemas import DATE, LONG, struct_of
-from keelmoss.sources.tables import Table, TableSpec, Tags
+from keelmoss.sources.small_loads import merge_small_loads, paths_to_merge
+from keelmoss.sources.tables import Table, TableSpec, Tags, partition_of
 
 N_CHANGE = "n_change"
 
@@ -22,7 +23,10 @@ BATCH, CHANGE_DATE = "batch", "change_date"
 # The column by which history is partitioned, so that a batch can leave other months unread.
 MONTH = "month"
 
-_FOLDED_THROUGH = "folded_through"
+# A running stream keeps its newest batches apart, so that readers can lag by this many and still follow.
+FOLLOWED_BATCHES = 32
+
+_FOLDED_THROUGH, _COUNTED_THROUGH = "folded_through", "counted_through"
 _COPIES_AT_ONCE = 4096
 
 
@@ -60,6 +64,15 @@ def is_change_log(schema: StructType) -> bool:
     return {N_CHANGE, BATCH, MONTH} <= set(schema.names)
 
 
+def count_table(name: str, schema: StructType) -> TableSpec:
+    """The definition of a table that counts a log's rows by some of their columns; see :meth:`ChangeLog.count_into`."""
+    return TableSpec(name, struct_of(schema, **{N_CHANGE: LONG}))
+
+
+def _batch_of(path: str) -> int:
+    return int(partition_of(path)[0])
+
+
 class ChangeLog:
     """A table that :func:`change_log` defines."""
 
@@ -80,9 +93,26 @@ class ChangeLog:
         Raises:
             ValueError: If compaction has since folded that batch together with later ones.
         """
-        if 0 <= batch < self.table.tags().get(_FOLDED_THROUGH, -1):
+        paths = self._paths_after(batch)
+        if paths is None:
             raise ValueError(f"the changes after batch {batch} were compacted; start again from -1")
-        return self.table.read(only=lambda number, month: int(number) > batch)
+        return self.table.read_paths(paths)
+
+    def count_into(self, counts: Table) -> None:
+        """Bring a :func:`count_table` up to date, by appending what the batches that it lacks add and take away.
+
+        :func:`net` of its rows then says how many of the log's rows have each value. It records the last batch along
+        with the rows, so none counts twice, and the log's writer may keep running. Counts that lag behind a
+        compaction are made anew.
+        """
+        paths, store = self._paths_after(counts.tags().get(_COUNTED_THROUGH, -1)), counts.append
+        if paths is None:
+            paths, store = self.table.paths(), counts.replace
+        elif not paths:
+            return
+        changes = net(self.table.read_paths(paths).select(*counts.schema.names))
+        store(changes, {_COUNTED_THROUGH: max(map(_batch_of, paths), default=-1)})
+        merge_small_loads(counts, net)
 
     def rows(self, as_of: date | None = None) -> DataFrame:
         """The table as it is or, from a dated log, as it stood at the end of a day."""
@@ -96,3 +126,19 @@ class ChangeLog:
             newest = max(numbers)
             folded = F.greatest(BATCH, F.lit(newest - 1))
             self.table.compact(lambda changes: net(changes.withColumn(BATCH, folded)), {_FOLDED_THROUGH: newest - 1})
+
+    def fold_small_batches(self, newest: int) -> None:
+        """Fold small batches into one if too many have gathered, except the last ``FOLLOWED_BATCHES``."""
+        settled = [path for path in self.table.paths() if _batch_of(path) <= newest - FOLLOWED_BATCHES]
+        if paths := paths_to_merge(self.table, settled):
+            last = max(map(_batch_of, paths))
+            tags = {_FOLDED_THROUGH: max(last, self._folded_through())}
+            self.table.compact(lambda changes: net(changes.withColumn(BATCH, F.lit(last))), tags, only=paths)
+
+    def _folded_through(self) -> int:
+        return self.table.tags().get(_FOLDED_THROUGH, -1)
+
+    def _paths_after(self, batch: int) -> list[str] | None:
+        """``None`` if that batch was folded. The paths are listed first, so that a fold in between is noticed."""
+        paths = [path for path in self.table.paths() if _batch_of(path) > batch]
+        return None if 0 <= batch < self._folded_through() else paths

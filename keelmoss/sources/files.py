@@ -31,6 +31,10 @@ class Folder:
         """Whether the named entry is a folder."""
         return self._system.getFileStatus(self._at(name)).isDirectory()
 
+    def size_of(self, name: str) -> int:
+        """The bytes in the named entry and all that lies below it."""
+        return self._system.getContentSummary(self._at(name)).getLength()
+
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted names of the entries, leaving out hidden ones as Spark's readers do."""
         if not self.exists(subfolder):

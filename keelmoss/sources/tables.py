@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import partial
+from itertools import takewhile
 from typing import Any
 from urllib.parse import unquote
 
@@ -33,6 +34,9 @@ Partitions = Callable[..., bool]
 # Aggregates by name, to be computed over rows while they are written.
 Figures = Mapping[str, Column]
 
+# Turns some of a table's rows into fewer that mean the same.
+Condense = Callable[[DataFrame], DataFrame]
+
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -135,6 +139,10 @@ class Table:
             return 0
         return self._scan(version, version.paths).count() if version.n_rows is None else version.n_rows
 
+    def size_of(self, paths: Iterable[str]) -> int:
+        """The stored bytes in some of its :meth:`paths`."""
+        return sum(map(self._folder.size_of, paths))
+
     def tags(self) -> Tags:
         """The tags of the last replacement, updated by those of every change since."""
         return self._current().tags
@@ -218,7 +226,7 @@ class Table:
     def append(self, rows: DataFrame, tags: Tags | None = None) -> None:
         """Add rows."""
         version = self._current()
-        self._add(version, version.paths, rows, tags)
+        self._add(version, version.paths, rows, [], tags)
 
     def replace_partitions(self, rows: DataFrame, tags: Tags | None = None, emptied: Partitions | None = None) -> None:
         """Replace the partitions that ``rows`` has rows for. All others stay, except those that are ``emptied``."""
@@ -237,11 +245,20 @@ class Table:
         partition_by = [name.partition("=")[0] for name in folders] or self.partition_by
         return Table(self.spark, self._folder.path, self.schema, partition_by, self._when_changed)
 
-    def compact(self, condense: Callable[[DataFrame], DataFrame] | None = None, tags: Tags | None = None) -> None:
-        """Rewrite the many small loads of a stream as one load of well-sized files, through ``condense`` if given."""
+    def compact(
+        self, condense: Condense | None = None, tags: Tags | None = None, only: list[str] | None = None
+    ) -> None:
+        """Rewrite the many small loads of a stream as one load of well-sized files, through ``condense`` if given.
+
+        With ``only``, just these of its :meth:`paths` are rewritten, and the new load takes the place of the first.
+        """
         version = self._current()
-        rows = self._scan(version, version.paths)
-        self._add(version, [], (condense(rows) if condense else rows).hint("rebalance", *self.partition_by), tags)
+        chosen = set(version.paths if only is None else only)
+        earlier = list(takewhile(lambda path: path not in chosen, version.paths))
+        later = [path for path in version.paths[len(earlier) :] if path not in chosen]
+        rows = self._scan(version, sorted(chosen))
+        condensed = condense(rows) if condense else rows
+        self._add(version, earlier, condensed.hint("rebalance", *self.partition_by), later, tags)
 
     def unused_paths(self) -> list[str]:
         """The folders of replaced rows and failed loads. They can be deleted while no job uses the table."""
@@ -283,9 +300,10 @@ class Table:
             folders = self._contents(folders)
         return folders
 
-    def _add(self, version: _Version, kept: list[str], rows: DataFrame, tags: Tags | None) -> None:
+    def _add(self, version: _Version, earlier: list[str], rows: DataFrame, later: list[str], tags: Tags | None) -> None:
         schema = self._schema_of(version)
-        self._commit(version, kept + self._write(conform(rows, schema)), {**version.tags, **(tags or {})}, schema)
+        written = self._write(conform(rows, schema))
+        self._commit(version, earlier + written + later, {**version.tags, **(tags or {})}, schema)
 
     def _commit(
         self, base: _Version, paths: list[str], tags: Tags, schema: StructType, n_rows: int | None = None

@@ -1,14 +1,16 @@
-"""Tidying up after streams. Batches only append, so their tables gather small files and rows that later ones undo."""
+"""Tidying up after streams. They merge only their small loads, so large ones keep the rows that later batches undo."""
 
-from keelmoss.sources.changes import ChangeLog, is_change_log
+from keelmoss.sources.changes import ChangeLog, is_change_log, net
 from keelmoss.sources.tables import Table
 from keelmoss.sources.warehouse import Warehouse
-from keelmoss.streaming import events, visits, voyages
+from keelmoss.streaming import events, traffic, visits, voyages
 
 _CONDENSERS = {
     events.EVENT_VERSIONS.name: events.newest_versions,
     voyages.VOYAGE_TALLIES.name: voyages.add_up_tallies,
     voyages.IDLE_TALLIES.name: voyages.add_up_tallies,
+    traffic.ROUTE_LENGTHS.name: net,
+    traffic.ROUTE_VESSELS.name: net,
 }
 
 

@@ -59,7 +59,8 @@ def upsert_events(deliveries: DataFrame, warehouse: Warehouse, every: str | None
 
     def apply(batch: Batch) -> None:
         # Spark saves a batch's state only if its rows are computed, so a replayed batch computes them too.
-        batch.append_to(table, batch.rows if batch.is_new_to(table) else materialise_columnar(batch.rows))
+        versions = batch.rows if batch.is_new_to(table) else materialise_columnar(batch.rows)
+        batch.append_to(table, versions, newest_versions)
 
     return start_job("upsert_events", latest_deliveries(deliveries), warehouse, apply, every, output_mode="update")
 

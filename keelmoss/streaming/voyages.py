@@ -73,7 +73,7 @@ def log_voyage_changes(deliveries: DataFrame, warehouse: Warehouse, every: str |
             first_day, last_day = load_days(batch.rows)
             through = date.fromisoformat(log.table.tags().get(_LOGGED_THROUGH, first_day.isoformat()))
             changes = _by_arrival(visits.daily_changes(batch.rows, first_day, last_day, through))
-            log.record(changes, batch.number, {**batch.tags, _LOGGED_THROUGH: max(last_day, through).isoformat()})
+            batch.record_in(log, lambda: changes, {_LOGGED_THROUGH: max(last_day, through).isoformat()})
         visits.take_in(batch, batch.rows)
 
     return start_job("log_voyage_changes", dated_visits(deliveries), warehouse, apply, every)
@@ -113,7 +113,7 @@ def _tally_voyages(batch: Batch, log: ChangeLog, tallies: Table) -> None:
     changes = log.changes_after(batch.number - 1)
     infinite = ~is_finite(F.col("sst_celsius")) | ~is_finite(F.col("chl_mg_m3"))
     if changes.where((F.col(N_CHANGE) < 0) & infinite).isEmpty():
-        batch.append_to(tallies, add_up_tallies(as_tallies(changes, "vessel_id", copies=N_CHANGE)))
+        batch.append_to(tallies, add_up_tallies(as_tallies(changes, "vessel_id", copies=N_CHANGE)), add_up_tallies)
     else:
         tallies.replace(add_up_tallies(as_tallies(log.rows(), "vessel_id")), batch.tags)
 
@@ -145,10 +145,11 @@ def maintain_scores(
     def apply(batch: Batch) -> None:
         arrived = batch.rows if batch.number else batch.rows.union(scored(warehouse.read("events")))
         batch.record_in(sampled, lambda: _with_samples(visits.changes(port_visits(arrived)), sampled, ocean, settings))
+        idle_tallies = add_up_tallies(as_tallies(idle_hours(arrived), "vessel_id"))
         concurrently(
             warehouse.spark,
             lambda: _tally_voyages(batch, sampled, sailed),
-            lambda: batch.append_to(idled, add_up_tallies(as_tallies(idle_hours(arrived), "vessel_id"))),
+            lambda: batch.append_to(idled, idle_tallies, add_up_tallies),
             lambda: visits.take_in(batch, port_visits(arrived)),
         )
         signals = materialise_columnar(signals_from_tallies(fleet_ids, sailed.read(), idled.read()))
