@@ -19,6 +19,9 @@ from keelmoss.sources.pages import FAILED, UNREADABLE, decode_pages
 # No merchant ship keeps up this speed from port to port.
 MAX_SPEED_KMH = 100.0
 
+# One false position makes two impossible voyages. So many of them take several ships.
+SHARED_IDENTITY_VOYAGES = 5
+
 _COMPARED_KEYS = ("imo", "ssvid", "shipname", "flag", "callsign")
 _WATCHED_COLUMNS = ("imo", "mmsi", "ship_name", "flag", "call_sign", "vessel_type_query")
 
@@ -200,3 +203,9 @@ def implausible_voyages(voyages: DataFrame, max_speed_kmh: float = MAX_SPEED_KMH
         .select("voyage_id", "vessel_id", "distance_km", F.try_divide("distance_km", hours).alias("speed_kmh"))
         .where(F.col("speed_kmh") > max_speed_kmh)
     )
+
+
+def shared_identities(voyages: DataFrame, least_voyages: int = SHARED_IDENTITY_VOYAGES) -> DataFrame:
+    """The vessel ids that several ships must be using, to judge by their ``n_implausible`` voyages."""
+    counts = implausible_voyages(voyages).groupBy("vessel_id").agg(F.count("*").alias("n_implausible"))
+    return counts.where(F.col("n_implausible") >= least_voyages)

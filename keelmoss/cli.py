@@ -97,6 +97,12 @@ def _advance(call: _Call) -> None:
     upkeep.advance_analysis_window(call.warehouse, call.cells, call.args.to, call.settings)
 
 
+def _exclude(call: _Call) -> None:
+    """Archive some vessels with their events, keep them out of later merges, and rescore what remains."""
+    vessel_ids = call.spark.createDataFrame(zip(call.args.ids), "vessel_id string")
+    upkeep.exclude_vessels(call.warehouse, vessel_ids, call.cells, call.settings)
+
+
 def _load_grids(call: _Call) -> None:
     """Thin and pack the grids of the window's months and store them, for use with --stored-grids."""
     grid_store.load_ocean_cells(call.warehouse, call.fleet.all_cells, call.settings)
@@ -253,6 +259,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("merge", _merge, inputs, stored, grids)
     advance = command("advance", _advance, inputs, stored, grids)
     advance.add_argument("--to", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD", help="the new start")
+    command("exclude", _exclude, inputs, stored, grids).add_argument("ids", nargs="+")
     command("load-grids", _load_grids, inputs, stored)
     backfill = command("backfill", _backfill, inputs, stored, grids)
     backfill.add_argument("--month", required=True, type=_month, metavar="YYYY-MM")

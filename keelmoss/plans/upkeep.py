@@ -5,9 +5,10 @@ failed is therefore completed by running it again. Voyage and sample ids run thr
 so one changed visit renumbers them, and the derived tables are rebuilt and not patched.
 """
 
+from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from keelmoss.functions.times import midnight
@@ -21,7 +22,7 @@ from keelmoss.sources.scratch import materialise, materialise_columnar, scratch_
 from keelmoss.sources.warehouse import Warehouse
 
 # Why a row is archived.
-INACTIVE, VESSEL_RETIRED, EXPIRED = "inactive", "vessel_retired", "ended_before_window"
+INACTIVE, EXCLUDED, VESSEL_RETIRED, EXPIRED = "inactive", "excluded", "vessel_retired", "ended_before_window"
 
 
 def _rebuild_derived(warehouse: Warehouse, cells: Grids, settings: Settings) -> None:
@@ -35,14 +36,15 @@ def refresh_from_download(
     """Merge the saved pages of a download into the stored vessels and events by id, and rebuild the other tables.
 
     It follows the warehouse's window, so nothing expired returns, and refuses ``settings`` with another. A retired
-    vessel that is found active again returns with its downloaded events only.
+    vessel that is found active again returns with its downloaded events only, unless it was excluded.
 
     Bad pages, and entries with a malformed time or without an id, are set aside with the reason. Returns how many
     vessels and events were inserted, replaced and kept, the window, and the rows of each table.
     """
     settings = warehouse.window.follow(settings)
     listed = stages.listed_vessels(warehouse, download.read("vessel_pages"), download.search_scope(), settings)
-    vessels = materialise(listed)
+    excluded = warehouse.archive("vessels").read().where(F.col("reason") == EXCLUDED)
+    vessels = materialise(listed.join(excluded, "vessel_id", "left_anti"))
     triaged = stages.triage_event_pages(download.read("event_pages"), usable_ids(vessels), settings)
     stages.set_aside(warehouse, triaged)
     updates.upsert_vessels(warehouse, vessels)
@@ -53,19 +55,32 @@ def refresh_from_download(
     return runs.report_state(warehouse, "refreshed", **outcomes)
 
 
-def _move_to_archive(warehouse: Warehouse, name: str, judged: DataFrame) -> None:
-    """Archive the rows of a table that have a ``reason``, and only then remove them.
+def _move_to_archive(warehouse: Warehouse, name: str, judged: Callable[[DataFrame], DataFrame]) -> None:
+    """Archive the rows of a table to which ``judged`` adds a ``reason``, and only then remove them.
 
     If an earlier attempt stopped between the two steps, the rows that it archived are not archived again.
     """
-    archive, removed = warehouse.archive(name), judged.where(F.isnotnull("reason"))
+    archive, removed = warehouse.archive(name), judged(warehouse.table(name).read()).where(F.isnotnull("reason"))
     if archive.tags().get("rows_still_stored"):
         removed = removed.select(*archive.read().columns).exceptAll(archive.read())
     archive.append(removed, {"rows_still_stored": True})
-    warehouse.table(name).replace(judged.where(F.isnull("reason")))
+    warehouse.keyed(name).retain(lambda rows: judged(rows).where(F.isnull("reason")))
     archive.tag({"rows_still_stored": False})
 
 
+def _retire(warehouse: Warehouse, reasons: DataFrame, reason_of_other_events: Column) -> None:
+    """Archive the stored vessels that ``reasons`` lists, their events, and other events that have a reason."""
+    retired = materialise_columnar(reasons.select("vessel_id", "reason"))
+    of_event = F.when(F.isnotnull("reason"), VESSEL_RETIRED).otherwise(reason_of_other_events)
+
+    def by_vessel(rows: DataFrame) -> DataFrame:
+        return rows.join(retired, "vessel_id", "left")
+
+    # Events first: only the stored vessels tell a second attempt whose events must go.
+    _move_to_archive(warehouse, "events", lambda events: by_vessel(events).withColumn("reason", of_event))
+    _move_to_archive(warehouse, "vessels", by_vessel)
+
+
 @scratch_scope()
 def advance_analysis_window(
     warehouse: Warehouse, cells: Grids, new_start: date, settings: Settings | None = None
@@ -77,14 +92,27 @@ def advance_analysis_window(
     later jobs. Returns it, and the rows of each table ``before`` and ``after``.
     """
     moved, before = warehouse.window.begin_move(new_start, settings), warehouse.state()["rows"]
-    vessels = warehouse.table("vessels").read().withColumn("reason", F.when(~is_active(moved), INACTIVE))
-    retired = materialise_columnar(vessels.where(F.isnotnull("reason")).select("vessel_id", "reason"))
-    reason = F.when(F.isnotnull("reason"), VESSEL_RETIRED).when(F.col("end_time") < midnight(new_start), EXPIRED)
-    events = warehouse.table("events").read().join(retired, "vessel_id", "left").withColumn("reason", reason)
-    # Events first: only the stored vessels tell a second attempt whose events must go.
-    _move_to_archive(warehouse, "events", events)
-    _move_to_archive(warehouse, "vessels", vessels)
+    inactive = warehouse.read("vessels").where(~is_active(moved)).withColumn("reason", F.lit(INACTIVE))
+    _retire(warehouse, inactive, F.when(F.col("end_time") < midnight(new_start), EXPIRED))
     _rebuild_derived(warehouse, cells, moved)
     warehouse.window.record(moved)
     state = runs.report_state(warehouse, "moved the window", before=before)
     return {"window": state["window"], "before": before, "after": state["rows"]}
+
+
+@scratch_scope()
+def exclude_vessels(
+    warehouse: Warehouse, vessel_ids: DataFrame, cells: Grids, settings: Settings | None = None
+) -> Summary:
+    """Retire some vessels with their events, keep them out of later refreshes, and rebuild the other tables.
+
+    Every score is relative to the fleet's largest exposure, so a single false identity can distort them all. Ids
+    may repeat; null ones, and those that are not stored, are passed over. Only a full run admits the vessels again.
+    Returns the window, and the rows of each table ``before`` and ``after``.
+    """
+    settings, before = warehouse.window.follow(settings), warehouse.state()["rows"]
+    chosen = warehouse.read("vessels").join(vessel_ids.select("vessel_id").distinct(), "vessel_id", "left_semi")
+    _retire(warehouse, chosen.withColumn("reason", F.lit(EXCLUDED)), F.lit(None))
+    _rebuild_derived(warehouse, cells, settings)
+    state = runs.report_state(warehouse, "excluded vessels", before=before)
+    return {"window": state["window"], "before": before, "after": state["rows"]}

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from keelmoss import schemas
+from keelmoss.analytics.audits import shared_identities
 from keelmoss.functions.times import midnight
 from keelmoss.operators.events import with_duration
 from keelmoss.plans import database_runs, grid_store, runs, stages, updates, upkeep
@@ -84,6 +85,16 @@ def refresh_from_download(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _stored_and_retired(warehouse: Warehouse) -> DataFrame:
+    """Every vessel that is stored or ``retired``, with its archived events, its stored rows and its score."""
+    remaining = warehouse.read("vessels").selectExpr("vessel_id", "false AS retired")
+    vessels = remaining.union(warehouse.archive("vessels").read().selectExpr("vessel_id", "true"))
+    removed = warehouse.archive("events").read().groupBy("vessel_id").agg(F.count("*").alias("n_events_removed"))
+    return _with_rows_and_scores(vessels.join(removed, "vessel_id", "left").fillna(0), warehouse).select(
+        "vessel_id", "retired", "n_events_removed", *_ROW_COUNTS, "fouling_exposure_score", "risk_category"
+    )
+
+
 def advance_analysis_window(spark: SparkSession, data_dir: str, new_start: date = date(2025, 8, 1)) -> DataFrame:
     """What becomes of each stored vessel, its rows and its score when the analysis window starts later."""
     fleet, warehouse = Fleet.at(spark, data_dir), Warehouse.temporary(spark)
@@ -92,12 +103,17 @@ def advance_analysis_window(spark: SparkSession, data_dir: str, new_start: date
     _rescore(warehouse, fleet)
 
     upkeep.advance_analysis_window(warehouse, fleet.all_cells, new_start)
-    remaining = warehouse.read("vessels").selectExpr("vessel_id", "false AS retired")
-    vessels = remaining.union(warehouse.archive("vessels").read().selectExpr("vessel_id", "true"))
-    removed = warehouse.archive("events").read().groupBy("vessel_id").agg(F.count("*").alias("n_events_removed"))
-    return _with_rows_and_scores(vessels.join(removed, "vessel_id", "left").fillna(0), warehouse).select(
-        "vessel_id", "retired", "n_events_removed", *_ROW_COUNTS, "fouling_exposure_score", "risk_category"
-    )
+    return _stored_and_retired(warehouse)
+
+
+def exclude_shared_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored vessel's rows and score once the ids that several ships share are removed, and its score before."""
+    fleet = Fleet.at(spark, data_dir)
+    warehouse = _mergeable_warehouse(fleet)
+    previous = warehouse.read("vessel_scores").selectExpr("vessel_id", "fouling_exposure_score AS previous_score")
+
+    upkeep.exclude_vessels(warehouse, shared_identities(warehouse.read("voyages")), fleet.all_cells)
+    return _stored_and_retired(warehouse).join(previous, "vessel_id", "left")
 
 
 def _rows_and_first_dates(warehouse: Warehouse) -> DataFrame:

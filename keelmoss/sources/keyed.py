@@ -3,11 +3,13 @@
 Each task reads one bucket, meets the batch's rows for it, and writes the new bucket. Rows without a key, and the
 copies of a repeated one, would pile up in a single bucket, so they lie *loose* in a folder of their own.
 
-The layout is a tag of the table. Any other kind of change ends it, and the next merge then lays the rows out again,
-at the cost of one shuffle. So does a table that has outgrown its buckets.
+The layout is a tag of the table, and lasts through merges and removals. Any other kind of change ends it, and the next
+merge then lays the rows out again, at the cost of one shuffle. So does a table that has outgrown its buckets.
 """
 
+import re
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
@@ -42,6 +44,10 @@ class _Parts:
     loose: DataFrame | None
 
 
+def _is_shuffled(rows: DataFrame) -> bool:
+    return bool(re.search(r"\bExchange\b", rows._jdf.queryExecution().executedPlan().toString()))
+
+
 class KeyedTable:
     """A table with a declared schema, and the column by which its rows are replaced."""
 
@@ -64,6 +70,22 @@ class KeyedTable:
         self._store(self._merged(self._parts(partitions_for(self._rows().union(batch))), batch))
         return self.table.read()
 
+    def retain(self, remaining: Callable[[DataFrame], DataFrame]) -> None:
+        """Remove rows. ``remaining`` is given parts of the table, and returns the rows of each that stay, unchanged.
+
+        Tasks filter the buckets where they lie. Rows move only if ``remaining`` itself shuffles them.
+        """
+        layout = self._layout()
+        if not layout:
+            self.table.replace(remaining(self._rows()))
+            return
+        stored = self._parts(layout.buckets)
+        bucketed = remaining(stored.bucketed)
+        if _is_shuffled(bucketed):
+            # Every task would otherwise write a file for every bucket. Spark never drops a needless repartition here.
+            bucketed = bucketed.repartition(stored.buckets, self.key)
+        self._store(_Parts(stored.buckets, bucketed, None if stored.loose is None else remaining(stored.loose)))
+
     def last_outcomes(self) -> dict[str, int] | None:
         """How many rows the last merge inserted, replaced and kept, as observed while it wrote them."""
         return self.table.tags().get(_OUTCOMES)

@@ -10,7 +10,7 @@ from keelmoss.schemas import INT, TEXT, struct_of
 from keelmoss.sources import keyed
 from keelmoss.sources.keyed import OUTCOMES, KeyedTable
 from keelmoss.sources.tables import Table
-from tests.builders import bag, frame, plan_of, values
+from tests.builders import bag, configured, frame, plan_of, values
 
 SCHEMA = struct_of(key=TEXT, value=INT)
 
@@ -48,6 +48,29 @@ def test_merges_neither_shuffle_nor_sort_the_stored_rows_and_leave_one_file_per_
     assert not [each for each in spark.catalog.listTables() if each.name.startswith("keelmoss")]
 
 
+def test_neither_a_removal_nor_the_merge_after_it_shuffles_the_stored_rows(spark, table, written_plans):
+    table.load(numbered(spark, range(400)))
+    table.retain(lambda rows: rows.join(numbered(spark, range(100)), "key", "left_anti"))
+    assert "Exchange hashpartitioning" not in written_plans[-1]
+    assert (table.table.count(), len(table.table.read().inputFiles())) == (300, 8)
+    table.upsert(numbered(spark, range(90, 120), 1))
+    assert written_plans[-1].count("Exchange") == 1
+    assert table.last_outcomes() == {"inserted": 10, "replaced": 20, "kept": 280}
+
+
+def test_a_removal_too_large_to_broadcast_reaches_loose_rows_and_leaves_sound_buckets(spark, table):
+    table.table.replace(frame(spark, SCHEMA, [(None, 0), ("hot", 0)] * 3).union(numbered(spark, range(200))))
+    table.upsert(numbered(spark, []))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        table.retain(lambda rows: rows.join(numbered(spark, ["hot", *range(50)]), "key", "left_anti"))
+    assert bag(table.table.read()) == {(None, 0): 3} | {(str(key), 0): 1 for key in range(50, 200)}
+    assert len(table.table.read_paths(table.table.paths()[:1]).inputFiles()) == 8
+    assert values(table.look_up("7", "77", "hot")) == [("77", 0)]
+
+    table.retain(lambda rows: rows.where("value < 0"))
+    assert values(table.upsert(numbered(spark, [77], 1))) == [("77", 1, "inserted")]
+
+
 def test_successive_merges_equal_a_plain_model_whatever_else_changes_the_table(spark, table):
     draw = random.Random(3)
     model = [(draw.choice([None, "hot", str(draw.randrange(150))]), 0) for _ in range(300)]

@@ -84,6 +84,17 @@ def test_after_a_move_nothing_expired_returns_but_an_active_vessel_does(spark, w
     }
 
 
+def test_an_excluded_vessel_leaves_all_five_tables_and_no_download_brings_it_back(warehouse, download):
+    places = ["--inputs", download, "--warehouse", warehouse.root]
+    cli.main(["merge", *places])
+    for command in (["exclude", "returns", "returns", "unknown"], ["merge"]):
+        cli.main([*command, *places])
+        assert values(warehouse.vessel_references().select("vessel_id").distinct()) == [("stays",)]
+        assert warehouse.state()["rows"] == dict(zip(STAGE_TABLES, [1, 4, 3, 3, 1]))
+    assert values(warehouse.archive("vessels").read(), "vessel_id", "reason") == [("returns", "excluded")]
+    assert values(warehouse.archive("events").read(), "vessel_id", "reason") == [("returns", "vessel_retired")] * 4
+
+
 def test_counts_are_observed_while_rows_are_written_and_need_no_scan(awkward_fleet, warehouse, monkeypatch):
     inputs = awkward_fleet.inputs
     with monkeypatch.context() as patch:
