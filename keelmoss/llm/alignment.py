@@ -10,17 +10,18 @@ so that each step is a few NumPy operations on one state vector, and no text is
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelmoss.llm.arrays import binary_runs, bounds_of, changes, flat_bytes, owners, ranges, text_chunks
 from keelmoss.llm.frames import once_per_worker, spare_names, stored, stores_result
 from keelmoss.llm.spelling import Spellers, TokenizerFile, spaced_words
+from keelmoss.llm.token_pairs import KnownCounts, count_pairs, known_support, unknown_pairs
 
 BROADCAST_PAIRS = 1 << 19
 
@@ -28,6 +29,7 @@ BROADCAST_PAIRS = 1 << 19
 _WORDS_PER_POINTER = 128
 
 _PAIR = ["a_id", "b_id"]
+_SUPPORT = ["n_best", "count_sum"]
 
 
 @dataclass(frozen=True)
@@ -109,13 +111,21 @@ class _Chunk:
     def cuts(self) -> pa.Array:
         return self._positions(self._cuts, self.group_bounds)
 
-    def pairs(self) -> pa.Array:
+    def _distinct_pairs(self) -> tuple[np.ndarray, dict[str, np.ndarray]]:
         bits, counts = self._aligner.n_ids.bit_length(), np.diff(self.link_bounds)
         keys = np.sort((owners(counts) << bits | self.a.ids[self._link_a]) << bits | self.b.ids[self._link_b])
         firsts = np.flatnonzero(changes(keys))
         distinct, mask, copies = keys[firsts], (1 << bits) - 1, np.diff(firsts, append=len(keys))
         bounds = np.searchsorted(firsts, self.link_bounds)
-        return _lists(bounds, a_id=distinct >> bits & mask, b_id=distinct & mask, n_links=copies)
+        return bounds, {"a_id": distinct >> bits & mask, "b_id": distinct & mask, "n_links": copies}
+
+    def pairs(self) -> pa.Array:
+        bounds, fields = self._distinct_pairs()
+        return _lists(bounds, **fields)
+
+    def packed_pairs(self) -> pa.Array:
+        bounds, fields = self._distinct_pairs()
+        return binary_runs(np.stack(list(fields.values()), axis=1, dtype="<i4"), bounds)
 
     def groups(self) -> pa.Array:
         n_ids, sizes = self._aligner.n_ids, np.empty(2 * len(self._cuts), np.int64)
@@ -142,6 +152,7 @@ _OUTPUTS: dict[str, tuple[str, Callable[[_Chunk], pa.Array | np.ndarray]]] = {
     "cuts": ("array<struct<a: int, b: int>>", _Chunk.cuts),
     "groups": ("string", _Chunk.groups),
     "pairs": ("array<struct<a_id: int, b_id: int, n_links: int>>", _Chunk.pairs),
+    "packed_pairs": ("binary", _Chunk.packed_pairs),
 }
 
 
@@ -154,6 +165,7 @@ def align_tokens(
     - ``links``: the positions, from 0, of the two tokens of every link. ``cuts``: the links that close a group.
     - ``groups``: the ids group by group, written as ``a1,a2|b1;a3|b2,b3``.
     - ``pairs``: each distinct pair of linked ids, with its number of links.
+    - ``packed_pairs``: the same as little-endian 32-bit integers, which Spark stores and reads far faster.
 
     A text has no tokens if it is null or empty, or if either tokenizer's bytes differ from it, as happens when a
     SentencePiece model meets its own space mark. Each row is aligned alone, so repeated rows and ids each get their
@@ -172,45 +184,49 @@ def align_tokens(
     return docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text")).mapInArrow(align, schema)
 
 
+def _pairs_of(aligned: DataFrame) -> Column:
+    return F.col("packed_pairs" if "packed_pairs" in aligned.columns else "pairs").alias("pairs")
+
+
 def pair_counts(aligned: DataFrame) -> DataFrame:
-    """The translation table of two vocabularies, from the ``pairs`` of :func:`align_tokens`.
+    """The translation table of two vocabularies, from the ``packed_pairs``, or else ``pairs``, of :func:`align_tokens`.
 
     For each ``a_id`` and ``b_id``: ``n_documents``, the rows that link them, and ``is_best``, whether no other pair
     of that A id has more. Ties are all best. Tasks count before the shuffle, and an A id has at most one row per
     id of B, so no frequent token weighs on one task.
     """
-    counts = aligned.select(F.inline("pairs")).groupBy(*_PAIR).agg(F.count("*").alias("n_documents"))
+    in_chunks = aligned.select(_pairs_of(aligned)).mapInArrow(count_pairs, "a_id int, b_id int, n_documents long")
+    counts = in_chunks.groupBy(*_PAIR).agg(F.sum("n_documents").alias("n_documents"))
     return counts.withColumn("is_best", F.col("n_documents") == F.max("n_documents").over(Window.partitionBy("a_id")))
 
 
-def _with_counts(pairs: DataFrame, counts: DataFrame, broadcast_pairs: int) -> DataFrame:
-    """Join the most frequent pairs by broadcast, as many as the bound admits, and only the rare rest by shuffle."""
+def _support(rows: DataFrame, counts: DataFrame, broadcast_pairs: int) -> DataFrame:
+    """Tasks look up the most frequent pairs, as many as the bound admits. Only the rare rest is joined by shuffle."""
     magnitude = F.length(F.bin("n_documents"))
     # One row per bit of a count.
     sizes = dict(sorted(counts.groupBy(magnitude).count().collect(), reverse=True))
     rare = next((bits for bits, total in zip(sizes, accumulate(sizes.values())) if total > broadcast_pairs), 0)
-    frequent = F.broadcast(counts.where(magnitude > rare))
-    parts = [pairs.join(frequent, _PAIR)]
-    if rare:
-        others = counts.where(magnitude <= rare).hint("merge")
-        parts.append(pairs.join(frequent, _PAIR, "left_anti").join(others, _PAIR))
-    return reduce(DataFrame.unionByName, parts)
+    frequent = rows.sparkSession.sparkContext.broadcast(counts.where(magnitude > rare).toArrow())
+    known = once_per_worker(rows.sparkSession, lambda: KnownCounts(frequent.value))
+    support = rows.mapInArrow(partial(known_support, known=known), "row long, n_best long, count_sum long")
+    if not rare:
+        return support
+    others = rows.mapInArrow(partial(unknown_pairs, known=known), "row long, a_id int, b_id int, n_links int")
+    joined = others.join(counts.where(magnitude <= rare).hint("merge"), _PAIR)
+    both = support.union(joined.selectExpr("row", "if(is_best, n_links, 0)", "n_documents * n_links"))
+    return both.groupBy("row").agg(*(F.sum(name).alias(name) for name in _SUPPORT))
 
 
 @stores_result
 def with_link_support(aligned: DataFrame, broadcast_pairs: int = BROADCAST_PAIRS) -> DataFrame:
-    """Replace the ``pairs`` of aligned rows by how usual their links are in all the rows together.
+    """Replace the ``packed_pairs`` or ``pairs`` of aligned rows by how usual their links are in all the rows together.
 
     ``n_best`` counts a row's links whose pair :func:`pair_counts` marks as best, and ``count_sum`` adds up the
-    ``n_documents`` of all its links. Both are 0 without links. A repeated row counts as a further document. Other
-    columns stay. ``broadcast_pairs`` bounds the broadcast and does not change the result.
+    ``n_documents`` of all its links. Both are 0 for no or null pairs. A repeated row counts as a further document.
+    Other columns stay. ``broadcast_pairs`` bounds the broadcast and does not change the result.
     """
     (row,) = spare_names(aligned, "row")
-    rows = stored(aligned.drop("n_best", "count_sum").withColumn(row, F.monotonically_increasing_id()))
-    counted = _with_counts(rows.select(row, F.inline("pairs")), stored(pair_counts(rows)), broadcast_pairs)
-    support = counted.groupBy(row).agg(
-        F.sum(F.when(F.col("is_best"), F.col("n_links"))).alias("n_best"),
-        F.sum(F.col("n_documents") * F.col("n_links")).alias("count_sum"),
-    )
-    totals = {name: F.coalesce(name, F.lit(0)) for name in ("n_best", "count_sum")}
-    return rows.drop("pairs").join(support.hint("shuffle_hash"), row, "left").withColumns(totals).drop(row)
+    rows = stored(aligned.drop(*_SUPPORT).withColumn(row, F.monotonically_increasing_id()))
+    numbered = rows.select(F.col(row).alias("row"), _pairs_of(rows))
+    support = _support(numbered, stored(pair_counts(rows)), broadcast_pairs).withColumnRenamed("row", row)
+    return rows.drop("pairs", "packed_pairs").join(support.hint("shuffle_hash"), row).drop(row)

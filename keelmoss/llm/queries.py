@@ -128,8 +128,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """How a byte-level and a SentencePiece tokenizer line up on each document, and how usual its links are."""
     a, b = (TokenizerFile.read(tokenizer_file(name, tokenizer_dir)) for name in ALIGNED_TOKENIZERS)
-    sizes = ("n_a", "n_b", "n_groups", "n_links")
-    aligned = alignment.align_tokens(read_table(spark, data_dir, "documents"), a, b, (*sizes, "groups", "pairs"))
+    docs, sizes = read_table(spark, data_dir, "documents"), ("n_a", "n_b", "n_groups", "n_links")
+    aligned = alignment.align_tokens(docs, a, b, (*sizes, "groups", "packed_pairs"))
     digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
     supported = alignment.with_link_support(aligned.withColumn("groups_sha256", digest).drop("groups"))
     return supported.select("doc_id", *sizes, "n_best", "count_sum", "groups_sha256")

@@ -125,6 +125,17 @@ def test_support_counts_documents_keeps_ties_and_ignores_the_broadcast_bound(spa
     assert_keeps_clashing_columns(supported)
 
 
+def test_packed_pairs_of_several_chunks_get_the_support_of_a_plain_count(spark):
+    draw = np.random.default_rng(4)
+    n_links = draw.integers(1, 9, (40, 300, 200)) * (draw.random((40, 300, 200)) < draw.random((300, 200)) ** 2)
+    packed = [np.column_stack([*each.nonzero(), each[each > 0]]).astype("<i4").tobytes() for each in n_links]
+    aligned = frame(spark, "doc_id long, packed_pairs binary", enumerate([*packed, b"", None])).coalesce(1)
+    counts = (n_links > 0).sum(axis=0)
+    weights = counts == counts.max(axis=1, keepdims=True), counts
+    expected = [*zip(range(40), *((n_links * each).sum(axis=(1, 2)) for each in weights)), (40, 0, 0), (41, 0, 0)]
+    assert values(with_link_support(aligned, broadcast_pairs=25_000)) == expected
+
+
 def test_unknown_outputs_and_files_are_refused(spark, files):
     with pytest.raises(ValueError, match="no such outputs"):
         align_tokens(documents(spark, []), *files, outputs=["tokens"])
