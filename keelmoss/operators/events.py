@@ -75,23 +75,25 @@ def events_of_type(events: DataFrame, *event_types: str) -> DataFrame:
     return events.where(F.col("event_type").isin(*event_types) & F.col("vessel_id").isNotNull())
 
 
-def latest_deliveries(deliveries: DataFrame) -> DataFrame:
+def latest_deliveries(deliveries: DataFrame, **also: Column) -> DataFrame:
     """One row per event id: its latest delivery, whole, and ``n_deliveries``. Rows without an id are left out.
 
     Ties go to the latest end and then to the greatest remaining values, so row order never matters.
     Rows that already carry ``n_deliveries`` count for that many, which lets results be merged again.
+    ``also`` names further aggregates over each event's deliveries.
     """
     precedence = ["loaded_at", "end_time"]
     precedence += [name for name in schemas.EVENT.names if name not in ("event_id", *precedence)]
     measures = [field.name for field in schemas.EVENT if field.dataType == schemas.DOUBLE]
     copies = F.col("n_deliveries") if "n_deliveries" in deliveries.columns else F.lit(1)
+    figures = {"n_deliveries": F.sum(copies), **also}
     return (
         deliveries.where(F.col("event_id").isNotNull())
         .withColumns({name: nan_to_null(F.col(name)) for name in measures})
         .groupBy("event_id")
-        .agg(F.max(F.struct(*precedence)).alias("latest"), F.sum(copies).alias("n_deliveries"))
-        .select("event_id", "latest.*", "n_deliveries")
-        .select(*schemas.EVENT.names, "loaded_at", "n_deliveries")
+        .agg(F.max(F.struct(*precedence)).alias("latest"), *(each.alias(name) for name, each in figures.items()))
+        .select("event_id", "latest.*", *figures)
+        .select(*schemas.EVENT.names, "loaded_at", *figures)
     )
 
 

@@ -11,7 +11,7 @@ from keelmoss.functions.times import days_at_sea, utc_date
 from keelmoss.operators.events import events_of_type
 from keelmoss.operators.ordered import consecutive_pairs, pair_changes
 from keelmoss.schemas import PORT_VISIT
-from keelmoss.sources.changes import CHANGE_DATE, N_CHANGE, net
+from keelmoss.sources.changes import CHANGE_DATE, N_CHANGE, net, undone
 
 # Visits follow each other by start. The rest only breaks ties, so that input order never matters.
 VISIT_ORDER = ("vessel_id", "start_time", "event_id", "end_time", "lat", "lon", "eez")
@@ -27,9 +27,14 @@ def port_visits(events: DataFrame, *also: Column) -> DataFrame:
     return visits.withColumns({name: nan_to_null(F.col(name)) for name in ("lat", "lon")})
 
 
+def load_date() -> Column:
+    """A delivery's ``change_date``: the UTC date of its load, or today's if that is unknown."""
+    return utc_date(F.coalesce("loaded_at", F.current_timestamp())).alias(CHANGE_DATE)
+
+
 def dated_visits(deliveries: DataFrame) -> DataFrame:
-    """:func:`port_visits` with the ``change_date``: the UTC date of their load, or today's if that is unknown."""
-    return port_visits(deliveries, utc_date(F.coalesce("loaded_at", F.current_timestamp())).alias(CHANGE_DATE))
+    """:func:`port_visits` with their :func:`load_date`."""
+    return port_visits(deliveries, load_date())
 
 
 def _is_voyage() -> Column:
@@ -82,6 +87,14 @@ def voyage_changes(known: DataFrame, arrived: DataFrame) -> DataFrame:
     return _changes_by_epoch(known, arrived, F.lit(1), 1).drop("epoch")
 
 
+def revised_voyage_changes(staying: DataFrame, withdrawn: DataFrame, added: DataFrame) -> DataFrame:
+    """The voyages that change when some visits give way to others, among visits that stay.
+
+    Withdrawing a visit undoes what its arrival would do, so only the nearest staying ones are needed here too.
+    """
+    return net(voyage_changes(staying, added).union(undone(voyage_changes(staying, withdrawn))))
+
+
 def load_days(visits: DataFrame) -> tuple[date, date]:
     """The first and the last ``change_date`` of dated visits; any one day if there are none."""
     first, last = visits.agg(F.min(CHANGE_DATE), F.max(CHANGE_DATE)).first()
