@@ -1,5 +1,6 @@
 """Stage 5: each vessel's signals, and the score and band that follow from them."""
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -27,11 +28,11 @@ TALLIES = schemas.struct_of(
 )
 
 
-def idle_hours(events: DataFrame) -> DataFrame:
+def idle_hours(events: DataFrame, *also: Column) -> DataFrame:
     """``vessel_id`` and either ``loitering_hrs`` or ``gap_hrs``, for each event of those two types."""
-    hours = (F.when(F.col("event_type") == kind, F.col("duration_hrs")) for kind in (LOITERING, GAP))
+    loitering, gap = (F.when(F.col("event_type") == kind, F.col("duration_hrs")) for kind in (LOITERING, GAP))
     timed = with_duration(events_of_type(events, LOITERING, GAP))
-    return timed.select("vessel_id", *hours).toDF("vessel_id", "loitering_hrs", "gap_hrs")
+    return timed.select("vessel_id", loitering.alias("loitering_hrs"), gap.alias("gap_hrs"), *also)
 
 
 def as_tallies(facts: DataFrame, *keys: str, copies: str | None = None) -> DataFrame:
@@ -52,31 +53,36 @@ def add_up(tallies: DataFrame, *keys: str) -> DataFrame:
     return tallies.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in TALLIES.names))
 
 
-def signals_from_tallies(vessel_ids: DataFrame, *tallies: DataFrame) -> DataFrame:
-    """The inputs of the score for each of ``vessel_ids``. Totals are 0 with nothing to count; unknown water is null.
-
-    The tables are stacked and aggregated together. That takes one shuffle of partial sums and no
-    join, so a vessel with a huge history costs no more than many small ones.
-    """
+def signal_columns(added_up: Callable[[str], Column]) -> list[Column]:
+    """A vessel's signals, given the way to add up each of its ``TALLIES`` by name."""
 
     def total(name: str) -> Column:
-        return F.coalesce(F.sum(f"sum_{name}") / 10.0 ** _MEASURES[name], F.lit(0.0))
+        return F.coalesce(added_up(f"sum_{name}") / 10.0 ** _MEASURES[name], F.lit(0.0))
 
     def mean(name: str) -> Column:
-        return F.try_divide(F.sum(f"sum_{name}"), F.sum(f"n_{name}")) / 10.0 ** _MEASURES[name]
+        return F.try_divide(added_up(f"sum_{name}"), added_up(f"n_{name}")) / 10.0 ** _MEASURES[name]
 
-    scored = as_tallies(vessel_ids.select("vessel_id"), "vessel_id", "true AS is_scored")
-    counted = (each.selectExpr("vessel_id", "false", *TALLIES.names) for each in tallies)
-    signals = reduce(DataFrame.union, counted, scored).groupBy("vessel_id").agg(
+    return [
         total("days_at_sea").alias("total_days_at_sea"),
-        F.sum("n_days_at_sea").alias("n_voyages"),
+        added_up("n_days_at_sea").alias("n_voyages"),
         F.coalesce(mean("days_at_sea"), F.lit(0.0)).alias("avg_days_per_voyage"),
         total("loitering_hrs").alias("total_loitering_hrs"),
         total("gap_hrs").alias("total_gap_hrs"),
         mean("sst_celsius").alias("avg_sst_celsius"),
         mean("chl_mg_m3").alias("avg_chl_mg_m3"),
-        F.bool_or("is_scored").alias("is_scored"),
-    )
+    ]
+
+
+def signals_from_tallies(vessel_ids: DataFrame, *tallies: DataFrame) -> DataFrame:
+    """The inputs of the score for each of ``vessel_ids``. Totals are 0 with nothing to count; unknown water is null.
+
+    The tables are stacked and aggregated together. That takes one shuffle of partial sums and no
+    join, so a vessel with a huge history costs no more than many small ones.
+    """
+    scored = as_tallies(vessel_ids.select("vessel_id"), "vessel_id", "true AS is_scored")
+    counted = (each.selectExpr("vessel_id", "false", *TALLIES.names) for each in tallies)
+    stacked = reduce(DataFrame.union, counted, scored)
+    signals = stacked.groupBy("vessel_id").agg(*signal_columns(F.sum), F.bool_or("is_scored").alias("is_scored"))
     return signals.where("is_scored").drop("is_scored")
 
 

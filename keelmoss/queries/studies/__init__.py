@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keelmoss.analytics import activity, outliers, restatements, score_studies, tracks
+from keelmoss.analytics import activity, outliers, restatements, score_history, score_studies, tracks
 from keelmoss.operators import grids, voyages
 from keelmoss.operators.events import latest_deliveries
 from keelmoss.operators.ocean import OceanGrid
 from keelmoss.operators.scoring import score_fleet
+from keelmoss.operators.vessels import usable_ids
 from keelmoss.plans.fleet import Fleet
 from keelmoss.session import concurrently
 from keelmoss.sources.scratch import materialise, materialise_columnar
@@ -96,3 +97,16 @@ def voyage_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of a month's voyages and days at sea still change after waiting some days for late deliveries."""
     return restatements.monthly_restatements(voyage_history(spark, data_dir))
+
+
+def daily_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vessel's score and band as they stood at the end of every load date."""
+    fleet = Fleet.at(spark, data_dir)
+    changes, _ = concurrently(spark, lambda: voyages.voyage_history(fleet.events), lambda: fleet.ocean.series)
+    signals = score_history.signal_history(usable_ids(fleet.vessels), fleet.events, changes, fleet.ocean)
+    return score_history.daily_scores(signals)
+
+
+def band_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each vessel entered another risk band, and whether it had new events or only the rest of the fleet had."""
+    return score_history.band_changes(daily_scores(spark, data_dir))
