@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from keelmoss.operators.sampling import sampling_windows
 from keelmoss.plans import dashboard, database_runs, grid_store, runs, stages, updates, upkeep
 from keelmoss.plans.fleet import Fleet
+from keelmoss.plans.preview import MergePreview
 from keelmoss.queries import catalogue
 from keelmoss.session import build_session
 from keelmoss.settings import DEFAULTS, Settings
@@ -23,7 +24,7 @@ from keelmoss.sources.database import Database
 from keelmoss.sources.inputs import Inputs
 from keelmoss.sources.tables import Table
 from keelmoss.sources.warehouse import STAGE_TABLES, Warehouse
-from keelmoss.streaming import compaction, events, idling, ocean, traffic, voyages
+from keelmoss.streaming import compaction, events, idling, ocean, revisions, traffic, voyages
 
 PASSWORD_VARIABLE = "KEELMOSS_DB_PASSWORD"
 
@@ -92,6 +93,16 @@ def _merge(call: _Call) -> None:
     upkeep.refresh_from_download(call.warehouse, call.fleet.inputs, call.cells, call.settings)
 
 
+def _preview(call: _Call) -> None:
+    """Show the vessels that merging a download would put in another band, or save its effect on every vessel."""
+    effect = MergePreview(call.warehouse, call.fleet.inputs, call.cells, call.settings).by_vessel()
+    if call.args.save_to:
+        effect.write.parquet(call.args.save_to)
+    else:
+        moved = effect.where("risk_category IS DISTINCT FROM previous_category")
+        moved.orderBy("fouling_exposure_score", "vessel_id", ascending=[False, True]).show(truncate=False)
+
+
 def _advance(call: _Call) -> None:
     """Start the analysis window later: archive inactive vessels and expired events, and rescore what remains."""
     upkeep.advance_analysis_window(call.warehouse, call.cells, call.args.to, call.settings)
@@ -168,6 +179,7 @@ _STREAMS: dict[str, Callable[[_Call, str | None], StreamingQuery]] = {
     "activity": lambda call, every: events.monitor_activity(call.stream(), call.warehouse, every),
     "voyages": lambda call, every: voyages.maintain_voyages(call.stream(), call.warehouse, every),
     "voyage-changes": lambda call, every: voyages.log_voyage_changes(call.stream(), call.warehouse, every),
+    "revised-voyages": lambda call, every: revisions.maintain_revised_voyages(call.stream(), call.warehouse, every),
     "scores": lambda call, every: voyages.maintain_scores(
         call.stream(),
         call.warehouse.read("vessels"),
@@ -257,6 +269,7 @@ def build_parser() -> argparse.ArgumentParser:
     rescore.add_argument("--from-inputs", action="store_true", help="use the input tables vessels and vessel_events")
     command("ingest", _ingest, inputs, stored, login).add_argument("--url", required=True, help="JDBC URL")
     command("merge", _merge, inputs, stored, grids)
+    command("preview", _preview, inputs, stored, grids).add_argument("--save-to", help="a new folder for the result")
     advance = command("advance", _advance, inputs, stored, grids)
     advance.add_argument("--to", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD", help="the new start")
     command("exclude", _exclude, inputs, stored, grids).add_argument("ids", nargs="+")

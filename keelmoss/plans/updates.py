@@ -57,25 +57,29 @@ def merge_events(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
     return warehouse.keyed("events").upsert(stamped(last_entries(entries)))
 
 
-@scratch_scope()
-def rescore_vessels(
-    warehouse: Warehouse, vessels: DataFrame, events: DataFrame, ocean: Ocean, settings: Settings | None = None
-) -> None:
-    """Work out the signals of some vessels afresh from ``events``, their whole history, and rescore the fleet.
+def rescored(scores: DataFrame, vessels: DataFrame, events: DataFrame, ocean: Ocean, settings: Settings) -> DataFrame:
+    """The fleet's scores once the signals of some vessels are worked out afresh from ``events``, their whole history.
 
-    The scores table holds every vessel's signals, so the others need no voyages or samples. Their
-    scores are still replaced, because each is relative to the fleet's largest exposure. Those of
+    ``scores`` holds every vessel's signals, so the others need no voyages or samples. Their
+    scores can still move, because each is relative to the fleet's largest exposure. Those of
     ``vessels`` that are not usable lose their score.
     """
-    settings = warehouse.window.follow(settings)
     vessels = materialise(vessels.select("vessel_id", "usable"))
     vessel_ids = usable_ids(vessels)
     history = events.join(vessel_ids, "vessel_id", "left_semi")
-    voyages, _ = concurrently(warehouse.spark, lambda: derive_voyages(history), lambda: ocean.series)
+    voyages, _ = concurrently(scores.sparkSession, lambda: derive_voyages(history), lambda: ocean.series)
     fresh = vessel_signals(vessel_ids, history, with_water(voyages, ocean, settings))
-    unchanged = warehouse.read("vessel_scores").join(vessels, "vessel_id", "left_anti")
-    signals = materialise(unchanged.select(*schemas.SIGNALS.names).unionByName(fresh))
-    warehouse.reload("vessel_scores", score_fleet(signals, settings))
+    unchanged = scores.join(vessels, "vessel_id", "left_anti")
+    return score_fleet(materialise(unchanged.select(*schemas.SIGNALS.names).unionByName(fresh)), settings)
+
+
+@scratch_scope()
+def rescore_vessels(
+    warehouse: Warehouse, vessels: DataFrame, events: DataFrame, ocean: Ocean, settings: Settings | None = None
+) -> None:
+    """Replace the stored scores by the :func:`rescored` ones."""
+    settings = warehouse.window.follow(settings)
+    warehouse.reload("vessel_scores", rescored(warehouse.read("vessel_scores"), vessels, events, ocean, settings))
 
 
 def rescore_changed_vessels(

@@ -29,6 +29,12 @@ def _rebuild_derived(warehouse: Warehouse, cells: Grids, settings: Settings) ->
     runs.rebuild_derived(warehouse.read("vessels"), warehouse.read("events"), cells, warehouse, settings)
 
 
+def admitted(warehouse: Warehouse, vessels: DataFrame) -> DataFrame:
+    """The vessels of a download, without those that :func:`exclude_vessels` keeps out."""
+    excluded = warehouse.archive("vessels").read().where(F.col("reason") == EXCLUDED)
+    return vessels.join(excluded, "vessel_id", "left_anti")
+
+
 @scratch_scope()
 def refresh_from_download(
     warehouse: Warehouse, download: Inputs, cells: Grids, settings: Settings | None = None
@@ -43,8 +49,7 @@ def refresh_from_download(
     """
     settings = warehouse.window.follow(settings)
     listed = stages.listed_vessels(warehouse, download.read("vessel_pages"), download.search_scope(), settings)
-    excluded = warehouse.archive("vessels").read().where(F.col("reason") == EXCLUDED)
-    vessels = materialise(listed.join(excluded, "vessel_id", "left_anti"))
+    vessels = materialise(admitted(warehouse, listed))
     triaged = stages.triage_event_pages(download.read("event_pages"), usable_ids(vessels), settings)
     stages.set_aside(warehouse, triaged)
     updates.upsert_vessels(warehouse, vessels)

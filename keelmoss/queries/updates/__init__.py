@@ -13,6 +13,7 @@ from keelmoss.functions.times import midnight
 from keelmoss.operators.events import with_duration
 from keelmoss.plans import database_runs, grid_store, runs, stages, updates, upkeep
 from keelmoss.plans.fleet import Fleet
+from keelmoss.plans.preview import MergePreview
 from keelmoss.sources.database import Database
 from keelmoss.sources.scratch import materialise
 from keelmoss.sources.warehouse import Warehouse
@@ -85,6 +86,20 @@ def refresh_from_download(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _preview(fleet: Fleet) -> MergePreview:
+    return MergePreview(_mergeable_warehouse(fleet), fleet.inputs, fleet.all_cells)
+
+
+def preview_download(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the fresh download would do to each vessel's events, voyages and score, before anything is merged."""
+    return _preview(Fleet.at(spark, data_dir)).by_vessel()
+
+
+def pending_voyage_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The voyages that the new and revised visits of the fresh download would add and withdraw."""
+    return _preview(Fleet.at(spark, data_dir)).voyage_changes
+
+
 def _stored_and_retired(warehouse: Warehouse) -> DataFrame:
     """Every vessel that is stored or ``retired``, with its archived events, its stored rows and its score."""
     remaining = warehouse.read("vessels").selectExpr("vessel_id", "false AS retired")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from keelmoss.schemas import TEXT, struct_of
 from keelmoss.session import partitions_for
 from keelmoss.sources.catalogue import literal, passing_entry, quoted
+from keelmoss.sources.changes import difference
 from keelmoss.sources.scratch import materialise_columnar, scratch_scope
 from keelmoss.sources.tables import Table, conform, observing
 
@@ -70,6 +71,18 @@ class KeyedTable:
         self._store(self._merged(self._parts(partitions_for(self._rows().union(batch))), batch))
         return self.table.read()
 
+    def changes_by(self, batch: DataFrame) -> DataFrame:
+        """The rows that :meth:`upsert` would add and withdraw, each with its ``n_change``. The table stays as it is.
+
+        Only the batch's columns are compared, and a row that comes again unchanged is no change. The stored rows
+        are met in their buckets, and only those that the batch replaces move.
+        """
+        layout, keys = self._layout(), batch.select(self.key)
+        replaced = self._rows(layout.paths[1:] if layout else None).join(keys, self.key, "left_semi")
+        if layout:
+            replaced = replaced.union(self._buckets(layout).join(keys, self.key, "left_semi"))
+        return difference(replaced.select(*batch.columns), batch)
+
     def retain(self, remaining: Callable[[DataFrame], DataFrame]) -> None:
         """Remove rows. ``remaining`` is given parts of the table, and returns the rows of each that stay, unchanged.
 

@@ -8,6 +8,7 @@ import pytest
 
 from keelmoss.schemas import INT, TEXT, struct_of
 from keelmoss.sources import keyed
+from keelmoss.sources.changes import difference
 from keelmoss.sources.keyed import OUTCOMES, KeyedTable
 from keelmoss.sources.tables import Table
 from tests.builders import bag, configured, frame, plan_of, values
@@ -108,3 +109,17 @@ def test_a_look_up_reads_only_the_bucket_of_its_key(spark, table):
     table.upsert(numbered(spark, range(100)))
     assert (table.look_up("7").rdd.getNumPartitions(), table.table.read().rdd.getNumPartitions()) == (1, 8)
     assert values(table.look_up("7", "8", "absent")) == [("7", 0), ("8", 0)]
+
+
+def test_the_changes_of_a_batch_are_those_that_merging_it_makes_with_or_without_buckets(spark, table):
+    table.table.replace(frame(spark, SCHEMA, [(None, 0), ("hot", 0)] * 3).union(numbered(spark, range(50))))
+    batch = frame(spark, SCHEMA, [("hot", 0), ("1", 0), ("2", None), ("new", 7)])
+    expected = [("2", None, 1), ("2", 0, -1), ("hot", 0, -2), ("new", 7, 1)]
+    assert values(table.changes_by(batch)) == expected
+
+    before = table.upsert(numbered(spark, [])).drop("outcome")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "20"}):
+        steps = steps_above(plan_of(table.changes_by(batch)), "Bucketed: true")
+        assert "Exchange" not in "".join(steps).rpartition("LeftSemi")[2]
+        assert values(table.changes_by(batch)) == expected
+    assert values(difference(before, table.upsert(batch).drop("outcome"))) == expected
