@@ -30,6 +30,7 @@ from keelmoss.llm.frames import shuffle_width, stored, stores_result
 BLOCK_BYTES = 64 << 20
 
 _TILE_ANCHORS, _TILE_CANDIDATES = 128, 1024
+_TILE_COMPONENTS = 1 << 21
 _NO_SCORE = np.iinfo(np.int64).min
 _ENTRIES = "anchor long, heap int, id long, score long"
 
@@ -160,6 +161,16 @@ class _WindowSearch:
 _Search = Callable[[_Tile, Mining], _PositiveSearch | _WindowSearch]
 
 
+def _paddable(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Halve rows until each part fits a tile when padded to its longest vector, or is a single row."""
+    middle = len(rows) // 2
+    if middle and len(rows) * int(rows["embedding"].value_lengths().to_numpy().max()) > _TILE_COMPONENTS:
+        yield from _paddable(rows[:middle])
+        yield from _paddable(rows[middle:])
+    else:
+        yield rows
+
+
 def _tiles(batches: Iterator[pa.RecordBatch], scale: int) -> Iterator[tuple[int, bool, _Tile]]:
     """Cut sorted rows into tiles, each with its cell and whether it holds anchors."""
     for batch in batches:
@@ -167,7 +178,8 @@ def _tiles(batches: Iterator[pa.RecordBatch], scale: int) -> Iterator[tuple[int,
         for start, end in pairwise([*np.flatnonzero(changes(cells) | changes(is_anchor)), len(batch)]):
             size = _TILE_ANCHORS if is_anchor[start] else _TILE_CANDIDATES
             for first in range(start, end, size):
-                yield cells[start], is_anchor[start], _Tile.of(batch[first : min(first + size, end)], scale)
+                for rows in _paddable(batch[first : min(first + size, end)]):
+                    yield cells[start], is_anchor[start], _Tile.of(rows, scale)
 
 
 def _search_cells(batches: Iterator[pa.RecordBatch], search: _Search, mining: Mining) -> Iterator[pa.RecordBatch]:
@@ -232,7 +244,7 @@ def mine_hard_negatives(
     zeros. Repeated rows and ids each count, as anchors and as candidates, but no anchor is paired with its own id.
 
     ``block_bytes`` is what a task may hold of anchors and heaps; it does not change the result. The candidates are
-    read twice, and shuffled each time once per block.
+    read twice, and shuffled each time once per block. Very long vectors get smaller tiles.
     """
     numbered = stored(_taking_part(anchors).withColumn("anchor", F.monotonically_increasing_id()))
     count, longest = numbered.agg(F.count("*"), F.max(F.size("embedding"))).first()

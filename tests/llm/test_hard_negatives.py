@@ -4,12 +4,13 @@ from collections import Counter
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from keelmoss.llm import queries, strassen
-from keelmoss.llm.hard_negatives import Heaps, Mining, mine_hard_negatives
+from keelmoss.llm.hard_negatives import Heaps, Mining, _tiles, mine_hard_negatives
 from tests.builders import NAN, bag, configured, frame, values
 from tests.llm.corpora import with_clashing_columns
 
@@ -60,6 +61,19 @@ def test_heaps_keep_the_same_entries_however_these_are_grouped(entries, at_once)
     assert held[::-1] == sorted(entries, key=lambda entry: (-entry[0], entry[1]))[:3]
 
 
+@settings(deadline=None)
+@given(st.lists(st.integers(0, 40), min_size=1, max_size=5), st.integers(1, 6), st.sampled_from([2, 1000]))
+def test_offering_tiles_keeps_what_sorting_all_eligible_scores_would(widths, size, spread):
+    draw, heaps, offered = np.random.default_rng(widths), Heaps(4, size), []
+    for width in widths:
+        scores, ids = draw.integers(-spread, spread, (4, width)), np.sort(draw.integers(-30, 30, width))
+        eligible = draw.random((4, width)) < [[0], [0.1], [0.5], [1]]
+        heaps.offer(scores, ids, eligible)
+        offered += [(heap, -scores[heap, place], ids[place]) for heap, place in zip(*np.nonzero(eligible))]
+    held = sorted((row["anchor"], -row["score"], row["id"]) for row in heaps.entries(np.arange(4), 0).to_pylist())
+    assert held == [entry for heap in range(4) for entry in sorted(each for each in offered if each[0] == heap)[:size]]
+
+
 def test_both_edges_of_the_window_are_inside(spark):
     rows = [(0, [1.0], 0), (1, [100.0], 0), (2, [-100.0], 0), (3, [0.5], 0)]
     rows += [(100 + abs(score), [float(score)], 1) for score in (-50, 0, 29, 30, 90, 91)]
@@ -88,6 +102,16 @@ def test_ties_and_odd_rows_equal_brute_force_in_any_tiles_and_blocks(spark, lane
     assert bag(mined) == Counter(brute_force(anchors, candidates))
 
 
+def test_a_very_long_vector_takes_part_without_padding_a_whole_tile(spark):
+    rows = [(n, [n % 17 / 16, n % 5 / 4] * (100_000 if n == 500 else 1), n % 3) for n in range(1024)]
+    batch = [{"cell": 0, "anchor": None, "id": n, "embedding": vector} for n, vector, _ in rows]
+    tiles = [tile for *_, tile in _tiles([pa.RecordBatch.from_pylist(batch)], 256)]
+    assert [n for tile in tiles for n in tile["id"]] == list(range(1024))
+    assert max(tile.vectors.nbytes for tile in tiles) <= 16 << 20
+    vectors = frame(spark, VECTORS, rows)
+    assert bag(queries.triplets_of(vectors)) == Counter(brute_force(rows[::100], rows))
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0], 0)], [(0, [NAN], 0), (1, [NAN], 0)]], ids=["none", "alone", "NaN"])
 def test_without_a_positive_there_are_no_rows(spark, rows):
     assert queries.triplets_of(frame(spark, VECTORS, rows)).isEmpty()
