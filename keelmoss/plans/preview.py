@@ -14,7 +14,7 @@ from keelmoss.operators.events import last_entries
 from keelmoss.operators.voyages import port_visits, revised_voyage_changes
 from keelmoss.plans import stages, updates, upkeep
 from keelmoss.plans.fleet import Fleet
-from keelmoss.settings import Settings
+from keelmoss.settings import DEFAULTS, Settings
 from keelmoss.sources.changes import N_CHANGE
 from keelmoss.sources.inputs import Inputs
 from keelmoss.sources.scratch import materialise_columnar
@@ -38,7 +38,8 @@ class MergePreview:
         self._warehouse = warehouse
         self._download = download
         self._cells = cells
-        self._settings = warehouse.window.follow(settings)
+        # The first job to follow a window would store its own.
+        self._settings = warehouse.window.follow(settings) if warehouse.window.describe() else settings or DEFAULTS
 
     @cached_property
     def _vessels(self) -> DataFrame:

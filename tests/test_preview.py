@@ -35,3 +35,9 @@ def test_a_preview_writes_nothing_and_foretells_the_merge(spark, awkward_fleet,
         assert made and made == bag(changes.fillna(-1.0))
     scored = spark.read.parquet(saved).dropna(subset="fouling_exposure_score")
     assert values(scored, *VERDICT) == values(warehouse.read("vessel_scores"), *VERDICT)
+
+
+def test_a_preview_of_the_first_download_does_not_even_create_the_warehouse(awkward_fleet, warehouse):
+    changes = MergePreview(warehouse, awkward_fleet.inputs, awkward_fleet.all_cells).vessel_changes
+    assert values(changes.groupBy("n_change").count()) == [(1, awkward_fleet.fresh_vessels.count())]
+    assert not Path(warehouse.root).exists()
