@@ -4,10 +4,26 @@ Adaptive execution splits a hot join key only if both sides come straight from a
 aggregate is already partitioned by its key and gets none, so here it is materialised before the join.
 """
 
+from collections.abc import Callable
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from keelmoss.sources.scratch import materialise
 
+# The column, a long that is never null, by which two frames meet in a task.
+GROUP = "_group"
+
+# About so many rows of a group are held in memory at once.
+ROWS_PER_GROUP = 250_000
+
+_PART_BITS = 20
+
+Answer = Callable[[pa.Table, pa.Table], pa.Table]
+
 
 def with_group_figures(rows: DataFrame, key: str, *figures: Column) -> DataFrame:
     """Add aggregates of each row's group, like a window over the group but without sending it to one task."""
@@ -17,3 +33,38 @@ def with_group_figures(rows: DataFrame, key: str, *figures: Column) -> DataFrame
 def with_key_in(rows: DataFrame, key: str, others: DataFrame) -> DataFrame:
     """The rows whose key occurs in ``others``, where it may be hot too."""
     return rows.join(materialise(others.select(key).distinct()), key, "left_semi")
+
+
+def by_group(rows: DataFrame, lookup: DataFrame, answer: Answer, schema: StructType) -> DataFrame:
+    """What ``answer`` makes of the rows and the lookup rows of each ``GROUP`` that has rows. Both are shuffled once."""
+    schema = schema.toNullable()
+    wanted = to_arrow_schema(schema)
+
+    def apply(own: pa.Table, looked_up: pa.Table) -> pa.Table:
+        return answer(own, looked_up).select(wanted.names).cast(wanted) if own.num_rows else wanted.empty_table()
+
+    return rows.groupBy(GROUP).cogroup(lookup.groupBy(GROUP)).applyInArrow(apply, schema)
+
+
+def by_split_group(
+    rows: DataFrame, lookup: DataFrame, answer: Answer, schema: StructType, weight: Column | int = 1
+) -> DataFrame:
+    """:func:`by_group` for groups of any size. A crowded one is cut into parts, which each get all its lookup rows.
+
+    Rows are dealt to the parts by their column ``_lot``, and equal lots stay together. A row counts as ``weight`` rows.
+    """
+    n_parts = F.least(F.ceil(F.sum(F.lit(weight)) / ROWS_PER_GROUP), F.lit(2**_PART_BITS))
+    # Only crowded groups are listed, which takes a row for every ROWS_PER_GROUP at most.
+    crowded = F.broadcast(rows.groupBy(GROUP).agg(n_parts.alias("_parts")).where("_parts > 1"))
+    parts = F.coalesce("_parts", F.lit(1))
+
+    def in_parts(frame: DataFrame, part: Column) -> DataFrame:
+        dealt = frame.join(crowded, GROUP, "left").withColumn("_part", part)
+        return dealt.withColumn(GROUP, F.shiftleft(GROUP, _PART_BITS) + F.col("_part")).drop("_lot", "_part", "_parts")
+
+    def answer_part(own: pa.Table, looked_up: pa.Table) -> pa.Table:
+        group = pa.array(own[GROUP].to_numpy() >> _PART_BITS)
+        return answer(own.drop_columns(GROUP).append_column(GROUP, group), looked_up)
+
+    one, every = F.pmod(F.xxhash64("_lot"), parts), F.explode(F.sequence(F.lit(0), parts - 1))
+    return by_group(in_parts(rows, one), in_parts(lookup, every), answer_part, schema)

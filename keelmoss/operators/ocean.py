@@ -4,9 +4,12 @@ The grid is packed into *series*: a month of daily readings of one variable at o
 each month and map tile that it reaches into, which turns the range join into an equi-join, and meets each nearby
 series once and not once per day. Only the days inside the box are added, so no value outside it can touch its sums.
 
-Every grid is sampled this way. Spark broadcasts the series if their stored size allows; otherwise it shuffles both
-sides and splits the busy seas over several tasks. Series that are kept for later jobs are filed by month and
-*region*, a square of tiles, and Spark then reads only the partitions that some box reaches into.
+That suits a small grid, which Spark broadcasts. A larger one would have each box shuffled once per tile, and paired
+with ever more points. It is cut by month and *region*, a square of tiles, with a margin as wide as a box reaches. A box
+then moves once, to the region of its centre, and is read off running totals. Busy seas are split over several tasks.
+
+Series that are kept for later jobs are filed by month and region, and Spark then reads only the partitions that some
+box reaches into.
 """
 
 from collections.abc import Sequence
@@ -14,19 +17,37 @@ from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keelmoss.functions import box_sums
 from keelmoss.functions.exposure import kelvin_to_celsius
+from keelmoss.functions.numeric import is_finite
 from keelmoss.functions.times import DAY_MICROS, midnight, month_number, utc_date
+from keelmoss.operators.joins import GROUP, by_split_group
 from keelmoss.schemas import BOOLEAN, CHL, DATE, DOUBLE, LONG, SST, TEXT, struct_of
+from keelmoss.session import estimated_bytes
 from keelmoss.sources.scratch import materialise_columnar, materialise_lasting
 
+# Executors then need no installed copy of this package.
+cloudpickle.register_pickle_by_value(box_sums)
+
 TILE_DEGREES = 4.0
 REGION_TILES = 8
 
+# Series up to the first stored size are joined by tile. Beyond the second, a task takes a sixteenth of a region.
+SMALL_GRID_BYTES, _FINE_GRID_BYTES = 256 * 2**10, 256 * 2**20
+
+# Added to a region's margin, so that rounding loses no point on the very edge of a box.
+_SLACK_DEGREES = 1e-6
+
 _DAYS = range(31)
 
+_TOTALS = struct_of(n_sst_values=LONG, sst_sum=DOUBLE, n_chl_values=LONG, chl_sum=DOUBLE)
+
 FILED_SERIES = struct_of(
     struct_of(_bucket=LONG, _is_sst=BOOLEAN, _lat=DOUBLE, _lon=DOUBLE, _first_reading=LONG, _seen=LONG),
     struct_of(**{f"_day{day}": DOUBLE for day in _DAYS}),
@@ -89,6 +110,10 @@ def filed_series(cells: DataFrame) -> DataFrame:
     return _packed(cells, *_filed_under()).withColumn("variable_name", F.when(F.col("_is_sst"), SST).otherwise(CHL))
 
 
+def _box(lat: Column, lon: Column, since: Column, until: Column) -> dict[str, Column]:
+    return {"_box_lat": lat, "_box_lon": lon, "_since": F.unix_micros(since), "_until": F.unix_micros(until)}
+
+
 class Ocean:
     """Packed ``series``, and how many ``box_degrees`` around a position they are sampled."""
 
@@ -107,15 +132,79 @@ class Ocean:
         lasts from ``since`` to ``until``. Its bounds are inclusive and it does not wrap at the date
         line. Null and NaN are no values. A box without values, or with a null bound, has counts of 0.
         """
-        reach = self.box_degrees
+        boxes = rows.withColumns(_box(lat, lon, since, until))
+        boxes = boxes.withColumn("_month", _each_between(month_number(since), month_number(until)))
+        if estimated_bytes(self.series) <= SMALL_GRID_BYTES:
+            return self._by_tile(boxes, keep)
+        monthly = self._by_region(boxes, keep, F.xxhash64(*keep))
+        return monthly.groupBy(*keep).agg(*(F.sum(name).alias(name) for name in _TOTALS.names))
+
+    def month_totals(
+        self,
+        rows: DataFrame,
+        keep: Sequence[str],
+        lat: Column,
+        lon: Column,
+        since: Column,
+        until: Column,
+        apart: Sequence[str] = (),
+        together: Column | None = None,
+    ) -> DataFrame:
+        """:meth:`totals` for boxes that are cut off at the end of their first month, and so need no second shuffle.
+
+        The columns in ``apart`` help to tell the rows apart, but are not kept. Rows that are equal in ``together``,
+        which must be few, stay side by side when a busy sea is split, so that what they share compresses.
+        """
+        boxes = rows.withColumns(_box(lat, lon, since, until) | {"_month": month_number(since)})
+        identity = list(dict.fromkeys([*keep, *apart]))
+        if estimated_bytes(self.series) <= SMALL_GRID_BYTES:
+            return self._by_tile(boxes, identity).select(*keep, *_TOTALS.names)
+        return self._by_region(boxes, keep, F.xxhash64(*identity) if together is None else together)
+
+    def _probes(self, boxes: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """Each box with its edges, once per tile that it reaches into."""
+        lat, lon, reach = F.col("_box_lat"), F.col("_box_lon"), self.box_degrees
         edges = {"_west": lon - reach, "_east": lon + reach, "_south": lat - reach, "_north": lat + reach}
-        edges |= {"_since": F.unix_micros(since), "_until": F.unix_micros(until)}
-        months = _each_between(month_number(since), month_number(until)).alias("_month")
-        probes = (
-            rows.select(*keep, *(edge.alias(name) for name, edge in edges.items()), months)
+        return (
+            boxes.select(*keep, *(edge.alias(name) for name, edge in edges.items()), "_since", "_until", "_month")
             .withColumn("_row", _each_between(_tile_of("_south"), _tile_of("_north")))
             .withColumn("_column", _each_between(_tile_of("_west"), _tile_of("_east")))
         )
+
+    def _by_region(self, boxes: DataFrame, keep: Sequence[str], lot: Column) -> DataFrame:
+        """The totals of each box within its ``_month``. Boxes that can hold nothing share a group without series."""
+        reach, bounds = self.box_degrees, ("_box_lat", "_box_lon", "_since", "_until")
+        side = REGION_TILES * TILE_DEGREES / (4 if estimated_bytes(self.series) > _FINE_GRID_BYTES else 1)
+        lat, lon, since, until = map(F.col, bounds)
+        is_proper = is_finite(lat) & is_finite(lon) & (since <= until)
+        placed = boxes.withColumns({"_row": F.floor(lat / side), "_column": F.floor(lon / side)}).select(
+            *keep, *bounds, F.coalesce(F.when(is_proper, F.expr(_BUCKET)), F.lit(-1)).alias(GROUP), lot.alias("_lot")
+        )
+        series = self._series_for(self._probes(boxes, ())).where(is_finite(F.col("_lat")) & is_finite(F.col("_lon")))
+        series = series.withColumn("_month", month_number(F.timestamp_micros("_first_reading")))
+        for name, degrees in (("_row", F.col("_lat")), ("_column", F.col("_lon"))):
+            ends = (F.floor((degrees + sign * (reach + _SLACK_DEGREES)) / side) for sign in (-1, 1))
+            series = series.withColumn(name, _each_between(*ends))
+        series = series.withColumn(GROUP, F.expr(_BUCKET)).drop("_bucket", "_month", "_row", "_column")
+
+        def add_totals(own: pa.Table, nearby: pa.Table) -> pa.Table:
+            lats, lons, starts, ends = (own[name].fill_null(0).to_numpy() for name in bounds)
+            lats, lons = lats.astype(float), lons.astype(float)
+            lows, highs = (lats - reach, lons - reach, starts), (lats + reach, lons + reach, ends)
+            is_sst = nearby["_is_sst"].to_numpy()
+            for variable, chosen in (("sst", is_sst), ("chl", ~is_sst)):
+                places = [nearby[name].to_numpy()[chosen] for name in ("_lat", "_lon", "_first_reading")]
+                seen = (nearby["_seen"].to_numpy()[chosen, None] >> np.array(_DAYS)) % 2 == 1
+                readings = np.column_stack([nearby[f"_day{day}"].to_numpy()[chosen] for day in _DAYS])
+                counts, sums = box_sums.box_sums(places, seen, readings, lows, highs)
+                own = own.append_column(f"n_{variable}_values", [counts]).append_column(f"{variable}_sum", [sums])
+            return own
+
+        return by_split_group(placed, series, add_totals, struct_of(boxes.select(*keep).schema, _TOTALS))
+
+    def _by_tile(self, boxes: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The totals of each box over all its months."""
+        probes = self._probes(boxes, keep)
         in_box = f"{_BUCKET} = _bucket AND _lat BETWEEN _south AND _north AND _lon BETWEEN _west AND _east"
         # Bracketed by week, as one long chain would be a deep tree for the planner to walk.
         terms = [f"if(_days & {1 << day} != 0, _day{day}, 0D)" for day in _DAYS]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelmoss.functions.numeric import clamp, round_exact
-from keelmoss.functions.times import DAY_MICROS, during, midnight, shifted, utc_date, utc_month
+from keelmoss.functions.times import DAY_MICROS, during, shifted, utc_date, utc_month
 from keelmoss.operators.ocean import Ocean, mean_chl, mean_sst_celsius
 from keelmoss.operators.voyages import has_both_times
 from keelmoss.settings import DEFAULTS, Settings
@@ -20,6 +20,9 @@ POSITION_DIGITS, SST_DIGITS, CHL_DIGITS = 4, 3, 4
 # Samples are numbered within blocks of 2**15 consecutive voyage ids.
 _BLOCK_BITS = 15
 
+# Runs of 2**6 consecutive voyages, which mostly share their vessel, are sampled side by side.
+_RUN_BITS = 6
+
 
 def is_sampled(settings: Settings = DEFAULTS) -> Column:
     """True for voyages that have both times and all four coordinates and depart in a sampled month."""
@@ -50,12 +53,17 @@ def sampling_windows(voyages: DataFrame, settings: Settings = DEFAULTS) -> DataF
     return voyages.where(is_sampled(settings)).select("voyage_id", "vessel_id", *columns)
 
 
-def window_totals(windows: DataFrame, ocean: Ocean, keep: Sequence[str] = ("voyage_id",)) -> DataFrame:
+def voyage_run() -> Column:
+    """A number that a few consecutive voyages share."""
+    return F.shiftright("voyage_id", _RUN_BITS)
+
+
+def window_totals(
+    windows: DataFrame, ocean: Ocean, keep: Sequence[str] = ("voyage_id",), apart: Sequence[str] = ()
+) -> DataFrame:
     """The count and sum of each variable in each window. Only cells of the departure month count."""
-    month_end = shifted(midnight(F.add_months("departure_month", 1)), -1)
-    return ocean.totals(
-        windows, keep, F.col("mid_lat"), F.col("mid_lon"), F.col("window_start"), F.least("window_end", month_end)
-    )
+    box = map(F.col, ("mid_lat", "mid_lon", "window_start", "window_end"))
+    return ocean.month_totals(windows, keep, *box, apart, voyage_run() if "voyage_id" in keep else None)
 
 
 def _rounded_means() -> list[Column]:
@@ -81,11 +89,12 @@ def sample_windows(windows: DataFrame, ocean: Ocean) -> DataFrame:
 def _with_ids(windows: DataFrame) -> DataFrame:
     """Number the windows by month and voyage. Voyage ids are unique, so their blocks are small without sampling."""
     block = ["departure_month", "_block"]
-    in_blocks = windows.withColumn("_block", F.shiftright("voyage_id", _BLOCK_BITS))
+    in_blocks = windows.where(F.isnotnull("voyage_id")).withColumn("_block", F.shiftright("voyage_id", _BLOCK_BITS))
     earlier = F.sum("count").over(Window.orderBy(*block)) - F.col("count")
     shifts = in_blocks.groupBy(*block).count().select(*block, earlier.alias("id"))
     in_block = F.row_number().over(Window.partitionBy(*block).orderBy("voyage_id"))
-    return in_blocks.join(shifts.hint("shuffle_hash"), block).withColumn("id", F.col("id") + in_block)
+    # As an outer join, Spark leaves it out for readers that need no ids, such as the count of busy seas.
+    return in_blocks.join(shifts.hint("shuffle_hash"), block, "left").withColumn("id", F.col("id") + in_block)
 
 
 def environmental_table(voyages: DataFrame, ocean: Ocean, settings: Settings = DEFAULTS) -> DataFrame:
@@ -97,10 +106,11 @@ def with_water(voyages: DataFrame, ocean: Ocean, settings: Settings = DEFAULTS,
     """Every voyage's id, vessel, length and the columns in ``also``, beside its sample if it has one.
 
     This equals a left join of the voyages with their samples, in one pass and without the join. Voyages without
-    ids must differ in the columns that are kept.
+    ids must differ in some column.
     """
     columns = _window_columns()
     columns["window_start"] = F.when(is_sampled(settings), columns["window_start"])
     ids = ["voyage_id"] if "voyage_id" in voyages.columns else []
     keep = list(dict.fromkeys([*ids, "vessel_id", "days_at_sea", *also]))
-    return window_totals(voyages.withColumns(columns), ocean, keep).select(*keep, *_rounded_means())
+    totals = window_totals(voyages.withColumns(columns), ocean, keep, apart=ids or voyages.columns)
+    return totals.select(*keep, *_rounded_means())

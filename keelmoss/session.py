@@ -49,14 +49,18 @@ def build_session(master: str | None = None, overrides: dict[str, str] | None =
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's idea of the rows' size. For stored rows it is that of their files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def partitions_for(rows: DataFrame) -> int:
     """How many tasks should share the rows: as many as their size calls for, and at least one per core.
 
     The number of partitions that the session's shuffles start with is the upper limit.
     """
     spark = rows.sparkSession
-    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    wanted = max(spark.sparkContext.defaultParallelism, estimated_bytes // _STORED_BYTES_PER_TASK)
+    wanted = max(spark.sparkContext.defaultParallelism, estimated_bytes(rows) // _STORED_BYTES_PER_TASK)
     adaptive_limit = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return min(wanted, int(adaptive_limit or spark.conf.get("spark.sql.shuffle.partitions")))
 
