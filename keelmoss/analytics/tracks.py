@@ -7,7 +7,7 @@ from keelmoss.functions.geo import eastward_degrees, wrap_longitude
 from keelmoss.functions.times import DAY_MICROS
 from keelmoss.operators.grids import across_date_line, in_sampled_months
 from keelmoss.operators.ocean import OceanGrid, mean_chl, mean_sst_celsius
-from keelmoss.operators.sampling import is_sampled, window_totals
+from keelmoss.operators.sampling import is_sampled, voyage_run, window_totals
 from keelmoss.operators.voyages import has_valid_ends
 from keelmoss.settings import DEFAULTS, Settings
 
@@ -42,7 +42,7 @@ def track_samples(voyages: DataFrame, cells: DataFrame, settings: Settings = DEF
     ocean = OceanGrid(across_date_line(cells, settings.box_degrees), settings.box_degrees)
     voyage, at = ["voyage_id", "vessel_id", "n_days"], F.col("at")
     return (
-        ocean.totals(positions, [*voyage, "at"], F.col("lat"), F.col("lon"), since=at, until=at)
+        ocean.month_totals(positions, voyage, F.col("lat"), F.col("lon"), at, at, apart=["at"], together=voyage_run())
         .groupBy(*voyage)
         .agg(F.avg(mean_sst_celsius()).alias("sst_celsius"), F.avg(mean_chl()).alias("chl_mg_m3"))
     )

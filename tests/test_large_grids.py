@@ -8,13 +8,17 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from keelmoss.analytics.tracks import track_samples
 from keelmoss.functions.box_sums import box_sums
 from keelmoss.functions.times import DAY_MICROS
 from keelmoss.operators import joins, ocean
 from keelmoss.operators.ocean import OceanGrid
 from keelmoss.operators.sampling import with_water
+from keelmoss.queries import catalogue
+from keelmoss.queries.sql import statement
 from keelmoss.schemas import CHL, LONG, SST, struct_of
 from tests.builders import configured, frame, july, plan_of, values
+from tests.comparison import assert_matches_sql
 from tests.test_sampling import sst_cells, voyages_frame
 
 CELLS = "variable_name string, latitude double, longitude double, obs_time timestamp, cell_value double"
@@ -58,6 +62,19 @@ def test_totals_equal_brute_force_across_regions_months_and_split_seas(spark, mo
     assert values(totals) == [*(brute_force(*spot) for spot in spots), (150, 0, 0, 0, 0)]
 
 
+def test_a_tracks_days_are_averaged_where_they_are_sampled(spark):
+    readings = [(july(31), 0, -179.5, 293.15), (july(32), 0, 179.5, 303.15), (july(31), 0, 0, 273.15)]
+    voyages = voyages_frame(spark, [(july(31), july(32), (0.0, 179.0), (0.0, -179.0))])
+    sampled = track_samples(voyages, sst_cells(spark, readings))
+    assert plan_of(sampled).count("hashpartitioning(voyage_id") == 1
+    assert values(sampled, "n_days", "sst_celsius") == [(2, pytest.approx(25))]
+
+
+@pytest.mark.parametrize("name", ["build_environmental", "track_sampling", "warm_water_loitering"])
+def test_queries_match_sql_on_awkward_data(spark, awkward_dir, name):
+    assert_matches_sql(catalogue()[name](spark, awkward_dir), statement(name), awkward_dir)
+
+
 def test_a_crowded_group_is_split_and_every_part_gets_all_its_lookup_rows(spark, monkeypatch):
     monkeypatch.setattr(joins, "ROWS_PER_GROUP", 100)
     rows, lookup = (spark.range(size).selectExpr("-1L AS _group", "id AS _lot", "id") for size in (1000, 7))
