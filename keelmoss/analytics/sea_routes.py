@@ -3,31 +3,45 @@
 from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from keelmoss.analytics.audits import MAX_SPEED_KMH
-from keelmoss.functions import sea_paths
+from keelmoss.functions import passages, sea_paths
 from keelmoss.functions.exposure import kelvin_to_celsius
 from keelmoss.functions.geo import EARTH_RADIUS_KM, great_circle_km, valid_position, wrap_longitude
-from keelmoss.functions.times import elapsed_hours, shifted, utc_date
+from keelmoss.functions.times import DAY_MICROS, HOUR_MICROS, elapsed_hours, utc_date
 from keelmoss.operators.events import events_of_type
 from keelmoss.operators.intervals import points_within
-from keelmoss.operators.ordered import consecutive_pairs, running_sum, sweep
+from keelmoss.operators.joins import GROUP, by_split_group
+from keelmoss.operators.sampling import voyage_run
 from keelmoss.operators.voyages import has_both_times, has_valid_ends
-from keelmoss.schemas import ENCOUNTER, GAP, LOITERING
+from keelmoss.schemas import DOUBLE, ENCOUNTER, GAP, INT, LOITERING, TIME, struct_of
 from keelmoss.session import partitions_for
 from keelmoss.sources.scratch import materialise, materialise_columnar
 
 # Executors then need no installed copy of this package.
 cloudpickle.register_pickle_by_value(sea_paths)
+cloudpickle.register_pickle_by_value(passages)
 
 _CROSSING = ("from_row", "from_column", "to_row", "to_column")
 _DEPARTURE = ("port_departure_time", "from_lat", "from_lon")
 _ARRIVAL = ("port_arrival_time", "to_lat", "to_lon")
 
+# The path of a leg that stays in its square. It still has one move, for the fix that ends it.
+_STAY = sea_paths.as_moves([(0, 0), (0, 0)])
+
+# Legs meet the temperatures of so many days at a time: at most that many for each square of the globe.
+_PERIOD_DAYS = 8
+
+_PASSED = struct_of(
+    place=INT, lat_cell=INT, lon_cell=INT, km=DOUBLE, step_km=DOUBLE, path_km=DOUBLE, passed_at=TIME, sst_celsius=DOUBLE
+)
+
 # Whether a voyage has a path, or why not.
 ROUTED, NO_FIX, IMPOSSIBLE = "routed", "no_fix", "impossible"
 
@@ -41,6 +55,10 @@ def _square(lat: str, lon: str) -> tuple[Column, Column]:
     return F.least(F.floor(lat), F.lit(89)).cast("int"), F.floor(wrap_longitude(F.col(lon))).cast("int")
 
 
+def _is_on_globe() -> Column:
+    return F.col("lat_cell").between(-90, 89) & F.col("lon_cell").between(-180, 179)
+
+
 def _within_reach(start: Sequence[str], goal: Sequence[str]) -> Column:
     """Whether a ship can sail between two fixes, each given as the names of its time, latitude and longitude."""
     (since, *origin), (until, *destination) = map(F.col, start), map(F.col, goal)
@@ -58,84 +76,160 @@ def _status() -> Column:
     return F.when(~located, NO_FIX).when(_within_reach(_DEPARTURE, _ARRIVAL), ROUTED).otherwise(IMPOSSIBLE)
 
 
+def _by_voyage(rows: DataFrame) -> DataFrame:
+    """Partition rows by their ``run`` of voyages. A vessel's rows then lie together, and compress."""
+    return rows.withColumn("run", voyage_run()).repartition("run")
+
+
 def _legs(voyages: DataFrame, events: DataFrame) -> DataFrame:
-    """The stretches between each voyage's fixes: its two ports and the events that start on the way.
+    """The numbered stretches that lead to each voyage's fixes: its two ports and the events that start on the way.
 
-    An event is a false position, and left out, if the ship could not get there from one port and on to the other.
+    The leg to the departure has no length. An event is a false position, and left out, if the ship could not get there
+    from one port and on to the other.
     """
     fix = ("at", "lat", "lon")
+
+    def may_be_in_reach(pairs: pa.Table) -> np.ndarray:
+        """A generous first test, as the long voyages of a shared identity span the events of many ships."""
+        possible = np.ones(pairs.num_rows, bool)
+        for (since, *origin), (until, *destination) in ((_DEPARTURE, fix), (fix, _ARRIVAL)):
+            first, last = (pairs[name].cast(pa.int64()).to_numpy() for name in (since, until))
+            km = passages.chords(*(pairs[name].to_numpy() for name in (*origin, *destination))) * EARTH_RADIUS_KM
+            possible &= km <= MAX_SPEED_KMH * ((last - first) / HOUR_MICROS) + 1
+        return possible
+
     voyages = voyages.select("voyage_id", "vessel_id", *_DEPARTURE, *_ARRIVAL)
     ports = voyages.select("voyage_id", "vessel_id", F.stack(F.lit(2), *_DEPARTURE, *_ARRIVAL).alias(*fix))
     at_sea = events_of_type(events, LOITERING, ENCOUNTER, GAP).where(valid_position(F.col("lat"), F.col("lon")))
-    sightings = at_sea.select("vessel_id", F.col("start_time").alias("at"), "lat", "lon").dropna().distinct()
+    sightings = at_sea.select("vessel_id", F.col("start_time").alias("at"), "lat", "lon")
     waypoints = (
-        points_within(voyages, "port_departure_time", "port_arrival_time", sightings, "at")
+        points_within(voyages, "port_departure_time", "port_arrival_time", sightings, "at", may_be_in_reach)
         .where(_within_reach(_DEPARTURE, fix) & _within_reach(fix, _ARRIVAL))
         .select(*ports.columns)
     )
-    in_order, same_voyage = ["voyage_id", *fix], F.expr("voyage_id = next_voyage_id")
-    fixes = materialise_columnar(ports.union(waypoints))
-    return consecutive_pairs(fixes, in_order, own=ports.columns, following=in_order, keep=same_voyage)
+    in_order = Window.partitionBy("run", "voyage_id").orderBy(*fix)
+    before = {f"from_{name}": F.coalesce(F.lag(name).over(in_order), name) for name in ("lat", "lon")}
+    crossing = dict(zip(_CROSSING, (*_square("from_lat", "from_lon"), *_square("lat", "lon"))))
+    return materialise_columnar(
+        _by_voyage(ports.union(waypoints))
+        .distinct()
+        .withColumns({"leg": F.row_number().over(in_order), **before})
+        .withColumns({"direct_km": great_circle_km(*map(F.col, (*before, "lat", "lon"))), **crossing})
+        .select("voyage_id", "vessel_id", "leg", F.col("at").alias("next_at"), "direct_km", *_CROSSING)
+    )
 
 
 def _with_paths(crossings: DataFrame, chart: sea_paths.Chart) -> DataFrame:
-    """Add the ``squares`` that follow the first, each with its ``km`` from there. Only this step runs in Python.
-
-    A leg that stays in its square still has one, for the fix that ends it.
-    """
-    square = pa.struct([("lat_cell", pa.int32()), ("lon_cell", pa.int32()), ("km", pa.float64())])
+    """Each distinct crossing with the ``moves`` of its path, and their length as ``path_km``."""
 
-    def squares_after(start: sea_paths.Square, goal: sea_paths.Square) -> list[tuple[int, int, float]]:
-        onward = chart.path(start, goal)[1:]
-        angles = accumulate(map(sea_paths.arc, [start, *onward], onward))
-        return [(*each, angle * EARTH_RADIUS_KM) for each, angle in zip(onward, angles)] or [(*goal, 0.0)]
+    def moves_and_km(start: sea_paths.Square, goal: sea_paths.Square) -> tuple[bytes, float]:
+        path = chart.path(start, goal)
+        *_, angle = accumulate(map(sea_paths.arc, path, path[1:]), initial=0.0)
+        return sea_paths.as_moves(path), angle * EARTH_RADIUS_KM
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [squares_after(ends[:2], ends[2:]) for ends in zip(*batch.to_pydict().values())]
-            yield batch.append_column("squares", pa.array(found, pa.list_(square)))
+        for batch in filter(len, batches):
+            moves, km = zip(*(moves_and_km(ends[:2], ends[2:]) for ends in zip(*batch.to_pydict().values())))
+            yield batch.append_column("moves", pa.array(moves)).append_column("path_km", pa.array(km))
 
     # The rows are few but slow, so they must not be coalesced by their size.
     spread = crossings.distinct().repartition(partitions_for(crossings))
-    squares = "squares ARRAY<STRUCT<lat_cell: INT, lon_cell: INT, km: DOUBLE>>"
-    return spread.mapInArrow(search, f"{crossings.schema.toDDL()}, {squares}")
+    return spread.mapInArrow(search, f"{crossings.schema.toDDL()}, moves BINARY, path_km DOUBLE")
 
 
-def _passages(legs: DataFrame, chart: sea_paths.Chart) -> DataFrame:
-    """The steps of each voyage after its departure: every further fix, and the squares on the way to it."""
-    legs = legs.withColumns(dict(zip(_CROSSING, (*_square("lat", "lon"), *_square("next_lat", "next_lon")))))
-    paths = materialise_columnar(_with_paths(legs.select(*_CROSSING), chart))
-    n_squares, path_km = F.size("squares"), F.element_at("squares", -1)["km"]
-    so_far = {"last_step": running_sum(n_squares), "last_km": running_sum(path_km)}
+def _chained(legs: DataFrame, chart: sea_paths.Chart) -> DataFrame:
+    """Each leg with its path, the time ``at`` which it begins, and the voyage's step and distance at its end."""
+    moving = legs.where("from_row != to_row OR from_column != to_column")
+    paths = materialise_columnar(_with_paths(moving.select(*_CROSSING), chart))
     # Stored paths compress so well that their size says nothing about what a broadcast would take.
-    chained = sweep(legs.join(paths.hint("merge"), list(_CROSSING)), "voyage_id", ["pair_number"], so_far)
-
-    place, km = F.col("place"), F.col("square.km")
-    km_before = F.coalesce(F.get("squares", place - 1)["km"], F.lit(0.0))
-    micros, hours = F.unix_micros("next_at") - F.unix_micros("at"), elapsed_hours(F.col("at"), F.col("next_at"))
-    reached, share = (F.coalesce(F.try_divide(part, path_km), F.lit(1.0)) for part in (km, km - km_before))
+    found = moving.join(paths.hint("merge"), list(_CROSSING)).select("voyage_id", "leg", "moves", "path_km")
+    # A path has no time, and so comes just before its leg.
+    in_order = Window.partitionBy("run", "voyage_id").orderBy("leg", "next_at")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    staying = {"moves": _STAY, "path_km": 0.0}
+    path = {name: F.coalesce(F.lag(name).over(in_order), F.lit(value)) for name, value in staying.items()}
+    progress = {
+        "at": F.coalesce(F.lag("next_at").over(in_order), "next_at"),
+        "last_step": F.sum(F.length("moves")).over(so_far) - 1,
+        "last_km": F.sum("path_km").over(so_far),
+    }
+    both = _by_voyage(legs.unionByName(found, allowMissingColumns=True))
+    return both.withColumns(path).where(F.isnotnull("next_at")).withColumns(progress)
+
+
+def _with_squares(legs: DataFrame, temperatures: DataFrame) -> DataFrame:
+    """One row for each of a leg's ``moves``, with the columns of ``_PASSED``. ``km`` counts from the leg's start.
+
+    Legs are sent to the temperatures of the periods that they last, and unfolded there. Their squares, which are many
+    times more, are never shuffled. The first and the last period with a temperature also stand for all beyond them.
+    """
+    daily = temperatures.where(_is_on_globe() & F.isnotnull("day")).withColumn("day", F.unix_date("day"))
+    along = (F.collect_list(name).alias(name) for name in ("lon_cell", "celsius"))
+    lines = daily.groupBy("day", "lat_cell").agg(*along)
+    lines = materialise_columnar(lines.withColumn(GROUP, F.floor(F.col("day") / _PERIOD_DAYS)))
+    earliest, latest = (period or 0 for period in lines.agg(F.min(GROUP), F.max(GROUP)).first())
+
+    def period_of(time: Column) -> Column:
+        return F.greatest(F.lit(earliest), F.least(F.lit(latest), F.floor(F.unix_date(utc_date(time)) / _PERIOD_DAYS)))
+
+    def temperatures_at(known: pa.Table, *day_and_square: np.ndarray) -> pa.Array:
+        def number(day: np.ndarray, row: np.ndarray, column: np.ndarray) -> pa.Array:
+            return pa.array((day.astype(np.int64) * 180 + row) * 360 + column)
+
+        columns, celsius = (known[name].combine_chunks() for name in ("lon_cell", "celsius"))
+        of_line = (known[name].take(columns.value_parent_indices()).to_numpy() for name in ("day", "lat_cell"))
+        measured = number(*of_line, columns.flatten().to_numpy())
+        return celsius.flatten().take(pc.index_in(number(*day_and_square), measured))
+
+    def unfold(own: pa.Table, known: pa.Table) -> pa.Table:
+        origins = (own[name].to_numpy() for name in ("from_row", "from_column"))
+        leg, place, row, column, angle, whole = passages.walk(*origins, own["moves"].to_pylist())
+        since, until = (own[name].cast(pa.int64()).to_numpy()[leg] for name in ("at", "next_at"))
+        km, path_km = angle * EARTH_RADIUS_KM, whole * EARTH_RADIUS_KM
+        reached = np.divide(km, path_km, out=np.ones_like(km), where=path_km > 0)
+        passed_at = since + np.floor(reached * (until - since) + 0.5).astype(np.int64)
+        day = passed_at // DAY_MICROS
+        now = np.clip(day // _PERIOD_DAYS, earliest, latest) == own[GROUP][0].as_py()
+        added = {"place": place, "lat_cell": row, "lon_cell": column, "passed_at": passed_at}
+        added |= {"km": km, "step_km": km - np.where(place > 0, np.roll(km, 1), 0.0), "path_km": path_km}
+        squares = own.drop_columns("moves").take(leg[now])
+        for name, values in added.items():
+            squares = squares.append_column(name, [values[now]])
+        return squares.append_column("sst_celsius", temperatures_at(known, day[now], row[now], column[now]))
+
+    # A single move ends with its leg.
+    first_move = F.when(F.length("moves") > 1, F.col("at")).otherwise(F.col("next_at"))
+    listed = legs.withColumn(GROUP, F.explode(F.sequence(period_of(first_move), period_of(F.col("next_at")))))
+    schema = struct_of(legs.drop("from_row", "from_column", "moves").schema, _PASSED)
+    return by_split_group(listed.withColumn("_lot", voyage_run()), lines, unfold, schema, (F.length("moves") + 2) / 8)
+
+
+def _passages(legs: DataFrame, chart: sea_paths.Chart, temperatures: DataFrame) -> DataFrame:
+    """The steps of each voyage: every fix, and the squares on the way to it."""
+    path_km, hours = F.col("path_km"), elapsed_hours(F.col("at"), F.col("next_at"))
     detour_km = F.greatest(path_km - great_circle_km(*(F.col(name) + 0.5 for name in _CROSSING)), F.lit(0.0))
-    sailed_km = great_circle_km(*map(F.col, ("lat", "lon", "next_lat", "next_lon"))) + detour_km
-    return chained.select("*", F.posexplode("squares").alias("place", "square")).select(
-        "voyage_id",
-        "vessel_id",
+    judged = _chained(legs, chart).select(
+        *("voyage_id", "vessel_id", "at", "next_at", "from_row", "from_column", "moves", "last_km"),
+        (F.col("last_step") - F.length("moves") + 1).alias("first_step"),
+        detour_km.alias("detour_km"),
+        (F.col("direct_km") + detour_km > MAX_SPEED_KMH * hours).alias("too_fast"),
+    )
+    share = F.coalesce(F.try_divide("step_km", path_km), F.lit(1.0))
+    return _with_squares(judged, temperatures).select(
+        *("voyage_id", "vessel_id", "lat_cell", "lon_cell", "passed_at", "sst_celsius", "too_fast"),
         F.lit(ROUTED).alias("status"),
-        (F.col("last_step") - n_squares + 1 + place).cast("int").alias("step"),
-        "square.lat_cell",
-        "square.lon_cell",
-        (F.col("last_km") - (path_km - km)).alias("distance_km"),
-        shifted(F.col("at"), F.round(reached * micros).cast("long")).alias("passed_at"),
-        (km - km_before).alias("km"),
+        (F.col("first_step") + F.col("place")).cast("int").alias("step"),
+        (F.col("last_km") - (path_km - F.col("km"))).alias("distance_km"),
+        F.col("step_km").alias("km"),
         (share * hours).alias("hrs"),
-        (share * detour_km).alias("detour_km"),
-        (sailed_km > MAX_SPEED_KMH * hours).alias("too_fast"),
+        (share * F.col("detour_km")).alias("detour_km"),
     )
 
 
 def _daily_temperatures(sst_cells: DataFrame) -> DataFrame:
     readings = sst_cells.where(F.isnotnull("cell_value"))
     squares = readings.groupBy(*_square("latitude", "longitude"), utc_date(F.col("obs_time")))
-    return squares.agg(kelvin_to_celsius(F.avg("cell_value"))).toDF("lat_cell", "lon_cell", "day", "sst_celsius")
+    return squares.agg(kelvin_to_celsius(F.avg("cell_value"))).toDF("lat_cell", "lon_cell", "day", "celsius")
 
 
 def route_steps(voyages: DataFrame, events: DataFrame, land_mask: DataFrame, sst_cells: DataFrame) -> DataFrame:
@@ -150,23 +244,18 @@ def route_steps(voyages: DataFrame, events: DataFrame, land_mask: DataFrame, sst
     Each distinct pair of squares is searched once, however many ships sail it.
     """
     square = ["lat_cell", "lon_cell"]
-    on_globe = land_mask.where(F.col("lat_cell").between(-90, 89) & F.col("lon_cell").between(-180, 179))
+    on_globe = land_mask.where(_is_on_globe())
     # At most the 64,800 squares of the globe.
     mask = materialise(on_globe.groupBy(*square).agg(F.bool_or("is_land").alias("is_land")))
     chart = sea_paths.Chart(frozenset(map(tuple, mask.where("is_land").select(*square).collect())))
 
     judged, is_routed = voyages.withColumn("status", _status()), F.col("status") == ROUTED
-    departure = dict(zip(square, _square("from_lat", "from_lon"))) | {"passed_at": F.col("port_departure_time")}
-    departure |= {name: F.lit(0.0) for name in ("distance_km", "km", "hrs", "detour_km")} | {"too_fast": F.lit(False)}
-    if_routed = (F.when(is_routed, value).alias(name) for name, value in departure.items())
-    first_steps = judged.select("voyage_id", "vessel_id", "status", F.lit(0).alias("step"), *if_routed)
-    surface = {"is_land": F.coalesce("is_land", F.lit(False)), "is_charted": F.isnotnull("is_land")}
+    unrouted = judged.where(~is_routed).select("voyage_id", "vessel_id", "status", F.lit(0).alias("step"))
     return (
-        first_steps.unionByName(_passages(_legs(judged.where(is_routed), events), chart))
+        _passages(_legs(judged.where(is_routed), events), chart, _daily_temperatures(sst_cells))
         .join(F.broadcast(mask), square, "left")
-        .withColumns({name: F.when(is_routed, value) for name, value in surface.items()})
-        .withColumn("day", utc_date(F.col("passed_at")))
-        .join(materialise_columnar(_daily_temperatures(sst_cells)), [*square, "day"], "left")
+        .withColumns({"is_land": F.coalesce("is_land", F.lit(False)), "is_charted": F.isnotnull("is_land")})
+        .unionByName(unrouted, allowMissingColumns=True)
         .select(*ROUTE_COLUMNS, "is_charted", "km", "hrs", "detour_km", "too_fast")
     )
 

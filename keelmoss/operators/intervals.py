@@ -3,14 +3,23 @@
 All are sweeps along the time axis. None pairs a vessel's rows with each other.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from keelmoss.functions import passages
+from keelmoss.functions.passages import pairs_within
 from keelmoss.functions.times import shifted
-from keelmoss.operators.ordered import running_max, running_min, running_sum, sweep
-from keelmoss.sources.scratch import materialise_columnar
+from keelmoss.operators.joins import GROUP, ROWS_PER_GROUP, by_group
+from keelmoss.operators.ordered import SLICE, in_common_slices, running_max, running_min, running_sum, sweep
+from keelmoss.schemas import struct_of
+
+# Executors then need no installed copy of this package.
+cloudpickle.register_pickle_by_value(passages)
 
 
 def merge_intervals(intervals: DataFrame, tolerance_micros: int = 0) -> DataFrame:
@@ -89,24 +98,34 @@ def with_next_marker(rows: DataFrame, time: str, markers: DataFrame, marker_time
     return swept.where("_asks").select(*rows.columns, F.col("_earliest.payload").alias("next"))
 
 
-def points_within(spans: DataFrame, start: str, end: str, points: DataFrame, time: str) -> DataFrame:
-    """Join each distinct span with its vessel's points that lie strictly between its ends. Spans may overlap.
+def points_within(
+    spans: DataFrame,
+    start: str,
+    end: str,
+    points: DataFrame,
+    time: str,
+    wanted: Callable[[pa.Table], np.ndarray] | None = None,
+) -> DataFrame:
+    """Join each span with its vessel's points that lie strictly between its ends. Spans may overlap.
 
-    The sweep numbers the points, so a span holds a range of numbers, and the work follows the size of the result.
+    Both are shuffled once, into slices by vessel and time. There the points are numbered, so a span holds a range of
+    numbers, and the work follows the number of pairs. ``wanted`` marks those of a batch to keep, before they pile up.
     """
-    # At one instant, spans close before the points are counted and open after them.
-    ends = F.stack(F.lit(2), F.col(end), F.lit(-1), F.col(start), F.lit(1)).alias("_at", "_turn")
-    span_marks = spans.select("vessel_id", F.struct(*spans.columns).alias("_span"), ends)
-    point = F.struct(*points.drop("vessel_id").columns).alias("_point")
-    point_marks = points.select("vessel_id", point, F.col(time).alias("_at"), F.lit(0).alias("_turn"))
-    marks = span_marks.unionByName(point_marks, allowMissingColumns=True)
-    count = {"_number": running_sum(F.isnotnull("_point").cast("int"))}
-    counted = materialise_columnar(sweep(marks, "vessel_id", ["_at", "_turn"], count))
-    held = (
-        counted.where("_turn != 0")
-        .groupBy("_span")
-        .agg((F.min("_number") + 1).alias("first"), F.max("_number").alias("last"))
-        .where("first <= last")
-        .select("_span.*", F.explode(F.sequence("first", "last")).alias("_number"))
-    )
-    return held.join(counted.where("_turn = 0"), ["vessel_id", "_number"]).select(*spans.columns, "_point.*")
+
+    def key(name: str) -> Column:
+        return F.struct("vessel_id", F.unix_micros(name).alias("micros"))
+
+    def join(own: pa.Table, nearby: pa.Table) -> pa.Table:
+        vessels = pa.concat_arrays([each["vessel_id"].combine_chunks() for each in (nearby, own)])
+        times = (each.cast(pa.int64()).to_numpy() for each in (nearby[time], own[start], own[end]))
+        nearby, kept = nearby.drop_columns(["vessel_id", GROUP]), []
+        for span, point in pairs_within(vessels.dictionary_encode().indices.to_numpy(), *times):
+            columns = own.take(span).columns + nearby.take(point).columns
+            pairs = pa.table(columns, own.column_names + nearby.column_names)
+            kept.append(pairs.filter(wanted(pairs)) if wanted else pairs)
+        return pa.concat_tables(kept)
+
+    spans, points = spans.dropna(subset=["vessel_id", start, end]), points.dropna(subset=["vessel_id", time])
+    sliced = in_common_slices(spans, key(start), key(end), points, key(time), ROWS_PER_GROUP)
+    schema = struct_of(spans.schema, points.drop("vessel_id").schema)
+    return by_group(*(each.withColumn(GROUP, F.col(SLICE).cast("long")).drop(SLICE) for each in sliced), join, schema)

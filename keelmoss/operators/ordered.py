@@ -31,23 +31,27 @@ def _cut(rows: DataFrame, order: Sequence[Column | str], slices: int) -> DataFra
     return spread.withColumn(SLICE, F.spark_partition_id())
 
 
-def _borders(keys: DataFrame, slices: int) -> list[dict]:
-    """Fewer than ``slices`` values of the struct ``key``, as JSON objects, that cut a sample into equal parts."""
-    share = min(1.0, _SAMPLED_PER_SLICE * slices / max(keys.count(), 1))
+def _borders(keys: DataFrame, slices: int, rows_per_slice: int | None = None) -> list[dict]:
+    """Fewer than ``slices`` values of the struct ``key``, as JSON objects, that cut a sample into equal parts.
+
+    With ``rows_per_slice``, there are more if the parts would otherwise be larger than that.
+    """
+    n_keys = max(keys.count(), 1)
+    if rows_per_slice:
+        slices = max(slices, n_keys // rows_per_slice + 1)
+    share = min(1.0, _SAMPLED_PER_SLICE * slices / n_keys)
     sample = keys.sample(share, seed=0).agg(F.sort_array(F.collect_list("key")).alias("keys"))
     opening = f"filter(keys, (key, place) -> place > 0 AND place * {slices}L % size(keys) < {slices})"
     return json.loads(sample.select(F.to_json(F.expr(opening))).first()[0])
 
 
-def _with_slice(rows: DataFrame, order: Sequence[str], slices: int) -> DataFrame:
-    """Tell each row its slice without moving it. Its source partition breaks ties, as in :func:`_cut`.
+def _among(rows: DataFrame, key: Column, borders: list[dict]) -> DataFrame:
+    """Add the slice into which the struct ``key`` falls.
 
     The search among the borders is unrolled into one comparison per bit of the slice's number, which Spark compiles.
     Such a search keeps the rows' order whatever the borders are; they only decide how even the slices come out.
     """
-    nulls_last = (part for name in order for part in (F.isnull(name), F.col(name)))
-    keyed = rows.withColumns({"_key": F.struct(*nulls_last, F.spark_partition_id()), SLICE: F.lit(0)})
-    borders = _borders(keyed.select(F.col("_key").alias("key")), slices)
+    keyed = rows.withColumns({"_key": key, SLICE: F.lit(0)})
     border_type = ArrayType(keyed.schema["_key"].dataType)
     for bit in reversed(range(len(borders).bit_length())):
         middles = F.from_json(F.lit(json.dumps(borders[2**bit - 1 :: 2 ** (bit + 1)])), border_type)
@@ -56,6 +60,27 @@ def _with_slice(rows: DataFrame, order: Sequence[str], slices: int) -> DataFrame
     return keyed.drop("_key")
 
 
+def _with_slice(rows: DataFrame, order: Sequence[str], slices: int) -> DataFrame:
+    """Tell each row its slice without moving it. Its source partition breaks ties, as in :func:`_cut`."""
+    nulls_last = (part for name in order for part in (F.isnull(name), F.col(name)))
+    key = F.struct(*nulls_last, F.spark_partition_id())
+    return _among(rows, key, _borders(rows.select(key.alias("key")), slices))
+
+
+def in_common_slices(
+    spans: DataFrame, start: Column, end: Column, points: DataFrame, place: Column, rows_per_slice: int
+) -> tuple[DataFrame, DataFrame]:
+    """The spans, once for each slice that they reach into, and the points with theirs. Nothing is moved.
+
+    ``start``, ``end`` and ``place`` are structs of one type, without nulls.
+    """
+    keys = spans.select(start.alias("key")).union(points.select(place))
+    borders = _borders(keys, partitions_for(points), rows_per_slice)
+    reaching = _among(_among(spans, start, borders).withColumnRenamed(SLICE, "_first"), end, borders)
+    listed = reaching.withColumn(SLICE, F.explode(F.sequence("_first", SLICE))).drop("_first")
+    return listed, _among(points, place, borders)
+
+
 def _one_task_per_slice(sliced: DataFrame, slices: int) -> DataFrame:
     """Send each slice to a task of its own; hashing would stack several on one."""
     return sliced.repartitionById(slices, SLICE)
