@@ -45,7 +45,8 @@ def deduplicate_events(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame
 def start_event_history(warehouse: Warehouse, deliveries: DataFrame) -> None:
     """Make the latest delivery of each event the events table, so that downloads can be merged in by id."""
     _quarantine_unkeyed(warehouse, deliveries, "deliveries")
-    warehouse.keyed("events").load(with_duration(latest_deliveries(deliveries)))
+    keyed = deliveries.where(F.isnotnull("event_id"))
+    warehouse.keyed("events").load(keyed, lambda rows: with_duration(latest_deliveries(rows)))
 
 
 def merge_events(warehouse: Warehouse, entries: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import json
 import uuid
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 class Folder:
@@ -115,3 +115,8 @@ class Journal:
         number = (self.count() if after is None else after) + 1
         self._folder.create_json(self._name(number), record)
         return number
+
+
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that uses Zstandard unless the session names a codec. Spark's default cannot shrink random ids."""
+    return rows.write.option("compression", rows.sparkSession.conf.get("spark.sql.parquet.compression.codec", "zstd"))

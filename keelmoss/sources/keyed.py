@@ -19,6 +19,7 @@ from keelmoss.schemas import TEXT, struct_of
 from keelmoss.session import partitions_for
 from keelmoss.sources.catalogue import literal, passing_entry, quoted
 from keelmoss.sources.changes import difference
+from keelmoss.sources.files import parquet_writer
 from keelmoss.sources.scratch import materialise_columnar, scratch_scope
 from keelmoss.sources.tables import Table, conform, observing
 
@@ -56,10 +57,13 @@ class KeyedTable:
         self.table = table
         self.key = key
 
-    def load(self, rows: DataFrame) -> None:
-        """Replace all rows by some whose keys are unique and not null, ready for merges."""
+    def load(self, rows: DataFrame, one_per_key: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Replace all rows by some whose keys are unique and not null, ready for merges.
+
+        ``one_per_key`` can make them so by grouping on the key. It works within the buckets, without a further shuffle.
+        """
         buckets = partitions_for(rows)
-        self._store(_Parts(buckets, conform(rows, self.table.schema).repartition(buckets, self.key), None))
+        self._store(_Parts(buckets, conform(one_per_key(rows.repartition(buckets, self.key)), self.table.schema), None))
 
     @scratch_scope()
     def upsert(self, batch: DataFrame) -> DataFrame:
@@ -161,11 +165,12 @@ class KeyedTable:
         commit, paths = table.begin_replacement(), [table.new_load()]
         rows, seen = observing(conform(parts.bucketed, schema), figures)
         with passing_entry(table.spark) as name:
-            rows.write.bucketBy(parts.buckets, self.key).saveAsTable(name, "parquet", path=f"{table.uri}/{paths[0]}")
+            writer = parquet_writer(rows).bucketBy(parts.buckets, self.key)
+            writer.saveAsTable(name, "parquet", path=f"{table.uri}/{paths[0]}")
         counts = Counter(seen.get)
         if parts.loose is not None:
             (rows, seen), load = observing(conform(parts.loose, schema), figures), table.new_load()
-            rows.write.parquet(f"{table.uri}/{load}")
+            parquet_writer(rows).parquet(f"{table.uri}/{load}")
             if seen.get["n_rows"]:
                 counts.update(seen.get)
                 paths.append(load)

@@ -9,7 +9,7 @@ from contextvars import Context, ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from keelmoss.sources.files import OwnFolder
+from keelmoss.sources.files import OwnFolder, parquet_writer
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -61,7 +61,7 @@ def materialise(rows: DataFrame) -> DataFrame:
 def materialise_columnar(rows: DataFrame) -> DataFrame:
     """Like :func:`materialise`, but as Parquet: readers prune and filter it, and the planner knows its size."""
     path = f"{scratch_folder(rows.sparkSession, 'rows')}/data"
-    rows.write.parquet(path)
+    parquet_writer(rows).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

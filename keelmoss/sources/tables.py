@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from keelmoss.sources.files import Folder, Journal
+from keelmoss.sources.files import Folder, Journal, parquet_writer
 
 Tags = Mapping[str, Any]
 
@@ -206,7 +206,7 @@ class Table:
         version, load = self._current(), self.new_load()
         folder = f"{self._folder.path}/{load}"
         observed, seen = observing(rows, {"n_own": F.count_if(F.col("route") == route)})
-        observed.write.parquet(folder, partitionBy="route")
+        parquet_writer(observed).parquet(folder, partitionBy="route")
         divert(self.spark.read.schema(rows.schema).parquet(folder).where(F.col("route") != route))
         own = [path for path in self._contents([load]) if path == f"{load}/route={route}"]
         self._commit(version, own, tags or {}, self.schema or rows.drop("route").schema, seen.get["n_own"])
@@ -295,7 +295,7 @@ class Table:
     def _write(self, rows: DataFrame) -> list[str]:
         """Write a new load and return its innermost folders."""
         folders = [self.new_load()]
-        rows.write.parquet(f"{self._folder.path}/{folders[0]}", partitionBy=self.partition_by)
+        parquet_writer(rows).parquet(f"{self._folder.path}/{folders[0]}", partitionBy=self.partition_by)
         for _ in self.partition_by:
             folders = self._contents(folders)
         return folders
