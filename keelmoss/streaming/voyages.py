@@ -12,13 +12,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from keelmoss import schemas
 from keelmoss.functions.numeric import is_finite
-from keelmoss.operators.events import events_of_type
 from keelmoss.operators.ocean import Ocean
 from keelmoss.operators.sampling import with_water
-from keelmoss.operators.scoring import TALLIES, add_up, as_tallies, idle_hours, score_fleet, signals_from_tallies
+from keelmoss.operators.scoring import (
+    TALLIES,
+    add_up,
+    as_tallies,
+    idle_hours,
+    score_fleet,
+    scored_events,
+    signals_from_tallies,
+)
 from keelmoss.operators.vessels import usable_ids
-from keelmoss.operators.voyages import VISIT_ORDER, dated_visits, load_days, port_visits
-from keelmoss.schemas import DATE, DOUBLE, GAP, LOITERING, PORT_VISIT, TEXT, UNNUMBERED_VOYAGES, struct_of
+from keelmoss.operators.voyages import dated_visits, load_days, port_visits
+from keelmoss.schemas import DATE, DOUBLE, TEXT, UNNUMBERED_VOYAGES, struct_of
 from keelmoss.session import concurrently
 from keelmoss.settings import Settings
 from keelmoss.sources.changes import BATCH, CHANGE_DATE, MONTH, N_CHANGE, ChangeLog, change_log, net, undone
@@ -92,15 +99,20 @@ def voyages_as_of(warehouse: Warehouse, day: date) -> DataFrame:
 def _with_samples(changes: DataFrame, log: ChangeLog, ocean: Ocean, settings: Settings) -> DataFrame:
     """Sample the added voyages. A withdrawn one takes back the sample that it was given, whatever the grid now says."""
     changes, voyage = materialise_columnar(_by_arrival(changes)), F.struct(*UNNUMBERED_VOYAGES.names)
-    withdrawn = changes.where(F.col(N_CHANGE) < 0)
+    is_withdrawn = F.col(N_CHANGE) < 0
+    withdrawn = changes.where(is_withdrawn)
     months = {month for (month,) in withdrawn.select(F.col(MONTH).cast("string")).distinct().collect()}
     stored = log.changes(months.__contains__).drop(BATCH)
     taken_back = materialise_columnar(
         net(stored.join(withdrawn.select(voyage.alias("voyage")), voyage == F.col("voyage"), "left_semi"))
     )
     # All copies of a withdrawn voyage are taken back, so those that remain are added again.
-    added = net(changes.unionByName(taken_back.drop(*_WATER.names)))
-    return net(with_water(added, ocean, settings, also=added.columns).unionByName(undone(taken_back)))
+    remaining = net(withdrawn.unionByName(taken_back.drop(*_WATER.names)))
+    added, restored = (
+        with_water(each, ocean, settings, also=changes.columns) for each in (changes.where(~is_withdrawn), remaining)
+    )
+    # A voyage has one change at most, so the added ones cannot cancel and need no shuffle to find out.
+    return added.unionByName(net(restored.unionByName(undone(taken_back))))
 
 
 def add_up_tallies(tallies: DataFrame) -> DataFrame:
@@ -139,11 +151,8 @@ def maintain_scores(
     if scores.tags().get(_WINDOW, window) != window:
         raise WindowConflict("the window moved since these scores began; stream them into a new warehouse")
 
-    def scored(rows: DataFrame) -> DataFrame:
-        return events_of_type(rows, PORT_VISIT, LOITERING, GAP).select("event_type", *VISIT_ORDER)
-
     def apply(batch: Batch) -> None:
-        arrived = batch.rows if batch.number else batch.rows.union(scored(warehouse.read("events")))
+        arrived = batch.rows if batch.number else batch.rows.union(scored_events(warehouse.read("events")))
         batch.record_in(sampled, lambda: _with_samples(visits.changes(port_visits(arrived)), sampled, ocean, settings))
         idle_tallies = add_up_tallies(as_tallies(idle_hours(arrived), "vessel_id"))
         concurrently(
@@ -155,7 +164,7 @@ def maintain_scores(
         signals = materialise_columnar(signals_from_tallies(fleet_ids, sailed.read(), idled.read()))
         scores.replace(stamped(score_fleet(signals, settings)), {**batch.tags, _WINDOW: window})
 
-    return start_job("maintain_scores", scored(events), warehouse, apply, every)
+    return start_job("maintain_scores", scored_events(events), warehouse, apply, every)
 
 
 def live_scores(warehouse: Warehouse) -> DataFrame:
