@@ -44,7 +44,7 @@ def signal_history(
 
     ``voyage_changes`` is the dated log of the same deliveries, with one row per day and voyage.
     """
-    sailed = _voyage_tallies(with_water(voyage_changes, ocean, settings, also=voyage_changes.columns))
+    sailed = _voyage_tallies(with_water(voyage_changes, ocean, settings, also=[CHANGE_DATE, N_CHANGE]))
     idled = scoring.as_tallies(scoring.idle_hours(deliveries, load_date()), *_VESSEL_DAY)
     sums = (F.sum(name).alias(name) for name in sailed.columns if name not in _VESSEL_DAY)
     daily = sailed.unionByName(idled, allowMissingColumns=True).groupBy(*_VESSEL_DAY).agg(*sums)

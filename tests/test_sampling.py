@@ -149,3 +149,10 @@ def test_a_track_crosses_the_date_line_and_the_month_end(spark):
     voyages = voyages_frame(spark, [(july(31), july(32), (0.0, 179.0), (0.0, -179.0))])
     sampled = track_samples(voyages, sst_cells(spark, readings))
     assert values(sampled, "n_days", "sst_celsius") == [(2, pytest.approx(25))]
+
+
+def test_voyages_without_ids_stay_apart_though_the_kept_columns_are_equal(spark):
+    here = (52.0, 4.0)
+    voyages = voyages_frame(spark, [(july(day), july(day, 1), here, here) for day in (2, 3)]).drop("voyage_id")
+    ocean = OceanGrid(sst_cells(spark, [(july(day), *here, 273.15 + day) for day in (2, 3)]), 2.0)
+    assert values(with_water(voyages, ocean), "sst_celsius") == [(2,), (3,)]
