@@ -80,11 +80,12 @@ def latest_deliveries(deliveries: DataFrame, **also: Column) -> DataFrame:
 
     Ties go to the latest end and then to the greatest remaining values, so row order never matters.
     Rows that already carry ``n_deliveries`` count for that many, which lets results be merged again.
-    ``also`` names further aggregates over each event's deliveries.
+    ``also`` names further aggregates over each event's deliveries. Columns that no reader needs may be absent.
     """
+    columns = [name for name in schemas.EVENT.names if name in deliveries.columns]
     precedence = ["loaded_at", "end_time"]
-    precedence += [name for name in schemas.EVENT.names if name not in ("event_id", *precedence)]
-    measures = [field.name for field in schemas.EVENT if field.dataType == schemas.DOUBLE]
+    precedence += [name for name in columns if name not in ("event_id", *precedence)]
+    measures = [name for name in columns if schemas.EVENT[name].dataType == schemas.DOUBLE]
     copies = F.col("n_deliveries") if "n_deliveries" in deliveries.columns else F.lit(1)
     figures = {"n_deliveries": F.sum(copies), **also}
     return (
@@ -93,7 +94,7 @@ def latest_deliveries(deliveries: DataFrame, **also: Column) -> DataFrame:
         .groupBy("event_id")
         .agg(F.max(F.struct(*precedence)).alias("latest"), *(each.alias(name) for name, each in figures.items()))
         .select("event_id", "latest.*", *figures)
-        .select(*schemas.EVENT.names, "loaded_at", *figures)
+        .select(*columns, "loaded_at", *figures)
     )
 
 

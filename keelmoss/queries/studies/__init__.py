@@ -6,7 +6,7 @@ from keelmoss.analytics import activity, outliers, restatements, score_history,
 from keelmoss.operators import grids, voyages
 from keelmoss.operators.events import latest_deliveries
 from keelmoss.operators.ocean import OceanGrid
-from keelmoss.operators.scoring import score_fleet
+from keelmoss.operators.scoring import SCORED_COLUMNS, score_fleet
 from keelmoss.operators.vessels import usable_ids
 from keelmoss.plans.fleet import Fleet
 from keelmoss.session import concurrently
@@ -48,9 +48,8 @@ def score_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How repeated deliveries distort the scores: each beside the score with every event counted once."""
     fleet = Fleet.at(spark, data_dir)
-    scores, each_once = concurrently(
-        spark, lambda: fleet.scores, lambda: materialise_columnar(latest_deliveries(fleet.events))
-    )
+    latest = latest_deliveries(fleet.events.select(*SCORED_COLUMNS, "loaded_at"))
+    scores, each_once = concurrently(spark, lambda: fleet.scores, lambda: materialise_columnar(latest))
     return score_studies.compare_scores(scores, fleet.with_events(each_once).scores, "clean")
 
 
