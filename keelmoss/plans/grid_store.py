@@ -40,7 +40,8 @@ def pack_ocean_cells(warehouse: Warehouse) -> None:
     paths = cells.paths()
     if fresh := sorted(set(paths) - set(series.tags().get(_PACKED_FROM, []))):
         outdated = cells.partitions(fresh)
-        packed = filed_series(cells.read_paths(fresh))
+        # Every task would otherwise write a file for every month and region.
+        packed = filed_series(cells.read_paths(fresh)).hint("rebalance", *series.partition_by)
         series.replace_partitions(packed, {_PACKED_FROM: paths}, lambda name, month, _: (name, month) in outdated)
 
 

@@ -11,13 +11,13 @@ from keelmoss.analytics import audits, reports
 from keelmoss.operators.events import last_entries, latest_deliveries, with_duration
 from keelmoss.operators.ocean import Ocean
 from keelmoss.operators.sampling import sample_windows, sampling_windows, with_water
-from keelmoss.operators.scoring import score_fleet, vessel_signals
+from keelmoss.operators.scoring import score_fleet, scored_events, vessel_signals
 from keelmoss.operators.vessels import usable_ids
 from keelmoss.operators.voyages import derive_voyages
 from keelmoss.plans.stages import Grids, passing_ocean
 from keelmoss.session import concurrently
 from keelmoss.settings import DEFAULTS, Settings
-from keelmoss.sources.scratch import materialise, scratch_scope
+from keelmoss.sources.scratch import materialise, materialise_columnar, scratch_scope
 from keelmoss.sources.warehouse import Warehouse, stamped, with_departure_month
 
 
@@ -67,7 +67,7 @@ def rescored(scores: DataFrame, vessels: DataFrame, events: DataFrame, ocean: Oc
     """
     vessels = materialise(vessels.select("vessel_id", "usable"))
     vessel_ids = usable_ids(vessels)
-    history = events.join(vessel_ids, "vessel_id", "left_semi")
+    history = materialise_columnar(scored_events(events).join(vessel_ids, "vessel_id", "left_semi"))
     voyages, _ = concurrently(scores.sparkSession, lambda: derive_voyages(history), lambda: ocean.series)
     fresh = vessel_signals(vessel_ids, history, with_water(voyages, ocean, settings))
     unchanged = scores.join(vessels, "vessel_id", "left_anti")

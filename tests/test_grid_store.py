@@ -13,7 +13,7 @@ from keelmoss.operators import grids
 from keelmoss.operators.sampling import sample_windows
 from keelmoss.plans import grid_store, updates
 from keelmoss.settings import Settings
-from tests.builders import NAN, bag, event, events_frame, frame, july, plan_of, values
+from tests.builders import NAN, bag, configured, event, events_frame, frame, july, plan_of, values
 from tests.test_storage import JOB_FAILURE
 
 SMALL_STRIDES = Settings(sst_stride=3, chl_stride=2)
@@ -91,3 +91,11 @@ def test_a_month_that_is_loaded_again_is_packed_alone_and_leaves_no_old_region(s
     assert len(set(first.inputFiles()) & set(second.inputFiles())) == 1
     from_august = grid_store.stored_ocean(warehouse, Settings(date_from=date(2025, 8, 9))).series
     assert from_august.where(F.col("obs_month") < date(2025, 8, 1)).isEmpty()
+
+
+def test_a_region_is_packed_into_one_file_however_many_tasks_there_are(spark, warehouse):
+    cells = sst_cells(spark, [(july(2), 0, 0, float(lat), 1.0, 280.0) for lat in range(30)])
+    grid_store.load_ocean_cells(warehouse, cells)
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        series = grid_store.stored_ocean(warehouse).series
+    assert (series.count(), len(series.inputFiles())) == (30, 1)
