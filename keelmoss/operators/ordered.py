@@ -162,6 +162,19 @@ def consecutive_pairs(
     )
 
 
+def next_to(rows: DataFrame, others: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Of ``rows``, the nearest on either side of each of ``others``, and two more per slice at most.
+
+    Both have the same columns, and ascend by those in ``order`` with nulls last.
+    """
+    both = rows.withColumn("_other", F.lit(False)).unionByName(others.withColumn("_other", F.lit(True)))
+    slices = partitions_for(both)
+    in_slice = Window.partitionBy(SLICE).orderBy(*map(F.asc_nulls_last, order))
+    is_near = F.lag("_other", default=True).over(in_slice) | F.lead("_other", default=True).over(in_slice)
+    sliced = _one_task_per_slice(_with_slice(both, order, slices), slices).withColumn("_near", is_near)
+    return materialise_columnar(sliced.where("_near AND NOT _other").select(*rows.columns))
+
+
 def _borrowed(sliced: DataFrame, slices: int) -> DataFrame:
     """For each slice and epoch, the epoch's nearest ``row`` before the slice and its nearest after it."""
     ends = sliced.groupBy("epoch", SLICE).agg(F.min("row").alias("head"), F.max("row").alias("tail"))

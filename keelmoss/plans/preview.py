@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from keelmoss import schemas
 from keelmoss.operators.events import last_entries
-from keelmoss.operators.voyages import port_visits, revised_voyage_changes
+from keelmoss.operators.ordered import next_to
+from keelmoss.operators.scoring import SCORED_COLUMNS, scored_events
+from keelmoss.operators.voyages import VISIT_ORDER, port_visits, revised_voyage_changes
 from keelmoss.plans import stages, updates, upkeep
 from keelmoss.plans.fleet import Fleet
 from keelmoss.settings import DEFAULTS, Settings
@@ -69,17 +71,19 @@ class MergePreview:
 
     @cached_property
     def _history(self) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """The events of those vessels that would stay, those that would go, and those that would come."""
+        """The scored events of those vessels that would stay, those that would go, and those that would come."""
         ids = self.event_changes.select("event_id", F.lit(True).alias("goes")).distinct()
-        stored = self._warehouse.read("events").join(self._reworked, "vessel_id", "left_semi")
-        marked = materialise_columnar(stored.join(ids, "event_id", "left"))
-        staying, going = (marked.where(test("goes")).drop("goes") for test in (F.isnull, F.isnotnull))
-        return staying, going, self._events.join(ids, "event_id", "left_semi")
+        stored = self._warehouse.keyed("events").joined(ids, "left").select(*SCORED_COLUMNS, "goes")
+        marked = materialise_columnar(stored.join(self._reworked, "vessel_id", "left_semi"))
+        staying, going = (scored_events(marked.where(test("goes"))) for test in (F.isnull, F.isnotnull))
+        return staying, going, scored_events(self._events.join(ids, "event_id", "left_semi"))
 
     @cached_property
     def voyage_changes(self) -> DataFrame:
         """The voyages that would be added and withdrawn, without their ids."""
-        return materialise_columnar(revised_voyage_changes(*map(port_visits, self._history)))
+        staying, going, coming = map(port_visits, self._history)
+        neighbours = next_to(staying, going.union(coming), VISIT_ORDER)
+        return materialise_columnar(revised_voyage_changes(neighbours, going, coming))
 
     def _fleet(self) -> DataFrame:
         kept = self._warehouse.read("vessels").join(self._vessels, "vessel_id", "left_anti")

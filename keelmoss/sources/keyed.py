@@ -81,11 +81,13 @@ class KeyedTable:
         Only the batch's columns are compared, and a row that comes again unchanged is no change. The stored rows
         are met in their buckets, and only those that the batch replaces move.
         """
-        layout, keys = self._layout(), batch.select(self.key)
-        replaced = self._rows(layout.paths[1:] if layout else None).join(keys, self.key, "left_semi")
-        if layout:
-            replaced = replaced.union(self._buckets(layout).join(keys, self.key, "left_semi"))
-        return difference(replaced.select(*batch.columns), batch)
+        return difference(self.joined(batch.select(self.key), "left_semi").select(*batch.columns), batch)
+
+    def joined(self, others: DataFrame, how: str) -> DataFrame:
+        """An inner or left join of any kind with the stored rows, by key. Those in buckets are not shuffled."""
+        layout = self._layout()
+        loose = self._rows(layout.paths[1:] if layout else None).join(others, self.key, how)
+        return loose.union(self._buckets(layout).join(others, self.key, how)) if layout else loose
 
     def retain(self, remaining: Callable[[DataFrame], DataFrame]) -> None:
         """Remove rows. ``remaining`` is given parts of the table, and returns the rows of each that stay, unchanged.
