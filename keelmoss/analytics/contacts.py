@@ -8,6 +8,7 @@ from keelmoss.functions.geo import valid_position, wrap_longitude
 from keelmoss.operators.events import events_of_type
 from keelmoss.operators.graphs import connected_components, hops_from, star_links
 from keelmoss.operators.joins import with_group_figures
+from keelmoss.operators.ordered import numbered
 from keelmoss.schemas import ENCOUNTER, LOITERING
 from keelmoss.session import concurrently
 from keelmoss.sources.scratch import materialise, materialise_columnar
@@ -68,16 +69,25 @@ def encounter_pairs(events: DataFrame, block: int = PAIRING_BLOCK) -> DataFrame:
 
 
 def encounter_groups(events: DataFrame, scores: DataFrame) -> DataFrame:
-    """For each vessel that met another: its group, and the fewest meetings between it and a Critical vessel."""
-    attendance = _attendance(events).select(F.col("vessel_id").alias("node"), F.col("meeting").alias("group"))
-    memberships = materialise_columnar(attendance)
-    critical = scores.where(F.col("risk_category") == CRITICAL).select(F.col("vessel_id").alias("node"))
+    """For each vessel that met another: its group, and the fewest meetings between it and a Critical vessel.
+
+    Both searches shuffle the graph at every step, so they run on numbers. Those of the vessels ascend with their ids.
+    """
+    attendance = materialise_columnar(_attendance(events).select("vessel_id", "meeting"))
+    vessels = materialise_columnar(numbered(attendance.select("vessel_id").distinct(), ["vessel_id"], "node"))
+    meetings = attendance.select("meeting").distinct().withColumn("group", F.monotonically_increasing_id())
+    in_numbers = attendance.join(materialise_columnar(meetings), "meeting").join(vessels, "vessel_id")
+    memberships = materialise_columnar(in_numbers.select("node", "group"))
+    critical = vessels.join(scores.where(F.col("risk_category") == CRITICAL), "vessel_id", "left_semi")
     groups, hops = concurrently(
         events.sparkSession,
-        lambda: connected_components(memberships.select("node").distinct(), star_links(memberships)),
+        lambda: connected_components(vessels.select("node"), star_links(memberships)),
         lambda: hops_from(critical, memberships),
     )
-    return groups.join(hops, "node", "left").toDF("vessel_id", "group_id", "group_size", "hops_to_critical")
+    named = groups.join(hops, "node", "left").join(vessels, "node")
+    return named.join(vessels.toDF("group_id", "component"), "component").select(
+        "vessel_id", "group_id", F.col("component_size").alias("group_size"), F.col("hops").alias("hops_to_critical")
+    )
 
 
 def _square_number(lat_square: Column, lon_square: Column) -> Column:
