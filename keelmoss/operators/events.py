@@ -100,5 +100,7 @@ def latest_deliveries(deliveries: DataFrame, **also: Column) -> DataFrame:
 
 def last_entries(entries: DataFrame) -> DataFrame:
     """One row per event id of a download: the entry that was saved last."""
-    last = F.max_by(F.struct(*schemas.EVENTS.names), F.struct("page_id", "entry_index"))
-    return entries.where(F.col("event_id").isNotNull()).groupBy("event_id").agg(last.alias("last")).select("last.*")
+    content = F.struct(*(name for name in schemas.EVENTS.names if name != "event_id"))
+    last = F.max_by(content, F.struct("page_id", "entry_index")).alias("last")
+    chosen = entries.where(F.col("event_id").isNotNull()).groupBy("event_id").agg(last)
+    return chosen.select("event_id", "last.*").select(*schemas.EVENTS.names)

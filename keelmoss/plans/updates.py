@@ -55,7 +55,8 @@ def merge_events(warehouse: Warehouse, entries: DataFrame) -> DataFrame:
     Returns the events, each with its ``outcome``: inserted, replaced or kept.
     """
     _quarantine_unkeyed(warehouse, stamped(entries), "entries")
-    return warehouse.keyed("events").upsert(stamped(last_entries(entries)))
+    keyed = entries.where(F.isnotnull("event_id"))
+    return warehouse.keyed("events").upsert(keyed, lambda rows: stamped(last_entries(rows)))
 
 
 def rescored(scores: DataFrame, vessels: DataFrame, events: DataFrame, ocean: Ocean, settings: Settings) -> DataFrame:

@@ -66,13 +66,18 @@ class KeyedTable:
         self._store(_Parts(buckets, conform(one_per_key(rows.repartition(buckets, self.key)), self.table.schema), None))
 
     @scratch_scope()
-    def upsert(self, batch: DataFrame) -> DataFrame:
+    def upsert(self, batch: DataFrame, one_per_key: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         """Merge in a batch whose keys are unique and not null. Returns the table, with each row's ``outcome``.
 
-        A batch row replaces all stored rows with its key, and all others stay.
+        A batch row replaces all stored rows with its key, and all others stay. ``one_per_key`` can make the keys
+        unique, as in :meth:`load`. Such a batch is not copied first, so it should be cheap to read twice.
         """
-        batch = materialise_columnar(conform(batch, self.table.schema))
-        self._store(self._merged(self._parts(partitions_for(self._rows().union(batch))), batch))
+        if one_per_key is None:
+            batch = materialise_columnar(conform(batch, self.table.schema))
+        stored = self._parts(partitions_for(self._rows().unionByName(batch, allowMissingColumns=True)))
+        dealt = batch.repartition(stored.buckets, self.key)
+        unique = conform(one_per_key(dealt), self.table.schema) if one_per_key else dealt
+        self._store(self._merged(stored, unique, batch.select(self.key)))
         return self.table.read()
 
     def changes_by(self, batch: DataFrame) -> DataFrame:
@@ -144,18 +149,20 @@ class KeyedTable:
         loose = rows.where(F.isnull(key)).unionByName(keyed.join(repeated, key, "left_semi"))
         return _Parts(wanted_buckets, keyed.join(repeated, key, "left_anti").repartition(wanted_buckets, key), loose)
 
-    def _merged(self, stored: _Parts, batch: DataFrame) -> _Parts:
+    def _merged(self, stored: _Parts, batch: DataFrame, batch_keys: DataFrame) -> _Parts:
+        """The stored rows with a batch merged in that already has one partition per bucket."""
         key, whole_row, loose = self.key, F.struct(*self.table.schema.names), stored.loose
         new, was_stored = batch.select(key, whole_row.alias("new")), F.isnotnull("old")
         if loose is not None:
-            new = new.join(loose.select(key, F.lit(True).alias("was_loose")).distinct(), key, "left")
+            loose_keys = loose.select(key, F.lit(True).alias("was_loose")).distinct()
+            new = new.join(loose_keys.repartition(stored.buckets, key), key, "left").repartition(stored.buckets, key)
             was_stored |= F.isnotnull("was_loose")
-            loose = loose.join(batch, key, "left_anti").withColumn("outcome", F.lit(KEPT))
+            loose = loose.join(batch_keys, key, "left_anti").withColumn("outcome", F.lit(KEPT))
         outcome = F.when(F.isnull("new"), KEPT).when(was_stored, REPLACED).otherwise(INSERTED)
         # The batch counts towards the number of buckets, so its share of one fits a task's hash table.
         merged = (
             stored.bucketed.select(key, whole_row.alias("old"))
-            .join(new.repartition(stored.buckets, key).hint("shuffle_hash"), key, "full")
+            .join(new.hint("shuffle_hash"), key, "full")
             .select(F.coalesce("new", "old").alias("row"), outcome.alias("outcome"))
         )
         return _Parts(stored.buckets, merged.select("row.*", "outcome"), loose)
