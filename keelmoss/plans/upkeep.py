@@ -2,7 +2,8 @@
 
 Each table changes all at once or not at all, and each step gives the same result when it is repeated. A job that
 failed is therefore completed by running it again. Voyage and sample ids run through the whole fleet without holes,
-so one changed visit renumbers them, and the derived tables are rebuilt and not patched.
+so one changed visit renumbers them, and the derived tables are rebuilt and not patched. Excluding whole vessels changes
+no other voyage, so there the stored ones are renumbered if they are known to be current.
 """
 
 from collections.abc import Callable
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from keelmoss.functions.times import midnight
 from keelmoss.operators.events import KEPT
 from keelmoss.operators.vessels import is_active, usable_ids
+from keelmoss.operators.voyages import voyages_without
 from keelmoss.plans import runs, stages, updates
 from keelmoss.plans.stages import Grids, Summary
 from keelmoss.settings import Settings
@@ -25,8 +27,8 @@ from keelmoss.sources.warehouse import Warehouse
 INACTIVE, EXCLUDED, VESSEL_RETIRED, EXPIRED = "inactive", "excluded", "vessel_retired", "ended_before_window"
 
 
-def _rebuild_derived(warehouse: Warehouse, cells: Grids, settings: Settings) -> None:
-    runs.rebuild_derived(warehouse.read("vessels"), warehouse.read("events"), cells, warehouse, settings)
+def _rebuild_derived(warehouse: Warehouse, cells: Grids, settings: Settings, voyages: DataFrame | None = None) -> None:
+    runs.rebuild_derived(warehouse.read("vessels"), warehouse.read("events"), cells, warehouse, settings, voyages)
 
 
 def admitted(warehouse: Warehouse, vessels: DataFrame) -> DataFrame:
@@ -117,7 +119,9 @@ def exclude_vessels(
     """
     settings, before = warehouse.window.follow(settings), warehouse.state()["rows"]
     chosen = warehouse.read("vessels").join(vessel_ids.select("vessel_id").distinct(), "vessel_id", "left_semi")
+    chosen = materialise_columnar(chosen.select("vessel_id"))
+    voyages = voyages_without(warehouse.read("voyages"), chosen) if stages.voyages_are_current(warehouse) else None
     _retire(warehouse, chosen.withColumn("reason", F.lit(EXCLUDED)), F.lit(None))
-    _rebuild_derived(warehouse, cells, settings)
+    _rebuild_derived(warehouse, cells, settings, voyages)
     state = runs.report_state(warehouse, "excluded vessels", before=before)
     return {"window": state["window"], "before": before, "after": state["rows"]}
