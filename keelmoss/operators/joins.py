@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from keelmoss.sources.scratch import materialise
+from keelmoss.session import estimated_bytes
+from keelmoss.sources.scratch import materialise, materialise_columnar
 
 # The column, a long that is never null, by which two frames meet in a task.
 GROUP = "_group"
@@ -22,6 +23,9 @@ ROWS_PER_GROUP = 250_000
 
 _PART_BITS = 20
 
+# Stored lists up to this size are broadcast whole. Of larger ones, only the keys' hashes are, cut to so many bits.
+SMALL_LIST_BYTES, _MARK_BITS = 2**20, 20
+
 Answer = Callable[[pa.Table, pa.Table], pa.Table]
 
 
@@ -35,6 +39,24 @@ def with_key_in(rows: DataFrame, key: str, others: DataFrame) -> DataFrame:
     return rows.join(materialise(others.select(key).distinct()), key, "left_semi")
 
 
+def sifted(rows: DataFrame, key: str, others: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may occur in ``others``, and those whose key does not. No row moves.
+
+    What is broadcast is bounded however many the others are. More of them only put more rows in the first part.
+    """
+    mark = F.pmod(F.xxhash64(key), F.lit(2**_MARK_BITS))
+    marks = F.broadcast(materialise_columnar(others.select(mark.alias("_mark")).distinct()))
+    return rows.join(marks, mark == F.col("_mark"), "left_semi"), rows.join(marks, mark == F.col("_mark"), "left_anti")
+
+
+def with_rare_matches(rows: DataFrame, key: str, others: DataFrame) -> DataFrame:
+    """A left join to stored ``others`` that few rows match. Only rows that may match are ever shuffled."""
+    if estimated_bytes(others) <= SMALL_LIST_BYTES:
+        return rows.join(F.broadcast(others), key, "left")
+    possible, unmatched = sifted(rows, key, others)
+    return possible.join(others, key, "left").unionByName(unmatched, allowMissingColumns=True)
+
+
 def by_group(rows: DataFrame, lookup: DataFrame, answer: Answer, schema: StructType) -> DataFrame:
     """What ``answer`` makes of the rows and the lookup rows of each ``GROUP`` that has rows. Both are shuffled once."""
     schema = schema.toNullable()

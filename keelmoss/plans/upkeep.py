@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from keelmoss.functions.times import midnight
 from keelmoss.operators.events import KEPT
+from keelmoss.operators.joins import with_rare_matches
 from keelmoss.operators.vessels import is_active, usable_ids
 from keelmoss.operators.voyages import voyages_without
 from keelmoss.plans import runs, stages, updates
@@ -81,7 +82,7 @@ def _retire(warehouse: Warehouse, reasons: DataFrame, reason_of_other_events: Co
     of_event = F.when(F.isnotnull("reason"), VESSEL_RETIRED).otherwise(reason_of_other_events)
 
     def by_vessel(rows: DataFrame) -> DataFrame:
-        return rows.join(retired, "vessel_id", "left")
+        return with_rare_matches(rows, "vessel_id", retired)
 
     # Events first: only the stored vessels tell a second attempt whose events must go.
     _move_to_archive(warehouse, "events", lambda events: by_vessel(events).withColumn("reason", of_event))
