@@ -67,14 +67,18 @@ def daily_scores(signals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     brought the vessel nothing; its score can still move then, with the fleet's largest exposure.
     """
     exposure = scoring.vessel_exposure(scoring.weighted_sea_days(), settings)
-    exposed = materialise_columnar(scoring.with_water_weights(signals).select(*_VESSEL_DAY, exposure.alias("exposure")))
+    # Found while a vessel's days are still side by side, so that the stored rows need not move again.
+    next_change = F.lead(CHANGE_DATE).over(Window.partitionBy("vessel_id").orderBy(CHANGE_DATE)).alias("next_change")
+    weighted = scoring.with_water_weights(signals)
+    exposed = materialise_columnar(weighted.select(*_VESSEL_DAY, exposure.alias("exposure"), next_change))
     # One row per day of the calendar at most. Numbering them skips the days without a load.
     day, last_day = F.row_number().over(Window.orderBy(CHANGE_DATE)), F.count("*").over(Window.partitionBy())
     days = materialise_columnar(exposed.select(CHANGE_DATE).distinct().withColumns({"day": day, "last_day": last_day}))
-    until = F.coalesce(F.lead("day").over(Window.partitionBy("vessel_id").orderBy("day")) - 1, "last_day")
+    next_days = days.select(CHANGE_DATE, "day").toDF("next_change", "next_day")
     standing = (
         exposed.join(F.broadcast(days), CHANGE_DATE)
-        .withColumn("until", until)
+        .join(F.broadcast(next_days), "next_change", "left")
+        .withColumn("until", F.coalesce(F.col("next_day") - 1, "last_day"))
         .select("vessel_id", "exposure", F.posexplode(F.sequence("day", "until")).alias("age", "day"))
     )
     largest = standing.groupBy("day").agg(F.max("exposure").alias("largest")).join(days, "day")
