@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from keelmoss import schemas
 from keelmoss.operators.events import last_entries
+from keelmoss.operators.joins import sifted
 from keelmoss.operators.ordered import next_to
-from keelmoss.operators.scoring import SCORED_COLUMNS, scored_events
+from keelmoss.operators.scoring import scored_events
 from keelmoss.operators.voyages import VISIT_ORDER, port_visits, revised_voyage_changes
 from keelmoss.plans import stages, updates, upkeep
 from keelmoss.plans.fleet import Fleet
@@ -71,12 +72,15 @@ class MergePreview:
 
     @cached_property
     def _history(self) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """The scored events of those vessels that would stay, those that would go, and those that would come."""
-        ids = self.event_changes.select("event_id", F.lit(True).alias("goes")).distinct()
-        stored = self._warehouse.keyed("events").joined(ids, "left").select(*SCORED_COLUMNS, "goes")
-        marked = materialise_columnar(stored.join(self._reworked, "vessel_id", "left_semi"))
-        staying, going = (scored_events(marked.where(test("goes"))) for test in (F.isnull, F.isnotnull))
-        return staying, going, scored_events(self._events.join(ids, "event_id", "left_semi"))
+        """The scored events of those vessels that would stay, those that would go, and those that would come.
+
+        Those that stay are read where they lie, and may include the events of other vessels, which change nothing.
+        """
+        ids = materialise_columnar(self.event_changes.select("event_id").distinct())
+        stored = self._warehouse.keyed("events")
+        staying, _ = sifted(scored_events(stored.joined(ids, "left_anti")), "vessel_id", self._reworked)
+        going, coming = stored.joined(ids, "left_semi"), self._events.join(ids, "event_id", "left_semi")
+        return staying, materialise_columnar(scored_events(going)), materialise_columnar(scored_events(coming))
 
     @cached_property
     def voyage_changes(self) -> DataFrame:
