@@ -44,6 +44,9 @@ SMALL_GRID_BYTES, _FINE_GRID_BYTES = 256 * 2**10, 256 * 2**20
 # Added to a region's margin, so that rounding loses no point on the very edge of a box.
 _SLACK_DEGREES = 1e-6
 
+# A box's centre, and its first and last instant in microseconds. Callers may keep these, and need carry no copies.
+BOX = ("_box_lat", "_box_lon", "_since", "_until")
+
 _DAYS = range(31)
 
 _TOTALS = struct_of(n_sst_values=LONG, sst_sum=DOUBLE, n_chl_values=LONG, chl_sum=DOUBLE)
@@ -111,7 +114,7 @@ def filed_series(cells: DataFrame) -> DataFrame:
 
 
 def _box(lat: Column, lon: Column, since: Column, until: Column) -> dict[str, Column]:
-    return {"_box_lat": lat, "_box_lon": lon, "_since": F.unix_micros(since), "_until": F.unix_micros(until)}
+    return dict(zip(BOX, (lat, lon, F.unix_micros(since), F.unix_micros(until))))
 
 
 class Ocean:
@@ -165,20 +168,21 @@ class Ocean:
         """Each box with its edges, once per tile that it reaches into."""
         lat, lon, reach = F.col("_box_lat"), F.col("_box_lon"), self.box_degrees
         edges = {"_west": lon - reach, "_east": lon + reach, "_south": lat - reach, "_north": lat + reach}
+        carried = dict.fromkeys([*keep, "_since", "_until", "_month"])
         return (
-            boxes.select(*keep, *(edge.alias(name) for name, edge in edges.items()), "_since", "_until", "_month")
+            boxes.select(*carried, *(edge.alias(name) for name, edge in edges.items()))
             .withColumn("_row", _each_between(_tile_of("_south"), _tile_of("_north")))
             .withColumn("_column", _each_between(_tile_of("_west"), _tile_of("_east")))
         )
 
     def _by_region(self, boxes: DataFrame, keep: Sequence[str], lot: Column) -> DataFrame:
         """The totals of each box within its ``_month``. Boxes that can hold nothing share a group without series."""
-        reach, bounds = self.box_degrees, ("_box_lat", "_box_lon", "_since", "_until")
+        reach, carried = self.box_degrees, dict.fromkeys([*keep, *BOX])
         side = REGION_TILES * TILE_DEGREES / (4 if estimated_bytes(self.series) > _FINE_GRID_BYTES else 1)
-        lat, lon, since, until = map(F.col, bounds)
+        lat, lon, since, until = map(F.col, BOX)
         is_proper = is_finite(lat) & is_finite(lon) & (since <= until)
         placed = boxes.withColumns({"_row": F.floor(lat / side), "_column": F.floor(lon / side)}).select(
-            *keep, *bounds, F.coalesce(F.when(is_proper, F.expr(_BUCKET)), F.lit(-1)).alias(GROUP), lot.alias("_lot")
+            *carried, F.coalesce(F.when(is_proper, F.expr(_BUCKET)), F.lit(-1)).alias(GROUP), lot.alias("_lot")
         )
         series = self._series_for(self._probes(boxes, ())).where(is_finite(F.col("_lat")) & is_finite(F.col("_lon")))
         series = series.withColumn("_month", month_number(F.timestamp_micros("_first_reading")))
@@ -188,7 +192,7 @@ class Ocean:
         series = series.withColumn(GROUP, F.expr(_BUCKET)).drop("_bucket", "_month", "_row", "_column")
 
         def add_totals(own: pa.Table, nearby: pa.Table) -> pa.Table:
-            lats, lons, starts, ends = (own[name].fill_null(0).to_numpy() for name in bounds)
+            lats, lons, starts, ends = (own[name].fill_null(0).to_numpy() for name in BOX)
             lats, lons = lats.astype(float), lons.astype(float)
             lows, highs = (lats - reach, lons - reach, starts), (lats + reach, lons + reach, ends)
             is_sst = nearby["_is_sst"].to_numpy()

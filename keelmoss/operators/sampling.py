@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from keelmoss.functions.numeric import clamp, round_exact
 from keelmoss.functions.times import DAY_MICROS, during, shifted, utc_date, utc_month
-from keelmoss.operators.ocean import Ocean, mean_chl, mean_sst_celsius
+from keelmoss.operators.ocean import BOX, Ocean, mean_chl, mean_sst_celsius
 from keelmoss.operators.voyages import has_both_times
 from keelmoss.settings import DEFAULTS, Settings
 
@@ -76,12 +76,13 @@ def _rounded_means() -> list[Column]:
 def sample_windows(windows: DataFrame, ocean: Ocean) -> DataFrame:
     """One rounded sample per window, with a null for each variable that has no value in the box."""
     keys = [name for name in ("id", "voyage_id", "vessel_id") if name in windows.columns]
-    return window_totals(windows, ocean, [*keys, "mid_lat", "mid_lon", "window_start", "window_end"]).select(
+    lat, lon, since, until = map(F.col, BOX)
+    return window_totals(windows, ocean, [*keys, *BOX]).select(
         *keys,
-        round_exact(F.col("mid_lat"), POSITION_DIGITS).alias("mid_lat"),
-        round_exact(F.col("mid_lon"), POSITION_DIGITS).alias("mid_lon"),
-        utc_date(F.col("window_start")).alias("start_date"),
-        utc_date(F.col("window_end")).alias("end_date"),
+        round_exact(lat, POSITION_DIGITS).alias("mid_lat"),
+        round_exact(lon, POSITION_DIGITS).alias("mid_lon"),
+        utc_date(F.timestamp_micros(since)).alias("start_date"),
+        utc_date(F.timestamp_micros(until)).alias("end_date"),
         *_rounded_means(),
     )
 
