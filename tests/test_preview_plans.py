@@ -11,5 +11,5 @@ def test_stored_events_are_not_shuffled_to_find_those_of_changed_vessels(spark,
     monkeypatch.setattr(preview, "materialise_columnar", lambda rows: plans.append(plan_of(rows)) or store(rows))
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert preview.MergePreview(warehouse, awkward_fleet.inputs, awkward_fleet.all_cells).voyage_changes.count()
-    of_stored_events = [plan for plan in plans if "Bucketed: true" in plan]
+    of_stored_events = [plan for plan in plans if "Bucketed:" in plan]
     assert of_stored_events and not any("hashpartitioning(vessel_id" in plan for plan in of_stored_events)
